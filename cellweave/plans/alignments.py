@@ -9,6 +9,15 @@ from cellweave.sources.sinks import output_folder, write_records, write_tables,
 from cellweave.sources.tables import read_bed, read_table
 from cellweave.sources.text import SampleFiles, read_text_files
 
+__all__ = [
+    "clean_sam_files",
+    "parse_sam_records",
+    "check_sam_contigs",
+    "clean_and_index_alignments",
+    "build_feature_index",
+    "extract_te_names",
+]
+
 
 def _sam_lines(spark: SparkSession, source: str, files: SampleFiles | None) -> DataFrame:
     return read_text_files(spark, files, line_end="\n") if files else read_table(spark, source, "sam_lines")

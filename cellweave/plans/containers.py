@@ -14,6 +14,18 @@ from cellweave.sources.container import Container
 from cellweave.sources.sinks import output_folder, write_tables
 from cellweave.sources.tables import read_table
 
+__all__ = [
+    "load_cell_container",
+    "read_matrix_with_filter",
+    "first_cells_trial",
+    "select_cells",
+    "filter_genes_by_total",
+    "subsample_targets_by_count",
+    "subsample_targets_by_fraction",
+    "split_cells",
+    "concat_containers",
+]
+
 # What is selected and downsampled unless the caller says otherwise.
 SELECTED_SAMPLES = ("DQ00000_rep1", "DQ00000_rep2", "DQ00001_rep1", "DQ00001_rep2", "DQ00001_rep3")
 TARGET_SIZES = {"NTC": 50, "KOQ1": 25, "KOQ2": 3}

@@ -17,6 +17,18 @@ from cellweave.sources.sinks import output_folder, read_records, read_sample_cou
 from cellweave.sources.stores import MoleculeStore, quarantine_table
 from cellweave.sources.tables import read_table, table_path
 
+__all__ = [
+    "count_molecules",
+    "export_count_csv",
+    "reads_to_marked_matrix",
+    "merge_topup_reads",
+    "assign_reads_to_features",
+    "read_fate_summary",
+    "count_te_loci",
+    "rank_barcodes",
+    "approx_library_saturation",
+]
+
 
 def feature_bins(spark: SparkSession, source: str, index: str | None = None) -> DataFrame:
     """The stored index, or else the annotation of ``source``, prepared for joining reads to it."""

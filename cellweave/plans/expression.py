@@ -17,6 +17,23 @@ from cellweave.operators.variable_genes import N_VARIABLE_GENES
 from cellweave.sources.sinks import output_folder, write_tables
 from cellweave.sources.tables import read_gene_sets, read_table, table_path
 
+__all__ = [
+    "normalize_log_counts",
+    "matrix_margin_sums",
+    "mean_expression_by_type",
+    "variable_genes_robust",
+    "variable_genes_cutoffs",
+    "variable_genes_top_z",
+    "preprocess_counts",
+    "scale_variable_genes",
+    "regress_out_depth",
+    "cell_cycle_scores",
+    "regress_out_cell_cycle",
+    "pca_scores",
+    "pca_whitened",
+    "pca_axes",
+]
+
 
 def preprocessed(spark: SparkSession, source: str, **preprocessing) -> Analysis:
     """An analysis of the counts in ``source``, filtered, normalised and cut to the variable genes."""

@@ -19,6 +19,17 @@ from cellweave.runtime import checkpoint, run_together
 from cellweave.sources.sinks import output_folder, write_tables
 from cellweave.sources.tables import read_table
 
+__all__ = [
+    "nearest_cells_exact",
+    "nearest_cells_approx",
+    "neighbor_weights",
+    "leiden_clusters",
+    "louvain_clusters",
+    "cell_map_2d",
+    "explore_te_on_cell_map",
+    "batch_correct_vectors",
+]
+
 
 def _vectors(spark: SparkSession, source: str, n_dims: int) -> DataFrame:
     return read_table(spark, source, "cell_vectors").select("cell_id", F.slice("vec", 1, n_dims).alias("vec"))

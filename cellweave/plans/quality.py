@@ -11,6 +11,21 @@ from cellweave.sources.container import Container
 from cellweave.sources.sinks import output_folder
 from cellweave.sources.tables import read_table
 
+__all__ = [
+    "cell_qc_metrics",
+    "gene_qc_metrics",
+    "qc_outlier_fences",
+    "approx_qc_fences",
+    "qc_filter_cells_first",
+    "qc_filter_genes_first",
+    "qc_filter_fixed_limits",
+    "qc_funnel",
+    "qc_cells_left",
+    "qc_distributions",
+    "group_composition",
+    "group_composition_pivot",
+]
+
 _KEPT_CELL_COLUMNS = ("cell_id", "sample_id", "n_genes", "total", "kept_genes", "kept_total")
 
 

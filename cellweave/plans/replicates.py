@@ -20,6 +20,22 @@ from cellweave.sources.stores import ReplicateStore, quarantine_table
 from cellweave.sources.tables import read_table, table_path
 from cellweave.sources.text import SampleFiles, read_text_files
 
+__all__ = [
+    "read_count_csv",
+    "assemble_replicates",
+    "export_assembled_csv",
+    "attach_counts_to_cells",
+    "top_ten_features",
+    "annotate_cells_with_features",
+    "mark_te_features",
+    "reconcile_replicates",
+    "upsert_replicate_counts",
+    "dominant_te_per_cell",
+    "te_share_per_cell",
+    "mean_te_by_cell_type",
+    "te_response_to_targets",
+]
+
 # The elements and genes by which cells are inspected unless others are asked for, by column name.
 INSPECTED_ELEMENTS = {"te_a": "ValkA", "te_b": "ValkB"}
 INSPECTED_FEATURES = {**INSPECTED_ELEMENTS, "gene_a": "RPLQ1", "gene_b": "RPSQ1"}

@@ -14,6 +14,20 @@ from cellweave.runtime import checkpoint, run_together
 from cellweave.sources.sinks import output_folder, write_tables
 from cellweave.sources.tables import read_table
 
+__all__ = [
+    "best_two_tags",
+    "call_tags_by_margin",
+    "tag_call_agreement",
+    "guide_knockdown",
+    "center_on_pooled_controls",
+    "center_on_control_guides",
+    "control_covariance",
+    "control_covariance_shrunk",
+    "sphere_on_controls",
+    "sphere_and_recolor",
+    "target_effect_sizes",
+]
+
 
 def _best_two(spark: SparkSession, source: str, *cell_columns: str) -> DataFrame:
     counts, library, cells = (read_table(spark, source, name) for name in ("tag_counts", "tag_library", "cells"))

@@ -17,6 +17,13 @@ from cellweave.sources.tables import read_table, stream_table
 from cellweave.streaming.daily_yield import DailyYield
 from cellweave.streaming.runner import FILES_PER_BATCH, run_streams, upserting
 
+__all__ = [
+    "stream_clean_sam",
+    "stream_molecule_counts",
+    "stream_daily_yield",
+    "stream_cell_qc",
+]
+
 
 def stream_clean_sam(
     spark: SparkSession,
