@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from cellweave.operators import controls, linear, normalization, qc
 from cellweave.operators.batch_correction import correct_batches
 from cellweave.operators.cell_cycle import PHASE_SCORES, cycle_scores
-from cellweave.operators.communities import find_clusters
+from cellweave.operators.communities import find_clusters, pool_fragments
 from cellweave.operators.connectivity import connectivities
 from cellweave.operators.dense import DenseMatrix
 from cellweave.operators.latent import latent_vectors
 from cellweave.operators.layout import lay_out
 from cellweave.operators.markers import rank_markers
+from cellweave.operators.matrix import first_cells
 from cellweave.operators.neighbors import NeighborGraph, nearest_neighbors
 from cellweave.operators.variable_genes import N_VARIABLE_GENES, keep_variable_genes
 from cellweave.runtime import checkpoint, measure, run_together
@@ -64,6 +65,10 @@ class Analysis:
     def container(self) -> Container:
         return Container(self.matrix, self._cells(), _needs(self.genes, "give a gene table"))
 
+    def first_cells(self, max_cells: int) -> Self:
+        """Start again from the cells with the smallest ids, for a trial run."""
+        return self.of(self.container.with_cells(first_cells(self._cells(), max_cells)))
+
     def filter_quality(self, rules: qc.QcRules = qc.QcRules()) -> Self:
         """Start again from the passing cells, which now carry their metrics, and the supported genes."""
         return replace(self.of(qc.filter_container(self.container, rules)[0]), quality_filtered=True)
@@ -149,6 +154,11 @@ class Analysis:
     def cluster(self, resolution: float = 1.0, connected: bool = True) -> Self:
         return replace(self, clusters=checkpoint(find_clusters(self._graph(), resolution, connected)))
 
+    def pool_fragments(self, max_clusters: int) -> Self:
+        """Join similar clusters until at most ``max_clusters`` are left."""
+        clusters = _needs(self.clusters, "run cluster")
+        return replace(self, clusters=pool_fragments(clusters, self.graph_vectors, max_clusters))
+
     def lay_out(self, min_dist: float = 0.3, spread: float = 1.0) -> Self:
         return replace(self, positions=lay_out(self._graph(), self.graph_vectors, min_dist, spread))
 

@@ -18,7 +18,7 @@ def initial_weights(mean_counts: np.ndarray, n_batches: int, n_hidden: int, n_la
         return random.normal(0, gain / np.sqrt(n_in), (n_in, n_out))
 
     weights = {
-        "encode": layer(n_genes, n_hidden, 2.0),
+        "encode": layer(n_genes, n_hidden, 0.5),
         "encode_batch": np.zeros((n_batches, n_hidden)),
         "posterior": layer(n_hidden, 2 * n_latent, 0.5),
         "posterior_bias": np.repeat([0.0, -2.0], n_latent),

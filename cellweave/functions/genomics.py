@@ -43,28 +43,41 @@ def in_gene_class(symbol: str, organism: str, gene_class: str) -> Column:
     return reduce(or_, (F.col(symbol).startswith(start) for start in GENE_CLASS_PREFIXES[organism][gene_class]))
 
 
+def plain_match_length(cigar: str) -> Column:
+    """The length of an alignment that is a single match, clipped or not; 0 for any other.
+
+    The two commonest shapes are told without the regular expression, which costs more than the join.
+    """
+    clips = "(?:[0-9]{1,9}[SH])*+"
+    return F.expr(
+        rf"""
+        CAST(CASE
+            WHEN octet_length({cigar}) BETWEEN 2 AND 10 AND trim(LEADING '0123456789' FROM {cigar}) = 'M'
+                THEN substring_index({cigar}, 'M', 1)
+            WHEN contains({cigar}, 'N') THEN '0'
+            ELSE '0' || regexp_extract({cigar}, r'^{clips}([0-9]{{1,9}})M{clips}\z', 1)
+        END AS BIGINT)"""
+    )
+
+
 def covered_blocks(pos: str, cigar: str) -> Column:
     """The 0-based, half-open stretches of genome that an alignment from 1-based ``pos`` covers.
 
     ``M``, ``D``, ``=`` and ``X`` cover bases, ``N`` skips them and the other operations use none.
-    A malformed cigar gives null. Most reads are one plain match, which needs no walk.
+    A malformed cigar gives null.
     """
     run_end = "walk.reached + CAST(left(run, length(run) - 1) AS BIGINT)"
     return F.expr(
         rf"""
-        CASE
-          WHEN {cigar} RLIKE r'^[0-9]{{1,9}}M\z' THEN array(named_struct(
-            'block_start', {pos} - 1,
-            'block_end', {pos} - 1 + CAST(substring_index({cigar}, 'M', 1) AS BIGINT)))
-          WHEN {cigar} RLIKE r'^(?:0*[0-9]{{1,9}}[MIDNSHP=X])++\z' THEN aggregate(
+        CASE WHEN {cigar} RLIKE r'^(?:0*[0-9]{{1,9}}[MIDNSHP=X])++\z' THEN aggregate(
             regexp_extract_all({cigar}, '[0-9]+[MDN=X]', 0),
             named_struct(
-              'reached', CAST({pos} - 1 AS BIGINT),
-              'blocks', CAST(array() AS ARRAY<STRUCT<block_start: BIGINT, block_end: BIGINT>>)),
+                'reached', CAST({pos} - 1 AS BIGINT),
+                'blocks', CAST(array() AS ARRAY<STRUCT<block_start: BIGINT, block_end: BIGINT>>)),
             (walk, run) -> named_struct(
-              'reached', {run_end},
-              'blocks', if(endswith(run, 'N'), walk.blocks, array_append(
-                walk.blocks, named_struct('block_start', walk.reached, 'block_end', {run_end})))),
+                'reached', {run_end},
+                'blocks', if(endswith(run, 'N'), walk.blocks, array_append(
+                    walk.blocks, named_struct('block_start', walk.reached, 'block_end', {run_end})))),
             walk -> walk.blocks)
         END"""
     )

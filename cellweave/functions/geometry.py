@@ -3,7 +3,7 @@
 import numpy as np
 
 # Distances held in memory at a time.
-CHUNK_PAIRS = 1 << 20
+CHUNK_PAIRS = 1 << 19
 
 # An upper bound on the relative rounding error of a distance taken from dot products.
 ROUNDING = 1e-12
@@ -41,19 +41,20 @@ def closest(
     Returns query rows, member ids and distances, sorted by query and then closeness. One matrix
     product bounds all distances from below; only the few pairs that may count are measured exactly.
     """
-    origin = members[0]
-    near_queries, near_members = queries - origin, members - origin
-    left = np.column_stack([-2 * near_queries, (1 - ROUNDING) * squared_norms(near_queries), np.ones(len(queries))])
+    near_queries, near_members = queries - members[0], members - members[0]
+    query_norms = squared_norms(near_queries)
+    left = np.column_stack([-2 * near_queries, (1 - ROUNDING) * query_norms, np.ones(len(queries))])
     right = np.vstack([near_members.T, np.ones(len(members)), (1 - ROUNDING) * squared_norms(near_members)])
+    strips = np.arange(0, len(members), max(1, len(members) // (3 * k + 3)))
     found = []
     for chunk in chunks(len(queries), len(members)):
         at_least, limits = left[chunk] @ right, radii[chunk] ** 2
         within = at_least <= limits[:, None]
-        if len(members) > k + 1 and np.count_nonzero(within) > 8 * k * len(limits):
-            # Any k + 1 members hold k others, so the farthest of them bounds the k-th distance.
-            likely = np.argpartition(at_least, k, axis=1)[:, : k + 1]
-            farthest = ((queries[chunk, None] - members[likely]) ** 2).sum(axis=2).max(axis=1)
-            within = at_least <= np.minimum(limits, farthest)[:, None]
+        if len(strips) > k and np.count_nonzero(within) > 4 * k * len(limits):
+            # The best members of k + 1 strips include k others, which bounds the k-th distance.
+            enough = np.partition(np.minimum.reduceat(at_least, strips, axis=1), k, axis=1)[:, k]
+            enough += 16 * ROUNDING * (np.abs(enough) + query_norms[chunk])
+            within = at_least <= np.minimum(limits, enough)[:, None]
         rows, columns = np.divmod(np.flatnonzero(within), len(members))
         rows += chunk.start
         distances = np.sqrt(((queries[rows] - members[columns]) ** 2).sum(axis=1))

@@ -5,16 +5,21 @@ so an interval is only ever compared with its close neighbours.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.genomics import te_name
-from cellweave.runtime import lookup
+from cellweave.runtime import lookup, measure
 
 # 2,048 bases: far longer than a read, and a few times the spacing of repeats in a mammal.
 BIN_BITS = 11
 
+# A match of up to this many bases finds all its intervals under the bin in which it starts.
+SHORT_READ = 160
+
 
 def genome_bins(start: str, end: str) -> Column:
     """One row per bin that the non-empty interval touches."""
@@ -67,7 +72,16 @@ def feature_index(intervals: DataFrame) -> DataFrame:
     )
 
 
-def binned_features(intervals: DataFrame) -> DataFrame:
-    """Feature intervals, merged or not, prepared for joining reads to them by bin."""
-    distinct = intervals.select("contig", "kind", "feature", "start_pos", "end_pos").distinct()
-    return lookup(distinct.withColumn("bin", genome_bins("start_pos", "end_pos")))
+@dataclass(frozen=True)
+class FeatureBins:
+    """Exons and element copies, listed under every bin in which a read that meets them can start."""
+
+    exons: DataFrame
+    elements: DataFrame
+
+    @classmethod
+    def of(cls, intervals: DataFrame) -> Self:
+        """Bin feature intervals, merged or not. They are broadcast if the genome is small enough."""
+        distinct = intervals.select("contig", "kind", "feature", "start_pos", "end_pos").distinct()
+        binned = measure(distinct.withColumn("bin", genome_bins(f"start_pos - {SHORT_READ}", "end_pos")))
+        return cls(*(binned.where(f"kind = '{kind}'").for_join() for kind in ("gene", "te")))

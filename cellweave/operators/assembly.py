@@ -15,7 +15,7 @@ CELL_KEY = ["sample_id", "cell_name"]
 def kept_lines(files: CountFiles, repeats_within: str = "dataset") -> DataFrame:
     """The sound, unrepeated lines, under the name that their cell has in the cell table."""
     named = cell_name("sample_id", "barcode").alias("cell_name")
-    return files.distinct_lines(repeats_within).select("sample_id", named, "file_id", "line_no", "line")
+    return files.distinct_lines(repeats_within).select("sample_id", named, "file_id", "line_no", "line", "alone")
 
 
 def matched_lines(files: CountFiles, cells: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def counted_cells(files: CountFiles, cells: DataFrame) -> DataFrame:
 def assemble(files: CountFiles, cells: DataFrame, repeats_within: str = "dataset") -> DataFrame:
     """A row per kept line of each of the :func:`counted_cells`, or one with a null line if it has none."""
     slim = cells.select("cell_id", "dataset", *CELL_KEY)
-    return checkpoint(slim.join(kept_lines(files, repeats_within), CELL_KEY, "left").drop("sample_id"))
+    return checkpoint(slim.join(kept_lines(files, repeats_within), CELL_KEY, "left").drop("sample_id", "alone"))
 
 
 def assembled_entries(files: CountFiles, assembled: DataFrame) -> DataFrame:

@@ -40,17 +40,17 @@ def barcode_ranks(records: DataFrame, expected_cells: int = EXPECTED_CELLS) -> D
     )
 
 
-def keep_expected_cells(counts: DataFrame, records: DataFrame, expected_cells: int = EXPECTED_CELLS) -> DataFrame:
-    """Restrict ``counts`` to each sample's ``expected_cells`` deepest barcodes in ``records``.
+def surplus_barcodes(records: DataFrame, expected_cells: int = EXPECTED_CELLS) -> DataFrame:
+    """The barcodes beyond each sample's ``expected_cells`` deepest, prepared for a join.
 
     Only samples that have more barcodes than that are ranked.
     """
     per_sample = tagged(records).groupBy("sample_id").agg(F.count_distinct("barcode").alias("barcodes"))
     crowded = measure(per_sample.where(F.col("barcodes") > expected_cells))
     if crowded.n_rows == 0:
-        return counts
+        return records.select("sample_id", "barcode").limit(0)
     ranks = barcode_ranks(records.join(crowded.for_join("sample_id"), "sample_id", "semi"), expected_cells)
-    return counts.join(lookup(ranks.where("NOT kept").select("sample_id", "barcode")), ["sample_id", "barcode"], "anti")
+    return lookup(ranks.where("NOT kept").select("sample_id", "barcode"))
 
 
 def library_saturation(records: DataFrame) -> DataFrame:

@@ -2,17 +2,18 @@
 
 The method is multi-level (Blondel et al. 2008), arranged so that the cell graph stays distributed:
 
-1. every tile groups its own cells, in parallel;
-2. the graph is contracted to those groups and their communities are found, by sweeps of joins and
-   further contraction while it is large, and in memory once it is checked to be small;
-3. sweeps over the cell graph correct the cells that a tile border misled;
-4. on request, communities are cut into their connected parts, which gives the guarantee of the
-   Leiden method (Traag et al. 2019);
-5. a last contraction merges whatever still gains by merging.
-
-Link counts are integers and every choice is made by hash, so a rerun gives the same clusters.
+1. Every tile groups its own cells, in parallel.
+2. The graph is contracted to those groups and their communities are found: by sweeps of joins and
+   further contraction while it is large, and in memory once it is checked to be small.
+3. Sweeps over the cell graph correct the cells that a tile border misled.
+4. For connected clusters, communities are refined into connected pieces, and the graph is
+   contracted to the pieces instead of the communities, as in the Leiden method (Traag et al. 2019).
+5. The contracted graph is solved once more, so that no two clusters gain by merging.
+
+Link counts are integers and every random choice is a hash, so a rerun gives the same clusters.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,128 +22,192 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import flat_lists
-from cellweave.functions.small_graphs import greedy_communities
+from cellweave.functions.small_graphs import component_roots, greedy_communities
 from cellweave.operators.components import connected_components
-from cellweave.operators.neighbors import NeighborGraph
+from cellweave.operators.neighbors import NeighborGraph, nearest_neighbors
 from cellweave.operators.ranking import with_position
 from cellweave.operators.tiling import apply_by_tile
-from cellweave.runtime import collect_bounded, lookup, stage, stage_with
+from cellweave.runtime import checkpoint_with, collect_bounded, lookup, stage, stage_with
 
 # A contracted graph with no more edges than this is finished in memory.
 SMALL_GRAPH_EDGES = 1_000_000
-MAX_SWEEPS = 8
 
-# Sweeping stops when no more than this share of the nodes moves.
-SETTLED_SHARE = 0.005
+# Levels of merging within a tile. More would let the tile's borders shape the clusters.
+TILE_LEVELS = 1
+
+# Sweeps end when at most this share of the nodes wants to move.
+SETTLED_SHARE, MAX_SWEEPS = 0.01, 6
+
+_LABELS_SCHEMA = "node bigint, degree bigint, community bigint"
 
 
 def find_clusters(graph: NeighborGraph, resolution: float = 1.0, connected: bool = True) -> DataFrame:
-    """Each cell's ``cluster``, numbered from 0 by falling size, and the partition's ``modularity`` at that resolution."""
+    """Each cell's ``cluster``, numbered from 0 by falling number of links, and the partition's ``modularity``."""
     links = graph.lists.selectExpr("cell_id", "explode(neighbor_ids) AS neighbor_id")
-    both_ways = links.selectExpr("stack(2, cell_id, neighbor_id, neighbor_id, cell_id) AS (src, dst)").distinct()
-    edges, counted = stage_with(both_ways.withColumn("weight", F.lit(1).cast("bigint")), volume="count(*)")
-    if counted["volume"] == 0:
+    both_ways = links.selectExpr("inline(array((cell_id AS src, neighbor_id AS dst), (neighbor_id AS src, cell_id AS dst)))")
+    edges, whole = stage_with(both_ways.distinct().selectExpr("*", "1L AS weight"), volume="count(*)")
+    if whole["volume"] == 0:
         return graph.lists.selectExpr("cell_id", "0L AS cluster", "0D AS modularity")
 
-    search = _Search(resolution / counted["volume"], connected)
-    labels, _ = search.merge(edges, search.within_tiles(graph, edges))
-    labels, clustered = search.merge(edges, search.sweep_until_settled(edges, stage(labels)))
-
-    per_cluster = clustered.groupBy("src").agg(F.expr("sum(if(src = dst, weight, 0)) AS inside"), F.sum("weight").alias("volume"))
-    excess = per_cluster.agg(F.expr(f"sum(inside - {search.penalty}D * volume * volume)")).first()[0]
-    sizes = labels.groupBy("community").agg(F.count("*").alias("n_cells"))
-    numbers = with_position(sizes, [], [F.desc("n_cells"), "community"]).selectExpr("community", "position AS cluster")
-    modularity = F.lit(excess / counted["volume"]).alias("modularity")
-    return labels.join(lookup(numbers), "community").select(F.col("node").alias("cell_id"), "cluster", modularity)
+    search = _Search(resolution / whole["volume"], connected)
+    labels, _ = search.merge(edges, search.group_within_tiles(graph, edges))
+    labels = search.sweep_until_settled(edges, stage(labels), moving_share=0.8)
+    labels, clustered = search.merge(edges, _connected_pieces(graph, labels) if connected else labels)
 
+    per_cluster = clustered.groupBy(F.col("src").alias("community")).agg(
+        F.expr("sum(if(src = dst, weight, 0)) AS inside"), F.sum("weight").alias("volume")
+    )
+    per_cluster, score = checkpoint_with(
+        per_cluster, modularity=f"sum(inside - {search.penalty}D * volume * volume) / {whole['volume']}"
+    )
+    numbers = with_position(per_cluster, [], [F.desc("volume"), "community"]).select("community", "position")
+    return labels.join(lookup(numbers), "community").select(
+        F.expr("node AS cell_id"), F.expr("position AS cluster"), F.lit(score["modularity"]).alias("modularity")
+    )
 
-def _degrees(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
 
+def pool_fragments(clusters: DataFrame, vectors: DataFrame, max_clusters: int, n_neighbors: int = 15) -> DataFrame:
+    """While there are more than ``max_clusters``, cluster the clusters by their mean ``vec``.
 
-def _with_communities(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``src_community`` and ``dst_community``."""
-    for end in ("src", "dst"):
-        edges = edges.join(labels.selectExpr(f"node AS {end}", f"community AS {end}_community"), end)
-    return edges
+    Near-copies of a cell list only each other as neighbours, which can shatter the graph into
+    fragments that no link joins. Returns ``cell_id`` and ``cluster``; every cell stays.
+    """
+    clusters = clusters.select("cell_id", "cluster")
+    while not clusters.where(F.col("cluster") >= max(max_clusters, 1)).isEmpty():
+        centres = (
+            vectors.join(clusters, "cell_id")
+            .selectExpr("cluster", "posexplode(vec) AS (dim, value)")
+            .groupBy("cluster", "dim")
+            .agg(F.avg("value").alias("value"))
+            .groupBy(F.col("cluster").alias("cell_id"))
+            .agg(F.expr("sort_array(collect_list(struct(dim, value))).value AS vec"))
+        )
+        pools = find_clusters(nearest_neighbors(centres, n_neighbors), connected=False)
+        pooled = clusters.join(pools.selectExpr("cell_id AS cluster", "cluster AS pool"), "cluster")
+        clusters = stage(pooled.selectExpr("cell_id", "pool AS cluster"))
+    return clusters
 
 
 @dataclass(frozen=True)
 class _Search:
     """Steps over ``edges`` (src, dst, weight; both directions) and ``labels`` (node, degree, community).
 
-    Joining a community gains a node its links into it, less ``penalty`` times its own degree and the
-    community's summed degree, called its volume.
+    Joining a community gains a node its links into it, less ``penalty`` times its own degree times
+    the community's summed degree, which is called its volume.
     """
 
     penalty: float
     connected: bool
 
-    def within_tiles(self, graph: NeighborGraph, edges: DataFrame) -> DataFrame:
-        """Group the cells of each tile by the links inside it."""
+    def group_within_tiles(self, graph: NeighborGraph, edges: DataFrame) -> DataFrame:
         penalty = self.penalty
 
-        def group(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("node")
-            nodes, degrees = tile["node"].to_numpy(), tile["degree"].to_numpy()
-            lengths, listed = flat_lists(tile["neighbor_ids"])
-            inside = np.isin(listed, nodes)
-            heads, tails = np.repeat(np.arange(len(nodes)), lengths)[inside], np.searchsorted(nodes, listed[inside])
-            src, dst = np.divmod(np.union1d(heads * len(nodes) + tails, tails * len(nodes) + heads), len(nodes))
-            groups = greedy_communities(src, dst, np.ones(len(src)), degrees, penalty, max_levels=1)
-            return pa.table({"node": nodes, "degree": degrees, "community": _named_after_first(nodes, groups)})
+        def group(cells: pa.Table, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+            return greedy_communities(src, dst, np.ones(len(src)), cells["degree"].to_numpy(), penalty, TILE_LEVELS)
 
-        cells = graph.lists.selectExpr("cell_id AS node", "tile", "neighbor_ids").join(_degrees(edges), "node")
-        return stage(apply_by_tile(cells, graph.n_tiles, group, "node bigint, degree bigint, community bigint"))
+        return _relabel_tiles(graph, _degrees(edges), group)
 
     def merge(self, edges: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Join whole communities into larger ones. Returns the new labels and the graph contracted to them."""
-        coarse, counted = stage_with(_contract(edges, labels), n_edges="count(*)")
-        if counted["n_edges"] <= SMALL_GRAPH_EDGES:
+        coarse, extent = stage_with(_contract(edges, labels), n_edges="count(*)")
+        if extent["n_edges"] <= SMALL_GRAPH_EDGES:
             merged = self._solve_small(coarse)
         else:
             singletons = stage(_degrees(coarse).withColumn("community", F.col("node")))
-            grouped = self.sweep_until_settled(coarse, singletons)
+            grouped = self.sweep_until_settled(coarse, singletons, moving_share=0.5)
+            if self.connected:
+                grouped = _split_disconnected(coarse, grouped)
             if grouped.select("community").distinct().count() == singletons.count():
                 return labels, coarse
             merged, _ = self.merge(coarse, grouped)
-        renamed = merged.selectExpr("node AS community", "community AS merged")
-        return labels.join(renamed, "community").selectExpr("node", "degree", "merged AS community"), _contract(coarse, merged)
+        renamed = labels.join(merged.selectExpr("node AS community", "community AS merged"), "community")
+        return renamed.selectExpr("node", "degree", "merged AS community"), _contract(coarse, merged)
 
     def _solve_small(self, coarse: DataFrame) -> DataFrame:
         table = collect_bounded(coarse, SMALL_GRAPH_EDGES, "edges between communities")
         nodes, src = np.unique(table["src"].to_numpy(), return_inverse=True)
         dst, weight = np.searchsorted(nodes, table["dst"].to_numpy()), table["weight"].to_numpy()
         groups = greedy_communities(src, dst, weight, np.bincount(src, weight), self.penalty)
-        return coarse.sparkSession.createDataFrame(pa.table({"node": nodes, "community": _named_after_first(nodes, groups)}))
+        return coarse.sparkSession.createDataFrame(pa.table({"node": nodes, "community": _first_nodes(nodes, groups)}))
 
-    def sweep_until_settled(self, edges: DataFrame, labels: DataFrame) -> DataFrame:
-        """Move single nodes to better communities, and then cut any that fell apart if they must be connected."""
+    def sweep_until_settled(self, edges: DataFrame, labels: DataFrame, moving_share: float) -> DataFrame:
+        """Move single nodes to better communities. Only a share moves at a time, or neighbours would swap for ever."""
         for sweep_no in range(MAX_SWEEPS):
-            labels, moves = stage_with(self._sweep(edges, labels, sweep_no), share="avg(int(moved))")
-            if sweep_no % 2 == 1 and moves["share"] <= SETTLED_SHARE:
+            offers, unsettled = stage_with(self._offers(edges, labels), share="count(offer) / count(*)")
+            settled = unsettled["share"] <= SETTLED_SHARE
+            moves = f"pmod(xxhash64(node, {sweep_no}), 100) < {100 if settled else 100 * moving_share}"
+            labels = offers.selectExpr("node", "degree", f"coalesce(if({moves}, offer, NULL), community) AS community")
+            if settled:
                 break
-        if not self.connected:
-            return labels
-        parts = connected_components(_with_communities(edges.where("src < dst"), labels).where("src_community = dst_community"))
-        return stage(labels.join(parts, "node", "left").selectExpr("node", "degree", "coalesce(root, node) AS community"))
+        return labels
 
-    def _sweep(self, edges: DataFrame, labels: DataFrame, sweep_no: int) -> DataFrame:
-        """Move nodes to their best communities at once. Halves take turns, or neighbours would swap for ever."""
+    def _offers(self, edges: DataFrame, labels: DataFrame) -> DataFrame:
+        """Add ``offer``: the neighbouring community that a node gains most by moving to, if there is one."""
         placed = labels.join(labels.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
         ties = (
-            edges.where(f"src != dst AND pmod(xxhash64(src, {sweep_no // 2}), 2) = {sweep_no % 2}")
+            edges.where("src != dst")
             .join(placed.selectExpr("node AS dst", "community AS offer", "volume AS offer_volume"), "dst")
             .groupBy(F.col("src").alias("node"), "offer", "offer_volume")
             .agg(F.sum("weight").alias("tie"))
         )
         cost = f"{self.penalty}D * degree"
-        weighed = placed.join(ties, "node", "left").groupBy("node", "degree", "community", "volume").agg(
-            F.expr(f"sum(if(offer = community, tie, 0)) - {cost} * (volume - degree) AS staying"),
-            F.expr(f"max(if(offer != community, struct(tie - {cost} * offer_volume AS gain, offer), NULL)) AS best"),
+        moving = f"if(offer != community, (tie - {cost} * offer_volume AS gain, offer), NULL)"
+        return (
+            placed.join(ties, "node", "left")
+            .groupBy("node", "degree", "community", "volume")
+            .agg(
+                F.expr(f"sum(if(offer = community, tie, 0)) - {cost} * (volume - degree) AS staying"),
+                F.expr(f"max({moving}) AS best"),
+            )
+            .selectExpr("node", "degree", "community", "if(best.gain > staying, best.offer, NULL) AS offer")
         )
-        moved = "coalesce(best.gain > staying, false)"
-        return weighed.selectExpr("node", "degree", f"if({moved}, best.offer, community) AS community", f"{moved} AS moved")
+
+
+def _connected_pieces(graph: NeighborGraph, labels: DataFrame) -> DataFrame:
+    """Cut every community into the pieces that are connected within one tile."""
+
+    def pieces(cells: pa.Table, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+        communities = cells["community"].to_numpy()
+        inside = communities[src] == communities[dst]
+        return component_roots(cells.num_rows, src[inside], dst[inside])
+
+    return _relabel_tiles(graph, labels, pieces)
+
+
+def _relabel_tiles(
+    graph: NeighborGraph, nodes: DataFrame, group: Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """New labels from ``group``, which gets a tile's rows of ``nodes`` and the edges among them by row number."""
+
+    def relabel(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
+        ids, n = tile["node"].to_numpy(), tile.num_rows
+        lengths, listed = flat_lists(tile["neighbor_ids"])
+        inside = np.isin(listed, ids)
+        heads, tails = np.repeat(np.arange(n), lengths)[inside], np.searchsorted(ids, listed[inside])
+        groups = group(tile, *np.divmod(np.union1d(heads * n + tails, tails * n + heads), n))
+        return pa.table({"node": ids, "degree": tile["degree"], "community": _first_nodes(ids, groups)})
+
+    cells = graph.lists.selectExpr("cell_id AS node", "tile", "neighbor_ids").join(nodes, "node")
+    return stage(apply_by_tile(cells, graph.n_tiles, relabel, _LABELS_SCHEMA))
+
+
+def _split_disconnected(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Cut every community into its connected components."""
+    inner = _with_communities(edges.where("src < dst"), labels).where("src_community = dst_community")
+    parts = labels.join(connected_components(inner), "node", "left")
+    return stage(parts.selectExpr("node", "degree", "coalesce(root, node) AS community"))
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+
+
+def _with_communities(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``src_community`` and ``dst_community``."""
+    for end in ("src", "dst"):
+        edges = edges.join(labels.selectExpr(f"node AS {end}", f"community AS {end}_community"), end)
+    return edges
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -151,6 +216,7 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return between.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _named_after_first(nodes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+def _first_nodes(nodes: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Name each group after its first node, which keeps names unique across tasks."""
-    return nodes[np.unique(groups, return_index=True)[1]][groups]
+    _, firsts, members = np.unique(groups, return_index=True, return_inverse=True)
+    return nodes[firsts][members]

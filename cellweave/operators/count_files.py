@@ -63,7 +63,7 @@ class CountFiles:
 
         Lines are compared within a ``dataset``, or only within a ``sample_id``. The comparison is by
         feature name, so column order doesn't matter and an absent feature equals a missing value.
-        Only lines that share their barcode with another one pay for a digest of their values.
+        A line that is ``alone`` with its barcode needs no digest of its values.
         """
         key = [within, "bare"]
         bare = bare_barcode("barcode").alias("bare")
@@ -76,7 +76,8 @@ class CountFiles:
         digested = lines.join(self.headers.for_join("file_id", "features"), "file_id").withColumn("digest", digest)
         # Spark cuts each group to its first row before the shuffle, so many copies do no harm.
         copies = Window.partitionBy("bare", within, "digest").orderBy("file_id", "line_no")
-        return digested.withColumn("copy_no", F.row_number().over(copies)).where("copy_no = 1").select(*self.lines.columns)
+        firsts = digested.withColumn("copy_no", F.row_number().over(copies)).where("copy_no = 1")
+        return firsts.selectExpr(*self.lines.columns, "digest IS NULL AS alone")
 
     def with_values(self, lines: DataFrame) -> DataFrame:
         """Add the parallel arrays ``features`` and ``texts`` to sound lines; null where there is no line."""

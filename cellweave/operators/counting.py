@@ -2,7 +2,7 @@
 
 A molecule is a distinct UMI of a barcode. A record belongs to every gene with an exon that shares a
 base with it, and only failing that to the transposable elements that do. Strand, flags and mapping
-quality play no part. ``bins`` is always the result of ``annotation.binned_features``.
+quality play no part.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweave.functions.genomics import CONTIG_PREFIX, covered_blocks, strip_contig_prefix
-from cellweave.operators.annotation import genome_bins
+from cellweave.functions.genomics import CONTIG_PREFIX, covered_blocks, plain_match_length, strip_contig_prefix
+from cellweave.operators.annotation import BIN_BITS, SHORT_READ, FeatureBins, genome_bins
 
 PLACEMENT = ("pos", "contig", "cigar")
 MOLECULE = ("sample_id", "barcode", "umi")
@@ -45,34 +45,64 @@ def record_index(records: DataFrame) -> DataFrame:
     )
 
 
-def assign(records: DataFrame, bins: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The annotation intervals that records are assigned to.
+def assign(records: DataFrame, bins: FeatureBins, keep: Sequence[str]) -> DataFrame:
+    """The annotation intervals that records are assigned to, with the placement and the ``keep`` columns.
 
-    Records that agree in placement and in the ``keep`` columns are first folded into one, with
-    their number in ``records``. That thins out amplified copies before any shuffle and leaves each
-    window below with the few intervals under one read. An interval is listed once for every block
-    and bin in which it meets the record.
+    The result is a set that may hold repeats. Most records are one short match, and two lookups
+    settle them without a shuffle. For the others, an exon under any block rules out the elements
+    under all blocks; they are made distinct first, so a window holds the few intervals of one read.
     """
     record = [*PLACEMENT, *keep]
-    folded = records.dropna(subset=list(PLACEMENT)).groupBy(*record).agg(F.count("*").alias("records"))
-    blocks = folded.select("*", F.inline(covered_blocks("pos", "cigar"))).where("block_end > block_start")
-    hits = (
-        blocks.withColumn("bin", genome_bins("block_start", "block_end"))
-        .join(bins, ["contig", "bin"])
-        .where("start_pos < block_end AND block_start < end_pos")
+    mapped = records.dropna(subset=list(PLACEMENT)).select(*record, plain_match_length("cigar").alias("length"))
+    # From 1 to SHORT_READ, with the length named once: the filter recomputes it at every mention.
+    is_short = F.expr(f"floor((length - 1) / {SHORT_READ}) = 0")
+
+    short = mapped.where(is_short).selectExpr(
+        *record, "pos - 1 AS block_start", "pos - 1 + length AS block_end", f"shiftright(pos - 1, {BIN_BITS}) AS bin"
+    )
+    blocks = (
+        mapped.where(~is_short)
+        .select(*record)
+        .distinct()
+        .select("*", F.inline(covered_blocks("pos", "cigar")))
+        .where("block_end > block_start")
+        .withColumn("bin", genome_bins("block_start", "block_end"))
     )
     in_gene = F.bool_or(F.expr("kind = 'gene'")).over(Window.partitionBy(*record))
-    assigned = hits.withColumn("in_gene", in_gene).where("kind = 'gene' OR NOT in_gene")
-    return assigned.select(*record, "records", "kind", "feature", "start_pos", "end_pos")
+    others = _block_hits(blocks, bins, record).withColumn("in_gene", in_gene).where("kind = 'gene' OR NOT in_gene")
+    return _block_hits(short, bins, record).union(others.drop("in_gene"))
+
+
+def _block_hits(blocks: DataFrame, bins: FeatureBins, record: Sequence[str]) -> DataFrame:
+    """The exons that each block meets within its bin, or failing those the elements."""
+
+    def meets(side: str) -> str:
+        same_bin = f"{side}.contig = block.contig AND {side}.bin = block.bin"
+        return f"{same_bin} AND {side}.start_pos < block_end AND block_start < {side}.end_pos"
+
+    interval = [f"coalesce(exon.{name}, element.{name}) AS {name}" for name in ("kind", "feature", "start_pos", "end_pos")]
+    return (
+        blocks.alias("block")
+        .join(bins.exons.alias("exon"), F.expr(meets("exon")), "left")
+        .join(bins.elements.alias("element"), F.expr(f"exon.feature IS NULL AND {meets('element')}"), "left")
+        .selectExpr(*(f"block.{name}" for name in record), *interval)
+        .where("feature IS NOT NULL")
+    )
+
+
+def _assign_counted(records: DataFrame, bins: FeatureBins, key: str, outcome: Sequence[str]) -> DataFrame:
+    """Each distinct ``outcome`` of each ``key`` and placement once, with the number of ``records`` behind it."""
+    folded = records.groupBy(*PLACEMENT, key).agg(F.count("*").alias("records"))
+    return assign(folded, bins, [key, "records"]).select(*folded.columns, *outcome).distinct()
 
 
-def read_features(records: DataFrame, bins: DataFrame) -> DataFrame:
+def read_features(records: DataFrame, bins: FeatureBins) -> DataFrame:
     """Per read, kind and feature, the number of the read's records assigned to it."""
-    per_placement = assign(records, bins, ["read_id"]).drop("start_pos", "end_pos").distinct()
+    per_placement = _assign_counted(records, bins, "read_id", ["kind", "feature"])
     return per_placement.groupBy("read_id", "kind", "feature").agg(F.sum("records").alias("records"))
 
 
-def feature_molecules(records: DataFrame, bins: DataFrame) -> DataFrame:
+def feature_molecules(records: DataFrame, bins: FeatureBins) -> DataFrame:
     """The distinct molecules seen in each feature."""
     return assign(tagged(records), bins, MOLECULE).select(*COUNT_KEY, "umi").distinct()
 
@@ -82,7 +112,7 @@ def molecule_counts(molecules: DataFrame) -> DataFrame:
     return molecules.groupBy(*COUNT_KEY).agg(F.count("*").alias("molecules"))
 
 
-def locus_counts(records: DataFrame, bins: DataFrame) -> DataFrame:
+def locus_counts(records: DataFrame, bins: FeatureBins) -> DataFrame:
     """Molecules and barcodes per single copy of a transposable element."""
     locus = ["contig", "start_pos", "end_pos", "te_name"]
     in_elements = assign(tagged(records), bins, MOLECULE).where("kind = 'te'").withColumnRenamed("feature", "te_name")
@@ -90,7 +120,7 @@ def locus_counts(records: DataFrame, bins: DataFrame) -> DataFrame:
     return per_barcode.groupBy(*locus).agg(F.sum("molecules").alias("molecules"), F.count("*").alias("n_barcodes"))
 
 
-def record_fates(records: DataFrame, bins: DataFrame) -> DataFrame:
+def record_fates(records: DataFrame, bins: FeatureBins) -> DataFrame:
     """Per sample, how many records are lost at each stage and how many end in genes or elements."""
     # Mapped records start out as unannotated; those that are assigned are then moved to their kind.
     first_fate = F.expr(
@@ -99,7 +129,7 @@ def record_fates(records: DataFrame, bins: DataFrame) -> DataFrame:
                 WHEN contig IS NULL OR pos IS NULL OR cigar IS NULL THEN 'unmapped'
                 ELSE 'unannotated' END AS fate"""
     )
-    assigned = assign(tagged(records), bins, ["sample_id"]).select(*PLACEMENT, "sample_id", "kind", "records").distinct()
+    assigned = _assign_counted(tagged(records), bins, "sample_id", ["kind"])
     moves = assigned.selectExpr("sample_id", "stack(2, kind, records, 'unannotated', -records) AS (fate, records)")
     return (
         records.select("sample_id", first_fate, F.lit(1).alias("records"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cellweave.functions.arrays import flat_lists, from_matrix, to_matrix
 from cellweave.operators.normalization import MAX_GENES, Expression
 from cellweave.operators.reduction import Summary, tree_reduce
-from cellweave.runtime import checkpoint, checkpoint_with, collect_bounded, lookup, task_count
+from cellweave.runtime import checkpoint, checkpoint_with, collect_bounded, task_count
 
 # Values expanded at a time: 32 MB of doubles.
 BLOCK_VALUES = 1 << 22
@@ -71,12 +71,14 @@ class DenseMatrix:
         # A cell has at most one entry per gene. The added rows of nulls keep cells that have none.
         rows = (
             entries.unionByName(expression.cells.frame.select("cell_id"), allowMissingColumns=True)
-            .repartition(task_count(spark, expression.n_cells, FEWEST_CELLS_PER_TASK, MOST_CELLS_PER_TASK), "cell_id")
             .groupBy("cell_id")
             .agg(F.collect_list("column_no").alias("columns"), F.collect_list("value").alias("values"))
         )
         if per_cell is not None:
-            rows = rows.join(lookup(per_cell), "cell_id", "left")
+            rows = rows.join(per_cell, "cell_id", "left")
+        tasks = task_count(spark, expression.n_cells, FEWEST_CELLS_PER_TASK, MOST_CELLS_PER_TASK)
+        # Hash order is the same in every run, and mixes the samples for training on minibatches.
+        rows = rows.repartition(tasks, "cell_id").sortWithinPartitions(F.xxhash64("cell_id"))
 
         def expand(batch: pa.RecordBatch) -> np.ndarray:
             lengths, places = flat_lists(batch["columns"])
@@ -84,8 +86,11 @@ class DenseMatrix:
             block[np.repeat(np.arange(batch.num_rows) * width, lengths) + places] = flat_lists(batch["values"])[1]
             return block.reshape(batch.num_rows, width)
 
-        # Hash order is the same in every run, and mixes the samples for training on minibatches.
-        return cls(checkpoint(rows.sortWithinPartitions(F.xxhash64("cell_id"))), expression.n_cells, width, expand, gene_ids)
+        return cls(checkpoint(rows), expression.n_cells, width, expand, gene_ids)
+
+    @property
+    def n_tasks(self) -> int:
+        return self.rows.rdd.getNumPartitions()
 
     def then(self, step: Step, width: int | None = None) -> Self:
         """The matrix after one more step. A step that changes the columns gives the new ``width``."""
@@ -126,7 +131,10 @@ class DenseMatrix:
             return count, left[1] + gap * (right[0] / count), between
 
         empty = Moments(0, np.zeros(self.width), products(np.zeros((0, self.width))))
-        return Moments(*(tree_reduce(self.rows, summarize, merge, empty.scatter.nbytes + empty.mean.nbytes) or empty))
+        # A task isn't worth starting if it would send back more values than it reads.
+        worthwhile = 1 + self.n_cells * self.width // max(empty.scatter.size, 1)
+        rows = self.rows.coalesce(worthwhile) if worthwhile < self.n_tasks else self.rows
+        return Moments(*(tree_reduce(rows, summarize, merge, empty.scatter.nbytes + empty.mean.nbytes) or empty))
 
     def to_vectors(self, column: str = "vec") -> DataFrame:
         """The matrix as one array per cell."""

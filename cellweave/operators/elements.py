@@ -1,6 +1,8 @@
 """Summaries of transposable-element expression per cell and per group of cells."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,77 +10,88 @@ from pyspark.sql import functions as F
 from cellweave.functions.numeric import percent
 from cellweave.operators.assembly import matched_lines
 from cellweave.operators.count_files import HAS_POSITIVE_VALUE, CountFiles
-from cellweave.runtime import checkpoint, lookup
+from cellweave.operators.normalization import TARGET_SUM
+from cellweave.runtime import checkpoint, lookup, measure, run_together
 
 
-def element_counts(files: CountFiles, cells: DataFrame, names: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-    """Per cell with a kept line, its ``molecules`` of each expressed ``te_name``, with the cell's ``labels``.
+@dataclass(frozen=True)
+class ElementCounts:
+    """The ``cells`` that have a kept line, and their ``entries``; both carry the cells' labels.
 
-    Everything else in the cell is summed in a row with a null name, so a cell's rows add up to its
-    total and a cell without any count still has a row.
+    A cell has one entry with ``te_name`` and ``molecules`` per expressed element. All else in it stands in
+    entries with a null name, so every cell has an entry, and its entries add up to its total.
     """
-    line = F.expr(f"if({HAS_POSITIVE_VALUE}, line, NULL) AS line")
-    entries = files.entries(matched_lines(files, cells).select("cell_id", *labels, "file_id", line))
-    named = entries.join(lookup(names), F.col("feature") == F.col("te_name"), "left")
-    return named.groupBy("cell_id", *labels, "te_name").agg(F.expr("coalesce(sum(molecules), 0) AS molecules"))
 
-
-def dominant_elements(counts: DataFrame) -> DataFrame:
-    """Each cell's most expressed element, ties going to the smaller name, and how many tie for it."""
-    ranked = counts.where("te_name IS NOT NULL").withColumn(
-        "level", F.expr("rank() OVER (PARTITION BY cell_id ORDER BY molecules DESC)")
-    )
-    return (
-        ranked.where("level = 1")
-        .groupBy("cell_id")
-        .agg(F.min("te_name").alias("te_name"), F.max("molecules").alias("molecules"), F.count("*").alias("n_tied"))
-    )
-
-
-def element_shares(counts: DataFrame) -> DataFrame:
-    """Each cell's molecules, and the part of them that comes from elements."""
-    totals = counts.groupBy("cell_id").agg(
-        F.sum("molecules").alias("molecules"),
-        F.expr("sum(if(te_name IS NULL, 0, molecules)) AS te_molecules"),
-        F.count("te_name").alias("n_tes"),
-    )
-    return totals.withColumn("pct_te", percent("te_molecules", "molecules"))
-
-
-def mean_elements_by(counts: DataFrame, label: str) -> DataFrame:
-    """Per label and expressed element, the mean count and the percentage of cells that express it."""
-    return _sums_by(counts, label, "molecules").select(
-        label,
-        "te_name",
-        "n_cells",
-        F.expr("amount / n_cells AS mean_molecules"),
-        percent("n_expressing", "n_cells").alias("pct_expressing"),
-    ).where("te_name IS NOT NULL")
-
-
-def element_response(counts: DataFrame, label: str, control: str, target_sum: float = 1e4) -> DataFrame:
-    """Per label and expressed element, its mean depth-normalised level against that in control cells."""
-    with_totals = counts.withColumn("total", F.expr("sum(molecules) OVER (PARTITION BY cell_id)")).where("total > 0")
-    sums = _sums_by(with_totals, label, f"{float(target_sum)}D * molecules / total")
-    levels = checkpoint(sums.withColumn("mean_level", F.expr("amount / n_cells")))
-    controls = levels.where(F.col(label) == control).selectExpr("te_name", "mean_level AS control_level")
-    unexpressed = None if controls.isEmpty() else 0.0
-    return (
-        levels.where((F.col(label) != control) & F.col("te_name").isNotNull())
-        .join(lookup(controls), "te_name", "left")
-        .select(label, "te_name", "n_cells", "mean_level", F.coalesce("control_level", F.lit(unexpressed)).alias("control_level"))
-        .withColumn("log2_ratio", F.expr("log2(try_divide(mean_level, control_level))"))
-    )
-
-
-def _sums_by(counts: DataFrame, label: str, amount: str) -> DataFrame:
-    """Per label and element: the summed ``amount``, the cells expressing it and all cells of the label."""
-    # Both windows hold at most one row per element name.
-    first_of_cell = F.expr("row_number() OVER (PARTITION BY cell_id ORDER BY te_name) = 1")
-    return (
-        counts.dropna(subset=[label])
-        .withColumn("first_of_cell", first_of_cell)
+    cells: DataFrame
+    entries: DataFrame
+
+    @classmethod
+    def of(cls, files: CountFiles, cells: DataFrame, names: DataFrame, labels: Sequence[str] = ()) -> Self:
+        cell = ["cell_id", *labels]
+        line = f"if({HAS_POSITIVE_VALUE}, line, NULL) AS line"
+        lines, elements = run_together(
+            cells.sparkSession,
+            lambda: checkpoint(matched_lines(files, cells).selectExpr(*cell, "file_id", "alone", line)),
+            lambda: lookup(names),
+        )
+        entries = (
+            files.entries(lines)
+            .join(elements, F.col("feature") == F.col("te_name"), "left")
+            .selectExpr(*cell, "alone", "te_name", "coalesce(molecules, 0) AS molecules")
+        )
+        # Only the few cells that may have several lines need a shuffle to add them up.
+        added = entries.where("NOT alone").groupBy(*cell, "te_name").agg(F.sum("molecules").alias("molecules"))
+        return cls(lines.select(*cell).distinct(), entries.where("alone").drop("alone").unionByName(added))
+
+    def dominant(self) -> DataFrame:
+        """Each cell's most expressed element, ties going to the smaller name, and how many tie for it."""
+        level = F.expr("rank() OVER (PARTITION BY cell_id ORDER BY molecules DESC)")
+        top = self.entries.where("te_name IS NOT NULL").withColumn("level", level).where("level = 1")
+        return top.groupBy("cell_id").agg(
+            F.min("te_name").alias("te_name"), F.max("molecules").alias("molecules"), F.count("*").alias("n_tied")
+        )
+
+    def shares(self) -> DataFrame:
+        """Each cell's molecules, and the part of them that comes from elements."""
+        totals = self.entries.groupBy(*self.cells.columns).agg(
+            F.sum("molecules").alias("molecules"),
+            F.expr("sum(if(te_name IS NULL, 0, molecules)) AS te_molecules"),
+            F.count("te_name").alias("n_tes"),
+        )
+        return totals.withColumn("pct_te", percent("te_molecules", "molecules"))
+
+    def means_by(self, label: str) -> DataFrame:
+        """Per label and expressed element, the mean count and the percentage of cells that express it."""
+        return _means(self.entries, self.cells, label, "molecules").select(
+            label,
+            "te_name",
+            "n_cells",
+            F.col("mean").alias("mean_molecules"),
+            percent("n_expressing", "n_cells").alias("pct_expressing"),
+        )
+
+    def response(self, label: str, control: str, target_sum: float = TARGET_SUM) -> DataFrame:
+        """Per label and expressed element, its mean depth-normalised level against that in control cells."""
+        totals = measure(self.shares().where("molecules > 0").select("cell_id", label, F.expr("molecules AS total")))
+        entries = self.entries.join(totals.for_join("cell_id", "total"), "cell_id")
+        levels = checkpoint(_means(entries, totals.frame, label, f"{float(target_sum)}D * molecules / total"))
+        is_control = F.col(label) == control
+        unexpressed = F.lit(None if totals.frame.where(is_control).isEmpty() else 0.0)
+        return (
+            levels.where(~is_control)
+            .select(label, "te_name", "n_cells", F.col("mean").alias("mean_level"))
+            .join(levels.where(is_control).selectExpr("te_name", "mean AS control_level"), "te_name", "left")
+            .select(label, "te_name", "n_cells", "mean_level", F.coalesce("control_level", unexpressed).alias("control_level"))
+            .withColumn("log2_ratio", F.expr("log2(try_divide(mean_level, control_level))"))
+        )
+
+
+def _means(entries: DataFrame, cells: DataFrame, label: str, amount: str) -> DataFrame:
+    """Per label and element: the cells of the label, those that express it, and the ``mean`` amount over all."""
+    sums = (
+        entries.where("te_name IS NOT NULL")
         .groupBy(label, "te_name")
-        .agg(F.expr(f"sum({amount}) AS amount"), F.count("*").alias("n_expressing"), F.count_if("first_of_cell").alias("cells"))
-        .withColumn("n_cells", F.expr(f"sum(cells) OVER (PARTITION BY `{label}`)"))
+        .agg(F.expr(f"sum({amount}) AS amount"), F.count("*").alias("n_expressing"))
     )
+    sizes = cells.groupBy(label).agg(F.count("*").alias("n_cells"))
+    return sums.join(sizes, label).withColumn("mean", F.expr("amount / n_cells"))

@@ -22,10 +22,13 @@ from cellweave.operators.reduction import Summary, add, tree_reduce
 
 MINIBATCH = 128
 STEPS_PER_PASS = 32
-FEWEST_PASSES = 10
-LEARNING_RATE = 4e-3
+FEWEST_PASSES = 6
+LEARNING_RATE = 3e-3
 ADAM_DECAYS = 0.9, 0.99
 
+# With more epochs per pass than this, the model would learn a small table's noise by heart.
+MOST_REPEATS = 4
+
 
 def latent_vectors(
     expression: Expression,
@@ -65,9 +68,10 @@ class _Training:
 
     @classmethod
     def plan(cls, counts: DenseMatrix, mean_logs: np.ndarray, min_epochs: int, seed: int) -> "_Training":
-        steps_per_epoch = math.ceil(counts.n_cells / counts.rows.rdd.getNumPartitions() / MINIBATCH)
+        steps_per_epoch = math.ceil(counts.n_cells / counts.n_tasks / MINIBATCH)
         n_shares = math.ceil(steps_per_epoch / STEPS_PER_PASS)
-        return cls(mean_logs, max(FEWEST_PASSES, min_epochs * n_shares), n_shares, max(1, STEPS_PER_PASS // steps_per_epoch), seed)
+        repeats = min(MOST_REPEATS, max(1, STEPS_PER_PASS // steps_per_epoch))
+        return cls(mean_logs, max(FEWEST_PASSES, min_epochs * n_shares), n_shares, repeats, seed)
 
     def run(self, counts: DenseMatrix, weights: Weights) -> Weights:
         energies = None

@@ -72,10 +72,9 @@ def lay_out(graph: NeighborGraph, vectors: DataFrame, min_dist: float = 0.3, spr
     start = _start_positions(vectors, seed)
     if graph.n_cells < 2:
         return start
-    pulls = checkpoint(_pulls(graph))
-    state = pulls.join(start, "cell_id")
-    wanted = pulls.selectExpr("tile", "explode(pulls) AS cell_id").distinct()
-    foreign = checkpoint(wanted.join(pulls.select("tile", "cell_id"), ["tile", "cell_id"], "anti"))
+    state = checkpoint(_pulls(graph).join(start, "cell_id"))
+    wanted = state.selectExpr("tile", "explode(pulls) AS cell_id")
+    foreign = checkpoint(wanted.subtract(state.select("tile", "cell_id")))
     for exchange in range(EXCHANGES):
         size = min(MAX_BACKGROUND_CELLS, graph.n_cells // 2)
         drawn = sampled(state.select("tile", "cell_id", "map_x", "map_y"), graph.n_cells, size, seed + exchange)

@@ -20,9 +20,14 @@ from cellweave.functions.geometry import chunks, closest
 from cellweave.operators.tiling import Tiling, apply_by_tile, sampled, tile_size
 from cellweave.runtime import checkpoint, checkpoint_with, lookup, measure
 
+# A share of true neighbours at which maps and clusters look the same as with all of them.
+GOOD_RECALL = 0.95
+
 # The most visitors that one task compares with a tile; a busier tile is copied to several lanes.
 LANE_VISITORS = 200_000
-TRIAL_CELLS = 1000
+
+# The cells that an approximate search tries exactly, and the size below which that trial doesn't pay.
+TRIAL_CELLS, EXACT_UP_TO = 1000, 20_000
 
 _LISTS_SCHEMA = "cell_id bigint, tile int, neighbor_ids array<bigint>, distances array<double>"
 _FOUND_SCHEMA = "cell_id bigint, tile int, neighbor_id bigint, distance double, depth double"
@@ -49,7 +54,7 @@ class NeighborGraph:
 def nearest_neighbors(vectors: DataFrame, n_neighbors: int = 15, recall: float = 1.0) -> NeighborGraph:
     """Neighbours by the Euclidean distance between the ``vec`` of cells, ties going to the smaller id.
 
-    With ``recall`` below 1, about that share of the true neighbours is found.
+    With ``recall`` below 1, a large table is searched just deep enough to find that share of the true neighbours.
     """
     if n_neighbors < 2 or not 0 < recall <= 1:
         raise ValueError("n_neighbors must be at least 2, and recall above 0 and at most 1")
@@ -65,8 +70,9 @@ def nearest_neighbors(vectors: DataFrame, n_neighbors: int = 15, recall: float =
 
     tiling = Tiling.fit(firsts, found["n_cells"])
     search = _Search(_search_home_tiles(tiling.assign(firsts.drop("copy_no")), tiling, k), tiling, found["n_cells"], k)
+    exact = recall == 1 or found["n_cells"] <= EXACT_UP_TO
     lists = (
-        search.neighbors(search.homes, 1.0 if recall == 1 else search.depth_for(recall))
+        search.neighbors(search.homes, 1.0 if exact else search.depth_for(recall))
         .groupBy("cell_id", "tile")
         .agg(F.expr("sort_array(collect_list(if(distance IS NULL, NULL, struct(distance, neighbor_id)))) AS best"))
         .selectExpr("cell_id", "tile", "best.neighbor_id AS neighbor_ids", "best.distance AS distances")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.operators import annotation, assembly, barcodes, counting, sam
+from cellweave.operators.annotation import FeatureBins
 from cellweave.operators.barcodes import EXPECTED_CELLS
 from cellweave.operators.wide_csv import sample_csv_lines
 from cellweave.plans.alignments import annotated_intervals, build_feature_index, clean_and_index_alignments, extract_te_names
-from cellweave.runtime import checkpoint, run_together
+from cellweave.runtime import checkpoint, run_together, spread
 from cellweave.sources.folders import finished_stage
 from cellweave.sources.sinks import output_folder, read_records, read_sample_counts, write_sample_counts, write_tables, write_text_files
 from cellweave.sources.stores import MoleculeStore, quarantine_table
@@ -30,18 +31,22 @@ __all__ = [
 ]
 
 
-def feature_bins(spark: SparkSession, source: str, index: str | None = None) -> DataFrame:
+def feature_bins(spark: SparkSession, source: str, index: str | None = None) -> FeatureBins:
     """The stored index, or else the annotation of ``source``, prepared for joining reads to it."""
-    return annotation.binned_features(read_table(spark, index, "feature_index") if index else annotated_intervals(spark, source))
+    return FeatureBins.of(read_table(spark, index, "feature_index") if index else annotated_intervals(spark, source))
 
 
 def _records(spark: SparkSession, source: str, **stored_as: str) -> DataFrame:
     return counting.with_plain_contigs(read_table(spark, source, "alignments", **stored_as))
 
 
-def _cell_counts(records: DataFrame, bins: DataFrame, expected_cells: int) -> DataFrame:
-    counts = counting.molecule_counts(counting.feature_molecules(records, bins))
-    return checkpoint(barcodes.keep_expected_cells(counts, records, expected_cells))
+def _cell_counts(records: DataFrame, source: str, index: str | None, expected_cells: int) -> DataFrame:
+    spark = records.sparkSession
+    bins, surplus = run_together(
+        spark, lambda: feature_bins(spark, source, index), lambda: barcodes.surplus_barcodes(records, expected_cells)
+    )
+    counts = counting.molecule_counts(counting.feature_molecules(spread(records), bins))
+    return checkpoint(counts.join(surplus, ["sample_id", "barcode"], "anti"))
 
 
 def count_molecules(
@@ -58,7 +63,7 @@ def count_molecules(
     The counts are stored by sample in ``molecule_counts``; a rerun replaces the samples that it counts.
     """
     records = _records(spark, source, barcode=barcode_field, umi=umi_field)
-    counts = _cell_counts(records, feature_bins(spark, source, index), expected_cells)
+    counts = _cell_counts(records, source, index, expected_cells)
     write_sample_counts(counts, output_folder(spark, output))
     return counts
 
@@ -67,7 +72,7 @@ def export_count_csv(
     spark: SparkSession, source: str, output: str | None = None, index: str | None = None, expected_cells: int = EXPECTED_CELLS
 ) -> DataFrame:
     """Count molecules and deliver each sample as a wide CSV file, ``count_csv/sample_id=<sample>``."""
-    counts = _cell_counts(_records(spark, source), feature_bins(spark, source, index), expected_cells)
+    counts = _cell_counts(_records(spark, source), source, index, expected_cells)
     lines = checkpoint(sample_csv_lines(counts))
     write_text_files(lines, f"{output_folder(spark, output)}/count_csv", "sample_id")
     return lines
@@ -88,7 +93,7 @@ def reads_to_marked_matrix(spark: SparkSession, source: str, output: str | None
     )
 
     def count(to: str) -> None:
-        write_sample_counts(_cell_counts(read_records(spark, cleaned), feature_bins(spark, source, index), expected_cells), to)
+        write_sample_counts(_cell_counts(read_records(spark, cleaned), source, index, expected_cells), to)
 
     counted = finished_stage(spark, f"{folder}/counts", count)
 

@@ -25,6 +25,7 @@ __all__ = [
     "variable_genes_cutoffs",
     "variable_genes_top_z",
     "preprocess_counts",
+    "dense_variable_genes",
     "scale_variable_genes",
     "regress_out_depth",
     "cell_cycle_scores",
@@ -90,6 +91,13 @@ def preprocess_counts(spark: SparkSession, source: str, output: str | None = Non
     return spark.read.schema(entries.schema).parquet(table_path(folder, "preprocessed"))
 
 
+def dense_variable_genes(spark: SparkSession, source: str, output: str | None = None, **preprocessing) -> DataFrame:
+    """Expand the variable genes to one dense vector per cell, for models that take no sparse input; see ``gene_order``."""
+    dense = preprocessed(spark, source, **preprocessing).dense_matrix()
+    write_tables(output_folder(spark, output), gene_order=dense.gene_table())
+    return dense.to_vectors()
+
+
 def scale_variable_genes(spark: SparkSession, source: str, output: str | None = None, clip: float = CLIP, **preprocessing) -> DataFrame:
     """Turn the variable genes into dense, standardised and clipped cell vectors; the fit goes to ``gene_order``."""
     dense = preprocessed(spark, source, **preprocessing).dense_matrix()

@@ -13,7 +13,7 @@ from cellweave.operators.batch_correction import correct_batches
 from cellweave.operators.communities import find_clusters
 from cellweave.operators.connectivity import connectivities
 from cellweave.operators.layout import lay_out
-from cellweave.operators.neighbors import NeighborGraph, nearest_neighbors
+from cellweave.operators.neighbors import GOOD_RECALL, NeighborGraph, nearest_neighbors
 from cellweave.plans.replicates import INSPECTED_ELEMENTS, count_files
 from cellweave.runtime import checkpoint, run_together
 from cellweave.sources.sinks import output_folder, write_tables
@@ -44,7 +44,7 @@ def nearest_cells_exact(spark: SparkSession, source: str, n_neighbors: int = 10,
     return _graph(spark, source, n_neighbors, n_dims).ranked()
 
 
-def nearest_cells_approx(spark: SparkSession, source: str, n_neighbors: int = 15, n_dims: int = 50, recall: float = 0.95) -> DataFrame:
+def nearest_cells_approx(spark: SparkSession, source: str, n_neighbors: int = 15, n_dims: int = 50, recall: float = GOOD_RECALL) -> DataFrame:
     """Find near neighbours for millions of cells, trading a little ``recall`` for speed."""
     return _graph(spark, source, n_neighbors, n_dims, recall).ranked()
 
@@ -75,7 +75,7 @@ def cell_map_2d(
     n_dims: int = 30,
     min_dist: float = 0.3,
     spread: float = 1.0,
-    recall: float = 1.0,
+    recall: float = GOOD_RECALL,
 ) -> DataFrame:
     """Lay the cells out in two dimensions so that neighbours in the embedding stay close."""
     vectors = _vectors(spark, source, n_dims)

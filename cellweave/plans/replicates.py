@@ -9,16 +9,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.operators import annotation, assembly, elements
+from cellweave.operators import annotation, assembly
 from cellweave.operators.controls import CONTROL_TARGET
 from cellweave.operators.count_files import CountFiles
+from cellweave.operators.elements import ElementCounts
 from cellweave.operators.wide_csv import dataset_csv_lines
 from cellweave.runtime import checkpoint, lookup, run_together
 from cellweave.sources.folders import exists
 from cellweave.sources.sinks import output_folder, write_tables, write_text_files
 from cellweave.sources.stores import ReplicateStore, quarantine_table
 from cellweave.sources.tables import read_table, table_path
-from cellweave.sources.text import SampleFiles, read_text_files
+from cellweave.sources.text import SampleFiles, read_count_files
 
 __all__ = [
     "read_count_csv",
@@ -45,8 +46,7 @@ def count_files(spark: SparkSession, source: str, replicates: SampleFiles | None
     """The table ``count_csv``, or the CSV files of ``replicates`` as one dataset named after ``source``."""
     if not replicates:
         return CountFiles.from_lines(read_table(spark, source, "count_csv"))
-    dataset = str(source).rstrip("/").rpartition("/")[2]
-    return CountFiles.from_lines(read_text_files(spark, replicates).withColumn("dataset", F.lit(dataset)))
+    return read_count_files(spark, replicates, dataset=str(source).rstrip("/").rpartition("/")[2])
 
 
 def _te_names(spark: SparkSession, source: str) -> DataFrame:
@@ -169,25 +169,26 @@ def upsert_replicate_counts(spark: SparkSession, source: str, output: str | None
     return store.summary()
 
 
-def _element_counts(spark: SparkSession, source: str, *labels: str) -> DataFrame:
-    return elements.element_counts(count_files(spark, source), read_table(spark, source, "cells"), _te_names(spark, source), labels)
+def _element_counts(spark: SparkSession, source: str, *labels: str) -> ElementCounts:
+    cells = read_table(spark, source, "cells")
+    return ElementCounts.of(count_files(spark, source), cells, _te_names(spark, source), labels)
 
 
 def dominant_te_per_cell(spark: SparkSession, source: str) -> DataFrame:
     """Name the most expressed transposable element of each cell."""
-    return elements.dominant_elements(_element_counts(spark, source))
+    return _element_counts(spark, source).dominant()
 
 
 def te_share_per_cell(spark: SparkSession, source: str) -> DataFrame:
     """Measure what share of each cell's molecules comes from transposable elements."""
-    return elements.element_shares(_element_counts(spark, source))
+    return _element_counts(spark, source).shares()
 
 
 def mean_te_by_cell_type(spark: SparkSession, source: str, label: str = "cell_type") -> DataFrame:
     """Show which cell types express each transposable element, by mean count and share of cells."""
-    return elements.mean_elements_by(_element_counts(spark, source, label), label)
+    return _element_counts(spark, source, label).means_by(label)
 
 
 def te_response_to_targets(spark: SparkSession, source: str, label: str = "target_gene", control: str = CONTROL_TARGET) -> DataFrame:
     """Compare each transposable element's mean level under every perturbation with that in control cells."""
-    return elements.element_response(_element_counts(spark, source, label), label, control)
+    return _element_counts(spark, source, label).response(label, control)

@@ -11,8 +11,8 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -91,6 +91,10 @@ class Measured:
         limit = self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return self.n_bytes <= int(limit)
 
+    def where(self, condition: str) -> Self:
+        """Some of the rows. The sizes remain as upper bounds."""
+        return replace(self, frame=self.frame.where(condition))
+
     def for_join(self, *columns: str) -> DataFrame:
         """The table as the smaller side of a join: broadcast if it fits, else shuffled.
 

@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Count tables compress about twentyfold, so even small files are worth splitting.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Count tables compress tenfold and more, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     # Recording a call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -9,8 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellweave.runtime import stage
 from cellweave.sources.folders import exists, list_names
 
+MOST_PRUNING_VALUES = 200
 _FOLDER_NAME = re.compile(r"(\d{10})-(changes|snapshot)-[0-9a-f]+")
 
 
@@ -45,7 +47,8 @@ class KeyedTable:
         """The current rows; with ``among``, only those that match it in its key columns."""
         versions = self._live_versions()
         rows = self._rows(versions)
-        if among is not None:
+        if among is not None and versions:
+            rows = self._pruned(rows, among)
             rows = rows.join(among, [rows[key].eqNullSafe(among[key]) for key in among.columns], "semi")
         return (self._newest(rows) if len(versions) > 1 else rows).drop("_version")
 
@@ -56,7 +59,11 @@ class KeyedTable:
 
     def unknown(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key isn't stored yet."""
-        stored = self._rows(self._live_versions())
+        versions = self._live_versions()
+        if not versions:
+            return rows
+        rows = stage(rows)
+        stored = self._pruned(self._rows(versions), rows)
         return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in self.keys], "anti")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
@@ -93,6 +100,13 @@ class KeyedTable:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
+    def _pruned(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Filter on the leading key if few of its values are wanted, so that Parquet skips the others' row groups."""
+        leading = self.keys[0]
+        values = [row[0] for row in wanted.select(leading).distinct().take(MOST_PRUNING_VALUES + 1)]
+        few = len(values) <= MOST_PRUNING_VALUES and None not in values
+        return stored.where(F.col(leading).isin(values)) if few else stored
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

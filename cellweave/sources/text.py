@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellweave.operators.count_files import CountFiles
 from cellweave.operators.ranking import number_runs
 from cellweave.runtime import checkpoint
 
@@ -37,3 +38,14 @@ def read_text_files(spark: SparkSession, files: SampleFiles, line_end: str | Non
     lines = checkpoint(reduce(DataFrame.union, scans).withColumn("_row", F.monotonically_increasing_id()))
     numbered = number_runs(lines, group=["file_id"], run=["part", "split_start"])
     return numbered.selectExpr("file_id", "position AS line_no", "sample_id", "line")
+
+
+def read_count_files(spark: SparkSession, replicates: SampleFiles, dataset: str) -> CountFiles:
+    """Read the wide CSV files of a dataset's replicates, each by its own header."""
+    return CountFiles.from_lines(read_text_files(spark, replicates).withColumn("dataset", F.lit(dataset)))
+
+
+def read_indexed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a wide CSV whose first column names the cell as sparse rows of ``cell_name, feature, molecules``."""
+    files = read_count_files(spark, {"": path}, dataset="")
+    return files.entries(files.sound_lines()).selectExpr("barcode AS cell_name", "feature", "molecules")

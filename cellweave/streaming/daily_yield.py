@@ -25,7 +25,7 @@ class DailyYield:
         counts = ", ".join(f"{name} bigint" for name in ("records", *COUNTED_FROM_GRADE))
         day = "sample_id string, run_day date"
         self.days = KeyedTable(spark, f"{folder}/daily_yield", f"{day}, {counts}", DAY_KEY)
-        self.reads = KeyedTable(spark, f"{folder}/seen_reads", f"{day}, read_id bigint, grade int", ("read_id", *DAY_KEY))
+        self.reads = KeyedTable(spark, f"{folder}/seen_reads", f"{day}, read_id bigint, grade int", (*DAY_KEY, "read_id"))
 
     def add(self, records: DataFrame, batch_no: int) -> None:
         """Revise the days that a batch touches.

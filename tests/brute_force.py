@@ -197,3 +197,39 @@ def logistic_weights(x, classes, n_outputs):
             step /= 2
         weights += step
     raise AssertionError("Newton's method did not converge")
+
+
+def matrix_power(symmetric, exponent):
+    values, axes = np.linalg.eigh(symmetric)
+    return axes * values**exponent @ axes.T
+
+
+def sphered(points, controls):
+    """The points whitened by the controls' shrunk covariance."""
+    sample, (n, p) = np.cov(controls.T), controls.shape
+    t, f = np.trace(sample), np.sum(sample**2)
+    r = min(1, ((1 - 2 / p) * f + t**2) / ((n + 1 - 2 / p) * (f - t**2 / p)))
+    shrunk = 0.999 * ((1 - r) * sample + r * t / p * np.eye(p)) + 0.001 * t / p * np.eye(p)
+    return (points - controls.mean(axis=0)) @ matrix_power(shrunk, -0.5)
+
+
+def assert_good_clusters(points, labels, k, connected=True):
+    """Nearly as modular as the sequential method's, with nothing left to merge. Returns the modularity."""
+    pairs = links(neighbors(points, k)[0])
+    assert modularity(pairs, labels) >= modularity(pairs, sequential_louvain(pairs, len(points))) - 0.03
+    assert best_merge_gain(pairs, labels) <= 0.001
+    assert not connected or clusters_are_connected(pairs, labels)
+    return modularity(pairs, labels)
+
+
+def assert_good_map(points, table, k, flat=None):
+    """Clearly better at keeping neighbours than a ``flat`` view, by default the first two principal components."""
+    neighbor_rows, flat = neighbors(points, k)[0], pca(points, 2)[0] if flat is None else flat
+    assert kept_on_map(neighbor_rows, table[["map_x", "map_y"]].to_numpy()) >= 1.2 * kept_on_map(neighbor_rows, flat)
+
+
+def assert_batches_mixed(before, after, cells):
+    """At most half the excess of same-hashtag neighbours is left, and cell types stay together."""
+    old, new = neighbors(before, 29)[0], neighbors(after, 29)[0]
+    assert batch_excess(new, cells.hashtag) <= max(0.01, batch_excess(old, cells.hashtag) / 2)
+    assert label_agreement(new, cells.cell_type) >= label_agreement(old, cells.cell_type) - 0.02

@@ -1,6 +1,10 @@
 """Comparing Spark results with DuckDB, or with each other, regardless of row order."""
 
+import contextlib
+import importlib.util
+import io
 import os
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -9,6 +13,13 @@ import pyarrow as pa
 from cellweave.sources.tables import SCHEMAS, table_path
 
 
+def sql_of(job):
+    """The SQL that stands beside a job, if there is any."""
+    module = f"{job.__module__}_sql"
+    constants = vars(importlib.import_module(module)) if importlib.util.find_spec(module) else {}
+    return constants.get(f"{job.__name__.upper()}_SQL")
+
+
 def run_sql(sql, folder):
     """Run DuckDB SQL with the tables in ``folder`` as views."""
     with duckdb.connect() as connection:
@@ -48,3 +59,19 @@ def rows(frame, *columns):
     """The rows of a small result as sorted tuples, nulls first."""
     collected = (frame.select(*columns) if columns else frame).collect()
     return sorted(map(tuple, collected), key=lambda row: [(value is not None, value) for value in row])
+
+
+def stored(spark, folder, name):
+    """A table that a job wrote."""
+    return spark.read.parquet(table_path(folder, name))
+
+
+def text_of(folder):
+    """The lines of a text that was written in parts."""
+    return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*"))).decode().split("\n")[:-1]
+
+
+def physical_plan(frame):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

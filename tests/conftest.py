@@ -9,7 +9,7 @@ from cellweave.session import build_session
 from cellweave.sources.tables import table_path
 from tests import made_up
 
-pytest.register_assert_rewrite("tests.compare")
+pytest.register_assert_rewrite("tests.brute_force", "tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +70,14 @@ def pool():
     executor = ThreadPoolExecutor(4)
     yield executor
     executor.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def start_jobs(pool):
+    """Start ``name -> (job, *arguments)`` side by side. Returns a function that waits for one result, as pandas."""
+
+    def start(calls):
+        futures = {name: pool.submit(lambda job, *rest: job(*rest).toArrow(), *call) for name, call in calls.items()}
+        return lambda name: futures[name].result().to_pandas()
+
+    return start

@@ -46,6 +46,11 @@ def write(folder, **tables):
     return str(folder)
 
 
+def vector_table(spark, points):
+    """The rows of a matrix as cells 0, 1, ..."""
+    return spark.createDataFrame(pa.table({"cell_id": np.arange(len(points)), "vec": points.tolist()}))
+
+
 def sam_record(name, contig, pos, cigar, *tags, flag="0", mapq="255"):
     return "\t".join([name, flag, contig, str(pos), mapq, cigar, "*", "0", "0", "ACGT", "FFFF", *tags])
 
