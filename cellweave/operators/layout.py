@@ -23,13 +23,13 @@ from cellweave.operators.neighbors import NeighborGraph
 from cellweave.operators.tiling import apply_by_tile, sampled
 from cellweave.runtime import checkpoint, collect_bounded
 
-EXCHANGES = 5
-EPOCHS_PER_EXCHANGE = 40
+EXCHANGES = 4
+EPOCHS_PER_EXCHANGE = 30
 START_DEVIATION = 4.0
 MOMENTUM = 0.7
 
 # A cell is pushed with this many random cells' force per unit of its link weight.
-REPULSION = 20.0
+REPULSION = 4.0
 
 # Each epoch estimates that push from this many cells of the own tile, and as many from the others.
 PUSHERS = 16
