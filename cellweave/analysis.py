@@ -75,12 +75,18 @@ class Analysis:
 
     def normalize(self, target_sum: float | None = normalization.TARGET_SUM) -> Self:
         """Normalise and log all cells that have counts; ``None`` takes the counts as they are."""
-        layer = normalization.as_counted(self.matrix) if target_sum is None else normalization.normalize(self.matrix, target_sum)
+        if target_sum is None:
+            layer = normalization.as_counted(self.matrix)
+        else:
+            layer = normalization.normalize(self.matrix, target_sum)
         if self.quality_filtered:
-            layer = replace(layer, cells=measure(self.cells.select("cell_id")), genes=measure(self.genes.select("gene_id")))
+            # The filter decided which cells and genes there are, even those left without entries.
+            cells, genes = measure(self.cells.select("cell_id")), measure(self.genes.select("gene_id"))
+            layer = replace(layer, cells=cells, genes=genes)
         return replace(self, expression=layer, dense=None)
 
     def select_variable_genes(self, n_top: int | None = N_VARIABLE_GENES, method: str = "robust") -> Self:
+        """Keep the variable genes, by the method ``robust``, ``top_z`` or ``cutoffs``."""
         return replace(self, expression=keep_variable_genes(self._expression(), n_top, method), dense=None)
 
     def preprocess(
@@ -96,7 +102,7 @@ class Analysis:
         return replace(self, expression=layer).select_variable_genes(n_top)
 
     def score_cell_cycle(self, gene_sets: DataFrame) -> Self:
-        """Add ``s_score``, ``g2m_score`` (0 where undefined) and ``phase`` to the cells. Do this before selecting genes."""
+        """Add ``s_score``, ``g2m_score`` (0 where undefined) and ``phase`` to the cells, before selecting genes."""
         scores = cycle_scores(self._expression(), _needs(self.genes, "give a gene table"), gene_sets)
         return self.with_cell_columns(scores.fillna(0.0, list(PHASE_SCORES.values())))
 
@@ -108,12 +114,17 @@ class Analysis:
         return replace(self, cells=checkpoint(columns))
 
     def regress_out(self, covariates: Sequence[str] = ("total", "pct_mt")) -> Self:
-        """Remove the linear effect of numeric cell columns from every gene. Scaling comes after this."""
+        """Remove the linear effect of numeric cell columns from every gene."""
         require_columns(self._cells(), covariates, "the cell table")
-        dense = DenseMatrix.from_expression(self._expression(), per_cell=self.cells.select("cell_id", *covariates))
+        per_cell = self.cells.select("cell_id", *covariates)
+        if self.dense:
+            dense = self.dense.with_cell_columns(per_cell)
+        else:
+            dense = DenseMatrix.from_expression(self._expression(), per_cell=per_cell)
         return replace(self, dense=linear.regress_out(dense, covariates))
 
     def scale(self, clip: float = linear.CLIP) -> Self:
+        """Standardise every gene and clip it."""
         return replace(self, dense=linear.scale(self.dense_matrix(), clip))
 
     def pca(self, n_components: int = linear.N_COMPONENTS, whiten: bool = False) -> Self:
@@ -124,14 +135,20 @@ class Analysis:
 
     def correct_batches(self, batch_column: str = "hashtag", embedding: str = "pca") -> Self:
         """Add the embedding ``<embedding>_corrected``."""
-        return self.with_embedding(f"{embedding}_corrected", correct_batches(self.embedding(embedding), self._cells(), batch_column))
+        return self.with_embedding(
+            f"{embedding}_corrected", correct_batches(self.embedding(embedding), self._cells(), batch_column)
+        )
 
-    def learn_latent_space(self, batch_column: str = "hashtag", n_hidden: int = 128, n_latent: int = 40, seed: int = 0) -> Self:
+    def learn_latent_space(
+        self, batch_column: str = "hashtag", n_hidden: int = 128, n_latent: int = 40, seed: int = 0
+    ) -> Self:
         """Add the embedding ``latent``."""
         vectors = latent_vectors(self._expression(), self._cells(), batch_column, n_hidden, n_latent, seed=seed)
         return self.with_embedding("latent", vectors)
 
-    def center(self, embedding: str = "pca", condition: Column | str = controls.IS_CONTROL, balance_by: str | None = "guide") -> Self:
+    def center(
+        self, embedding: str = "pca", condition: Column | str = controls.IS_CONTROL, balance_by: str | None = "guide"
+    ) -> Self:
         """Add the embedding ``<embedding>_centered``, whose origin is the control cells."""
         centered = controls.center_on_controls(self.embedding(embedding), self._cells(), condition, balance_by)
         return self.with_embedding(f"{embedding}_centered", centered)
@@ -145,13 +162,16 @@ class Analysis:
         """Keep a table of cell ids and vectors under ``name``."""
         return replace(self, embeddings={**self.embeddings, name: checkpoint(vectors.toDF("cell_id", "vec"))})
 
-    def find_neighbors(self, n_neighbors: int = 15, n_dims: int = 50, embedding: str = "pca", recall: float = 1.0) -> Self:
+    def find_neighbors(
+        self, n_neighbors: int = 15, n_dims: int = 50, embedding: str = "pca", recall: float = 1.0
+    ) -> Self:
         """Link each cell to the others of its ``n_neighbors``; approximately if ``recall`` is below 1."""
         vectors = self.embedding(embedding).withColumn("vec", F.slice("vec", 1, n_dims))
         graph = nearest_neighbors(vectors, n_neighbors, recall=recall)
         return replace(self, graph=graph, graph_vectors=vectors, clusters=None, positions=None)
 
     def cluster(self, resolution: float = 1.0, connected: bool = True) -> Self:
+        """Find communities in the neighbour graph: Leiden-style if they must be ``connected``, else Louvain-style."""
         return replace(self, clusters=checkpoint(find_clusters(self._graph(), resolution, connected)))
 
     def pool_fragments(self, max_clusters: int) -> Self:
@@ -160,6 +180,7 @@ class Analysis:
         return replace(self, clusters=pool_fragments(clusters, self.graph_vectors, max_clusters))
 
     def lay_out(self, min_dist: float = 0.3, spread: float = 1.0) -> Self:
+        """Place the cells on a two-dimensional map."""
         return replace(self, positions=lay_out(self._graph(), self.graph_vectors, min_dist, spread))
 
     def cluster_and_map(self, resolution: float = 1.0) -> Self:

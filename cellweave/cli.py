@@ -1,7 +1,6 @@
 """Running a job from the command line or under ``spark-submit``."""
 
 import argparse
-import inspect
 import json
 from collections.abc import Callable, Sequence
 

@@ -30,7 +30,14 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(np.full(len(matrix), matrix.shape[1]), matrix.ravel())
 
 
-def affine(vector: Column | str, matrix: np.ndarray, before: np.ndarray | float = 0.0, after: np.ndarray | float = 0.0) -> Column:
+def with_columns(rows: pa.Table | pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.Table | pa.RecordBatch:
+    """``rows`` with ``columns`` added, or put in place of those of the same name."""
+    return type(rows).from_pydict({**dict(zip(rows.column_names, rows.columns)), **columns})
+
+
+def affine(
+    vector: Column | str, matrix: np.ndarray, before: np.ndarray | float = 0.0, after: np.ndarray | float = 0.0
+) -> Column:
     """``(vector + before) @ matrix + after`` for every row of an array column."""
 
     @F.arrow_udf("array<double>")

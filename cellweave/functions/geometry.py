@@ -5,9 +5,6 @@ import numpy as np
 # Distances held in memory at a time.
 CHUNK_PAIRS = 1 << 19
 
-# An upper bound on the relative rounding error of a distance taken from dot products.
-ROUNDING = 1e-12
-
 
 def squared_norms(points: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", points, points)
@@ -21,7 +18,9 @@ def chunks(n_rows: int, n_columns: int) -> list[slice]:
 
 def nearest_center(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     half_norms = squared_norms(centers) / 2
-    return np.concatenate([(half_norms - points[rows] @ centers.T).argmin(axis=1) for rows in chunks(len(points), len(centers))])
+    return np.concatenate(
+        [(half_norms - points[rows] @ centers.T).argmin(axis=1) for rows in chunks(len(points), len(centers))]
+    )
 
 
 def kmeans(sample: np.ndarray, n_centers: int, iterations: int = 8) -> np.ndarray:
@@ -39,27 +38,38 @@ def closest(
     """For each query, its ``k`` closest other members within its radius, ties to the smaller id.
 
     Returns query rows, member ids and distances, sorted by query and then closeness. One matrix
-    product bounds all distances from below; only the few pairs that may count are measured exactly.
+    product in single precision bounds all distances from below; only the few pairs that may count
+    are then measured exactly.
     """
-    near_queries, near_members = queries - members[0], members - members[0]
+    origin = np.median(members[:: max(1, len(members) // 64)], axis=0)
+    unit = max(np.abs(queries - origin).max(initial=0.0), np.abs(members - origin).max(initial=0.0)) or 1.0
+    near_queries, near_members = (queries - origin) / unit, (members - origin) / unit
+    slack = 4 * (queries.shape[1] + 8) * np.finfo(np.float32).eps
     query_norms = squared_norms(near_queries)
-    left = np.column_stack([-2 * near_queries, (1 - ROUNDING) * query_norms, np.ones(len(queries))])
-    right = np.vstack([near_members.T, np.ones(len(members)), (1 - ROUNDING) * squared_norms(near_members)])
+    left = np.column_stack([-2 * near_queries, (1 - slack) * query_norms, np.ones(len(queries))]).astype(np.float32)
+    right = np.vstack(
+        [near_members.T, np.ones(len(members)), (1 - slack) * squared_norms(near_members)], dtype=np.float32
+    )
     strips = np.arange(0, len(members), max(1, len(members) // (3 * k + 3)))
+
     found = []
     for chunk in chunks(len(queries), len(members)):
-        at_least, limits = left[chunk] @ right, radii[chunk] ** 2
-        within = at_least <= limits[:, None]
+        at_least, limits = left[chunk] @ right, (radii[chunk] / unit) ** 2
+        within = _at_most(at_least, limits)
         if len(strips) > k and np.count_nonzero(within) > 4 * k * len(limits):
             # The best members of k + 1 strips include k others, which bounds the k-th distance.
             enough = np.partition(np.minimum.reduceat(at_least, strips, axis=1), k, axis=1)[:, k]
-            enough += 16 * ROUNDING * (np.abs(enough) + query_norms[chunk])
-            within = at_least <= np.minimum(limits, enough)[:, None]
+            within = _at_most(at_least, np.minimum(limits, enough + 8 * slack * (np.abs(enough) + query_norms[chunk])))
         rows, columns = np.divmod(np.flatnonzero(within), len(members))
         rows += chunk.start
-        distances = np.sqrt(((queries[rows] - members[columns]) ** 2).sum(axis=1))
-        counts = np.flatnonzero((distances <= radii[rows]) & (query_ids[rows] != member_ids[columns]))
-        order = counts[np.lexsort((member_ids[columns[counts]], distances[counts], rows[counts]))]
+        ids, distances = member_ids[columns], np.sqrt(((queries[rows] - members[columns]) ** 2).sum(axis=1))
+        valid = np.flatnonzero((distances <= radii[rows]) & (query_ids[rows] != ids))
+        order = valid[np.lexsort((ids[valid], distances[valid], rows[valid]))]
         best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
-        found.append((rows[best], member_ids[columns[best]], distances[best]))
+        found.append((rows[best], ids[best], distances[best]))
     return tuple(np.concatenate(parts) for parts in zip(*found))
+
+
+def _at_most(bounds: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Compare each row with its limit in single precision, giving way where that underflows."""
+    return bounds <= (limits + 1e-35).astype(np.float32)[:, None]

@@ -21,7 +21,12 @@ def component_roots(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarra
 
 
 def greedy_communities(
-    src: np.ndarray, dst: np.ndarray, weight: np.ndarray, degree: np.ndarray, penalty: float, max_levels: int | None = None
+    src: np.ndarray,
+    dst: np.ndarray,
+    weight: np.ndarray,
+    degree: np.ndarray,
+    penalty: float,
+    max_levels: int | None = None,
 ) -> np.ndarray:
     """Label nodes with connected communities of high modularity, numbered from 0.
 
@@ -33,13 +38,16 @@ def greedy_communities(
     while level != max_levels:
         n_nodes, between = len(degree), src != dst
         pairs, pair_of = np.unique(src[between] * n_nodes + dst[between], return_inverse=True)
-        (src, dst), weight = np.divmod(pairs, n_nodes), np.bincount(pair_of, weight[between])
+        src, dst = np.divmod(pairs, n_nodes)
+        weight = np.bincount(pair_of, weight[between])
         moved = _move_nodes(src, dst, weight, degree, penalty)
         inside = moved[src] == moved[dst]
         names, groups = np.unique(component_roots(n_nodes, src[inside], dst[inside]), return_inverse=True)
         if len(names) == n_nodes:
             break
-        labels, src, dst, degree, level = groups[labels], groups[src], groups[dst], np.bincount(groups, degree), level + 1
+        labels, src, dst = groups[labels], groups[src], groups[dst]
+        degree = np.bincount(groups, degree)
+        level += 1
     return labels
 
 
@@ -49,7 +57,9 @@ def _move_nodes(src: np.ndarray, dst: np.ndarray, weight: np.ndarray, degree: np
     bounds = np.searchsorted(src, np.arange(n_nodes + 1)).tolist()
     ends, weights, degrees = dst.tolist(), weight.tolist(), degree.tolist()
     community, volume = list(range(n_nodes)), list(degrees)
-    queue, waiting = deque(np.random.default_rng(0).permutation(n_nodes).tolist()), [True] * n_nodes
+    # A node is looked at again only after a neighbour of it has moved.
+    queue = deque(np.random.default_rng(0).permutation(n_nodes).tolist())
+    waiting = [True] * n_nodes
     while queue:
         node = queue.popleft()
         waiting[node] = False

@@ -48,9 +48,13 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge the intervals of each key that overlap or touch. One contig's annotation bounds a key's rows."""
     by_start = Window.partitionBy(*keys).orderBy("start_pos")
     reached = F.max("end_pos").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    opening = intervals.withColumn("opens_at", F.when(reached >= F.col("start_pos"), None).otherwise(F.col("start_pos")))
-    merged_start = F.max("opens_at").over(by_start).alias("start_pos")
-    return opening.select(*keys, merged_start, "end_pos").groupBy(*keys, "start_pos").agg(F.max("end_pos").alias("end_pos"))
+    opens_at = F.when(reached >= F.col("start_pos"), None).otherwise(F.col("start_pos"))
+    return (
+        intervals.withColumn("opens_at", opens_at)
+        .select(*keys, F.max("opens_at").over(by_start).alias("start_pos"), "end_pos")
+        .groupBy(*keys, "start_pos")
+        .agg(F.max("end_pos").alias("end_pos"))
+    )
 
 
 def feature_index(intervals: DataFrame) -> DataFrame:

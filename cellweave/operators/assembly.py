@@ -94,7 +94,9 @@ def reconciliation(files: CountFiles, cells: DataFrame) -> DataFrame:
     parts = files.samples().select("sample_id")
     for part in (lines, names):
         parts = parts.unionByName(part, allowMissingColumns=True)
-    totals = parts.groupBy("sample_id").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns[1:]))
+    totals = parts.groupBy("sample_id").agg(
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns[1:])
+    )
     repeated = "data_lines - skipped - unmatched - matched AS repeated"
     return totals.selectExpr(*lines.columns, repeated, *names.columns[1:])
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cellweave.functions.arrays import from_matrix, to_matrix
+from cellweave.functions.arrays import from_matrix, to_matrix, with_columns
 from cellweave.functions.geometry import kmeans
 from cellweave.operators.dense import FEWEST_CELLS_PER_TASK, DenseMatrix, squares
 from cellweave.operators.labels import attach_label, number_labels
@@ -44,7 +44,9 @@ def correct_batches(
         return vectors.selectExpr("cell_id", "CAST(vec AS ARRAY<DOUBLE>) AS corrected")
     tasks = task_count(vectors.sparkSession, vectors.count(), FEWEST_CELLS_PER_TASK, MOST_CELLS_PER_TASK)
     as_doubles = [f"CAST(vec AS ARRAY<DOUBLE>) AS {name}" for name in ("vec", "corrected")]
-    matrix = DenseMatrix.from_vectors(batched.repartition(tasks, "cell_id").selectExpr("cell_id", "label_no", *as_doubles))
+    matrix = DenseMatrix.from_vectors(
+        batched.repartition(tasks, "cell_id").selectExpr("cell_id", "label_no", *as_doubles)
+    )
     n_cells, origin, scatter = matrix.moments(squares)
 
     n_clusters = max(1, min(MAX_CLUSTERS, n_cells // CELLS_PER_CLUSTER))
@@ -128,8 +130,10 @@ def _summarize(state: DataFrame, pending: Sequence[_Correction], clusters: _Clus
 
     def summarize(partition: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
         for rows in partition:
-            (before, current), original, batches = _replay(rows, pending), to_matrix(rows["vec"]), rows["label_no"].to_numpy()
-            memberships, masses, sums = clusters.memberships(current, batches), np.zeros(shape[:2]), np.zeros(shape)
+            original, batches = to_matrix(rows["vec"]), rows["label_no"].to_numpy()
+            before, current = _replay(rows, pending)
+            memberships = clusters.memberships(current, batches)
+            masses, sums = np.zeros(shape[:2]), np.zeros(shape)
             for batch in np.unique(batches):
                 members = memberships[batches == batch]
                 masses[batch], sums[batch] = members.sum(axis=0), members.T @ original[batches == batch]
@@ -141,6 +145,6 @@ def _summarize(state: DataFrame, pending: Sequence[_Correction], clusters: _Clus
 def _apply(state: DataFrame, pending: Sequence[_Correction]) -> DataFrame:
     def correct(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in partition:
-            yield rows.drop_columns("corrected").append_column("corrected", from_matrix(_replay(rows, pending)[1]))
+            yield with_columns(rows, corrected=from_matrix(_replay(rows, pending)[1]))
 
     return state.mapInArrow(correct, _STATE_SCHEMA)

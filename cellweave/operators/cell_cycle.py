@@ -41,7 +41,9 @@ def _gene_weights(expression: Expression, genes: DataFrame, gene_sets: DataFrame
     weights = (
         expression.gene_moments("x")
         .join(listed, "gene_id", "left")
-        .selectExpr("*", f"{int(n_tiers)} * (row_number() OVER (ORDER BY mean, gene_id) - 1L) DIV count(*) OVER () AS tier")
+        .selectExpr(
+            "*", f"{int(n_tiers)} * (row_number() OVER (ORDER BY mean, gene_id) - 1L) DIV count(*) OVER () AS tier"
+        )
     )
     for phase, score in PHASE_SCORES.items():
         weight = """CASE WHEN member AND n_controls > 0 THEN 1 / n_members
@@ -49,7 +51,9 @@ def _gene_weights(expression: Expression, genes: DataFrame, gene_sets: DataFrame
         weights = (
             weights.withColumn("member", F.array_contains("phases", phase).eqNullSafe(True))
             .withColumn("control", F.expr("NOT member AND bool_or(member) OVER (PARTITION BY tier)"))
-            .withColumns({"n_members": F.expr("count_if(member) OVER ()"), "n_controls": F.expr("count_if(control) OVER ()")})
+            .withColumns(
+                {"n_members": F.expr("count_if(member) OVER ()"), "n_controls": F.expr("count_if(control) OVER ()")}
+            )
             .withColumn(score, F.expr(weight))
         )
     return weights.select("gene_id", *PHASE_SCORES.values()).dropna(how="all", subset=list(PHASE_SCORES.values()))

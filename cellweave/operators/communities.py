@@ -35,8 +35,8 @@ SMALL_GRAPH_EDGES = 1_000_000
 # Levels of merging within a tile. More would let the tile's borders shape the clusters.
 TILE_LEVELS = 1
 
-# Sweeps end when at most this share of the nodes wants to move.
-SETTLED_SHARE, MAX_SWEEPS = 0.01, 6
+# Sweeps end when all wanted moves together would add no more than this to the modularity.
+SETTLED_GAIN, MAX_SWEEPS = 0.005, 6
 
 _LABELS_SCHEMA = "node bigint, degree bigint, community bigint"
 
@@ -44,7 +44,9 @@ _LABELS_SCHEMA = "node bigint, degree bigint, community bigint"
 def find_clusters(graph: NeighborGraph, resolution: float = 1.0, connected: bool = True) -> DataFrame:
     """Each cell's ``cluster``, numbered from 0 by falling number of links, and the partition's ``modularity``."""
     links = graph.lists.selectExpr("cell_id", "explode(neighbor_ids) AS neighbor_id")
-    both_ways = links.selectExpr("inline(array((cell_id AS src, neighbor_id AS dst), (neighbor_id AS src, cell_id AS dst)))")
+    both_ways = links.selectExpr(
+        "inline(array((cell_id AS src, neighbor_id AS dst), (neighbor_id AS src, cell_id AS dst)))"
+    )
     edges, whole = stage_with(both_ways.distinct().selectExpr("*", "1L AS weight"), volume="count(*)")
     if whole["volume"] == 0:
         return graph.lists.selectExpr("cell_id", "0L AS cluster", "0D AS modularity")
@@ -133,16 +135,15 @@ class _Search:
     def sweep_until_settled(self, edges: DataFrame, labels: DataFrame, moving_share: float) -> DataFrame:
         """Move single nodes to better communities. Only a share moves at a time, or neighbours would swap for ever."""
         for sweep_no in range(MAX_SWEEPS):
-            offers, unsettled = stage_with(self._offers(edges, labels), share="count(offer) / count(*)")
-            settled = unsettled["share"] <= SETTLED_SHARE
-            moves = f"pmod(xxhash64(node, {sweep_no}), 100) < {100 if settled else 100 * moving_share}"
-            labels = offers.selectExpr("node", "degree", f"coalesce(if({moves}, offer, NULL), community) AS community")
-            if settled:
+            offers, wanted = stage_with(self._offers(edges, labels), gain="2 * sum(gain) / sum(degree)")
+            moves = f"gain > 0 AND pmod(xxhash64(node, {sweep_no}), 100) < {100 * moving_share}"
+            labels = offers.selectExpr("node", "degree", f"if({moves}, offer, community) AS community")
+            if wanted["gain"] <= SETTLED_GAIN:
                 break
         return labels
 
     def _offers(self, edges: DataFrame, labels: DataFrame) -> DataFrame:
-        """Add ``offer``: the neighbouring community that a node gains most by moving to, if there is one."""
+        """Add ``offer``, the best other community among a node's neighbours, and any ``gain`` from moving there."""
         placed = labels.join(labels.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
         ties = (
             edges.where("src != dst")
@@ -159,7 +160,7 @@ class _Search:
                 F.expr(f"sum(if(offer = community, tie, 0)) - {cost} * (volume - degree) AS staying"),
                 F.expr(f"max({moving}) AS best"),
             )
-            .selectExpr("node", "degree", "community", "if(best.gain > staying, best.offer, NULL) AS offer")
+            .selectExpr("node", "degree", "community", "best.offer", "greatest(best.gain - staying, 0) AS gain")
         )
 
 

@@ -25,7 +25,8 @@ def connectivities(graph: NeighborGraph) -> DataFrame:
     listed = graph.lists.withColumn("strengths", strengths("distances")).selectExpr(
         "cell_id", "inline(arrays_zip(neighbor_ids, strengths)) AS (neighbor_id, strength)"
     )
-    return listed.groupBy(F.least("cell_id", "neighbor_id").alias("cell_a"), F.greatest("cell_id", "neighbor_id").alias("cell_b")).agg(
+    pair = [F.expr("least(cell_id, neighbor_id) AS cell_a"), F.expr("greatest(cell_id, neighbor_id) AS cell_b")]
+    return listed.groupBy(*pair).agg(
         F.expr("least(1D, sum(strength) - if(count(*) = 2, min(strength) * max(strength), 0)) AS weight"),
         F.expr("bool_or(cell_id < neighbor_id) AS listed_by_a"),
         F.expr("bool_or(cell_id > neighbor_id) AS listed_by_b"),

@@ -91,7 +91,9 @@ def dimension_pairs(spark: SparkSession, width: int, **values: np.ndarray | floa
     """One row per pair ``dim_i, dim_j``, with each value spread over the square as numpy broadcasts it."""
     dim_i, dim_j = np.indices((width, width), dtype=np.int32)
     columns = {"dim_i": dim_i, "dim_j": dim_j, **values}
-    return spark.createDataFrame(pa.table({name: np.broadcast_to(grid, dim_i.shape).ravel() for name, grid in columns.items()}))
+    return spark.createDataFrame(
+        pa.table({name: np.broadcast_to(grid, dim_i.shape).ravel() for name, grid in columns.items()})
+    )
 
 
 @dataclass(frozen=True)
@@ -120,7 +122,9 @@ class Sphering:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The map as a table with one row per dimension, to be stored."""
         dims = np.arange(len(self.mean), dtype=np.int32)
-        return spark.createDataFrame(pa.table({"dim": dims, "mean": self.mean, "whitening": from_matrix(self.whitening)}))
+        return spark.createDataFrame(
+            pa.table({"dim": dims, "mean": self.mean, "whitening": from_matrix(self.whitening)})
+        )
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:

@@ -53,7 +53,8 @@ class CountFiles:
         return self.lines.join(widths, "file_id").withColumn("reason", F.expr(reason)).drop("width")
 
     def damaged_lines(self) -> DataFrame:
-        return self.checked_lines().where("reason IS NOT NULL").select("file_id", "line_no", "sample_id", "reason", "line")
+        damaged = self.checked_lines().where("reason IS NOT NULL")
+        return damaged.select("file_id", "line_no", "sample_id", "reason", "line")
 
     def sound_lines(self) -> DataFrame:
         return self.checked_lines().where("reason IS NULL").drop("reason")
@@ -81,14 +82,20 @@ class CountFiles:
 
     def with_values(self, lines: DataFrame) -> DataFrame:
         """Add the parallel arrays ``features`` and ``texts`` to sound lines; null where there is no line."""
-        return lines.withColumn("texts", _values()).join(self.headers.for_join("file_id", "features"), "file_id", "left")
+        headers = self.headers.for_join("file_id", "features")
+        return lines.withColumn("texts", _values()).join(headers, "file_id", "left")
 
     def entries(self, lines: DataFrame) -> DataFrame:
         """One row with ``feature`` and ``molecules`` per positive value. A row without a line stays, with nulls."""
         kept = [column for column in lines.columns if column != "line"]
         return (
             self.with_values(lines)
-            .select(*kept, "features", F.isnull("texts").alias("no_line"), F.posexplode_outer("texts").alias("place", "text"))
+            .select(
+                *kept,
+                "features",
+                F.isnull("texts").alias("no_line"),
+                F.posexplode_outer("texts").alias("place", "text"),
+            )
             .where(f"no_line OR (text != '0' AND {as_count('text')} > 0)")
             .select(*kept, F.expr("features[place] AS feature"), F.expr(f"{as_count('text')} AS molecules"))
         )
@@ -106,6 +113,7 @@ class CountFiles:
             .agg(F.expr("sort_array(collect_list(struct(column_no, place))).place AS places"))
         )
         counts = f"transform(coalesce(places, array()), place -> {as_count('texts[place]')})"
+        # Splitting before the join keeps the optimiser from moving the split into the lambda.
         placed = lines.withColumn("texts", _values()).join(lookup(places), "file_id", "left")
         return placed.withColumn("counts", F.expr(f"if(texts IS NULL, NULL, {counts})")).drop("texts", "places")
 

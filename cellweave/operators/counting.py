@@ -80,7 +80,9 @@ def _block_hits(blocks: DataFrame, bins: FeatureBins, record: Sequence[str]) ->
         same_bin = f"{side}.contig = block.contig AND {side}.bin = block.bin"
         return f"{same_bin} AND {side}.start_pos < block_end AND block_start < {side}.end_pos"
 
-    interval = [f"coalesce(exon.{name}, element.{name}) AS {name}" for name in ("kind", "feature", "start_pos", "end_pos")]
+    interval = [
+        f"coalesce(exon.{name}, element.{name}) AS {name}" for name in ("kind", "feature", "start_pos", "end_pos")
+    ]
     return (
         blocks.alias("block")
         .join(bins.exons.alias("exon"), F.expr(meets("exon")), "left")

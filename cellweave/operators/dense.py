@@ -55,7 +55,9 @@ class DenseMatrix:
     @classmethod
     def from_vectors(cls, vectors: DataFrame, column: str = "vec") -> Self:
         """View a table of equally long vectors."""
-        rows, shape = checkpoint_with(vectors, n="count(*)", shortest=f"min(size({column}))", longest=f"max(size({column}))")
+        rows, shape = checkpoint_with(
+            vectors, n="count(*)", shortest=f"min(size({column}))", longest=f"max(size({column}))"
+        )
         if shape["shortest"] != shape["longest"]:
             raise ValueError(f"the vectors in {column} differ in length")
         return cls(rows, shape["n"], shape["longest"] or 0, lambda batch: to_matrix(batch[column]))
@@ -65,20 +67,16 @@ class DenseMatrix:
         """View a layer with its genes in ascending order. ``per_cell`` adds columns for later steps to use."""
         genes = expression.entries.select("gene_id").distinct() if expression.genes is None else expression.genes.frame
         gene_ids = np.sort(collect_bounded(genes, MAX_GENES, "genes")["gene_id"].to_numpy())
-        spark, width = genes.sparkSession, len(gene_ids)
-        columns = spark.createDataFrame(pa.table({"gene_id": gene_ids, "column_no": np.arange(width, dtype=np.int32)}))
-        entries = expression.entries.join(F.broadcast(columns), "gene_id").selectExpr("cell_id", "column_no", f"double({value}) AS value")
-        # A cell has at most one entry per gene. The added rows of nulls keep cells that have none.
+        width = len(gene_ids)
+        numbered = pa.table({"gene_id": gene_ids, "column_no": np.arange(width, dtype=np.int32)})
+        # MAX_GENES bounds both the broadcast and a cell's lists. The rows of nulls keep cells without entries.
         rows = (
-            entries.unionByName(expression.cells.frame.select("cell_id"), allowMissingColumns=True)
+            expression.entries.join(F.broadcast(genes.sparkSession.createDataFrame(numbered)), "gene_id")
+            .selectExpr("cell_id", "column_no", f"double({value}) AS value")
+            .unionByName(expression.cells.frame.select("cell_id"), allowMissingColumns=True)
             .groupBy("cell_id")
             .agg(F.collect_list("column_no").alias("columns"), F.collect_list("value").alias("values"))
         )
-        if per_cell is not None:
-            rows = rows.join(per_cell, "cell_id", "left")
-        tasks = task_count(spark, expression.n_cells, FEWEST_CELLS_PER_TASK, MOST_CELLS_PER_TASK)
-        # Hash order is the same in every run, and mixes the samples for training on minibatches.
-        rows = rows.repartition(tasks, "cell_id").sortWithinPartitions(F.xxhash64("cell_id"))
 
         def expand(batch: pa.RecordBatch) -> np.ndarray:
             lengths, places = flat_lists(batch["columns"])
@@ -86,12 +84,17 @@ class DenseMatrix:
             block[np.repeat(np.arange(batch.num_rows) * width, lengths) + places] = flat_lists(batch["values"])[1]
             return block.reshape(batch.num_rows, width)
 
-        return cls(checkpoint(rows), expression.n_cells, width, expand, gene_ids)
+        return cls(_stored(rows, expression.n_cells, per_cell), expression.n_cells, width, expand, gene_ids)
 
     @property
     def n_tasks(self) -> int:
         return self.rows.rdd.getNumPartitions()
 
+    def with_cell_columns(self, per_cell: DataFrame) -> Self:
+        """The same matrix, with further columns for later steps to use."""
+        replaced = [name for name in per_cell.columns if name != "cell_id"]
+        return replace(self, rows=_stored(self.rows.drop(*replaced), self.n_cells, per_cell))
+
     def then(self, step: Step, width: int | None = None) -> Self:
         """The matrix after one more step. A step that changes the columns gives the new ``width``."""
         expand = self.expand
@@ -150,3 +153,12 @@ class DenseMatrix:
         """The order of the columns, with any fitted values per gene."""
         order = {"column_no": np.arange(self.width, dtype=np.int32), "gene_id": self.gene_ids}
         return self.rows.sparkSession.createDataFrame(pa.table({**order, **per_gene})).coalesce(1)
+
+
+def _stored(rows: DataFrame, n_cells: int, per_cell: DataFrame | None) -> DataFrame:
+    """Checkpoint one row per cell in even partitions."""
+    if per_cell is not None:
+        rows = rows.join(per_cell, "cell_id", "left")
+    tasks = task_count(rows.sparkSession, n_cells, FEWEST_CELLS_PER_TASK, MOST_CELLS_PER_TASK)
+    # Hash order is the same in every run, and mixes the samples for training on minibatches.
+    return checkpoint(rows.repartition(tasks, "cell_id").sortWithinPartitions(F.xxhash64("cell_id")))

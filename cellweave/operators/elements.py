@@ -81,7 +81,13 @@ class ElementCounts:
             levels.where(~is_control)
             .select(label, "te_name", "n_cells", F.col("mean").alias("mean_level"))
             .join(levels.where(is_control).selectExpr("te_name", "mean AS control_level"), "te_name", "left")
-            .select(label, "te_name", "n_cells", "mean_level", F.coalesce("control_level", unexpressed).alias("control_level"))
+            .select(
+                label,
+                "te_name",
+                "n_cells",
+                "mean_level",
+                F.coalesce("control_level", unexpressed).alias("control_level"),
+            )
             .withColumn("log2_ratio", F.expr("log2(try_divide(mean_level, control_level))"))
         )
 

@@ -14,7 +14,8 @@ from cellweave.runtime import measure
 def composition(cells: DataFrame, keys: Sequence[str], min_size: int = 4) -> DataFrame:
     """Count the groups of at least ``min_size`` cells, each with its share among those of the same first key."""
     groups = cells.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("n_cells"))
-    kept = groups.where(F.col("n_cells") >= min_size).withColumn("whole", F.sum("n_cells").over(Window.partitionBy(keys[0])))
+    whole = F.sum("n_cells").over(Window.partitionBy(keys[0]))
+    kept = groups.where(F.col("n_cells") >= min_size).withColumn("whole", whole)
     return kept.select(*keys, "n_cells", percent_to_one_decimal("n_cells", "whole").alias("pct"))
 
 
@@ -27,14 +28,19 @@ def side_by_side(groups: DataFrame, index: str, label: str, labels: Sequence[str
 def cells_left(before: DataFrame, after: DataFrame, group_by: str) -> DataFrame:
     """Each group's number of cells in two cell tables, and the percentage that is left."""
     both = before.select(group_by, F.lit(False).alias("after")).union(after.select(group_by, F.lit(True)))
-    counts = both.dropna().groupBy(group_by).agg(F.expr("count_if(NOT after) AS n_before"), F.expr("count_if(after) AS n_after"))
+    counts = (
+        both.dropna()
+        .groupBy(group_by)
+        .agg(F.expr("count_if(NOT after) AS n_before"), F.expr("count_if(after) AS n_after"))
+    )
     return counts.withColumn("pct_left", percent_to_one_decimal("n_after", "n_before"))
 
 
 def mean_expression(expression: Expression, cells: DataFrame, genes: DataFrame, label: str) -> DataFrame:
     """The mean of ``x`` for every label and every gene, zeros and cells without entries included."""
     labelled = measure(cells.select("cell_id", label).dropna())
-    sums = expression.entries.join(labelled.for_join(), "cell_id").groupBy(label, "gene_id").agg(F.sum("x").alias("total"))
+    entries = expression.entries.join(labelled.for_join(), "cell_id")
+    sums = entries.groupBy(label, "gene_id").agg(F.sum("x").alias("total"))
     columns = measure(with_position(genes.select("gene_id"), [], ["gene_id"]).drop("group_size"))
     return (
         labelled.frame.groupBy(label)

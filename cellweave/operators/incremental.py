@@ -21,7 +21,10 @@ def latest_counts(files: CountFiles) -> DataFrame:
     winners = (
         files.sound_lines()
         .groupBy("barcode", "sample_id")
-        .agg(F.expr("max(struct(file_id, line_no, line)) AS last"), F.expr("sort_array(collect_set(file_id)) AS file_ids"))
+        .agg(
+            F.expr("max(struct(file_id, line_no, line)) AS last"),
+            F.expr("sort_array(collect_set(file_id)) AS file_ids"),
+        )
         .select(*BARCODE_KEY, "last.*", "file_ids")
     )
     stored = f"filter(arrays_zip(features, texts), field -> field.texts != '0' AND {as_count('field.texts')} > 0)"

@@ -18,7 +18,7 @@ def attach_label(members: DataFrame, cells: DataFrame, column: str) -> DataFrame
 
 def number_labels(labelled: DataFrame) -> tuple[DataFrame, list]:
     """Replace ``label`` by ``label_no``, its place among the returned, ascending labels. Null is a label too."""
-    names = collect_bounded(labelled.select("label").distinct(), MAX_LABELS, "distinct labels").sort_by("label")["label"]
+    names = collect_bounded(labelled.select("label").distinct(), MAX_LABELS, "distinct labels")["label"].sort()
     places = pa.table({"name": names, "label_no": pa.array(range(len(names)), pa.int32())})
     codes = labelled.sparkSession.createDataFrame(places)
     return labelled.join(codes, labelled["label"].eqNullSafe(codes["name"])).drop("label", "name"), names.to_pylist()

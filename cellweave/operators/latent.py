@@ -79,30 +79,41 @@ class _Training:
             weights, energies = self._one_pass(counts, weights, energies, pass_no)
         return weights
 
-    def _one_pass(self, counts: DenseMatrix, weights: Weights, energies: Weights | None, pass_no: int) -> tuple[Weights, Weights]:
+    def _one_pass(
+        self, counts: DenseMatrix, weights: Weights, energies: Weights | None, pass_no: int
+    ) -> tuple[Weights, Weights]:
         """Train every task from the same weights, and average the results by the cells that each saw."""
-        progress, walk = pass_no / self.n_passes, counts.blocks()
+        walk = counts.blocks()
+        progress = pass_no / self.n_passes
+        rate = LEARNING_RATE * min(1.0, 2 * (1 - progress))
         # The prior is faded in, or the decoder would learn to ignore the latent vector first.
-        kl_weight, rate = min(1.0, 0.1 + 2 * progress), LEARNING_RATE * min(1.0, 2 * (1 - progress))
+        kl_weight = min(1.0, 0.1 + 2 * progress)
 
         def train(partition: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
             random = np.random.default_rng([self.seed, pass_no, TaskContext.get().partitionId()])
             optimizer, n_cells = _Adam(weights, energies, rate), 0
             for block, rows in walk(partition):
-                block, batches, n_cells = block.astype(np.float32), rows["label_no"].to_numpy(), n_cells + len(block)
-                inputs = np.log1p(block) - self.mean_logs
-                for _ in range(self.repeats):
-                    for cells in np.array_split(random.permutation(len(block)), math.ceil(len(block) / MINIBATCH)):
-                        noise = random.standard_normal((len(cells), len(weights["decode"])), np.float32)
-                        optimizer.step(gradients(optimizer.weights, block[cells], inputs[cells], batches[cells], noise, kl_weight))
+                n_cells += len(block)
+                for minibatch in self._minibatches(block, rows["label_no"].to_numpy(), random):
+                    noise = random.standard_normal((len(minibatch[0]), len(weights["decode"])), np.float32)
+                    optimizer.step(gradients(optimizer.weights, *minibatch, noise, kl_weight))
             if n_cells:
-                yield n_cells, *(n_cells * state[name] for state in (optimizer.weights, optimizer.energies) for name in weights)
+                state = [*map(optimizer.weights.get, weights), *map(optimizer.energies.get, weights)]
+                yield n_cells, *(n_cells * values for values in state)
 
         share = counts.rows.where(f"pmod(xxhash64(cell_id), {self.n_shares}) = {pass_no % self.n_shares}")
-        total = tree_reduce(share, train, add, 2 * sum(values.nbytes for values in weights.values()))
-        averages = [summed / total[0] for summed in total[1:]]
+        n_cells, *sums = tree_reduce(share, train, add, 2 * sum(values.nbytes for values in weights.values()))
+        averages = [summed / n_cells for summed in sums]
         return dict(zip(weights, averages)), dict(zip(weights, averages[len(weights) :]))
 
+    def _minibatches(self, block: np.ndarray, batches: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:
+        """Shuffled minibatches of counts, encoder inputs and batch numbers."""
+        counts = block.astype(np.float32)
+        inputs = np.log1p(counts) - self.mean_logs
+        for _ in range(self.repeats):
+            for cells in np.array_split(random.permutation(len(counts)), math.ceil(len(counts) / MINIBATCH)):
+                yield counts[cells], inputs[cells], batches[cells]
+
 
 class _Adam:
     """Adam steps on a copy of the weights. ``energies`` are the running mean squares of the gradients."""

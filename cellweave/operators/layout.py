@@ -12,10 +12,10 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.arrays import flat_lists
+from cellweave.functions.arrays import flat_lists, with_columns
 from cellweave.operators.connectivity import connectivities
 from cellweave.operators.dense import DenseMatrix
 from cellweave.operators.linear import fit_pca
@@ -27,6 +27,7 @@ EXCHANGES = 4
 EPOCHS_PER_EXCHANGE = 30
 START_DEVIATION = 4.0
 MOMENTUM = 0.7
+LONGEST_STEP = 4.0
 
 # A cell is pushed with this many random cells' force per unit of its link weight.
 REPULSION = 4.0
@@ -35,7 +36,10 @@ REPULSION = 4.0
 PUSHERS = 16
 MAX_BACKGROUND_CELLS = 16_384
 
-_STATE_SCHEMA = "tile int, cell_id bigint, map_x double, map_y double, pulls array<bigint>, weights array<float>, mutual array<boolean>"
+_STATE_SCHEMA = (
+    "tile int, cell_id bigint, map_x double, map_y double, "
+    "pulls array<bigint>, weights array<float>, mutual array<boolean>"
+)
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,9 @@ class Affinity:
         return 2 * self.b / ((squared + 0.02) * (1 + self.a * squared**self.b))
 
 
-def lay_out(graph: NeighborGraph, vectors: DataFrame, min_dist: float = 0.3, spread: float = 1.0, seed: int = 0) -> DataFrame:
+def lay_out(
+    graph: NeighborGraph, vectors: DataFrame, min_dist: float = 0.3, spread: float = 1.0, seed: int = 0
+) -> DataFrame:
     """Each cell's ``map_x`` and ``map_y``. ``vectors`` is the embedding that ``graph`` was built on."""
     affinity = Affinity.fit(min_dist, spread)
     start = _start_positions(vectors, seed)
@@ -79,8 +85,8 @@ def lay_out(graph: NeighborGraph, vectors: DataFrame, min_dist: float = 0.3, spr
         size = min(MAX_BACKGROUND_CELLS, graph.n_cells // 2)
         drawn = sampled(state.select("tile", "cell_id", "map_x", "map_y"), graph.n_cells, size, seed + exchange)
         stretch = _Stretch(affinity, collect_bounded(drawn, size, "sampled cells"), graph.n_cells, exchange, seed)
-        anchors = foreign.join(state.select("cell_id", "map_x", "map_y"), "cell_id")
-        rows = state.unionByName(anchors, allowMissingColumns=True)
+        anchors = foreign.join(state.drop("tile"), "cell_id")
+        rows = state.unionByName(anchors.withColumns(dict.fromkeys(["pulls", "weights", "mutual"], F.array())))
         state = checkpoint(apply_by_tile(rows, graph.n_tiles, stretch.move, _STATE_SCHEMA))
     return state.select("cell_id", "map_x", "map_y")
 
@@ -91,13 +97,13 @@ def _start_positions(vectors: DataFrame, seed: int) -> DataFrame:
     axes = fit_pca(matrix, 2)
     widest = float(np.sqrt(axes.eigenvalues.max(initial=0.0)))
     zoom = START_DEVIATION / widest if widest else 0.0
-    return axes.project(matrix).to_vectors().selectExpr(
-        "cell_id",
-        *(
-            f"{zoom}D * coalesce(get(vec, {axis}), 0) + 0.01D * xxhash64(cell_id, {axis}, {int(seed)}) / pow(2, 63) AS {name}"
-            for axis, name in enumerate(["map_x", "map_y"])
-        ),
-    )
+
+    def coordinate(axis: int) -> Column:
+        noise = F.xxhash64("cell_id", F.lit(axis), F.lit(seed)) / 2.0**63
+        return zoom * F.coalesce(F.get("vec", axis), F.lit(0.0)) + 0.01 * noise
+
+    scores = axes.project(matrix).to_vectors()
+    return scores.select("cell_id", coordinate(0).alias("map_x"), coordinate(1).alias("map_y"))
 
 
 def _pulls(graph: NeighborGraph) -> DataFrame:
@@ -131,22 +137,18 @@ class _Stretch:
     def move(self, rows: pa.Table) -> pa.Table:
         """Move one tile's cells. Rows without ``pulls`` are their neighbours in other tiles."""
         tile = rows["tile"][0].as_py()
-        cells = rows.filter(rows["pulls"].is_valid()).sort_by("cell_id")
-        everyone = pa.concat_tables([cells, rows.filter(rows["pulls"].is_null())])
-        n, ids, places = cells.num_rows, everyone["cell_id"].to_numpy(), _positions(everyone)
+        is_own = flat_lists(rows["pulls"])[0] > 0
+        cells = rows.filter(is_own).sort_by("cell_id")
+        everyone = pa.concat_tables([cells, rows.filter(~is_own)])
+        heads, tails, weights = _springs(cells, everyone["cell_id"].to_numpy())
+        n = cells.num_rows
+        load = np.maximum(np.bincount(heads, weights, n), 1)
+
+        places = _positions(everyone)
+        own, own_share = places[:, :n], n / self.n_cells
         others = _positions(self.background)[:, self.background["tile"].to_numpy() != tile]
-
-        lengths, listed = flat_lists(cells["pulls"])
-        by_id = np.argsort(ids)
-        heads, tails = np.repeat(np.arange(n), lengths), by_id[np.searchsorted(ids[by_id], listed)]
-        weights = flat_lists(cells["weights"])[1]
-        # A link that only one of two cells of this tile lists pulls on the other as well.
-        back = ~flat_lists(cells["mutual"])[1] & (tails < n)
-        heads, tails, weights = np.r_[heads, tails[back]], np.r_[tails, heads[back]], np.r_[weights, weights[back]]
-        load = np.maximum(np.bincount(heads, weights, n), 1).astype(np.float32)
-
         random = np.random.default_rng([self.seed, self.number, tile])
-        own, velocity, own_share = places[:, :n], np.zeros((2, n), np.float32), n / self.n_cells
+        velocity = np.zeros((2, n))
         for epoch in range(EPOCHS_PER_EXCHANGE):
             progress = (self.number + epoch / EPOCHS_PER_EXCHANGE) / EXCHANGES
             towards = places.take(tails, axis=1) - places.take(heads, axis=1)
@@ -155,9 +157,8 @@ class _Stretch:
             pushed = own_share * self._push(own, own, random) + (1 - own_share) * self._push(own, others, random)
             # Repulsion starts weak, so that groups which overlap at the start can slide apart.
             velocity = MOMENTUM * velocity + pulled + REPULSION * min(1.0, 0.1 + 2 * progress) * pushed
-            own += (1 - progress) * np.clip(velocity, -4, 4)
-        moved = cells.drop_columns(["map_x", "map_y"])
-        return moved.append_column("map_x", pa.array(own[0], pa.float64())).append_column("map_y", pa.array(own[1], pa.float64()))
+            own += (1 - progress) * np.clip(velocity, -LONGEST_STEP, LONGEST_STEP)
+        return with_columns(cells, map_x=own[0], map_y=own[1])
 
     def _push(self, own: np.ndarray, crowd: np.ndarray, random: np.random.Generator) -> np.ndarray | float:
         """The mean push on each own cell from a few random cells of ``crowd``."""
@@ -168,5 +169,17 @@ class _Stretch:
         return (away * self.affinity.push(away[0] ** 2 + away[1] ** 2)).mean(axis=1)
 
 
+def _springs(cells: pa.Table, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of ``cells`` is pulled towards which of ``ids``, and how hard. ``ids`` begins with ``cells``."""
+    lengths, listed = flat_lists(cells["pulls"])
+    by_id = np.argsort(ids)
+    heads = np.repeat(np.arange(cells.num_rows), lengths)
+    tails = by_id[np.searchsorted(ids[by_id], listed)]
+    weights = flat_lists(cells["weights"])[1]
+    # A link that only one of two cells of this tile lists pulls on the other as well.
+    back = ~flat_lists(cells["mutual"])[1] & (tails < cells.num_rows)
+    return np.r_[heads, tails[back]], np.r_[tails, heads[back]], np.r_[weights, weights[back]]
+
+
 def _positions(cells: pa.Table) -> np.ndarray:
     return np.stack([cells["map_x"].to_numpy(), cells["map_y"].to_numpy()]).astype(np.float32)

@@ -62,10 +62,12 @@ def regress_out(matrix: DenseMatrix, covariates: Sequence[str]) -> DenseMatrix:
     count, mean, scatter = joint.moments(lambda deviations: deviations[:, :k].T @ deviations)
     if not np.isfinite(mean[:k]).all():
         raise ValueError(f"the covariates {names} must be finite for every cell")
+    # Covariates are solved for at unit length, so that their scales don't pass for collinearity.
     length = np.sqrt(np.diag(scatter[:, :k]))
     varies = length > NOISE * np.sqrt(count) * np.maximum(np.abs(mean[:k]), 1)
     unit = np.divide(1.0, length, out=np.zeros(k), where=varies)[:, None]
-    slopes = unit * np.linalg.pinv(unit * scatter[:, :k] * unit.T, rcond=NOISE, hermitian=True) @ (unit * scatter[:, k:])
+    correlations = unit * scatter[:, :k] * unit.T
+    slopes = unit * np.linalg.pinv(correlations, rcond=NOISE, hermitian=True) @ (unit * scatter[:, k:])
     return matrix.then(lambda block, rows: block - mean[k:] - (design(rows) - mean[:k]) @ slopes)
 
 

@@ -2,7 +2,7 @@
 
 The model minimises ``c`` times the summed log loss plus half the summed squared weights; intercepts
 are free. Spark ML fits the same model, but rescales the genes internally, which makes this penalty
-converge several times more slowly, and it stops by the loss, which says little about the weights.
+converge more slowly, and it stops by the loss, which says little about the weights.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,7 +28,12 @@ BLOCK_VALUES = 1 << 18
 
 
 def rank_markers(
-    expression: Expression, cells: DataFrame, label: str, groups: Sequence | None = None, n_genes: int | None = None, c: float = 1.0
+    expression: Expression,
+    cells: DataFrame,
+    label: str,
+    groups: Sequence | None = None,
+    n_genes: int | None = None,
+    c: float = 1.0,
 ) -> DataFrame:
     """Per group, the ``n_genes`` genes with the largest weight in a multi-class model of ``groups`` (default: all)."""
     matrix, names = _training_matrix(expression, cells, label, groups)
@@ -37,7 +42,9 @@ def rank_markers(
     return ranked if n_genes is None else ranked.where(F.col("rank_no") <= n_genes)
 
 
-def rank_contrast(expression: Expression, cells: DataFrame, label: str, group: object, baseline: object, c: float = 1.0) -> DataFrame:
+def rank_contrast(
+    expression: Expression, cells: DataFrame, label: str, group: object, baseline: object, c: float = 1.0
+) -> DataFrame:
     """All genes ranked by their weight in a two-class model; a positive score speaks for ``group``."""
     matrix, names = _training_matrix(expression, cells, label, [group, baseline])
     # A multi-class model splits the two-class weight w into w/2 and -w/2, which halves the penalty.
@@ -45,7 +52,9 @@ def rank_contrast(expression: Expression, cells: DataFrame, label: str, group: o
     return ranked.where(F.col("label_no") == names.index(group)).select("gene_id", "score", "rank_no")
 
 
-def _training_matrix(expression: Expression, cells: DataFrame, label: str, groups: Sequence | None) -> tuple[DenseMatrix, list]:
+def _training_matrix(
+    expression: Expression, cells: DataFrame, label: str, groups: Sequence | None
+) -> tuple[DenseMatrix, list]:
     labelled = attach_label(expression.cells.frame.select("cell_id"), cells, label)
     chosen = F.col("label").isNotNull() if groups is None else F.col("label").isin(*groups)
     numbered, names = number_labels(labelled.where(chosen))
@@ -58,8 +67,12 @@ def _training_matrix(expression: Expression, cells: DataFrame, label: str, group
 
 
 def _ranked(matrix: DenseMatrix, weights: np.ndarray) -> DataFrame:
-    scores = matrix.gene_table(scores=from_matrix(weights)).selectExpr("gene_id", "posexplode(scores) AS (label_no, score)")
-    return scores.withColumn("rank_no", F.row_number().over(Window.partitionBy("label_no").orderBy(F.desc("score"), "gene_id")))
+    strongest_first = Window.partitionBy("label_no").orderBy(F.desc("score"), "gene_id")
+    return (
+        matrix.gene_table(scores=from_matrix(weights))
+        .selectExpr("gene_id", "posexplode(scores) AS (label_no, score)")
+        .withColumn("rank_no", F.row_number().over(strongest_first))
+    )
 
 
 def _fit(matrix: DenseMatrix, n_classes: int, c: float) -> np.ndarray:
@@ -72,7 +85,8 @@ def _fit(matrix: DenseMatrix, n_classes: int, c: float) -> np.ndarray:
 
         def summarize(partition: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
             for block, rows in walk(partition):
-                scores, truth = block @ weights + intercepts, rows["label_no"].to_numpy()[:, None] == np.arange(n_classes)
+                truth = rows["label_no"].to_numpy()[:, None] == np.arange(n_classes)
+                scores = block @ weights + intercepts
                 log_chances = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
                 errors = np.exp(log_chances) - truth
                 yield -log_chances[truth].sum(), errors.T @ block, errors.sum(axis=0)

@@ -34,7 +34,8 @@ def margin_sums(matrix: DataFrame) -> DataFrame:
         F.expr("sum(bigint(umis) * umis) AS total_squares"),
     ]
     by_gene, by_cell = (
-        matrix.groupBy(F.lit(axis).alias("axis"), F.col(f"{axis}_id").alias("item_id")).agg(*sums) for axis in ("gene", "cell")
+        matrix.groupBy(F.lit(axis).alias("axis"), F.col(f"{axis}_id").alias("item_id")).agg(*sums)
+        for axis in ("gene", "cell")
     )
     return by_gene.union(by_cell)
 
@@ -102,7 +103,8 @@ def load_report(entries: DataFrame) -> DataFrame:
         F.expr("sum(if(status = 'loaded', umis, 0)) AS total"),
     )
     per_sample = per_cell.groupBy("sample_id").agg(
-        *(F.sum(name).alias(name) for name in ("entries", *statuses, "total")), F.expr("count_if(loaded > 0) AS n_cells")
+        *(F.sum(name).alias(name) for name in ("entries", *statuses, "total")),
+        F.expr("count_if(loaded > 0) AS n_cells"),
     )
     # A bitmap holds 32,768 ids in 4 kB, so a sample's genes take a few rows instead of one each.
     bitmaps = entries.where("status = 'loaded'").groupBy("sample_id", F.bitmap_bucket_number("gene_id"))

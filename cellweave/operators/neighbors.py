@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweave.functions.arrays import to_lists, to_matrix
+from cellweave.functions.arrays import to_lists, to_matrix, with_columns
 from cellweave.functions.geometry import chunks, closest
 from cellweave.operators.tiling import Tiling, apply_by_tile, sampled, tile_size
 from cellweave.runtime import checkpoint, checkpoint_with, lookup, measure
@@ -90,8 +90,7 @@ def _search_home_tiles(tiled: DataFrame, tiling: Tiling, k: int) -> DataFrame:
         ids, points = tile["cell_id"].to_numpy(), to_matrix(tile["vec"])
         rows, neighbor_ids, distances = closest(ids, points, np.full(len(ids), np.inf), ids, points, k)
         lengths = np.bincount(rows, minlength=len(ids))
-        listed = tile.append_column("neighbor_ids", to_lists(lengths, neighbor_ids))
-        return listed.append_column("distances", to_lists(lengths, distances))
+        return with_columns(tile, neighbor_ids=to_lists(lengths, neighbor_ids), distances=to_lists(lengths, distances))
 
     vec_type = tiled.schema["vec"].dataType.simpleString()
     return checkpoint(apply_by_tile(tiled, tiling.n_tiles, search, f"{_LISTS_SCHEMA}, vec {vec_type}"))
@@ -114,7 +113,10 @@ class _Search:
     def neighbors(self, queries: DataFrame, max_depth: float) -> DataFrame:
         """The best ``k`` rows per query, from its own tile and those within ``max_depth`` times its radius."""
         at_home = queries.selectExpr(
-            "cell_id", "tile", "inline_outer(arrays_zip(neighbor_ids, distances)) AS (neighbor_id, distance)", "0D AS depth"
+            "cell_id",
+            "tile",
+            "inline_outer(arrays_zip(neighbor_ids, distances)) AS (neighbor_id, distance)",
+            "0D AS depth",
         )
         best_first = Window.partitionBy("cell_id").orderBy(F.asc_nulls_last("distance"), "neighbor_id")
         candidates = at_home.union(self._search_visited_tiles(self._visits(queries, max_depth)))
@@ -130,15 +132,7 @@ class _Search:
                 for home in np.unique(tiles):
                     rows = np.flatnonzero(tiles == home)
                     for chunk in chunks(len(rows), tiling.n_tiles):
-                        part = batch.take(rows[chunk])
-                        gaps, radii = tiling.gaps(to_matrix(part["vec"]), home), part["radius"].to_numpy()[:, None]
-                        with np.errstate(divide="ignore"):
-                            depths = np.divide(gaps, radii, out=gaps, where=gaps > 0)
-                        visited = depths <= max_depth
-                        visited[:, home] = False
-                        lengths = visited.sum(axis=1)
-                        part = part.append_column("targets", to_lists(lengths, np.nonzero(visited)[1].astype(np.int32)))
-                        yield part.append_column("depths", to_lists(lengths, depths[visited]))
+                        yield _with_targets(batch.take(rows[chunk]), tiling, home, max_depth)
 
         query = ["cell_id", "tile", "vec"]
         with_radius = queries.selectExpr(*query, f"coalesce(get(distances, {self.k - 1}), double('inf')) AS radius")
@@ -147,15 +141,17 @@ class _Search:
         return planned.selectExpr(*query, "radius", "inline(arrays_zip(targets, depths)) AS (target, depth)")
 
     def _search_visited_tiles(self, visits: DataFrame) -> DataFrame:
+        """For each visit, the up to ``k`` cells of its target tile that lie within the visitor's radius."""
         k = self.k
 
         def search(members: pa.Table, visitors: pa.Table) -> pa.Table:
             rows, neighbor_ids, distances = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
             if members.num_rows and visitors.num_rows:
                 asking = visitors["cell_id"].to_numpy(), to_matrix(visitors["vec"]), visitors["radius"].to_numpy()
-                rows, neighbor_ids, distances = closest(*asking, members["cell_id"].to_numpy(), to_matrix(members["vec"]), k)
+                offered = members["cell_id"].to_numpy(), to_matrix(members["vec"])
+                rows, neighbor_ids, distances = closest(*asking, *offered, k)
             answered = visitors.select(["cell_id", "tile", "depth"]).take(rows)
-            return answered.append_column("neighbor_id", pa.array(neighbor_ids)).append_column("distance", pa.array(distances))
+            return with_columns(answered, neighbor_id=neighbor_ids, distance=distances)
 
         members, key = self.homes.selectExpr("tile AS target", "cell_id", "vec"), ["target"]
         if self.n_cells > LANE_VISITORS:
@@ -166,6 +162,17 @@ class _Search:
         return members.groupBy(*key).cogroup(visits.groupBy(*key)).applyInArrow(search, _FOUND_SCHEMA)
 
 
+def _with_targets(queries: pa.RecordBatch, tiling: Tiling, home: int, max_depth: float) -> pa.RecordBatch:
+    """Add the other tiles that queries from one ``home`` tile must visit, and their depths."""
+    gaps = tiling.gaps(to_matrix(queries["vec"]), home)
+    with np.errstate(divide="ignore"):
+        depths = np.divide(gaps, queries["radius"].to_numpy()[:, None], out=gaps, where=gaps > 0)
+    visited = depths <= max_depth
+    visited[:, home] = False
+    lengths, targets = visited.sum(axis=1), np.nonzero(visited)[1].astype(np.int32)
+    return with_columns(queries, targets=to_lists(lengths, targets), depths=to_lists(lengths, depths[visited]))
+
+
 def _later_copies(points: DataFrame, firsts: DataFrame, k: int, first_tile: int) -> DataFrame:
     """The lists of the cells that repeat a vector more than ``k + 1`` times: its first ``k`` cells, at distance 0."""
     full_groups = (

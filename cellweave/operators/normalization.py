@@ -56,11 +56,12 @@ class Expression:
         )
         if self.genes is not None:
             sums = self.genes.frame.join(sums, "gene_id", "left").fillna(0.0, ["total", "squares"])
+        scatter = f"if(constant, 0, greatest(squares - try_divide(total * total, {n}), 0))"
         moments = measure(
             sums.selectExpr(
                 "gene_id",
                 f"try_divide(total, {n}) AS mean",
-                f"try_divide(if(constant, 0, greatest(squares - try_divide(total * total, {n}), 0)), {n} - 1) AS variance",
+                f"try_divide({scatter}, {n} - 1) AS variance",
             )
         )
         if moments.n_rows > MAX_GENES:
@@ -77,7 +78,9 @@ def normalize(matrix: DataFrame, target_sum: float = TARGET_SUM) -> Expression:
 
 def as_counted(matrix: DataFrame) -> Expression:
     """The raw counts in the shape of a layer, for analyses that skip normalisation."""
-    entries = positive(matrix).selectExpr("cell_id", "gene_id", "umis", "double(umis) AS normalized", "double(umis) AS x")
+    entries = positive(matrix).selectExpr(
+        "cell_id", "gene_id", "umis", "double(umis) AS normalized", "double(umis) AS x"
+    )
     return Expression(entries, measure(cell_margins(entries)))
 
 

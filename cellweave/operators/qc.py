@@ -124,7 +124,9 @@ def sketched_fences(cells: DataFrame, group_by: str, accuracy: int = 10_000) ->
         .groupBy(group_by, "metric")
         .agg(F.count("*").alias("n_values"), F.percentile_approx("value", [0.25, 0.75], accuracy).alias("quartiles"))
     )
-    return _with_fences(quartiles.withColumns({"q1": F.expr("quartiles[0]"), "q3": F.expr("quartiles[1]")}).drop("quartiles"))
+    return _with_fences(
+        quartiles.withColumns({"q1": F.expr("quartiles[0]"), "q3": F.expr("quartiles[1]")}).drop("quartiles")
+    )
 
 
 def _with_fences(quartiles: DataFrame) -> DataFrame:
@@ -168,7 +170,9 @@ def _failures(rules: QcRules, cell_columns: list[str]) -> dict[str, Column]:
         steps["n_genes"] = F.expr("n_genes > n_genes_upper")
     else:
         steps["max_genes"] = F.col("n_genes") > rules.max_genes
-    steps["pct_mt"] = F.expr("pct_mt > pct_mt_upper") if rules.max_pct_mt is None else unless(F.col("pct_mt") < rules.max_pct_mt)
+    steps["pct_mt"] = (
+        F.expr("pct_mt > pct_mt_upper") if rules.max_pct_mt is None else unless(F.col("pct_mt") < rules.max_pct_mt)
+    )
     steps["total"] = F.expr("total > total_upper") if rules.max_total is None else F.col("total") > rules.max_total
     if rules.ribo_fences:
         steps["pct_ribo"] = F.expr("pct_ribo > pct_ribo_upper OR pct_ribo < pct_ribo_lower")

@@ -33,7 +33,7 @@ def draw_cells(cells: DataFrame, label: str, amounts: Mapping[str, float], unit:
 
 
 def split(data: Container, n_splits: int) -> Container:
-    """Give cells and entries a ``split_no`` that cuts the cells, in id order, into equal runs; the last may be short."""
+    """Give cells and entries a ``split_no``: equal runs of cells in id order, of which the last may be short."""
     if n_splits < 1:
         raise ValueError("n_splits must be at least 1")
     cells = measure(

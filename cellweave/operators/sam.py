@@ -71,7 +71,9 @@ def contig_report(lines: DataFrame, annotated_contigs: DataFrame, contig_prefix:
     renamed = lines.withColumn("line", strip_contig_prefix("line", contig_prefix))
     declared = (
         _with_fields(renamed.where(r"startswith(line, '@SQ\t')"))
-        .selectExpr("file_id", f"{_after_first('fields', 'SN:')} AS contig", f"{_after_first('fields', 'LN:')} AS length")
+        .selectExpr(
+            "file_id", f"{_after_first('fields', 'SN:')} AS contig", f"{_after_first('fields', 'LN:')} AS length"
+        )
         .where(r"contig IS NOT NULL AND length RLIKE r'^[0-9]{1,10}\z'")
         .groupBy("file_id", "contig")
         .agg(F.expr("max(CAST(length AS BIGINT)) AS declared_length"))

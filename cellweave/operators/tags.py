@@ -25,7 +25,13 @@ def strongest_tags(tag_counts: DataFrame, library: DataFrame) -> DataFrame:
         "*", f"row_number() {in_order} AS place", f"lead(umis, 1, 0) {in_order} AS runner_up"
     )
     return ranked.where("place = 1").selectExpr(
-        "cell_id", "assay", "tag_id", "tag_name", "target_gene", "bigint(umis) AS best_umis", "bigint(runner_up) AS second_umis"
+        "cell_id",
+        "assay",
+        "tag_id",
+        "tag_name",
+        "target_gene",
+        "bigint(umis) AS best_umis",
+        "bigint(runner_up) AS second_umis",
     )
 
 

@@ -17,13 +17,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellweave.functions.arrays import to_matrix
-from cellweave.functions.geometry import ROUNDING, kmeans, nearest_center, squared_norms
+from cellweave.functions.geometry import kmeans, nearest_center, squared_norms
 from cellweave.runtime import collect_bounded
 
 MAX_TILE_CELLS = 16_384
 MAX_REGIONS = 4096
 SAMPLE_PER_REGION = 48
 
+# An upper bound on the relative rounding error of a distance taken from dot products.
+ROUNDING = 1e-11
+
 
 def tile_size(n_cells: int) -> int:
     """Cells per tile. Larger tiles cost arithmetic and smaller ones shuffle; the square root balances the two."""
@@ -42,7 +45,7 @@ def sample_vectors(vectors: DataFrame, n_cells: int, size: int) -> np.ndarray:
 
 
 def apply_by_tile(rows: DataFrame, n_tiles: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Run ``work`` on each tile. Tiles are dealt evenly to tasks, as they take far more time than their bytes suggest."""
+    """Run ``work`` on each tile. Tiles are dealt evenly to tasks, as they take more time than their bytes suggest."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     tasks = max(1, min(n_tiles, max(rows.sparkSession.sparkContext.defaultParallelism, n_tiles // 4)))
 
@@ -96,6 +99,6 @@ class Tiling:
         points, home = points - self.origin, self.pivots[self.tile_regions[home_tile]]
         towards, pivot_norms = self.pivots - home, squared_norms(self.pivots)
         before_plane = (pivot_norms - home @ home) / 2 - points @ towards.T
-        before_plane -= 8 * ROUNDING * (squared_norms(points)[:, None] + pivot_norms + home @ home)
+        before_plane -= ROUNDING * (squared_norms(points)[:, None] + pivot_norms + home @ home)
         lengths = np.sqrt(squared_norms(towards))
         return (np.maximum(before_plane, 0) / np.where(lengths > 0, lengths, np.inf))[:, self.tile_regions]

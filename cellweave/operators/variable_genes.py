@@ -48,7 +48,9 @@ def robust_dispersion(expression: Expression, n_top: int | None = None) -> DataF
         .selectExpr("*", "row_number() OVER (ORDER BY score DESC NULLS LAST) AS place")
     )
     cutoff = f"max(if(place = {'n_genes DIV 10' if n_top is None else int(n_top)}, score, NULL)) OVER ()"
-    return scored.selectExpr("gene_id", "mean_x", "bin_no", "score", f"coalesce(coalesce(score, 0) >= {cutoff}, true) AS selected")
+    return scored.selectExpr(
+        "gene_id", "mean_x", "bin_no", "score", f"coalesce(coalesce(score, 0) >= {cutoff}, true) AS selected"
+    )
 
 
 def standardized_dispersion(expression: Expression, n_bins: int = 20) -> DataFrame:
@@ -57,18 +59,23 @@ def standardized_dispersion(expression: Expression, n_bins: int = 20) -> DataFra
     in_bin = "OVER (PARTITION BY bin_no)"
     z = f"""CASE WHEN log_dispersion IS NULL THEN NULL
                  WHEN count(log_dispersion) {in_bin} = 1 THEN 1
-                 ELSE try_divide(log_dispersion - avg(log_dispersion) {in_bin}, stddev_samp(log_dispersion) {in_bin}) END"""
+                 ELSE try_divide(log_dispersion - avg(log_dispersion) {in_bin},
+                                 stddev_samp(log_dispersion) {in_bin}) END"""
     return (
         expression.gene_moments("normalized")
         .coalesce(1)
         .selectExpr("gene_id", "log1p(mean) AS log_mean", "ln(try_divide(variance, mean)) AS log_dispersion")
         .selectExpr("*", "min(log_mean) OVER () AS lowest", "max(log_mean) OVER () AS highest")
-        .selectExpr("*", f"size(filter(sequence(0, {int(n_bins)} - 1), edge_no -> edge_no > 0 AND {edge} < log_mean)) AS bin_no")
+        .selectExpr(
+            "*", f"size(filter(sequence(0, {int(n_bins)} - 1), edge_no -> edge_no > 0 AND {edge} < log_mean)) AS bin_no"
+        )
         .selectExpr("gene_id", "log_mean", "log_dispersion", f"{z} AS z")
     )
 
 
-def select_by_cutoffs(scores: DataFrame, min_mean: float = 0.0125, max_mean: float = 3.0, min_z: float = 0.5) -> DataFrame:
+def select_by_cutoffs(
+    scores: DataFrame, min_mean: float = 0.0125, max_mean: float = 3.0, min_z: float = 0.5
+) -> DataFrame:
     """Mark the standardised dispersions that lie strictly within the cut-offs."""
     within = (F.col("log_mean") > min_mean) & (F.col("log_mean") < max_mean) & (F.col("z") > min_z)
     return scores.withColumn("selected", within.eqNullSafe(True))
@@ -76,10 +83,14 @@ def select_by_cutoffs(scores: DataFrame, min_mean: float = 0.0125, max_mean: flo
 
 def select_top_z(scores: DataFrame, n_top: int = N_VARIABLE_GENES) -> DataFrame:
     """Mark the ``n_top`` highest standardised dispersions, and any that tie with the last."""
-    return scores.withColumn("selected", F.expr(f"z IS NOT NULL AND rank() OVER (ORDER BY z DESC NULLS LAST) <= {int(n_top)}"))
+    return scores.withColumn(
+        "selected", F.expr(f"z IS NOT NULL AND rank() OVER (ORDER BY z DESC NULLS LAST) <= {int(n_top)}")
+    )
 
 
-def keep_variable_genes(expression: Expression, n_top: int | None = N_VARIABLE_GENES, method: str = "robust") -> Expression:
+def keep_variable_genes(
+    expression: Expression, n_top: int | None = N_VARIABLE_GENES, method: str = "robust"
+) -> Expression:
     """Cut a layer down to its variable genes, chosen by the method ``robust``, ``top_z`` or ``cutoffs``."""
     if method == "robust":
         scores = robust_dispersion(expression, n_top)

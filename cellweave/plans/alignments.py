@@ -25,11 +25,17 @@ def _sam_lines(spark: SparkSession, source: str, files: SampleFiles | None) -> D
 
 def annotated_intervals(spark: SparkSession, source: str) -> DataFrame:
     """The exons and repeats of ``source`` as one table of feature intervals."""
-    return annotation.feature_intervals(read_table(spark, source, "gene_exons"), read_table(spark, source, "repeat_bed"))
+    return annotation.feature_intervals(
+        read_table(spark, source, "gene_exons"), read_table(spark, source, "repeat_bed")
+    )
 
 
 def clean_sam_files(
-    spark: SparkSession, source: str, output: str | None = None, contig_prefix: str = CONTIG_PREFIX, files: SampleFiles | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    contig_prefix: str = CONTIG_PREFIX,
+    files: SampleFiles | None = None,
 ) -> DataFrame:
     """Clean alignment text for counting: keep headers and barcoded reads, and strip the contig prefix.
 
@@ -53,22 +59,31 @@ def parse_sam_records(
     lines = _sam_lines(spark, source, files)
     records = checkpoint(sam.parse_records(lines, barcode_tag, umi_tag))
     write_tables(
-        output_folder(spark, output), sam_records=records, sam_headers=sam.header_lines(lines), quarantine=sam.damaged_lines(lines)
+        output_folder(spark, output),
+        sam_records=records,
+        sam_headers=sam.header_lines(lines),
+        quarantine=sam.damaged_lines(lines),
     )
     return records
 
 
-def check_sam_contigs(spark: SparkSession, source: str, contig_prefix: str = CONTIG_PREFIX, files: SampleFiles | None = None) -> DataFrame:
+def check_sam_contigs(
+    spark: SparkSession, source: str, contig_prefix: str = CONTIG_PREFIX, files: SampleFiles | None = None
+) -> DataFrame:
     """Check before counting that reads lie on contigs that their file declares and the annotation knows."""
     exons, repeats = (read_table(spark, source, name).select("contig") for name in ("gene_exons", "repeat_bed"))
     return sam.contig_report(_sam_lines(spark, source, files), exons.union(repeats), contig_prefix)
 
 
-def clean_and_index_alignments(spark: SparkSession, source: str, output: str | None = None, contig_prefix: str = CONTIG_PREFIX) -> DataFrame:
+def clean_and_index_alignments(
+    spark: SparkSession, source: str, output: str | None = None, contig_prefix: str = CONTIG_PREFIX
+) -> DataFrame:
     """Store the barcoded records for lookup by region (``sinks.read_region``), and return their index."""
     folder = output_folder(spark, output)
     records = counting.clean_records(read_table(spark, source, "alignments"), contig_prefix)
-    index, _ = run_together(spark, lambda: checkpoint(counting.record_index(records)), lambda: write_records(records, folder))
+    index, _ = run_together(
+        spark, lambda: checkpoint(counting.record_index(records)), lambda: write_records(records, folder)
+    )
     write_tables(folder, alignment_index=index)
     return index
 
@@ -80,7 +95,9 @@ def build_feature_index(spark: SparkSession, source: str, output: str | None = N
     return index
 
 
-def extract_te_names(spark: SparkSession, source: str, output: str | None = None, bed_files: str | list[str] | None = None) -> DataFrame:
+def extract_te_names(
+    spark: SparkSession, source: str, output: str | None = None, bed_files: str | list[str] | None = None
+) -> DataFrame:
     """List the transposable elements of the table ``repeat_bed``, or of ``bed_files``, as ``te_names``."""
     repeats = read_bed(spark, bed_files) if bed_files else read_table(spark, source, "repeat_bed")
     names = checkpoint(annotation.te_names(repeats))

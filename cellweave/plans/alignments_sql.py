@@ -46,7 +46,8 @@ declared AS (
 used AS (SELECT file_id, replace(contig, 'GRCh38-2020-A_chr', 'chr') AS contig, pos, line_no
          FROM sam_records WHERE contig IS NOT NULL),
 counted AS (
-    SELECT file_id, contig, declared_length, count(line_no) AS records, count(*) FILTER (pos > declared_length) AS past_end
+    SELECT file_id, contig, declared_length, count(line_no) AS records,
+           count(*) FILTER (pos > declared_length) AS past_end
     FROM declared FULL JOIN used USING (file_id, contig) GROUP BY ALL
 )
 SELECT *, contig IN (SELECT contig FROM gene_exons UNION SELECT contig FROM repeat_bed) AS annotated FROM counted

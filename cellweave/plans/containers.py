@@ -44,7 +44,9 @@ def load_cell_container(spark: SparkSession, source: str, output: str | None = N
     clean = replace(data, matrix=entries.where("status = 'loaded'").drop("status"))
     quarantine = entries.where("status IN ('unknown_cell', 'unknown_gene')")
     report, _ = run_together(
-        spark, lambda: checkpoint(matrix.load_report(entries)), lambda: clean.write(output_folder(spark, output), quarantine=quarantine)
+        spark,
+        lambda: checkpoint(matrix.load_report(entries)),
+        lambda: clean.write(output_folder(spark, output), quarantine=quarantine),
     )
     return report
 
@@ -72,11 +74,15 @@ def read_matrix_with_filter(
     return columns
 
 
-def first_cells_trial(spark: SparkSession, source: str, max_cells: int = 300, min_genes: int = 200, max_genes: int | None = 6000) -> DataFrame:
+def first_cells_trial(
+    spark: SparkSession, source: str, max_cells: int = 300, min_genes: int = 200, max_genes: int | None = 6000
+) -> DataFrame:
     """Try the cell filter on the first ``max_cells`` cells, and count the survivors in which each gene is seen."""
     data = Container.open(spark, source)
     trial = data.with_cells(matrix.first_cells(data.cells.select("cell_id"), max_cells))
-    entries, kept = matrix.filter_cells(checkpoint(matrix.positive(trial.matrix).drop("sample_id")), min_genes, max_genes)
+    entries, kept = matrix.filter_cells(
+        checkpoint(matrix.positive(trial.matrix).drop("sample_id")), min_genes, max_genes
+    )
     return (
         data.genes.join(matrix.gene_margins(entries), "gene_id", "left")
         .selectExpr("gene_id", "coalesce(n_cells, 0) AS n_cells", f"{kept.n_rows}L AS kept_cells")
@@ -113,25 +119,33 @@ def filter_genes_by_total(spark: SparkSession, source: str, output: str | None =
     return margins
 
 
-def _subsample(spark: SparkSession, source: str, output: str | None, amounts: Mapping[str, float], unit: str, seed: int) -> DataFrame:
+def _subsample(
+    spark: SparkSession, source: str, output: str | None, amounts: Mapping[str, float], unit: str, seed: int
+) -> DataFrame:
     data = Container.open(spark, source)
     drawn = reshaping.draw_cells(data.cells, "target_gene", amounts, unit, seed)
     genes = data.genes.select(*(column for column in SAMPLED_GENE_COLUMNS if column in data.genes.columns))
-    replace(data, genes=genes).with_cells(drawn.where("kept").select(*data.cells.columns)).write(output_folder(spark, output))
+    replace(data, genes=genes).with_cells(drawn.where("kept").select(*data.cells.columns)).write(
+        output_folder(spark, output)
+    )
     return drawn.select("cell_id", "target_gene", "group_size", "group_kept", "kept")
 
 
 def subsample_targets_by_count(
     spark: SparkSession, source: str, output: str | None = None, sizes: Mapping[str, int] = TARGET_SIZES, seed: int = 0
 ) -> DataFrame:
-    """Store a container in which the listed perturbations are cut to fixed numbers of cells and all others stay whole."""
+    """Store a container with the listed perturbations cut to fixed numbers of cells, and all others whole."""
     return _subsample(spark, source, output, sizes, "count", seed)
 
 
 def subsample_targets_by_fraction(
-    spark: SparkSession, source: str, output: str | None = None, fractions: Mapping[str, float] = TARGET_FRACTIONS, seed: int = 0
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    fractions: Mapping[str, float] = TARGET_FRACTIONS,
+    seed: int = 0,
 ) -> DataFrame:
-    """Store a container in which the listed perturbations are cut to shares of their cells and all others stay whole."""
+    """Store a container with the listed perturbations cut to shares of their cells, and all others whole."""
     return _subsample(spark, source, output, fractions, "fraction", seed)
 
 
@@ -139,13 +153,19 @@ def split_cells(spark: SparkSession, source: str, output: str | None = None, n_s
     """Split a container into consecutive, equally large pieces, each of which ``Container.open_piece`` opens."""
     pieces = reshaping.split(Container.open(spark, source), n_splits)
     entries = pieces.matrix.groupBy("cell_id").agg(F.count("*").alias("entries"))
-    report = pieces.cells.select("cell_id", "row_no", "split_no").join(entries, "cell_id", "left").fillna(0, ["entries"])
+    report = (
+        pieces.cells.select("cell_id", "row_no", "split_no").join(entries, "cell_id", "left").fillna(0, ["entries"])
+    )
     return run_together(spark, lambda: checkpoint(report), lambda: pieces.write_pieces(output_folder(spark, output)))[0]
 
 
-def concat_containers(spark: SparkSession, source: str, output: str | None = None, others: Sequence[str] = ()) -> DataFrame:
+def concat_containers(
+    spark: SparkSession, source: str, output: str | None = None, others: Sequence[str] = ()
+) -> DataFrame:
     """Concatenate the container in ``source`` and those in ``others`` into one that keeps every gene."""
-    return store_concatenation(reshaping.concatenate([Container.open(spark, folder) for folder in (source, *others)]), output)
+    return store_concatenation(
+        reshaping.concatenate([Container.open(spark, folder) for folder in (source, *others)]), output
+    )
 
 
 def store_concatenation(combined: Container, output: str | None = None) -> DataFrame:

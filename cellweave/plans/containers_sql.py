@@ -8,15 +8,19 @@ WITH entries AS (
     FROM gene_counts
 )
 SELECT sample_id, count(*) AS entries, count(*) FILTER (status = 'unknown_cell') AS unknown_cell,
-       count(*) FILTER (status = 'unknown_gene') AS unknown_gene, count(*) FILTER (status = 'stored_zero') AS stored_zero,
+       count(*) FILTER (status = 'unknown_gene') AS unknown_gene,
+       count(*) FILTER (status = 'stored_zero') AS stored_zero,
        count(*) FILTER (status = 'loaded') AS loaded, count(DISTINCT cell_id) FILTER (status = 'loaded') AS n_cells,
-       count(DISTINCT gene_id) FILTER (status = 'loaded') AS n_genes, sum(if(status = 'loaded', umis, 0))::BIGINT AS total
+       count(DISTINCT gene_id) FILTER (status = 'loaded') AS n_genes,
+       sum(if(status = 'loaded', umis, 0))::BIGINT AS total
 FROM entries GROUP BY sample_id
 """
 
 READ_MATRIX_WITH_FILTER_SQL = """
-SELECT gene_id, (row_number() OVER (ORDER BY gene_id) - 1)::INT AS column_no, count(*) AS entries, sum(umis)::BIGINT AS total
-FROM gene_counts WHERE cell_id IN (SELECT cell_id FROM gene_counts GROUP BY cell_id HAVING count(*) BETWEEN 200 AND 6000)
+SELECT gene_id, (row_number() OVER (ORDER BY gene_id) - 1)::INT AS column_no, count(*) AS entries,
+       sum(umis)::BIGINT AS total
+FROM gene_counts
+WHERE cell_id IN (SELECT cell_id FROM gene_counts GROUP BY cell_id HAVING count(*) BETWEEN 200 AND 6000)
 GROUP BY gene_id HAVING sum(umis) > 1
 """
 
@@ -30,7 +34,8 @@ FROM genes LEFT JOIN entries USING (gene_id) GROUP BY gene_id
 """
 
 SELECT_CELLS_SQL = """
-SELECT cell_id, cell_name, cells.sample_id, guide, count(*) FILTER (umis > 0) AS n_genes, coalesce(sum(umis), 0)::BIGINT AS total
+SELECT cell_id, cell_name, cells.sample_id, guide, count(*) FILTER (umis > 0) AS n_genes,
+       coalesce(sum(umis), 0)::BIGINT AS total
 FROM cells LEFT JOIN gene_counts USING (cell_id)
 WHERE cells.sample_id IN ('DQ00000_rep1', 'DQ00000_rep2', 'DQ00001_rep1', 'DQ00001_rep2', 'DQ00001_rep3')
   AND target_gene = 'NTC'

@@ -11,10 +11,22 @@ from cellweave.operators import annotation, assembly, barcodes, counting, sam
 from cellweave.operators.annotation import FeatureBins
 from cellweave.operators.barcodes import EXPECTED_CELLS
 from cellweave.operators.wide_csv import sample_csv_lines
-from cellweave.plans.alignments import annotated_intervals, build_feature_index, clean_and_index_alignments, extract_te_names
+from cellweave.plans.alignments import (
+    annotated_intervals,
+    build_feature_index,
+    clean_and_index_alignments,
+    extract_te_names,
+)
 from cellweave.runtime import checkpoint, run_together, spread
 from cellweave.sources.folders import finished_stage
-from cellweave.sources.sinks import output_folder, read_records, read_sample_counts, write_sample_counts, write_tables, write_text_files
+from cellweave.sources.sinks import (
+    output_folder,
+    read_records,
+    read_sample_counts,
+    write_sample_counts,
+    write_tables,
+    write_text_files,
+)
 from cellweave.sources.stores import MoleculeStore, quarantine_table
 from cellweave.sources.tables import read_table, table_path
 
@@ -69,7 +81,11 @@ def count_molecules(
 
 
 def export_count_csv(
-    spark: SparkSession, source: str, output: str | None = None, index: str | None = None, expected_cells: int = EXPECTED_CELLS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    index: str | None = None,
+    expected_cells: int = EXPECTED_CELLS,
 ) -> DataFrame:
     """Count molecules and deliver each sample as a wide CSV file, ``count_csv/sample_id=<sample>``."""
     counts = _cell_counts(_records(spark, source), source, index, expected_cells)
@@ -78,7 +94,9 @@ def export_count_csv(
     return lines
 
 
-def reads_to_marked_matrix(spark: SparkSession, source: str, output: str | None = None, expected_cells: int = EXPECTED_CELLS) -> DataFrame:
+def reads_to_marked_matrix(
+    spark: SparkSession, source: str, output: str | None = None, expected_cells: int = EXPECTED_CELLS
+) -> DataFrame:
     """Run the whole chain from reads to a cell matrix with the transposable elements marked.
 
     The stages ``index``, ``te_names``, ``records``, ``counts`` and ``container`` each have a folder under
@@ -109,7 +127,9 @@ def reads_to_marked_matrix(spark: SparkSession, source: str, output: str | None
         )
 
     container = finished_stage(spark, f"{folder}/container", assemble)
-    matrix, cells, features = (spark.read.parquet(table_path(container, name)) for name in ("matrix", "cells", "features"))
+    matrix, cells, features = (
+        spark.read.parquet(table_path(container, name)) for name in ("matrix", "cells", "features")
+    )
     extents = matrix.join(features, "feature").groupBy("cell_id", "barcode").agg(
         F.count("*").alias("n_features"),
         F.sum("molecules").alias("molecules"),
@@ -118,7 +138,9 @@ def reads_to_marked_matrix(spark: SparkSession, source: str, output: str | None
     return cells.select("cell_id").join(extents, "cell_id", "left")
 
 
-def merge_topup_reads(spark: SparkSession, source: str, output: str | None = None, index: str | None = None) -> DataFrame:
+def merge_topup_reads(
+    spark: SparkSession, source: str, output: str | None = None, index: str | None = None
+) -> DataFrame:
     """Merge the top-up runs in ``sam_lines`` into the stored counts of ``alignments``, counting no molecule twice.
 
     The first run on an ``output`` stores the counts of ``alignments``; after that only top-up reads are

@@ -64,7 +64,8 @@ READS_TO_MARKED_MATRIX_SQL = f"""
 WITH {_COUNTS},
 profiles AS (
     SELECT sample_id, barcode, sample_id || '-' || split_part(barcode, '-', 1) AS cell_name,
-           list((feature, molecules) ORDER BY feature) AS profile, count(*) AS n_features, sum(molecules)::BIGINT AS total,
+           list((feature, molecules) ORDER BY feature) AS profile, count(*) AS n_features,
+           sum(molecules)::BIGINT AS total,
            sum(if(feature IN (SELECT te_name FROM named_repeats), molecules, 0))::BIGINT AS te_molecules
     FROM counts GROUP BY sample_id, barcode
 ),
@@ -88,7 +89,8 @@ FROM tagged JOIN assigned USING (contig, pos, cigar) GROUP BY ALL
 ASSIGN_READS_TO_FEATURES_SQL = f"""
 WITH {ASSIGNED_ALIGNMENTS}
 SELECT read_id, kind, feature, count(*) AS records
-FROM records JOIN (SELECT DISTINCT contig, pos, cigar, kind, feature FROM assigned) USING (contig, pos, cigar) GROUP BY ALL
+FROM records JOIN (SELECT DISTINCT contig, pos, cigar, kind, feature FROM assigned) USING (contig, pos, cigar)
+GROUP BY ALL
 """
 
 READ_FATE_SUMMARY_SQL = f"""

@@ -49,7 +49,9 @@ def _gene_sets(spark: SparkSession, source: str, gene_sets: str | None) -> DataF
     return read_gene_sets(spark, gene_sets) if gene_sets else read_table(spark, source, "cycle_genes")
 
 
-def normalize_log_counts(spark: SparkSession, source: str, output: str | None = None, target_sum: float = TARGET_SUM) -> DataFrame:
+def normalize_log_counts(
+    spark: SparkSession, source: str, output: str | None = None, target_sum: float = TARGET_SUM
+) -> DataFrame:
     """Normalise every cell to the same total and log-transform, storing the result as the layer ``normalized``."""
     layer = _normalized(spark, source, target_sum).entries.drop("umis")
     write_tables(output_folder(spark, output), normalized=layer)
@@ -67,7 +69,9 @@ def mean_expression_by_type(spark: SparkSession, source: str, label: str = "cell
     return groups.mean_expression(_normalized(spark, source), cells, genes, label)
 
 
-def variable_genes_robust(spark: SparkSession, source: str, n_top: int | None = None, min_genes: int = 500, min_cells: int = 3) -> DataFrame:
+def variable_genes_robust(
+    spark: SparkSession, source: str, n_top: int | None = None, min_genes: int = 500, min_cells: int = 3
+) -> DataFrame:
     """Score genes by dispersion against the median of similarly expressed genes, and select the top tenth."""
     layer = normalization.filter_and_normalize(read_table(spark, source, "gene_counts"), min_genes, min_cells=min_cells)
     return variable_genes.robust_dispersion(layer, n_top)
@@ -75,7 +79,9 @@ def variable_genes_robust(spark: SparkSession, source: str, n_top: int | None =
 
 def variable_genes_cutoffs(spark: SparkSession, source: str, **cutoffs: float) -> DataFrame:
     """Select variable genes by cut-offs (``min_mean``, ``max_mean``, ``min_z``) on mean and standardised dispersion."""
-    return variable_genes.select_by_cutoffs(variable_genes.standardized_dispersion(_normalized(spark, source)), **cutoffs)
+    return variable_genes.select_by_cutoffs(
+        variable_genes.standardized_dispersion(_normalized(spark, source)), **cutoffs
+    )
 
 
 def variable_genes_top_z(spark: SparkSession, source: str, n_top: int = N_VARIABLE_GENES) -> DataFrame:
@@ -84,7 +90,10 @@ def variable_genes_top_z(spark: SparkSession, source: str, n_top: int = N_VARIAB
 
 
 def preprocess_counts(spark: SparkSession, source: str, output: str | None = None, **preprocessing) -> DataFrame:
-    """Filter, normalise and cut the matrix to its variable genes: ``preprocessed``, ``kept_cells`` and ``kept_genes``."""
+    """Filter and normalise the matrix, and cut it to its variable genes.
+
+    Stores ``preprocessed`` with its ``kept_cells`` and ``kept_genes``.
+    """
     folder, layer = output_folder(spark, output), preprocessed(spark, source, **preprocessing).expression
     entries = layer.entries.select("cell_id", "gene_id", "x")
     write_tables(folder, preprocessed=entries, kept_cells=layer.cells.frame, kept_genes=layer.genes.frame)
@@ -92,21 +101,27 @@ def preprocess_counts(spark: SparkSession, source: str, output: str | None = Non
 
 
 def dense_variable_genes(spark: SparkSession, source: str, output: str | None = None, **preprocessing) -> DataFrame:
-    """Expand the variable genes to one dense vector per cell, for models that take no sparse input; see ``gene_order``."""
+    """Expand the variable genes to one dense vector per cell, in the stored ``gene_order``."""
     dense = preprocessed(spark, source, **preprocessing).dense_matrix()
     write_tables(output_folder(spark, output), gene_order=dense.gene_table())
     return dense.to_vectors()
 
 
-def scale_variable_genes(spark: SparkSession, source: str, output: str | None = None, clip: float = CLIP, **preprocessing) -> DataFrame:
+def scale_variable_genes(
+    spark: SparkSession, source: str, output: str | None = None, clip: float = CLIP, **preprocessing
+) -> DataFrame:
     """Turn the variable genes into dense, standardised and clipped cell vectors; the fit goes to ``gene_order``."""
     dense = preprocessed(spark, source, **preprocessing).dense_matrix()
     scaling = linear.fit_scaling(dense)
-    write_tables(output_folder(spark, output), gene_order=dense.gene_table(mean=scaling.mean, deviation=scaling.deviation))
+    write_tables(
+        output_folder(spark, output), gene_order=dense.gene_table(mean=scaling.mean, deviation=scaling.deviation)
+    )
     return scaling.apply(dense, clip).to_vectors()
 
 
-def regress_out_depth(spark: SparkSession, source: str, output: str | None = None, organism: str = "human", **preprocessing) -> DataFrame:
+def regress_out_depth(
+    spark: SparkSession, source: str, output: str | None = None, organism: str = "human", **preprocessing
+) -> DataFrame:
     """Remove the effects of sequencing depth and mitochondrial share from every variable gene."""
     analysis = preprocessed(spark, source, **preprocessing)
     metrics = qc.entry_metrics(analysis.matrix, read_table(spark, source, "genes"), organism)
@@ -117,7 +132,9 @@ def regress_out_depth(spark: SparkSession, source: str, output: str | None = Non
 
 def cell_cycle_scores(spark: SparkSession, source: str, gene_sets: str | None = None) -> DataFrame:
     """Score every cell for the S and G2/M genes and call its phase. ``gene_sets`` is a CSV file of phase and symbol."""
-    return cycle_scores(_normalized(spark, source), read_table(spark, source, "genes"), _gene_sets(spark, source, gene_sets))
+    return cycle_scores(
+        _normalized(spark, source), read_table(spark, source, "genes"), _gene_sets(spark, source, gene_sets)
+    )
 
 
 def regress_out_cell_cycle(

@@ -14,25 +14,30 @@ logged AS (
     SELECT cell_id, gene_id, ln(1 + 1e4 * umis / sum(umis) OVER (PARTITION BY cell_id)) AS x
     FROM (SELECT * FROM deep QUALIFY count(*) OVER (PARTITION BY gene_id) >= 3)
 ),
-moments AS (SELECT gene_id, sum(x) / n AS mean_x, sum(x * x) / n - mean_x ^ 2 AS variance FROM logged, n GROUP BY gene_id, n),
+moments AS (
+    SELECT gene_id, sum(x) / n AS mean_x, sum(x * x) / n - mean_x ^ 2 AS variance FROM logged, n GROUP BY gene_id, n
+),
 edges AS (
     SELECT quantile_cont(mean_x, [0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.45, 0.5, 0.55,
                                   0.6, 0.65, 0.7, 0.75, 0.8, 0.85, 0.9, 0.95, 1]) AS edges
     FROM moments
 ),
 binned AS (
-    SELECT moments.*, variance / mean_x AS d, len([edge FOR edge IN edges IF edge < mean_x])::INT AS bin_no FROM moments, edges
+    SELECT moments.*, variance / mean_x AS d, len([edge FOR edge IN edges IF edge < mean_x])::INT AS bin_no
+    FROM moments, edges
 ),
 centred AS (SELECT *, d - median(d) OVER (PARTITION BY bin_no) AS excess FROM binned),
 scores AS (
-    SELECT *, 0.6744897501960817 * nullif(excess / median(abs(excess)) OVER (PARTITION BY bin_no), 'nan'::DOUBLE) AS score
+    SELECT *,
+           0.6744897501960817 * nullif(excess / median(abs(excess)) OVER (PARTITION BY bin_no), 'nan'::DOUBLE) AS score
     FROM centred
 )"""
 
 _SELECTED = f"""{_ROBUST_SCORES},
 selected AS (
     SELECT * FROM scores
-    WHERE coalesce(score, 0) >= coalesce((SELECT score FROM scores ORDER BY score DESC NULLS LAST LIMIT 1 OFFSET 1999), '-inf')
+    WHERE coalesce(score, 0)
+       >= coalesce((SELECT score FROM scores ORDER BY score DESC NULLS LAST LIMIT 1 OFFSET 1999), '-inf')
 )"""
 
 _Z_SCORES = f"""{_NORMALIZED},
@@ -40,10 +45,12 @@ moments AS (
     SELECT gene_id, sum(y) / n AS mean, (sum(y * y) - n * mean ^ 2) / nullif(n - 1, 0) AS variance
     FROM normalized, n GROUP BY gene_id, n
 ),
-logs AS (SELECT gene_id, ln(1 + mean) AS log_mean, ln(if(variance > 0, variance, NULL) / mean) AS log_dispersion FROM moments),
+logs AS (
+    SELECT gene_id, ln(1 + mean) AS log_mean, ln(if(variance > 0, variance, NULL) / mean) AS log_dispersion FROM moments
+),
 binned AS (
-    SELECT *, greatest(1, ceil(20 * ((log_mean - min(log_mean) OVER ()) / (max(log_mean) OVER () - min(log_mean) OVER ())))) AS bin_no
-    FROM logs
+    SELECT *, greatest(1, ceil(20 * ((log_mean - lowest) / (highest - lowest)))) AS bin_no
+    FROM (SELECT *, min(log_mean) OVER () AS lowest, max(log_mean) OVER () AS highest FROM logs)
 ),
 scores AS (
     SELECT gene_id, log_mean, log_dispersion,
@@ -56,7 +63,8 @@ NORMALIZE_LOG_COUNTS_SQL = f"WITH {_NORMALIZED} SELECT cell_id, gene_id, y AS no
 
 MATRIX_MARGIN_SUMS_SQL = """
 SELECT if(gene_id IS NULL, 'cell', 'gene') AS axis, coalesce(gene_id, cell_id) AS item_id,
-       count(*) FILTER (umis > 0) AS n_positive, sum(umis)::BIGINT AS total, sum(umis::BIGINT * umis)::BIGINT AS total_squares
+       count(*) FILTER (umis > 0) AS n_positive, sum(umis)::BIGINT AS total,
+       sum(umis::BIGINT * umis)::BIGINT AS total_squares
 FROM gene_counts GROUP BY GROUPING SETS (gene_id, cell_id)
 """
 
@@ -72,7 +80,8 @@ GROUP BY cell_type, gene_id, n_cells
 VARIABLE_GENES_ROBUST_SQL = f"""
 WITH {_ROBUST_SCORES}
 SELECT gene_id, mean_x, bin_no, score,
-       coalesce(coalesce(score, 0) >= (SELECT list(score ORDER BY score DESC NULLS LAST)[count(*) // 10] FROM scores), true) AS selected
+       coalesce(coalesce(score, 0) >= (SELECT list(score ORDER BY score DESC NULLS LAST)[count(*) // 10] FROM scores),
+                true) AS selected
 FROM scores
 """
 
@@ -82,7 +91,9 @@ WITH {_Z_SCORES} SELECT *, coalesce(log_mean > 0.0125 AND log_mean < 3 AND z > 0
 
 VARIABLE_GENES_TOP_Z_SQL = f"""
 WITH {_Z_SCORES}
-SELECT *, coalesce(z >= (SELECT min(z) FROM (SELECT z FROM scores ORDER BY z DESC NULLS LAST LIMIT 2000)), false) AS selected
+SELECT *,
+       coalesce(z >= (SELECT min(z) FROM (SELECT z FROM scores ORDER BY z DESC NULLS LAST LIMIT 2000)),
+                false) AS selected
 FROM scores
 """
 
@@ -98,7 +109,9 @@ members AS (
     SELECT DISTINCT phase, gene_id, tier FROM tiers JOIN genes USING (gene_id) JOIN cycle_genes USING (symbol)
     WHERE phase IN ('S', 'G2/M')
 ),
-controls AS (SELECT phase, tiers.gene_id FROM tiers JOIN members USING (tier) EXCEPT SELECT phase, gene_id FROM members),
+controls AS (
+    SELECT phase, tiers.gene_id FROM tiers JOIN members USING (tier) EXCEPT SELECT phase, gene_id FROM members
+),
 roles AS (SELECT phase, gene_id, 1 AS sign FROM members UNION ALL SELECT *, -1 FROM controls),
 weights AS (
     SELECT phase, gene_id, sign / count(*) OVER (PARTITION BY phase, sign) AS weight

@@ -44,25 +44,39 @@ def nearest_cells_exact(spark: SparkSession, source: str, n_neighbors: int = 10,
     return _graph(spark, source, n_neighbors, n_dims).ranked()
 
 
-def nearest_cells_approx(spark: SparkSession, source: str, n_neighbors: int = 15, n_dims: int = 50, recall: float = GOOD_RECALL) -> DataFrame:
+def nearest_cells_approx(
+    spark: SparkSession, source: str, n_neighbors: int = 15, n_dims: int = 50, recall: float = GOOD_RECALL
+) -> DataFrame:
     """Find near neighbours for millions of cells, trading a little ``recall`` for speed."""
     return _graph(spark, source, n_neighbors, n_dims, recall).ranked()
 
 
-def neighbor_weights(spark: SparkSession, source: str, n_neighbors: int = 10, n_dims: int = 30, recall: float = 1.0) -> DataFrame:
+def neighbor_weights(
+    spark: SparkSession, source: str, n_neighbors: int = 10, n_dims: int = 30, recall: float = 1.0
+) -> DataFrame:
     """Turn the nearest neighbours into a symmetric, locally scaled connectivity graph."""
     return connectivities(_graph(spark, source, n_neighbors, n_dims, recall)).select("cell_a", "cell_b", "weight")
 
 
 def leiden_clusters(
-    spark: SparkSession, source: str, resolution: float = 1.0, n_neighbors: int = 10, n_dims: int = 30, recall: float = 1.0
+    spark: SparkSession,
+    source: str,
+    resolution: float = 1.0,
+    n_neighbors: int = 10,
+    n_dims: int = 30,
+    recall: float = 1.0,
 ) -> DataFrame:
     """Group the cells into connected communities of the neighbour graph; a higher ``resolution`` gives more."""
     return find_clusters(_graph(spark, source, n_neighbors, n_dims, recall), resolution, connected=True)
 
 
 def louvain_clusters(
-    spark: SparkSession, source: str, resolution: float = 1.0, n_neighbors: int = 15, n_dims: int = 50, recall: float = 1.0
+    spark: SparkSession,
+    source: str,
+    resolution: float = 1.0,
+    n_neighbors: int = 15,
+    n_dims: int = 50,
+    recall: float = 1.0,
 ) -> DataFrame:
     """Group the cells into communities of high modularity, which needn't be connected."""
     return find_clusters(_graph(spark, source, n_neighbors, n_dims, recall), resolution, connected=False)
@@ -82,7 +96,9 @@ def cell_map_2d(
     return lay_out(nearest_neighbors(vectors, n_neighbors, recall), vectors, min_dist, spread)
 
 
-def explore_te_on_cell_map(spark: SparkSession, source: str, features: Mapping[str, str] = INSPECTED_ELEMENTS, label: str = "hashtag") -> DataFrame:
+def explore_te_on_cell_map(
+    spark: SparkSession, source: str, features: Mapping[str, str] = INSPECTED_ELEMENTS, label: str = "hashtag"
+) -> DataFrame:
     """Build the table behind map plots: each cell's position, with a label and feature counts to colour it by."""
 
     def colours() -> DataFrame:

@@ -40,18 +40,24 @@ def gene_qc_metrics(spark: SparkSession, source: str) -> DataFrame:
     return qc.gene_metrics(Container.open(spark, source))
 
 
-def qc_outlier_fences(spark: SparkSession, source: str, group_by: str = "sample_id", organism: str = "human") -> DataFrame:
+def qc_outlier_fences(
+    spark: SparkSession, source: str, group_by: str = "sample_id", organism: str = "human"
+) -> DataFrame:
     """Derive each sample's outlier limits for the four cell metrics from their exact quartiles."""
     metrics = qc.cell_metrics(Container.open(spark, source), organism).select(group_by, *qc.METRICS)
     return qc.outlier_fences(checkpoint(metrics), group_by)
 
 
-def approx_qc_fences(spark: SparkSession, source: str, group_by: str = "sample_id", organism: str = "human") -> DataFrame:
+def approx_qc_fences(
+    spark: SparkSession, source: str, group_by: str = "sample_id", organism: str = "human"
+) -> DataFrame:
     """Estimate each sample's outlier limits from quantile sketches, without sorting the cells."""
     return qc.sketched_fences(qc.cell_metrics(Container.open(spark, source), organism), group_by)
 
 
-def _filter_and_store(spark: SparkSession, source: str, output: str | None, rules: QcRules) -> tuple[Container, qc.QcVerdicts]:
+def _filter_and_store(
+    spark: SparkSession, source: str, output: str | None, rules: QcRules
+) -> tuple[Container, qc.QcVerdicts]:
     filtered, verdicts = qc.filter_container(Container.open(spark, source), rules)
     filtered.write(output_folder(spark, output), qc_funnel=qc.funnel(verdicts))
     return filtered, verdicts
@@ -95,7 +101,9 @@ def qc_filter_fixed_limits(
         genes_first=True,
     )
     _, verdicts = _filter_and_store(spark, source, output, rules)
-    return verdicts.cells.select("cell_id", "n_genes", "total", "pct_mt", "verdict").replace("hashing", "not_singlet", "verdict")
+    return verdicts.cells.select("cell_id", "n_genes", "total", "pct_mt", "verdict").replace(
+        "hashing", "not_singlet", "verdict"
+    )
 
 
 def _verdicts(spark: SparkSession, source: str, **rules) -> qc.QcVerdicts:
@@ -118,7 +126,9 @@ def qc_distributions(spark: SparkSession, source: str, group_by: str = "sample_i
     return qc.metric_distributions(_verdicts(spark, source, group_by=group_by, **rules), group_by)
 
 
-def group_composition(spark: SparkSession, source: str, keys: Sequence[str] = ("sample_id", "cell_type"), min_size: int = 4) -> DataFrame:
+def group_composition(
+    spark: SparkSession, source: str, keys: Sequence[str] = ("sample_id", "cell_type"), min_size: int = 4
+) -> DataFrame:
     """Show each sample's make-up by cell type, leaving out tiny groups."""
     return groups.composition(read_table(spark, source, "cells"), keys, min_size)
 

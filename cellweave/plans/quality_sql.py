@@ -24,7 +24,8 @@ melted AS (
     FROM metrics WHERE sample_id IS NOT NULL
 ),
 fences AS (
-    SELECT sample_id, metric, count(value) AS n_values, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3,
+    SELECT sample_id, metric, count(value) AS n_values, quantile_cont(value, 0.25) AS q1,
+           quantile_cont(value, 0.75) AS q3,
            q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
     FROM melted GROUP BY sample_id, metric
 ),
@@ -44,7 +45,9 @@ supported AS (
     GROUP BY cell_id
 )"""
 
-CELL_QC_METRICS_SQL = f"WITH {_METRICS} SELECT cell_id, n_genes, total, total_mt, total_ribo, pct_mt, pct_ribo FROM metrics"
+CELL_QC_METRICS_SQL = (
+    f"WITH {_METRICS} SELECT cell_id, n_genes, total, total_mt, total_ribo, pct_mt, pct_ribo FROM metrics"
+)
 
 GENE_QC_METRICS_SQL = """
 SELECT gene_id, symbol, count(umis) AS n_cells, coalesce(sum(umis), 0)::BIGINT AS total,
@@ -62,7 +65,8 @@ QC_FILTER_CELLS_FIRST_SQL = f"""
 WITH {_FENCES},
 supported AS (
     SELECT * FROM entries WHERE gene_id IN (
-        SELECT gene_id FROM entries JOIN metrics USING (cell_id) WHERE n_genes >= 500 GROUP BY gene_id HAVING count(*) >= 3)
+        SELECT gene_id FROM entries JOIN metrics USING (cell_id) WHERE n_genes >= 500
+        GROUP BY gene_id HAVING count(*) >= 3)
 )
 SELECT cell_id, sample_id, n_genes, total, count(umis) AS kept_genes, coalesce(sum(umis), 0)::BIGINT AS kept_total
 FROM passing LEFT JOIN supported USING (cell_id) GROUP BY ALL
@@ -96,14 +100,16 @@ failures AS (
     UNION ALL SELECT cell_id, 'crispr' FROM cells WHERE crispr_type IS DISTINCT FROM 'singlet'
 ),
 first_failures AS (SELECT cell_id, min(step_no) AS step_no FROM failures JOIN steps USING (step) GROUP BY cell_id)
-SELECT step_no, step, ((SELECT count(*) FROM cells) - sum(count(cell_id)) OVER (ORDER BY step_no))::BIGINT AS cells_left,
+SELECT step_no, step,
+       ((SELECT count(*) FROM cells) - sum(count(cell_id)) OVER (ORDER BY step_no))::BIGINT AS cells_left,
        count(cell_id) AS removed
 FROM steps LEFT JOIN first_failures USING (step_no) GROUP BY step_no, step
 """
 
 QC_CELLS_LEFT_SQL = f"""
 WITH {_FENCES}
-SELECT cells.sample_id, count(*) AS n_before, count(n_genes) AS n_after, round_even(1000 * n_after / n_before, 0) / 10 AS pct_left
+SELECT cells.sample_id, count(*) AS n_before, count(n_genes) AS n_after,
+       round_even(1000 * n_after / n_before, 0) / 10 AS pct_left
 FROM cells LEFT JOIN passing USING (cell_id) WHERE cells.sample_id IS NOT NULL GROUP BY cells.sample_id
 """
 
@@ -125,6 +131,7 @@ GROUP_COMPOSITION_SQL = _COMPOSITION.format(label="cell_type")
 
 GROUP_COMPOSITION_PIVOT_SQL = f"""
 SELECT sample_id, max(pct) FILTER (crispr_type = 'singlet') AS pct_singlet,
-       max(pct) FILTER (crispr_type = 'doublet') AS pct_doublet, max(pct) FILTER (crispr_type = 'unknown') AS pct_unknown
+       max(pct) FILTER (crispr_type = 'doublet') AS pct_doublet,
+       max(pct) FILTER (crispr_type = 'unknown') AS pct_unknown
 FROM ({_COMPOSITION.format(label="crispr_type")}) GROUP BY sample_id
 """

@@ -56,7 +56,9 @@ def _te_names(spark: SparkSession, source: str) -> DataFrame:
     return annotation.te_names(read_table(spark, source, "repeat_bed"))
 
 
-def _assembled(spark: SparkSession, source: str, files: CountFiles, repeats_within: str = "dataset") -> tuple[DataFrame, DataFrame]:
+def _assembled(
+    spark: SparkSession, source: str, files: CountFiles, repeats_within: str = "dataset"
+) -> tuple[DataFrame, DataFrame]:
     cells = assembly.counted_cells(files, read_table(spark, source, "cells"))
     return cells, assembly.assemble(files, cells, repeats_within)
 
@@ -67,7 +69,9 @@ def _write_assembled_csv(files: CountFiles, assembled: DataFrame, features: Data
     return lines
 
 
-def read_count_csv(spark: SparkSession, source: str, output: str | None = None, replicates: SampleFiles | None = None) -> DataFrame:
+def read_count_csv(
+    spark: SparkSession, source: str, output: str | None = None, replicates: SampleFiles | None = None
+) -> DataFrame:
     """Read wide count files with differing headers into one sparse table.
 
     Stores ``sparse_counts``, each file's ``file_features``, and the damaged lines in ``quarantine``.
@@ -79,7 +83,11 @@ def read_count_csv(spark: SparkSession, source: str, output: str | None = None,
 
 
 def assemble_replicates(
-    spark: SparkSession, source: str, output: str | None = None, replicates: SampleFiles | None = None, repeats_within: str = "dataset"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    replicates: SampleFiles | None = None,
+    repeats_within: str = "dataset",
 ) -> DataFrame:
     """Merge replicate count files, keep the quality-checked cells and mark the transposable elements.
 
@@ -96,12 +104,23 @@ def assemble_replicates(
         lambda: checkpoint(files.dataset_features()),
     )
     matrix = assembly.assembled_entries(files, assembled)
-    tables = {"matrix": matrix, "cells": cells, "features": annotation.mark_te(features, names), "quarantine": files.damaged_lines()}
-    run_together(spark, lambda: write_tables(folder, **tables), lambda: _write_assembled_csv(files, assembled, features, folder))
-    return annotation.mark_te(matrix, names).unionByName(assembly.cells_without_counts(assembled), allowMissingColumns=True)
+    tables = {
+        "matrix": matrix,
+        "cells": cells,
+        "features": annotation.mark_te(features, names),
+        "quarantine": files.damaged_lines(),
+    }
+    run_together(
+        spark, lambda: write_tables(folder, **tables), lambda: _write_assembled_csv(files, assembled, features, folder)
+    )
+    return annotation.mark_te(matrix, names).unionByName(
+        assembly.cells_without_counts(assembled), allowMissingColumns=True
+    )
 
 
-def export_assembled_csv(spark: SparkSession, source: str, output: str | None = None, replicates: SampleFiles | None = None) -> DataFrame:
+def export_assembled_csv(
+    spark: SparkSession, source: str, output: str | None = None, replicates: SampleFiles | None = None
+) -> DataFrame:
     """Write each dataset's assembled counts as a wide CSV indexed by cell name, missing values apart from zeros."""
     files = count_files(spark, source, replicates)
     (_, assembled), features = run_together(
@@ -110,7 +129,9 @@ def export_assembled_csv(spark: SparkSession, source: str, output: str | None =
     return _write_assembled_csv(files, assembled, features, output_folder(spark, output))
 
 
-def attach_counts_to_cells(spark: SparkSession, source: str, output: str | None = None, replicates: SampleFiles | None = None) -> DataFrame:
+def attach_counts_to_cells(
+    spark: SparkSession, source: str, output: str | None = None, replicates: SampleFiles | None = None
+) -> DataFrame:
     """Attach the replicate counts of known genes to the cells, as ``side_counts`` with ``side_columns``."""
     files = count_files(spark, source, replicates)
     (cells, assembled), columns = run_together(
@@ -163,7 +184,9 @@ def upsert_replicate_counts(spark: SparkSession, source: str, output: str | None
     folder, files = output_folder(spark, output), count_files(spark, source)
     store = ReplicateStore(spark, f"{folder}/replicate_counts")
     quarantine_table(spark, folder).upsert(files.damaged_lines())
-    first_files = lookup(files.headers.frame.groupBy("sample_id").agg(F.min("file_id").alias("file_id")).drop("sample_id"))
+    first_files = lookup(
+        files.headers.frame.groupBy("sample_id").agg(F.min("file_id").alias("file_id")).drop("sample_id")
+    )
     for which in ("semi", "anti"):
         store.load(CountFiles(files.headers, files.lines.join(first_files, "file_id", which)))
     return store.summary()
@@ -189,6 +212,8 @@ def mean_te_by_cell_type(spark: SparkSession, source: str, label: str = "cell_ty
     return _element_counts(spark, source, label).means_by(label)
 
 
-def te_response_to_targets(spark: SparkSession, source: str, label: str = "target_gene", control: str = CONTROL_TARGET) -> DataFrame:
+def te_response_to_targets(
+    spark: SparkSession, source: str, label: str = "target_gene", control: str = CONTROL_TARGET
+) -> DataFrame:
     """Compare each transposable element's mean level under every perturbation with that in control cells."""
     return _element_counts(spark, source, label).response(label, control)

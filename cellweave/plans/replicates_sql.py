@@ -5,9 +5,12 @@ from cellweave.plans.alignments_sql import NAMED_REPEATS
 _HEADERS = """
 split_lines AS (SELECT *, string_split(line, ',')[1] AS barcode, string_split(line, ',')[2:] AS fields FROM count_csv),
 headers AS (SELECT file_id, dataset, fields AS names FROM split_lines WHERE line_no = 0),
-header_entries AS (SELECT file_id, dataset, unnest(names) AS feature, generate_subscripts(names, 1) AS place FROM headers),
+header_entries AS (
+    SELECT file_id, dataset, unnest(names) AS feature, generate_subscripts(names, 1) AS place FROM headers
+),
 dataset_features AS (
-    SELECT dataset, feature, (row_number() OVER (PARTITION BY dataset ORDER BY min((file_id, place))) - 1)::INT AS column_no,
+    SELECT dataset, feature,
+           (row_number() OVER (PARTITION BY dataset ORDER BY min((file_id, place))) - 1)::INT AS column_no,
            count(*) AS n_files
     FROM header_entries GROUP BY dataset, feature
 )"""
@@ -20,7 +23,8 @@ sound AS (
       AND len([x FOR x IN fields IF NOT regexp_full_match(x, '[0-9]{{0,9}}')]) = 0
 ),
 counts AS (
-    SELECT * FROM (SELECT file_id, line_no, unnest(names) AS feature, TRY_CAST(unnest(fields) AS BIGINT) AS molecules FROM sound)
+    SELECT *
+    FROM (SELECT file_id, line_no, unnest(names) AS feature, TRY_CAST(unnest(fields) AS BIGINT) AS molecules FROM sound)
     WHERE molecules IS NOT NULL
 )"""
 
@@ -47,7 +51,8 @@ elements AS (
 
 READ_COUNT_CSV_SQL = f"""
 WITH {_COUNTS}
-SELECT file_id, line_no, sample_id, barcode, feature, molecules FROM sound JOIN counts USING (file_id, line_no) WHERE molecules > 0
+SELECT file_id, line_no, sample_id, barcode, feature, molecules FROM sound JOIN counts USING (file_id, line_no)
+WHERE molecules > 0
 """
 
 ASSEMBLE_REPLICATES_SQL = f"""
@@ -115,7 +120,8 @@ line_fates AS (
     FROM count_csv l LEFT JOIN sound s USING (file_id, line_no) LEFT JOIN kept k USING (file_id, line_no)
     LEFT JOIN matched m USING (file_id, line_no) GROUP BY l.sample_id
 ),
-cell_lines AS (SELECT cells.sample_id, cell_id, count(line_no) AS n FROM cells LEFT JOIN matched USING (cell_id) GROUP BY ALL)
+cell_lines AS (SELECT cells.sample_id, cell_id, count(line_no) AS n FROM cells LEFT JOIN matched USING (cell_id)
+               GROUP BY ALL)
 SELECT line_fates.*, count(cell_id) AS n_cells, count(*) FILTER (n = 0) AS cells_without_line,
        count(*) FILTER (n > 1) AS cells_with_several
 FROM line_fates LEFT JOIN cell_lines USING (sample_id) GROUP BY ALL
@@ -124,7 +130,8 @@ FROM line_fates LEFT JOIN cell_lines USING (sample_id) GROUP BY ALL
 UPSERT_REPLICATE_COUNTS_SQL = f"""
 WITH {_COUNTS},
 winners AS (
-    SELECT sample_id, barcode, file_id, line_no, count(DISTINCT file_id) OVER (PARTITION BY sample_id, barcode) AS n_files
+    SELECT sample_id, barcode, file_id, line_no,
+           count(DISTINCT file_id) OVER (PARTITION BY sample_id, barcode) AS n_files
     FROM sound QUALIFY row_number() OVER (PARTITION BY sample_id, barcode ORDER BY file_id DESC, line_no DESC) = 1
 )
 SELECT sample_id, barcode, file_id, line_no, count(*) FILTER (counts.molecules > 0) AS n_features,
@@ -140,7 +147,8 @@ FROM elements QUALIFY row_number() OVER (PARTITION BY cell_id ORDER BY molecules
 
 TE_SHARE_PER_CELL_SQL = f"""
 WITH {_ELEMENTS}
-SELECT cell_id, total AS molecules, coalesce(sum(elements.molecules), 0)::BIGINT AS te_molecules, count(te_name) AS n_tes,
+SELECT cell_id, total AS molecules, coalesce(sum(elements.molecules), 0)::BIGINT AS te_molecules,
+       count(te_name) AS n_tes,
        100 * te_molecules / nullif(total, 0) AS pct_te
 FROM totals LEFT JOIN elements USING (cell_id) GROUP BY cell_id, total
 """
@@ -148,7 +156,8 @@ FROM totals LEFT JOIN elements USING (cell_id) GROUP BY cell_id, total
 MEAN_TE_BY_CELL_TYPE_SQL = f"""
 WITH {_ELEMENTS},
 typed AS (SELECT *, count(*) OVER (PARTITION BY cell_type) AS n_cells FROM totals WHERE cell_type IS NOT NULL)
-SELECT cell_type, te_name, n_cells, sum(molecules) / n_cells AS mean_molecules, 100 * count(*) / n_cells AS pct_expressing
+SELECT cell_type, te_name, n_cells, sum(molecules) / n_cells AS mean_molecules,
+       100 * count(*) / n_cells AS pct_expressing
 FROM typed JOIN elements USING (cell_id) GROUP BY cell_type, te_name, n_cells
 """
 

@@ -39,12 +39,16 @@ def best_two_tags(spark: SparkSession, source: str) -> DataFrame:
     return _best_two(spark, source)
 
 
-def call_tags_by_margin(spark: SparkSession, source: str, min_umis: int = MIN_UMIS, min_margin: float = MIN_MARGIN) -> DataFrame:
+def call_tags_by_margin(
+    spark: SparkSession, source: str, min_umis: int = MIN_UMIS, min_margin: float = MIN_MARGIN
+) -> DataFrame:
     """Call each cell a singlet, doublet or unknown from the margin between its two strongest tags."""
     return tags.call_by_margin(_best_two(spark, source), min_umis, min_margin)
 
 
-def tag_call_agreement(spark: SparkSession, source: str, min_umis: int = MIN_UMIS, min_margin: float = MIN_MARGIN) -> DataFrame:
+def tag_call_agreement(
+    spark: SparkSession, source: str, min_umis: int = MIN_UMIS, min_margin: float = MIN_MARGIN
+) -> DataFrame:
     """Cross-check the margin calls against the upstream calls stored with the cells."""
     upstream = [column for columns in tags.UPSTREAM_COLUMNS.values() for column in columns]
     return tags.call_agreement(tags.call_by_margin(_best_two(spark, source, *upstream), min_umis, min_margin))
@@ -67,12 +71,16 @@ def center_on_pooled_controls(spark: SparkSession, source: str, controls: Column
     return control_space.center_on_controls(*_vectors_and_cells(spark, source), controls)
 
 
-def center_on_control_guides(spark: SparkSession, source: str, controls: Column | str = IS_CONTROL, guide: str = "guide") -> DataFrame:
+def center_on_control_guides(
+    spark: SparkSession, source: str, controls: Column | str = IS_CONTROL, guide: str = "guide"
+) -> DataFrame:
     """Centre the embedding on the mean of the control guides' means, so that no large guide dominates."""
     return control_space.center_on_controls(*_vectors_and_cells(spark, source), controls, guide)
 
 
-def _control_covariance(spark: SparkSession, source: str, controls: Column | str | None) -> control_space.Covariance | None:
+def _control_covariance(
+    spark: SparkSession, source: str, controls: Column | str | None
+) -> control_space.Covariance | None:
     return control_space.covariance(control_space.select_vectors(*_vectors_and_cells(spark, source), controls))
 
 
@@ -85,16 +93,26 @@ def control_covariance(spark: SparkSession, source: str, controls: Column | str
     return control_space.dimension_pairs(spark, len(fitted.mean), **values)
 
 
-def control_covariance_shrunk(spark: SparkSession, source: str, controls: Column | str | None = IS_CONTROL) -> DataFrame:
+def control_covariance_shrunk(
+    spark: SparkSession, source: str, controls: Column | str | None = IS_CONTROL
+) -> DataFrame:
     """Estimate a control covariance that is well conditioned even with few cells, by oracle approximating shrinkage."""
     fitted = _control_covariance(spark, source, controls)
     if fitted is None:
-        return spark.createDataFrame([], "dim_i int, dim_j int, shrinkage double, covariance double, covariance_flat double")
-    values = {"shrinkage": fitted.shrinkage, "covariance": fitted.shrunk().matrix, "covariance_flat": fitted.shrunk(flat=True).matrix}
+        return spark.createDataFrame(
+            [], "dim_i int, dim_j int, shrinkage double, covariance double, covariance_flat double"
+        )
+    values = {
+        "shrinkage": fitted.shrinkage,
+        "covariance": fitted.shrunk().matrix,
+        "covariance_flat": fitted.shrunk(flat=True).matrix,
+    }
     return control_space.dimension_pairs(spark, len(fitted.mean), **values)
 
 
-def sphere_on_controls(spark: SparkSession, source: str, output: str | None = None, controls: Column | str | None = IS_CONTROL) -> DataFrame:
+def sphere_on_controls(
+    spark: SparkSession, source: str, output: str | None = None, controls: Column | str | None = IS_CONTROL
+) -> DataFrame:
     """Whiten the embedding by the controls' covariance, so that perturbations stand out from normal variation.
 
     Stores ``cell_vectors_sphered`` beside a copy of ``cell_vectors``.
@@ -106,23 +124,35 @@ def sphere_on_controls(spark: SparkSession, source: str, output: str | None = No
 
 
 def sphere_and_recolor(
-    spark: SparkSession, source: str, output: str | None = None, controls: Column | str = IS_CONTROL, ridge: float = 1e-6
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    controls: Column | str = IS_CONTROL,
+    ridge: float = 1e-6,
 ) -> DataFrame:
     """Whiten the embedding on all cells, then give it the mean and covariance of the control cells.
 
     The fitted maps are stored as ``all_cells_sphering`` and ``control_sphering``, for ``Sphering.from_table``.
     """
-    fitted = run_together(spark, lambda: _control_covariance(spark, source, None), lambda: _control_covariance(spark, source, controls))
+    fitted = run_together(
+        spark, lambda: _control_covariance(spark, source, None), lambda: _control_covariance(spark, source, controls)
+    )
     of_all, of_controls = (covariance and Sphering.fit(covariance.ridged(ridge)) for covariance in fitted)
     if of_all is None:
         return spark.createDataFrame([], "cell_id bigint, sphered array<double>, recolored array<double>")
     maps = {"all_cells_sphering": of_all, "control_sphering": of_controls}
-    write_tables(output_folder(spark, output), **{name: sphering.to_table(spark) for name, sphering in maps.items() if sphering})
+    write_tables(
+        output_folder(spark, output), **{name: sphering.to_table(spark) for name, sphering in maps.items() if sphering}
+    )
     sphered = read_table(spark, source, "cell_vectors").select("cell_id", of_all.sphere("vec").alias("sphered"))
-    return sphered.withColumn("recolored", of_controls.recolor("sphered") if of_controls else F.lit(None).cast("array<double>"))
+    return sphered.withColumn(
+        "recolored", of_controls.recolor("sphered") if of_controls else F.lit(None).cast("array<double>")
+    )
 
 
-def target_effect_sizes(spark: SparkSession, source: str, label: str = "target_gene", control: str = CONTROL_TARGET) -> DataFrame:
+def target_effect_sizes(
+    spark: SparkSession, source: str, label: str = "target_gene", control: str = CONTROL_TARGET
+) -> DataFrame:
     """Rank the perturbed genes by how far their cells lie from the controls in the sphered embedding."""
     vectors, cells = _vectors_and_cells(spark, source)
     sphering = control_space.control_sphering(control_space.select_vectors(vectors, cells, F.col(label) == control))

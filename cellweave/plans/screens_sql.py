@@ -35,26 +35,33 @@ carriers AS (
     SELECT cell_id, tag_id, tag_name, target_gene, total
     FROM guide_counts g JOIN (SELECT cell_id, sum(umis) AS total FROM gene_counts GROUP BY cell_id) USING (cell_id)
     WHERE total > 0 AND NOT EXISTS (
-        SELECT * FROM guide_counts o WHERE o.cell_id = g.cell_id AND o.tag_id != g.tag_id AND g.umis <= 2::BIGINT * o.umis)
+        SELECT * FROM guide_counts o
+        WHERE o.cell_id = g.cell_id AND o.tag_id != g.tag_id AND g.umis <= 2::BIGINT * o.umis)
 ),
 levels AS (
     SELECT tag_id, target_gene, symbol, sum(1e4 * umis / total) AS level
     FROM carriers JOIN gene_counts USING (cell_id) JOIN genes USING (gene_id) GROUP BY ALL
 ),
 means AS (
-    SELECT *, coalesce((SELECT level FROM levels l WHERE l.tag_id = g.tag_id AND l.symbol = g.target_gene), 0) / n_cells AS mean_level,
+    SELECT *, coalesce((SELECT level FROM levels l WHERE l.tag_id = g.tag_id AND l.symbol = g.target_gene), 0)
+               / n_cells AS mean_level,
            (SELECT coalesce(sum(level), 0) FROM levels l WHERE l.target_gene = 'NTC' AND l.symbol = g.target_gene)
                / (SELECT nullif(count(*), 0) FROM carriers c WHERE c.target_gene = 'NTC') AS control_level
-    FROM (SELECT tag_id, tag_name, target_gene, count(*) AS n_cells FROM carriers WHERE target_gene != 'NTC' GROUP BY ALL) g
+    FROM (SELECT tag_id, tag_name, target_gene, count(*) AS n_cells FROM carriers WHERE target_gene != 'NTC'
+          GROUP BY ALL) g
 )
 SELECT *, mean_level / nullif(control_level, 0) AS remaining FROM means
 """
 
 _CONTROL_VALUES = """
-vector_values AS (SELECT cell_id, (generate_subscripts(vec, 1) - 1)::INT AS dim, unnest(vec)::DOUBLE AS value FROM cell_vectors),
+vector_values AS (
+    SELECT cell_id, (generate_subscripts(vec, 1) - 1)::INT AS dim, unnest(vec)::DOUBLE AS value FROM cell_vectors
+),
 control_values AS (SELECT * FROM vector_values JOIN cells USING (cell_id) WHERE target_gene = 'NTC')"""
 
-_CENTERED = "SELECT cell_id, list(value - mean ORDER BY dim) AS centered FROM vector_values JOIN centre USING (dim) GROUP BY cell_id"
+_CENTERED = """
+SELECT cell_id, list(value - mean ORDER BY dim) AS centered FROM vector_values JOIN centre USING (dim) GROUP BY cell_id
+"""
 
 CENTER_ON_POOLED_CONTROLS_SQL = f"""
 WITH {_CONTROL_VALUES},
@@ -71,17 +78,20 @@ centre AS (SELECT dim, avg(value) AS mean FROM guides GROUP BY dim)
 
 CONTROL_COVARIANCE_SQL = f"""
 WITH {_CONTROL_VALUES}
-SELECT i.dim AS dim_i, j.dim AS dim_j, count(*) AS n_controls, avg(i.value) AS mean_i, covar_samp(i.value, j.value) AS covariance
+SELECT i.dim AS dim_i, j.dim AS dim_j, count(*) AS n_controls, avg(i.value) AS mean_i,
+       covar_samp(i.value, j.value) AS covariance
 FROM control_values i JOIN control_values j USING (cell_id) GROUP BY ALL HAVING count(*) >= 2
 """
 
 CONTROL_COVARIANCE_SHRUNK_SQL = f"""
 WITH summed AS (
-    SELECT *, max(dim_i) OVER () + 1 AS p, sum(if(dim_i = dim_j, covariance, 0)) OVER () AS t, sum(covariance ^ 2) OVER () AS f
+    SELECT *, max(dim_i) OVER () + 1 AS p, sum(if(dim_i = dim_j, covariance, 0)) OVER () AS t,
+           sum(covariance ^ 2) OVER () AS f
     FROM ({CONTROL_COVARIANCE_SQL})
 ),
 weighted AS (
-    SELECT *, least(1, ((1 - 2 / p) * f + t ^ 2) / nullif((n_controls + 1 - 2 / p) * (f - t ^ 2 / p), 0)) AS r FROM summed
+    SELECT *, least(1, ((1 - 2 / p) * f + t ^ 2) / nullif((n_controls + 1 - 2 / p) * (f - t ^ 2 / p), 0)) AS r
+    FROM summed
 )
 SELECT dim_i, dim_j, r AS shrinkage, (1 - r) * covariance + if(dim_i = dim_j, r * t / p, 0) AS covariance,
        (1 - r) * weighted.covariance + r * t / p AS covariance_flat

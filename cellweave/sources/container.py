@@ -28,7 +28,9 @@ class Container:
     def open_piece(cls, spark: SparkSession, folder: str, split_no: int) -> Self:
         """Open one of the containers stored by :meth:`write_pieces`, reading no file of the others."""
         whole = cls.open(spark, folder)
-        matrix, cells = (rows.where(F.col("split_no") == split_no).drop("split_no") for rows in (whole.matrix, whole.cells))
+        matrix, cells = (
+            rows.where(F.col("split_no") == split_no).drop("split_no") for rows in (whole.matrix, whole.cells)
+        )
         return cls(matrix, cells, whole.genes)
 
     def write(self, folder: str, **side_tables: DataFrame) -> None:

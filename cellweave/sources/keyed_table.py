@@ -76,7 +76,8 @@ class KeyedTable:
         kind, rows = "changes", rows.withColumn("_version", F.lit(version).cast("bigint"))
         if len(versions) >= self.snapshot_every:
             kind, rows = "snapshot", self._newest(self._rows(versions).unionByName(rows))
-        rows.write.parquet(f"{self.folder}/{version:010d}-{kind}-{uuid.uuid4().hex}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.folder}/{version:010d}-{kind}-{uuid.uuid4().hex}")
 
     def _versions(self) -> Iterator[_Version]:
         """The complete versions, newest first."""

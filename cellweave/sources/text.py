@@ -21,7 +21,9 @@ def read_text_files(spark: SparkSession, files: SampleFiles, line_end: str | Non
     splits without a shuffle. ``line_end`` defaults to any of ``\\n``, ``\\r\\n`` and ``\\r``.
     """
     listed = [
-        (sample_id, path) for sample_id, paths in files.items() for path in ([paths] if isinstance(paths, str) else paths)
+        (sample_id, path)
+        for sample_id, paths in files.items()
+        for path in ([paths] if isinstance(paths, str) else paths)
     ]
     if not listed:
         raise ValueError("no text files were given")

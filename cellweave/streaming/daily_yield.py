@@ -25,7 +25,9 @@ class DailyYield:
         counts = ", ".join(f"{name} bigint" for name in ("records", *COUNTED_FROM_GRADE))
         day = "sample_id string, run_day date"
         self.days = KeyedTable(spark, f"{folder}/daily_yield", f"{day}, {counts}", DAY_KEY)
-        self.reads = KeyedTable(spark, f"{folder}/seen_reads", f"{day}, read_id bigint, grade int", (*DAY_KEY, "read_id"))
+        self.reads = KeyedTable(
+            spark, f"{folder}/seen_reads", f"{day}, read_id bigint, grade int", (*DAY_KEY, "read_id")
+        )
 
     def add(self, records: DataFrame, batch_no: int) -> None:
         """Revise the days that a batch touches.
@@ -38,10 +40,17 @@ class DailyYield:
         reads = stage(
             arrived.unionByName(seen, allowMissingColumns=True)
             .groupBy("read_id", *DAY_KEY)
-            .agg(F.count("grade").alias("records"), F.max("grade").alias("grade"), F.expr("coalesce(max(old_grade), 0) AS old_grade"))
+            .agg(
+                F.count("grade").alias("records"),
+                F.max("grade").alias("grade"),
+                F.expr("coalesce(max(old_grade), 0) AS old_grade"),
+            )
             .where("records > 0")
         )
-        risen = [F.expr(f"count_if(old_grade < {grade} AND grade >= {grade}) AS {name}") for name, grade in COUNTED_FROM_GRADE.items()]
+        risen = [
+            F.expr(f"count_if(old_grade < {grade} AND grade >= {grade}) AS {name}")
+            for name, grade in COUNTED_FROM_GRADE.items()
+        ]
         added = checkpoint(reads.groupBy(*DAY_KEY).agg(F.sum("records").alias("records"), *risen))
         self.days.upsert(add_up(self.days.read(among=added.select(*DAY_KEY)), added, DAY_KEY), batch_no)
         self.reads.upsert(reads.where("grade > old_grade").drop("records", "old_grade"), batch_no)

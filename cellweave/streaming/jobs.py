@@ -40,7 +40,9 @@ def stream_clean_sam(
     run_streams(
         folder,
         every,
-        cleaned_lines=sam.clean_lines(lines, contig_prefix).writeStream.format("parquet").option("path", f"{folder}/cleaned_lines"),
+        cleaned_lines=sam.clean_lines(lines, contig_prefix)
+        .writeStream.format("parquet")
+        .option("path", f"{folder}/cleaned_lines"),
         tally=upserting(counted, tally),
     )
     return tally.read()
@@ -64,7 +66,11 @@ def stream_molecule_counts(
 
 
 def stream_daily_yield(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Watch each sample's daily yield of usable reads while runs arrive late or twice."""
     folder, records = output_folder(spark, output), stream_table(spark, source, "alignments", files_per_batch)
@@ -82,7 +88,10 @@ def stream_cell_qc(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each cell's quality metrics current while blocks of the count matrix arrive. The state is four sums per cell."""
+    """Keep each cell's quality metrics current while blocks of the count matrix arrive.
+
+    The streaming state is four sums per cell, and each batch upserts the cells that it changed.
+    """
     folder, entries = output_folder(spark, output), stream_table(spark, source, "gene_counts", files_per_batch)
     changed = qc.entry_metrics(entries, read_table(spark, source, "genes"), organism).select(
         "cell_id", *qc.METRICS, (F.col("n_genes") >= min_genes).alias("deep_enough")

@@ -31,7 +31,9 @@ def run_streams(folder: str, every: str | None, **writers: DataStreamWriter) ->
     queries = []
     try:
         for name, writer in writers.items():
-            queries.append(writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").trigger(**trigger).start())
+            queries.append(
+                writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").trigger(**trigger).start()
+            )
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(1)]

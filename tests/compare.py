@@ -35,7 +35,10 @@ def assert_same(actual, expected):
     actual, expected = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
+    exact = [
+        field.name
+        for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))
+    ]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:
         _assert_same_column(name, actual[name].combine_chunks(), expected[name].combine_chunks())

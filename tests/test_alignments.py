@@ -37,7 +37,10 @@ def test_cleaning_again_replaces_the_output_and_leaves_nothing_else(spark, small
 
 def test_every_line_is_a_record_a_header_or_quarantined(spark, messy, tmp_path):
     alignments.parse_sam_records(spark, messy, tmp_path)
-    parts = [rows(stored(spark, tmp_path, name), "file_id", "line_no") for name in ("sam_records", "sam_headers", "quarantine")]
+    parts = [
+        rows(stored(spark, tmp_path, name), "file_id", "line_no")
+        for name in ("sam_records", "sam_headers", "quarantine")
+    ]
     assert sorted(sum(parts, [])) == rows(stored(spark, messy, "sam_lines"), "file_id", "line_no")
     assert rows(stored(spark, tmp_path, "quarantine").groupBy("reason").count()) == [
         ("empty line", 1),
@@ -56,7 +59,9 @@ def test_a_region_is_read_from_its_contig_alone(spark, messy, tmp_path):
 
     region = read_region(spark, tmp_path, "chr1", 1000, 9000, "007")
     wanted = "barcode IS NOT NULL AND endswith(contig, 'chr1') AND pos BETWEEN 1000 AND 9000 AND sample_id = '007'"
-    assert rows(region, "read_id", "pos") == rows(stored(spark, messy, "alignments").where(wanted), "read_id", "pos") != []
+    assert rows(region, "read_id", "pos") == rows(
+        stored(spark, messy, "alignments").where(wanted), "read_id", "pos"
+    ) != []
     plan = physical_plan(region)
     assert "PartitionFilters: [isnotnull(contig" in plan and "GreaterThanOrEqual(pos,1000)" in plan
 

@@ -36,7 +36,9 @@ def test_a_transformation_is_applied_before_genes_are_judged(spark, tmp_path):
     source = made_up.write(tmp_path / "in", gene_counts=[(1, 1, 1, "s"), (1, 2, 0, "s"), (2, 2, 9, "s")])
 
     def doubled(entries):
-        return entries.mapInPandas(lambda blocks: (block.assign(umis=2 * block.umis) for block in blocks), entries.schema)
+        return entries.mapInPandas(
+            lambda blocks: (block.assign(umis=2 * block.umis) for block in blocks), entries.schema
+        )
 
     containers.read_matrix_with_filter(spark, source, tmp_path, min_genes=2, transform=doubled)
     assert rows(stored(spark, tmp_path, "gene_counts")) == [(1, 1, 2, "s")]
@@ -58,7 +60,10 @@ def test_selecting_again_changes_nothing(spark, messy, tmp_path):
 @pytest.mark.parametrize(
     "job, quota",
     [
-        (containers.subsample_targets_by_count, lambda name, n: min(n, {"NTC": 50, "KOQ1": 25, "KOQ2": 3}.get(name, n))),
+        (
+            containers.subsample_targets_by_count,
+            lambda name, n: min(n, {"NTC": 50, "KOQ1": 25, "KOQ2": 3}.get(name, n)),
+        ),
         (containers.subsample_targets_by_fraction, lambda name, n: round(n * {"NTC": 0.5, "KOQ1": 0.25}.get(name, 1))),
     ],
 )
@@ -97,7 +102,9 @@ def test_every_piece_opens_as_a_container_with_all_its_entries(spark, messy, tmp
 
 
 def test_concatenation_keeps_every_gene_under_its_first_description(spark, tmp_path):
-    first = made_up.write(tmp_path / "a", gene_counts=[(1, 9, 2, "a")], cells=[(1, "a-1")], genes=[(9, "Old"), (8, "Idle")])
+    first = made_up.write(
+        tmp_path / "a", gene_counts=[(1, 9, 2, "a")], cells=[(1, "a-1")], genes=[(9, "Old"), (8, "Idle")]
+    )
     second = made_up.write(
         tmp_path / "b", gene_counts=[(2, 9, 3, "b"), (2, 1, 4, "b")], cells=[(2, "b-1")], genes=[(1, "Old"), (9, "New")]
     )

@@ -89,13 +89,19 @@ def test_a_merge_survives_an_interruption_and_a_repeat(spark, messy, tmp_path, m
         counting.merge_topup_reads(spark, messy, tmp_path)
     monkeypatch.setattr(counting, "_records", lambda *arguments: pytest.fail("the old records were read again"))
     for _ in range(2):
-        assert_same(counting.merge_topup_reads(spark, messy, tmp_path), run_sql(counting_sql.MERGE_TOPUP_READS_SQL, messy))
+        assert_same(
+            counting.merge_topup_reads(spark, messy, tmp_path), run_sql(counting_sql.MERGE_TOPUP_READS_SQL, messy)
+        )
     assert quarantine_table(spark, str(tmp_path)).read().count() == 6
 
 
 def test_saturation_estimates_are_within_five_percent(spark, messy, tmp_path):
-    deep = spark.range(400_000).selectExpr("'deep' AS sample_id", "string(id % 30011) AS barcode", "string(id % 7) AS umi")
-    stored(spark, messy, "alignments").unionByName(deep, allowMissingColumns=True).write.parquet(f"{tmp_path}/alignments.parquet")
+    deep = spark.range(400_000).selectExpr(
+        "'deep' AS sample_id", "string(id % 30011) AS barcode", "string(id % 7) AS umi"
+    )
+    stored(spark, messy, "alignments").unionByName(deep, allowMissingColumns=True).write.parquet(
+        f"{tmp_path}/alignments.parquet"
+    )
     exact = run_sql(
         """SELECT sample_id, count(*) AS records, count(DISTINCT barcode) AS n_barcodes,
                   count(DISTINCT (barcode, umi)) AS molecules

@@ -20,7 +20,9 @@ def outputs(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def result(spark, medium, outputs, start_jobs):
-    arguments = {name: [outputs / name] for name in STORING} | dict.fromkeys(["pca_scores", "pca_whitened", "pca_axes"], [])
+    arguments = (
+        {name: [outputs / name] for name in STORING} | dict.fromkeys(["pca_scores", "pca_whitened", "pca_axes"], [])
+    )
     return start_jobs({name: (getattr(expression, name), spark, medium, *more) for name, more in arguments.items()})
 
 
@@ -42,7 +44,9 @@ def test_dense_vectors(result, expected):
 def test_scaled_vectors_and_their_stored_fit(result, expected, outputs, local):
     _assert_vectors(result("scale_variable_genes"), "vec", expected, brute_force.scaled(expected.x))
     order = local(outputs / "scale_variable_genes", "gene_order").sort_values("column_no")
-    assert_allclose(order[["gene_id", "mean", "deviation"]].T, [expected.gene_ids, expected.x.mean(0), expected.x.std(0)])
+    assert_allclose(
+        order[["gene_id", "mean", "deviation"]].T, [expected.gene_ids, expected.x.mean(0), expected.x.std(0)]
+    )
 
 
 def test_residuals_on_depth_and_mitochondrial_share(result, expected, medium, local):
@@ -115,5 +119,7 @@ def test_genes_without_spread_get_null_or_infinite_scores(spark):
 def test_gene_sets_come_from_a_csv_file_and_an_unmatched_set_gives_nulls(spark, messy, tmp_path):
     (tmp_path / "sets.csv").write_text("symbol,note,phase\nG1,,S\nKOQ1,twice in genes,S\nNOGENE,,G2/M\n")
     scores = expression.cell_cycle_scores(spark, messy, f"{tmp_path}/sets.csv")
-    assert_same(scores.select("cell_id", "s_score"), expression.cell_cycle_scores(spark, messy).select("cell_id", "s_score"))
+    assert_same(
+        scores.select("cell_id", "s_score"), expression.cell_cycle_scores(spark, messy).select("cell_id", "s_score")
+    )
     assert rows(scores.select("g2m_score", "phase").distinct()) == [(None, None)]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from cellweave.functions.geometry import closest
 from cellweave.operators import communities, neighbors, tiling
 from cellweave.operators.batch_correction import correct_batches
 from cellweave.operators.components import connected_components
@@ -45,6 +46,22 @@ def _recall(ranked, ids, points, k):
     return np.mean(ranked.distance.to_numpy().reshape(-1, k) <= brute_force.neighbors(points, k)[1][:, -1:] + 1e-12)
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_the_single_precision_filter_never_loses_a_neighbour(seed):
+    draw = np.random.default_rng(seed)
+    shape, k = draw.integers(2, [400, 50]), draw.integers(1, 15)
+    points = [
+        draw.normal(size=shape),
+        draw.integers(0, 3, shape).astype(float),
+        draw.normal(size=shape) * 10.0 ** draw.integers(-25, 25, (shape[0], 1)),
+        draw.normal(size=shape) / 1000 + draw.choice([1e6, 1e6 + 1000], (shape[0], 1)),
+    ][seed % 4]
+    ids = np.arange(len(points))
+    neighbor_rows, distances = brute_force.neighbors(points, k)
+    for radii in (np.full(len(ids), np.inf), distances[:, -1]):
+        assert_array_equal(closest(ids, points, radii, ids, points, k)[1], neighbor_rows.ravel())
+
+
 def _awkward_points():
     """A third are one vector, a third lie on a grid full of ties, and two are very far away."""
     draw = np.random.default_rng(3)
@@ -164,7 +181,9 @@ def test_clusters_report_their_true_modularity(result, embedding, name, n_dims,
     found = result(name).sort_values("cell_id")
     assert_array_equal(found.cell_id, embedding[0])
     assert set(found.cluster) == set(range(found.cluster.nunique()))
-    score = brute_force.assert_good_clusters(embedding[1][:, :n_dims], found.cluster.to_numpy(), k, name == "leiden_clusters")
+    score = brute_force.assert_good_clusters(
+        embedding[1][:, :n_dims], found.cluster.to_numpy(), k, name == "leiden_clusters"
+    )
     assert_allclose(found.modularity, score)
 
 
@@ -177,7 +196,8 @@ def test_maps_keep_neighbours_closer_than_two_components_do(result, embedding, n
 
 def test_the_map_table_carries_summed_counts_to_colour_by(result, medium):
     sql = f"""SELECT cell_id, hashtag, sum(te_a)::BIGINT AS te_a, sum(te_b)::BIGINT AS te_b
-              FROM cell_vectors LEFT JOIN ({ANNOTATE_CELLS_WITH_FEATURES_SQL}) USING (cell_id) GROUP BY ALL ORDER BY 1"""
+              FROM cell_vectors LEFT JOIN ({ANNOTATE_CELLS_WITH_FEATURES_SQL}) USING (cell_id)
+              GROUP BY ALL ORDER BY 1"""
     found = result("explore_te_on_cell_map").sort_values("cell_id", ignore_index=True)
     assert found.drop(columns=["map_x", "map_y"]).equals(run_sql(sql, medium).to_pandas())
 

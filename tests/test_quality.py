@@ -30,7 +30,9 @@ def test_each_limit_is_tested_on_the_right_side_of_its_border(spark, tmp_path):
     cells = [(cell_id, verdict, "s", "singlet") for cell_id, verdict in enumerate(profiles)]
     counts = [(cell, gene, n, "s") for cell, profile in enumerate(profiles.values()) for gene, n in enumerate(profile)]
     source = made_up.write(tmp_path / "in", cells=cells, gene_counts=counts, genes=[(0, "MT-A")])
-    verdicts = quality.qc_filter_fixed_limits(spark, source, tmp_path, min_genes=2, min_cells=2, max_genes=3, max_total=20)
+    verdicts = quality.qc_filter_fixed_limits(
+        spark, source, tmp_path, min_genes=2, min_cells=2, max_genes=3, max_total=20
+    )
     assert rows(verdicts, "cell_id", "verdict") == list(enumerate(profiles))
     assert rows(stored(spark, tmp_path, "cells"), "cell_name") == [("kept",)]
     assert rows(stored(spark, tmp_path, "genes"), "gene_id") == [(0,), (1,), (2,)]
@@ -49,7 +51,9 @@ def test_the_stored_container_and_funnel_match_the_passing_cells(spark, messy, t
 def test_given_fences_replace_the_computed_ones(spark, messy):
     fences = spark.sql("VALUES ('007', 'total', 0D, 0D) AS t(sample_id, metric, lower_fence, upper_fence)")
     verdicts = qc.judge_cells(Container.open(spark, messy), qc.QcRules(min_genes=0, singlet_calls=()), fences)
-    assert rows(verdicts.cells.where("verdict != 'kept'").select("sample_id", "verdict").distinct()) == [("007", "total")]
+    assert rows(
+        verdicts.cells.where("verdict != 'kept'").select("sample_id", "verdict").distinct()
+    ) == [("007", "total")]
 
 
 def test_sketched_quartiles_are_within_a_percent_in_rank(spark):
@@ -71,6 +75,8 @@ def test_sketched_quartiles_are_within_a_percent_in_rank(spark):
 
 
 def test_sketched_fences_cover_the_same_groups_as_exact_ones(spark, messy):
-    exact, sketched = quality.qc_outlier_fences(spark, messy).where("n_values > 0"), quality.approx_qc_fences(spark, messy)
+    exact, sketched = (
+        quality.qc_outlier_fences(spark, messy).where("n_values > 0"), quality.approx_qc_fences(spark, messy)
+    )
     assert sketched.dtypes == exact.dtypes
     assert rows(sketched, "sample_id", "metric", "n_values") == rows(exact, "sample_id", "metric", "n_values")

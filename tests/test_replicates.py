@@ -32,7 +32,11 @@ def test_replicate_files_are_assembled_by_their_own_headers(spark, tmp_path, rep
     assert text_of(tmp_path / "assembled_csv/dataset=screen") == lines
     assert rows(stored(spark, tmp_path, "matrix")) == rows(matrix.dropna().drop("is_te"))
     assert rows(stored(spark, tmp_path, "cells"), "cell_id") == [(1,), (2,), (3,), (4,)]
-    assert rows(stored(spark, tmp_path, "features"), "feature", "is_te") == [("Gene", False), ("New", False), ("Te", True)]
+    assert rows(stored(spark, tmp_path, "features"), "feature", "is_te") == [
+        ("Gene", False),
+        ("New", False),
+        ("Te", True),
+    ]
     assert rows(stored(spark, tmp_path, "quarantine"), "line", "reason") == [("BB-1,2,n/a", "value is not a count")]
 
 
@@ -40,7 +44,9 @@ def test_an_assembled_csv_reads_back_with_the_cell_name_as_index(spark, small, t
     replicates.export_assembled_csv(spark, small, tmp_path)
     folder = f"{tmp_path}/assembled_csv/dataset=DQ00000"
     values = pd.read_csv(io.StringIO("\n".join(text_of(folder))), index_col=0).stack()
-    assert rows(read_indexed_csv(spark, folder)) == sorted((*key, value) for key, value in values[values > 0].items()) != []
+    assert rows(read_indexed_csv(spark, folder)) == sorted(
+        (*key, value) for key, value in values[values > 0].items()
+    ) != []
 
 
 def test_damaged_lines_and_feature_lists_are_stored(spark, messy, tmp_path):

@@ -41,7 +41,8 @@ def test_sphering_and_effect_sizes(spark, screen, tmp_path):
     groups = pd.DataFrame(expected).groupby(targets)
     effects = groups.mean().apply(np.linalg.norm, axis=1).drop("NTC").sort_values(ascending=False)
     assert rows(screens.target_effect_sizes(spark, folder), "rank_no", "target_gene", "n_cells", "effect") == [
-        (place + 1, target, groups.size()[target], pytest.approx(effect)) for place, (target, effect) in enumerate(effects.items())
+        (place + 1, target, groups.size()[target], pytest.approx(effect))
+        for place, (target, effect) in enumerate(effects.items())
     ]
 
 
@@ -61,7 +62,9 @@ def test_recoloring_and_the_stored_transform(spark, screen, tmp_path):
 def test_sphering_along_the_principal_axes_is_white_too(spark, messy):
     vectors = stored(spark, messy, "cell_vectors")
     sphering = controls.Sphering.fit(controls.covariance(vectors), keep_axes=False)
-    assert_allclose(np.cov(brute_force.vectors(vectors.withColumn("vec", sphering.sphere("vec")))[1].T), np.eye(50), atol=1e-7)
+    assert_allclose(
+        np.cov(brute_force.vectors(vectors.withColumn("vec", sphering.sphere("vec")))[1].T), np.eye(50), atol=1e-7
+    )
 
 
 @pytest.mark.parametrize("n_controls", [1, 3])

@@ -55,7 +55,9 @@ def test_from_counts_to_clusters_and_a_map(result, expected, outputs):
 
 def test_passing_cells_are_clustered_on_their_residuals(result, medium, outputs, local):
     found, folder = result("cluster_qc_passed_cells"), outputs / "cluster_qc_passed_cells"
-    passing, counts = local(folder, "cells").sort_values("cell_id"), brute_force.wide_counts(local(folder, "gene_counts"))
+    passing, counts = (
+        local(folder, "cells").sort_values("cell_id"), brute_force.wide_counts(local(folder, "gene_counts"))
+    )
     by_sql = run_sql(QC_FILTER_CELLS_FIRST_SQL, medium).to_pandas().set_index("cell_id")
     assert counts.sum(axis=1).to_dict() == by_sql.kept_total.to_dict()
     all_genes = counts.reindex(columns=sorted(local(folder, "genes").gene_id), fill_value=0)
@@ -134,7 +136,8 @@ def test_markers_refuse_missing_labels_and_groups(spark, messy):
 
 
 @pytest.mark.parametrize(
-    "stage", ["select_variable_genes", "scale", "pca", "sphere", "find_neighbors", "cluster", "lay_out", "markers", "cell_map"]
+    "stage",
+    ["select_variable_genes", "scale", "pca", "sphere", "find_neighbors", "cluster", "lay_out", "markers", "cell_map"],
 )
 def test_a_stage_refuses_to_run_without_its_input(spark, messy, stage):
     with pytest.raises(MissingStageError):
@@ -150,9 +153,20 @@ def test_a_trial_on_unnormalised_counts_centred_on_the_controls(spark, messy, lo
     assert_allclose(brute_force.vectors(trial.embedding("pca_centered"))[1], centered, atol=1e-7)
 
 
+def test_regressions_apply_one_after_the_other(spark, messy):
+    analysis = Analysis.of(Container.open(spark, messy)).filter_quality().normalize().select_variable_genes(20, "top_z")
+    ids, x = brute_force.vectors(analysis.dense_matrix().to_vectors())
+    metrics = analysis.cells.toPandas().set_index("cell_id").loc[ids]
+    residuals = analysis.regress_out(["total"]).regress_out(["pct_mt"]).dense_matrix().to_vectors()
+    expected = brute_force.residuals(brute_force.residuals(x, metrics.total), metrics.pct_mt)
+    assert_allclose(brute_force.vectors(residuals)[1], expected, atol=1e-9)
+
+
 def test_autoencoder_gradients_match_finite_differences():
     draw = np.random.default_rng(2)
-    counts, batches, noise = draw.poisson(2.0, (6, 5)).astype(float), np.array([0, 1, 0, 1, 1, 0]), draw.normal(size=(6, 2))
+    counts, batches, noise = (
+        draw.poisson(2.0, (6, 5)).astype(float), np.array([0, 1, 0, 1, 1, 0]), draw.normal(size=(6, 2))
+    )
     start = count_autoencoder.initial_weights(counts.mean(axis=0), n_batches=2, n_hidden=4, n_latent=2, seed=0)
     weights = {name: values + draw.normal(0, 0.3, values.shape) for name, values in start.items()}
     log_gamma = np.vectorize(math.lgamma)
@@ -161,7 +175,9 @@ def test_autoencoder_gradients_match_finite_differences():
         _, mean, log_variance = count_autoencoder.encode(model, np.log1p(counts), batches)
         frequencies = count_autoencoder.decode(model, mean + np.exp(log_variance / 2) * noise, batches)[1]
         mu, shape = frequencies * counts.sum(axis=1, keepdims=True), np.exp(model["log_shape"])
-        fit = log_gamma(counts + shape) - log_gamma(shape) - shape * np.log1p(mu / shape) - counts * np.log1p(shape / mu)
+        fit = (
+            log_gamma(counts + shape) - log_gamma(shape) - shape * np.log1p(mu / shape) - counts * np.log1p(shape / mu)
+        )
         return 0.7 * (mean**2 + np.exp(log_variance) - log_variance).sum() / 2 - fit.sum()
 
     gradients = count_autoencoder.gradients(weights, counts, np.log1p(counts), batches, noise, 0.7)
