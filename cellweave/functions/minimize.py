@@ -1,5 +1,6 @@
 """Choosing the next weights of a model from losses and gradients that Spark computes."""
 
+import math
 from collections import deque
 from collections.abc import Callable
 
@@ -8,28 +9,34 @@ import numpy as np
 MEMORY = 30
 
 
+def inner(left: np.ndarray, right: np.ndarray) -> float:
+    """The dot product, without waking the BLAS threads: at model size that takes longer than the sum."""
+    return float((left * right).sum())
+
+
 def minimize(
     evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]],
     start: np.ndarray,
-    close_enough: Callable[[np.ndarray, np.ndarray], bool],
+    close_enough: Callable[[np.ndarray, float], bool],
     max_evaluations: int = 2000,
 ) -> np.ndarray:
-    """Minimise a convex function by L-BFGS, until ``close_enough(point, gradient)`` holds.
+    """Minimise a convex function by L-BFGS, until ``close_enough(point, length of gradient)`` holds.
 
     An evaluation is a pass over the data, so the full step is tried first and nearly always kept.
     """
     point, (loss, gradient) = start, evaluate(start)
     history, shrink = deque(maxlen=MEMORY), 1.0
     for _ in range(max_evaluations):
-        if close_enough(point, gradient):
+        if close_enough(point, math.sqrt(inner(gradient, gradient))):
             return point
         step = -shrink * _times_inverse_curvature(gradient, history)
         new_loss, new_gradient = evaluate(point + step)
-        if new_loss > loss + 1e-4 * np.vdot(gradient, step) + 1e-13 * abs(loss):
+        if new_loss > loss + 1e-4 * inner(gradient, step) + 1e-13 * abs(loss):
             shrink /= 3
             continue
-        if np.vdot(step, new_gradient - gradient) > 0:
-            history.append((step, new_gradient - gradient))
+        change = new_gradient - gradient
+        if (curvature := inner(step, change)) > 0:
+            history.append((step, change, curvature))
         point, loss, gradient, shrink = point + step, new_loss, new_gradient, 1.0
     raise RuntimeError(f"the fit did not converge in {max_evaluations} passes")
 
@@ -37,13 +44,13 @@ def minimize(
 def _times_inverse_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:
     """The two-loop recursion over earlier steps and the changes of gradient that they caused."""
     if not history:
-        return gradient / np.linalg.norm(gradient)
+        return gradient / math.sqrt(inner(gradient, gradient))
     result, shares = gradient.copy(), []
-    for step, change in reversed(history):
-        shares.append(np.vdot(step, result) / np.vdot(step, change))
+    for step, change, curvature in reversed(history):
+        shares.append(inner(step, result) / curvature)
         result -= shares[-1] * change
-    step, change = history[-1]
-    result *= np.vdot(step, change) / np.vdot(change, change)
-    for (step, change), share in zip(history, reversed(shares)):
-        result += (share - np.vdot(change, result) / np.vdot(step, change)) * step
+    _, change, curvature = history[-1]
+    result *= curvature / inner(change, change)
+    for (step, change, curvature), share in zip(history, reversed(shares)):
+        result += (share - inner(change, result) / curvature) * step
     return result

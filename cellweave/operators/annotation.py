@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.genomics import te_name
-from cellweave.runtime import lookup, measure
+from cellweave.runtime import Measured, lookup, measure
 
 # 2,048 bases: far longer than a read, and a few times the spacing of repeats in a mammal.
 BIN_BITS = 11
@@ -80,12 +80,12 @@ def feature_index(intervals: DataFrame) -> DataFrame:
 class FeatureBins:
     """Exons and element copies, listed under every bin in which a read that meets them can start."""
 
-    exons: DataFrame
-    elements: DataFrame
+    exons: Measured
+    elements: Measured
 
     @classmethod
     def of(cls, intervals: DataFrame) -> Self:
-        """Bin feature intervals, merged or not. They are broadcast if the genome is small enough."""
+        """Bin feature intervals, merged or not."""
         distinct = intervals.select("contig", "kind", "feature", "start_pos", "end_pos").distinct()
         binned = measure(distinct.withColumn("bin", genome_bins(f"start_pos - {SHORT_READ}", "end_pos")))
-        return cls(*(binned.where(f"kind = '{kind}'").for_join() for kind in ("gene", "te")))
+        return cls(*(binned.narrowed(binned.frame.where(f"kind = '{kind}'")) for kind in ("gene", "te")))

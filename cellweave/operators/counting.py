@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.genomics import CONTIG_PREFIX, covered_blocks, plain_match_length, strip_contig_prefix
 from cellweave.operators.annotation import BIN_BITS, SHORT_READ, FeatureBins, genome_bins
+from cellweave.operators.skew import Lanes
 
 PLACEMENT = ("pos", "contig", "cigar")
 MOLECULE = ("sample_id", "barcode", "umi")
 COUNT_KEY = ("sample_id", "barcode", "feature")
+BIN_KEY = ("contig", "bin")
+INTERVAL = ("kind", "feature", "start_pos", "end_pos")
 UNMAPPED_CONTIG = "*"
 
+# The most records of one genome bin that a task of a shuffled join should get.
+LANE_RECORDS = 2_000_000
+
 
 def with_plain_contigs(records: DataFrame, contig_prefix: str = CONTIG_PREFIX) -> DataFrame:
     """Name contigs as the annotation does."""
@@ -74,22 +80,27 @@ def assign(records: DataFrame, bins: FeatureBins, keep: Sequence[str]) -> DataFr
 
 
 def _block_hits(blocks: DataFrame, bins: FeatureBins, record: Sequence[str]) -> DataFrame:
-    """The exons that each block meets within its bin, or failing those the elements."""
-
-    def meets(side: str) -> str:
-        same_bin = f"{side}.contig = block.contig AND {side}.bin = block.bin"
-        return f"{same_bin} AND {side}.start_pos < block_end AND block_start < {side}.end_pos"
+    """The exons that each block meets within its bin, or failing those the elements.
 
-    interval = [
-        f"coalesce(exon.{name}, element.{name}) AS {name}" for name in ("kind", "feature", "start_pos", "end_pos")
-    ]
-    return (
-        blocks.alias("block")
-        .join(bins.exons.alias("exon"), F.expr(meets("exon")), "left")
-        .join(bins.elements.alias("element"), F.expr(f"exon.feature IS NULL AND {meets('element')}"), "left")
-        .selectExpr(*(f"block.{name}" for name in record), *interval)
-        .where("feature IS NOT NULL")
-    )
+    An annotation too large to broadcast is shuffled. A few bins, those of the mitochondrial genome
+    above all, hold a large part of all reads, so they are then cut into lanes.
+    """
+    sides = {"exon": bins.exons, "element": bins.elements}
+    if not all(side.broadcastable for side in sides.values()):
+        lanes = Lanes.for_rows(blocks, BIN_KEY, LANE_RECORDS)
+        blocks = lanes.deal(blocks)
+
+    hits = blocks.alias("block")
+    for name, side in sides.items():
+        keys, table = (BIN_KEY, side.for_join()) if side.broadcastable else ((*BIN_KEY, "lane"), lanes.copy(side.frame))
+        conditions = [f"{name}.{key} = block.{key}" for key in keys]
+        conditions += [f"{name}.start_pos < block_end", f"block_start < {name}.end_pos"]
+        if name == "element":
+            conditions.append("exon.feature IS NULL")
+        hits = hits.join(table.alias(name), F.expr(" AND ".join(conditions)), "left")
+
+    interval = [f"coalesce(exon.{column}, element.{column}) AS {column}" for column in INTERVAL]
+    return hits.selectExpr(*(f"block.{column}" for column in record), *interval).where("feature IS NOT NULL")
 
 
 def _assign_counted(records: DataFrame, bins: FeatureBins, key: str, outcome: Sequence[str]) -> DataFrame:

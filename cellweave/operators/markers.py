@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import from_matrix
-from cellweave.functions.minimize import minimize
+from cellweave.functions.minimize import inner, minimize
 from cellweave.operators.dense import DenseMatrix, squares
 from cellweave.operators.labels import attach_label, number_labels
 from cellweave.operators.normalization import Expression
@@ -93,9 +93,9 @@ def _fit(matrix: DenseMatrix, n_classes: int, c: float) -> np.ndarray:
 
         loss, by_gene, by_intercept = (c * part for part in tree_reduce(matrix.rows, summarize, add, model.nbytes))
         gradient = np.vstack([by_gene.T - np.outer(mean, by_intercept) + weights, by_intercept])
-        return loss + np.vdot(weights, weights) / 2, gradient
+        return loss + inner(weights, weights) / 2, gradient
 
-    def close_enough(model: np.ndarray, gradient: np.ndarray) -> bool:
-        return np.linalg.norm(gradient) <= max(ERROR_BOUND * np.abs(model[:-1]).max(axis=0, initial=0.0).min(), 1e-6)
+    def close_enough(model: np.ndarray, gradient_length: float) -> bool:
+        return gradient_length <= max(ERROR_BOUND * np.abs(model[:-1]).max(axis=0, initial=0.0).min(), 1e-6)
 
     return minimize(evaluate, np.zeros((matrix.width + 1, n_classes)), close_enough)[:-1]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import to_lists, to_matrix, with_columns
 from cellweave.functions.geometry import chunks, closest
+from cellweave.operators.skew import Lanes
 from cellweave.operators.tiling import Tiling, apply_by_tile, sampled, tile_size
 from cellweave.runtime import checkpoint, checkpoint_with, lookup, measure
 
@@ -155,9 +156,8 @@ class _Search:
 
         members, key = self.homes.selectExpr("tile AS target", "cell_id", "vec"), ["target"]
         if self.n_cells > LANE_VISITORS:
-            lanes = lookup(visits.groupBy("target").agg(F.expr(f"ceil(count(*) / {LANE_VISITORS}) AS lanes")))
-            members = members.join(lanes, "target").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
-            visits = visits.join(lanes, "target").withColumn("lane", F.expr("pmod(xxhash64(cell_id, target), lanes)"))
+            lanes = Lanes.for_rows(visits, key, LANE_VISITORS)
+            members, visits = lanes.copy(members), lanes.deal(visits)
             key.append("lane")
         return members.groupBy(*key).cogroup(visits.groupBy(*key)).applyInArrow(search, _FOUND_SCHEMA)
 

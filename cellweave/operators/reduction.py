@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Summary = tuple[np.ndarray | float, ...]
 
 # The most summary bytes that one task, or the final collect, has to merge.
 MERGE_BYTES = 256 << 20
-_SCHEMA = "part int, summary binary"
+_SCHEMA = StructType().add("part", "integer").add("summary", "binary")
 
 
 def add(left: Summary, right: Summary) -> Summary:
@@ -41,20 +42,20 @@ def tree_reduce(
         if first is not None:
             yield from _as_row(TaskContext.get().partitionId(), reduce(merge, summaries, first)).to_batches()
 
-    def merged(parts: pa.Table) -> Summary:
-        order = np.argsort(parts["part"].to_numpy())
-        return reduce(merge, (pickle.loads(parts["summary"][row].as_buffer()) for row in order))
+    def merged(parts: Iterable[tuple[int, bytes]]) -> Summary:
+        return reduce(merge, (pickle.loads(packed) for _, packed in sorted(parts)))
 
     def merge_branch(key: tuple, parts: pa.Table) -> pa.Table:
-        return _as_row(key[0].as_py(), merged(parts))
+        return _as_row(key[0].as_py(), merged(zip(parts["part"].to_pylist(), parts["summary"].to_pylist())))
 
     fan_in = max(2, MERGE_BYTES // max(summary_bytes, 1))
     partials, n_parts = rows.mapInArrow(summarize_partition, _SCHEMA), rows.rdd.getNumPartitions()
     while n_parts > fan_in:
-        branches = partials.withColumn("branch", F.expr(f"part DIV {fan_in}")).groupBy("branch")
-        partials, n_parts = branches.applyInArrow(merge_branch, _SCHEMA), math.ceil(n_parts / fan_in)
-    last_level = partials.toArrow()
-    return merged(last_level) if last_level.num_rows else None
+        n_parts = math.ceil(n_parts / fan_in)
+        branches = partials.withColumn("branch", F.expr(f"int(part DIV {fan_in})")).repartitionById(n_parts, "branch")
+        partials = branches.groupBy("branch").applyInArrow(merge_branch, _SCHEMA)
+    last_level = partials.collect()
+    return merged(last_level) if last_level else None
 
 
 def _as_row(part: int, summary: Summary) -> pa.Table:

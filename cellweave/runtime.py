@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from typing import Any, Self
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -80,7 +80,7 @@ def _observed(frame: DataFrame, aggregates: dict[str, str]) -> tuple[DataFrame,
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed table whose true size is known."""
+    """A checkpointed table with its true size, or with that of the table that it is a part of."""
 
     frame: DataFrame
     n_rows: int
@@ -91,17 +91,17 @@ class Measured:
         limit = self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return self.n_bytes <= int(limit)
 
-    def where(self, condition: str) -> Self:
-        """Some of the rows. The sizes remain as upper bounds."""
-        return replace(self, frame=self.frame.where(condition))
+    def narrowed(self, part: DataFrame) -> "Measured":
+        """Some of this table's rows or columns. They are measured only if the whole is too large to broadcast."""
+        return replace(self, frame=part) if self.broadcastable else measure(part)
 
     def for_join(self, *columns: str) -> DataFrame:
-        """The table as the smaller side of a join: broadcast if it fits, else shuffled.
+        """The table, or some ``columns``, as the smaller side of a join: broadcast if it fits, else shuffled.
 
         The shuffled form is a sort-merge join, whose hot keys adaptive execution splits.
         """
-        side = self.frame.selectExpr(*columns) if columns else self.frame
-        return side.hint("broadcast" if self.broadcastable else "merge")
+        side = self.narrowed(self.frame.selectExpr(*columns)) if columns else self
+        return side.frame.hint("broadcast" if side.broadcastable else "merge")
 
 
 def measure(frame: DataFrame) -> Measured:

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Split a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Count tables compress tenfold and more, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     # Recording a call site for every column expression dominates the time to build a plan.

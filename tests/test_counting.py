@@ -7,7 +7,7 @@ from cellweave.sources.keyed_table import KeyedTable
 from cellweave.sources.sinks import read_sample_counts
 from cellweave.sources.stores import quarantine_table
 from tests import made_up
-from tests.compare import assert_same, rows, run_sql, stored, text_of
+from tests.compare import assert_same, physical_plan, rows, run_sql, stored, text_of
 
 GENOME = {
     "gene_exons": [("chr1", 100, 200, "+", "Gene"), ("chr1", 2048, 2100, "+", "Far")],
@@ -40,6 +40,13 @@ def test_borders_splicing_and_precedence(spark, tmp_path):
     assert rows(found, "read_id", "feature") == expected
 
 
+def test_hot_bins_are_cut_into_lanes_when_the_annotation_is_shuffled(shuffling_spark, messy, monkeypatch):
+    monkeypatch.setattr("cellweave.operators.counting.LANE_RECORDS", 5)
+    found = counting.assign_reads_to_features(shuffling_spark, messy)
+    assert "lane" in physical_plan(found)
+    assert_same(found, run_sql(counting_sql.ASSIGN_READS_TO_FEATURES_SQL, messy))
+
+
 def test_a_stored_index_and_a_lower_cell_limit(spark, messy, tmp_path):
     alignments.build_feature_index(spark, messy, tmp_path)
     counts = counting.count_molecules(spark, messy, tmp_path, index=str(tmp_path), expected_cells=7)
