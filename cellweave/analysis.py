@@ -37,6 +37,11 @@ def _needs(result: Stage | None, remedy: str) -> Stage:
     return result
 
 
+def _without_rounding_noise(vectors: DataFrame) -> DataFrame:
+    """Single precision, in which cells with identical counts get identical vectors whatever block computed them."""
+    return vectors.withColumn("vec", F.col("vec").cast("array<float>"))
+
+
 @dataclass(frozen=True)
 class Analysis:
     """An analysis in progress. Every stage returns a new one, and the raw counts are never changed.
@@ -135,9 +140,8 @@ class Analysis:
 
     def correct_batches(self, batch_column: str = "hashtag", embedding: str = "pca") -> Self:
         """Add the embedding ``<embedding>_corrected``."""
-        return self.with_embedding(
-            f"{embedding}_corrected", correct_batches(self.embedding(embedding), self._cells(), batch_column)
-        )
+        corrected = correct_batches(_without_rounding_noise(self.embedding(embedding)), self._cells(), batch_column)
+        return self.with_embedding(f"{embedding}_corrected", corrected)
 
     def learn_latent_space(
         self, batch_column: str = "hashtag", n_hidden: int = 128, n_latent: int = 40, seed: int = 0
@@ -160,13 +164,14 @@ class Analysis:
 
     def with_embedding(self, name: str, vectors: DataFrame) -> Self:
         """Keep a table of cell ids and vectors under ``name``."""
-        return replace(self, embeddings={**self.embeddings, name: checkpoint(vectors.toDF("cell_id", "vec"))})
+        stored = checkpoint(vectors.toDF("cell_id", "vec").withColumn("vec", F.col("vec").cast("array<double>")))
+        return replace(self, embeddings={**self.embeddings, name: stored})
 
     def find_neighbors(
         self, n_neighbors: int = 15, n_dims: int = 50, embedding: str = "pca", recall: float = 1.0
     ) -> Self:
         """Link each cell to the others of its ``n_neighbors``; approximately if ``recall`` is below 1."""
-        vectors = self.embedding(embedding).withColumn("vec", F.slice("vec", 1, n_dims))
+        vectors = _without_rounding_noise(self.embedding(embedding)).withColumn("vec", F.slice("vec", 1, n_dims))
         graph = nearest_neighbors(vectors, n_neighbors, recall=recall)
         return replace(self, graph=graph, graph_vectors=vectors, clusters=None, positions=None)
 
@@ -201,9 +206,8 @@ class Analysis:
     def write(self, folder: str) -> None:
         """Store every embedding under its name, and ``neighbor_graph``, ``clusters`` and ``map`` if they exist."""
         graph = self.graph and connectivities(self.graph)
-        results = {**self.embeddings, "neighbor_graph": graph, "clusters": self.clusters, "map": self.positions}
-        finished = {name: table for name, table in results.items() if table is not None}
-        write_tables(folder, **_needs(finished or None, "compute an embedding"))
+        embeddings = _needs(self.embeddings or None, "compute an embedding")
+        write_tables(folder, **embeddings, neighbor_graph=graph, clusters=self.clusters, map=self.positions)
 
     def embedding(self, name: str) -> DataFrame:
         return _needs(self.embeddings.get(name), f"compute the embedding {name!r}")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import from_matrix, to_matrix, with_columns
 from cellweave.functions.geometry import kmeans
@@ -18,7 +19,7 @@ from cellweave.operators.dense import FEWEST_CELLS_PER_TASK, DenseMatrix, square
 from cellweave.operators.labels import attach_label, number_labels
 from cellweave.operators.reduction import Summary, add, tree_reduce
 from cellweave.operators.tiling import sample_vectors
-from cellweave.runtime import checkpoint, task_count
+from cellweave.runtime import checkpoint, lookup, task_count
 
 # The published defaults: softness of the clusters, reward for mixing, and ridge penalty.
 SOFTNESS, DIVERSITY, RIDGE = 0.1, 2.0, 1.0
@@ -37,22 +38,29 @@ def correct_batches(
 ) -> DataFrame:
     """Each vector's ``corrected`` form. Cells with a null or unknown batch form one more batch.
 
+    A vector that occurs in several batches shows no batch effect, so it is neither learnt from nor moved.
     Iteration stops when the mean squared move falls under ``tolerance`` times the total variance.
     """
-    batched, batches = number_labels(attach_label(vectors, cells, batch_column))
-    if len(batches) < 2:
-        return vectors.selectExpr("cell_id", "CAST(vec AS ARRAY<DOUBLE>) AS corrected")
+    as_given = vectors.selectExpr("cell_id", "CAST(vec AS ARRAY<DOUBLE>) AS vec")
+    batched, batches = number_labels(attach_label(as_given, cells, batch_column))
+    in_several = batched.groupBy("vec").agg(F.expr("min(label_no) < max(label_no) AS shared")).where("shared")
+    flagged = batched.join(lookup(in_several), "vec", "left").withColumn("corrected", F.col("vec"))
     tasks = task_count(vectors.sparkSession, vectors.count(), FEWEST_CELLS_PER_TASK, MOST_CELLS_PER_TASK)
-    as_doubles = [f"CAST(vec AS ARRAY<DOUBLE>) AS {name}" for name in ("vec", "corrected")]
-    matrix = DenseMatrix.from_vectors(
-        batched.repartition(tasks, "cell_id").selectExpr("cell_id", "label_no", *as_doubles)
-    )
+    movable = flagged.where("shared IS NULL").select("cell_id", "label_no", "vec", "corrected")
+    matrix = DenseMatrix.from_vectors(movable.repartition(tasks, "cell_id"))
+    if len(batches) < 2 or matrix.n_cells == 0:
+        return as_given.withColumnRenamed("vec", "corrected")
+    unmoved = flagged.where("shared").select("cell_id", "corrected")
+    return _iterate(matrix, len(batches), max_iterations, tolerance).union(unmoved)
+
+
+def _iterate(matrix: DenseMatrix, n_batches: int, max_iterations: int, tolerance: float) -> DataFrame:
     n_cells, origin, scatter = matrix.moments(squares)
 
     n_clusters = max(1, min(MAX_CLUSTERS, n_cells // CELLS_PER_CLUSTER))
     sample = sample_vectors(matrix.rows, n_cells, CELLS_PER_CLUSTER // 2 * n_clusters)
     centers = _unit(kmeans(_unit(sample - origin), n_clusters))
-    clusters = _Clusters(origin, centers, np.zeros((len(batches), len(centers))))
+    clusters = _Clusters(origin, centers, np.zeros((n_batches, len(centers))))
 
     state, pending = matrix.rows, []
     for _ in range(max_iterations):

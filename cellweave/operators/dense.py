@@ -90,6 +90,11 @@ class DenseMatrix:
     def n_tasks(self) -> int:
         return self.rows.rdd.getNumPartitions()
 
+    def rows_for_summary(self, n_values: int) -> DataFrame:
+        """The rows in no more tasks than pay: a task shouldn't send back more values than it reads."""
+        worthwhile = 1 + self.n_cells * self.width // max(n_values, 1)
+        return self.rows.coalesce(worthwhile) if worthwhile < self.n_tasks else self.rows
+
     def with_cell_columns(self, per_cell: DataFrame) -> Self:
         """The same matrix, with further columns for later steps to use."""
         replaced = [name for name in per_cell.columns if name != "cell_id"]
@@ -134,9 +139,7 @@ class DenseMatrix:
             return count, left[1] + gap * (right[0] / count), between
 
         empty = Moments(0, np.zeros(self.width), products(np.zeros((0, self.width))))
-        # A task isn't worth starting if it would send back more values than it reads.
-        worthwhile = 1 + self.n_cells * self.width // max(empty.scatter.size, 1)
-        rows = self.rows.coalesce(worthwhile) if worthwhile < self.n_tasks else self.rows
+        rows = self.rows_for_summary(empty.scatter.size)
         return Moments(*(tree_reduce(rows, summarize, merge, empty.scatter.nbytes + empty.mean.nbytes) or empty))
 
     def to_vectors(self, column: str = "vec") -> DataFrame:

@@ -10,10 +10,9 @@ from cellweave.operators.count_files import CountFiles, as_count
 BARCODE_KEY = ("sample_id", "barcode")
 
 
-def add_up(stored: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum every other column of both tables by ``keys``."""
-    sums = [F.sum(column).alias(column) for column in stored.columns if column not in keys]
-    return stored.unionByName(added).groupBy(*keys).agg(*sums)
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum every other column by ``keys``."""
+    return rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in rows.columns if column not in keys))
 
 
 def latest_counts(files: CountFiles) -> DataFrame:
@@ -32,14 +31,13 @@ def latest_counts(files: CountFiles) -> DataFrame:
     return files.with_values(winners).selectExpr(*BARCODE_KEY, "file_id", "line_no", f"{counts} AS counts", "file_ids")
 
 
-def merge_latest_counts(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """For the keys of both :func:`latest_counts` tables, the later line and the files of both."""
+def keep_later_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of a key's stored and delivered :func:`latest_counts`, the later line and the files of both."""
     return (
-        stored.unionByName(delivered)
-        .groupBy("barcode", "sample_id")
+        rows.groupBy(*keys)
         .agg(
             F.expr("max_by(struct(file_id, line_no, counts), struct(file_id, line_no)) AS last"),
             F.expr("sort_array(array_distinct(flatten(collect_list(file_ids)))) AS file_ids"),
         )
-        .select(*BARCODE_KEY, "last.*", "file_ids")
+        .select(*keys, "last.*", "file_ids")
     )

@@ -88,11 +88,14 @@ def lay_out(
         anchors = foreign.join(state.drop("tile"), "cell_id")
         rows = state.unionByName(anchors.withColumns(dict.fromkeys(["pulls", "weights", "mutual"], F.array())))
         state = checkpoint(apply_by_tile(rows, graph.n_tiles, stretch.move, _STATE_SCHEMA))
-    return state.select("cell_id", "map_x", "map_y")
+    # Repulsion has driven identical cells apart; they all take the place of the first of them.
+    first_copy = "if(distances[0] = 0, least(cell_id, neighbor_ids[0]), cell_id) AS first_copy"
+    places = state.selectExpr("cell_id AS first_copy", "map_x", "map_y")
+    return checkpoint(graph.lists.selectExpr("cell_id", first_copy).join(places, "first_copy").drop("first_copy"))
 
 
 def _start_positions(vectors: DataFrame, seed: int) -> DataFrame:
-    """The first two principal components, with a little noise that parts identical cells."""
+    """The first two principal components, with a little noise so that no two cells start in one place."""
     matrix = DenseMatrix.from_vectors(vectors.select("cell_id", "vec"))
     axes = fit_pca(matrix, 2)
     widest = float(np.sqrt(axes.eigenvalues.max(initial=0.0)))

@@ -6,6 +6,7 @@ converge more slowly, and it stops by the loss, which says little about the weig
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ ERROR_BOUND = 0.05
 # Blocks that stay in the processor's cache between the two products of a pass.
 BLOCK_VALUES = 1 << 18
 
+# Up to this many genes, a gene-by-gene curvature matrix (128 MB) cuts the number of passes.
+MAX_CURVATURE_GENES = 4000
+
 
 def rank_markers(
     expression: Expression,
@@ -76,26 +80,56 @@ def _ranked(matrix: DenseMatrix, weights: np.ndarray) -> DataFrame:
 
 
 def _fit(matrix: DenseMatrix, n_classes: int, c: float) -> np.ndarray:
-    """The weights by gene and class. The last row of the model holds the intercepts at the mean cell."""
-    mean, walk = matrix.moments(squares).mean, matrix.blocks(BLOCK_VALUES)
+    """The weights by gene and class."""
+
+    def close_enough(model: np.ndarray, gradient_length: float) -> bool:
+        return gradient_length <= max(ERROR_BOUND * np.abs(model[:-1]).max(axis=0, initial=0.0).min(), 1e-6)
+
+    objective = _Objective(matrix, matrix.moments(squares).mean, c)
+    curvature_at = objective.curvature_at if matrix.width <= MAX_CURVATURE_GENES else None
+    return minimize(objective.evaluate, np.zeros((matrix.width + 1, n_classes)), close_enough, curvature_at)[:-1]
+
+
+@dataclass(frozen=True)
+class _Objective:
+    """Passes over the cells for a model with a row per gene, and a last row of intercepts at the ``mean`` cell."""
 
-    def evaluate(model: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = model[:-1]
-        intercepts = model[-1] - mean @ weights
+    matrix: DenseMatrix
+    mean: np.ndarray
+    c: float
+
+    def evaluate(self, model: np.ndarray) -> tuple[float, np.ndarray]:
+        """The penalised loss and its gradient."""
+        walk, mean, weights = self.matrix.blocks(BLOCK_VALUES), self.mean, model[:-1]
 
         def summarize(partition: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
             for block, rows in walk(partition):
-                truth = rows["label_no"].to_numpy()[:, None] == np.arange(n_classes)
-                scores = block @ weights + intercepts
-                log_chances = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+                truth = rows["label_no"].to_numpy()[:, None] == np.arange(model.shape[1])
+                log_chances = _log_chances(block, model, mean)
                 errors = np.exp(log_chances) - truth
                 yield -log_chances[truth].sum(), errors.T @ block, errors.sum(axis=0)
 
-        loss, by_gene, by_intercept = (c * part for part in tree_reduce(matrix.rows, summarize, add, model.nbytes))
+        sums = tree_reduce(self.matrix.rows, summarize, add, model.nbytes)
+        loss, by_gene, by_intercept = (self.c * part for part in sums)
         gradient = np.vstack([by_gene.T - np.outer(mean, by_intercept) + weights, by_intercept])
         return loss + inner(weights, weights) / 2, gradient
 
-    def close_enough(model: np.ndarray, gradient_length: float) -> bool:
-        return gradient_length <= max(ERROR_BOUND * np.abs(model[:-1]).max(axis=0, initial=0.0).min(), 1e-6)
+    def curvature_at(self, model: np.ndarray) -> np.ndarray:
+        """The second derivatives averaged over the classes. Cells count by how undecided the model is about them."""
+        walk, mean = self.matrix.blocks(), self.mean
+
+        def summarize(partition: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
+            for block, _ in walk(partition):
+                chances = np.exp(_log_chances(block, model, mean))
+                doubt = (chances * (1 - chances)).sum(axis=1, keepdims=True) / (model.shape[1] - 1)
+                weighted = np.column_stack([block - mean, np.ones(len(block))]) * np.sqrt(doubt + 1e-9)
+                yield (weighted.T @ weighted,)
+
+        size = len(model) ** 2
+        (products,) = tree_reduce(self.matrix.rows_for_summary(size), summarize, add, 8 * size)
+        return self.c * products + np.diag(np.r_[np.ones(len(mean)), 1e-6])
+
 
-    return minimize(evaluate, np.zeros((matrix.width + 1, n_classes)), close_enough)[:-1]
+def _log_chances(block: np.ndarray, model: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    scores = block @ model[:-1] + (model[-1] - mean @ model[:-1])
+    return scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)

@@ -50,13 +50,20 @@ def join_cells(matrix: DataFrame, cells: Measured, *columns: str) -> DataFrame:
 
     If the cells are too many to broadcast, the one shuffle this takes is stored, not repeated.
     """
-    joined = matrix.join(cells.for_join("cell_id", *columns), "cell_id")
-    return joined if cells.broadcastable else stage(joined)
+    side = cells.narrowed(cells.frame.select("cell_id", *columns))
+    joined = matrix.join(side.for_join(), "cell_id")
+    return joined if side.broadcastable else stage(joined)
 
 
-def filter_cells(matrix: DataFrame, min_genes: int, max_genes: int | None = None) -> tuple[DataFrame, Measured]:
-    """The entries of the cells whose number of rows lies within the bounds, and those cells' margins."""
-    cells = measure(cell_margins(matrix).where(has_genes(min_genes, max_genes)))
+def filter_cells(
+    matrix: DataFrame, min_genes: int, max_genes: int | None = None, max_cells: int | None = None
+) -> tuple[DataFrame, Measured]:
+    """The entries of the cells whose number of rows lies within the bounds, and those cells' margins.
+
+    With ``max_cells``, only that many first cells are tested.
+    """
+    margins = cell_margins(matrix) if max_cells is None else first_cells(cell_margins(matrix), max_cells)
+    cells = measure(margins.where(has_genes(min_genes, max_genes)))
     return join_cells(matrix, cells), cells
 
 

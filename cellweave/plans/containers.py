@@ -58,14 +58,16 @@ def read_matrix_with_filter(
     min_genes: int = 200,
     max_genes: int | None = 6000,
     total_above: int = 1,
+    max_cells: int | None = None,
     transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Store the matrix without cells of too few or too many entries, and without nearly unseen genes.
 
-    Stored zeros count as entries here. ``transform`` may change the kept cells' rows before the genes
-    are judged, for example with ``mapInPandas``. Returns the kept genes in their new column order.
+    Stored zeros count as entries here. ``max_cells`` limits a trial to the first cells. ``transform`` may
+    change the kept cells' rows before the genes are judged, for example with ``mapInPandas``. Returns the
+    kept genes in their new column order.
     """
-    entries, _ = matrix.filter_cells(read_table(spark, source, "gene_counts"), min_genes, max_genes)
+    entries, _ = matrix.filter_cells(read_table(spark, source, "gene_counts"), min_genes, max_genes, max_cells)
     entries, genes = matrix.filter_genes(transform(entries) if transform else entries, F.col("total") > total_above)
     columns = with_position(genes.frame, [], ["gene_id"]).selectExpr(
         "gene_id", "int(position) AS column_no", "n_cells AS entries", "total"
@@ -97,7 +99,7 @@ def select_cells(
     condition: Column | str | None = IS_CONTROL,
 ) -> DataFrame:
     """Store the sub-container of some samples' cells that satisfy a SQL condition. ``None`` means all."""
-    data = Container.open(spark, source)
+    data = Container.open(spark, source, need_genes=False)
     cells = data.cells if samples is None else data.cells.where(F.col("sample_id").isin(*samples))
     chosen = data.with_cells(cells if condition is None else cells.where(condition))
     folder = output_folder(spark, output)
@@ -151,7 +153,7 @@ def subsample_targets_by_fraction(
 
 def split_cells(spark: SparkSession, source: str, output: str | None = None, n_splits: int = 8) -> DataFrame:
     """Split a container into consecutive, equally large pieces, each of which ``Container.open_piece`` opens."""
-    pieces = reshaping.split(Container.open(spark, source), n_splits)
+    pieces = reshaping.split(Container.open(spark, source, need_genes=False), n_splits)
     entries = pieces.matrix.groupBy("cell_id").agg(F.count("*").alias("entries"))
     report = (
         pieces.cells.select("cell_id", "row_no", "split_no").join(entries, "cell_id", "left").fillna(0, ["entries"])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.runtime import measure, run_together
+from cellweave.sources.folders import exists
 from cellweave.sources.sinks import write_tables
 from cellweave.sources.tables import read_table, table_path
 
@@ -17,20 +18,20 @@ class Container:
 
     matrix: DataFrame
     cells: DataFrame
-    genes: DataFrame
+    genes: DataFrame | None
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Self:
-        """Open a stored container. Only the schemas are read until a job needs rows."""
-        return cls(*(read_table(spark, folder, name) for name in ("gene_counts", "cells", "genes")))
+    def open(cls, spark: SparkSession, folder: str, need_genes: bool = True) -> Self:
+        """Open a stored container, reading only its schemas. Jobs that just pass the genes on can do without them."""
+        has_genes = need_genes or exists(spark, table_path(folder, "genes"))
+        matrix, cells = read_table(spark, folder, "gene_counts"), read_table(spark, folder, "cells")
+        return cls(matrix, cells, read_table(spark, folder, "genes") if has_genes else None)
 
     @classmethod
     def open_piece(cls, spark: SparkSession, folder: str, split_no: int) -> Self:
         """Open one of the containers stored by :meth:`write_pieces`, reading no file of the others."""
-        whole = cls.open(spark, folder)
-        matrix, cells = (
-            rows.where(F.col("split_no") == split_no).drop("split_no") for rows in (whole.matrix, whole.cells)
-        )
+        whole, in_piece = cls.open(spark, folder, need_genes=False), F.col("split_no") == split_no
+        matrix, cells = (rows.where(in_piece).drop("split_no") for rows in (whole.matrix, whole.cells))
         return cls(matrix, cells, whole.genes)
 
     def write(self, folder: str, **side_tables: DataFrame) -> None:
@@ -43,7 +44,7 @@ class Container:
             self.matrix.sparkSession,
             lambda: self.matrix.write.partitionBy("split_no").parquet(table_path(folder, "gene_counts")),
             lambda: self.cells.write.partitionBy("split_no").parquet(table_path(folder, "cells")),
-            lambda: self.genes.write.parquet(table_path(folder, "genes")),
+            lambda: write_tables(folder, genes=self.genes),
         )
 
     def with_cells(self, cells: DataFrame) -> Self:

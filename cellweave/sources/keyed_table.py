@@ -2,14 +2,14 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellweave.runtime import stage
+from cellweave.runtime import checkpoint, stage
 from cellweave.sources.folders import exists, list_names
 
 MOST_PRUNING_VALUES = 200
@@ -79,6 +79,15 @@ class KeyedTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/{version:010d}-{kind}-{uuid.uuid4().hex}")
 
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, Sequence[str]], DataFrame], version: int | None = None
+    ) -> None:
+        """Upsert ``rows``, unique in the keys, after ``combine`` has folded them with the stored rows of those keys."""
+        if self._live_versions():
+            rows = checkpoint(rows)
+            rows = combine(self.read(among=rows.select(*self.keys)).unionByName(rows), self.keys)
+        self.upsert(rows, version)
+
     def _versions(self) -> Iterator[_Version]:
         """The complete versions, newest first."""
         for name in reversed(list_names(self.spark, self.folder)):

@@ -17,10 +17,11 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output).rstrip("/") if output else new_folder(spark, "output")
 
 
-def write_tables(folder: str, **tables: DataFrame) -> None:
-    """Write each table to ``<folder>/<name>.parquet``, so that the folder can be another job's source."""
-    spark = next(iter(tables.values())).sparkSession
-    run_together(spark, *(partial(table.write.parquet, table_path(folder, name)) for name, table in tables.items()))
+def write_tables(folder: str, **tables: DataFrame | None) -> None:
+    """Write each given table to ``<folder>/<name>.parquet``, so that the folder can be another job's source."""
+    given = [(table, table_path(folder, name)) for name, table in tables.items() if table is not None]
+    if given:
+        run_together(given[0][0].sparkSession, *(partial(table.write.parquet, path) for table, path in given))
 
 
 def in_sorted_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from cellweave.operators.count_files import CountFiles
 from cellweave.operators.counting import COUNT_KEY, molecule_counts
-from cellweave.operators.incremental import BARCODE_KEY, add_up, latest_counts, merge_latest_counts
-from cellweave.runtime import checkpoint
+from cellweave.operators.incremental import BARCODE_KEY, add_up, keep_later_counts, latest_counts
 from cellweave.sources.keyed_table import KeyedTable
 from cellweave.sources.sinks import COUNTS_SCHEMA
 
@@ -32,8 +31,7 @@ class MoleculeStore:
     def _catch_up(self) -> None:
         version = self.molecules.last_version()
         if self.counts.last_version() < version:
-            added = checkpoint(molecule_counts(self.molecules.changes(version)))
-            self.counts.upsert(add_up(self.counts.read(among=added.select(*COUNT_KEY)), added, COUNT_KEY), version)
+            self.counts.merge(molecule_counts(self.molecules.changes(version)), add_up, version)
 
 
 class ReplicateStore:
@@ -48,8 +46,7 @@ class ReplicateStore:
 
     def load(self, files: CountFiles) -> None:
         """Upsert count files, in any order. A later line replaces all earlier counts of its barcode."""
-        delivered = checkpoint(latest_counts(files))
-        self.table.upsert(merge_latest_counts(self.table.read(among=delivered.select(*BARCODE_KEY)), delivered))
+        self.table.merge(latest_counts(files), keep_later_counts)
 
     def summary(self) -> DataFrame:
         """Per barcode, the line that counts, the extent of its counts, and the number of files that had it."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.operators.incremental import add_up
-from cellweave.runtime import checkpoint, stage
+from cellweave.runtime import stage
 from cellweave.sources.keyed_table import KeyedTable
 
 DAY_KEY = ("sample_id", "run_day")
@@ -51,6 +51,5 @@ class DailyYield:
             F.expr(f"count_if(old_grade < {grade} AND grade >= {grade}) AS {name}")
             for name, grade in COUNTED_FROM_GRADE.items()
         ]
-        added = checkpoint(reads.groupBy(*DAY_KEY).agg(F.sum("records").alias("records"), *risen))
-        self.days.upsert(add_up(self.days.read(among=added.select(*DAY_KEY)), added, DAY_KEY), batch_no)
+        self.days.merge(reads.groupBy(*DAY_KEY).agg(F.sum("records").alias("records"), *risen), add_up, batch_no)
         self.reads.upsert(reads.where("grade > old_grade").drop("records", "old_grade"), batch_no)

@@ -83,9 +83,10 @@ def test_copies_ties_and_outliers_through_the_paths_for_large_tables(shuffling_s
 
     labels = communities.find_clusters(graph).toPandas().sort_values("cell_id").cluster.to_numpy()
     brute_force.assert_good_clusters(points, labels, 9)
-    positions = lay_out(graph, vectors).toPandas()[["map_x", "map_y"]]
-    assert len(positions) == len(points) and np.isfinite(positions).all(axis=None)
-    assert len(positions.drop_duplicates()) >= len(np.unique(points, axis=0))
+    positions = lay_out(graph, vectors).toPandas().sort_values("cell_id")[["map_x", "map_y"]].to_numpy()
+    assert len(positions) == len(points) and np.isfinite(positions).all()
+    distinct = [len(np.unique(table, axis=0)) for table in (points, positions, np.hstack([points, positions]))]
+    assert len(set(distinct)) == 1, "cells share a place exactly if they share a vector"
 
 
 @pytest.mark.parametrize("n_cells", [1, 3])
@@ -160,6 +161,17 @@ def test_a_single_batch_is_left_as_it_is(spark):
         correct_batches(made_up.vector_table(spark, points), cells, "hashtag")
 
 
+def test_a_known_shift_is_removed_and_copies_across_batches_stay_together(spark):
+    draw, pools = np.random.default_rng(7), np.arange(900) % 2
+    clean = 8 * np.eye(6)[draw.integers(3, size=900)] + draw.normal(size=(900, 6))
+    points = clean + np.outer(2 * pools - 1, [0, 0, 0, 1, 1, 1])
+    points[:300] = clean[0]
+    cells = spark.range(900).selectExpr("id AS cell_id", "id % 2 AS pool")
+    corrected = brute_force.vectors(correct_batches(made_up.vector_table(spark, points), cells, "pool"), "corrected")[1]
+    assert_array_equal(corrected[:300], points[:300])
+    assert np.mean((corrected - clean)[300:] ** 2) < 0.1 * np.mean((points - clean)[300:] ** 2)
+
+
 def test_exact_and_approximate_neighbours(result, embedding):
     ids, points = embedding
     _assert_exact(result("nearest_cells_exact"), ids, points[:, :30], 9)

@@ -1,6 +1,7 @@
 """The jobs from raw counts to results, and the models behind them."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,11 +10,12 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from cellweave.analysis import Analysis, MissingStageError
 from cellweave.functions import count_autoencoder
+from cellweave.functions.minimize import minimize
 from cellweave.operators.markers import rank_contrast
 from cellweave.plans import workflows
 from cellweave.plans.quality_sql import QC_FILTER_CELLS_FIRST_SQL
 from cellweave.sources.container import Container
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.compare import run_sql
 
 
@@ -125,6 +127,21 @@ def test_the_largest_cluster_has_the_markers_of_a_cell_type(result):
     assert shared.max() >= 40
 
 
+def test_markers_converge_quickly_when_a_third_of_the_cells_are_copies(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    classes = draw.integers(3, size=1500)
+    x = draw.poisson(draw.gamma(1, 1, (3, 60))[classes])
+    x[::3] = x[0]
+    counts = [(int(cell), int(gene), int(umis)) for (cell, gene), umis in np.ndenumerate(x) if umis]
+    labels = spark.createDataFrame(list(enumerate(classes.tolist())), "cell_id bigint, kind int")
+    monkeypatch.setattr("cellweave.operators.markers.minimize", partial(minimize, max_evaluations=100))
+    found = (
+        Analysis(spark.createDataFrame(made_up.table("gene_counts", counts)), labels).normalize(None).markers("kind")
+    )
+    ideal = brute_force.logistic_weights(x, classes, 3)
+    assert_allclose(found.toPandas().pivot(index="kind", columns="gene_id").score, ideal, atol=0.02 * ideal.max())
+
+
 def test_markers_refuse_missing_labels_and_groups(spark, messy):
     analysis = Analysis.of(Container.open(spark, messy)).normalize()
     with pytest.raises(ValueError, match="lacks the columns"):
