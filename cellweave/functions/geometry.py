@@ -28,7 +28,8 @@ def kmeans(sample: np.ndarray, n_centers: int, iterations: int = 8) -> np.ndarra
     centers = np.unique(sample[:n_centers], axis=0)
     for _ in range(iterations):
         _, members, sizes = np.unique(nearest_center(sample, centers), return_inverse=True, return_counts=True)
-        centers = np.column_stack([np.bincount(members, values) for values in sample.T]) / sizes[:, None]
+        centers = np.zeros((len(sizes), sample.shape[1]))
+        np.add.at(centers, members, sample / sizes[members, None])
     return centers
 
 

@@ -84,7 +84,7 @@ def pool_fragments(clusters: DataFrame, vectors: DataFrame, max_clusters: int, n
             .groupBy(F.col("cluster").alias("cell_id"))
             .agg(F.expr("sort_array(collect_list(struct(dim, value))).value AS vec"))
         )
-        pools = find_clusters(nearest_neighbors(centres, n_neighbors), connected=False)
+        pools = find_clusters(nearest_neighbors(stage(centres), n_neighbors), connected=False)
         pooled = clusters.join(pools.selectExpr("cell_id AS cluster", "cluster AS pool"), "cluster")
         clusters = stage(pooled.selectExpr("cell_id", "pool AS cluster"))
     return clusters

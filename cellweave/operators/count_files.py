@@ -105,17 +105,22 @@ class CountFiles:
 
         ``columns`` has ``dataset, feature, column_no``. Names are matched once per file, not per line.
         """
+        present = (
+            self.header_entries()
+            .join(columns, ["dataset", "feature"])
+            .groupBy("file_id")
+            .agg(F.expr("sort_array(collect_list(struct(column_no, place))) AS present"))
+        )
         places = (
             self.headers.frame.select("file_id", "dataset")
-            .join(columns, "dataset")
-            .join(self.header_entries(), ["file_id", "feature"], "left")
-            .groupBy("file_id")
-            .agg(F.expr("sort_array(collect_list(struct(column_no, place))).place AS places"))
+            .join(columns.groupBy("dataset").agg(F.count("*").alias("width")), "dataset", "left")
+            .join(present, "file_id", "left")
+            .select("file_id", _all_places("present", "coalesce(width, 0)").alias("places"))
         )
-        counts = f"transform(coalesce(places, array()), place -> {as_count('texts[place]')})"
+        counts = f"transform(places, place -> {as_count('texts[place]')})"
         # Splitting before the join keeps the optimiser from moving the split into the lambda.
         placed = lines.withColumn("texts", _values()).join(lookup(places), "file_id", "left")
-        return placed.withColumn("counts", F.expr(f"if(texts IS NULL, NULL, {counts})")).drop("texts", "places")
+        return placed.withColumn("counts", F.expr(counts)).drop("texts", "places")
 
     def dataset_features(self) -> DataFrame:
         """Each dataset's features, numbered in order of first appearance, with the files that name them."""
@@ -139,6 +144,17 @@ def feature_value(feature: str) -> Column:
     return F.when(text != "", text.cast("bigint"))
 
 
+def _all_places(present: str, width: str) -> Column:
+    """Spread sorted pairs of ``column_no, place`` over ``width`` columns, with null in those that have no pair."""
+
+    def gap(after: str, before: str) -> str:
+        return f"array_repeat(int(NULL), int({before} - coalesce({after}, -1) - 1))"
+
+    up_to_pair = f"array_append({gap(f'get({present}, i - 1).column_no', 'pair.column_no')}, pair.place)"
+    paired = f"coalesce(flatten(transform({present}, (pair, i) -> {up_to_pair})), array())"
+    return F.expr(f"concat({paired}, {gap(f'array_max({present}.column_no)', width)})")
+
+
 def _values() -> Column:
     """The fields of ``line`` after the first."""
     return F.expr("slice(split(line, ','), 2, octet_length(line))")

@@ -113,12 +113,8 @@ def load_report(entries: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in ("entries", *statuses, "total")),
         F.expr("count_if(loaded > 0) AS n_cells"),
     )
-    # A bitmap holds 32,768 ids in 4 kB, so a sample's genes take a few rows instead of one each.
-    bitmaps = entries.where("status = 'loaded'").groupBy("sample_id", F.bitmap_bucket_number("gene_id"))
-    genes = (
-        bitmaps.agg(F.expr("bitmap_count(bitmap_construct_agg(bitmap_bit_position(gene_id))) AS n_genes"))
-        .groupBy("sample_id")
-        .agg(F.sum("n_genes").alias("n_genes"))
-    )
+    # The genome bounds this set, and it crosses the shuffle as one row instead of one per gene.
+    loaded = entries.where("status = 'loaded'")
+    genes = loaded.groupBy("sample_id").agg(F.expr("bigint(size(collect_set(gene_id))) AS n_genes"))
     report = per_sample.join(genes, "sample_id", "left").fillna(0, ["n_genes"])
     return report.select("sample_id", "entries", *statuses, "n_cells", "n_genes", "total")

@@ -21,7 +21,7 @@ from cellweave.operators.skew import Lanes
 from cellweave.operators.tiling import Tiling, apply_by_tile, sampled, tile_size
 from cellweave.runtime import checkpoint, checkpoint_with, lookup, measure
 
-# A share of true neighbours at which maps and clusters look the same as with all of them.
+# The share of true neighbours that jobs ask for when they don't need all of them.
 GOOD_RECALL = 0.95
 
 # The most visitors that one task compares with a tile; a busier tile is copied to several lanes.

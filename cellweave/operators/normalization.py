@@ -95,11 +95,15 @@ def filter_and_normalize(
     counts = positive(matrix).select("cell_id", "gene_id", "umis")
     cells = measure(cell_margins(counts).where(has_genes(min_genes, max_genes)))
     counts = join_cells(counts, cells, "total")
-    genes = measure(gene_margins(counts).where(F.col("n_cells") >= min_cells).select("gene_id"))
-    # A dropped gene has fewer than min_cells entries, so the corrections to the totals stay small
+    margins, is_rare = measure(gene_margins(counts).drop("total")), F.col("n_cells") < min_cells
+    genes = measure(margins.frame.where(~is_rare).select("gene_id"))
+    if genes.n_rows == margins.n_rows:
+        return Expression(_normalized(counts, "total", target_sum), cells, genes)
+    # A rare gene has fewer than min_cells entries, so the corrections to the totals stay small
     # however many cells there are, and the matrix needs no second join with the cell table.
-    lost = counts.join(genes.for_join(), "gene_id", "anti").groupBy("cell_id").agg(F.sum("umis").alias("lost"))
-    kept = counts.join(genes.for_join(), "gene_id", "semi").join(lookup(lost), "cell_id", "left")
+    rare = margins.narrowed(margins.frame.where(is_rare)).for_join("gene_id")
+    lost = counts.join(rare, "gene_id", "semi").groupBy("cell_id").agg(F.sum("umis").alias("lost"))
+    kept = counts.join(rare, "gene_id", "anti").join(lookup(lost), "cell_id", "left")
     return Expression(_normalized(kept, "total - coalesce(lost, 0)", target_sum), cells, genes)
 
 

@@ -1,6 +1,7 @@
 """Quality metrics of cells and genes, outlier fences per group, and the filter built on them."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from cellweave.functions.genomics import GENE_CLASS_PREFIXES, in_gene_class
 from cellweave.functions.numeric import percent
 from cellweave.operators.matrix import gene_margins, has_genes, kept_margins, positive
 from cellweave.operators.ranking import exact_quantiles
-from cellweave.runtime import Measured, checkpoint, lookup, measure
+from cellweave.runtime import Measured, checkpoint, lookup, measure, run_together
 from cellweave.sources.container import Container
 
 METRICS = ("n_genes", "total", "pct_mt", "pct_ribo")
@@ -49,7 +50,6 @@ class QcVerdicts:
 
     cells: DataFrame
     steps: list[str]
-    kept_genes: Measured | None
 
     @property
     def passing(self) -> DataFrame:
@@ -105,12 +105,12 @@ def gene_metrics(data: Container) -> DataFrame:
     )
 
 
-def melt_metrics(cells: DataFrame, keys: list[str], metrics: tuple[str, ...] | list[str] = METRICS) -> DataFrame:
+def melt_metrics(cells: DataFrame, keys: list[str], metrics: Sequence[str] = METRICS) -> DataFrame:
     """One row of ``metric, value`` per cell and metric, for the cells whose ``keys`` aren't null."""
     return cells.dropna(subset=keys).unpivot(keys, list(metrics), "metric", "value")
 
 
-def outlier_fences(cells: DataFrame, group_by: str, metrics: tuple[str, ...] | list[str] = METRICS) -> DataFrame:
+def outlier_fences(cells: DataFrame, group_by: str, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Per group and metric, the exact quartiles and the fences 1.5 interquartile ranges beyond them."""
     melted = melt_metrics(cells, [group_by], metrics)
     return _with_fences(exact_quantiles(melted, [group_by, "metric"], "value", {"q1": 0.25, "q3": 0.75}))
@@ -136,12 +136,19 @@ def _with_fences(quartiles: DataFrame) -> DataFrame:
 
 def judge_cells(data: Container, rules: QcRules, fences: DataFrame | None = None) -> QcVerdicts:
     """Give every cell its verdict. ``fences`` from an earlier run or a sketch may replace the exact ones."""
-    cells, kept_genes = cell_metrics(data, rules.organism), None
-    if rules.genes_first:
-        kept_genes = supported_genes(data.matrix, data.cells, rules.min_cells)
-        cells = _with_kept_margins(cells, data.matrix, kept_genes)
-    cells = checkpoint(cells)
+    return _verdicts(_measured_cells(data, rules)[0], rules, fences)
 
+
+def _measured_cells(data: Container, rules: QcRules) -> tuple[DataFrame, Measured | None]:
+    """The cells with all that the rules test, and the kept genes if they are decided first."""
+    cells = cell_metrics(data, rules.organism)
+    if not rules.genes_first:
+        return checkpoint(cells), None
+    genes = supported_genes(data.matrix, data.cells, rules.min_cells)
+    return checkpoint(_with_kept_margins(cells, data.matrix, genes)), genes
+
+
+def _verdicts(cells: DataFrame, rules: QcRules, fences: DataFrame | None) -> QcVerdicts:
     judged = cells
     if rules.fenced_metrics:
         if fences is None:
@@ -156,7 +163,7 @@ def judge_cells(data: Container, rules: QcRules, fences: DataFrame | None = None
         judged = cells.join(lookup(side_by_side), rules.group_by, "left")
     failures = _failures(rules, cells.columns)
     verdict = F.coalesce(*(F.when(fails, step) for step, fails in failures.items()), F.lit(KEPT))
-    return QcVerdicts(judged.select(*cells.columns, verdict.alias("verdict")), list(failures), kept_genes)
+    return QcVerdicts(judged.select(*cells.columns, verdict.alias("verdict")), list(failures))
 
 
 def _failures(rules: QcRules, cell_columns: list[str]) -> dict[str, Column]:
@@ -199,13 +206,19 @@ def filter_container(data: Container, rules: QcRules, fences: DataFrame | None =
 
     Its cells carry their unfiltered metrics, and ``kept_genes`` and ``kept_total`` over the kept genes.
     """
-    verdicts = judge_cells(data, rules, fences)
-    cells, genes = verdicts.passing, verdicts.kept_genes
+    cells, genes = _measured_cells(data, rules)
     if genes is None:
-        deep_enough = verdicts.cells.where(has_genes(rules.min_genes, rules.max_genes))
-        genes = supported_genes(data.matrix, deep_enough, rules.min_cells)
-        cells = _with_kept_margins(cells, data.matrix, genes)
-    return Container(positive(data.matrix), cells, data.genes).with_cells(cells).with_genes(genes.frame), verdicts
+        deep_enough = cells.where(has_genes(rules.min_genes, rules.max_genes))
+        verdicts, genes = run_together(
+            cells.sparkSession,
+            lambda: _verdicts(cells, rules, fences),
+            lambda: supported_genes(data.matrix, deep_enough, rules.min_cells),
+        )
+        passing = _with_kept_margins(verdicts.passing, data.matrix, genes)
+    else:
+        verdicts = _verdicts(cells, rules, fences)
+        passing = verdicts.passing
+    return replace(data, matrix=positive(data.matrix)).with_cells(passing).with_genes(genes.frame), verdicts
 
 
 def funnel(verdicts: QcVerdicts) -> DataFrame:

@@ -10,8 +10,13 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Count tables compress tenfold and more, so even small files are worth splitting.
+    # Streaming state has a row per cell, which belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Count tables compress tenfold and more, so even small files and shuffles are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording a call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs cycle through more generated classes than the default cache holds.

@@ -1,0 +1,4 @@
+import os
+
+# Tests run jobs side by side, and several threaded eigensolvers at once only get in each other's way.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

@@ -59,9 +59,9 @@ def numbered(file_id, labels, lines):
     return [(file_id, line_no, *labels, line) for line_no, line in enumerate(lines)]
 
 
-def messy_tables():
-    chance = random.Random(7)
-    tables = {**_genome(chance), "sam_lines": _sam_lines(), "count_csv": _count_csv(), **_container(chance)}
+def messy_tables(seed=7):
+    chance = random.Random(seed)
+    tables = {**_genome(chance), "sam_lines": _sam_lines(), "count_csv": _count_csv(), **_container(chance, seed)}
     for rows in tables.values():
         chance.shuffle(rows)
     return tables
@@ -170,8 +170,8 @@ def _count_csv():
     ]
 
 
-def _container(chance):
-    draw = np.random.default_rng(7)
+def _container(chance, seed):
+    draw = np.random.default_rng(seed)
     odd_symbols = ["MT-A", "MT-B", " MT-C", "MT–D", "mt-e", "RPLQ1", "RPSQ1", "Rps2", "KOQ1", "KOQ1", "KOQ2", "Twin"]
     genes = [(7 * place - 7, symbol) for place, symbol in enumerate(odd_symbols + [f"G{n}" for n in range(791)])]
     calls = ["singlet"] * 12 + ["doublet", "unknown", "Singlet", "singlet ", None]

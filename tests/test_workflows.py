@@ -55,6 +55,12 @@ def test_from_counts_to_clusters_and_a_map(result, expected, outputs):
     assert written == {"pca", "neighbor_graph", "clusters", "map"}
 
 
+def test_two_cells_leave_no_genes_but_still_get_a_cluster_and_a_place(spark, tmp_path):
+    counts = [(cell, gene, 1 + cell * gene % 3, "s") for cell in (1, 2) for gene in range(500)]
+    found = workflows.cluster_and_map_cells(spark, made_up.write(tmp_path, gene_counts=counts)).toPandas()
+    assert sorted(found.cell_id) == [1, 2] and np.isfinite(found).all(axis=None)
+
+
 def test_passing_cells_are_clustered_on_their_residuals(result, medium, outputs, local):
     found, folder = result("cluster_qc_passed_cells"), outputs / "cluster_qc_passed_cells"
     passing, counts = (
