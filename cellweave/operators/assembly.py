@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.genomics import cell_name
-from cellweave.operators.count_files import HAS_POSITIVE_VALUE, CountFiles, feature_value
+from cellweave.operators.count_files import HAS_POSITIVE_VALUE, CountFiles
 from cellweave.runtime import checkpoint, lookup
 
 CELL_KEY = ["sample_id", "cell_name"]
@@ -73,8 +73,7 @@ def top_features(totals: DataFrame, n_features: int) -> DataFrame:
 
 def with_feature_columns(files: CountFiles, cells: DataFrame, features: Mapping[str, str]) -> DataFrame:
     """A row per cell and kept line, with a column for each entry ``column name -> feature``."""
-    values = [feature_value(feature).alias(column) for column, feature in features.items()]
-    picked = files.with_values(kept_lines(files)).select(*CELL_KEY, "file_id", "line_no", *values)
+    picked = files.chosen_counts(kept_lines(files), features).drop("line", "alone")
     return cells.join(picked, CELL_KEY, "left")
 
 

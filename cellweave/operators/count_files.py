@@ -5,6 +5,7 @@ count per feature. Files have tens of thousands of columns and differ in them, s
 become a Spark schema: a line stays one compact string until its values are needed.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -100,6 +101,13 @@ class CountFiles:
             .select(*kept, F.expr("features[place] AS feature"), F.expr(f"{as_count('text')} AS molecules"))
         )
 
+    def chosen_counts(self, lines: DataFrame, features: Mapping[str, str]) -> DataFrame:
+        """Add a line's value for each entry ``column name -> feature``; null if it is missing or absent."""
+        places = F.array(*(F.array_position("features", feature).cast("int") - 1 for feature in features.values()))
+        per_file = lookup(self.headers.frame.select("file_id", places.alias("places")))
+        counts = [F.expr(as_count(f"get(texts, places[{n}])")).alias(column) for n, column in enumerate(features)]
+        return lines.withColumn("texts", _values()).join(per_file, "file_id").select(*lines.columns, *counts)
+
     def aligned_counts(self, lines: DataFrame, columns: DataFrame) -> DataFrame:
         """Add ``counts``: a line's values for its dataset's ``columns``, null where missing.
 
@@ -138,12 +146,6 @@ class CountFiles:
         )
 
 
-def feature_value(feature: str) -> Column:
-    """A line's count of one feature, after :meth:`CountFiles.with_values`; null if missing or absent."""
-    text = F.get("texts", F.array_position("features", feature).cast("int") - 1)
-    return F.when(text != "", text.cast("bigint"))
-
-
 def _all_places(present: str, width: str) -> Column:
     """Spread sorted pairs of ``column_no, place`` over ``width`` columns, with null in those that have no pair."""
 

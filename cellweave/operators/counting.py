@@ -54,9 +54,17 @@ def record_index(records: DataFrame) -> DataFrame:
 def assign(records: DataFrame, bins: FeatureBins, keep: Sequence[str]) -> DataFrame:
     """The annotation intervals that records are assigned to, with the placement and the ``keep`` columns.
 
-    The result is a set that may hold repeats. Most records are one short match, and two lookups
-    settle them without a shuffle. For the others, an exon under any block rules out the elements
-    under all blocks; they are made distinct first, so a window holds the few intervals of one read.
+    The result is to be read as a set: a row may stand in it any number of times.
+    """
+    return DataFrame.union(*_assign_by_shape(records, bins, keep))
+
+
+def _assign_by_shape(records: DataFrame, bins: FeatureBins, keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The assignments of the records that are one short match, and those of all others.
+
+    Two lookups settle a short match without a shuffle. For the others, an exon under any block rules
+    out the elements under all blocks; they are made distinct first, so a window holds the few
+    intervals of one read.
     """
     record = [*PLACEMENT, *keep]
     mapped = records.dropna(subset=list(PLACEMENT)).select(*record, plain_match_length("cigar").alias("length"))
@@ -76,7 +84,7 @@ def assign(records: DataFrame, bins: FeatureBins, keep: Sequence[str]) -> DataFr
     )
     in_gene = F.bool_or(F.expr("kind = 'gene'")).over(Window.partitionBy(*record))
     others = _block_hits(blocks, bins, record).withColumn("in_gene", in_gene).where("kind = 'gene' OR NOT in_gene")
-    return _block_hits(short, bins, record).union(others.drop("in_gene"))
+    return _block_hits(short, bins, record), others.drop("in_gene")
 
 
 def _block_hits(blocks: DataFrame, bins: FeatureBins, record: Sequence[str]) -> DataFrame:
@@ -106,7 +114,9 @@ def _block_hits(blocks: DataFrame, bins: FeatureBins, record: Sequence[str]) ->
 def _assign_counted(records: DataFrame, bins: FeatureBins, key: str, outcome: Sequence[str]) -> DataFrame:
     """Each distinct ``outcome`` of each ``key`` and placement once, with the number of ``records`` behind it."""
     folded = records.groupBy(*PLACEMENT, key).agg(F.count("*").alias("records"))
-    return assign(folded, bins, [key, "records"]).select(*folded.columns, *outcome).distinct()
+    # Before the union, each part is still partitioned by record, so its repeats go without a shuffle.
+    parts = _assign_by_shape(folded, bins, [key, "records"])
+    return DataFrame.union(*(part.select(*folded.columns, *outcome).distinct() for part in parts))
 
 
 def read_features(records: DataFrame, bins: FeatureBins) -> DataFrame:

@@ -29,6 +29,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         runtime.shared_folder(cluster)
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    assert Path(runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=context))).is_dir()
+
+
 @pytest.mark.parametrize("text_length, join", [(1, "BroadcastHashJoin"), (5000, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_by_its_true_size(spark, text_length, join):
     session = spark.newSession()
