@@ -44,6 +44,21 @@ def test_a_transformation_is_applied_before_genes_are_judged(spark, tmp_path):
     assert rows(stored(spark, tmp_path, "gene_counts")) == [(1, 1, 2, "s")]
 
 
+def test_a_trial_read_limits_the_cells_before_it_filters_them(spark, tmp_path):
+    counts = [(1, 1, 5, "s")] + [(cell, gene, cell, "s") for cell in (2, 3) for gene in (1, 2)]
+    genes = containers.read_matrix_with_filter(
+        spark, made_up.write(tmp_path, gene_counts=counts), min_genes=2, max_cells=2
+    )
+    assert rows(genes, "gene_id", "entries", "total") == [(1, 1, 2), (2, 1, 2)]
+
+
+def test_cells_can_be_selected_and_split_without_a_gene_table(spark, tmp_path):
+    source = made_up.write(tmp_path / "in", gene_counts=[(1, 1, 5, "s")], cells=[(1, "s-A", "s"), (2, "t-A", "t")])
+    assert rows(containers.select_cells(spark, source, samples=["s"], condition=None), "cell_id", "total") == [(1, 5)]
+    assert rows(containers.split_cells(spark, source, tmp_path)) == [(1, 0, 0, 1), (2, 1, 1, 0)]
+    assert Container.open_piece(spark, tmp_path, 1).genes is None
+
+
 def test_filtering_genes_again_drops_nothing(spark, messy, tmp_path):
     first = containers.filter_genes_by_total(spark, messy, tmp_path).where("kept_genes > 0")
     second = containers.filter_genes_by_total(spark, tmp_path)

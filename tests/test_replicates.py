@@ -7,6 +7,7 @@ import pytest
 
 from cellweave.operators.count_files import CountFiles
 from cellweave.plans import replicates, replicates_sql
+from cellweave.plans.alignments import extract_te_names
 from cellweave.sources.stores import ReplicateStore, quarantine_table
 from cellweave.sources.text import read_indexed_csv
 from tests import made_up
@@ -73,6 +74,15 @@ def test_any_features_can_be_put_beside_the_cells(spark, messy):
     assert rows(found, "file_id", "beta", "none") == [(5, 0, None), (2**33, None, None)]
 
 
+def test_a_stored_name_list_is_used_in_place_of_the_repeat_annotation(spark, messy, tmp_path):
+    source = made_up.write(
+        tmp_path, count_csv=made_up.numbered(1, ["d", "s"], ["barcodes,ValkA,G1"]), genes=[(1, "G1")]
+    )
+    extract_te_names(spark, messy, source)
+    marked = replicates.mark_te_features(spark, source)
+    assert rows(marked, "feature", "is_te", "is_gene") == [("G1", False, True), ("ValkA", True, False)]
+
+
 def test_the_store_takes_files_twice_and_out_of_order(spark, messy, tmp_path):
     store, text = ReplicateStore(spark, f"{tmp_path}/replicate_counts"), stored(spark, messy, "count_csv")
     for delivery in ("file_id > 9", "file_id <= 9", "file_id = 5"):

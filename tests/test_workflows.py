@@ -185,6 +185,14 @@ def test_regressions_apply_one_after_the_other(spark, messy):
     assert_allclose(brute_force.vectors(residuals)[1], expected, atol=1e-9)
 
 
+def test_partitions_too_large_for_one_pass_are_trained_in_turns(spark, medium, cells, monkeypatch):
+    monkeypatch.setattr("cellweave.operators.latent.MINIBATCH", 16)
+    monkeypatch.setattr("cellweave.operators.latent.STEPS_PER_PASS", 8)
+    learnt = Analysis.of(Container.open(spark, medium)).preprocess().learn_latent_space(n_latent=10)
+    ids, points = brute_force.vectors(learnt.embedding("latent"))
+    assert brute_force.label_agreement(brute_force.neighbors(points, 9)[0], cells.cell_type.reindex(ids)) > 0.8
+
+
 def test_autoencoder_gradients_match_finite_differences():
     draw = np.random.default_rng(2)
     counts, batches, noise = (
