@@ -1,6 +1,6 @@
 """Connected components of an edge table of any size."""
 
-import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,34 +9,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.small_graphs import component_roots
-from cellweave.runtime import stage
-
-# Arrow batches of edges that a task joins up at a time.
-BATCHES_PER_CHUNK = 400
+from cellweave.operators.skew import salted_join
+from cellweave.runtime import stage, stage_with
 
 # Multiplying by an odd number permutes 64-bit ids, so that a chain of ascending ids shrinks as fast as any.
 _SCRAMBLE = np.int64(0x61C8864680B583EB)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 1_000_000) -> DataFrame:
     """Give every ``node`` of the edges ``(src, dst)`` a ``root``: the same node throughout its component.
 
-    Each task collapses the components among its own edges. A node that two tasks saw ties their
-    roots together, and those ties form a smaller graph, which is solved in the same way.
+    Each task collapses the components among about ``task_edges`` edges. A node that two tasks saw
+    ties their roots together, and those ties form a smaller graph, which is solved in the same way.
     """
-    stars = stage(edges.select("src", "dst").mapInArrow(_collapse, "node bigint, root bigint, priority bigint"))
+    edges, size = stage_with(edges.select("src", "dst"), n_edges="count(*)")
+    n_tasks = max(1, math.ceil(size["n_edges"] / task_edges))
+    shares = edges.repartitionByRange(n_tasks, "dst", "src") if n_tasks > 1 else edges.coalesce(1)
+    stars = stage(shares.mapInArrow(_collapse, "node bigint, root bigint, priority bigint"))
+    if n_tasks == 1:
+        return stars.drop("priority")
     roots = stage(stars.groupBy("node").agg(F.min_by("root", "priority").alias("root")))
     seen_twice = stars.selectExpr("node", "root AS src").join(roots.selectExpr("node", "root AS dst"), "node")
-    ties = stage(seen_twice.where("src != dst").select("src", "dst").distinct())
-    if ties.isEmpty():
-        return roots
-    joined = connected_components(ties).toDF("root", "final_root")
-    return roots.join(joined, "root", "left").selectExpr("node", "coalesce(final_root, root) AS root")
+    ties = seen_twice.where("src != dst").select("src", "dst").distinct()
+    joined = connected_components(ties, task_edges).toDF("root", "final_root")
+    return stage(salted_join(roots, joined, "root", "left").selectExpr("node", "coalesce(final_root, root) AS root"))
 
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in map(pa.Table.from_batches, itertools.batched(batches, BATCHES_PER_CHUNK)):
-        ids = np.concatenate([chunk["src"].to_numpy(), chunk["dst"].to_numpy()])
+    if share := list(batches):
+        edges = pa.Table.from_batches(share)
+        ids = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
         priorities, first_seen, ends = np.unique(ids * _SCRAMBLE, return_index=True, return_inverse=True)
         nodes, roots = ids[first_seen], component_roots(len(priorities), *np.split(ends, 2))
         yield pa.record_batch({"node": nodes, "root": nodes[roots], "priority": priorities[roots]})

@@ -7,7 +7,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.runtime import lookup
+from cellweave.runtime import checkpoint
+
+# Only the most frequent keys are cut, which bounds their broadcast. Any other holds under 1/50,000 of the rows.
+HOT_KEYS = 50_000
+LANE_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -18,10 +22,15 @@ class Lanes:
     hot: DataFrame
 
     @classmethod
-    def for_rows(cls, rows: DataFrame, keys: Sequence[str], lane_rows: int) -> Self:
+    def for_rows(cls, rows: DataFrame, keys: Sequence[str], lane_rows: int = LANE_ROWS) -> Self:
         """Count ``rows`` by key, and plan a lane for every ``lane_rows`` of them."""
-        lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
-        return cls(list(keys), lookup(lanes.where("lanes > 1")))
+        return cls.for_counts(rows.groupBy(*keys).agg(F.count("*").alias("n_rows")), keys, lane_rows)
+
+    @classmethod
+    def for_counts(cls, counts: DataFrame, keys: Sequence[str], lane_rows: int = LANE_ROWS) -> Self:
+        """Plan the lanes from a table that already has each key's ``n_rows``."""
+        lanes = counts.select(*keys, F.ceil(F.col("n_rows") / lane_rows).alias("lanes")).where("lanes > 1")
+        return cls(list(keys), F.broadcast(checkpoint(lanes.orderBy(F.desc("lanes"), *keys).limit(HOT_KEYS))))
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Put each row of the large side in one lane. Equal rows from different partitions part as well."""
@@ -32,3 +41,12 @@ class Lanes:
         """Put each row of the small side in all lanes of its key."""
         lane = F.expr("explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane")
         return side.join(self.hot, self.keys, "left").select(*side.columns, lane)
+
+    def join(self, rows: DataFrame, side: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to a ``side`` with few rows per key: an inner, left, semi or anti join."""
+        return self.deal(rows).join(self.copy(side), [*self.keys, "lane"], how).drop("lane")
+
+
+def salted_join(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on a key that may hold a large share of ``rows``. These are read twice, so they should be stored."""
+    return Lanes.for_rows(rows, [key]).join(rows, side, how)
