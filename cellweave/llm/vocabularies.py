@@ -10,8 +10,10 @@ import re
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
+import numpy as np
 import sentencepiece
 import tokenizers
 
@@ -25,7 +27,9 @@ class ByteLevelVocabulary:
     definition: str = field(repr=False)
 
     # The byte-level split pattern always starts anew at a blank that is followed by anything but white space.
-    _WORD_START = re.compile(r"(?= \S)")
+    _WORD_START = re.compile(r" \S")
+    _PRE_TOKEN = re.compile(r".[^ ]*+(?: (?!\S)[^ ]*+)*+", re.DOTALL)
+    _PRE_TOKENS_PER_CALL = 256
 
     def check(self) -> None:
         """Refuse a tokenizer that loses bytes, or whose tokens may reach across the start of a word."""
@@ -36,12 +40,24 @@ class ByteLevelVocabulary:
             raise ValueError("only plain byte-level BPE tokenizers are supported")
         if any(" " in one["content"] or one["lstrip"] or one["rstrip"] or one["single_word"] for one in added):
             raise ValueError("special tokens must not depend on the white space or the words around them")
+        if np.count_nonzero(self._token_lengths == 1) < 256:
+            raise ValueError("every byte must have a token")
 
     def pre_tokens(self, text: str) -> list[str]:
-        return self._WORD_START.split(text)
+        return self._PRE_TOKEN.findall(text)
 
     def encode_each(self, pre_tokens: list[str]) -> list[list[int]]:
-        return [encoded.ids for encoded in self._library.encode_batch_fast(pre_tokens, add_special_tokens=False)]
+        # A call to the library costs as much as a word, so words go in a row and their ids are parted by length.
+        rows = []
+        for pre_token in pre_tokens:
+            if not rows or len(rows[-1]) == self._PRE_TOKENS_PER_CALL or not self._WORD_START.match(pre_token):
+                rows.append([])
+            rows[-1].append(pre_token)
+        encodings = self._library.encode_batch_fast(["".join(row) for row in rows], add_special_tokens=False)
+        ids = list(chain.from_iterable(encoding.ids for encoding in encodings))
+        byte_ends = np.cumsum([len(pre_token.encode()) for pre_token in pre_tokens])
+        ends = np.searchsorted(np.cumsum(self._token_lengths[ids]), byte_ends, "right")
+        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
 
     def token_strings(self) -> list[str]:
         return [token.decode(errors="replace") for token in self.token_bytes]
@@ -63,6 +79,10 @@ class ByteLevelVocabulary:
         special = self._library.get_added_tokens_decoder().values()
         return 16 + max((len(token.content.encode()) for token in special), default=0)
 
+    @cached_property
+    def _token_lengths(self) -> np.ndarray:
+        return np.array([len(token) for token in self.token_bytes])
+
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:
         # A task has one core; the library would start a thread for every core of the machine.
