@@ -21,8 +21,11 @@ from cellweave.runtime import stage_with
 
 # Texts are compressed in blocks. Otherwise a long text's own history would soon outweigh either dictionary.
 BLOCK_BYTES = 1024
-DICTIONARY_BYTES = 1 << 16
-LEVEL = 6
+DICTIONARY_BYTES = 1 << 18
+LEVEL = 9
+
+# A few words hardly compress at all, so every text is reckoned to include this many bytes of typical text.
+PRIOR_BYTES = 128
 
 # Every third text of the sample is kept from the dictionaries, to fit the curve on.
 _CALIBRATION_STEP = 3
@@ -31,17 +34,19 @@ _TRAINER_MIN_BLOCKS = 64
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries and the calibration curve."""
+    """The two dictionaries, the advantage of a ``typical`` text, and the calibration curve."""
 
     good: bytes = field(repr=False)
     bad: bytes = field(repr=False)
+    typical: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
 
     def advantage(self, text: bytes) -> float:
         """The bytes that the good dictionary saves over the bad one, per byte of text."""
         good, bad = self._compressors
-        return sum(len(bad.compress(block)) - len(good.compress(block)) for block in _blocks(text)) / max(len(text), 1)
+        saved = sum(len(bad.compress(block)) - len(good.compress(block)) for block in _blocks(text))
+        return (saved + PRIOR_BYTES * self.typical) / (len(text) + PRIOR_BYTES)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """The probability that each text is good; 0 for an empty one."""
@@ -103,8 +108,13 @@ def _fit(good: list[bytes], bad: list[bytes], good_share: float) -> QualityModel
         return QualityModel(b"", b"", intercept=float(np.log(good_share / (1 - good_share))))
     (good_seen, good_unseen), (bad_seen, bad_unseen) = _set_aside(good), _set_aside(bad)
     model = QualityModel(_dictionary(good_seen), _dictionary(bad_seen))
-    advantages = ([model.advantage(text) for text in texts] for texts in (good_unseen, bad_unseen))
-    slope, intercept = _calibrate(*advantages, good_share)
+
+    def advantages() -> list[list[float]]:
+        return [[model.advantage(text) for text in texts] for texts in (good_unseen, bad_unseen)]
+
+    of_good, of_bad = advantages()
+    model = replace(model, typical=float(np.median(of_good if good_share >= 0.5 else of_bad)))
+    slope, intercept = _calibrate(*advantages(), good_share)
     return replace(model, slope=slope, intercept=intercept)
 
 
