@@ -7,7 +7,7 @@ of the same token, however far away in the document.
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from cellweave.llm.pii_examples import surrogate_examples
 from cellweave.llm.pii_patterns import Span, pattern_spans
 from cellweave.llm.pii_tokens import LABELS, FeatureSpace, Tokens
 
-_EXAMPLES_PER_BATCH = 50
+_EXAMPLES_PER_BATCH = 100
 # Tokens of one label form one span if at most this many characters stand between them.
 _MAX_GAP = 2
 _FOUND = "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>, redacted string"
@@ -34,18 +34,24 @@ class PiiTagger:
     field: skip_chain.SkipChainCrf
 
     def added_spans(self, texts: list[str], known: list[list[Span]], min_probability: float) -> list[list[Span]]:
-        """The spans that the field finds in each text beside the ``known`` ones, which they never overlap."""
+        """The spans that the field finds in each text beside the ``known`` ones, which they never overlap.
+
+        Messages in a loop can confirm each other out of nothing. So a span counts only if one of its
+        tokens, or another mention of that, looks like personal data by its own features.
+        """
         tokens = Tokens(texts)
-        given = tokens.labels_of(known, default=-1)
-        marginals = self.field.marginals(self.space.graph(tokens, given))
-        found = np.flatnonzero((marginals[0] <= 1 - min_probability) & (given < 0))
+        graph = self.space.graph(tokens, tokens.labels_of(known, default=-1))
+        marginals, by_features = self.field.marginals(graph)
+        found = np.flatnonzero((marginals[0] <= 1 - min_probability) & (graph.given < 0))
         labels, text_no = marginals[1:, found].argmax(axis=0) + 1, tokens.text_no[found]
         starts, ends = (places[found] - tokens.text_starts[text_no] for places in (tokens.starts, tokens.ends))
 
-        opens = changes(text_no, labels, found - np.arange(len(found))) | (starts - np.roll(ends, 1) > _MAX_GAP)
+        apart = changes(text_no, labels, found - np.arange(len(found))) | (starts - np.roll(ends, 1) > _MAX_GAP)
+        grounded = _for_all_mentions(by_features[0] < 0.5, *graph.edges[1])[found]
         added = [[] for _ in texts]
-        for text, label, start, end in zip(text_no[opens], labels[opens], starts[opens], ends[np.roll(opens, -1)]):
-            added[text].append(Span(LABELS[label], int(start), int(end)))
+        for first, end in pairwise([*np.flatnonzero(apart), len(found)]):
+            if grounded[first:end].any():
+                added[text_no[first]].append(Span(LABELS[labels[first]], int(starts[first]), int(ends[end - 1])))
         return added
 
 
@@ -94,6 +100,15 @@ def find_pii(docs: DataFrame, tagger: PiiTagger, min_probability: float = 0.8) -
     return annotate(docs, analyse)
 
 
+def _for_all_mentions(flags: np.ndarray, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """Spread flags along the skip edges from ``earlier`` to ``later`` mentions, in both directions."""
+    chain = np.cumsum(earlier != np.roll(later, 1))
+    flagged = np.bincount(chain, flags[earlier] | flags[later])[chain] > 0
+    spread = flags.copy()
+    spread[earlier[flagged]] = spread[later[flagged]] = True
+    return spread
+
+
 def _tag(texts: list[str], tagger: PiiTagger, min_probability: float) -> list[tuple]:
     by_pattern = [pattern_spans(text) for text in texts]
     results = []

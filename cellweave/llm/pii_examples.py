@@ -54,7 +54,7 @@ LOOK_ALIKES = [
 
 _FIELD = re.compile(r"\{(\w+)\}")
 _KIND_OF_FIELD = {"local_phone": "phone"} | {kind: kind for kind in "name secret email ip card phone".split()}
-_PASSAGE_WORDS = 50
+_PASSAGE_WORDS = 30
 
 _Piece = tuple[str, str | None]
 

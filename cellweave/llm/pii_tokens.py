@@ -57,24 +57,24 @@ class Tokens:
         return labels
 
     def skip_edges(self, given: np.ndarray) -> np.ndarray:
-        """Tie each distinctive token to the next in its text that is the same but for case.
+        """Tie each distinctive token to the next in its text that is the same but for case, unless they adjoin.
 
         Distinctive are those with a capital or a digit, and the parts of known personal data. So "Okafor",
-        "OKAFOR's" and the address "okafor@..." are tied, in as many edges as they occur.
+        "OKAFOR's" and the address "okafor@..." are tied, in as many edges as they occur. The edges of one
+        token's mentions follow each other.
         """
         stands_out = ((self.casings & (_UPPER | _DIGIT)) > 0) | (given > 0)
         chosen = np.flatnonzero(stands_out & (self.ends - self.starts >= _MIN_SKIP_LENGTH))
         chosen = chosen[np.lexsort((self.words[chosen], self.text_no[chosen]))]
-        repeats = np.flatnonzero(~changes(self.text_no[chosen], self.words[chosen]))
+        distant = np.diff(chosen, prepend=0) > 1
+        repeats = np.flatnonzero(~changes(self.text_no[chosen], self.words[chosen]) & distant)
         return np.array([chosen[repeats - 1], chosen[repeats]])
 
     def shifted(self, values: np.ndarray, by: int) -> np.ndarray:
         """The value of the token ``by`` places on, or 0 beyond the ends of the text."""
-        return np.roll(values, -by) * (np.roll(self.text_no, -by) == self.text_no) * self._within(by)
-
-    def _within(self, by: int) -> np.ndarray:
-        other = np.arange(len(self.starts)) + by
-        return (other >= 0) & (other < len(other))
+        moved = slice(abs(by) + by, abs(by) + by + len(values))
+        same_text = np.pad(self.text_no, abs(by), constant_values=-1)[moved] == self.text_no
+        return np.pad(values, abs(by))[moved] * same_text
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ import numpy as np
 MAX_SWEEPS = 30
 TOLERANCE = 1e-3
 
+_TRAINING_SWEEPS = 4
 _CERTAIN = 30.0
 _DAMPING = 0.25
 
@@ -37,27 +38,30 @@ class SkipChainCrf:
     weights: np.ndarray = field(repr=False)
     couplings: np.ndarray
 
-    def marginals(self, graph: TokenGraph) -> np.ndarray:
-        """The probability of each label (rows) for each token (columns)."""
-        return _softmax(self._propagate(graph)[0])
+    def marginals(self, graph: TokenGraph) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each label (rows) for each token (columns): in the graph, and by its features alone."""
+        evidence = self._evidence(graph)
+        return _softmax(self._propagate(graph, evidence, MAX_SWEEPS)[0]), _softmax(evidence)
 
-    def _propagate(self, graph: TokenGraph) -> tuple[np.ndarray, list[np.ndarray]]:
+    def _evidence(self, graph: TokenGraph) -> np.ndarray:
+        evidence = np.ascontiguousarray(sum(self.weights.take(row, axis=0) for row in graph.features).T)
+        known = np.flatnonzero(graph.given >= 0)
+        evidence[:, known] = -_CERTAIN
+        evidence[graph.given[known], known] = _CERTAIN
+        return evidence
+
+    def _propagate(self, graph: TokenGraph, evidence: np.ndarray, sweeps: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """Log-beliefs, and the log-messages forwards and backwards along the chain and the skip edges.
 
         A token sends again only if its belief has moved since it last did. Plain prose settles at once,
         so later sweeps touch little, and no document's result depends on the others in the graph.
         """
-        beliefs = np.ascontiguousarray(sum(self.weights.take(row, axis=0) for row in graph.features).T)
-        known = np.flatnonzero(graph.given >= 0)
-        beliefs[:, known] = -_CERTAIN
-        beliefs[graph.given[known], known] = _CERTAIN
-
-        routes = []
+        beliefs, routes = evidence.copy(), []
         for (first, second), potential in zip(graph.edges, np.exp(self.couplings)):
             routes += [(first, second, potential.T), (second, first, potential)]
         messages = [np.zeros((len(beliefs), len(senders)), np.float32) for senders, _, _ in routes]
         announced, moved = _softmax(beliefs), np.ones(beliefs.shape[1], bool)
-        for sweep in range(MAX_SWEEPS):
+        for sweep in range(sweeps):
             reached = np.zeros_like(moved)
             for route, (senders, receivers, potential) in enumerate(routes):
                 live = np.flatnonzero(moved[senders])
@@ -79,7 +83,7 @@ class SkipChainCrf:
 
     def gradients(self, graph: TokenGraph, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of the negative log-likelihood, by weights and couplings: expected minus observed counts."""
-        beliefs, messages = self._propagate(graph)
+        beliefs, messages = self._propagate(graph, self._evidence(graph), _TRAINING_SWEEPS)
         surplus = _softmax(beliefs)
         surplus[labels, np.arange(len(labels))] -= 1
         per_use = np.tile(surplus, len(graph.features))
@@ -100,7 +104,7 @@ def train(
     batches: Sequence[tuple[TokenGraph, np.ndarray]],
     n_features: int,
     n_labels: int,
-    epochs: int = 8,
+    epochs: int = 6,
     step: float = 0.4,
     decay: float = 0.01,
 ) -> SkipChainCrf:
@@ -118,5 +122,5 @@ def train(
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    scaled = np.exp(np.maximum(logits - logits.max(axis=0), -60))
+    scaled = np.exp(np.maximum(logits - logits.max(axis=0), -40))
     return scaled / scaled.sum(axis=0)
