@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.small_graphs import component_roots
 from cellweave.operators.skew import salted_join
-from cellweave.runtime import stage, stage_with
+from cellweave.runtime import release, stage, stage_with
 
 # Multiplying by an odd number permutes 64-bit ids, so that a chain of ascending ids shrinks as fast as any.
 _SCRAMBLE = np.int64(0x61C8864680B583EB)
@@ -26,13 +26,17 @@ def connected_components(edges: DataFrame, task_edges: int = 1_000_000) -> DataF
     n_tasks = max(1, math.ceil(size["n_edges"] / task_edges))
     shares = edges.repartitionByRange(n_tasks, "dst", "src") if n_tasks > 1 else edges.coalesce(1)
     stars = stage(shares.mapInArrow(_collapse, "node bigint, root bigint, priority bigint"))
+    release(edges)
     if n_tasks == 1:
         return stars.drop("priority")
     roots = stage(stars.groupBy("node").agg(F.min_by("root", "priority").alias("root")))
     seen_twice = stars.selectExpr("node", "root AS src").join(roots.selectExpr("node", "root AS dst"), "node")
     ties = seen_twice.where("src != dst").select("src", "dst").distinct()
     joined = connected_components(ties, task_edges).toDF("root", "final_root")
-    return stage(salted_join(roots, joined, "root", "left").selectExpr("node", "coalesce(final_root, root) AS root"))
+    renamed = salted_join(roots, joined, "root", 2 * size["n_edges"], "left")
+    components = stage(renamed.selectExpr("node", "coalesce(final_root, root) AS root"))
+    release(stars, roots)
+    return components
 
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

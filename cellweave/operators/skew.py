@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from cellweave.runtime import checkpoint
 
+LANE_SETTING = "spark.cellweave.laneRows"
+DEFAULT_LANE_ROWS = 500_000
+
 # Only the most frequent keys are cut, which bounds their broadcast. Any other holds under 1/50,000 of the rows.
 HOT_KEYS = 50_000
-LANE_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -22,19 +24,23 @@ class Lanes:
     hot: DataFrame
 
     @classmethod
-    def for_rows(cls, rows: DataFrame, keys: Sequence[str], lane_rows: int = LANE_ROWS) -> Self:
+    def for_rows(cls, rows: DataFrame, keys: Sequence[str], lane_rows: int) -> Self:
         """Count ``rows`` by key, and plan a lane for every ``lane_rows`` of them."""
         return cls.for_counts(rows.groupBy(*keys).agg(F.count("*").alias("n_rows")), keys, lane_rows)
 
     @classmethod
-    def for_counts(cls, counts: DataFrame, keys: Sequence[str], lane_rows: int = LANE_ROWS) -> Self:
+    def for_counts(cls, counts: DataFrame, keys: Sequence[str], lane_rows: int) -> Self:
         """Plan the lanes from a table that already has each key's ``n_rows``."""
         lanes = counts.select(*keys, F.ceil(F.col("n_rows") / lane_rows).alias("lanes")).where("lanes > 1")
         return cls(list(keys), F.broadcast(checkpoint(lanes.orderBy(F.desc("lanes"), *keys).limit(HOT_KEYS))))
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """Put each row of the large side in one lane. Equal rows from different partitions part as well."""
-        lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.expr("coalesce(lanes, 1)"))
+    def deal(self, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+        """Put each row of the large side in one lane, by a hash of the columns ``by``.
+
+        Without them the row's partition counts too, so that equal rows part as well.
+        """
+        salt = F.xxhash64(*by) if by else F.xxhash64(F.spark_partition_id(), *rows.columns)
+        lane = F.pmod(salt, F.expr("coalesce(lanes, 1)"))
         return rows.join(self.hot, self.keys, "left").select(*rows.columns, lane.alias("lane"))
 
     def copy(self, side: DataFrame) -> DataFrame:
@@ -47,6 +53,12 @@ class Lanes:
         return self.deal(rows).join(self.copy(side), [*self.keys, "lane"], how).drop("lane")
 
 
-def salted_join(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on a key that may hold a large share of ``rows``. These are read twice, so they should be stored."""
-    return Lanes.for_rows(rows, [key]).join(rows, side, how)
+def salted_join(rows: DataFrame, side: DataFrame, key: str, max_rows: int, how: str = "inner") -> DataFrame:
+    """Join on a key that may hold a large share of ``rows``, of which there are at most ``max_rows``.
+
+    If they can't fit one lane, ``rows`` are read a second time to find their hot keys.
+    """
+    lane_rows = int(rows.sparkSession.conf.get(LANE_SETTING, str(DEFAULT_LANE_ROWS)))
+    if max_rows <= lane_rows:
+        return rows.join(side, key, how)
+    return Lanes.for_rows(rows, [key], lane_rows).join(rows, side, how)

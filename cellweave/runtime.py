@@ -13,6 +13,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -20,10 +21,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from cellweave.sources.folders import located
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.cellweave.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 
+_STAGED_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -64,7 +69,16 @@ def stage(frame: DataFrame) -> DataFrame:
     """
     path = new_folder(frame.sparkSession, "stage")
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    staged = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _STAGED_PATHS[staged] = path
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Delete the files of tables that :func:`stage` returned, once nothing will read them again."""
+    for frame in staged:
+        file_system, path = located(frame.sparkSession, _STAGED_PATHS.pop(frame))
+        file_system.delete(path, True)
 
 
 def stage_with(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

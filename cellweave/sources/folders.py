@@ -7,19 +7,20 @@ from pyspark.sql import SparkSession
 FINISHED_MARKER = "_FINISHED"
 
 
-def _located(spark: SparkSession, path: str):
+def located(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as Hadoop's own object."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _located(spark, path)
+    file_system, hadoop_path = located(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder doesn't exist."""
-    file_system, hadoop_path = _located(spark, folder)
+    file_system, hadoop_path = located(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
@@ -38,6 +39,6 @@ def finished_stage(spark: SparkSession, folder: str, write: Callable[[str], obje
     number = 1 + max((int(name.removeprefix("attempt-")) for name in attempts), default=0)
     attempt = f"{folder}/attempt-{number}"
     write(attempt)
-    file_system, marker = _located(spark, f"{attempt}/{FINISHED_MARKER}")
+    file_system, marker = located(spark, f"{attempt}/{FINISHED_MARKER}")
     file_system.create(marker).close()
     return attempt
