@@ -22,6 +22,7 @@ PHRASES = [
     "Name: {name}",
     "{name} <{email}>",
     "{email}",
+    "Email: {email}",
     "{ip}",
     "{card}",
     "{phone}",
@@ -77,12 +78,14 @@ def surrogate_examples(background: list[str], n_examples: int, seed: int = 0) ->
 
 
 def _mentions(rng: random.Random, phrase: str) -> Iterator[list[_Piece]]:
-    """A filled-in phrase, and perhaps further mentions of its values on their own."""
+    """A filled-in phrase, and perhaps further mentions of its values, or of an address's owner, on their own."""
     parts, user = _FIELD.split(phrase), _word(rng)
     pieces = [(_value(rng, part, user), part) if place % 2 else (part, None) for place, part in enumerate(parts)]
     yield [(text, _KIND_OF_FIELD.get(field)) for text, field in pieces]
     for value, field in pieces:
-        for _ in range(rng.choice([0, 1, 1, 2]) if field and field != "email" else 0):
+        if field == "email":
+            value, field = user.title(), "name"
+        for _ in range(rng.choice([0, 1, 1, 2]) if field else 0):
             if field in ("name", "word"):
                 again = rng.choice([value, value, value.split()[-1], value.upper()])
             else:
