@@ -1,49 +1,13 @@
 """Array helpers for working on many texts at once inside a task."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
-import pyarrow as pa
-
-SLICE_BYTES = 1 << 20
 
 # 2**64 divided by the golden ratio: an odd multiplier that spreads its input over the high bits.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(batches: Iterable, max_bytes: int = SLICE_BYTES) -> Iterator:
-    """Cut Arrow arrays or record batches into non-empty parts of at most ``max_bytes``, or of one row."""
-    for batch in batches:
-        if len(batch) > 1 and batch.nbytes > max_bytes:
-            yield from slices([batch[: len(batch) // 2], batch[len(batch) // 2 :]], max_bytes)
-        elif len(batch):
-            yield batch
-
-
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by numeric ``keys`` so that no group spans two. Groups must be bounded."""
-    unfinished = None
-    for batch in slices(batches):
-        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        last_start = np.flatnonzero(changes(*numbers(rows, *keys)))[-1]
-        unfinished = rows[last_start:]
-        if last_start:
-            yield rows[:last_start]
-    if unfinished is not None:
-        yield unfinished
-
-
-def numbers(rows: pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    return [rows[name].to_numpy(zero_copy_only=False) for name in names]
-
-
-def changes(*columns: np.ndarray) -> np.ndarray:
-    """True at the first row and wherever any of the columns differs from the row before."""
-    changed = np.ones(len(columns[0]), bool)
-    changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return changed
-
-
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several pieces starts when they are laid end to end."""
     return np.cumsum(lengths) - lengths

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.llm.arrays import merged_spans, outside, slices
+from cellweave.functions.batches import slices
+from cellweave.llm.arrays import merged_spans, outside
 from cellweave.llm.frames import ROW_KEY, row_key, sliced_udf, text_of, unpack, whole_row
 from cellweave.llm.suffix_automaton import SuffixAutomaton
 from cellweave.runtime import lookup, stage, stage_with

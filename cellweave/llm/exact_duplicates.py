@@ -10,8 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweave.llm.frames import ROW_KEY, hash_128, keep_rows, row_key, text_of
-from cellweave.operators.skew import LANE_ROWS, Lanes
+from cellweave.llm.frames import LANE_ROWS, ROW_KEY, hash_128, keep_rows, row_key, text_of
+from cellweave.operators.skew import Lanes
 from cellweave.runtime import stage
 
 # Any run of ASCII white space but a lone blank, which needs no replacing.

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from cellweave.llm.arrays import slices
+from cellweave.functions.batches import slices
 from cellweave.runtime import measure
 
 ROW_KEY = ["id_hash", "text_hash"]
 
+# A frequent key is cut into lanes of this many rows. They are few, as a row may carry a whole text.
+LANE_ROWS = 256
+
 
 def text_of(column: str = "text") -> Column:
     """A text column with null as the empty text, and U+FFFD for bytes that are no UTF-8."""

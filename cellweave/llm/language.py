@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.llm.arrays import code_points, owners, per_character, slices, starts_of
+from cellweave.functions.batches import slices
+from cellweave.llm.arrays import code_points, owners, per_character, starts_of
 from cellweave.llm.frames import annotate, sliced_udf, text_of
 from cellweave.runtime import collect_bounded, stage
 

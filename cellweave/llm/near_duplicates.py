@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import flat_lists
-from cellweave.llm.arrays import changes, numbers, slices, whole_groups
-from cellweave.llm.frames import ROW_KEY, hash_128, keep_rows, row_key, sliced_udf, text_of
+from cellweave.functions.batches import changes, numbers, slices, whole_groups
+from cellweave.llm.frames import LANE_ROWS, ROW_KEY, hash_128, keep_rows, row_key, sliced_udf, text_of
 from cellweave.llm.sketches import SIGNATURE, SKETCH_BITS, MinHashScheme
 from cellweave.operators.components import connected_components
-from cellweave.operators.skew import LANE_ROWS, Lanes, salted_join
-from cellweave.runtime import lookup, stage
+from cellweave.operators.skew import Lanes
+from cellweave.runtime import lookup, release, stage
 
 # A component is cut into parts of about this many shingles, which a task holds while guests pass by.
 PART_SHINGLES = 200_000
@@ -71,13 +71,14 @@ def _verdicts(docs: DataFrame, scheme: MinHashScheme, tile_rows: int) -> DataFra
     merged = connected_components(first_links.union(_confirmed_links(visits, placed, texts, scheme)))
 
     linked = stage(merged.join(candidates.select("node", "first_id"), "node"))
-    named = salted_join(linked, linked.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    release(members, candidates, texts, placed)
+    named = _with_totals(linked, F.min("first_id").alias("component_id"))
     answers = nodes.join(named.select("node", "component_id"), "node", "left").select(
         "fingerprint", "n_shingles", F.coalesce("component_id", "first_id").alias("reached")
     )
     component_id = F.when(F.col("n_shingles") > 0, F.col("reached")).otherwise(F.col("doc_id"))
     return (
-        Lanes.for_counts(nodes, ["fingerprint"])
+        Lanes.for_counts(nodes, ["fingerprint"], LANE_ROWS)
         .join(rows.drop("text"), answers)
         .select("doc_id", "n_shingles", component_id.alias("component_id"), *ROW_KEY)
         .withColumn("kept", F.expr("doc_id <=> component_id"))
@@ -123,9 +124,15 @@ def _in_parts(candidates: DataFrame, components: DataFrame) -> DataFrame:
     rooted = candidates.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = stage(rooted.select("node", "root", "n_shingles", "sketch"))
     n_parts = F.ceil(F.sum("n_shingles") / PART_SHINGLES)
-    sizes = rooted.groupBy("root").agg(F.count("*").alias("n_nodes"), n_parts.alias("n_parts"))
+    sized = _with_totals(rooted, F.count("*").alias("n_nodes"), n_parts.alias("n_parts"))
     part = F.pmod(F.xxhash64("node"), F.col("n_parts")).alias("part")
-    return stage(salted_join(rooted, sizes, "root").select("node", "root", part, "n_nodes", "sketch"))
+    return stage(sized.select("node", "root", part, "n_nodes", "sketch"))
+
+
+def _with_totals(rooted: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add aggregates over each node's component, which may be of any size."""
+    totals = rooted.groupBy("root").agg(*aggregates)
+    return Lanes.for_rows(rooted, ["root"], LANE_ROWS).join(rooted, totals)
 
 
 def _visits_across_components(
@@ -178,7 +185,7 @@ def _compare_sketches(max_differing_bits: int, batches: Iterator[pa.RecordBatch]
 def _confirmed_links(visits: DataFrame, hosts: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """A link ``src, dst`` for each visit (``node, root, part``) at which the full sets show one."""
     visits = stage(visits)
-    lanes = Lanes.for_rows(visits, _PART)
+    lanes = Lanes.for_rows(visits, _PART, LANE_ROWS)
     visited = hosts.join(visits.select(*_PART).distinct(), _PART).select("node", *_PART)
     seats = lanes.copy(visited).withColumn("is_guest", F.lit(False))
     seats = seats.unionByName(lanes.deal(visits).withColumn("is_guest", F.lit(True)))

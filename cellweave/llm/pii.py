@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.functions.batches import changes
 from cellweave.llm import sampling, skip_chain
-from cellweave.llm.arrays import changes
 from cellweave.llm.frames import annotate, sliced_udf
 from cellweave.llm.pii_examples import surrogate_examples
 from cellweave.llm.pii_patterns import Span, pattern_spans

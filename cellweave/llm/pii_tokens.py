@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cellweave.llm.arrays import changes, code_points, mix, per_character
+from cellweave.functions.batches import changes
+from cellweave.llm.arrays import code_points, mix, per_character
 from cellweave.llm.pii_patterns import PATTERN_KINDS, Span
 from cellweave.llm.skip_chain import TokenGraph
 

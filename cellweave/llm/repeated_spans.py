@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellweave.functions.arrays import flat_lists, to_lists
+from cellweave.functions.batches import changes, numbers, slices
 from cellweave.llm import arrays
-from cellweave.llm.arrays import changes, numbers, owners, slices, starts_of
-from cellweave.llm.frames import ROW_KEY, row_key, sliced_udf, unpack, whole_row
+from cellweave.llm.arrays import owners, starts_of
+from cellweave.llm.frames import LANE_ROWS, ROW_KEY, row_key, sliced_udf, unpack, whole_row
 from cellweave.llm.suffix_arrays import MAX_TEXT_BYTES, common_prefixes, merge_runs, suffix_array
 from cellweave.operators.skew import Lanes
-from cellweave.runtime import stage
+from cellweave.runtime import release, stage
 
 # A long text is taken in blocks of this many windows, which overlap so that no window is lost.
 BLOCK_WINDOWS = 1 << 16
@@ -92,9 +93,12 @@ def _suspect_pieces(docs: DataFrame, width: int) -> DataFrame:
         F.count("*").alias("n_rows"), F.sum("n_places").alias("places"), F.sum("n_windows").alias("anchor_windows")
     )
     repeated = stage(tally.where("places > 1").drop("places"))
-    suspects = Lanes.for_counts(repeated, ["anchor"]).join(pieces.drop("n_places"), repeated.drop("n_rows"))
+    lanes = Lanes.for_counts(repeated, ["anchor"], LANE_ROWS)
+    suspects = lanes.join(pieces.drop("n_places"), repeated.drop("n_rows"))
     piece = F.struct("start", "n_windows", "anchor", "anchor_windows")
-    return stage(suspects.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(piece)).alias("pieces")))
+    per_document = stage(suspects.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(piece)).alias("pieces")))
+    release(pieces, repeated)
+    return per_document
 
 
 def _find_pieces(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ Suffixes are compared on a limited number of bytes, and a text continues with ze
 
 import numpy as np
 
-from cellweave.llm.arrays import changes
+from cellweave.functions.batches import changes
 
 # Two ranks and a position are packed into one 64-bit sort key.
 _BITS = 21
