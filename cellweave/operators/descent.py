@@ -1,0 +1,181 @@
+"""Approximate nearest neighbours, with work per cell that doesn't grow with the number of cells.
+
+1. Random-projection trees put every cell into a few leaves of nearby cells, which seed its list.
+2. A neighbour's neighbour is likely a neighbour (Dong et al. 2011). So in each round a handful of nearby
+   cells, those that they list and those that list them form a group, and all in it are compared.
+3. Rounds go on until a trial on sampled cells, whose true neighbours one scan finds, shows the wanted recall.
+   If they stall below it, the lists are made longer.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cellweave.functions.arrays import flat_lists, to_lists, to_matrix
+from cellweave.functions.batches import changes, each_group, whole_groups
+from cellweave.functions.geometry import closest
+from cellweave.operators.ranking import with_position
+from cellweave.operators.reduction import Summary, tree_reduce
+from cellweave.operators.tiling import sampled
+from cellweave.runtime import checkpoint, collect_bounded, release, stage_with, task_count
+
+N_TREES = 6
+TREE_DEPTH = 128
+LEAF_CELLS = 256
+# The cells around which one group forms.
+CORE_CELLS = 16
+# A round that finds less than this share of the neighbours still missing has stalled.
+STALLED = 0.3
+MAX_ROUNDS = 40
+
+_FOUND = "cell_id bigint, neighbor_ids array<bigint>, distances array<double>, n_compared bigint"
+
+
+def descend(points: DataFrame, n_cells: int, k: int, recall: float, trial_cells: int) -> tuple[DataFrame, int]:
+    """Each cell's ``neighbor_ids`` and ``distances``, and the number of candidates that were compared in all.
+
+    ``points`` are stored rows of ``cell_id`` and ``vec``. Every choice is made by a hash or a fixed seed, so
+    neither a rerun nor another partitioning changes the result.
+    """
+    trial = _Trial.of(points, n_cells, k, trial_cells)
+    places = _tree_places(points, np.median(trial.vectors, axis=0))
+    n_leaves = max(1, n_cells // max(LEAF_CELLS, k + 1))
+    leaf = f"least(position DIV {n_cells // n_leaves}, {n_leaves - 1}) * {N_TREES} + tree AS group"
+    unlisted = points.selectExpr("*", "CAST(array() AS ARRAY<BIGINT>) AS neighbor_ids", "double('inf') AS radius")
+    seeds = _compared(places.selectExpr("cell_id", leaf).join(unlisted, "cell_id"), n_cells * N_TREES, k)
+    lists, total = stage_with(_merged(seeds, n_cells, k), n="sum(n_compared)")
+
+    width, reached, n_compared = k, trial.recall_of(lists), total["n"]
+    for round_no in range(MAX_ROUNDS):
+        core = f"(position + {round_no}) DIV {CORE_CELLS} AS group"
+        members = _groups(places.where(F.col("tree") == round_no % N_TREES).selectExpr("cell_id", core), lists, width)
+        radius = f"coalesce(get(distances, {width - 1}), double('inf')) AS radius"
+        known = points.join(lists.selectExpr("cell_id", "neighbor_ids", radius), "cell_id")
+        found = _compared(members.join(known, "cell_id"), 2 * n_cells * width, width)
+        before, earlier_lists = reached, lists
+        lists, total = stage_with(
+            _merged(found.union(lists.withColumn("n_compared", F.lit(0))), n_cells, width), n="sum(n_compared)"
+        )
+        release(earlier_lists)
+        reached, n_compared = trial.recall_of(lists), n_compared + total["n"]
+        if reached >= recall:
+            nearest = (F.slice(column, 1, k).alias(column) for column in ("neighbor_ids", "distances"))
+            return lists.select("cell_id", *nearest), n_compared
+        if reached - before < STALLED * (1 - before):
+            width = math.ceil(1.5 * width)
+    raise RuntimeError(f"the neighbour search reached a recall of only {reached:.3f} in {MAX_ROUNDS} rounds")
+
+
+@dataclass(frozen=True)
+class _Trial:
+    """Sampled cells by ascending id, each with the distance of its true ``k``-th neighbour."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    radii: np.ndarray
+    k: int
+
+    @classmethod
+    def of(cls, points: DataFrame, n_cells: int, k: int, size: int) -> Self:
+        sample = collect_bounded(sampled(points, n_cells, size, seed=1), size, "sampled cells").sort_by("cell_id")
+        ids, vectors, k = sample["cell_id"].to_numpy(), to_matrix(sample["vec"]), min(k, n_cells - 1)
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
+            for batch in batches:
+                offered = batch["cell_id"].to_numpy(), to_matrix(batch["vec"])
+                rows, _, distances = closest(ids, vectors, np.full(len(ids), np.inf), *offered, k)
+                nearest = np.full((len(ids), k), np.inf)
+                nearest[rows, np.arange(len(rows)) - np.searchsorted(rows, rows)] = distances
+                yield (nearest,)
+
+        def merge(left: Summary, right: Summary) -> Summary:
+            return (np.sort(np.hstack([*left, *right]), axis=1)[:, :k],)
+
+        (nearest,) = tree_reduce(points, scan, merge, 8 * len(ids) * k)
+        return cls(ids, vectors, nearest.max(axis=1, initial=0.0), k)
+
+    def recall_of(self, lists: DataFrame) -> float:
+        listed = lists.where(f"cell_id IN ({', '.join(map(str, self.ids))})")
+        tried = listed.select("cell_id", F.slice("distances", 1, self.k).alias("distances")).toArrow()
+        lengths, distances = flat_lists(tried.sort_by("cell_id")["distances"])
+        return float(np.mean(distances <= np.repeat(self.radii, lengths))) if self.k else 1.0
+
+
+def _tree_places(points: DataFrame, origin: np.ndarray) -> DataFrame:
+    """Each cell's ``position`` in each ``tree``: cells are sorted by their sides of a series of random planes."""
+    planes = np.random.default_rng(0).standard_normal((len(origin), N_TREES * TREE_DEPTH))
+
+    @F.arrow_udf("array<binary>")
+    def paths(vec: pa.Array) -> pa.Array:
+        sides = np.packbits((to_matrix(vec) - origin) @ planes > 0).reshape(-1, TREE_DEPTH // 8)
+        return to_lists(np.full(len(vec), N_TREES), [path.tobytes() for path in sides])
+
+    sided = checkpoint(points.select("cell_id", F.posexplode(paths("vec")).alias("tree", "path")))
+    return with_position(sided, ["tree"], ["path", F.xxhash64("cell_id", "tree"), "cell_id"]).drop("path")
+
+
+def _groups(cores: DataFrame, lists: DataFrame, width: int) -> DataFrame:
+    """The ``cell_id`` of every ``group``: its core, the cells that those list, and cells that list one of those.
+
+    Very many cells may list one hub. Only so many of them join its group in a round, chosen by a hash.
+    """
+    listing = cores.join(lists, "cell_id")
+    listed = listing.selectExpr("group", "explode(array_append(neighbor_ids, cell_id)) AS cell_id")
+    links = lists.selectExpr("cell_id AS visitor", "explode(neighbor_ids) AS cell_id")
+    turns = Window.partitionBy("group").orderBy(F.xxhash64("visitor", "group"), "visitor")
+    visits = links.join(cores, "cell_id").withColumn("turn", F.row_number().over(turns))
+    return listed.union(visits.where(F.col("turn") <= 3 * CORE_CELLS * width).select("group", "visitor")).distinct()
+
+
+def _compared(members: DataFrame, n_members: int, width: int) -> DataFrame:
+    """Compare all members of each group, and give each the new ones that lie within its ``radius``."""
+    tasks = task_count(members.sparkSession, n_members, 5_000, 500_000)
+    by_group = members.repartition(tasks, "group").sortWithinPartitions("group")
+    return by_group.mapInArrow(partial(_compare, width), _FOUND)
+
+
+def _compare(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in each_group(batches, "group"):
+        group = group.sort_by("cell_id")
+        ids, points, size = group["cell_id"].to_numpy(), to_matrix(group["vec"]), group.num_rows
+        rows, found_ids, distances = closest(ids, points, group["radius"].to_numpy(), ids, points, width)
+        n_listed, listed_ids = flat_lists(group["neighbor_ids"])
+        columns = np.searchsorted(ids, listed_ids) % size
+        listed = np.zeros((size, size + 1), bool)
+        listed[np.repeat(np.arange(size), n_listed), np.where(ids[columns] == listed_ids, columns, size)] = True
+        new = ~listed[rows, np.searchsorted(ids, found_ids)]
+        yield _as_lists(ids, rows[new], found_ids[new], distances[new], np.full(size, size - 1))
+
+
+def _merged(found: DataFrame, n_cells: int, width: int) -> DataFrame:
+    """One list per cell: the ``width`` nearest of all that were found for it, ties going to the smaller id."""
+    tasks = task_count(found.sparkSession, n_cells, 1_000, 50_000)
+    by_cell = found.repartition(tasks, "cell_id").sortWithinPartitions("cell_id")
+    return by_cell.mapInArrow(partial(_merge, width), _FOUND)
+
+
+def _merge(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for found in whole_groups(batches, ["cell_id"]):
+        ids, row_of = np.unique(found["cell_id"].to_numpy(), return_inverse=True)
+        (lengths, found_ids), (_, distances) = flat_lists(found["neighbor_ids"]), flat_lists(found["distances"])
+        rows = np.repeat(row_of, lengths)
+        order = np.lexsort((found_ids, distances, rows))
+        order = order[changes(rows[order], found_ids[order])]
+        best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < width]
+        n_compared = np.bincount(row_of, found["n_compared"].to_numpy()).astype(np.int64)
+        yield _as_lists(ids, rows[best], found_ids[best], distances[best], n_compared)
+
+
+def _as_lists(
+    ids: np.ndarray, rows: np.ndarray, found_ids: np.ndarray, distances: np.ndarray, n_compared: np.ndarray
+) -> pa.RecordBatch:
+    lengths = np.bincount(rows, minlength=len(ids))
+    columns = [ids, to_lists(lengths, found_ids), to_lists(lengths, distances), n_compared]
+    return pa.record_batch(columns, ["cell_id", "neighbor_ids", "distances", "n_compared"])

@@ -1,9 +1,9 @@
-"""Each cell's nearest other cells, without comparing all pairs.
+"""Each cell's nearest other cells, exactly or approximately.
 
-A cell first finds the best neighbours in its own tile. The farthest of them gives it a radius, and
-it then visits only the tiles that can reach into that radius, so the result is exact. The
-approximate search skips the tiles that reach only the outer part of the radius; a trial on sampled
-cells measures how much may be skipped for the wanted recall.
+In the exact search a cell first finds the best neighbours in its own tile. The farthest of them gives it
+a radius, and it then visits only the tiles that can reach into that radius. That rules out other cell
+types, but within one type of many dimensions the work still grows with the square of its cells. The
+approximate search in ``descent`` has no such limit.
 """
 
 import math
@@ -17,21 +17,22 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import to_lists, to_matrix, with_columns
 from cellweave.functions.geometry import chunks, closest
+from cellweave.operators.descent import descend
 from cellweave.operators.skew import Lanes
-from cellweave.operators.tiling import Tiling, apply_by_tile, sampled, tile_size
+from cellweave.operators.tiling import Tiling, apply_by_tile, tile_size
 from cellweave.runtime import checkpoint, checkpoint_with, lookup, measure
 
 # The share of true neighbours that jobs ask for when they don't need all of them.
 GOOD_RECALL = 0.95
 
+# So many cells measure the recall of an approximate search to within about half a percent.
+TRIAL_CELLS = 1000
+
 # The most visitors that one task compares with a tile; a busier tile is copied to several lanes.
 LANE_VISITORS = 200_000
 
-# The cells that an approximate search tries exactly, and the size below which that trial doesn't pay.
-TRIAL_CELLS, EXACT_UP_TO = 1000, 20_000
-
 _LISTS_SCHEMA = "cell_id bigint, tile int, neighbor_ids array<bigint>, distances array<double>"
-_FOUND_SCHEMA = "cell_id bigint, tile int, neighbor_id bigint, distance double, depth double"
+_FOUND_SCHEMA = "cell_id bigint, tile int, neighbor_id bigint, distance double"
 
 
 @dataclass(frozen=True)
@@ -52,10 +53,13 @@ class NeighborGraph:
         return listed.selectExpr("cell_id", "place + 1 AS rank_no", "neighbor_id", "distances[place] AS distance")
 
 
-def nearest_neighbors(vectors: DataFrame, n_neighbors: int = 15, recall: float = 1.0) -> NeighborGraph:
+def nearest_neighbors(
+    vectors: DataFrame, n_neighbors: int = 15, recall: float = 1.0, trial_cells: int = TRIAL_CELLS
+) -> NeighborGraph:
     """Neighbours by the Euclidean distance between the ``vec`` of cells, ties going to the smaller id.
 
-    With ``recall`` below 1, a large table is searched just deep enough to find that share of the true neighbours.
+    A ``recall`` of 1 makes the search exact. Any lower one makes it approximate, whatever the table's size:
+    it is refined until it has that share of the true neighbours of ``trial_cells`` sampled cells.
     """
     if n_neighbors < 2 or not 0 < recall <= 1:
         raise ValueError("n_neighbors must be at least 2, and recall above 0 and at most 1")
@@ -69,15 +73,12 @@ def nearest_neighbors(vectors: DataFrame, n_neighbors: int = 15, recall: float =
     if found["n_cells"] == 0:
         return NeighborGraph(vectors.sparkSession.createDataFrame([], _LISTS_SCHEMA), 0, 0, n_neighbors)
 
-    tiling = Tiling.fit(firsts, found["n_cells"])
-    search = _Search(_search_home_tiles(tiling.assign(firsts.drop("copy_no")), tiling, k), tiling, found["n_cells"], k)
-    exact = recall == 1 or found["n_cells"] <= EXACT_UP_TO
-    lists = (
-        search.neighbors(search.homes, 1.0 if exact else search.depth_for(recall))
-        .groupBy("cell_id", "tile")
-        .agg(F.expr("sort_array(collect_list(if(distance IS NULL, NULL, struct(distance, neighbor_id)))) AS best"))
-        .selectExpr("cell_id", "tile", "best.neighbor_id AS neighbor_ids", "best.distance AS distances")
-    )
+    firsts, n_cells = firsts.drop("copy_no"), found["n_cells"]
+    tiling, tiled = Tiling.cut(firsts, n_cells)
+    if recall == 1:
+        lists = _Search(_search_home_tiles(tiled, tiling, k), tiling, n_cells, k).lists()
+    else:
+        lists = tiled.drop("vec").join(descend(firsts, n_cells, k, recall, trial_cells)[0], "cell_id")
     if found["full_groups"]:
         lists = lists.union(_later_copies(points, firsts, k, tiling.n_tiles))
     lists, extent = checkpoint_with(lists, n_cells="count(*)", n_tiles="max(tile) + 1")
@@ -99,32 +100,30 @@ def _search_home_tiles(tiled: DataFrame, tiling: Tiling, k: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
-    """The second phase of the search, over the cells in ``homes`` with their own tile's best neighbours."""
+    """The second phase of the exact search, over the cells in ``homes`` with their own tile's best neighbours."""
 
     homes: DataFrame
     tiling: Tiling
     n_cells: int
     k: int
 
-    def depth_for(self, recall: float) -> float:
-        """How far out in their radius sampled cells had to look to find that share of their true neighbours."""
-        exact = self.neighbors(sampled(self.homes, self.n_cells, TRIAL_CELLS, seed=1), 1.0)
-        return exact.agg(F.percentile("depth", recall)).first()[0]
-
-    def neighbors(self, queries: DataFrame, max_depth: float) -> DataFrame:
-        """The best ``k`` rows per query, from its own tile and those within ``max_depth`` times its radius."""
-        at_home = queries.selectExpr(
-            "cell_id",
-            "tile",
-            "inline_outer(arrays_zip(neighbor_ids, distances)) AS (neighbor_id, distance)",
-            "0D AS depth",
+    def lists(self) -> DataFrame:
+        """The best ``k`` of each cell, from its own tile and those that reach into its radius."""
+        at_home = self.homes.selectExpr(
+            "cell_id", "tile", "inline_outer(arrays_zip(neighbor_ids, distances)) AS (neighbor_id, distance)"
         )
         best_first = Window.partitionBy("cell_id").orderBy(F.asc_nulls_last("distance"), "neighbor_id")
-        candidates = at_home.union(self._search_visited_tiles(self._visits(queries, max_depth)))
-        return candidates.withColumn("rank_no", F.row_number().over(best_first)).where(F.col("rank_no") <= self.k)
+        return (
+            at_home.union(self._search_visited_tiles(self._visits()))
+            .withColumn("rank_no", F.row_number().over(best_first))
+            .where(F.col("rank_no") <= self.k)
+            .groupBy("cell_id", "tile")
+            .agg(F.expr("sort_array(collect_list(if(distance IS NULL, NULL, struct(distance, neighbor_id)))) AS best"))
+            .selectExpr("cell_id", "tile", "best.neighbor_id AS neighbor_ids", "best.distance AS distances")
+        )
 
-    def _visits(self, queries: DataFrame, max_depth: float) -> DataFrame:
-        """One row per query and ``target`` tile, with the ``depth`` in its radius at which that tile begins."""
+    def _visits(self) -> DataFrame:
+        """One row per cell and ``target`` tile."""
         tiling = self.tiling
 
         def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,13 +132,14 @@ class _Search:
                 for home in np.unique(tiles):
                     rows = np.flatnonzero(tiles == home)
                     for chunk in chunks(len(rows), tiling.n_tiles):
-                        yield _with_targets(batch.take(rows[chunk]), tiling, home, max_depth)
+                        yield _with_targets(batch.take(rows[chunk]), tiling, home)
 
         query = ["cell_id", "tile", "vec"]
-        with_radius = queries.selectExpr(*query, f"coalesce(get(distances, {self.k - 1}), double('inf')) AS radius")
+        radius = f"coalesce(get(distances, {self.k - 1}), double('inf')) AS radius"
+        with_radius = self.homes.selectExpr(*query, radius)
         columns = ", ".join(f"{name} {kind}" for name, kind in with_radius.dtypes)
-        planned = with_radius.mapInArrow(plan, f"{columns}, targets array<int>, depths array<double>")
-        return planned.selectExpr(*query, "radius", "inline(arrays_zip(targets, depths)) AS (target, depth)")
+        planned = with_radius.mapInArrow(plan, f"{columns}, targets array<int>")
+        return planned.selectExpr(*query, "radius", "explode(targets) AS target")
 
     def _search_visited_tiles(self, visits: DataFrame) -> DataFrame:
         """For each visit, the up to ``k`` cells of its target tile that lie within the visitor's radius."""
@@ -151,7 +151,7 @@ class _Search:
                 asking = visitors["cell_id"].to_numpy(), to_matrix(visitors["vec"]), visitors["radius"].to_numpy()
                 offered = members["cell_id"].to_numpy(), to_matrix(members["vec"])
                 rows, neighbor_ids, distances = closest(*asking, *offered, k)
-            answered = visitors.select(["cell_id", "tile", "depth"]).take(rows)
+            answered = visitors.select(["cell_id", "tile"]).take(rows)
             return with_columns(answered, neighbor_id=neighbor_ids, distance=distances)
 
         members, key = self.homes.selectExpr("tile AS target", "cell_id", "vec"), ["target"]
@@ -162,15 +162,11 @@ class _Search:
         return members.groupBy(*key).cogroup(visits.groupBy(*key)).applyInArrow(search, _FOUND_SCHEMA)
 
 
-def _with_targets(queries: pa.RecordBatch, tiling: Tiling, home: int, max_depth: float) -> pa.RecordBatch:
-    """Add the other tiles that queries from one ``home`` tile must visit, and their depths."""
-    gaps = tiling.gaps(to_matrix(queries["vec"]), home)
-    with np.errstate(divide="ignore"):
-        depths = np.divide(gaps, queries["radius"].to_numpy()[:, None], out=gaps, where=gaps > 0)
-    visited = depths <= max_depth
+def _with_targets(queries: pa.RecordBatch, tiling: Tiling, home: int) -> pa.RecordBatch:
+    """Add the other tiles that queries from one ``home`` tile must visit."""
+    visited = tiling.gaps(to_matrix(queries["vec"]), home) <= queries["radius"].to_numpy()[:, None]
     visited[:, home] = False
-    lengths, targets = visited.sum(axis=1), np.nonzero(visited)[1].astype(np.int32)
-    return with_columns(queries, targets=to_lists(lengths, targets), depths=to_lists(lengths, depths[visited]))
+    return with_columns(queries, targets=to_lists(visited.sum(axis=1), np.nonzero(visited)[1].astype(np.int32)))
 
 
 def _later_copies(points: DataFrame, firsts: DataFrame, k: int, first_tile: int) -> DataFrame:

@@ -1,9 +1,11 @@
 """Cutting an embedding into tiles: bounded groups of cells that lie close together.
 
-Tiles are the unit of work of the neighbour search, the clustering and the map. A region is the
-part of space nearest to one pivot; a region with too many cells is salted into several tiles.
+Tiles are the unit of work of the exact neighbour search, the clustering and the map. A region is the
+part of space nearest to one pivot. It starts as one tile, and a tile with too many cells is split by
+pivots of its own, again and again.
 """
 
+import itertools
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,18 +13,24 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cellweave.functions.arrays import to_matrix
+from cellweave.functions.arrays import from_matrix, to_matrix, with_columns
 from cellweave.functions.geometry import kmeans, nearest_center, squared_norms
-from cellweave.runtime import collect_bounded
+from cellweave.operators.skew import Lanes
+from cellweave.runtime import checkpoint, collect_bounded
 
 MAX_TILE_CELLS = 16_384
-MAX_REGIONS = 4096
-SAMPLE_PER_REGION = 48
+# A tile is split when it has this many times the cells that it should.
+CROWDING = 3
+# The most pivots that the whole table, and that one crowded tile, is cut by at a time.
+FIRST_FAN_OUT, LATER_FAN_OUT = 4096, 16
+SAMPLE_PER_PIVOT = 48
+# The driver keeps a number per tile. This many tiles hold over a hundred billion cells.
+MAX_TILES = 10_000_000
 
 # An upper bound on the relative rounding error of a distance taken from dot products.
 ROUNDING = 1e-11
@@ -57,40 +65,40 @@ def apply_by_tile(rows: DataFrame, n_tiles: int, work: Callable[[pa.Table], pa.T
 
 @dataclass(frozen=True)
 class Tiling:
-    """Pivots relative to ``origin``, and the region that each tile belongs to, ascending."""
+    """The regions' pivots relative to ``origin``, and the region that each tile lies in."""
 
     origin: np.ndarray
     pivots: np.ndarray
     tile_regions: np.ndarray
 
     @classmethod
-    def fit(cls, vectors: DataFrame, n_cells: int) -> Self:
-        """Place the pivots by k-means on a bounded sample, which also tells how full each region is."""
+    def cut(cls, vectors: DataFrame, n_cells: int) -> tuple[Self, DataFrame]:
+        """A tiling, and the vectors with their ``tile``. Pivots come from samples, but tile sizes are counted."""
         size = tile_size(n_cells)
-        n_regions = min(MAX_REGIONS, math.ceil(n_cells / size))
-        sample = sample_vectors(vectors, n_cells, SAMPLE_PER_REGION * n_regions)
+        n_regions = min(FIRST_FAN_OUT, math.ceil(n_cells / size))
+        sample = sample_vectors(vectors, n_cells, SAMPLE_PER_PIVOT * n_regions)
         origin = np.median(sample, axis=0)
         pivots = kmeans(sample - origin, n_regions)
-        shares = np.bincount(nearest_center(sample - origin, pivots), minlength=len(pivots)) / len(sample)
-        salts = np.maximum(1, np.ceil(shares * n_cells / (2 * size))).astype(int)
-        return cls(origin, pivots, np.repeat(np.arange(len(pivots)), salts))
+
+        @F.arrow_udf("int")
+        def region(vec: pa.Array) -> pa.Array:
+            return pa.array(nearest_center(to_matrix(vec) - origin, pivots).astype(np.int32))
+
+        tiled, tile_regions = checkpoint(vectors.withColumn("tile", region("vec"))), np.arange(len(pivots))
+        for level in itertools.count(1):
+            counts = tiled.groupBy("tile").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > CROWDING * size)
+            crowded = collect_bounded(counts, MAX_TILES, "tiles").sort_by("tile")
+            if not crowded.num_rows:
+                return cls(origin, pivots, tile_regions), tiled
+            n_new = np.minimum(LATER_FAN_OUT, -(-crowded["n_rows"].to_numpy() // size)) - 1
+            splits = with_columns(crowded, n_new=n_new, first_new=len(tile_regions) + np.cumsum(n_new) - n_new)
+            tiled = checkpoint(_split(tiled, vectors.sparkSession.createDataFrame(splits), size, level))
+            tile_regions = np.append(tile_regions, np.repeat(tile_regions[crowded["tile"]], n_new))
 
     @property
     def n_tiles(self) -> int:
         return len(self.tile_regions)
 
-    def assign(self, vectors: DataFrame) -> DataFrame:
-        """Add each cell's ``tile``."""
-        salts = np.bincount(self.tile_regions)
-        first_tiles = np.cumsum(salts) - salts
-
-        @F.arrow_udf("int")
-        def tile(vec: pa.Array, salt: pa.Array) -> pa.Array:
-            regions = nearest_center(to_matrix(vec) - self.origin, self.pivots)
-            return pa.array((first_tiles[regions] + salt.to_numpy() % salts[regions]).astype(np.int32))
-
-        return vectors.withColumn("tile", tile("vec", F.xxhash64("cell_id")))
-
     def gaps(self, points: np.ndarray, home_tile: int) -> np.ndarray:
         """For points of one tile, a lower bound on their distance to any cell of each tile.
 
@@ -102,3 +110,35 @@ class Tiling:
         before_plane -= ROUNDING * (squared_norms(points)[:, None] + pivot_norms + home @ home)
         lengths = np.sqrt(squared_norms(towards))
         return (np.maximum(before_plane, 0) / np.where(lengths > 0, lengths, np.inf))[:, self.tile_regions]
+
+
+def _split(tiled: DataFrame, splits: DataFrame, size: int, level: int) -> DataFrame:
+    """Share the cells of each tile in ``splits`` between it and ``n_new`` tiles numbered from ``first_new``."""
+    fields = to_arrow_schema(tiled.schema)
+
+    def place_pivots(sample: pa.Table) -> pa.Table:
+        plan = sample.drop_columns("vec").slice(0, 1).to_pylist()[0]
+        points, tiles = to_matrix(sample.sort_by("draw_no")["vec"]), plan["first_new"] + np.arange(-1, plan["n_new"])
+        tiles[0], origin = plan["tile"], np.median(points, axis=0)
+        # A tile without a pivot of its own shares one, and so splits cells that no pivot can tell apart.
+        pivots = np.resize(origin + kmeans(points - origin, len(tiles)), (len(tiles), points.shape[1]))
+        return pa.table({"tile": sample["tile"].take([0] * len(tiles)), "new": tiles, "pivot": from_matrix(pivots)})
+
+    def reassign(cells: pa.Table, parts: pa.Table) -> pa.Table:
+        if cells.num_rows:
+            parts = parts.sort_by("new")
+            pivots, owner = np.unique(to_matrix(parts["pivot"]), axis=0, return_inverse=True)
+            origin, shares = np.median(pivots, axis=0), np.bincount(owner)
+            nearest = nearest_center(to_matrix(cells["vec"]) - origin, pivots - origin)
+            turn = (np.cumsum(shares) - shares)[nearest] + cells["draw"].to_numpy() % shares[nearest]
+            cells = with_columns(cells, tile=parts["new"].take(np.argsort(owner, kind="stable")[turn]))
+        return cells.select(fields.names).cast(fields)
+
+    crowded = tiled.join(F.broadcast(splits), "tile").withColumn("draw", F.xxhash64("cell_id", F.lit(level)))
+    drawn = crowded.withColumn("draw_no", F.row_number().over(Window.partitionBy("tile").orderBy("draw")))
+    sample = drawn.where(F.col("draw_no") <= SAMPLE_PER_PIVOT * LATER_FAN_OUT)
+    parts = checkpoint(sample.groupBy("tile").applyInArrow(place_pivots, "tile int, new bigint, pivot array<double>"))
+    lanes = Lanes.for_counts(splits, ["tile"], CROWDING * size)
+    cells, parts = (side.groupBy("tile", "lane") for side in (lanes.deal(crowded, ["cell_id"]), lanes.copy(parts)))
+    reassigned = cells.cogroup(parts).applyInArrow(reassign, tiled.schema)
+    return reassigned.unionByName(tiled.join(F.broadcast(splits), "tile", "anti"))
