@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellweave.operators import controls, linear, normalization, qc
 from cellweave.operators.batch_correction import correct_batches
 from cellweave.operators.cell_cycle import PHASE_SCORES, cycle_scores
-from cellweave.operators.communities import find_clusters, pool_fragments
+from cellweave.operators.communities import find_clusters
 from cellweave.operators.connectivity import connectivities
 from cellweave.operators.dense import DenseMatrix
 from cellweave.operators.latent import latent_vectors
@@ -80,10 +80,7 @@ class Analysis:
 
     def normalize(self, target_sum: float | None = normalization.TARGET_SUM) -> Self:
         """Normalise and log all cells that have counts; ``None`` takes the counts as they are."""
-        if target_sum is None:
-            layer = normalization.as_counted(self.matrix)
-        else:
-            layer = normalization.normalize(self.matrix, target_sum)
+        layer = normalization.normalize(self.matrix, target_sum)
         if self.quality_filtered:
             # The filter decided which cells and genes there are, even those left without entries.
             cells, genes = measure(self.cells.select("cell_id")), measure(self.genes.select("gene_id"))
@@ -94,6 +91,17 @@ class Analysis:
         """Keep the variable genes, by the method ``robust``, ``top_z`` or ``cutoffs``."""
         return replace(self, expression=keep_variable_genes(self._expression(), n_top, method), dense=None)
 
+    def filter_depth(
+        self,
+        min_genes: int = 500,
+        max_genes: int | None = None,
+        min_cells: int = 3,
+        target_sum: float | None = normalization.TARGET_SUM,
+    ) -> Self:
+        """Drop shallow cells and rare genes, and normalise what is left as :meth:`normalize` does."""
+        layer = normalization.filter_and_normalize(self.matrix, min_genes, max_genes, min_cells, target_sum)
+        return replace(self, expression=layer, dense=None)
+
     def preprocess(
         self,
         n_top: int | None = N_VARIABLE_GENES,
@@ -103,8 +111,7 @@ class Analysis:
         target_sum: float = normalization.TARGET_SUM,
     ) -> Self:
         """For counts that had no quality filter: drop shallow cells and rare genes, normalise, keep variable genes."""
-        layer = normalization.filter_and_normalize(self.matrix, min_genes, max_genes, min_cells, target_sum)
-        return replace(self, expression=layer).select_variable_genes(n_top)
+        return self.filter_depth(min_genes, max_genes, min_cells, target_sum).select_variable_genes(n_top)
 
     def score_cell_cycle(self, gene_sets: DataFrame) -> Self:
         """Add ``s_score``, ``g2m_score`` (0 where undefined) and ``phase`` to the cells, before selecting genes."""
@@ -138,16 +145,17 @@ class Analysis:
         scores = linear.fit_pca(dense, n_components).project(dense, whiten).to_vectors()
         return replace(self, dense=dense).with_embedding("pca_whitened" if whiten else "pca", scores)
 
-    def correct_batches(self, batch_column: str = "hashtag", embedding: str = "pca") -> Self:
-        """Add the embedding ``<embedding>_corrected``."""
-        corrected = correct_batches(_without_rounding_noise(self.embedding(embedding)), self._cells(), batch_column)
+    def correct_batches(self, batch_column: str = "hashtag", embedding: str = "pca", **settings) -> Self:
+        """Add the embedding ``<embedding>_corrected``. ``settings`` go to ``batch_correction.correct_batches``."""
+        vectors = _without_rounding_noise(self.embedding(embedding))
+        corrected = correct_batches(vectors, self._cells(), batch_column, **settings)
         return self.with_embedding(f"{embedding}_corrected", corrected)
 
     def learn_latent_space(
-        self, batch_column: str = "hashtag", n_hidden: int = 128, n_latent: int = 40, seed: int = 0
+        self, batch_column: str = "hashtag", n_hidden: int = 128, n_latent: int = 40, seed: int = 0, epochs: int = 24
     ) -> Self:
         """Add the embedding ``latent``."""
-        vectors = latent_vectors(self._expression(), self._cells(), batch_column, n_hidden, n_latent, seed=seed)
+        vectors = latent_vectors(self._expression(), self._cells(), batch_column, n_hidden, n_latent, epochs, seed)
         return self.with_embedding("latent", vectors)
 
     def center(
@@ -157,9 +165,15 @@ class Analysis:
         centered = controls.center_on_controls(self.embedding(embedding), self._cells(), condition, balance_by)
         return self.with_embedding(f"{embedding}_centered", centered)
 
-    def sphere(self, embedding: str = "pca", condition: Column | str | None = controls.IS_CONTROL) -> Self:
+    def sphere(
+        self,
+        embedding: str = "pca",
+        condition: Column | str | None = controls.IS_CONTROL,
+        blend: float = controls.BLEND,
+        shrink: bool = True,
+    ) -> Self:
         """Add the embedding ``<embedding>_sphered``, in which the control cells vary equally in all directions."""
-        sphered = controls.sphere_on_controls(self.embedding(embedding), self._cells(), condition)
+        sphered = controls.sphere_on_controls(self.embedding(embedding), self._cells(), condition, blend, shrink)
         return self.with_embedding(f"{embedding}_sphered", sphered)
 
     def with_embedding(self, name: str, vectors: DataFrame) -> Self:
@@ -179,11 +193,6 @@ class Analysis:
         """Find communities in the neighbour graph: Leiden-style if they must be ``connected``, else Louvain-style."""
         return replace(self, clusters=checkpoint(find_clusters(self._graph(), resolution, connected)))
 
-    def pool_fragments(self, max_clusters: int) -> Self:
-        """Join similar clusters until at most ``max_clusters`` are left."""
-        clusters = _needs(self.clusters, "run cluster")
-        return replace(self, clusters=pool_fragments(clusters, self.graph_vectors, max_clusters))
-
     def lay_out(self, min_dist: float = 0.3, spread: float = 1.0) -> Self:
         """Place the cells on a two-dimensional map."""
         return replace(self, positions=lay_out(self._graph(), self.graph_vectors, min_dist, spread))
@@ -193,21 +202,24 @@ class Analysis:
         clustered, mapped = run_together(self.matrix.sparkSession, lambda: self.cluster(resolution), self.lay_out)
         return replace(clustered, positions=mapped.positions)
 
-    def markers(self, label: str = "cluster", n_genes: int | None = 100, groups: Sequence | None = None) -> DataFrame:
-        """The marker genes of the clusters, or of the groups in a column of the cell table."""
+    def markers(
+        self, label: str = "cluster", n_genes: int | None = 100, groups: Sequence | None = None, c: float = 1.0
+    ) -> DataFrame:
+        """The marker genes of the clusters, or of the groups in a cell column. A smaller ``c`` penalises more."""
         labels = _needs(self.clusters, "run cluster") if label == "cluster" else self._cells()
-        return rank_markers(self._expression(), labels, label, groups, n_genes)
+        return rank_markers(self._expression(), labels, label, groups, n_genes, c)
 
     def cell_map(self) -> DataFrame:
         """Each cell's cluster and place on the map."""
         clusters = _needs(self.clusters, "run cluster").select("cell_id", "cluster")
         return clusters.join(_needs(self.positions, "run lay_out"), "cell_id")
 
-    def write(self, folder: str) -> None:
+    def write(self, folder: str, **side_tables: DataFrame | None) -> None:
         """Store every embedding under its name, and ``neighbor_graph``, ``clusters`` and ``map`` if they exist."""
         graph = self.graph and connectivities(self.graph)
         embeddings = _needs(self.embeddings or None, "compute an embedding")
-        write_tables(folder, **embeddings, neighbor_graph=graph, clusters=self.clusters, map=self.positions)
+        results = {"neighbor_graph": graph, "clusters": self.clusters, "map": self.positions}
+        write_tables(folder, **embeddings, **results, **side_tables)
 
     def embedding(self, name: str) -> DataFrame:
         return _needs(self.embeddings.get(name), f"compute the embedding {name!r}")

@@ -1,4 +1,4 @@
-"""Communities and components of a graph of bounded size: one tile, or what is left after contraction.
+"""Communities and components of a graph of bounded size: one tile, on any level of contraction.
 
 Nodes are numbered from 0, and edges are parallel arrays that list each link in both directions.
 """
@@ -7,6 +7,9 @@ from collections import defaultdict, deque
 
 import numpy as np
 
+# A smaller gain is rounding noise.
+MIN_GAIN = 1e-6
+
 
 def component_roots(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """For every node, the smallest node that it is connected to. One direction per link is enough."""
@@ -69,7 +72,7 @@ def _move_nodes(src: np.ndarray, dst: np.ndarray, weight: np.ndarray, degree: np
             ties[community[other]] += tie
         own, cost = community[node], penalty * degrees[node]
         volume[own] -= degrees[node]
-        best, best_gain = own, ties[own] - cost * volume[own] + 1e-9
+        best, best_gain = own, ties[own] - cost * volume[own] + MIN_GAIN
         for candidate, tie in ties.items():
             if tie - cost * volume[candidate] > best_gain:
                 best, best_gain = candidate, tie - cost * volume[candidate]

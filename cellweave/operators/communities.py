@@ -1,18 +1,18 @@
 """Clusters of high modularity in the undirected, unweighted neighbour graph.
 
-The method is multi-level (Blondel et al. 2008), arranged so that the cell graph stays distributed:
+The method is multi-level (Blondel et al. 2008), and the same on every level and at every size: the nodes
+are dealt into tiles, every tile groups its own nodes, and the graph is contracted to the groups.
 
-1. Every tile groups its own cells, in parallel.
-2. The graph is contracted to those groups and their communities are found: by sweeps of joins and
-   further contraction while it is large, and in memory once it is checked to be small.
-3. Sweeps over the cell graph correct the cells that a tile border misled.
-4. For connected clusters, communities are refined into connected pieces, and the graph is
-   contracted to the pieces instead of the communities, as in the Leiden method (Traag et al. 2019).
-5. The contracted graph is solved once more, so that no two clusters gain by merging.
+1. The cells are grouped within their tiles, and the groups merged level by level.
+2. Sweeps over the cell graph correct the cells that a tile border misled, until they settle.
+3. For connected clusters, communities are refined into connected pieces, as in the Leiden method
+   (Traag et al. 2019).
+4. The communities, or their pieces, are merged again, until no two gain by merging.
 
 Link counts are integers and every random choice is a hash, so a rerun gives the same clusters.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,24 +21,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.arrays import flat_lists
-from cellweave.functions.small_graphs import component_roots, greedy_communities
-from cellweave.operators.components import connected_components
-from cellweave.operators.neighbors import NeighborGraph, nearest_neighbors
+from cellweave.functions.arrays import flat_lists, with_columns
+from cellweave.functions.small_graphs import MIN_GAIN, component_roots, greedy_communities
+from cellweave.operators.neighbors import NeighborGraph
 from cellweave.operators.ranking import with_position
+from cellweave.operators.skew import Lanes, salted_join
 from cellweave.operators.tiling import apply_by_tile
-from cellweave.runtime import checkpoint_with, collect_bounded, lookup, stage, stage_with
+from cellweave.runtime import checkpoint_with, release, stage, stage_with
 
-# A contracted graph with no more edges than this is finished in memory.
-SMALL_GRAPH_EDGES = 1_000_000
-
-# Levels of merging within a tile. More would let the tile's borders shape the clusters.
-TILE_LEVELS = 1
+# This many tiles become one on the next level, as long as that leaves each about TILE_LINKS links or fewer.
+FAN_IN = 16
+TILE_LINKS = 1_000_000
 
 # Sweeps end when all wanted moves together would add no more than this to the modularity.
-SETTLED_GAIN, MAX_SWEEPS = 0.005, 6
+SETTLED_GAIN = 0.005
+
+# Neither sweeps nor levels come near this. If they did, the job would fail rather than stop short.
+MAX_STEPS = 100
 
-_LABELS_SCHEMA = "node bigint, degree bigint, community bigint"
+_LABELS_SCHEMA = "node bigint, degree bigint, tile int, community bigint"
 
 
 def find_clusters(graph: NeighborGraph, resolution: float = 1.0, connected: bool = True) -> DataFrame:
@@ -51,10 +52,10 @@ def find_clusters(graph: NeighborGraph, resolution: float = 1.0, connected: bool
     if whole["volume"] == 0:
         return graph.lists.selectExpr("cell_id", "0L AS cluster", "0D AS modularity")
 
-    search = _Search(resolution / whole["volume"], connected)
-    labels, _ = search.merge(edges, search.group_within_tiles(graph, edges))
-    labels = search.sweep_until_settled(edges, stage(labels), moving_share=0.8)
-    labels, clustered = search.merge(edges, _connected_pieces(graph, labels) if connected else labels)
+    search = _Search(graph, edges, whole["volume"], resolution / whole["volume"])
+    labels, _ = search.merge(search.group_within_tiles())
+    labels = search.sweep_until_settled(labels)
+    labels, clustered = search.merge(_connected_pieces(graph, labels) if connected else labels)
 
     per_cluster = clustered.groupBy(F.col("src").alias("community")).agg(
         F.expr("sum(if(src = dst, weight, 0)) AS inside"), F.sum("weight").alias("volume")
@@ -62,105 +63,131 @@ def find_clusters(graph: NeighborGraph, resolution: float = 1.0, connected: bool
     per_cluster, score = checkpoint_with(
         per_cluster, modularity=f"sum(inside - {search.penalty}D * volume * volume) / {whole['volume']}"
     )
+    release(edges, clustered)
     numbers = with_position(per_cluster, [], [F.desc("volume"), "community"]).select("community", "position")
-    return labels.join(lookup(numbers), "community").select(
+    return search.join(labels, numbers, "community").select(
         F.expr("node AS cell_id"), F.expr("position AS cluster"), F.lit(score["modularity"]).alias("modularity")
     )
 
 
-def pool_fragments(clusters: DataFrame, vectors: DataFrame, max_clusters: int, n_neighbors: int = 15) -> DataFrame:
-    """While there are more than ``max_clusters``, cluster the clusters by their mean ``vec``.
-
-    Near-copies of a cell list only each other as neighbours, which can shatter the graph into
-    fragments that no link joins. Returns ``cell_id`` and ``cluster``; every cell stays.
-    """
-    clusters = clusters.select("cell_id", "cluster")
-    while not clusters.where(F.col("cluster") >= max(max_clusters, 1)).isEmpty():
-        centres = (
-            vectors.join(clusters, "cell_id")
-            .selectExpr("cluster", "posexplode(vec) AS (dim, value)")
-            .groupBy("cluster", "dim")
-            .agg(F.avg("value").alias("value"))
-            .groupBy(F.col("cluster").alias("cell_id"))
-            .agg(F.expr("sort_array(collect_list(struct(dim, value))).value AS vec"))
-        )
-        pools = find_clusters(nearest_neighbors(stage(centres), n_neighbors), connected=False)
-        pooled = clusters.join(pools.selectExpr("cell_id AS cluster", "cluster AS pool"), "cluster")
-        clusters = stage(pooled.selectExpr("cell_id", "pool AS cluster"))
-    return clusters
-
-
 @dataclass(frozen=True)
 class _Search:
-    """Steps over ``edges`` (src, dst, weight; both directions) and ``labels`` (node, degree, community).
+    """Steps over the ``edges`` (src, dst, weight; both directions) and labels (node, degree, tile, community).
 
     Joining a community gains a node its links into it, less ``penalty`` times its own degree times
     the community's summed degree, which is called its volume.
     """
 
+    graph: NeighborGraph
+    edges: DataFrame
+    n_edges: int
     penalty: float
-    connected: bool
 
-    def group_within_tiles(self, graph: NeighborGraph, edges: DataFrame) -> DataFrame:
+    def join(self, rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join on a node or a community, either of which may have a large share of all links."""
+        return salted_join(rows, side, key, self.n_edges, how)
+
+    def group_within_tiles(self) -> DataFrame:
         penalty = self.penalty
 
         def group(cells: pa.Table, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-            return greedy_communities(src, dst, np.ones(len(src)), cells["degree"].to_numpy(), penalty, TILE_LEVELS)
-
-        return _relabel_tiles(graph, _degrees(edges), group)
-
-    def merge(self, edges: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Join whole communities into larger ones. Returns the new labels and the graph contracted to them."""
-        coarse, extent = stage_with(_contract(edges, labels), n_edges="count(*)")
-        if extent["n_edges"] <= SMALL_GRAPH_EDGES:
-            merged = self._solve_small(coarse)
-        else:
-            singletons = stage(_degrees(coarse).withColumn("community", F.col("node")))
-            grouped = self.sweep_until_settled(coarse, singletons, moving_share=0.5)
-            if self.connected:
-                grouped = _split_disconnected(coarse, grouped)
-            if grouped.select("community").distinct().count() == singletons.count():
-                return labels, coarse
-            merged, _ = self.merge(coarse, grouped)
-        renamed = labels.join(merged.selectExpr("node AS community", "community AS merged"), "community")
-        return renamed.selectExpr("node", "degree", "merged AS community"), _contract(coarse, merged)
-
-    def _solve_small(self, coarse: DataFrame) -> DataFrame:
-        table = collect_bounded(coarse, SMALL_GRAPH_EDGES, "edges between communities")
-        nodes, src = np.unique(table["src"].to_numpy(), return_inverse=True)
-        dst, weight = np.searchsorted(nodes, table["dst"].to_numpy()), table["weight"].to_numpy()
-        groups = greedy_communities(src, dst, weight, np.bincount(src, weight), self.penalty)
-        return coarse.sparkSession.createDataFrame(pa.table({"node": nodes, "community": _first_nodes(nodes, groups)}))
-
-    def sweep_until_settled(self, edges: DataFrame, labels: DataFrame, moving_share: float) -> DataFrame:
-        """Move single nodes to better communities. Only a share moves at a time, or neighbours would swap for ever."""
-        for sweep_no in range(MAX_SWEEPS):
-            offers, wanted = stage_with(self._offers(edges, labels), gain="2 * sum(gain) / sum(degree)")
-            moves = f"gain > 0 AND pmod(xxhash64(node, {sweep_no}), 100) < {100 * moving_share}"
-            labels = offers.selectExpr("node", "degree", f"if({moves}, offer, community) AS community")
+            return greedy_communities(src, dst, np.ones(len(src)), cells["degree"].to_numpy(), penalty, max_levels=1)
+
+        degrees = self.edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+        return _relabel_tiles(self.graph, degrees, group)
+
+    def merge(self, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Join whole communities until no two gain by it. Returns the labels and the graph contracted to them."""
+        located = self.join(self.edges, labels.selectExpr("node AS src", "community AS new_src", "tile"), "src")
+        renamed = self.join(located, labels.selectExpr("node AS dst", "community AS new_dst"), "dst")
+        coarse, n_tiles, names = stage(_contract(renamed)), self.graph.n_tiles, None
+        for level in range(MAX_STEPS):
+            willing, size = stage_with(self._willing_to_merge(coarse), n_links="sum(n_links)")
+            if not size["n_links"]:
+                release(willing)
+                return labels if names is None else self._renamed(labels, "community", names), coarse
+            n_tiles = math.ceil(max(n_tiles / FAN_IN, size["n_links"] / TILE_LINKS))
+            merged = stage(self._group_nodes(coarse, willing, n_tiles, level))
+            names = merged if names is None else stage(self._renamed(names, "merged", merged).union(merged))
+            ends = coarse.selectExpr("src AS new_src", "dst AS new_dst", "weight", "tile")
+            renamed = self._renamed(self._renamed(ends, "new_src", merged), "new_dst", merged)
+            finer, coarse = coarse, stage(_contract(renamed))
+            release(willing, finer)
+        raise RuntimeError(f"clusters were still merging after {MAX_STEPS} levels")
+
+    def _renamed(self, rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+        """Replace the values of a column that ``names`` (node, merged) lists."""
+        named = self.join(rows, names.toDF(column, "new_name"), column, "left")
+        return named.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+
+    def _willing_to_merge(self, coarse: DataFrame) -> DataFrame:
+        """The nodes that gain by merging with another. ``place`` is the tile of the larger of the best such pair."""
+        described = F.expr("(sum(weight) AS degree, min(tile) AS tile, count(*) AS links) AS one")
+        nodes = coarse.groupBy("src").agg(described)
+        links = self.join(self.join(coarse.where("src != dst"), nodes, "src"), nodes.toDF("dst", "other"), "dst")
+        gaining = links.withColumn("gain", F.expr(f"weight - {self.penalty}D * one.degree * other.degree"))
+        return gaining.where(f"gain > {2 * MIN_GAIN}").groupBy(F.col("src").alias("node")).agg(
+            F.max("one.degree").alias("degree"),
+            F.max("one.links").alias("n_links"),
+            F.count("*").alias("n_gaining"),
+            F.expr("max((gain, greatest(one, other).tile AS tile)).tile AS place"),
+        )
+
+    def _group_nodes(self, coarse: DataFrame, willing: DataFrame, n_tiles: int, level: int) -> DataFrame:
+        """Deal the willing nodes into tiles, crowded ones into several lanes, and group them there."""
+        seated = willing.withColumn("tile", F.expr(f"bigint(place) * {n_tiles} DIV {self.graph.n_tiles}"))
+        load = seated.groupBy("tile").agg(F.sum("n_links").alias("n_rows"))
+        lanes = Lanes.for_counts(load, ["tile"], 4 * TILE_LINKS)
+        seated = lanes.deal(seated.withColumn("level", F.lit(level)), ["node", "level"])
+        heads = seated.selectExpr("node AS src", "degree", "n_gaining", "tile", "lane")
+        tails = seated.selectExpr("node AS dst", "tile AS dst_tile", "lane AS dst_lane")
+        links = self.join(self.join(coarse.drop("tile").where("src != dst"), heads, "src"), tails, "dst")
+        penalty = self.penalty
+
+        def group(inside: pa.Table) -> pa.Table:
+            nodes, firsts, src = np.unique(inside["src"].to_numpy(), return_index=True, return_inverse=True)
+            dst, weight = np.searchsorted(nodes, inside["dst"].to_numpy()), inside["weight"].to_numpy()
+            degree, n_gaining = (inside[name].to_numpy()[firsts] for name in ("degree", "n_gaining"))
+            # Going on for more levels would let the tile's border shape the clusters, unless no gain crosses it.
+            closed = np.count_nonzero(weight - penalty * degree[src] * degree[dst] > 2 * MIN_GAIN) >= n_gaining.sum()
+            groups = greedy_communities(src, dst, weight, degree, penalty, None if closed else 1)
+            return pa.table({"node": nodes, "merged": _first_nodes(nodes, groups)})
+
+        within = links.where("tile = dst_tile AND lane = dst_lane")
+        return within.groupBy("tile", "lane").applyInArrow(group, "node bigint, merged bigint").where("node != merged")
+
+    def sweep_until_settled(self, labels: DataFrame) -> DataFrame:
+        """Move single nodes to better communities. Only a falling share moves, or neighbours would swap for ever."""
+        labels = stored = stage(labels)
+        for sweep_no in range(MAX_STEPS):
+            offers, wanted = stage_with(self._offers(labels), gain="2 * sum(gain) / sum(degree)")
+            release(stored)
+            moves = f"gain > 0 AND pmod(xxhash64(node, {sweep_no}), 100) < {max(30, 80 - 5 * sweep_no)}"
+            community = f"if({moves}, offer, community) AS community"
+            labels, stored = offers.selectExpr("node", "degree", "tile", community), offers
             if wanted["gain"] <= SETTLED_GAIN:
-                break
-        return labels
+                return labels
+        raise RuntimeError(f"the clusters did not settle in {MAX_STEPS} sweeps")
 
-    def _offers(self, edges: DataFrame, labels: DataFrame) -> DataFrame:
+    def _offers(self, labels: DataFrame) -> DataFrame:
         """Add ``offer``, the best other community among a node's neighbours, and any ``gain`` from moving there."""
-        placed = labels.join(labels.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
+        placed = self.join(labels, labels.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
+        offering = placed.selectExpr("node AS dst", "community AS offer", "volume AS offer_volume")
         ties = (
-            edges.where("src != dst")
-            .join(placed.selectExpr("node AS dst", "community AS offer", "volume AS offer_volume"), "dst")
+            self.join(self.edges, offering, "dst")
             .groupBy(F.col("src").alias("node"), "offer", "offer_volume")
             .agg(F.sum("weight").alias("tie"))
         )
         cost = f"{self.penalty}D * degree"
         moving = f"if(offer != community, (tie - {cost} * offer_volume AS gain, offer), NULL)"
         return (
-            placed.join(ties, "node", "left")
-            .groupBy("node", "degree", "community", "volume")
+            placed.join(ties, "node")
+            .groupBy("node", "degree", "tile", "community", "volume")
             .agg(
                 F.expr(f"sum(if(offer = community, tie, 0)) - {cost} * (volume - degree) AS staying"),
                 F.expr(f"max({moving}) AS best"),
             )
-            .selectExpr("node", "degree", "community", "best.offer", "greatest(best.gain - staying, 0) AS gain")
+            .selectExpr(*labels.columns, "best.offer", "greatest(best.gain - staying, 0) AS gain")
         )
 
 
@@ -172,7 +199,7 @@ def _connected_pieces(graph: NeighborGraph, labels: DataFrame) -> DataFrame:
         inside = communities[src] == communities[dst]
         return component_roots(cells.num_rows, src[inside], dst[inside])
 
-    return _relabel_tiles(graph, labels, pieces)
+    return _relabel_tiles(graph, labels.drop("tile"), pieces)
 
 
 def _relabel_tiles(
@@ -187,34 +214,16 @@ def _relabel_tiles(
         inside = np.isin(listed, ids)
         heads, tails = np.repeat(np.arange(n), lengths)[inside], np.searchsorted(ids, listed[inside])
         groups = group(tile, *np.divmod(np.union1d(heads * n + tails, tails * n + heads), n))
-        return pa.table({"node": ids, "degree": tile["degree"], "community": _first_nodes(ids, groups)})
+        return with_columns(tile, community=_first_nodes(ids, groups))
 
     cells = graph.lists.selectExpr("cell_id AS node", "tile", "neighbor_ids").join(nodes, "node")
     return stage(apply_by_tile(cells, graph.n_tiles, relabel, _LABELS_SCHEMA))
 
 
-def _split_disconnected(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Cut every community into its connected components."""
-    inner = _with_communities(edges.where("src < dst"), labels).where("src_community = dst_community")
-    parts = labels.join(connected_components(inner), "node", "left")
-    return stage(parts.selectExpr("node", "degree", "coalesce(root, node) AS community"))
-
-
-def _degrees(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-
-
-def _with_communities(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``src_community`` and ``dst_community``."""
-    for end in ("src", "dst"):
-        edges = edges.join(labels.selectExpr(f"node AS {end}", f"community AS {end}_community"), end)
-    return edges
-
-
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The graph of the communities; links inside one become a loop."""
-    between = _with_communities(edges, labels).selectExpr("src_community AS src", "dst_community AS dst", "weight")
-    return between.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+def _contract(edges: DataFrame) -> DataFrame:
+    """The graph between ``new_src`` and ``new_dst``, with a ``tile`` of each source. Inner links become a loop."""
+    between = edges.groupBy(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
+    return between.agg(F.sum("weight").alias("weight"), F.min("tile").alias("tile"))
 
 
 def _first_nodes(nodes: np.ndarray, groups: np.ndarray) -> np.ndarray:

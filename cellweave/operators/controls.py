@@ -16,6 +16,7 @@ from cellweave.runtime import checkpoint, collect_bounded
 CONTROL_TARGET = "NTC"
 IS_CONTROL = f"target_gene = '{CONTROL_TARGET}'"
 MAX_DIMENSIONS = 4096
+BLEND = 1e-3
 
 
 def select_vectors(vectors: DataFrame, cells: DataFrame, condition: Column | str | None) -> DataFrame:
@@ -132,19 +133,27 @@ class Sphering:
         return cls(rows["mean"].to_numpy(), to_matrix(rows["whitening"]))
 
 
-def control_sphering(controls: DataFrame, blend: float = 1e-3) -> Sphering | None:
-    """The sphering by the controls' shrunk covariance; ``None`` if they are under two or all equal.
+def control_sphering(controls: DataFrame, blend: float = BLEND, shrink: bool = True) -> Sphering | None:
+    """The sphering by the controls' covariance, shrunk or plain; ``None`` if they are under two or all equal.
 
     ``blend`` is a further pull towards equal variances, which keeps the map stable when there are so
-    many controls that the shrinkage vanishes.
+    many controls that the shrinkage vanishes. At 1 the map only centres and rescales.
     """
     fitted = covariance(controls)
-    return Sphering.fit(fitted.shrunk().shrunk(blend)) if fitted and fitted.mean_variance > 0 else None
+    if not fitted or fitted.mean_variance <= 0:
+        return None
+    return Sphering.fit((fitted.shrunk() if shrink else fitted).shrunk(blend))
 
 
-def sphere_on_controls(vectors: DataFrame, cells: DataFrame, condition: Column | str | None = IS_CONTROL) -> DataFrame:
+def sphere_on_controls(
+    vectors: DataFrame,
+    cells: DataFrame,
+    condition: Column | str | None = IS_CONTROL,
+    blend: float = BLEND,
+    shrink: bool = True,
+) -> DataFrame:
     """Every cell's vector under the :func:`control_sphering`, as ``sphered``; no rows where there is none."""
-    sphering = control_sphering(select_vectors(vectors, cells, condition))
+    sphering = control_sphering(select_vectors(vectors, cells, condition), blend, shrink)
     if sphering is None:
         return vectors.sparkSession.createDataFrame([], "cell_id bigint, sphered array<double>")
     return vectors.select("cell_id", sphering.sphere("vec").alias("sphered"))

@@ -69,27 +69,19 @@ class Expression:
         return moments.frame
 
 
-def normalize(matrix: DataFrame, target_sum: float = TARGET_SUM) -> Expression:
-    """Normalise every cell that has a positive entry."""
+def normalize(matrix: DataFrame, target_sum: float | None = TARGET_SUM) -> Expression:
+    """Normalise every cell that has a positive entry. A ``target_sum`` of ``None`` takes the counts as they are."""
     entries = positive(matrix).select("cell_id", "gene_id", "umis")
     cells = measure(cell_margins(entries))
     return Expression(_normalized(join_cells(entries, cells, "total"), "total", target_sum), cells)
 
 
-def as_counted(matrix: DataFrame) -> Expression:
-    """The raw counts in the shape of a layer, for analyses that skip normalisation."""
-    entries = positive(matrix).selectExpr(
-        "cell_id", "gene_id", "umis", "double(umis) AS normalized", "double(umis) AS x"
-    )
-    return Expression(entries, measure(cell_margins(entries)))
-
-
 def filter_and_normalize(
     matrix: DataFrame,
     min_genes: int = 500,
     max_genes: int | None = None,
     min_cells: int = 3,
-    target_sum: float = TARGET_SUM,
+    target_sum: float | None = TARGET_SUM,
 ) -> Expression:
     """Keep cells by their detected genes, then genes seen in ``min_cells`` of them, and normalise what is left."""
     counts = positive(matrix).select("cell_id", "gene_id", "umis")
@@ -107,6 +99,8 @@ def filter_and_normalize(
     return Expression(_normalized(kept, "total - coalesce(lost, 0)", target_sum), cells, genes)
 
 
-def _normalized(entries: DataFrame, total: str, target_sum: float) -> DataFrame:
+def _normalized(entries: DataFrame, total: str, target_sum: float | None) -> DataFrame:
+    if target_sum is None:
+        return entries.selectExpr("cell_id", "gene_id", "umis", "double(umis) AS normalized", "double(umis) AS x")
     scaled = entries.selectExpr("cell_id", "gene_id", "umis", f"{float(target_sum)}D * umis / ({total}) AS normalized")
     return scaled.withColumn("x", F.expr("ln(1 + normalized)"))
