@@ -23,7 +23,7 @@ from cellweave.runtime import checkpoint, lookup, task_count
 
 # The published defaults: softness of the clusters, reward for mixing, and ridge penalty.
 SOFTNESS, DIVERSITY, RIDGE = 0.1, 2.0, 1.0
-CELLS_PER_CLUSTER, MAX_CLUSTERS = 30, 100
+CELLS_PER_CLUSTER = 30
 
 MOST_CELLS_PER_TASK = 200_000
 
@@ -34,33 +34,33 @@ _STATE_SCHEMA = "cell_id bigint, label_no int, vec array<double>, corrected arra
 
 
 def correct_batches(
-    vectors: DataFrame, cells: DataFrame, batch_column: str, max_iterations: int = 50, tolerance: float = 1e-4
+    vectors: DataFrame,
+    cells: DataFrame,
+    batch_column: str,
+    max_iterations: int = 50,
+    tolerance: float = 1e-4,
+    n_clusters: int = 100,
+    seed_cells: int = 15,
 ) -> DataFrame:
-    """Each vector's ``corrected`` form. Cells with a null or unknown batch form one more batch.
+    """Every vector's ``corrected`` form. Cells with a null or unknown batch form one more batch.
 
-    A vector that occurs in several batches shows no batch effect, so it is neither learnt from nor moved.
-    Iteration stops when the mean squared move falls under ``tolerance`` times the total variance.
+    There are ``n_clusters`` soft clusters, if the cells suffice to give each ``CELLS_PER_CLUSTER``. They start
+    from ``seed_cells`` sampled cells each, and are then refitted to all cells in every iteration. Iteration
+    stops when the mean squared move falls under ``tolerance`` times the total variance.
     """
     as_given = vectors.selectExpr("cell_id", "CAST(vec AS ARRAY<DOUBLE>) AS vec")
     batched, batches = number_labels(attach_label(as_given, cells, batch_column))
-    in_several = batched.groupBy("vec").agg(F.expr("min(label_no) < max(label_no) AS shared")).where("shared")
-    flagged = batched.join(lookup(in_several), "vec", "left").withColumn("corrected", F.col("vec"))
-    tasks = task_count(vectors.sparkSession, vectors.count(), FEWEST_CELLS_PER_TASK, MOST_CELLS_PER_TASK)
-    movable = flagged.where("shared IS NULL").select("cell_id", "label_no", "vec", "corrected")
-    matrix = DenseMatrix.from_vectors(movable.repartition(tasks, "cell_id"))
-    if len(batches) < 2 or matrix.n_cells == 0:
+    if len(batches) < 2:
         return as_given.withColumnRenamed("vec", "corrected")
-    unmoved = flagged.where("shared").select("cell_id", "corrected")
-    return _iterate(matrix, len(batches), max_iterations, tolerance).union(unmoved)
-
-
-def _iterate(matrix: DenseMatrix, n_batches: int, max_iterations: int, tolerance: float) -> DataFrame:
+    tasks = task_count(vectors.sparkSession, vectors.count(), FEWEST_CELLS_PER_TASK, MOST_CELLS_PER_TASK)
+    start = batched.selectExpr("cell_id", "label_no", "vec", "vec AS corrected")
+    matrix = DenseMatrix.from_vectors(start.repartition(tasks, "cell_id"))
     n_cells, origin, scatter = matrix.moments(squares)
 
-    n_clusters = max(1, min(MAX_CLUSTERS, n_cells // CELLS_PER_CLUSTER))
-    sample = sample_vectors(matrix.rows, n_cells, CELLS_PER_CLUSTER // 2 * n_clusters)
+    n_clusters = max(1, min(n_clusters, n_cells // CELLS_PER_CLUSTER))
+    sample = sample_vectors(matrix.rows, n_cells, seed_cells * n_clusters)
     centers = _unit(kmeans(_unit(sample - origin), n_clusters))
-    clusters = _Clusters(origin, centers, np.zeros((n_batches, len(centers))))
+    clusters = _Clusters(origin, centers, np.zeros((len(batches), len(centers))))
 
     state, pending = matrix.rows, []
     for _ in range(max_iterations):

@@ -1,34 +1,34 @@
 """A batch-aware latent space, learnt by a generative model of the raw counts.
 
-Training is data-parallel: in each pass every task takes a few dozen Adam steps on its own cells,
-and the resulting weights are averaged (local SGD, Stich 2019). Only weights travel; their size is
-set by the numbers of genes and hidden units. Every cell is trained on.
+Training is data-parallel. The cells are dealt into shards by a hash of their id. In each pass every
+shard takes a few dozen Adam steps on its own cells, and the resulting weights are averaged (local SGD,
+Stich 2019). Only weights travel; their size is set by the numbers of genes and hidden units. Every cell
+is trained on equally often, and nothing depends on the number of cores or partitions.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cellweave.functions.batches import each_group
 from cellweave.functions.count_autoencoder import Weights, encode, gradients, initial_weights
 from cellweave.operators.dense import DenseMatrix, squares
 from cellweave.operators.labels import attach_label, number_labels
 from cellweave.operators.normalization import Expression
 from cellweave.operators.reduction import Summary, add, tree_reduce
+from cellweave.runtime import checkpoint
 
 MINIBATCH = 128
-STEPS_PER_PASS = 32
-FEWEST_PASSES = 6
+SHARD_CELLS = 1024
+EPOCHS_PER_PASS = 4
 LEARNING_RATE = 3e-3
 ADAM_DECAYS = 0.9, 0.99
 
-# With more epochs per pass than this, the model would learn a small table's noise by heart.
-MOST_REPEATS = 4
-
 
 def latent_vectors(
     expression: Expression,
@@ -36,7 +36,7 @@ def latent_vectors(
     batch_column: str,
     n_hidden: int = 128,
     n_latent: int = 40,
-    min_epochs: int = 2,
+    epochs: int = 24,
     seed: int = 0,
 ) -> DataFrame:
     """Train on the raw counts of the layer's cells and genes, and give each cell its posterior mean as ``vec``."""
@@ -45,10 +45,11 @@ def latent_vectors(
     if counts.n_cells == 0 or counts.width == 0:
         return counts.then(lambda block, _: np.zeros((len(block), n_latent)), n_latent).to_vectors()
 
+    counts = _in_shards(counts)
     with_logs = counts.then(lambda block, _: np.hstack([block, np.log1p(block)]), 2 * counts.width)
     mean_counts, mean_logs = np.split(with_logs.moments(squares).mean.astype(np.float32), 2)
     weights = initial_weights(mean_counts, len(batches), n_hidden, n_latent, seed)
-    weights = _Training.plan(counts, mean_logs, min_epochs, seed).run(counts, weights)
+    weights = _Training(counts, mean_logs, epochs, seed).run(weights)
 
     def posterior_mean(block: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
         return encode(weights, np.log1p(block) - mean_logs, rows["label_no"].to_numpy())[1]
@@ -56,64 +57,56 @@ def latent_vectors(
     return counts.then(posterior_mean, n_latent).to_vectors()
 
 
+def _in_shards(counts: DenseMatrix) -> DenseMatrix:
+    """The matrix sorted by ``shard``, in tasks whose number follows from the cells alone."""
+    n_shards = math.ceil(counts.n_cells / SHARD_CELLS)
+    n_tasks = min(n_shards, math.ceil(8 * math.sqrt(n_shards)))
+    dealt = counts.rows.withColumn("shard", F.expr(f"int(pmod(xxhash64(cell_id), {n_shards}))"))
+    ordered = dealt.repartitionById(n_tasks, "shard").sortWithinPartitions("shard", "cell_id")
+    return replace(counts, rows=checkpoint(ordered))
+
+
 @dataclass(frozen=True)
 class _Training:
-    """A schedule of passes. Large partitions are cut into ``n_shares`` that take turns; small ones are repeated."""
+    """Passes over the shards of ``counts``, which together take every cell through ``epochs`` epochs."""
 
+    counts: DenseMatrix
     mean_logs: np.ndarray
-    n_passes: int
-    n_shares: int
-    repeats: int
+    epochs: int
     seed: int
 
-    @classmethod
-    def plan(cls, counts: DenseMatrix, mean_logs: np.ndarray, min_epochs: int, seed: int) -> "_Training":
-        steps_per_epoch = math.ceil(counts.n_cells / counts.n_tasks / MINIBATCH)
-        n_shares = math.ceil(steps_per_epoch / STEPS_PER_PASS)
-        repeats = min(MOST_REPEATS, max(1, STEPS_PER_PASS // steps_per_epoch))
-        return cls(mean_logs, max(FEWEST_PASSES, min_epochs * n_shares), n_shares, repeats, seed)
-
-    def run(self, counts: DenseMatrix, weights: Weights) -> Weights:
+    def run(self, weights: Weights) -> Weights:
         energies = None
-        for pass_no in range(self.n_passes):
-            weights, energies = self._one_pass(counts, weights, energies, pass_no)
+        for first_epoch in range(0, self.epochs, EPOCHS_PER_PASS):
+            weights, energies = self._one_pass(weights, energies, first_epoch)
         return weights
 
-    def _one_pass(
-        self, counts: DenseMatrix, weights: Weights, energies: Weights | None, pass_no: int
-    ) -> tuple[Weights, Weights]:
-        """Train every task from the same weights, and average the results by the cells that each saw."""
-        walk = counts.blocks()
-        progress = pass_no / self.n_passes
+    def _one_pass(self, weights: Weights, energies: Weights | None, first_epoch: int) -> tuple[Weights, Weights]:
+        """Train every shard from the same weights, and average the results by the cells that each saw."""
+        expand, mean_logs, seed = self.counts.expand, self.mean_logs, self.seed
+        n_epochs, progress = min(EPOCHS_PER_PASS, self.epochs - first_epoch), first_epoch / self.epochs
         rate = LEARNING_RATE * min(1.0, 2 * (1 - progress))
         # The prior is faded in, or the decoder would learn to ignore the latent vector first.
         kl_weight = min(1.0, 0.1 + 2 * progress)
 
         def train(partition: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
-            random = np.random.default_rng([self.seed, pass_no, TaskContext.get().partitionId()])
-            optimizer, n_cells = _Adam(weights, energies, rate), 0
-            for block, rows in walk(partition):
-                n_cells += len(block)
-                for minibatch in self._minibatches(block, rows["label_no"].to_numpy(), random):
-                    noise = random.standard_normal((len(minibatch[0]), len(weights["decode"])), np.float32)
-                    optimizer.step(gradients(optimizer.weights, *minibatch, noise, kl_weight))
-            if n_cells:
+            for shard in each_group(partition, "shard"):
+                random = np.random.default_rng([seed, first_epoch, shard["shard"][0].as_py()])
+                counts, batches = expand(shard).astype(np.float32), shard["label_no"].to_numpy()
+                inputs, optimizer = np.log1p(counts) - mean_logs, _Adam(weights, energies, rate)
+                for _ in range(n_epochs):
+                    for cells in np.array_split(random.permutation(len(counts)), math.ceil(len(counts) / MINIBATCH)):
+                        noise = random.standard_normal((len(cells), len(weights["decode"])), np.float32)
+                        minibatch = counts[cells], inputs[cells], batches[cells]
+                        optimizer.step(gradients(optimizer.weights, *minibatch, noise, kl_weight))
                 state = [*map(optimizer.weights.get, weights), *map(optimizer.energies.get, weights)]
-                yield n_cells, *(n_cells * values for values in state)
+                yield len(counts), *(len(counts) * values for values in state)
 
-        share = counts.rows.where(f"pmod(xxhash64(cell_id), {self.n_shares}) = {pass_no % self.n_shares}")
-        n_cells, *sums = tree_reduce(share, train, add, 2 * sum(values.nbytes for values in weights.values()))
+        state_bytes = 2 * sum(values.nbytes for values in weights.values())
+        n_cells, *sums = tree_reduce(self.counts.rows, train, add, state_bytes)
         averages = [summed / n_cells for summed in sums]
         return dict(zip(weights, averages)), dict(zip(weights, averages[len(weights) :]))
 
-    def _minibatches(self, block: np.ndarray, batches: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:
-        """Shuffled minibatches of counts, encoder inputs and batch numbers."""
-        counts = block.astype(np.float32)
-        inputs = np.log1p(counts) - self.mean_logs
-        for _ in range(self.repeats):
-            for cells in np.array_split(random.permutation(len(counts)), math.ceil(len(counts) / MINIBATCH)):
-                yield counts[cells], inputs[cells], batches[cells]
-
 
 class _Adam:
     """Adam steps on a copy of the weights. ``energies`` are the running mean squares of the gradients."""

@@ -2,10 +2,11 @@
 
 The map minimises the UMAP objective (McInnes et al. 2018): linked cells attract each other, and all
 cells repel. It starts from the first two principal components. Every tile then moves its own cells
-for a number of epochs, while neighbours in other tiles and a sample of all other cells hold still;
-between these stretches the tiles exchange positions through a join.
+for a number of epochs, while all other cells hold still: its neighbours at their places, and the rest as
+counts on a grid. Between these stretches the tiles exchange positions through a join.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -20,8 +21,10 @@ from cellweave.operators.connectivity import connectivities
 from cellweave.operators.dense import DenseMatrix
 from cellweave.operators.linear import fit_pca
 from cellweave.operators.neighbors import NeighborGraph
-from cellweave.operators.tiling import apply_by_tile, sampled
-from cellweave.runtime import checkpoint, collect_bounded
+from cellweave.operators.reduction import Summary, add, tree_reduce
+from cellweave.operators.skew import salted_join
+from cellweave.operators.tiling import apply_by_tile
+from cellweave.runtime import checkpoint
 
 EXCHANGES = 4
 EPOCHS_PER_EXCHANGE = 30
@@ -34,7 +37,10 @@ REPULSION = 4.0
 
 # Each epoch estimates that push from this many cells of the own tile, and as many from the others.
 PUSHERS = 16
-MAX_BACKGROUND_CELLS = 16_384
+
+# The grid has this many squares from the origin to each side. They are a quarter of a unit wide near the
+# origin and grow beyond GRID_CORE, so that the grid covers any map.
+GRID_SQUARES, GRID_CORE, GRID_PITCH = 160, 10.0, 0.25
 
 _STATE_SCHEMA = (
     "tile int, cell_id bigint, map_x double, map_y double, "
@@ -82,16 +88,37 @@ def lay_out(
     wanted = state.selectExpr("tile", "explode(pulls) AS cell_id")
     foreign = checkpoint(wanted.subtract(state.select("tile", "cell_id")))
     for exchange in range(EXCHANGES):
-        size = min(MAX_BACKGROUND_CELLS, graph.n_cells // 2)
-        drawn = sampled(state.select("tile", "cell_id", "map_x", "map_y"), graph.n_cells, size, seed + exchange)
-        stretch = _Stretch(affinity, collect_bounded(drawn, size, "sampled cells"), graph.n_cells, exchange, seed)
+        stretch = _Stretch(affinity, _count_on_grid(state), exchange, seed)
         anchors = foreign.join(state.drop("tile"), "cell_id")
         rows = state.unionByName(anchors.withColumns(dict.fromkeys(["pulls", "weights", "mutual"], F.array())))
         state = checkpoint(apply_by_tile(rows, graph.n_tiles, stretch.move, _STATE_SCHEMA))
     # Repulsion has driven identical cells apart; they all take the place of the first of them.
     first_copy = "if(distances[0] = 0, least(cell_id, neighbor_ids[0]), cell_id) AS first_copy"
     places = state.selectExpr("cell_id AS first_copy", "map_x", "map_y")
-    return checkpoint(graph.lists.selectExpr("cell_id", first_copy).join(places, "first_copy").drop("first_copy"))
+    placed = salted_join(graph.lists.selectExpr("cell_id", first_copy), places, "first_copy", graph.n_cells)
+    return checkpoint(placed.drop("first_copy"))
+
+
+def _count_on_grid(state: DataFrame) -> np.ndarray:
+    """The number of cells in each square of the grid."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
+        return ((_per_square(_positions(batch)),) for batch in batches)
+
+    return tree_reduce(state.select("map_x", "map_y"), count, add, 8 * (2 * GRID_SQUARES) ** 2)[0]
+
+
+def _per_square(positions: np.ndarray) -> np.ndarray:
+    steps = np.floor(GRID_CORE / GRID_PITCH * np.arcsinh(positions.astype(np.float64) / GRID_CORE))
+    column, row = np.clip(steps + GRID_SQUARES, 0, 2 * GRID_SQUARES - 1).astype(np.intp)
+    return np.bincount(column * 2 * GRID_SQUARES + row, minlength=(2 * GRID_SQUARES) ** 2)
+
+
+def _drawn_from_grid(running_counts: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+    """The positions of ``size`` random cells, each anywhere in its square."""
+    squares = np.searchsorted(running_counts, random.integers(running_counts[-1], size=size), "right")
+    steps = np.stack(np.divmod(squares, 2 * GRID_SQUARES)) - GRID_SQUARES + random.random((2, size))
+    return (GRID_CORE * np.sinh(steps * GRID_PITCH / GRID_CORE)).astype(np.float32)
 
 
 def _start_positions(vectors: DataFrame, seed: int) -> DataFrame:
@@ -129,11 +156,10 @@ def _pulls(graph: NeighborGraph) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Stretch:
-    """The epochs between two exchanges. ``background`` is a sample of all cells with their tiles and positions."""
+    """The epochs between two exchanges. ``grid`` counts all cells by square."""
 
     affinity: Affinity
-    background: pa.Table
-    n_cells: int
+    grid: np.ndarray
     number: int
     seed: int
 
@@ -148,8 +174,8 @@ class _Stretch:
         load = np.maximum(np.bincount(heads, weights, n), 1)
 
         places = _positions(everyone)
-        own, own_share = places[:, :n], n / self.n_cells
-        others = _positions(self.background)[:, self.background["tile"].to_numpy() != tile]
+        own, own_share, n_drawn = places[:, :n], n / self.grid.sum(), n + PUSHERS - 1
+        others = np.cumsum(np.maximum(self.grid - _per_square(own), 0))
         random = np.random.default_rng([self.seed, self.number, tile])
         velocity = np.zeros((2, n))
         for epoch in range(EPOCHS_PER_EXCHANGE):
@@ -157,17 +183,16 @@ class _Stretch:
             towards = places.take(tails, axis=1) - places.take(heads, axis=1)
             towards *= weights * self.affinity.pull(towards[0] ** 2 + towards[1] ** 2)
             pulled = np.stack([np.bincount(heads, along, n) for along in towards]) / load
-            pushed = own_share * self._push(own, own, random) + (1 - own_share) * self._push(own, others, random)
+            pushed = own_share * self._push(own, own.take(random.integers(n, size=n_drawn), axis=1))
+            if others[-1]:
+                pushed += (1 - own_share) * self._push(own, _drawn_from_grid(others, n_drawn, random))
             # Repulsion starts weak, so that groups which overlap at the start can slide apart.
             velocity = MOMENTUM * velocity + pulled + REPULSION * min(1.0, 0.1 + 2 * progress) * pushed
             own += (1 - progress) * np.clip(velocity, -LONGEST_STEP, LONGEST_STEP)
         return with_columns(cells, map_x=own[0], map_y=own[1])
 
-    def _push(self, own: np.ndarray, crowd: np.ndarray, random: np.random.Generator) -> np.ndarray | float:
-        """The mean push on each own cell from a few random cells of ``crowd``."""
-        if crowd.shape[1] == 0:
-            return 0.0
-        drawn = crowd.take(random.integers(crowd.shape[1], size=own.shape[1] + PUSHERS - 1), axis=1)
+    def _push(self, own: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+        """The mean push on each own cell from ``PUSHERS`` consecutive ones of the ``drawn`` cells."""
         away = own[:, None, :] - sliding_window_view(drawn, own.shape[1], axis=1)
         return (away * self.affinity.push(away[0] ** 2 + away[1] ** 2)).mean(axis=1)
 
@@ -184,5 +209,5 @@ def _springs(cells: pa.Table, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return np.r_[heads, tails[back]], np.r_[tails, heads[back]], np.r_[weights, weights[back]]
 
 
-def _positions(cells: pa.Table) -> np.ndarray:
+def _positions(cells: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.stack([cells["map_x"].to_numpy(), cells["map_y"].to_numpy()]).astype(np.float32)
