@@ -1,6 +1,7 @@
 """Restartable stages on any Hadoop file system. Nothing here deletes or renames."""
 
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, refusing to write over one."""
+    file_system, hadoop_path = located(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = located(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def finished_stage(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
     """The folder that holds a stage's output, calling ``write`` only if no attempt has finished.
 
@@ -39,6 +54,5 @@ def finished_stage(spark: SparkSession, folder: str, write: Callable[[str], obje
     number = 1 + max((int(name.removeprefix("attempt-")) for name in attempts), default=0)
     attempt = f"{folder}/attempt-{number}"
     write(attempt)
-    file_system, marker = located(spark, f"{attempt}/{FINISHED_MARKER}")
-    file_system.create(marker).close()
+    write_text(spark, f"{attempt}/{FINISHED_MARKER}", "")
     return attempt

@@ -1,121 +1,121 @@
 """A Parquet table that takes upserts: each change is one more folder, and the newest row of a key wins."""
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellweave.runtime import checkpoint, stage
-from cellweave.sources.folders import exists, list_names
+from cellweave.runtime import collect_bounded, release, stage
+from cellweave.sources.folders import FINISHED_MARKER, exists, list_names, read_text, write_text
 
-MOST_PRUNING_VALUES = 200
-_FOLDER_NAME = re.compile(r"(\d{10})-(changes|snapshot)-[0-9a-f]+")
-
-
-class _Version(NamedTuple):
-    number: int
-    path: str
-    is_snapshot: bool
+# The driver keeps a few folder names per partition.
+MAX_PARTITIONS = 1_000_000
+_VERSION_NAME = re.compile(r"\d{10}-[0-9a-f]+")
+_LIVE_FILE = "_live.json"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one writer, unique in ``keys``.
+    """A table with one writer, unique in ``keys``, and partitioned by those of them in ``partition_by``.
 
-    An upsert writes only the changed rows. A version counts once Spark has marked its folder as
-    complete, so an interrupted write is ignored and can be repeated. Every ``snapshot_every``-th
-    version holds the whole table, which bounds what a reader merges; folders older than the newest
-    snapshot are no longer read and may be archived.
+    An upsert writes the changed rows, and notes which versions hold the current rows of each partition. So
+    a lookup opens only the files of the partitions that it asks for. A version counts once it is marked as
+    finished; an interrupted one is ignored and can be repeated. A partition that has gathered
+    ``snapshot_every`` versions is written whole when it next changes, and its older folders may be archived.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: tuple[str, ...]
+    partition_by: tuple[str, ...] = ()
     snapshot_every: int = 32
 
     def last_version(self) -> int:
-        """The number of the newest complete version, -1 for an empty table."""
-        versions = self._live_versions()
-        return versions[0].number if versions else -1
+        """The number of the newest finished version, -1 for an empty table."""
+        return next((int(name[:10]) for name in self._versions()), -1)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those that match it in its key columns."""
-        versions = self._live_versions()
-        rows = self._rows(versions)
-        if among is not None and versions:
-            rows = self._pruned(rows, among)
+        """The current rows; with ``among``, those that match it in its key columns, which name the partition."""
+        live = self._live(among)
+        rows = self._rows(live)
+        if among is not None and live:
             rows = rows.join(among, [rows[key].eqNullSafe(among[key]) for key in among.columns], "semi")
-        return (self._newest(rows) if len(versions) > 1 else rows).drop("_version")
+        return (self._newest(rows) if any(len(names) > 1 for names in live.values()) else rows).drop("_version")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert stored."""
-        stored = next(found for found in self._versions() if found.number == version)
-        return self._rows([stored]).where(F.col("_version") == version).drop("_version")
+        name = next(name for name in self._versions() if int(name[:10]) == version)
+        written = {part: [name] for part, names in self._live_in(name).items() if name in names}
+        return self._rows(written).where(F.col("_version") == version).drop("_version")
 
     def unknown(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key isn't stored yet."""
-        versions = self._live_versions()
-        if not versions:
-            return rows
-        rows = stage(rows)
-        stored = self._pruned(self._rows(versions), rows)
+        """Those of ``rows`` whose key isn't stored yet. They are read twice, so they should be stored."""
+        stored = self._rows(self._live(rows))
         return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in self.keys], "anti")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` in place of those with the same keys. A version already stored is skipped."""
-        versions = self._live_versions()
-        last = versions[0].number if versions else -1
+        last = self.last_version()
         version = last + 1 if version is None else version
         if version <= last:
             return
-        kind, rows = "changes", rows.withColumn("_version", F.lit(version).cast("bigint"))
-        if len(versions) >= self.snapshot_every:
-            kind, rows = "snapshot", self._newest(self._rows(versions).unionByName(rows))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/{version:010d}-{kind}-{uuid.uuid4().hex}")
+        live, name = self._live(), f"{version:010d}-{uuid.uuid4().hex}"
+        rows, full = rows.withColumn("_version", F.lit(version).cast("bigint")), {}
+        if any(len(names) >= self.snapshot_every for names in live.values()):
+            rows = stage(rows)
+            full = {part: names for part, names in self._live(rows).items() if len(names) >= self.snapshot_every}
+            rows = self._newest(self._rows(full).unionByName(rows))
+
+        path = f"{self.folder}/{name}"
+        rows.select("*", self._part()).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        for part in (entry[5:] for entry in list_names(self.spark, path) if entry.startswith("part=")):
+            live[part] = [name] if part in full else [*live.get(part, []), name]
+        write_text(self.spark, f"{path}/{_LIVE_FILE}", json.dumps(live))
+        write_text(self.spark, f"{path}/{FINISHED_MARKER}", "")
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, Sequence[str]], DataFrame], version: int | None = None
     ) -> None:
         """Upsert ``rows``, unique in the keys, after ``combine`` has folded them with the stored rows of those keys."""
-        if self._live_versions():
-            rows = checkpoint(rows)
-            rows = combine(self.read(among=rows.select(*self.keys)).unionByName(rows), self.keys)
-        self.upsert(rows, version)
+        if self.last_version() < 0:
+            self.upsert(rows, version)
+            return
+        rows = stage(rows)
+        self.upsert(combine(self.read(among=rows.select(*self.keys)).unionByName(rows), self.keys), version)
+        release(rows)
 
-    def _versions(self) -> Iterator[_Version]:
-        """The complete versions, newest first."""
+    def _part(self) -> Column:
+        """A partition's name: a digest, so that any value, null and the empty text too, makes a folder name."""
+        return F.md5(F.to_json(F.struct(*self.partition_by or [F.lit(0)]))).alias("part")
+
+    def _versions(self) -> Iterator[str]:
+        """The folder names of the finished versions, newest first."""
         for name in reversed(list_names(self.spark, self.folder)):
-            match = _FOLDER_NAME.fullmatch(name)
-            if match and exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
-                yield _Version(int(match[1]), f"{self.folder}/{name}", match[2] == "snapshot")
-
-    def _live_versions(self) -> list[_Version]:
-        """The complete versions from the newest back to the newest snapshot."""
-        live = []
-        for version in self._versions():
-            live.append(version)
-            if version.is_snapshot:
-                break
-        return live
-
-    def _rows(self, versions: list[_Version]) -> DataFrame:
+            if _VERSION_NAME.fullmatch(name) and exists(self.spark, f"{self.folder}/{name}/{FINISHED_MARKER}"):
+                yield name
+
+    def _live(self, among: DataFrame | None = None) -> dict[str, list[str]]:
+        """The versions that hold the current rows of each partition, or of those in which ``among`` has a row."""
+        live = next(map(self._live_in, self._versions()), {})
+        if among is None or not live:
+            return live
+        asked = collect_bounded(among.select(self._part()).distinct(), MAX_PARTITIONS, "partitions")
+        return {part: live[part] for part in asked["part"].to_pylist() if part in live}
+
+    def _live_in(self, name: str) -> dict[str, list[str]]:
+        return json.loads(read_text(self.spark, f"{self.folder}/{name}/{_LIVE_FILE}"))
+
+    def _rows(self, live: dict[str, list[str]]) -> DataFrame:
         schema = f"{self.schema}, _version bigint"
-        if not versions:
+        paths = [f"{self.folder}/{name}/part={part}" for part, names in live.items() for name in names]
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
-
-    def _pruned(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Filter on the leading key if few of its values are wanted, so that Parquet skips the others' row groups."""
-        leading = self.keys[0]
-        values = [row[0] for row in wanted.select(leading).distinct().take(MOST_PRUNING_VALUES + 1)]
-        few = len(values) <= MOST_PRUNING_VALUES and None not in values
-        return stored.where(F.col(leading).isin(values)) if few else stored
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from cellweave.operators.count_files import CountFiles
 from cellweave.operators.counting import COUNT_KEY, molecule_counts
 from cellweave.operators.incremental import BARCODE_KEY, add_up, keep_later_counts, latest_counts
+from cellweave.runtime import release, stage
 from cellweave.sources.keyed_table import KeyedTable
 from cellweave.sources.sinks import COUNTS_SCHEMA
 
+BY_SAMPLE = ("sample_id",)
+
 
 class MoleculeStore:
     """Molecule counts, and behind them the molecules seen so far, so that none is ever counted twice.
@@ -19,13 +22,15 @@ class MoleculeStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         molecule_schema = "sample_id string, barcode string, feature string, umi string"
-        self.molecules = KeyedTable(spark, f"{folder}/molecules", molecule_schema, (*COUNT_KEY, "umi"))
-        self.counts = KeyedTable(spark, f"{folder}/counts", COUNTS_SCHEMA, COUNT_KEY)
+        self.molecules = KeyedTable(spark, f"{folder}/molecules", molecule_schema, (*COUNT_KEY, "umi"), BY_SAMPLE)
+        self.counts = KeyedTable(spark, f"{folder}/counts", COUNTS_SCHEMA, COUNT_KEY, BY_SAMPLE)
 
     def merge(self, molecules: DataFrame) -> None:
         """Add distinct rows of ``sample_id, barcode, feature, umi``."""
         self._catch_up()
+        molecules = stage(molecules)
         self.molecules.upsert(self.molecules.unknown(molecules))
+        release(molecules)
         self._catch_up()
 
     def _catch_up(self) -> None:
@@ -42,7 +47,7 @@ class ReplicateStore:
             "sample_id string, barcode string, file_id bigint, line_no bigint, "
             "counts array<struct<feature: string, molecules: bigint>>, file_ids array<bigint>"
         )
-        self.table = KeyedTable(spark, folder, schema, BARCODE_KEY)
+        self.table = KeyedTable(spark, folder, schema, BARCODE_KEY, BY_SAMPLE)
 
     def load(self, files: CountFiles) -> None:
         """Upsert count files, in any order. A later line replaces all earlier counts of its barcode."""
@@ -63,4 +68,4 @@ class ReplicateStore:
 def quarantine_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The damaged lines of all deliveries to the store in ``folder``."""
     schema = "file_id bigint, line_no bigint, sample_id string, reason string, line string"
-    return KeyedTable(spark, f"{folder}/quarantine", schema, ("sample_id", "file_id", "line_no"))
+    return KeyedTable(spark, f"{folder}/quarantine", schema, ("sample_id", "file_id", "line_no"), BY_SAMPLE)

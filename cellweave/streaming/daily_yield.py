@@ -1,7 +1,8 @@
 """Each sample's reads per day, kept exact although runs arrive late or twice.
 
 A row counts for its own day however late it comes, so no watermark could ever close a day. The reads
-seen so far therefore live in a stored table and not in the executors' streaming state.
+seen so far therefore live in a stored table and not in the executors' streaming state. It is
+partitioned by sample and day, so a batch reads only the days that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,9 @@ class DailyYield:
     def __init__(self, spark: SparkSession, folder: str):
         counts = ", ".join(f"{name} bigint" for name in ("records", *COUNTED_FROM_GRADE))
         day = "sample_id string, run_day date"
-        self.days = KeyedTable(spark, f"{folder}/daily_yield", f"{day}, {counts}", DAY_KEY)
+        self.days = KeyedTable(spark, f"{folder}/daily_yield", f"{day}, {counts}", DAY_KEY, ("sample_id",))
         self.reads = KeyedTable(
-            spark, f"{folder}/seen_reads", f"{day}, read_id bigint, grade int", (*DAY_KEY, "read_id")
+            spark, f"{folder}/seen_reads", f"{day}, read_id bigint, grade int", (*DAY_KEY, "read_id"), DAY_KEY
         )
 
     def add(self, records: DataFrame, batch_no: int) -> None:
