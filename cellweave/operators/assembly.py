@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.genomics import cell_name
+from cellweave.operators.annotation import mark_te
 from cellweave.operators.count_files import HAS_POSITIVE_VALUE, CountFiles
-from cellweave.runtime import checkpoint, lookup
+from cellweave.operators.ranking import with_position
+from cellweave.runtime import Measured, checkpoint, lookup, measure
 
 CELL_KEY = ["sample_id", "cell_name"]
 
@@ -28,23 +30,59 @@ def counted_cells(files: CountFiles, cells: DataFrame) -> DataFrame:
     return cells.drop("dataset").join(lookup(files.samples()), "sample_id")
 
 
-def assemble(files: CountFiles, cells: DataFrame, repeats_within: str = "dataset") -> DataFrame:
-    """A row per kept line of each of the :func:`counted_cells`, or one with a null line if it has none."""
+def assemble(files: CountFiles, cells: DataFrame, repeats_within: str = "dataset") -> Measured:
+    """A slim row per kept line of each of the :func:`counted_cells`, or one with nulls if it has none.
+
+    ``file_id`` and ``line_no`` say where the line is; :func:`with_lines` fetches it.
+    """
     slim = cells.select("cell_id", "dataset", *CELL_KEY)
-    return checkpoint(slim.join(kept_lines(files, repeats_within), CELL_KEY, "left").drop("sample_id", "alone"))
+    lines = kept_lines(files, repeats_within).withColumn("has_counts", F.expr(HAS_POSITIVE_VALUE)).drop("line")
+    return measure(slim.join(lines, CELL_KEY, "left"))
+
+
+def with_lines(files: CountFiles, assembled: Measured) -> DataFrame:
+    """Add the ``line`` to assembled rows; null for a cell without one."""
+    lineless = assembled.frame.where("file_id IS NULL")
+    return _lined(files, assembled).unionByName(lineless, allowMissingColumns=True)
+
 
+def _lined(files: CountFiles, assembled: Measured) -> DataFrame:
+    return files.lines.select("file_id", "line_no", "line").join(assembled.for_join(), ["file_id", "line_no"])
 
-def assembled_entries(files: CountFiles, assembled: DataFrame) -> DataFrame:
-    """The positive values of assembled lines as a sparse matrix."""
-    return files.entries(assembled.where("line IS NOT NULL").select("cell_id", "file_id", "line_no", "line"))
 
+def assembled_entries(files: CountFiles, assembled: Measured) -> DataFrame:
+    """The positive values of assembled lines as a sparse matrix, in which a cell may have several lines."""
+    return files.entries(_lined(files, assembled).select("cell_id", "sample_id", "alone", "file_id", "line_no", "line"))
 
-def cells_without_counts(assembled: DataFrame) -> DataFrame:
+
+def cells_without_counts(assembled: Measured) -> DataFrame:
     """The assembled cells that have no line with a positive value."""
-    flagged = assembled.groupBy("cell_id").agg(F.expr(f"count_if({HAS_POSITIVE_VALUE}) AS lines"))
+    flagged = assembled.frame.groupBy("cell_id").agg(F.count_if("has_counts").alias("lines"))
     return flagged.where("lines = 0").select("cell_id")
 
 
+def feature_genes(features: DataFrame, te_names: DataFrame) -> DataFrame:
+    """The gene table of a container whose columns are the ``features``, numbered by name, with ``is_te``."""
+    numbered = with_position(features.select("feature").distinct(), [], ["feature"])
+    return checkpoint(mark_te(numbered, te_names).selectExpr("position AS gene_id", "feature AS symbol", "is_te"))
+
+
+def summed_per_cell(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("cell_id", "sample_id", "feature").agg(F.sum("molecules").alias("molecules"))
+
+
+def with_gene_ids(entries: DataFrame, genes: DataFrame) -> DataFrame:
+    """A container's matrix, from entries that are unique in cell and feature, and the :func:`feature_genes`."""
+    named = entries.join(lookup(genes.selectExpr("symbol AS feature", "gene_id")), "feature")
+    return named.selectExpr("cell_id", "gene_id", "molecules AS umis", "sample_id")
+
+
+def assembled_matrix(entries: DataFrame, genes: DataFrame) -> DataFrame:
+    """A container's matrix from :func:`assembled_entries`. Only cells that may have several lines are shuffled."""
+    added = summed_per_cell(entries.where("NOT alone"))
+    return with_gene_ids(entries.where("alone").select(*added.columns).union(added), genes)
+
+
 def known_gene_columns(files: CountFiles, genes: DataFrame) -> DataFrame:
     """Per dataset, the features of its first file that are gene symbols, numbered in header order."""
     first_files = files.headers.frame.groupBy("dataset").agg(F.min("file_id").alias("file_id"))
@@ -56,9 +94,9 @@ def known_gene_columns(files: CountFiles, genes: DataFrame) -> DataFrame:
     )
 
 
-def feature_totals(files: CountFiles, cells: DataFrame) -> DataFrame:
-    """Per dataset, the sum of each feature over the lines that have a cell; only positive sums."""
-    entries = files.entries(matched_lines(files, cells).select("file_id", "line"))
+def feature_totals(files: CountFiles, lines: DataFrame) -> DataFrame:
+    """Per dataset, the sum of each feature over some sound lines; only positive sums."""
+    entries = files.entries(lines.select("file_id", "line"))
     per_file = entries.groupBy("file_id", "feature").agg(F.sum("molecules").alias("total"))
     in_dataset = per_file.join(files.headers.for_join("file_id", "dataset"), "file_id")
     return in_dataset.groupBy("dataset", "feature").agg(F.sum("total").alias("total"))
@@ -77,6 +115,12 @@ def with_feature_columns(files: CountFiles, cells: DataFrame, features: Mapping[
     return cells.join(picked, CELL_KEY, "left")
 
 
+def with_indexed_counts(files: CountFiles, cells: DataFrame, features: Mapping[str, str]) -> DataFrame:
+    """The cells with a column for each entry ``column name -> feature``, summed over the lines with their name."""
+    picked = files.chosen_counts(files.sound_lines(), features).groupBy(F.col("barcode").alias("cell_name"))
+    return cells.drop(*features).join(picked.agg(*(F.sum(name).alias(name) for name in features)), "cell_name", "left")
+
+
 def reconciliation(files: CountFiles, cells: DataFrame) -> DataFrame:
     """Per sample, what became of its lines, and how many of its cells have no line or several."""
     lines = files.checked_lines().selectExpr("sample_id", "1 AS data_lines", "int(reason IS NOT NULL) AS skipped")
@@ -112,5 +156,5 @@ def cell_matrix(counts: DataFrame, cells: DataFrame) -> DataFrame:
         named.join(cells.select("cell_id", *CELL_KEY), CELL_KEY)
         .withColumn("copy_no", F.row_number().over(copies))
         .where("copy_no = 1")
-        .selectExpr("cell_id", "barcode", "inline(profile)")
+        .selectExpr("cell_id", "sample_id", "barcode", "inline(profile)")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellweave.operators.counting import tagged
 from cellweave.operators.ranking import with_position
-from cellweave.runtime import checkpoint, lookup, measure
+from cellweave.runtime import Measured, checkpoint, lookup
 
 EXPECTED_CELLS = 25_000
 
@@ -13,9 +13,15 @@ EXPECTED_CELLS = 25_000
 SKETCH_BITS = 14
 
 
+def barcode_depths(records: DataFrame) -> DataFrame:
+    """The distinct ``molecules`` of every sample and barcode: 0 for a null barcode, or one without any UMI."""
+    umi = F.when(F.col("barcode").isNotNull(), F.col("umi"))
+    return records.groupBy("sample_id", "barcode").agg(F.count_distinct(umi).alias("molecules"))
+
+
 def barcode_ranks(records: DataFrame, expected_cells: int = EXPECTED_CELLS) -> DataFrame:
     """Rank each sample's barcodes by molecules, with the share of the sample's molecules up to each rank."""
-    depths = checkpoint(tagged(records).groupBy("sample_id", "barcode").agg(F.count_distinct("umi").alias("molecules")))
+    depths = checkpoint(barcode_depths(tagged(records)))
     # A sample with m molecules has at most sqrt(2m) distinct depths, so these windows stay small.
     down_to_here = "OVER (PARTITION BY sample_id ORDER BY molecules DESC)"
     levels = (
@@ -40,17 +46,12 @@ def barcode_ranks(records: DataFrame, expected_cells: int = EXPECTED_CELLS) -> D
     )
 
 
-def surplus_barcodes(records: DataFrame, expected_cells: int = EXPECTED_CELLS) -> DataFrame:
-    """The barcodes beyond each sample's ``expected_cells`` deepest, prepared for a join.
-
-    Only samples that have more barcodes than that are ranked.
-    """
-    per_sample = tagged(records).groupBy("sample_id").agg(F.count_distinct("barcode").alias("barcodes"))
-    crowded = measure(per_sample.where(F.col("barcodes") > expected_cells))
-    if crowded.n_rows == 0:
-        return records.select("sample_id", "barcode").limit(0)
-    ranks = barcode_ranks(records.join(crowded.for_join("sample_id"), "sample_id", "semi"), expected_cells)
-    return lookup(ranks.where("NOT kept").select("sample_id", "barcode"))
+def deepest_barcodes(depths: Measured, expected_cells: int = EXPECTED_CELLS) -> DataFrame:
+    """Each sample's ``expected_cells`` deepest barcodes, from the :func:`barcode_depths`, prepared for a join."""
+    if depths.n_rows <= expected_cells:
+        return depths.for_join("sample_id", "barcode")
+    ranked = with_position(depths.frame, ["sample_id"], [F.desc("molecules"), "barcode"])
+    return lookup(ranked.where(F.col("position") < expected_cells).select("sample_id", "barcode"))
 
 
 def library_saturation(records: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ become a Spark schema: a line stays one compact string until its values are need
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.genomics import bare_barcode
@@ -65,21 +65,24 @@ class CountFiles:
 
         Lines are compared within a ``dataset``, or only within a ``sample_id``. The comparison is by
         feature name, so column order doesn't matter and an absent feature equals a missing value.
-        A line that is ``alone`` with its barcode needs no digest of its values.
+        Only lines that aren't ``alone`` with their barcode are compared, and by digests of their values,
+        so the wide lines themselves stay where they are.
         """
-        key = [within, "bare"]
+        key, place = [within, "bare"], ["file_id", "line_no"]
         bare = bare_barcode("barcode").alias("bare")
         shared = self.lines.groupBy(within, bare).agg(F.count("*").alias("sharing")).where("sharing > 1")
-        lines = self.sound_lines().select("*", bare).join(lookup(shared), key, "left")
+        contested = replace(self, lines=self.lines.select("*", bare).join(lookup(shared), key, "semi")).checked_lines()
         pairs = F.zip_with(
             "features", _values(), lambda name, text: F.concat(name, F.lit(","), F.when(text != "", text.cast("int")))
         )
-        digest = F.when(F.col("sharing").isNotNull(), F.sha2(F.array_join(F.sort_array(pairs), ","), 256))
-        digested = lines.join(self.headers.for_join("file_id", "features"), "file_id").withColumn("digest", digest)
-        # Spark cuts each group to its first row before the shuffle, so many copies do no harm.
-        copies = Window.partitionBy("bare", within, "digest").orderBy("file_id", "line_no")
-        firsts = digested.withColumn("copy_no", F.row_number().over(copies)).where("copy_no = 1")
-        return firsts.selectExpr(*self.lines.columns, "digest IS NULL AS alone")
+        digest = F.when(F.isnull("reason"), F.sha2(F.array_join(F.sort_array(pairs), ","), 256)).alias("digest")
+        headed = contested.join(self.headers.for_join("file_id", "features"), "file_id")
+        digests = measure(headed.select(*place, *key, digest))
+        firsts = digests.frame.groupBy(*key, "digest").agg(F.min(F.struct(*place)).alias("first"))
+        judged = digests.frame.join(firsts.selectExpr("first.*", "true AS is_first"), place, "left")
+        verdicts = digests.narrowed(judged.selectExpr(*place, "is_first IS NULL AS repeated")).for_join()
+        kept = self.sound_lines().join(verdicts, place, "left").where("repeated IS NOT TRUE")
+        return kept.selectExpr(*self.lines.columns, "repeated IS NULL AS alone")
 
     def with_values(self, lines: DataFrame) -> DataFrame:
         """Add the parallel arrays ``features`` and ``texts`` to sound lines; null where there is no line."""

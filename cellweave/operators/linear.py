@@ -81,8 +81,8 @@ class PrincipalAxes:
     total_variance: float
 
     def project(self, matrix: DenseMatrix, whiten: bool = False) -> DenseMatrix:
-        """The centred rows in the coordinates of the axes; with ``whiten`` each has variance 1."""
-        mean, axes = self.mean, self.axes
+        """The centred rows in the coordinates of the axes; with ``whiten`` each has variance 1, or none."""
+        mean, axes = self.mean, self.axes * (self.eigenvalues > 0)
         if whiten:
             axes = np.divide(axes, np.sqrt(self.eigenvalues), out=np.zeros_like(axes), where=self.eigenvalues > 0)
         return matrix.then(lambda block, _: (block - mean) @ axes, axes.shape[1])

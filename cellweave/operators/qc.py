@@ -24,7 +24,8 @@ class QcRules:
 
     With ``genes_first``, rare genes are dropped before ``min_genes`` is tested; otherwise genes are
     judged by the cells that pass it. Metrics and fences always come from the unfiltered matrix.
-    Columns in ``singlet_calls`` that the cell table lacks are not tested.
+    Those of the ``singlet_calls`` that the cell table has are tested, or with ``first_call_only`` just the
+    first of them. A table that has none is refused, since all doublets would pass unnoticed.
     """
 
     group_by: str = "sample_id"
@@ -36,6 +37,7 @@ class QcRules:
     max_total: int | None = None
     ribo_fences: bool = True
     singlet_calls: tuple[str, ...] = ("hashing_type", "crispr_type")
+    first_call_only: bool = False
     genes_first: bool = False
 
     @property
@@ -183,9 +185,11 @@ def _failures(rules: QcRules, cell_columns: list[str]) -> dict[str, Column]:
     steps["total"] = F.expr("total > total_upper") if rules.max_total is None else F.col("total") > rules.max_total
     if rules.ribo_fences:
         steps["pct_ribo"] = F.expr("pct_ribo > pct_ribo_upper OR pct_ribo < pct_ribo_lower")
-    for call in rules.singlet_calls:
-        if call in cell_columns:
-            steps[call.removesuffix("_type")] = unless(F.col(call) == "singlet")
+    calls = [call for call in rules.singlet_calls if call in cell_columns]
+    if rules.singlet_calls and not calls:
+        raise ValueError(f"the cell table has none of the singlet calls {list(rules.singlet_calls)}")
+    for call in calls[:1] if rules.first_call_only else calls:
+        steps[call.removesuffix("_type")] = unless(F.col(call) == "singlet")
     return steps
 
 

@@ -16,10 +16,10 @@ def with_position(frame: DataFrame, group: Sequence[str], order: Sequence[str |
     """Add ``position``, a row's place from 0 within its group, and ``group_size``. Nulls form a group."""
     ordered = checkpoint(frame.orderBy(*group, *order).withColumn("_row", F.monotonically_increasing_id()))
     # The upper 31 bits of an increasing id hold the number of the partition that made it.
-    return number_runs(ordered.withColumn("_range", F.shiftright("_row", 33)), group, ["_range"]).drop("_range")
+    return _number_runs(ordered.withColumn("_range", F.shiftright("_row", 33)), group, ["_range"]).drop("_range")
 
 
-def number_runs(rows: DataFrame, group: Sequence[str], run: Sequence[str]) -> DataFrame:
+def _number_runs(rows: DataFrame, group: Sequence[str], run: Sequence[str]) -> DataFrame:
     """Replace ``_row``, which counts without gaps inside each run, by ``position`` and ``group_size``.
 
     The runs of a group follow each other in the order of the ``run`` columns.

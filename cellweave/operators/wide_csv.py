@@ -1,11 +1,17 @@
 """Rendering counts as wide, unquoted CSV text: one numbered row per line, the header being line 0."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.operators.assembly import with_lines
 from cellweave.operators.count_files import CountFiles
 from cellweave.operators.ranking import with_position
-from cellweave.runtime import checkpoint, lookup
+from cellweave.runtime import Measured, checkpoint, lookup, measure
+
+# With tens of thousands of columns, this many lines make a part of about 128 MB.
+PART_LINES = 2000
 
 
 def sample_csv_lines(counts: DataFrame) -> DataFrame:
@@ -27,20 +33,28 @@ def sample_csv_lines(counts: DataFrame) -> DataFrame:
     return headers.selectExpr("sample_id", "0L AS line_no", "concat_ws(',', 'barcodes', features) AS line").union(rows)
 
 
-def dataset_csv_lines(files: CountFiles, assembled: DataFrame, columns: DataFrame) -> DataFrame:
-    """One file per dataset of assembled cells, indexed by cell name, missing values as empty fields."""
-    headers = checkpoint(
+def dataset_csv_lines(files: CountFiles, assembled: Measured, columns: DataFrame) -> DataFrame:
+    """One file per dataset of assembled cells, indexed by cell name, missing values as empty fields.
+
+    The slim rows are numbered first, which gives every line its place. So the text is shuffled once,
+    into partitions that are in order.
+    """
+    n_parts = max(columns.sparkSession.sparkContext.defaultParallelism, math.ceil(assembled.n_rows / PART_LINES))
+    part = f"int({{}} * {n_parts} DIV {max(assembled.n_rows, 1)}) AS part".format
+    numbered = with_position(assembled.frame, [], ["dataset", "cell_id", "file_id", "line_no"])
+    headers = measure(
         columns.groupBy("dataset")
         .agg(F.expr("sort_array(collect_list(struct(column_no, feature))).feature AS features"))
         .join(files.samples().select("dataset").distinct(), "dataset", "right")
         .selectExpr("dataset", "concat_ws(',', '', features) AS line", "coalesce(array_size(features), 0) AS width")
+        .join(numbered.groupBy("dataset").agg(F.min("position").alias("first")), "dataset", "left")
     )
-    ordered = with_position(assembled, ["dataset"], ["cell_id", "file_id", "line_no"])
     fields = "if(counts IS NULL OR width = 0, repeat(',', width), ',' || array_join(counts, ',', ''))"
     rows = (
-        files.aligned_counts(ordered, columns)
-        .join(lookup(headers.select("dataset", "width")), "dataset")
+        files.aligned_counts(with_lines(files, assembled.narrowed(numbered)), columns)
+        .join(headers.for_join("dataset", "width", "first"), "dataset")
         .withColumn("counts", F.col("counts").cast("array<string>"))
-        .selectExpr("dataset", "position + 1 AS line_no", f"cell_name || {fields} AS line")
+        .selectExpr("dataset", "position - first + 1 AS line_no", f"cell_name || {fields} AS line", part("position"))
     )
-    return headers.selectExpr("dataset", "0L AS line_no", "line").union(rows)
+    lines = headers.frame.selectExpr("dataset", "0L AS line_no", "line", part("coalesce(first, 0)")).union(rows)
+    return lines.repartitionById(n_parts, "part").drop("part")

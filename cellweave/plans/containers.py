@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.operators import matrix, reshaping
-from cellweave.operators.controls import IS_CONTROL
 from cellweave.operators.ranking import with_position
 from cellweave.runtime import checkpoint, run_together
 from cellweave.sources.container import Container
@@ -26,11 +25,6 @@ __all__ = [
     "concat_containers",
 ]
 
-# What is selected and downsampled unless the caller says otherwise.
-SELECTED_SAMPLES = ("DQ00000_rep1", "DQ00000_rep2", "DQ00001_rep1", "DQ00001_rep2", "DQ00001_rep3")
-TARGET_SIZES = {"NTC": 50, "KOQ1": 25, "KOQ2": 3}
-TARGET_FRACTIONS = {"NTC": 0.5, "KOQ1": 0.25}
-
 SAMPLED_GENE_COLUMNS = ("gene_id", "accession", "symbol", "gene_type")
 
 
@@ -95,8 +89,8 @@ def select_cells(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    samples: Sequence[str] | None = SELECTED_SAMPLES,
-    condition: Column | str | None = IS_CONTROL,
+    samples: Sequence[str] | None = None,
+    condition: Column | str | None = None,
 ) -> DataFrame:
     """Store the sub-container of some samples' cells that satisfy a SQL condition. ``None`` means all."""
     data = Container.open(spark, source, need_genes=False)
@@ -134,18 +128,14 @@ def _subsample(
 
 
 def subsample_targets_by_count(
-    spark: SparkSession, source: str, output: str | None = None, sizes: Mapping[str, int] = TARGET_SIZES, seed: int = 0
+    spark: SparkSession, source: str, output: str | None = None, *, sizes: Mapping[str, int], seed: int = 0
 ) -> DataFrame:
     """Store a container with the listed perturbations cut to fixed numbers of cells, and all others whole."""
     return _subsample(spark, source, output, sizes, "count", seed)
 
 
 def subsample_targets_by_fraction(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    fractions: Mapping[str, float] = TARGET_FRACTIONS,
-    seed: int = 0,
+    spark: SparkSession, source: str, output: str | None = None, *, fractions: Mapping[str, float], seed: int = 0
 ) -> DataFrame:
     """Store a container with the listed perturbations cut to shares of their cells, and all others whole."""
     return _subsample(spark, source, output, fractions, "fraction", seed)

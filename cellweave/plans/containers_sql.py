@@ -33,15 +33,6 @@ SELECT gene_id, count(cell_id) AS n_cells, (SELECT count(DISTINCT cell_id) FROM
 FROM genes LEFT JOIN entries USING (gene_id) GROUP BY gene_id
 """
 
-SELECT_CELLS_SQL = """
-SELECT cell_id, cell_name, cells.sample_id, guide, count(*) FILTER (umis > 0) AS n_genes,
-       coalesce(sum(umis), 0)::BIGINT AS total
-FROM cells LEFT JOIN gene_counts USING (cell_id)
-WHERE cells.sample_id IN ('DQ00000_rep1', 'DQ00000_rep2', 'DQ00001_rep1', 'DQ00001_rep2', 'DQ00001_rep3')
-  AND target_gene = 'NTC'
-GROUP BY ALL
-"""
-
 FILTER_GENES_BY_TOTAL_SQL = """
 SELECT cell_id, count(*) AS n_genes, sum(umis)::BIGINT AS total, count(*) FILTER (kept) AS kept_genes,
        sum(if(kept, umis, 0))::BIGINT AS kept_total

@@ -17,7 +17,8 @@ from cellweave.plans.alignments import (
     clean_and_index_alignments,
     extract_te_names,
 )
-from cellweave.runtime import checkpoint, run_together, spread
+from cellweave.runtime import checkpoint, lookup, measure, run_together, spread
+from cellweave.sources.container import Container
 from cellweave.sources.folders import finished_stage
 from cellweave.sources.sinks import (
     output_folder,
@@ -52,13 +53,17 @@ def _records(spark: SparkSession, source: str, **stored_as: str) -> DataFrame:
     return counting.with_plain_contigs(read_table(spark, source, "alignments", **stored_as))
 
 
-def _cell_counts(records: DataFrame, source: str, index: str | None, expected_cells: int) -> DataFrame:
+def _cell_counts(
+    records: DataFrame, source: str, index: str | None, expected_cells: int
+) -> tuple[DataFrame, DataFrame]:
+    """The counts of each sample's deepest barcodes, and all samples. Other barcodes' reads are never assigned."""
     spark = records.sparkSession
-    bins, surplus = run_together(
-        spark, lambda: feature_bins(spark, source, index), lambda: barcodes.surplus_barcodes(records, expected_cells)
+    bins, depths = run_together(
+        spark, lambda: feature_bins(spark, source, index), lambda: measure(barcodes.barcode_depths(records))
     )
-    counts = counting.molecule_counts(counting.feature_molecules(spread(records), bins))
-    return checkpoint(counts.join(surplus, ["sample_id", "barcode"], "anti"))
+    in_cells = spread(records).join(barcodes.deepest_barcodes(depths, expected_cells), ["sample_id", "barcode"], "semi")
+    counts = checkpoint(counting.molecule_counts(counting.feature_molecules(in_cells, bins)))
+    return counts, depths.frame.select("sample_id").distinct()
 
 
 def count_molecules(
@@ -72,11 +77,11 @@ def count_molecules(
 ) -> DataFrame:
     """Count molecules per feature for each sample's deepest barcodes, genes taking precedence over elements.
 
-    The counts are stored by sample in ``molecule_counts``; a rerun replaces the samples that it counts.
+    The counts are stored by sample in ``molecule_counts``; a rerun replaces every sample in its input.
     """
     records = _records(spark, source, barcode=barcode_field, umi=umi_field)
-    counts = _cell_counts(records, source, index, expected_cells)
-    write_sample_counts(counts, output_folder(spark, output))
+    counts, samples = _cell_counts(records, source, index, expected_cells)
+    write_sample_counts(counts, samples, output_folder(spark, output))
     return counts
 
 
@@ -88,7 +93,7 @@ def export_count_csv(
     expected_cells: int = EXPECTED_CELLS,
 ) -> DataFrame:
     """Count molecules and deliver each sample as a wide CSV file, ``count_csv/sample_id=<sample>``."""
-    counts = _cell_counts(_records(spark, source), source, index, expected_cells)
+    counts, _ = _cell_counts(_records(spark, source), source, index, expected_cells)
     lines = checkpoint(sample_csv_lines(counts))
     write_text_files(lines, f"{output_folder(spark, output)}/count_csv", "sample_id")
     return lines
@@ -100,7 +105,8 @@ def reads_to_marked_matrix(
     """Run the whole chain from reads to a cell matrix with the transposable elements marked.
 
     The stages ``index``, ``te_names``, ``records``, ``counts`` and ``container`` each have a folder under
-    ``output``, and a restart skips those that finished. Returns the extent of each cell's counts.
+    ``output``, and a restart skips those that finished. The last holds a container whose genes have
+    ``is_te``, and the ``barcode_counts`` behind it. Returns the extent of each cell's counts.
     """
     folder = output_folder(spark, output)
     index, names, cleaned = run_together(
@@ -111,7 +117,7 @@ def reads_to_marked_matrix(
     )
 
     def count(to: str) -> None:
-        write_sample_counts(_cell_counts(read_records(spark, cleaned), source, index, expected_cells), to)
+        write_sample_counts(*_cell_counts(read_records(spark, cleaned), source, index, expected_cells), to)
 
     counted = finished_stage(spark, f"{folder}/counts", count)
 
@@ -119,18 +125,15 @@ def reads_to_marked_matrix(
         counts = read_sample_counts(spark, counted)
         sequenced = read_table(spark, source, "alignments").select("sample_id").distinct()
         cells = read_table(spark, source, "cells")
-        write_tables(
-            to,
-            matrix=assembly.cell_matrix(counts, cells),
-            cells=cells.join(sequenced, "sample_id", "semi"),
-            features=annotation.mark_te(counts.select("feature").distinct(), read_table(spark, names, "te_names")),
-        )
-
-    container = finished_stage(spark, f"{folder}/container", assemble)
-    matrix, cells, features = (
-        spark.read.parquet(table_path(container, name)) for name in ("matrix", "cells", "features")
-    )
-    extents = matrix.join(features, "feature").groupBy("cell_id", "barcode").agg(
+        write_tables(to, barcode_counts=assembly.cell_matrix(counts, cells))
+        genes = assembly.feature_genes(counts, read_table(spark, names, "te_names"))
+        matrix = assembly.with_gene_ids(assembly.summed_per_cell(_barcode_counts(spark, to)), genes)
+        Container(matrix, cells.join(sequenced, "sample_id", "semi"), genes).write(to)
+
+    assembled = finished_stage(spark, f"{folder}/container", assemble)
+    data = Container.open(spark, assembled)
+    cells, features = data.cells, lookup(data.genes.selectExpr("symbol AS feature", "is_te"))
+    extents = _barcode_counts(spark, assembled).join(features, "feature").groupBy("cell_id", "barcode").agg(
         F.count("*").alias("n_features"),
         F.sum("molecules").alias("molecules"),
         F.expr("sum(if(is_te, molecules, 0)) AS te_molecules"),
@@ -138,6 +141,10 @@ def reads_to_marked_matrix(
     return cells.select("cell_id").join(extents, "cell_id", "left")
 
 
+def _barcode_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "barcode_counts"))
+
+
 def merge_topup_reads(
     spark: SparkSession, source: str, output: str | None = None, index: str | None = None
 ) -> DataFrame:

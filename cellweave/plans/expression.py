@@ -45,7 +45,8 @@ def _normalized(spark: SparkSession, source: str, target_sum: float = TARGET_SUM
     return normalization.normalize(read_table(spark, source, "gene_counts"), target_sum)
 
 
-def _gene_sets(spark: SparkSession, source: str, gene_sets: str | None) -> DataFrame:
+def cycle_gene_sets(spark: SparkSession, source: str, gene_sets: str | None) -> DataFrame:
+    """The CSV file ``gene_sets``, or else the table ``cycle_genes``."""
     return read_gene_sets(spark, gene_sets) if gene_sets else read_table(spark, source, "cycle_genes")
 
 
@@ -133,7 +134,7 @@ def regress_out_depth(
 def cell_cycle_scores(spark: SparkSession, source: str, gene_sets: str | None = None) -> DataFrame:
     """Score every cell for the S and G2/M genes and call its phase. ``gene_sets`` is a CSV file of phase and symbol."""
     return cycle_scores(
-        _normalized(spark, source), read_table(spark, source, "genes"), _gene_sets(spark, source, gene_sets)
+        _normalized(spark, source), read_table(spark, source, "genes"), cycle_gene_sets(spark, source, gene_sets)
     )
 
 
@@ -147,11 +148,9 @@ def regress_out_cell_cycle(
     min_cells: int = 3,
 ) -> DataFrame:
     """Remove the effect of the cell cycle from every variable gene, storing ``gene_order`` and ``cycle_scores``."""
-    counts = read_table(spark, source, "gene_counts")
-    layer = normalization.filter_and_normalize(counts, min_genes, min_cells=min_cells)
-    scored = Analysis(counts, genes=read_table(spark, source, "genes"), expression=layer).score_cell_cycle(
-        _gene_sets(spark, source, gene_sets)
-    )
+    analysis = Analysis(read_table(spark, source, "gene_counts"), genes=read_table(spark, source, "genes"))
+    filtered = analysis.filter_depth(min_genes, min_cells=min_cells)
+    scored = filtered.score_cell_cycle(cycle_gene_sets(spark, source, gene_sets))
     residuals = scored.select_variable_genes(n_top).regress_out(list(PHASE_SCORES.values())).dense_matrix()
     write_tables(output_folder(spark, output), gene_order=residuals.gene_table(), cycle_scores=scored.cells)
     return residuals.to_vectors("residuals")

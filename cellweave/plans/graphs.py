@@ -1,6 +1,7 @@
 """Jobs on a given cell embedding: neighbours, clusters, maps and batch correction.
 
 ``n_neighbors`` counts the cell itself, and ``n_dims`` is the number of leading dimensions that are used.
+``embedding`` names any embedding stored in ``source``, such as the ``pca`` that an analysis left there.
 """
 
 from collections.abc import Mapping
@@ -13,11 +14,11 @@ from cellweave.operators.batch_correction import correct_batches
 from cellweave.operators.communities import find_clusters
 from cellweave.operators.connectivity import connectivities
 from cellweave.operators.layout import lay_out
-from cellweave.operators.neighbors import GOOD_RECALL, NeighborGraph, nearest_neighbors
-from cellweave.plans.replicates import INSPECTED_ELEMENTS, count_files
+from cellweave.operators.neighbors import GOOD_RECALL, TRIAL_CELLS, nearest_neighbors
+from cellweave.plans.replicates import count_files
 from cellweave.runtime import checkpoint, run_together
 from cellweave.sources.sinks import output_folder, write_tables
-from cellweave.sources.tables import read_table
+from cellweave.sources.tables import GIVEN_EMBEDDING, read_embedding, read_table
 
 __all__ = [
     "nearest_cells_exact",
@@ -31,31 +32,41 @@ __all__ = [
 ]
 
 
-def _vectors(spark: SparkSession, source: str, n_dims: int) -> DataFrame:
-    return read_table(spark, source, "cell_vectors").select("cell_id", F.slice("vec", 1, n_dims).alias("vec"))
+def _vectors(spark: SparkSession, source: str, embedding: str, n_dims: int) -> DataFrame:
+    return read_embedding(spark, source, embedding).withColumn("vec", F.slice("vec", 1, n_dims))
 
 
-def _graph(spark: SparkSession, source: str, n_neighbors: int, n_dims: int, recall: float = 1.0) -> NeighborGraph:
-    return nearest_neighbors(_vectors(spark, source, n_dims), n_neighbors, recall)
-
-
-def nearest_cells_exact(spark: SparkSession, source: str, n_neighbors: int = 10, n_dims: int = 30) -> DataFrame:
+def nearest_cells_exact(
+    spark: SparkSession, source: str, n_neighbors: int = 10, n_dims: int = 30, embedding: str = GIVEN_EMBEDDING
+) -> DataFrame:
     """Find each cell's exact nearest neighbours."""
-    return _graph(spark, source, n_neighbors, n_dims).ranked()
+    return nearest_neighbors(_vectors(spark, source, embedding, n_dims), n_neighbors).ranked()
 
 
 def nearest_cells_approx(
-    spark: SparkSession, source: str, n_neighbors: int = 15, n_dims: int = 50, recall: float = GOOD_RECALL
+    spark: SparkSession,
+    source: str,
+    n_neighbors: int = 15,
+    n_dims: int = 50,
+    recall: float = GOOD_RECALL,
+    trial_cells: int = TRIAL_CELLS,
+    embedding: str = GIVEN_EMBEDDING,
 ) -> DataFrame:
     """Find near neighbours for millions of cells, trading a little ``recall`` for speed."""
-    return _graph(spark, source, n_neighbors, n_dims, recall).ranked()
+    return nearest_neighbors(_vectors(spark, source, embedding, n_dims), n_neighbors, recall, trial_cells).ranked()
 
 
 def neighbor_weights(
-    spark: SparkSession, source: str, n_neighbors: int = 10, n_dims: int = 30, recall: float = 1.0
+    spark: SparkSession,
+    source: str,
+    n_neighbors: int = 10,
+    n_dims: int = 30,
+    recall: float = 1.0,
+    embedding: str = GIVEN_EMBEDDING,
 ) -> DataFrame:
     """Turn the nearest neighbours into a symmetric, locally scaled connectivity graph."""
-    return connectivities(_graph(spark, source, n_neighbors, n_dims, recall)).select("cell_a", "cell_b", "weight")
+    graph = nearest_neighbors(_vectors(spark, source, embedding, n_dims), n_neighbors, recall)
+    return connectivities(graph).select("cell_a", "cell_b", "weight")
 
 
 def leiden_clusters(
@@ -65,9 +76,11 @@ def leiden_clusters(
     n_neighbors: int = 10,
     n_dims: int = 30,
     recall: float = 1.0,
+    embedding: str = GIVEN_EMBEDDING,
 ) -> DataFrame:
     """Group the cells into connected communities of the neighbour graph; a higher ``resolution`` gives more."""
-    return find_clusters(_graph(spark, source, n_neighbors, n_dims, recall), resolution, connected=True)
+    graph = nearest_neighbors(_vectors(spark, source, embedding, n_dims), n_neighbors, recall)
+    return find_clusters(graph, resolution, connected=True)
 
 
 def louvain_clusters(
@@ -77,9 +90,11 @@ def louvain_clusters(
     n_neighbors: int = 15,
     n_dims: int = 50,
     recall: float = 1.0,
+    embedding: str = GIVEN_EMBEDDING,
 ) -> DataFrame:
     """Group the cells into communities of high modularity, which needn't be connected."""
-    return find_clusters(_graph(spark, source, n_neighbors, n_dims, recall), resolution, connected=False)
+    graph = nearest_neighbors(_vectors(spark, source, embedding, n_dims), n_neighbors, recall)
+    return find_clusters(graph, resolution, connected=False)
 
 
 def cell_map_2d(
@@ -90,14 +105,19 @@ def cell_map_2d(
     min_dist: float = 0.3,
     spread: float = 1.0,
     recall: float = GOOD_RECALL,
+    embedding: str = GIVEN_EMBEDDING,
 ) -> DataFrame:
     """Lay the cells out in two dimensions so that neighbours in the embedding stay close."""
-    vectors = _vectors(spark, source, n_dims)
+    vectors = _vectors(spark, source, embedding, n_dims)
     return lay_out(nearest_neighbors(vectors, n_neighbors, recall), vectors, min_dist, spread)
 
 
 def explore_te_on_cell_map(
-    spark: SparkSession, source: str, features: Mapping[str, str] = INSPECTED_ELEMENTS, label: str = "hashtag"
+    spark: SparkSession,
+    source: str,
+    features: Mapping[str, str],
+    label: str = "hashtag",
+    embedding: str = GIVEN_EMBEDDING,
 ) -> DataFrame:
     """Build the table behind map plots: each cell's position, with a label and feature counts to colour it by."""
 
@@ -105,18 +125,23 @@ def explore_te_on_cell_map(
         lines = assembly.with_feature_columns(count_files(spark, source), read_table(spark, source, "cells"), features)
         return checkpoint(lines.groupBy("cell_id", label).agg(*(F.sum(column).alias(column) for column in features)))
 
-    positions, coloured = run_together(spark, lambda: cell_map_2d(spark, source), colours)
+    positions, coloured = run_together(spark, lambda: cell_map_2d(spark, source, embedding=embedding), colours)
     return positions.join(coloured, "cell_id", "left").select(*coloured.columns, "map_x", "map_y")
 
 
 def batch_correct_vectors(
-    spark: SparkSession, source: str, output: str | None = None, batch_column: str = "hashtag", max_iterations: int = 50
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    batch_column: str = "hashtag",
+    embedding: str = GIVEN_EMBEDDING,
+    **settings,
 ) -> DataFrame:
     """Remove differences between batches from the embedding while keeping cell types apart.
 
-    Stores ``cell_vectors_corrected`` beside a copy of ``cell_vectors``.
+    ``settings`` go to ``correct_batches``. Stores ``<embedding>_corrected`` beside a copy of the embedding.
     """
-    vectors = read_table(spark, source, "cell_vectors")
-    corrected = checkpoint(correct_batches(vectors, read_table(spark, source, "cells"), batch_column, max_iterations))
-    write_tables(output_folder(spark, output), cell_vectors=vectors, cell_vectors_corrected=corrected)
+    vectors = read_embedding(spark, source, embedding)
+    corrected = checkpoint(correct_batches(vectors, read_table(spark, source, "cells"), batch_column, **settings))
+    write_tables(output_folder(spark, output), **{embedding: vectors, f"{embedding}_corrected": corrected})
     return corrected

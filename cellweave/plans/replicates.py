@@ -14,7 +14,8 @@ from cellweave.operators.controls import CONTROL_TARGET
 from cellweave.operators.count_files import CountFiles
 from cellweave.operators.elements import ElementCounts
 from cellweave.operators.wide_csv import dataset_csv_lines
-from cellweave.runtime import checkpoint, lookup, run_together
+from cellweave.runtime import Measured, checkpoint, lookup, run_together
+from cellweave.sources.container import Container
 from cellweave.sources.folders import exists
 from cellweave.sources.sinks import output_folder, write_tables, write_text_files
 from cellweave.sources.stores import ReplicateStore, quarantine_table
@@ -37,10 +38,6 @@ __all__ = [
     "te_response_to_targets",
 ]
 
-# The elements and genes by which cells are inspected unless others are asked for, by column name.
-INSPECTED_ELEMENTS = {"te_a": "ValkA", "te_b": "ValkB"}
-INSPECTED_FEATURES = {**INSPECTED_ELEMENTS, "gene_a": "RPLQ1", "gene_b": "RPSQ1"}
-
 
 def count_files(spark: SparkSession, source: str, replicates: SampleFiles | None = None) -> CountFiles:
     """The table ``count_csv``, or the CSV files of ``replicates`` as one dataset named after ``source``."""
@@ -58,17 +55,30 @@ def _te_names(spark: SparkSession, source: str) -> DataFrame:
 
 def _assembled(
     spark: SparkSession, source: str, files: CountFiles, repeats_within: str = "dataset"
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, Measured]:
     cells = assembly.counted_cells(files, read_table(spark, source, "cells"))
     return cells, assembly.assemble(files, cells, repeats_within)
 
 
-def _write_assembled_csv(files: CountFiles, assembled: DataFrame, features: DataFrame, folder: str) -> DataFrame:
+def _write_assembled_csv(files: CountFiles, assembled: Measured, features: DataFrame, folder: str) -> DataFrame:
     lines = checkpoint(dataset_csv_lines(files, assembled, features))
     write_text_files(lines, f"{folder}/assembled_csv", "dataset")
     return lines
 
 
+def assembled_container(
+    spark: SparkSession, source: str, files: CountFiles, repeats_within: str = "dataset"
+) -> tuple[Container, Measured]:
+    """The container of the counted cells, with a gene per feature, and the assembled rows behind it."""
+    (cells, assembled), genes = run_together(
+        spark,
+        lambda: _assembled(spark, source, files, repeats_within),
+        lambda: assembly.feature_genes(files.header_entries(), _te_names(spark, source)),
+    )
+    matrix = assembly.assembled_matrix(assembly.assembled_entries(files, assembled), genes)
+    return Container(matrix, cells, genes), assembled
+
+
 def read_count_csv(
     spark: SparkSession, source: str, output: str | None = None, replicates: SampleFiles | None = None
 ) -> DataFrame:
@@ -92,28 +102,25 @@ def assemble_replicates(
     """Merge replicate count files, keep the quality-checked cells and mark the transposable elements.
 
     ``replicates`` maps any number of samples to their CSV files; by default the table ``count_csv`` is
-    read. With ``repeats_within="sample_id"``, equal lines in two replicates both stay. Stores the
-    container ``matrix``, ``cells`` and ``features``, the ``quarantine``, and ``assembled_csv``. Returns the
-    matrix, with a row of nulls for each cell that has no counts.
+    read. With ``repeats_within="sample_id"``, equal lines in two replicates both stay. Stores a container
+    that the quality and analysis jobs can open: its genes are the features, with ``is_te``, and a cell's
+    lines are added up. Beside it go the ``quarantine`` and ``assembled_csv``. Returns the counts line by
+    line, with a row of nulls for each cell that has none.
     """
     folder, files = output_folder(spark, output), count_files(spark, source, replicates)
-    (cells, assembled), names, features = run_together(
+    (data, assembled), features = run_together(
         spark,
-        lambda: _assembled(spark, source, files, repeats_within),
-        lambda: checkpoint(_te_names(spark, source)),
+        lambda: assembled_container(spark, source, files, repeats_within),
         lambda: checkpoint(files.dataset_features()),
     )
-    matrix = assembly.assembled_entries(files, assembled)
-    tables = {
-        "matrix": matrix,
-        "cells": cells,
-        "features": annotation.mark_te(features, names),
-        "quarantine": files.damaged_lines(),
-    }
     run_together(
-        spark, lambda: write_tables(folder, **tables), lambda: _write_assembled_csv(files, assembled, features, folder)
+        spark,
+        lambda: data.write(folder, quarantine=files.damaged_lines()),
+        lambda: _write_assembled_csv(files, assembled, features, folder),
     )
-    return annotation.mark_te(matrix, names).unionByName(
+    marks = lookup(data.genes.selectExpr("symbol AS feature", "is_te"))
+    marked = assembly.assembled_entries(files, assembled).join(marks, "feature")
+    return marked.select("cell_id", "file_id", "line_no", "feature", "molecules", "is_te").unionByName(
         assembly.cells_without_counts(assembled), allowMissingColumns=True
     )
 
@@ -139,14 +146,16 @@ def attach_counts_to_cells(
         lambda: _assembled(spark, source, files),
         lambda: checkpoint(assembly.known_gene_columns(files, read_table(spark, source, "genes"))),
     )
-    side = checkpoint(files.aligned_counts(assembled, columns).select("cell_id", "file_id", "line_no", "counts"))
+    aligned = files.aligned_counts(assembly.with_lines(files, assembled), columns)
+    side = checkpoint(aligned.select("cell_id", "file_id", "line_no", "counts"))
     write_tables(output_folder(spark, output), cells=cells, side_counts=side, side_columns=columns)
     return side
 
 
 def top_ten_features(spark: SparkSession, source: str, output: str | None = None, n_features: int = 10) -> DataFrame:
     """List each dataset's most abundant features, and store all sums as ``feature_totals``."""
-    totals = checkpoint(assembly.feature_totals(count_files(spark, source), read_table(spark, source, "cells")))
+    files, cells = count_files(spark, source), read_table(spark, source, "cells")
+    totals = checkpoint(assembly.feature_totals(files, assembly.matched_lines(files, cells)))
     write_tables(output_folder(spark, output), feature_totals=totals)
     return assembly.top_features(totals, n_features)
 
@@ -154,7 +163,7 @@ def top_ten_features(spark: SparkSession, source: str, output: str | None = None
 def annotate_cells_with_features(
     spark: SparkSession,
     source: str,
-    features: Mapping[str, str] = INSPECTED_FEATURES,
+    features: Mapping[str, str],
     metadata: tuple[str, ...] = ("hashtag", "target_gene"),
 ) -> DataFrame:
     """Put the counts of chosen features (``column name -> feature``) beside the cells' metadata."""

@@ -28,7 +28,7 @@ counts AS (
     WHERE molecules IS NOT NULL
 )"""
 
-_MATCHED = f"""{_COUNTS},
+MATCHED_LINES = f"""{_COUNTS},
 kept AS (
     SELECT file_id, line_no, dataset, sample_id, sample_id || '-' || split_part(barcode, '-', 1) AS cell_name
     FROM sound LEFT JOIN (SELECT file_id, line_no, list((feature, molecules) ORDER BY feature) AS profile
@@ -38,7 +38,7 @@ kept AS (
 matched AS (SELECT * FROM kept JOIN cells USING (sample_id, cell_name)),
 counted_cells AS (SELECT * FROM cells JOIN (SELECT DISTINCT sample_id, dataset FROM count_csv) USING (sample_id))"""
 
-_ELEMENTS = f"""{_MATCHED}, {NAMED_REPEATS},
+_ELEMENTS = f"""{MATCHED_LINES}, {NAMED_REPEATS},
 totals AS (
     SELECT cell_id, cell_type, target_gene, coalesce(sum(molecules), 0)::BIGINT AS total
     FROM matched LEFT JOIN counts USING (file_id, line_no) GROUP BY ALL
@@ -56,7 +56,7 @@ WHERE molecules > 0
 """
 
 ASSEMBLE_REPLICATES_SQL = f"""
-WITH {_MATCHED}, {NAMED_REPEATS},
+WITH {MATCHED_LINES}, {NAMED_REPEATS},
 entries AS (
     SELECT cell_id, file_id, line_no, feature, molecules, feature IN (SELECT te_name FROM named_repeats) AS is_te
     FROM matched JOIN counts USING (file_id, line_no) WHERE molecules > 0
@@ -65,7 +65,7 @@ SELECT cell_id, file_id, line_no, feature, molecules, is_te FROM counted_cells L
 """
 
 EXPORT_ASSEMBLED_CSV_SQL = f"""
-WITH {_MATCHED}
+WITH {MATCHED_LINES}
 SELECT dataset, 0::BIGINT AS line_no, coalesce(string_agg(',' || feature, '' ORDER BY column_no), '') AS line
 FROM (SELECT DISTINCT dataset FROM count_csv) LEFT JOIN dataset_features USING (dataset) GROUP BY dataset
 UNION ALL
@@ -77,7 +77,7 @@ GROUP BY dataset, cell_id, cell_name, file_id, line_no
 """
 
 ATTACH_COUNTS_TO_CELLS_SQL = f"""
-WITH {_MATCHED},
+WITH {MATCHED_LINES},
 known AS (
     SELECT dataset, feature, place FROM header_entries
     WHERE file_id IN (SELECT min(file_id) FROM headers GROUP BY dataset) AND feature IN (SELECT symbol FROM genes)
@@ -90,20 +90,12 @@ SELECT cell_id, file_id, line_no, counts FROM counted_cells LEFT JOIN lines USIN
 """
 
 TOP_TEN_FEATURES_SQL = f"""
-WITH {_MATCHED}
+WITH {MATCHED_LINES}
 SELECT dataset, (row_number() OVER (PARTITION BY dataset ORDER BY sum(molecules) DESC, feature))::INT AS rank_no,
        feature, sum(molecules)::BIGINT AS total
 FROM matched JOIN counts USING (file_id, line_no) WHERE molecules > 0 GROUP BY dataset, feature QUALIFY rank_no <= 10
 """
 
-ANNOTATE_CELLS_WITH_FEATURES_SQL = f"""
-WITH {_MATCHED}
-SELECT cell_id, file_id, line_no, hashtag, target_gene,
-       max(molecules) FILTER (feature = 'ValkA') AS te_a, max(molecules) FILTER (feature = 'ValkB') AS te_b,
-       max(molecules) FILTER (feature = 'RPLQ1') AS gene_a, max(molecules) FILTER (feature = 'RPSQ1') AS gene_b
-FROM cells LEFT JOIN kept USING (sample_id, cell_name) LEFT JOIN counts USING (file_id, line_no) GROUP BY ALL
-"""
-
 MARK_TE_FEATURES_SQL = f"""
 WITH {_HEADERS}, {NAMED_REPEATS}
 SELECT *, feature IN (SELECT te_name FROM named_repeats) AS is_te, feature IN (SELECT symbol FROM genes) AS is_gene
@@ -111,7 +103,7 @@ FROM dataset_features
 """
 
 RECONCILE_REPLICATES_SQL = f"""
-WITH {_MATCHED},
+WITH {MATCHED_LINES},
 line_fates AS (
     SELECT l.sample_id, count(*) FILTER (line_no > 0) AS data_lines,
            count(*) FILTER (line_no > 0 AND s.dataset IS NULL) AS skipped,

@@ -1,8 +1,11 @@
 """Jobs of a perturbation screen: calling hashtags and guides, and measuring cells against the controls.
 
 ``controls`` is a SQL condition on the cell table; by default it picks the non-targeting guides.
+``embedding`` names any embedding stored in ``source``.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from cellweave.operators.controls import CONTROL_TARGET, IS_CONTROL, Sphering
 from cellweave.operators.tags import MIN_MARGIN, MIN_UMIS
 from cellweave.runtime import checkpoint, run_together
 from cellweave.sources.sinks import output_folder, write_tables
-from cellweave.sources.tables import read_table
+from cellweave.sources.tables import GIVEN_EMBEDDING, read_embedding, read_table
 
 __all__ = [
     "best_two_tags",
@@ -62,31 +65,40 @@ def guide_knockdown(spark: SparkSession, source: str, min_margin: float = MIN_MA
     return tags.knockdown(guides, read_table(spark, source, "gene_counts"), read_table(spark, source, "genes"))
 
 
-def _vectors_and_cells(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, source, "cell_vectors"), read_table(spark, source, "cells")
+def _vectors_and_cells(spark: SparkSession, source: str, embedding: str) -> tuple[DataFrame, DataFrame]:
+    return read_embedding(spark, source, embedding), read_table(spark, source, "cells")
 
 
-def center_on_pooled_controls(spark: SparkSession, source: str, controls: Column | str = IS_CONTROL) -> DataFrame:
+def center_on_pooled_controls(
+    spark: SparkSession, source: str, controls: Column | str = IS_CONTROL, embedding: str = GIVEN_EMBEDDING
+) -> DataFrame:
     """Centre the embedding on the mean of all control cells."""
-    return control_space.center_on_controls(*_vectors_and_cells(spark, source), controls)
+    return control_space.center_on_controls(*_vectors_and_cells(spark, source, embedding), controls)
 
 
 def center_on_control_guides(
-    spark: SparkSession, source: str, controls: Column | str = IS_CONTROL, guide: str = "guide"
+    spark: SparkSession,
+    source: str,
+    controls: Column | str = IS_CONTROL,
+    guide: str = "guide",
+    embedding: str = GIVEN_EMBEDDING,
 ) -> DataFrame:
     """Centre the embedding on the mean of the control guides' means, so that no large guide dominates."""
-    return control_space.center_on_controls(*_vectors_and_cells(spark, source), controls, guide)
+    return control_space.center_on_controls(*_vectors_and_cells(spark, source, embedding), controls, guide)
 
 
 def _control_covariance(
-    spark: SparkSession, source: str, controls: Column | str | None
+    spark: SparkSession, source: str, controls: Column | str | None, embedding: str
 ) -> control_space.Covariance | None:
-    return control_space.covariance(control_space.select_vectors(*_vectors_and_cells(spark, source), controls))
+    vectors, cells = _vectors_and_cells(spark, source, embedding)
+    return control_space.covariance(control_space.select_vectors(vectors, cells, controls))
 
 
-def control_covariance(spark: SparkSession, source: str, controls: Column | str | None = IS_CONTROL) -> DataFrame:
+def control_covariance(
+    spark: SparkSession, source: str, controls: Column | str | None = IS_CONTROL, embedding: str = GIVEN_EMBEDDING
+) -> DataFrame:
     """Estimate the mean and covariance of the embedding among the control cells; no rows for fewer than two."""
-    fitted = _control_covariance(spark, source, controls)
+    fitted = _control_covariance(spark, source, controls, embedding)
     if fitted is None:
         return spark.createDataFrame([], "dim_i int, dim_j int, n_controls bigint, mean_i double, covariance double")
     values = {"n_controls": fitted.count, "mean_i": fitted.mean[:, None], "covariance": fitted.matrix}
@@ -94,10 +106,10 @@ def control_covariance(spark: SparkSession, source: str, controls: Column | str
 
 
 def control_covariance_shrunk(
-    spark: SparkSession, source: str, controls: Column | str | None = IS_CONTROL
+    spark: SparkSession, source: str, controls: Column | str | None = IS_CONTROL, embedding: str = GIVEN_EMBEDDING
 ) -> DataFrame:
     """Estimate a control covariance that is well conditioned even with few cells, by oracle approximating shrinkage."""
-    fitted = _control_covariance(spark, source, controls)
+    fitted = _control_covariance(spark, source, controls, embedding)
     if fitted is None:
         return spark.createDataFrame(
             [], "dim_i int, dim_j int, shrinkage double, covariance double, covariance_flat double"
@@ -111,15 +123,22 @@ def control_covariance_shrunk(
 
 
 def sphere_on_controls(
-    spark: SparkSession, source: str, output: str | None = None, controls: Column | str | None = IS_CONTROL
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    controls: Column | str | None = IS_CONTROL,
+    blend: float = control_space.BLEND,
+    shrink: bool = True,
+    embedding: str = GIVEN_EMBEDDING,
 ) -> DataFrame:
     """Whiten the embedding by the controls' covariance, so that perturbations stand out from normal variation.
 
-    Stores ``cell_vectors_sphered`` beside a copy of ``cell_vectors``.
+    A larger ``blend`` spheres less, and without ``shrink`` the plain covariance is used. Stores
+    ``<embedding>_sphered`` beside a copy of the embedding.
     """
-    vectors, cells = _vectors_and_cells(spark, source)
-    sphered = checkpoint(control_space.sphere_on_controls(vectors, cells, controls))
-    write_tables(output_folder(spark, output), cell_vectors=vectors, cell_vectors_sphered=sphered)
+    vectors, cells = _vectors_and_cells(spark, source, embedding)
+    sphered = checkpoint(control_space.sphere_on_controls(vectors, cells, controls, blend, shrink))
+    write_tables(output_folder(spark, output), **{embedding: vectors, f"{embedding}_sphered": sphered})
     return sphered
 
 
@@ -129,13 +148,14 @@ def sphere_and_recolor(
     output: str | None = None,
     controls: Column | str = IS_CONTROL,
     ridge: float = 1e-6,
+    embedding: str = GIVEN_EMBEDDING,
 ) -> DataFrame:
     """Whiten the embedding on all cells, then give it the mean and covariance of the control cells.
 
     The fitted maps are stored as ``all_cells_sphering`` and ``control_sphering``, for ``Sphering.from_table``.
     """
     fitted = run_together(
-        spark, lambda: _control_covariance(spark, source, None), lambda: _control_covariance(spark, source, controls)
+        spark, *(partial(_control_covariance, spark, source, chosen, embedding) for chosen in (None, controls))
     )
     of_all, of_controls = (covariance and Sphering.fit(covariance.ridged(ridge)) for covariance in fitted)
     if of_all is None:
@@ -144,17 +164,21 @@ def sphere_and_recolor(
     write_tables(
         output_folder(spark, output), **{name: sphering.to_table(spark) for name, sphering in maps.items() if sphering}
     )
-    sphered = read_table(spark, source, "cell_vectors").select("cell_id", of_all.sphere("vec").alias("sphered"))
+    sphered = read_embedding(spark, source, embedding).select("cell_id", of_all.sphere("vec").alias("sphered"))
     return sphered.withColumn(
         "recolored", of_controls.recolor("sphered") if of_controls else F.lit(None).cast("array<double>")
     )
 
 
 def target_effect_sizes(
-    spark: SparkSession, source: str, label: str = "target_gene", control: str = CONTROL_TARGET
+    spark: SparkSession,
+    source: str,
+    label: str = "target_gene",
+    control: str = CONTROL_TARGET,
+    embedding: str = GIVEN_EMBEDDING,
 ) -> DataFrame:
     """Rank the perturbed genes by how far their cells lie from the controls in the sphered embedding."""
-    vectors, cells = _vectors_and_cells(spark, source)
+    vectors, cells = _vectors_and_cells(spark, source, embedding)
     sphering = control_space.control_sphering(control_space.select_vectors(vectors, cells, F.col(label) == control))
     if sphering is None:
         return spark.createDataFrame([], f"`{label}` string, n_cells bigint, effect double, rank_no int")

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellweave.runtime import new_folder, run_together
+from cellweave.sources.folders import list_names
 from cellweave.sources.tables import SCHEMAS, table_path
 
 COUNTS_SCHEMA = "sample_id string, barcode string, feature string, molecules bigint"
@@ -36,26 +38,46 @@ def in_sorted_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def write_text_files(lines: DataFrame, folder: str, by: str, replace: bool = False) -> None:
-    """Write one text per value of ``by``, as ``<folder>/<by>=<value>/part-*``.
+    """Write one text per value of ``by``, as ``<folder>/<by>=<value>/part-*``, from scanned or checkpointed lines.
 
-    The parts, taken in the order of their names, hold the text in the order of ``line_no``.
+    The parts, taken in the order of their names, hold the text in the order of ``line_no``. If the
+    partitions already follow each other in that order, as the splits of a file do, nothing is shuffled.
     """
-    ordered = in_sorted_ranges(lines.select(by, "line_no", "line"), [by, "line_no"]).drop("line_no")
-    writer = ordered.write.partitionBy(by).option("partitionOverwriteMode", "static")
+    lines, order = lines.select(by, "line_no", "line"), [by, "line_no"]
+    ordered = lines.sortWithinPartitions(*order) if _partitions_in_order(lines, by) else in_sorted_ranges(lines, order)
+    writer = ordered.drop("line_no").write.partitionBy(by).option("partitionOverwriteMode", "static")
     writer.mode("overwrite" if replace else "errorifexists").text(folder)
 
 
-def write_sample_counts(counts: DataFrame, folder: str) -> None:
-    """Store molecule counts in one folder per sample, replacing those samples and no others."""
-    ordered = in_sorted_ranges(counts.withColumn("sample", F.col("sample_id")), ["sample", "barcode"])
-    writer = ordered.write.partitionBy("sample").option("partitionOverwriteMode", "dynamic")
+def _partitions_in_order(lines: DataFrame, by: str) -> bool:
+    runs = lines.withColumn("task", F.spark_partition_id()).groupBy(by, "task")
+    extents = runs.agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+    follows = F.col("first") > F.lag("last").over(Window.partitionBy(by).orderBy("task"))
+    return extents.withColumn("follows", follows).where("NOT follows").isEmpty()
+
+
+def text_folders(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The texts that :func:`write_text_files` left in a folder, by their value."""
+    names = (name for name in list_names(spark, folder) if "=" in name)
+    return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+
+
+def write_sample_counts(counts: DataFrame, samples: DataFrame, folder: str) -> None:
+    """Store molecule counts in one folder per sample, replacing the ``samples`` that were counted and no others.
+
+    A sample in which nothing was found gets one row of nulls, which takes the place of its earlier counts.
+    """
+    barren = samples.join(counts.select("sample_id").distinct(), "sample_id", "anti")
+    ordered = in_sorted_ranges(counts, ["sample_id", "barcode"]).unionByName(barren, allowMissingColumns=True)
+    by_sample = ordered.withColumn("sample", F.col("sample_id")).sortWithinPartitions("sample", "barcode")
+    writer = by_sample.write.partitionBy("sample").option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(table_path(folder, "molecule_counts"))
 
 
 def read_sample_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Open the counts stored by :func:`write_sample_counts`."""
     reader = spark.read.schema(COUNTS_SCHEMA).option("recursiveFileLookup", True)
-    return reader.parquet(table_path(folder, "molecule_counts"))
+    return reader.parquet(table_path(folder, "molecule_counts")).where("molecules IS NOT NULL")
 
 
 def write_records(records: DataFrame, folder: str) -> None:

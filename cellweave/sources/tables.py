@@ -28,6 +28,9 @@ SCHEMAS = {
     "cycle_genes": "phase string, symbol string",
 }
 
+# The embedding that jobs work on unless they are given another's name.
+GIVEN_EMBEDDING = "cell_vectors"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
@@ -54,6 +57,15 @@ def read_table(spark: SparkSession, folder: str, name: str, **stored_as: str) ->
     return table.withColumns(renamed) if renamed else table
 
 
+def read_embedding(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Open a stored embedding, such as ``cell_vectors``, ``pca`` or ``latent``, as ``cell_id`` and ``vec``."""
+    table = spark.read.parquet(table_path(folder, name))
+    arrays = [column for column, kind in table.dtypes if kind in ("array<float>", "array<double>")]
+    table = table.withColumnRenamed(arrays[0], "vec") if len(arrays) == 1 else table
+    require_columns(table, ["cell_id", "vec"], f"embedding {name}")
+    return table.select("cell_id", "vec")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """Read an input table as a stream of its files, with the declared schema."""
     # The braces make the path a pattern, which may match a single file as well as a folder.

@@ -3,22 +3,26 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellweave.operators.count_files import CountFiles
-from cellweave.operators.ranking import number_runs
-from cellweave.runtime import checkpoint
+from cellweave.runtime import collect_bounded, stage
+from cellweave.sources.tables import SCHEMAS
 
 SampleFiles = Mapping[str, str | Sequence[str]]
 
+# The lines of each split are counted on the driver. At 128 MB a split, this is 128 TB of text.
+MAX_SPLITS = 1_000_000
+
 
 def read_text_files(spark: SparkSession, files: SampleFiles, line_end: str | None = None) -> DataFrame:
     """Read each sample's text files as rows of ``file_id, line_no, sample_id, line``.
 
     Files are numbered in the order given. A folder counts as one file, cut into parts that follow
-    each other by name. Large files are read in splits, and lines are numbered from the sizes of the
-    splits without a shuffle. ``line_end`` defaults to any of ``\\n``, ``\\r\\n`` and ``\\r``.
+    each other by name. Large files are read in splits. A first pass counts the lines of each split, so
+    that they can be numbered without a shuffle and without storing anything. ``line_end`` defaults to
+    any of ``\\n``, ``\\r\\n`` and ``\\r``.
     """
     listed = [
         (sample_id, path)
@@ -34,20 +38,30 @@ def read_text_files(spark: SparkSession, files: SampleFiles, line_end: str | Non
             F.col("value").alias("line"),
             F.col("_metadata.file_name").alias("part"),
             F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("_metadata.file_block_length").alias("split_length"),
         )
         for file_id, (sample_id, path) in enumerate(listed)
     ]
-    lines = checkpoint(reduce(DataFrame.union, scans).withColumn("_row", F.monotonically_increasing_id()))
-    numbered = number_runs(lines, group=["file_id"], run=["part", "split_start"])
-    return numbered.selectExpr("file_id", "position AS line_no", "sample_id", "line")
+    lines = reduce(DataFrame.union, scans).withColumn("row_id", F.monotonically_increasing_id())
+    split = ["file_id", "part", "split_start", "split_length"]
+    up_to_here = Window.partitionBy("file_id").orderBy("part", "split_start")
+    splits = lines.groupBy(*split).agg(F.min("row_id").alias("first_row"), F.count("*").alias("n_lines"))
+    splits = splits.withColumn("first_line", F.sum("n_lines").over(up_to_here) - F.col("n_lines"))
+    counted = spark.createDataFrame(collect_bounded(splits, MAX_SPLITS, "file splits"))
+    line_no = """if(row_id - first_row BETWEEN 0 AND n_lines - 1, first_line + row_id - first_row,
+                    raise_error('the text files or their splits changed while they were read')) AS line_no"""
+    return lines.join(F.broadcast(counted), split, "left").selectExpr("file_id", line_no, "sample_id", "line")
 
 
 def read_count_files(spark: SparkSession, replicates: SampleFiles, dataset: str) -> CountFiles:
     """Read the wide CSV files of a dataset's replicates, each by its own header."""
-    return CountFiles.from_lines(read_text_files(spark, replicates).withColumn("dataset", F.lit(dataset)))
+    return CountFiles.from_lines(stage(read_text_files(spark, replicates)).withColumn("dataset", F.lit(dataset)))
+
 
+def read_indexed_csv(spark: SparkSession, paths: Mapping[str, str]) -> CountFiles:
+    """Read named wide CSV files whose first column is the cell's name, each by its own header.
 
-def read_indexed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a wide CSV whose first column names the cell as sparse rows of ``cell_name, feature, molecules``."""
-    files = read_count_files(spark, {"": path}, dataset="")
-    return files.entries(files.sound_lines()).selectExpr("barcode AS cell_name", "feature", "molecules")
+    That name stands in ``barcode``, and the file's own name in ``dataset`` and ``sample_id``.
+    """
+    lines = stage(read_text_files(spark, paths)) if paths else spark.createDataFrame([], SCHEMAS["sam_lines"])
+    return CountFiles.from_lines(lines.withColumn("dataset", F.col("sample_id")))
