@@ -51,6 +51,17 @@ def normalize_and_select(counts, n_top=2000):
     return Preprocessed(counts.index.to_numpy(), counts.columns.to_numpy(), x, selected.to_numpy())
 
 
+def cycle_scores(done, listed):
+    """The S and G2/M scores of preprocessed cells, from a table of ``gene_id`` and ``phase``."""
+    tiers = 25 * np.argsort(np.argsort(done.kept_x.mean(axis=0), kind="stable")) // len(done.kept_gene_ids)
+    scores = []
+    for phase in ("S", "G2/M"):
+        members = np.isin(done.kept_gene_ids, listed[listed.phase == phase].gene_id)
+        controls = np.isin(tiers, tiers[members]) & ~members
+        scores.append(done.kept_x[:, members].mean(axis=1) - done.kept_x[:, controls].mean(axis=1))
+    return scores
+
+
 def scaled(x):
     deviation = x.std(axis=0)
     return np.clip((x - x.mean(axis=0)) / np.where(deviation > 1e-12, deviation, 1), -10, 10)

@@ -4,15 +4,25 @@ import contextlib
 import importlib.util
 import io
 import os
+import re
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 
+from cellweave.cli import jobs
+from cellweave.plans import example_study
 from cellweave.sources.tables import SCHEMAS, table_path
 
 
+def runnable_jobs():
+    """The jobs that need only a folder of tables, those that take a study's own names set up for the example study."""
+    runnable = jobs() | {name: getattr(example_study, name) for name in example_study.__all__}
+    del runnable["color_clusters_from_csv"]
+    return runnable
+
+
 def sql_of(job):
     """The SQL that stands beside a job, if there is any."""
     module = f"{job.__module__}_sql"
@@ -78,3 +88,9 @@ def physical_plan(frame):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+def shuffled_columns(frame):
+    """The names of the columns that each shuffle of a plan moves."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", physical_plan(frame))
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]

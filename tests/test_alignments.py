@@ -1,11 +1,13 @@
 """What the alignment jobs read and store. Their returned tables are compared with SQL elsewhere."""
 
 import gzip
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cellweave.plans import alignments
+from cellweave.runtime import CHECKPOINT_SETTING
 from cellweave.sources.sinks import read_records, read_region
 from tests import made_up
 from tests.compare import physical_plan, rows, stored, text_of
@@ -21,7 +23,10 @@ def test_text_files_are_cleaned_in_line_order_across_splits(spark, tmp_path):
     (tmp_path / "b.sam.gz").write_bytes(gzip.compress("\n".join(lines[:5]).encode()))
     files = {"first": f"{tmp_path}/a 1.sam", "second": [f"{tmp_path}/b.sam.gz"]}
 
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    stored_before = set(shared.glob("*/*"))
     cleaned = alignments.clean_sam_files(session, "", tmp_path / "out", "mix_", files)
+    assert set(shared.glob("*/*")) <= stored_before, "nothing temporary is left"
     expected = [(n, line.replace("mix_", "")) for n, line in enumerate(lines) if line[:1] == "@" or "CB:" in line]
     assert rows(cleaned.where("sample_id = 'first'"), "line_no", "line") == expected
     assert text_of(tmp_path / "out/cleaned_sam/file_id=0") == [line for _, line in expected]

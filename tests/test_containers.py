@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cellweave.operators.reshaping import draw_cells
-from cellweave.plans import containers
+from cellweave.plans import containers, example_study
 from cellweave.sources.container import Container
 from tests import made_up
 from tests.compare import assert_same, rows, stored
@@ -76,10 +76,13 @@ def test_selecting_again_changes_nothing(spark, messy, tmp_path):
     "job, quota",
     [
         (
-            containers.subsample_targets_by_count,
+            example_study.subsample_targets_by_count,
             lambda name, n: min(n, {"NTC": 50, "KOQ1": 25, "KOQ2": 3}.get(name, n)),
         ),
-        (containers.subsample_targets_by_fraction, lambda name, n: round(n * {"NTC": 0.5, "KOQ1": 0.25}.get(name, 1))),
+        (
+            example_study.subsample_targets_by_fraction,
+            lambda name, n: round(n * {"NTC": 0.5, "KOQ1": 0.25}.get(name, 1)),
+        ),
     ],
 )
 def test_subsampling_keeps_exact_numbers_with_their_entries(spark, medium, local, tmp_path, job, quota):

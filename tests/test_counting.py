@@ -3,6 +3,7 @@
 import pytest
 
 from cellweave.plans import alignments, counting, counting_sql, replicates
+from cellweave.sources.container import Container
 from cellweave.sources.keyed_table import KeyedTable
 from cellweave.sources.sinks import read_sample_counts
 from cellweave.sources.stores import quarantine_table
@@ -62,6 +63,15 @@ def test_a_rerun_replaces_only_the_samples_that_it_counts(spark, tmp_path):
     assert rows(read_sample_counts(spark, tmp_path)) == [("a", "AAAC-1", "Gene", 1), ("b", "V", "Te", 1)]
 
 
+def test_a_rerun_that_finds_nothing_in_a_sample_leaves_none_of_its_old_counts(spark, tmp_path):
+    first = made_up.write(tmp_path / "first", alignments=[_read(1, 101, "9M", sample) for sample in "abc"], **GENOME)
+    barren = [_read(2, 901, "9M", "b"), _read(3, 101, "9M", "c", barcode=None)]
+    counting.count_molecules(spark, first, tmp_path)
+    counting.count_molecules(spark, made_up.write(tmp_path / "second", alignments=barren, **GENOME), tmp_path)
+    assert rows(read_sample_counts(spark, tmp_path)) == [("a", "AAAC-1", "Gene", 1)]
+    assert rows(stored(spark, tmp_path, "molecule_counts").dropna(), "sample_id") == [("a",)]
+
+
 def test_an_exported_csv_reads_back_as_the_counts(spark, messy, tmp_path):
     lines = counting.export_count_csv(spark, messy, tmp_path).where("sample_id = '007'")
     folder = f"{tmp_path}/count_csv/sample_id=007"
@@ -80,7 +90,11 @@ def test_the_chain_resumes_after_its_last_finished_stage(spark, messy, tmp_path,
     for finished in ("build_feature_index", "extract_te_names", "clean_and_index_alignments", "write_sample_counts"):
         monkeypatch.setattr(counting, finished, interrupt)
     expected = run_sql(counting_sql.READS_TO_MARKED_MATRIX_SQL, messy)
-    assert_same(counting.reads_to_marked_matrix(spark, messy, tmp_path), expected)
+    extents = counting.reads_to_marked_matrix(spark, messy, tmp_path)
+    assert_same(extents, expected)
+    data = Container.open(spark, max((tmp_path / "container").iterdir()))
+    in_elements = data.matrix.join(data.genes.where("is_te"), "gene_id").groupBy("cell_id").sum("umis")
+    assert rows(in_elements) == rows(extents.where("te_molecules > 0").groupBy("cell_id").sum("te_molecules")) != []
 
 
 def test_a_merge_survives_an_interruption_and_a_repeat(spark, messy, tmp_path, monkeypatch):

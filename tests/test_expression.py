@@ -57,13 +57,7 @@ def test_residuals_on_depth_and_mitochondrial_share(result, expected, medium, lo
 
 
 def test_residuals_on_cell_cycle_scores(result, expected, medium, outputs, local):
-    listed = local(medium, "genes").merge(local(medium, "cycle_genes"))
-    tiers = 25 * np.argsort(np.argsort(expected.kept_x.mean(axis=0), kind="stable")) // len(expected.kept_gene_ids)
-    scores = []
-    for phase in ("S", "G2/M"):
-        members = np.isin(expected.kept_gene_ids, listed[listed.phase == phase].gene_id)
-        controls = np.isin(tiers, tiers[members]) & ~members
-        scores.append(expected.kept_x[:, members].mean(axis=1) - expected.kept_x[:, controls].mean(axis=1))
+    scores = brute_force.cycle_scores(expected, local(medium, "genes").merge(local(medium, "cycle_genes")))
     _assert_vectors(result("regress_out_cell_cycle"), "residuals", expected, brute_force.residuals(expected.x, *scores))
     written = local(outputs / "regress_out_cell_cycle", "cycle_scores").sort_values("cell_id")
     assert_allclose(written[["s_score", "g2m_score"]].T, scores, atol=1e-10)
@@ -108,7 +102,7 @@ def test_constant_columns_collinear_covariates_and_a_large_offset(spark):
 def test_genes_without_spread_get_null_or_infinite_scores(spark):
     # Genes 0 to 2 are constant; gene 3 has the same mean but varies.
     counts = [(cell, gene, 2) for cell in range(3) for gene in range(3)] + [(0, 3, 6)]
-    layer = normalization.as_counted(spark.createDataFrame(made_up.table("gene_counts", counts)))
+    layer = normalization.normalize(spark.createDataFrame(made_up.table("gene_counts", counts)), None)
     scores = [(0, None), (1, None), (2, None), (3, np.inf)]
     for n_top, selected in ((1, [3]), (2, [0, 1, 2, 3])):
         found = rows(variable_genes.robust_dispersion(layer, n_top), "gene_id", "score", "selected")

@@ -12,17 +12,19 @@ from cellweave.operators import communities, neighbors, tiling
 from cellweave.operators.batch_correction import correct_batches
 from cellweave.operators.components import connected_components
 from cellweave.operators.connectivity import connectivities, local_strengths
+from cellweave.operators.descent import descend
 from cellweave.operators.layout import Affinity, lay_out
 from cellweave.operators.neighbors import nearest_neighbors
 from cellweave.plans import graphs
-from cellweave.plans.replicates_sql import ANNOTATE_CELLS_WITH_FEATURES_SQL
+from cellweave.plans.example_study_sql import ANNOTATE_CELLS_WITH_FEATURES_SQL
+from cellweave.runtime import checkpoint
 from tests import brute_force, made_up
-from tests.compare import rows, run_sql
+from tests.compare import rows, run_sql, runnable_jobs
 
 
 @pytest.fixture(scope="module")
 def result(spark, medium, start_jobs):
-    return start_jobs({name: (getattr(graphs, name), spark, medium) for name in graphs.__all__})
+    return start_jobs({name: (runnable_jobs()[name], spark, medium) for name in graphs.__all__})
 
 
 @pytest.fixture(scope="module")
@@ -73,8 +75,7 @@ def _awkward_points():
 def test_copies_ties_and_outliers_through_the_paths_for_large_tables(shuffling_spark, monkeypatch):
     monkeypatch.setattr(neighbors, "LANE_VISITORS", 100)
     monkeypatch.setattr(tiling, "MAX_TILE_CELLS", 40)
-    monkeypatch.setattr(tiling, "MAX_REGIONS", 6)
-    monkeypatch.setattr(communities, "SMALL_GRAPH_EDGES", 500)
+    monkeypatch.setattr(tiling, "FIRST_FAN_OUT", 6)
     points = _awkward_points()
     vectors = made_up.vector_table(shuffling_spark, points)
     graph = nearest_neighbors(vectors, 10)
@@ -94,18 +95,41 @@ def test_fewer_cells_than_neighbours(spark, n_cells):
     points = np.arange(2.0 * n_cells).reshape(-1, 2) ** 2
     vectors = made_up.vector_table(spark, points)
     graph = nearest_neighbors(vectors, 10)
-    _assert_exact(graph.ranked().toPandas(), np.arange(n_cells), points, 9)
+    for searched in (graph, nearest_neighbors(vectors, 10, recall=0.9)):
+        _assert_exact(searched.ranked().toPandas(), np.arange(n_cells), points, 9)
     assert rows(connectivities(graph), "weight") == [(1.0,)] * math.comb(n_cells, 2)
     assert rows(communities.find_clusters(graph)) == [(n, 0, pytest.approx(0)) for n in range(n_cells)]
     assert np.isfinite(lay_out(graph, vectors).toPandas()).all(axis=None)
 
 
-def test_data_without_any_structure(spark, monkeypatch):
-    monkeypatch.setattr(neighbors, "EXACT_UP_TO", 0)
+def test_approximate_work_per_cell_stays_flat_as_one_population_grows_fourfold(spark):
+    per_cell = []
+    for n_cells in (4000, 16_000):
+        points = np.random.default_rng(4).normal(size=(n_cells, 12))
+        lists, n_compared = descend(checkpoint(made_up.vector_table(spark, points)), n_cells, 14, 0.95, 500)
+        found = brute_force.vectors(lists, "distances")[1][:300]
+        true = np.sort([np.linalg.norm(points - point, axis=1) for point in points[:300]])[:, 14:15]
+        assert 0.92 < np.mean(found <= true + 1e-12) < 1
+        per_cell.append(n_compared / n_cells)
+    assert per_cell[1] < 2 * per_cell[0]
+
+
+def test_crowded_tiles_are_split_into_neighbourhoods(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "MAX_TILE_CELLS", 20)
+    monkeypatch.setattr(tiling, "FIRST_FAN_OUT", 1)
+    points = np.vstack([np.random.default_rng(0).random((2000, 2)), np.full((100, 2), 5.0)])
+    cut, tiled = tiling.Tiling.cut(made_up.vector_table(spark, points), len(points))
+    tiles = tiled.toPandas().sort_values("cell_id").tile.to_numpy()
+    assert np.bincount(tiles).max() <= 60 and tiles.max() < cut.n_tiles
+    assert max(points[tiles == tile].std(axis=0).max() for tile in set(tiles)) < 0.1
+
+
+def test_data_without_any_structure(spark):
     points = np.random.default_rng(4).normal(size=(2500, 12))
     vectors = made_up.vector_table(spark, points)
-    approximate = nearest_neighbors(vectors, 15, recall=0.95).ranked().toPandas()
-    assert 0.92 < _recall(approximate, np.arange(len(points)), points, 14) < 0.99
+    approximate, again = (nearest_neighbors(table, 15, 0.95).ranked() for table in (vectors, vectors.repartition(3)))
+    assert 0.92 < _recall(approximate.toPandas(), np.arange(len(points)), points, 14) < 1
+    assert rows(approximate) == rows(again)
 
     first, second = (
         communities.find_clusters(nearest_neighbors(table, 10)).toPandas().sort_values("cell_id").cluster.to_numpy()
@@ -115,7 +139,7 @@ def test_data_without_any_structure(spark, monkeypatch):
     brute_force.assert_good_clusters(points, first, 9)
 
 
-def test_a_higher_resolution_gives_more_clusters_and_fragments_can_be_pooled(spark):
+def test_a_higher_resolution_gives_more_clusters(spark):
     draw = np.random.default_rng(5)
     points = draw.normal(size=(600, 2)) + 50 * np.repeat([[0], [1]], 300, axis=0)
     vectors = made_up.vector_table(spark, points)
@@ -124,8 +148,6 @@ def test_a_higher_resolution_gives_more_clusters_and_fragments_can_be_pooled(spa
     pairs = brute_force.links(brute_force.neighbors(points, 5)[0])
     assert found.cluster.nunique() > 50
     assert found.modularity.iloc[0] == pytest.approx(brute_force.modularity(pairs, found.cluster, 20))
-    pooled = communities.pool_fragments(fine, vectors, 10).toPandas().sort_values("cell_id").cluster
-    assert len(pooled) == 600 and pooled.nunique() <= 10 and not set(pooled[:300]) & set(pooled[300:])
 
 
 def test_components_of_chains_scattered_over_tasks(spark):
@@ -133,7 +155,7 @@ def test_components_of_chains_scattered_over_tasks(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "2")
     edges = session.range(120).where("id % 40 != 39").selectExpr("id AS src", "id + 1 AS dst").repartition(6)
-    found = connected_components(edges).toPandas().sort_values("node")
+    found = connected_components(edges, task_edges=8).toPandas().sort_values("node")
     assert list(found.node) == list(range(120))
     assert found.root.nunique() == 3 and (found.root // 40 == found.node // 40).all()
 
@@ -161,15 +183,15 @@ def test_a_single_batch_is_left_as_it_is(spark):
         correct_batches(made_up.vector_table(spark, points), cells, "hashtag")
 
 
-def test_a_known_shift_is_removed_and_copies_across_batches_stay_together(spark):
+def test_a_known_shift_is_removed_from_every_cell_even_if_its_vector_recurs_in_another_batch(spark):
     draw, pools = np.random.default_rng(7), np.arange(900) % 2
     clean = 8 * np.eye(6)[draw.integers(3, size=900)] + draw.normal(size=(900, 6))
     points = clean + np.outer(2 * pools - 1, [0, 0, 0, 1, 1, 1])
-    points[:300] = clean[0]
+    points[:30] = clean[0]
     cells = spark.range(900).selectExpr("id AS cell_id", "id % 2 AS pool")
     corrected = brute_force.vectors(correct_batches(made_up.vector_table(spark, points), cells, "pool"), "corrected")[1]
-    assert_array_equal(corrected[:300], points[:300])
-    assert np.mean((corrected - clean)[300:] ** 2) < 0.1 * np.mean((points - clean)[300:] ** 2)
+    assert (np.sign((points - corrected)[:30, 3:]) == (2 * pools[:30, None] - 1)).all()
+    assert np.mean((corrected - clean)[30:] ** 2) < 0.1 * np.mean((points - clean)[30:] ** 2)
 
 
 def test_exact_and_approximate_neighbours(result, embedding):

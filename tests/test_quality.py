@@ -1,6 +1,7 @@
 """Quality control beyond its default settings, and what the filters store."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -48,6 +49,15 @@ def test_the_stored_container_and_funnel_match_the_passing_cells(spark, messy, t
     assert rows(stored(spark, tmp_path, "qc_funnel"), "step_no", "cells_left")[-1][1] == passing.count()
 
 
+def test_singlet_calls_fall_back_to_the_guides_and_are_never_skipped_altogether(spark, messy):
+    data = Container.open(spark, messy)
+    rules = qc.QcRules(max_genes=900, max_pct_mt=50, max_total=9000, ribo_fences=False, first_call_only=True)
+    assert qc.judge_cells(data, rules).steps[-2:] == ["total", "hashing"]
+    assert qc.judge_cells(replace(data, cells=data.cells.drop("hashing_type")), rules).steps[-2:] == ["total", "crispr"]
+    with pytest.raises(ValueError, match="none of the singlet calls"):
+        qc.judge_cells(data, replace(rules, singlet_calls=("hashing_tpye",)))
+
+
 def test_given_fences_replace_the_computed_ones(spark, messy):
     fences = spark.sql("VALUES ('007', 'total', 0D, 0D) AS t(sample_id, metric, lower_fence, upper_fence)")
     verdicts = qc.judge_cells(Container.open(spark, messy), qc.QcRules(min_genes=0, singlet_calls=()), fences)

@@ -8,6 +8,7 @@ import pytest
 from cellweave.operators.count_files import CountFiles
 from cellweave.plans import replicates, replicates_sql
 from cellweave.plans.alignments import extract_te_names
+from cellweave.sources.container import Container
 from cellweave.sources.stores import ReplicateStore, quarantine_table
 from cellweave.sources.text import read_indexed_csv
 from tests import made_up
@@ -31,13 +32,11 @@ def test_replicate_files_are_assembled_by_their_own_headers(spark, tmp_path, rep
     matrix = replicates.assemble_replicates(spark, source, tmp_path, files, repeats_within)
     lines = [",Te,Gene,New", "r1-AA,1,0,", second_line, "r1-BB,,,", "r3-CC,,,7"]
     assert text_of(tmp_path / "assembled_csv/dataset=screen") == lines
-    assert rows(stored(spark, tmp_path, "matrix")) == rows(matrix.dropna().drop("is_te"))
-    assert rows(stored(spark, tmp_path, "cells"), "cell_id") == [(1,), (2,), (3,), (4,)]
-    assert rows(stored(spark, tmp_path, "features"), "feature", "is_te") == [
-        ("Gene", False),
-        ("New", False),
-        ("Te", True),
-    ]
+    data = Container.open(spark, tmp_path)
+    entries = rows(data.matrix.join(data.genes, "gene_id"), "cell_id", "symbol", "umis", "is_te")
+    assert entries == rows(matrix.dropna(), "cell_id", "feature", "molecules", "is_te")
+    assert rows(data.cells, "cell_id") == [(1,), (2,), (3,), (4,)]
+    assert rows(data.genes) == [(0, "Gene", False), (1, "New", False), (2, "Te", True)]
     assert rows(stored(spark, tmp_path, "quarantine"), "line", "reason") == [("BB-1,2,n/a", "value is not a count")]
 
 
@@ -45,9 +44,9 @@ def test_an_assembled_csv_reads_back_with_the_cell_name_as_index(spark, small, t
     replicates.export_assembled_csv(spark, small, tmp_path)
     folder = f"{tmp_path}/assembled_csv/dataset=DQ00000"
     values = pd.read_csv(io.StringIO("\n".join(text_of(folder))), index_col=0).stack()
-    assert rows(read_indexed_csv(spark, folder)) == sorted(
-        (*key, value) for key, value in values[values > 0].items()
-    ) != []
+    files = read_indexed_csv(spark, {"first": folder})
+    read_back = rows(files.entries(files.sound_lines()), "barcode", "feature", "molecules")
+    assert read_back == sorted((*key, value) for key, value in values[values > 0].items()) != []
 
 
 def test_damaged_lines_and_feature_lists_are_stored(spark, messy, tmp_path):

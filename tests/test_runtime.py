@@ -23,6 +23,16 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(spark.conf.get(runtime.CHECKPOINT_SETTING) in path for path in staged.inputFiles())
 
 
+def test_only_a_staged_table_can_be_released(spark):
+    staged = runtime.stage(spark.range(3))
+    folder = Path(staged.inputFiles()[0].removeprefix("file:")).parent
+    assert folder.exists()
+    runtime.release(staged)
+    assert not folder.exists()
+    with pytest.raises(KeyError):
+        runtime.release(spark.range(3))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

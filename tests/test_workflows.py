@@ -1,6 +1,7 @@
 """The jobs from raw counts to results, and the models behind them."""
 
 import math
+import threading
 from functools import partial
 
 import numpy as np
@@ -12,11 +13,11 @@ from cellweave.analysis import Analysis, MissingStageError
 from cellweave.functions import count_autoencoder
 from cellweave.functions.minimize import minimize
 from cellweave.operators.markers import rank_contrast
-from cellweave.plans import workflows
+from cellweave.plans import graphs, screens, workflows
 from cellweave.plans.quality_sql import QC_FILTER_CELLS_FIRST_SQL
 from cellweave.sources.container import Container
-from tests import brute_force, made_up
-from tests.compare import run_sql
+from tests import brute_force, made_up, row_by_row
+from tests.compare import rows, run_sql, runnable_jobs, stored
 
 
 @pytest.fixture(scope="module")
@@ -26,9 +27,13 @@ def outputs(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def result(spark, medium, outputs, start_jobs):
-    returning = ["latent_count_model", "marker_genes", "marker_genes_two_groups", "cluster_marker_genes"]
-    arguments = {name: [] if name in returning else [outputs / name] for name in workflows.__all__}
-    return start_jobs({name: (getattr(workflows, name), spark, medium, *more) for name, more in arguments.items()})
+    returning = ["latent_count_model", "marker_genes", "marker_genes_two_groups"]
+    calls = {
+        name: (job, spark, medium, *([] if name in returning else [outputs / name]))
+        for name, job in runnable_jobs().items()
+        if name in workflows.__all__
+    }
+    return start_jobs(calls)
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +80,125 @@ def test_passing_cells_are_clustered_on_their_residuals(result, medium, outputs,
     _assert_clustered_and_mapped(found, passing.cell_id, components[:, :30])
 
 
+@pytest.fixture
+def stop_at_the_components(monkeypatch):
+    """Let a job run as far as its neighbour search. Returns a function that gives the embeddings it had by then."""
+    find_neighbors = Analysis.find_neighbors
+
+    def stop(analysis, *arguments, **settings):
+        if threading.current_thread() is threading.main_thread():
+            raise InterruptedError(analysis.embeddings)
+        return find_neighbors(analysis, *arguments, **settings)
+
+    def embeddings(job, *arguments, **settings):
+        with pytest.raises(InterruptedError) as stopped:
+            job(*arguments, **settings)
+        return stopped.value.args[0]
+
+    monkeypatch.setattr(Analysis, "find_neighbors", stop)
+    return embeddings
+
+
+@pytest.mark.parametrize("switched_off", [["normalize"], ["regress", "scale"]])
+def test_stages_after_the_quality_filter_can_be_switched_off(
+    spark, messy, tmp_path, local, stop_at_the_components, switched_off
+):
+    settings = dict.fromkeys(switched_off, False) | {"n_components": 3}
+    found = stop_at_the_components(workflows.cluster_qc_passed_cells, spark, messy, tmp_path, **settings)
+    passing = local(tmp_path, "cells").sort_values("cell_id")
+    x = brute_force.wide_counts(local(tmp_path, "gene_counts"))
+    x = x.to_numpy() if "normalize" in settings else brute_force.normalize_and_select(x).x
+    if "regress" not in settings:
+        x = brute_force.scaled(brute_force.residuals(x, passing.total, passing.pct_mt))
+    assert_allclose(brute_force.vectors(found["pca"])[1], brute_force.pca(x, 3)[0], atol=1e-7)
+
+
+def _depth_covariates(folder, local, cell_ids):
+    counts, genes = brute_force.wide_counts(local(folder, "gene_counts")).loc[cell_ids], local(folder, "genes")
+    in_mt = counts.loc[:, counts.columns.isin(genes[genes.symbol.str.startswith("MT-")].gene_id)].sum(axis=1)
+    return counts.sum(axis=1), in_mt / counts.sum(axis=1)
+
+
+def test_all_confounders_are_removed_in_turn(result, expected, medium, outputs, local, cells):
+    found = result("cluster_without_confounders").sort_values("cell_id")
+    folder = outputs / "cluster_without_confounders"
+    scores = brute_force.cycle_scores(expected, local(medium, "genes").merge(local(medium, "cycle_genes")))
+    assert_allclose(local(folder, "cycle_scores").sort_values("cell_id")[["s_score", "g2m_score"]].T, scores, atol=1e-9)
+    without_depth = brute_force.residuals(expected.x, *_depth_covariates(medium, local, expected.cell_ids))
+    components = brute_force.pca(brute_force.scaled(brute_force.residuals(without_depth, *scores)))[0]
+    assert_array_equal(found.cell_id, expected.cell_ids)
+    assert_allclose(brute_force.vectors(found)[1], components, atol=1e-7)
+
+    corrected = brute_force.vectors(found, "corrected")[1]
+    brute_force.assert_batches_mixed(components[:, :30], corrected[:, :30], cells.reindex(found.cell_id))
+    assert ((corrected - components) ** 2).sum(axis=1).mean() <= components.var(axis=0).sum() / 4
+    brute_force.assert_good_clusters(corrected[:, :30], found.cluster.to_numpy(), 29)
+    brute_force.assert_good_map(corrected[:, :30], found, 9, flat=corrected[:, :2])
+
+
+def test_any_stored_embedding_can_be_named(spark, result, outputs, cells):
+    found, folder = result("cluster_without_confounders"), outputs / "cluster_without_confounders"
+    ids, points = brute_force.vectors(found, "corrected")
+    controls = points[cells.target_gene.reindex(ids) == "NTC"]
+    nearest = graphs.nearest_cells_exact(spark, folder, 2, embedding="pca_corrected").toPandas().sort_values("cell_id")
+    assert_array_equal(nearest.neighbor_id, ids[brute_force.neighbors(points[:, :30], 1)[0][:, 0]])
+    centered = screens.center_on_pooled_controls(spark, folder, embedding="pca_corrected")
+    assert_allclose(brute_force.vectors(centered, "centered")[1], points - controls.mean(axis=0), atol=1e-9)
+    plain = screens.sphere_on_controls(spark, folder, blend=0, shrink=False, embedding="pca_corrected")
+    whitened = (points - controls.mean(axis=0)) @ brute_force.matrix_power(np.cov(controls.T), -0.5)
+    assert_allclose(brute_force.vectors(plain, "sphered")[1], whitened, atol=1e-7)
+
+
+@pytest.mark.parametrize("switched_on", [{}, {"filtering": "quality", "regress_depth": True}, {"scale": True}])
+def test_each_confounder_has_its_own_switch(spark, messy, local, stop_at_the_components, switched_on):
+    stages = ["filtering", "normalize", "regress_depth", "regress_cell_cycle", "scale", "batch_column"]
+    settings = dict.fromkeys(stages) | switched_on
+    found = stop_at_the_components(workflows.cluster_without_confounders, spark, messy, n_components=1, **settings)
+    counts = brute_force.wide_counts(local(messy, "gene_counts"))
+    x = counts.to_numpy()
+    if settings["filtering"]:
+        judged = row_by_row.Tables(messy).quality.sort_index()
+        passing, supported = judged.index[judged.passes], (counts.loc[judged.query("n_genes >= 500").index] > 0).sum()
+        x = brute_force.residuals(counts.loc[passing, supported >= 3].values, *_depth_covariates(messy, local, passing))
+    assert list(found) == ["pca"]
+    expected = brute_force.pca(brute_force.scaled(x) if settings["scale"] else x, 1)[0]
+    assert_allclose(brute_force.vectors(found["pca"])[1], expected, atol=1e-7)
+
+
+def test_colours_come_from_the_csv_files_and_clusters_from_the_counts(spark, result, medium, cells, tmp_path):
+    mapped = result("cluster_and_map_cells").sort_values("cell_id")
+    first, second, third = cells.cell_name.reindex(mapped.cell_id).dropna()[:3]
+    # Made-up files; one line is damaged, and one names no cell.
+    (tmp_path / "a.csv").write_text(f",Te,Gene\n{first},1,\n{first},2,\n{second},0,4\n{third},x,1\nnobody,9,0\n")
+    (tmp_path / "b.csv").write_text(f",Other,Te\n{first},7,4\n")
+    files, features = {name: f"{tmp_path}/{name}.csv" for name in "ab"}, {"te": "Te", "gene": "Gene"}
+    found = workflows.color_clusters_from_csv(spark, medium, tmp_path, csv_files=files, features=features)
+    assert rows(found, "cell_id", "cluster") == list(zip(mapped.cell_id, mapped.cluster))
+    coloured = stored(spark, tmp_path, "colored_map").dropna(how="all", subset=list(features))
+    assert set(rows(coloured, "cell_name", *features)) == {(first, 7, None), (second, 0, 4)}
+    top = [("a", 1, "Te", 12), ("a", 2, "Gene", 4), ("b", 1, "Other", 7), ("b", 2, "Te", 4)]
+    assert rows(stored(spark, tmp_path, "top_features")) == top
+
+
+def test_from_count_files_through_quality_control_to_components(result, medium, outputs, local, cells):
+    tables, folder = row_by_row.Tables(medium), outputs / "analyze_assembled_matrix"
+    lines = [{"cell_id": cell.cell_id, **values} for _, fate, cell, values in tables.line_fates if fate == "matched"]
+    counted = cells[cells.sample_id.isin([row.sample_id for row in tables.count_csv])].sort_index()
+    counts = pd.DataFrame(lines).groupby("cell_id").sum().reindex(counted.index, fill_value=0).sort_index(axis=1)
+    assert not local(folder / "assembled", "gene_counts").duplicated(["cell_id", "gene_id"]).any()
+
+    judged = row_by_row.with_metrics(counted, counts, {name: name for name in counts})
+    kept = counts.loc[:, (counts > 0).sum() >= 3]
+    kept = kept[((kept > 0).sum(axis=1) >= 100) & ~judged.outlier & (judged.hashing_type == "singlet")]
+    in_elements = kept.loc[:, kept.columns.isin([locus[3] for locus in tables.loci])]
+    found = result("analyze_assembled_matrix").sort_values("cell_id")
+    margins = [kept.index, (kept > 0).sum(axis=1), kept.sum(axis=1), in_elements.sum(axis=1)]
+    assert_array_equal(found[["cell_id", "kept_genes", "kept_total", "te_total"]].T, margins)
+    components = brute_force.pca(brute_force.scaled(brute_force.normalize_and_select(kept).x))[0]
+    assert_allclose(brute_force.vectors(found)[1], components, atol=1e-7)
+    assert local(folder / "filtered", "qc_funnel").cells_left.min() == len(kept) > 50
+
+
 def test_the_corrected_map(result, cells, outputs, local):
     found = result("map_cells_batch_corrected").sort_values("cell_id")
     ids, uncorrected = brute_force.vectors(local(outputs / "map_cells_batch_corrected", "pca"))
@@ -126,8 +250,9 @@ def test_two_group_markers_match_the_exact_model(result, expected, cells):
     assert_array_equal(found.rank_no, found.score.rank(method="first", ascending=False))
 
 
-def test_the_largest_cluster_has_the_markers_of_a_cell_type(result):
+def test_every_cluster_is_ranked_and_the_largest_has_the_markers_of_a_cell_type(result, outputs, local):
     found, by_type = result("cluster_marker_genes"), result("marker_genes")
+    assert set(found.cluster) == set(local(outputs / "cluster_marker_genes", "clusters").cluster)
     assert set(found.groupby("cluster").size()) == {100}
     shared = by_type.gene_id.isin(found[found.cluster == 0].gene_id).groupby(by_type.cell_type).sum()
     assert shared.max() >= 40
@@ -185,11 +310,15 @@ def test_regressions_apply_one_after_the_other(spark, messy):
     assert_allclose(brute_force.vectors(residuals)[1], expected, atol=1e-9)
 
 
-def test_partitions_too_large_for_one_pass_are_trained_in_turns(spark, medium, cells, monkeypatch):
+def test_training_in_several_shards_learns_the_types_whatever_the_number_of_tasks(spark, medium, cells, monkeypatch):
     monkeypatch.setattr("cellweave.operators.latent.MINIBATCH", 16)
-    monkeypatch.setattr("cellweave.operators.latent.STEPS_PER_PASS", 8)
-    learnt = Analysis.of(Container.open(spark, medium)).preprocess().learn_latent_space(n_latent=10)
-    ids, points = brute_force.vectors(learnt.embedding("latent"))
+    monkeypatch.setattr("cellweave.operators.latent.SHARD_CELLS", 128)
+    analysis, learnt = Analysis.of(Container.open(spark, medium)).preprocess(), []
+    for n_tasks in (2, 7):
+        monkeypatch.setattr("cellweave.operators.dense.task_count", lambda *_: n_tasks)
+        learnt.append(brute_force.vectors(analysis.learn_latent_space(n_latent=10, epochs=12).embedding("latent")))
+    (ids, points), (_, again) = learnt
+    assert_array_equal(points, again)
     assert brute_force.label_agreement(brute_force.neighbors(points, 9)[0], cells.cell_type.reindex(ids)) > 0.8
 
 
