@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweave.llm.frames import LANE_ROWS, ROW_KEY, hash_128, keep_rows, row_key, text_of
+from cellweave.llm.frames import LANE_ROWS, hash_128, keep_rows, seniority, text_of
 from cellweave.operators.skew import Lanes
 from cellweave.runtime import stage
 
@@ -30,7 +30,13 @@ def exact_duplicate_groups(
     without ids. Repeated rows each count and get the same answer. An empty table stays empty.
     ``shorten`` makes the grouping hash from the digest; like ``lane_rows``, it doesn't change the result.
     """
-    return _verdicts(docs, lane_rows, shorten).drop(*ROW_KEY)
+    return _verdicts(docs, lane_rows, shorten).selectExpr(
+        "seniority.doc_id",
+        "senior.doc_id AS keep_id",
+        "group_size",
+        "seniority.doc_id <=> senior.doc_id AS kept",
+        "text_sha256",
+    )
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -40,7 +46,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def _verdicts(docs: DataFrame, lane_rows: int, shorten: Callable[[Column], Column]) -> DataFrame:
     content = F.regexp_replace(text_of(), _UNEVEN_SPACE, " ").cast("binary")
-    rows = docs.select("doc_id", *row_key(), content.alias("content"))
+    rows = docs.select(seniority(), content.alias("content"))
     rows = rows.withColumn("text_sha256", F.sha2("content", 256)).withColumn("hash", shorten(F.col("text_sha256")))
     lanes = Lanes.for_rows(rows, ["hash"], lane_rows)
 
@@ -50,9 +56,9 @@ def _verdicts(docs: DataFrame, lane_rows: int, shorten: Callable[[Column], Colum
     dealt = lanes.deal(rows).join(lanes.hot, "hash", "left")
     compared = stage(
         dealt.select(
-            *("doc_id", *ROW_KEY, "text_sha256", "hash", "lane"),
+            *("seniority", "text_sha256", "hash", "lane"),
             F.rank().over(by_content).alias("variant"),
-            F.min("doc_id").over(equal_bytes).alias("lane_keep_id"),
+            F.min("seniority").over(equal_bytes).alias("lane_senior"),
             F.count("*").over(equal_bytes).alias("lane_size"),
             F.when(is_witness, F.col("content")).alias("witness"),
         )
@@ -60,16 +66,13 @@ def _verdicts(docs: DataFrame, lane_rows: int, shorten: Callable[[Column], Colum
 
     witnesses = compared.where("witness IS NOT NULL")
     texts = witnesses.groupBy("hash", "witness").agg(
-        F.min("lane_keep_id").alias("keep_id"), F.sum("lane_size").alias("group_size")
+        F.min("lane_senior").alias("senior"), F.sum("lane_size").alias("group_size")
     )
     variant = ["hash", "lane", "variant"]
     across_lanes = witnesses.join(lanes.copy(texts), ["hash", "lane", "witness"])
-    keep_id = F.coalesce("keep_id", "lane_keep_id")
-    return compared.join(across_lanes.select(*variant, "keep_id", "group_size"), variant, "left").select(
-        "doc_id",
-        keep_id.alias("keep_id"),
+    return compared.join(across_lanes.select(*variant, "senior", "group_size"), variant, "left").select(
+        "seniority",
+        F.coalesce("senior", "lane_senior").alias("senior"),
         F.coalesce("group_size", "lane_size").alias("group_size"),
-        keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
         "text_sha256",
-        *ROW_KEY,
     )

@@ -27,6 +27,11 @@ def row_key() -> list[Column]:
     return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
 
 
+def seniority() -> Column:
+    """What decides which row of a group stays: the smallest id, a null one last, and within an id the text's hash."""
+    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", *row_key()).alias("seniority")
+
+
 def hash_128(sha256_hex: Column) -> Column:
     """The first 128 bits of a SHA-256 digest, as binary."""
     return F.unhex(F.substring(sha256_hex, 1, 32))
@@ -63,11 +68,12 @@ def sliced_udf(work: Callable[[pa.Array], pa.Array | list], returns: str) -> Cal
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``verdicts`` (``ROW_KEY`` and ``kept``) keeps.
+    """The rows of ``docs`` that ``verdicts`` show to be their group's first: ``seniority`` equals ``senior``.
 
-    Of kept rows that agree in id and text, one stays: the first by its JSON form.
+    Of such rows that agree in id and text, one stays: the first by its JSON form.
     """
-    tally = verdicts.groupBy(*ROW_KEY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    judged = verdicts.selectExpr("seniority.id_hash", "seniority.text_hash", "seniority = senior AS kept")
+    tally = judged.groupBy(*ROW_KEY, "kept").agg(F.count("*").alias("n_rows"))
     affected = measure(tally.where("NOT kept OR n_rows > 1").drop("n_rows"))
     keyed = docs.select(*row_key(), whole_row())
     untouched = keyed.join(affected.for_join(), ROW_KEY, "anti")

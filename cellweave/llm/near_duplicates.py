@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import flat_lists
 from cellweave.functions.batches import changes, numbers, slices, whole_groups
-from cellweave.llm.frames import LANE_ROWS, ROW_KEY, hash_128, keep_rows, row_key, sliced_udf, text_of
+from cellweave.llm.frames import LANE_ROWS, ROW_KEY, hash_128, keep_rows, row_key, seniority, sliced_udf, text_of
 from cellweave.llm.sketches import SIGNATURE, SKETCH_BITS, MinHashScheme
 from cellweave.operators.components import connected_components
 from cellweave.operators.skew import Lanes
@@ -46,22 +46,24 @@ def near_duplicate_groups(
     part in links, and is kept only in a group without ids. Rows that share an id are judged by their own
     texts, and repeated rows get the same answer. An empty table stays empty.
     """
-    return _verdicts(docs, scheme, tile_rows).drop(*ROW_KEY)
+    return _verdicts(docs, scheme, tile_rows).selectExpr(
+        "seniority.doc_id", "n_shingles", "senior.doc_id AS component_id", "seniority.doc_id <=> senior.doc_id AS kept"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme()) -> DataFrame:
-    """Keep the rows that :func:`near_duplicate_groups` keeps, unchanged and with all columns; repeated ones once."""
+    """Keep exactly one row of each group of :func:`near_duplicate_groups`, unchanged and with all columns."""
     return keep_rows(docs, _verdicts(docs, scheme, LANE_ROWS))
 
 
 def _verdicts(docs: DataFrame, scheme: MinHashScheme, tile_rows: int) -> DataFrame:
-    rows = docs.select("doc_id", *row_key(), text_of().cast("binary").alias("text"))
+    rows = docs.select(seniority(), *row_key(), text_of().cast("binary").alias("text"))
     rows = rows.withColumn("fingerprint", hash_128(F.sha2("text", 256)))
     nodes = _distinct_texts(rows, scheme)
     lanes, members = _shared_buckets(nodes, tile_rows)
     shares_a_bucket = members.select("node").distinct()
     candidates = stage(nodes.drop("buckets", "fingerprint", "n_rows").join(shares_a_bucket, "node"))
-    fetched = rows.join(lookup(candidates.select(*ROW_KEY, "node")), ROW_KEY)
+    fetched = rows.join(lookup(candidates.select("senior.id_hash", "senior.text_hash", "node")), ROW_KEY)
     texts = stage(fetched.select("node", "text").dropDuplicates(["node"]))
 
     alone = candidates.select("node", F.col("node").alias("root"), F.lit(0).alias("part"))
@@ -70,32 +72,25 @@ def _verdicts(docs: DataFrame, scheme: MinHashScheme, tile_rows: int) -> DataFra
     visits = _visits_across_components(members, lanes, placed, scheme, tile_rows)
     merged = connected_components(first_links.union(_confirmed_links(visits, placed, texts, scheme)))
 
-    linked = stage(merged.join(candidates.select("node", "first_id"), "node"))
+    linked = stage(merged.join(candidates.select("node", "senior"), "node"))
     release(members, candidates, texts, placed)
-    named = _with_totals(linked, F.min("first_id").alias("component_id"))
-    answers = nodes.join(named.select("node", "component_id"), "node", "left").select(
-        "fingerprint", "n_shingles", F.coalesce("component_id", "first_id").alias("reached")
-    )
-    component_id = F.when(F.col("n_shingles") > 0, F.col("reached")).otherwise(F.col("doc_id"))
-    return (
-        Lanes.for_counts(nodes, ["fingerprint"], LANE_ROWS)
-        .join(rows.drop("text"), answers)
-        .select("doc_id", "n_shingles", component_id.alias("component_id"), *ROW_KEY)
-        .withColumn("kept", F.expr("doc_id <=> component_id"))
+    named = _with_totals(linked, F.min("senior").alias("reached"))
+    answers = nodes.join(named.select("node", "reached"), "node", "left").select(
+        "fingerprint", "n_shingles", F.coalesce("reached", "senior").alias("reached")
     )
+    copies = Lanes.for_counts(nodes, ["fingerprint"], LANE_ROWS)
+    answered = copies.join(rows.select("seniority", "fingerprint"), answers)
+    return answered.selectExpr("seniority", "n_shingles", "if(n_shingles > 0, reached, seniority) AS senior")
 
 
 def _distinct_texts(rows: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """A ``node`` per distinct text, with its signature, its smallest id and the key of one of its rows."""
+    """A ``node`` per distinct text, with its signature, its number of rows and the ``senior`` of them."""
     signed = rows.withColumn("signature", sliced_udf(scheme.sign, SIGNATURE)(F.col("text")))
     folded = signed.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("first_id"),
-        F.count("*").alias("n_rows"),
-        F.min(F.struct(*ROW_KEY)).alias("key"),
-        F.first("signature").alias("signature"),
+        F.min("seniority").alias("senior"), F.count("*").alias("n_rows"), F.first("signature").alias("signature")
     )
     node = F.monotonically_increasing_id().alias("node")
-    return stage(folded.select(node, "fingerprint", "first_id", "n_rows", "key.*", "signature.*"))
+    return stage(folded.select(node, "fingerprint", "senior", "n_rows", "signature.*"))
 
 
 def _shared_buckets(nodes: DataFrame, tile_rows: int) -> tuple[Lanes, DataFrame]:

@@ -20,6 +20,13 @@ def test_texts_whose_hashes_collide_stay_apart_also_across_lanes(spark):
     assert rows(found) == sorted(brute_force.exact_duplicate_report(list(enumerate(texts))))
 
 
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, near_duplicates.drop_near_duplicates])
+def test_one_row_stays_where_ids_tie_or_are_all_null(spark, drop):
+    tied = [(7, "a b"), (7, "a  b"), (7, "a b"), (None, "a\tb"), (None, "c d"), (None, "c\nd"), (None, "c d")]
+    kept = rows(drop(spark.createDataFrame(made_up.table("documents", tied))), "doc_id", "text")
+    assert [(doc_id, text.split()) for doc_id, text in kept] == [(None, ["c", "d"]), (7, ["a", "b"])]
+
+
 def test_exact_deduplication_runs_no_python_on_the_executors(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     for found in (exact_duplicate_groups(docs), drop_exact_duplicates(docs)):
