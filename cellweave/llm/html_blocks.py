@@ -56,7 +56,10 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(frozen=True, slots=True)
 class Element:
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits from those around it.
+
+    Elements are numbered from 1. ``furniture`` is the number of the innermost that marks furniture, or 0.
+    """
 
     tag: str = ""
     block_tag: str = ""
@@ -64,7 +67,7 @@ class Element:
     parent_no: int = 0
     in_link: bool = False
     in_article: bool = False
-    furniture: bool = False
+    furniture: int = 0
     mute: bool = False
 
 
@@ -128,7 +131,7 @@ def _decoded(text: str) -> str:
 
 class _OpenElements:
     def __init__(self):
-        self._stack, self._open, self._n_blocks = [Element()], Counter(), 0
+        self._stack, self._open, self._number = [Element()], Counter(), 0
 
     @property
     def current(self) -> Element:
@@ -156,17 +159,18 @@ class _OpenElements:
         is_page_header = (tag == "header" or "header" in words) and not outer.in_article
         is_landmark = is_page_header or tag in FURNITURE_TAGS or role in FURNITURE_ROLES
         is_named = not is_main and not FURNITURE_WORDS.isdisjoint(words)
-        self._n_blocks += is_block
+        furniture = self._number + 1 if is_landmark or is_named else outer.furniture
+        self._number += 1
         self._open[tag] += 1
         self._stack.append(
             Element(
                 tag=tag,
                 block_tag=tag if is_block else outer.block_tag,
-                block_no=self._n_blocks if is_block else outer.block_no,
+                block_no=self._number if is_block else outer.block_no,
                 parent_no=outer.block_no if is_block else outer.parent_no,
                 in_link=outer.in_link or (tag == "a" and "href" in attributes),
                 in_article=outer.in_article or is_article,
-                furniture=not is_main and (outer.furniture or is_landmark or is_named),
+                furniture=0 if is_main else furniture,
                 mute=outer.mute or tag in MUTE_TAGS or _is_hidden(attributes) or (is_named and not is_block),
             )
         )

@@ -7,7 +7,7 @@ and within a marked article an ambiguous block gets the benefit of the doubt.
 """
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 from itertools import compress
 
@@ -50,6 +50,17 @@ class BlockRules:
     def main_text(self, page: str) -> str:
         """The good blocks of a page, one per line."""
         blocks = text_blocks(page)
+        return self._good_text(blocks) or self._good_text(self._unwrapped(blocks))
+
+    def _unwrapped(self, blocks: list[Block]) -> list[Block]:
+        """The blocks of supposed furniture that has a main heading and good text: it wraps the whole page."""
+        plain = [replace(block, element=replace(block.element, furniture=0)) for block in blocks]
+        titled = {block.element.furniture for block in blocks if block.element.block_tag == "h1"}
+        good = {block.element.furniture for block, bare in zip(blocks, plain) if self.label(bare) is Label.GOOD}
+        wrappers = titled & good
+        return [bare for block, bare in zip(blocks, plain) if block.element.furniture in wrappers]
+
+    def _good_text(self, blocks: list[Block]) -> str:
         labels = [self.label(block) for block in blocks]
         if _marks_its_article(blocks, labels):
             # Furniture within the article is no reason to doubt the text beside it, so it is no neighbour.

@@ -51,6 +51,11 @@ def test_a_marked_article_keeps_its_odd_blocks_and_loses_its_furniture():
     assert BlockRules().main_text(page).split("\n") == ["Flood", "Yes.", KEYWORDS, "See the map."]
 
 
+def test_a_form_around_the_whole_page_is_no_furniture_but_a_lone_notice_is():
+    assert BlockRules().main_text(f"<form>{LINKS}<h1>Flood</h1><p>{LONG}<footer>{LONG}</form>") == f"Flood\n{LONG}"
+    assert BlockRules().main_text(f"<header><h1>Site</h1></header><div class=cookie-notice>{LONG}</div>") == ""
+
+
 def test_a_teaser_marked_as_an_article_does_not_hide_the_text():
     assert BlockRules().main_text(f"<div><p>{LONG}</div>{LINKS}<article>Read on</article>") == LONG
 
