@@ -24,10 +24,11 @@ from cellweave.sources.tables import table_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' ``lang``, and drop the texts that are in none of them.
 
-    Null texts and those without letters go, and all do if no row has a label. A document is judged by its
+    Null texts and those without letters go; if no row has a label, only those. A document is judged by its
     text alone, so one with a null or wrong label can stay, and repeated rows stay or go together.
     """
-    return keep_languages(docs, fit_language_model(docs))
+    model = fit_language_model(docs)
+    return keep_languages(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
