@@ -2,7 +2,7 @@
 
 import argparse
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -39,8 +39,9 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    known = jobs()
+def main(arguments: Sequence[str] | None = None, known: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run one of the ``known`` jobs, by default those of :func:`jobs`."""
+    known = known or jobs()
     parser = argparse.ArgumentParser(
         prog="cellweave",
         formatter_class=argparse.RawDescriptionHelpFormatter,
