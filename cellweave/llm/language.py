@@ -8,24 +8,23 @@ component, in which all n-grams are equally likely, takes the words that fit no
 
 import unicodedata
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.batches import slices
 from cellweave.llm.arrays import code_points, owners, per_character, starts_of
-from cellweave.llm.frames import annotate, sliced_udf, text_of
+from cellweave.llm.frames import annotate, sliced_udf, text_of, whole_row
 from cellweave.runtime import collect_bounded, stage
 
 UNDETERMINED = "und"
 MAX_ORDER = 4
 BUCKET_BITS = 16
 MAX_KNOWN_LANGUAGES = 256
-MAX_MIXED_LANGUAGES = 4
 
 # The share of each language's n-gram distribution that is spread evenly, so that none is impossible.
 _SMOOTHING = 0.01
@@ -93,7 +92,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log((1 - _SMOOTHING) * relative + _SMOOTHING))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, max_languages: int = MAX_MIXED_LANGUAGES) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, max_languages: int = 4) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``mixture`` (up to ``max_languages`` with their shares of the words).
 
     ``lang_pred`` has the largest share; a tie goes to the first by name. ``score`` is that share, and for
@@ -102,7 +101,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, max_languages: int
     the whole text counts, so ids may be null and repeated rows agree. Other columns are passed on unless
     they have an output's name; an empty table stays empty.
     """
-    return annotate(docs, _predictor(model, max_languages))
+    return annotate(docs, sliced_udf(lambda texts: model.predict(texts.to_pylist(), max_languages), _RESULT))
 
 
 def keep_languages(
@@ -113,13 +112,9 @@ def keep_languages(
     Texts without letters, or mostly in a script that the model doesn't know, go. So do all texts if the
     model knows no language.
     """
-    found = _predictor(model, MAX_MIXED_LANGUAGES)(text_of())
-    is_wanted = found["lang_pred"].isin(model.languages if wanted is None else wanted)
-    return docs.where(is_wanted & (found["score"] >= min_score))
-
-
-def _predictor(model: LanguageModel, max_languages: int) -> Callable[[Column], Column]:
-    return sliced_udf(lambda texts: model.predict(texts.to_pylist(), max_languages), _RESULT)
+    identified = identify_languages(docs.select(whole_row(), "text"), model)
+    is_wanted = F.col("lang_pred").isin(model.languages if wanted is None else wanted)
+    return identified.where(is_wanted & (F.col("score") >= min_score)).select("row.*")
 
 
 class _Words:

@@ -21,6 +21,19 @@ from cellweave.llm.tables import read_text_table
 from cellweave.llm.token_counts import count_tokens
 from cellweave.llm.vocabularies import load_vocabulary
 
+__all__ = [
+    "repeated_span_report",
+    "round_trip_report",
+    "quality_report",
+    "personal_data_report",
+    "contamination_report",
+    "token_count_report",
+    "main_text_report",
+    "language_report",
+    "near_duplicate_report",
+    "exact_duplicate_report",
+]
+
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
