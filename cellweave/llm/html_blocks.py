@@ -58,7 +58,8 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Element:
     """An open element, with what it inherits from those around it.
 
-    Elements are numbered from 1. ``furniture`` is the number of the innermost that marks furniture, or 0.
+    Elements are numbered from 1. ``article_no`` and ``furniture`` are the numbers of the innermost article
+    element and of the innermost that marks furniture, or 0. ``in_article`` also holds in a page's main part.
     """
 
     tag: str = ""
@@ -67,6 +68,7 @@ class Element:
     parent_no: int = 0
     in_link: bool = False
     in_article: bool = False
+    article_no: int = 0
     furniture: int = 0
     mute: bool = False
 
@@ -154,7 +156,7 @@ class _OpenElements:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
         role, words = attributes.get("role", "").lower(), () if tag in ("html", "body") else _name_words(attributes)
         is_main = tag == "main" or role == "main" or attributes.get("itemprop") == "articleBody"
-        is_article = is_main or tag == "article" or role == "article"
+        is_article = tag == "article" or role == "article"
         # An article's own header holds its title.
         is_page_header = (tag == "header" or "header" in words) and not outer.in_article
         is_landmark = is_page_header or tag in FURNITURE_TAGS or role in FURNITURE_ROLES
@@ -169,7 +171,8 @@ class _OpenElements:
                 block_no=self._number if is_block else outer.block_no,
                 parent_no=outer.block_no if is_block else outer.parent_no,
                 in_link=outer.in_link or (tag == "a" and "href" in attributes),
-                in_article=outer.in_article or is_article,
+                in_article=outer.in_article or is_article or is_main,
+                article_no=self._number if is_article else outer.article_no,
                 furniture=0 if is_main else furniture,
                 mute=outer.mute or tag in MUTE_TAGS or _is_hidden(attributes) or (is_named and not is_block),
             )

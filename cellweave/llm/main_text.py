@@ -6,6 +6,7 @@ What the markup says outright counts too: navigation, forms, adverts and the lik
 and within a marked article an ambiguous block gets the benefit of the doubt.
 """
 
+import re
 import string
 from dataclasses import dataclass, replace
 from enum import Enum, auto
@@ -26,6 +27,11 @@ STOP_WORDS = frozenset(
     "au aux avec ce dans de du elle en est et il la le les mais ne ou par pas pour que qui sont sur un une "
     "al como con del el es las lo los más no para pero por se su una y".split()
 )
+# The headings under which readers' comments stand in those languages, perhaps with their number.
+_COMMENT_HEADING = re.compile(
+    r"(?i)(\d+ |reader )?(comments?|replies|responses|leave a (reply|comment)|kommentare?|commentaires?|comentarios?)"
+    r"( \(\d+\))?:?"
+)
 
 
 class Label(Enum):
@@ -35,6 +41,9 @@ class Label(Enum):
     AMBIGUOUS = auto()
 
 
+Judged = tuple[Block, Label]
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """The limits of the first pass. Lengths are in characters."""
@@ -61,13 +70,9 @@ class BlockRules:
         return [bare for block, bare in zip(blocks, plain) if block.element.furniture in wrappers]
 
     def _good_text(self, blocks: list[Block]) -> str:
-        labels = [self.label(block) for block in blocks]
-        if _marks_its_article(blocks, labels):
-            # Furniture within the article is no reason to doubt the text beside it, so it is no neighbour.
-            inside = [block.element.in_article and not block.element.furniture for block in blocks]
-            blocks, labels = list(compress(blocks, inside)), list(compress(labels, inside))
-            return "\n".join(block.text for block in _second_pass(blocks, labels, in_article=True))
-        return "\n".join(block.text for block in _second_pass(blocks, labels, in_article=False))
+        judged = _before_comments([(block, self.label(block)) for block in blocks])
+        marked = _marked_article(judged)
+        return "\n".join(block.text for block in _second_pass(marked or judged, in_article=bool(marked)))
 
     def label(self, block: Block) -> Label:
         """The first pass: what a block is by itself."""
@@ -102,24 +107,40 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     return annotate(pages, lambda page: F.struct(extract(page).alias("text")), column="html")
 
 
-def _marks_its_article(blocks: list[Block], labels: list[Label]) -> bool:
-    """Whether the marked article can be trusted: it has text, and isn't a mere teaser beside the real one."""
-    inside = [block for block, label in zip(blocks, labels) if block.element.in_article and label is not Label.BAD]
-    beside = [block for block, label in zip(blocks, labels) if not block.element.in_article and label is Label.GOOD]
-    has_title = any(block.element.block_tag == "h1" for block in inside)
-    return has_title or 4 * sum(len(block.text) for block in inside) > sum(len(block.text) for block in beside)
+def _before_comments(judged: list[Judged]) -> list[Judged]:
+    """The blocks up to a heading that announces the readers' comments on some text."""
+    has_text = False
+    for place, (block, label) in enumerate(judged):
+        if has_text and block.element.block_tag in HEADING_TAGS and _COMMENT_HEADING.fullmatch(block.text):
+            return judged[:place]
+        has_text |= label in (Label.GOOD, Label.NEARLY_GOOD)
+    return judged
+
+
+def _marked_article(judged: list[Judged]) -> list[Judged]:
+    """The blocks of the article that the markup names; none if that is only a teaser beside the real text.
+
+    Of several article elements, that with the main heading counts. Furniture within it is left out, as
+    it is no reason to doubt the text beside it.
+    """
+    inside = [(block, label) for block, label in judged if block.element.in_article and not block.element.furniture]
+    if title := next((block for block, _ in inside if block.element.block_tag == "h1"), None):
+        own = [(block, label) for block, label in inside if block.element.article_no == title.element.article_no]
+        return own if title.element.article_no and len(own) > 1 else inside
+    length = sum(len(block.text) for block, label in inside if label is not Label.BAD)
+    beside = sum(len(block.text) for block, label in judged if label is Label.GOOD and not block.element.in_article)
+    return inside if 4 * length > beside else []
 
 
-def _second_pass(blocks: list[Block], labels: list[Label], in_article: bool) -> list[Block]:
+def _second_pass(judged: list[Judged], in_article: bool) -> list[Block]:
     """The good blocks, and the undecided ones that their nearest decided neighbours speak for.
 
     Beyond its first and last block, a marked article counts as good and a whole page as bad.
     """
-    if Label.GOOD not in labels:
-        labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
-    before, after = _nearest_decided(blocks, labels), _nearest_decided(blocks[::-1], labels[::-1])[::-1]
+    if all(label is not Label.GOOD for _, label in judged):
+        judged = [(block, Label.GOOD if label is Label.NEARLY_GOOD else label) for block, label in judged]
 
-    def stays(block: Block, label: Label, *neighbours: tuple[Block, Label] | None) -> bool:
+    def stays(block: Block, label: Label, *neighbours: Judged | None) -> bool:
         if label in (Label.GOOD, Label.BAD):
             return label is Label.GOOD
         good_before, good_after = (in_article if one is None else one[1] is Label.GOOD for one in neighbours)
@@ -131,16 +152,17 @@ def _second_pass(blocks: list[Block], labels: list[Label], in_article: bool) ->
         continues = any(one and one[1] is Label.GOOD and _are_sibling_paragraphs(block, one[0]) for one in neighbours)
         return (good_after and (good_before or is_heading)) or continues
 
-    return [block for block, *context in zip(blocks, labels, before, after) if stays(block, *context)]
+    around = zip(_last_decided(judged), _last_decided(judged[::-1])[::-1])
+    return [block for (block, label), neighbours in zip(judged, around) if stays(block, label, *neighbours)]
 
 
-def _nearest_decided(blocks: list[Block], labels: list[Label]) -> list[tuple[Block, Label] | None]:
+def _last_decided(judged: list[Judged]) -> list[Judged | None]:
     """For each block, the last good or bad one before it."""
-    nearest, found = None, []
-    for block, label in zip(blocks, labels):
-        found.append(nearest)
+    last, found = None, []
+    for block, label in judged:
+        found.append(last)
         if label in (Label.GOOD, Label.BAD):
-            nearest = (block, label)
+            last = (block, label)
     return found
 
 

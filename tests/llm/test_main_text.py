@@ -56,6 +56,12 @@ def test_a_form_around_the_whole_page_is_no_furniture_but_a_lone_notice_is():
     assert BlockRules().main_text(f"<header><h1>Site</h1></header><div class=cookie-notice>{LONG}</div>") == ""
 
 
+def test_other_articles_and_unmarked_comments_are_left_out():
+    beside = f"<main><article><h1>Flood</h1><p>Yes.<article><p>{LONG}</article></article><article><p>{LONG}</main>"
+    assert BlockRules().main_text(beside) == "Flood\nYes."
+    assert BlockRules().main_text(f"<h3>Comments</h3>{LINKS}<p>{LONG}<h3>2 Comments</h3><p>{LONG}") == LONG
+
+
 def test_a_teaser_marked_as_an_article_does_not_hide_the_text():
     assert BlockRules().main_text(f"<div><p>{LONG}</div>{LINKS}<article>Read on</article>") == LONG
 
