@@ -5,7 +5,6 @@ tasks, and their tokens are joined pairwise up the tree. A cut disturbs only the
 around each join is encoded anew, and widened until its outer parts agree with both sides.
 """
 
-from array import array
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import to_lists
 from cellweave.llm.frames import ROW_KEY, row_key, sliced_udf, text_of, unpack, whole_row
-from cellweave.llm.vocabularies import ByteLevelVocabulary, PreTokenCache
+from cellweave.llm.vocabularies import ByteLevelVocabulary
 
 _IDS = "array<int>"
 
@@ -74,9 +73,7 @@ class TreeEncoder:
     vocabulary: ByteLevelVocabulary
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [self.vocabulary.pre_tokens(text) for text in texts]
-        packed_ids = self._cache.covering(split)
-        return [np.frombuffer(b"".join(map(packed_ids.__getitem__, pre_tokens)), np.int32) for pre_tokens in split]
+        return [self.vocabulary.encode(text) for text in texts]
 
     def concatenate(self, parts: list[np.ndarray]) -> np.ndarray:
         """The tokens of a text, from those of its consecutive parts."""
@@ -117,13 +114,6 @@ class TreeEncoder:
             index += step
         return index
 
-    @cached_property
-    def _cache(self) -> PreTokenCache:
-        def pack(pre_tokens: list[str]) -> list[bytes]:
-            return [array("i", ids).tobytes() for ids in self.vocabulary.encode_each(pre_tokens)]
-
-        return PreTokenCache(pack)
-
     @cached_property
     def _token_bytes(self) -> pa.BinaryArray:
         """The bytes of each id, and last the empty string for unknown ones."""

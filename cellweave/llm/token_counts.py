@@ -1,11 +1,13 @@
 """Token counts by the whole-token shortcut: a word that is known to be one token needs no merging."""
 
+from collections.abc import Callable, Iterable, Mapping
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.llm.frames import annotate, sliced_udf
-from cellweave.llm.vocabularies import PreTokenCache, Vocabulary
+from cellweave.llm.vocabularies import Vocabulary
 
 
 def whole_tokens(vocabulary: Vocabulary) -> set[str]:
@@ -35,3 +37,23 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return [sum(map(counts.__getitem__, pre_tokens)) for pre_tokens in split]
 
     return annotate(docs, lambda text: F.struct(sliced_udf(count, "long")(text).alias("n_tokens")))
+
+
+class PreTokenCache:
+    """Remembers a value per pre-token. When it is full, it forgets all but the ``permanent`` ones."""
+
+    # An entry is reckoned at its length and this much overhead.
+    _ENTRY_BYTES = 160
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], permanent: Mapping, max_bytes: int = 96 << 20):
+        self._compute, self._permanent, self._max_bytes = compute, permanent, max_bytes
+        self._known, self._n_bytes = dict(self._permanent), 0
+
+    def covering(self, texts: list[list[str]]) -> Mapping:
+        """A mapping that has all pre-tokens of ``texts``. The missing ones are computed in one call."""
+        if self._n_bytes > self._max_bytes:
+            self._known, self._n_bytes = dict(self._permanent), 0
+        missing = list(set().union(*texts).difference(self._known))
+        self._known.update(zip(missing, self._compute(missing)))
+        self._n_bytes += self._ENTRY_BYTES * len(missing) + sum(map(len, missing))
+        return self._known

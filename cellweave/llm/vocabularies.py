@@ -7,93 +7,118 @@ holds the content of its file and travels with the tasks; executors need not see
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import groupby, permutations
 from pathlib import Path
+from typing import Self
 
 import numpy as np
 import sentencepiece
+import tiktoken
 import tokenizers
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+# How byte-level BPE splits a text before it merges: contractions, words, numbers, other signs, white space.
+# The group lets the part without look-ahead be matched in one step.
+SPLIT_PATTERN = (
+    "(?>'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+)"
+    "|[{space}]+(?![^{space}])|[{space}]+"
+)
+_CONTEXT_FLAGS = ("lstrip", "rstrip", "single_word")
+
 
 @dataclass
 class ByteLevelVocabulary:
-    """A byte-level BPE in the JSON format of the tokenizers library. Special strings in a text are special tokens."""
+    """A byte-level BPE in the JSON format of the tokenizers library. Special strings in a text are special tokens.
+
+    ``token_bytes`` is what each id stands for. Texts of moderate length are merged by tiktoken, which is
+    several times faster; :meth:`of` checks what makes its ids the same as those of the tokenizers library.
+    """
 
     definition: str = field(repr=False)
+    token_bytes: list[bytes] = field(repr=False)
+    special: dict[str, int]
+    split_pattern: str = field(repr=False)
 
-    # The byte-level split pattern always starts anew at a blank that is followed by anything but white space.
-    _WORD_START = re.compile(r" \S")
+    # The split pattern always starts anew at a blank that is followed by anything but white space.
     _PRE_TOKEN = re.compile(r".[^ ]*+(?: (?!\S)[^ ]*+)*+", re.DOTALL)
-    _PRE_TOKENS_PER_CALL = 256
-
-    def check(self) -> None:
-        """Refuse a tokenizer that loses bytes, or whose tokens may reach across the start of a word."""
-        parts = json.loads(self.definition)
-        splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
-        plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if not plain or splitter["add_prefix_space"] or parts["normalizer"] or parts["model"].get("dropout"):
+    # On a much longer run of white space, tiktoken's pattern matching runs out of stack.
+    _MAX_FAST_LENGTH = 1 << 17
+
+    @classmethod
+    def of(cls, definition: str) -> Self:
+        """Refuses a tokenizer that rewrites text, loses bytes, or doesn't merge in the order of its ids."""
+        parts = json.loads(definition)
+        model, splitter, added = parts["model"], parts["pre_tokenizer"] or {}, parts["added_tokens"]
+        plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not parts["normalizer"]
+        if not plain or splitter["add_prefix_space"] or sum(len(token) == 1 for token in model["vocab"]) != 256:
             raise ValueError("only plain byte-level BPE tokenizers are supported")
-        if any(" " in one["content"] or one["lstrip"] or one["rstrip"] or one["single_word"] for one in added):
-            raise ValueError("special tokens must not depend on the white space or the words around them")
-        if np.count_nonzero(self._token_lengths == 1) < 256:
-            raise ValueError("every byte must have a token")
+        special = {token["content"]: token["id"] for token in added}
+        nested = any(one in other for one, other in permutations(special, 2))
+        if nested or " " in "".join(special) or any(one[key] for one in added for key in _CONTEXT_FLAGS):
+            raise ValueError("special tokens must not depend on each other or on the text around them")
+        merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+        merger = tokenizers.Tokenizer.from_str(definition).model
+        by_id = sorted((token for token in model["vocab"].keys() - special if len(token) > 1), key=model["vocab"].get)
+        if model.get("dropout") or merged != by_id or any(len(merger.tokenize(token)) > 1 for token in merged):
+            raise ValueError("every token must be made by one merge, in the order of the ids, and encode as itself")
+
+        # The file writes printable bytes as themselves, and the others as the characters from U+0100 on.
+        unprintable = (byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable())
+        to_byte = dict(enumerate(unprintable, 256))
+        tokens = {id_: token.translate(to_byte).encode("latin-1") for token, id_ in model["vocab"].items()}
+        tokens |= {id_: content.encode() for content, id_ in special.items()}
+        return cls(definition, [tokens.get(id_, b"") for id_ in range(max(tokens) + 1)], special, _split_pattern())
+
+    @property
+    def context_bytes(self) -> int:
+        """How far the split pattern (four characters) and the special strings look around a position."""
+        return 16 + max((len(content.encode()) for content in self.special), default=0)
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(text) > self._MAX_FAST_LENGTH:
+            return np.array(self._library.encode(text, add_special_tokens=False).ids, np.int32)
+        return self._merger.encode_to_numpy(text, allowed_special="all").astype(np.int32)
 
     def pre_tokens(self, text: str) -> list[str]:
         return self._PRE_TOKEN.findall(text)
 
-    def encode_each(self, pre_tokens: list[str]) -> list[list[int]]:
-        # A call to the library costs as much as a word, so words go in a row and their ids are parted by length.
-        rows = []
-        for pre_token in pre_tokens:
-            if not rows or len(rows[-1]) == self._PRE_TOKENS_PER_CALL or not self._WORD_START.match(pre_token):
-                rows.append([])
-            rows[-1].append(pre_token)
-        encodings = self._library.encode_batch_fast(["".join(row) for row in rows], add_special_tokens=False)
-        ids = list(chain.from_iterable(encoding.ids for encoding in encodings))
-        byte_ends = np.cumsum([len(pre_token.encode()) for pre_token in pre_tokens])
-        ends = np.searchsorted(np.cumsum(self._token_lengths[ids]), byte_ends, "right")
-        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+    def encode_each(self, pre_tokens: list[str]) -> list[Sequence[int]]:
+        return [self.encode(pre_token) for pre_token in pre_tokens]
 
     def token_strings(self) -> list[str]:
         return [token.decode(errors="replace") for token in self.token_bytes]
 
     @cached_property
-    def token_bytes(self) -> list[bytes]:
-        """What each id stands for. The file writes printable bytes as themselves and the others from U+0100 on."""
-        printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-        others = sorted(set(range(256)) - set(printable))
-        to_byte = {256 + place: byte for place, byte in enumerate(others)}
-        parts = json.loads(self.definition)
-        tokens = {id_: token.translate(to_byte).encode("latin-1") for token, id_ in parts["model"]["vocab"].items()}
-        tokens |= {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
-        return [tokens.get(id_, b"") for id_ in range(max(tokens) + 1)]
-
-    @cached_property
-    def context_bytes(self) -> int:
-        """How far the split pattern (four characters) and the special strings look around a position."""
-        special = self._library.get_added_tokens_decoder().values()
-        return 16 + max((len(token.content.encode()) for token in special), default=0)
-
-    @cached_property
-    def _token_lengths(self) -> np.ndarray:
-        return np.array([len(token) for token in self.token_bytes])
+    def _merger(self) -> tiktoken.Encoding:
+        special_ids = set(self.special.values())
+        ranks = {token: id_ for id_, token in enumerate(self.token_bytes) if token and id_ not in special_ids}
+        return tiktoken.Encoding("", pat_str=self.split_pattern, mergeable_ranks=ranks, special_tokens=self.special)
 
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:
-        # A task has one core; the library would start a thread for every core of the machine.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         library = tokenizers.Tokenizer.from_str(self.definition)
         library.no_truncation()
         library.no_padding()
         return library
 
     def __getstate__(self) -> dict:
-        return {"definition": self.definition}
+        return {name: value for name, value in vars(self).items() if not name.startswith("_")}
+
+
+def _split_pattern() -> str:
+    """``SPLIT_PATTERN`` with its classes spelt out as the tokenizers library has them, whatever its Unicode version."""
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+
+    def members(character_class: str) -> str:
+        kept = tokenizers.normalizers.Replace(tokenizers.Regex(f"[^{character_class}]+"), "").normalize_str(characters)
+        runs = (list(run) for _, run in groupby(enumerate(map(ord, kept)), lambda entry: entry[1] - entry[0]))
+        return "".join(rf"\x{{{run[0][1]:X}}}-\x{{{run[-1][1]:X}}}" for run in runs)
+
+    return SPLIT_PATTERN.format(letter=members(r"\p{L}"), number=members(r"\p{N}"), space=members(r"\s"))
 
 
 @dataclass
@@ -105,13 +130,15 @@ class PieceVocabulary:
     _BLANK = "\N{LOWER ONE EIGHTH BLOCK}"
     _PRE_TOKEN = re.compile(r" +[^ ]*")
 
-    def check(self) -> None:
-        """Refuse a model that rewrites text, or has a piece that reaches across the start of a word."""
-        probe = " A\t\N{LATIN SMALL LIGATURE FI}  b "
-        if self._library.normalize(probe) != f" {probe}".replace(" ", self._BLANK):
+    @classmethod
+    def of(cls, definition: bytes) -> Self:
+        """Refuses a model that rewrites text, or has a piece that reaches across the start of a word."""
+        vocabulary, probe = cls(definition), " A\t\N{LATIN SMALL LIGATURE FI}  b "
+        if vocabulary._library.normalize(probe) != f" {probe}".replace(" ", cls._BLANK):
             raise ValueError("only models that put a blank before the text and leave it as it is are supported")
-        if any(" " in piece.lstrip(" ") for piece in self.token_strings()):
+        if any(" " in piece.lstrip(" ") for piece in vocabulary.token_strings()):
             raise ValueError("pieces must not reach across the start of a word")
+        return vocabulary
 
     def pre_tokens(self, text: str) -> list[str]:
         return self._PRE_TOKEN.findall(" " + text.replace(self._BLANK, " ")) if text else []
@@ -142,28 +169,4 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     if path.suffix not in (".json", ".model"):
         raise ValueError(f"{name} is neither a .json nor a .model tokenizer")
     content = path.read_bytes()
-    vocabulary = ByteLevelVocabulary(content.decode()) if path.suffix == ".json" else PieceVocabulary(content)
-    vocabulary.check()
-    return vocabulary
-
-
-class PreTokenCache:
-    """Remembers a value per pre-token. When it is full, it forgets all but the ``permanent`` ones."""
-
-    # An entry is reckoned at its length and this much overhead.
-    _ENTRY_BYTES = 160
-
-    def __init__(
-        self, compute: Callable[[list[str]], Iterable], permanent: Mapping | None = None, max_bytes: int = 96 << 20
-    ):
-        self._compute, self._permanent, self._max_bytes = compute, permanent or {}, max_bytes
-        self._known, self._n_bytes = dict(self._permanent), 0
-
-    def covering(self, texts: list[list[str]]) -> Mapping:
-        """A mapping that has all pre-tokens of ``texts``. The missing ones are computed in one call."""
-        if self._n_bytes > self._max_bytes:
-            self._known, self._n_bytes = dict(self._permanent), 0
-        missing = list(set().union(*texts).difference(self._known))
-        self._known.update(zip(missing, self._compute(missing)))
-        self._n_bytes += self._ENTRY_BYTES * len(missing) + sum(map(len, missing))
-        return self._known
+    return ByteLevelVocabulary.of(content.decode()) if path.suffix == ".json" else PieceVocabulary.of(content)

@@ -1,5 +1,6 @@
 """Tree concatenation, decoding and the whole-token shortcut against the tokenizers' own libraries."""
 
+import itertools
 import random
 
 import pyarrow as pa
@@ -8,11 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cellweave.llm.bpe import TreeEncoder, leaves
-from cellweave.llm.token_counts import whole_tokens
-from cellweave.llm.vocabularies import PreTokenCache, load_vocabulary
+from cellweave.llm.token_counts import PreTokenCache, whole_tokens
+from cellweave.llm.vocabularies import load_vocabulary
 from tests.llm import brute_force
 
-FRAGMENTS = [*" \n\t\r'!.-0aeé漢🙂\x1c\x85\xa0᠎▁", "  ", "'s", "'ll", "the", " of", "<|endoftext|>", "<|", "<s>"]
+FRAGMENTS = [*" \n\t\r'!.-0aeé漢🙂\x1c\x85\xa0\u180e▁", "  ", "'s", "'ll", "the", " of", "<|endoftext|>", "<|", "<s>"]
 RUNS = st.tuples(st.sampled_from(FRAGMENTS) | st.text(max_size=3), st.sampled_from([1, 1, 1, 2, 3, 90]))
 TEXTS = st.lists(RUNS, max_size=120).map(lambda runs: "".join(fragment * times for fragment, times in runs))
 
@@ -46,6 +47,18 @@ def test_the_window_grows_until_a_run_without_any_break_agrees(encoder, library,
     assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_every_character_is_split_as_in_the_library(byte_level, library):
+    assigned = [*range(0xD800), *range(0xE000, 0x20000), *range(0x2A000, 0x34000, 8)]
+    # The contraction is a token of its own unless the character before it is neither letter, number nor blank.
+    for batch in itertools.batched(assigned, 5000):
+        text = "".join(f"{chr(point)}'s\n\n{chr(point)}" for point in batch)
+        assert byte_level.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_a_very_long_run_of_white_space_is_encoded(encoder):
+    assert len(encoder.concatenate(encoder.encode(["\n" * 600_001] * 2))) == 600_001
+
+
 def test_any_ids_decode_as_in_the_library(encoder, library):
     chance = random.Random(0)
     lists = [[chance.randrange(chance.choice([300, 50_300])) for _ in range(20)] + [50_256] for _ in range(300)]
