@@ -26,7 +26,7 @@ from cellweave.functions.small_graphs import MIN_GAIN, component_roots, greedy_c
 from cellweave.operators.neighbors import NeighborGraph
 from cellweave.operators.ranking import with_position
 from cellweave.operators.skew import Lanes, salted_join
-from cellweave.operators.tiling import apply_by_tile
+from cellweave.operators.tiling import CROWDING, apply_by_tile
 from cellweave.runtime import checkpoint_with, release, stage, stage_with
 
 # This many tiles become one on the next level, as long as that leaves each about TILE_LINKS links or fewer.
@@ -63,7 +63,7 @@ def find_clusters(graph: NeighborGraph, resolution: float = 1.0, connected: bool
     per_cluster, score = checkpoint_with(
         per_cluster, modularity=f"sum(inside - {search.penalty}D * volume * volume) / {whole['volume']}"
     )
-    release(edges, clustered)
+    release(edges)
     numbers = with_position(per_cluster, [], [F.desc("volume"), "community"]).select("community", "position")
     return search.join(labels, numbers, "community").select(
         F.expr("node AS cell_id"), F.expr("position AS cluster"), F.lit(score["modularity"]).alias("modularity")
@@ -102,18 +102,24 @@ class _Search:
         renamed = self.join(located, labels.selectExpr("node AS dst", "community AS new_dst"), "dst")
         coarse, n_tiles, names = stage(_contract(renamed)), self.graph.n_tiles, None
         for level in range(MAX_STEPS):
-            willing, size = stage_with(self._willing_to_merge(coarse), n_links="sum(n_links)")
-            if not size["n_links"]:
-                release(willing)
-                return labels if names is None else self._renamed(labels, "community", names), coarse
+            willing, size = stage_with(self._willing_to_merge(coarse), n_nodes="count(*)", n_links="sum(n_links)")
+            if not size["n_nodes"]:
+                break
             n_tiles = math.ceil(max(n_tiles / FAN_IN, size["n_links"] / TILE_LINKS))
-            merged = stage(self._group_nodes(coarse, willing, n_tiles, level))
+            seated = self._seated(willing, size["n_links"], n_tiles, level)
+            grouped, done = stage_with(self._group_nodes(coarse, seated), n_nodes="count_if(settled)")
+            release(willing)
+            merged = grouped.where("node != merged").drop("settled")
             names = merged if names is None else stage(self._renamed(names, "merged", merged).union(merged))
             ends = coarse.selectExpr("src AS new_src", "dst AS new_dst", "weight", "tile")
-            renamed = self._renamed(self._renamed(ends, "new_src", merged), "new_dst", merged)
-            finer, coarse = coarse, stage(_contract(renamed))
-            release(willing, finer)
-        raise RuntimeError(f"clusters were still merging after {MAX_STEPS} levels")
+            finer, coarse = coarse, _contract(self._renamed(self._renamed(ends, "new_src", merged), "new_dst", merged))
+            if done["n_nodes"] == size["n_nodes"]:
+                break
+            coarse = stage(coarse)
+            release(finer)
+        else:
+            raise RuntimeError(f"clusters were still merging after {MAX_STEPS} levels")
+        return labels if names is None else self._renamed(labels, "community", names), coarse
 
     def _renamed(self, rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
         """Replace the values of a column that ``names`` (node, merged) lists."""
@@ -133,14 +139,19 @@ class _Search:
             F.expr("max((gain, greatest(one, other).tile AS tile)).tile AS place"),
         )
 
-    def _group_nodes(self, coarse: DataFrame, willing: DataFrame, n_tiles: int, level: int) -> DataFrame:
-        """Deal the willing nodes into tiles, crowded ones into several lanes, and group them there."""
+    def _seated(self, willing: DataFrame, n_links: int, n_tiles: int, level: int) -> DataFrame:
+        """Deal the willing nodes into ``n_tiles`` tiles, and those of a crowded tile into several lanes."""
         seated = willing.withColumn("tile", F.expr(f"bigint(place) * {n_tiles} DIV {self.graph.n_tiles}"))
+        if n_links <= CROWDING * TILE_LINKS:
+            return seated.withColumn("lane", F.lit(0))
         load = seated.groupBy("tile").agg(F.sum("n_links").alias("n_rows"))
-        lanes = Lanes.for_counts(load, ["tile"], 4 * TILE_LINKS)
-        seated = lanes.deal(seated.withColumn("level", F.lit(level)), ["node", "level"])
-        heads = seated.selectExpr("node AS src", "degree", "n_gaining", "tile", "lane")
-        tails = seated.selectExpr("node AS dst", "tile AS dst_tile", "lane AS dst_lane")
+        lanes = Lanes.for_counts(load, ["tile"], CROWDING * TILE_LINKS)
+        return lanes.deal(seated.withColumn("level", F.lit(level)), ["node", "level"])
+
+    def _group_nodes(self, coarse: DataFrame, seated: DataFrame) -> DataFrame:
+        """Each ``node`` with the one that it is ``merged`` into, and whether its tile is ``settled`` for good."""
+        heads = seated.selectExpr("node AS src", "degree", "n_gaining", "(tile, lane) AS seat")
+        tails = seated.selectExpr("node AS dst", "(tile, lane) AS dst_seat")
         links = self.join(self.join(coarse.drop("tile").where("src != dst"), heads, "src"), tails, "dst")
         penalty = self.penalty
 
@@ -149,12 +160,13 @@ class _Search:
             dst, weight = np.searchsorted(nodes, inside["dst"].to_numpy()), inside["weight"].to_numpy()
             degree, n_gaining = (inside[name].to_numpy()[firsts] for name in ("degree", "n_gaining"))
             # Going on for more levels would let the tile's border shape the clusters, unless no gain crosses it.
-            closed = np.count_nonzero(weight - penalty * degree[src] * degree[dst] > 2 * MIN_GAIN) >= n_gaining.sum()
-            groups = greedy_communities(src, dst, weight, degree, penalty, None if closed else 1)
-            return pa.table({"node": nodes, "merged": _first_nodes(nodes, groups)})
+            settled = np.count_nonzero(weight - penalty * degree[src] * degree[dst] > 2 * MIN_GAIN) >= n_gaining.sum()
+            groups = greedy_communities(src, dst, weight, degree, penalty, None if settled else 1)
+            merged = _first_nodes(nodes, groups)
+            return pa.table({"node": nodes, "merged": merged, "settled": np.full(len(nodes), settled)})
 
-        within = links.where("tile = dst_tile AND lane = dst_lane")
-        return within.groupBy("tile", "lane").applyInArrow(group, "node bigint, merged bigint").where("node != merged")
+        within = links.where("seat = dst_seat").drop("dst_seat")
+        return within.groupBy("seat").applyInArrow(group, "node bigint, merged bigint, settled boolean")
 
     def sweep_until_settled(self, labels: DataFrame) -> DataFrame:
         """Move single nodes to better communities. Only a falling share moves, or neighbours would swap for ever."""

@@ -40,7 +40,7 @@ def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(static_spark):
 
 
 def test_clusters_are_good_and_the_same_with_hot_keys_cut_when_a_third_of_the_cells_are_one(spark, monkeypatch):
-    monkeypatch.setattr(communities, "FAN_IN", 2)
+    monkeypatch.setattr(communities, "FAN_IN", 3)
     session = spark.newSession()
     session.conf.set(LANE_SETTING, "100")
     points = np.random.default_rng(0).normal(size=(900, 3))
