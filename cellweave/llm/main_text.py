@@ -10,7 +10,6 @@ import re
 import string
 from dataclasses import dataclass, replace
 from enum import Enum, auto
-from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
