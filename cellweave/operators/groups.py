@@ -1,4 +1,4 @@
-"""Tables that describe groups of cells: their make-up, their losses and their mean expression."""
+"""Tables that describe groups of cells: their make-up, their losses, their expression and their labels."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweave.functions.numeric import percent_to_one_decimal
+from cellweave.operators.matrix import positive
 from cellweave.operators.normalization import Expression
 from cellweave.operators.ranking import with_position
-from cellweave.runtime import measure
+from cellweave.operators.skew import salted_join
+from cellweave.runtime import checkpoint, lookup, measure
 
 
 def composition(cells: DataFrame, keys: Sequence[str], min_size: int = 4) -> DataFrame:
@@ -50,3 +52,38 @@ def mean_expression(expression: Expression, cells: DataFrame, genes: DataFrame,
         .join(sums, [label, "gene_id"], "left")
         .select(label, "gene_id", "n_cells", F.expr("coalesce(total, 0) / n_cells AS mean_x"))
     )
+
+
+def pseudobulk(matrix: DataFrame, cells: DataFrame, keys: Sequence[str], min_cells: int) -> DataFrame:
+    """Each gene's summed counts in every group of at least ``min_cells`` cells, also per million of the group's."""
+    keys = list(keys)
+    grouped = measure(cells.select("cell_id", *keys).dropna())
+    sums = checkpoint(
+        positive(matrix)
+        .select("cell_id", "gene_id", "umis")
+        .join(grouped.for_join(), "cell_id")
+        .groupBy(*keys, "gene_id")
+        .agg(F.count("*").alias("n_expressing"), F.sum("umis").alias("umis"))
+    )
+    sizes = grouped.frame.groupBy(*keys).agg(F.count("*").alias("n_cells")).where(F.col("n_cells") >= min_cells)
+    libraries = sums.groupBy(*keys).agg(F.sum("umis").alias("library_size")).join(sizes, keys)
+    per_million = F.expr("1e6 * umis / library_size AS cpm")
+    return sums.join(lookup(libraries), keys).select(*keys, "gene_id", "n_cells", "n_expressing", "umis", per_million)
+
+
+def neighbor_votes(links: DataFrame, cells: DataFrame, label: str, n_links: int) -> DataFrame:
+    """The ``label`` that most of each cell's neighbours have, ties going to the smaller, beside the cell's own.
+
+    ``share`` is that label's part of the ``n_votes``; neighbours without a label don't vote. A cell's own
+    label is ``suspect`` if over half of the votes go to one other.
+    """
+    labels = cells.select("cell_id", label)
+    voting = salted_join(links, labels.toDF("neighbor_id", "vote"), "neighbor_id", n_links, "left")
+    tally = voting.groupBy("cell_id", "vote").agg(F.count("vote").alias("votes"))
+    winners = tally.groupBy("cell_id").agg(
+        F.expr("min((-votes, vote)).vote AS voted"),
+        F.sum("votes").alias("n_votes"),
+        F.try_divide(F.max("votes"), F.sum("votes")).alias("share"),
+    )
+    suspect = ((F.col(label) != F.col("voted")) & (F.col("share") > 0.5)).eqNullSafe(True).alias("suspect")
+    return winners.join(labels, "cell_id", "left").select("cell_id", label, "voted", "n_votes", "share", suspect)

@@ -29,7 +29,7 @@ CROWDING = 3
 # The most pivots that the whole table, and that one crowded tile, is cut by at a time.
 FIRST_FAN_OUT, LATER_FAN_OUT = 4096, 16
 SAMPLE_PER_PIVOT = 48
-# The driver keeps a number per tile. This many tiles hold over a hundred billion cells.
+# A number per tile is collected. This many tiles hold over a hundred billion cells.
 MAX_TILES = 10_000_000
 
 # An upper bound on the relative rounding error of a distance taken from dot products.

@@ -7,7 +7,7 @@ annotation tables in ``source``, with the same result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.operators import annotation, assembly, barcodes, counting, sam
+from cellweave.operators import assembly, barcodes, counting, sam
 from cellweave.operators.annotation import FeatureBins
 from cellweave.operators.barcodes import EXPECTED_CELLS
 from cellweave.operators.wide_csv import sample_csv_lines

@@ -4,6 +4,7 @@ Keyword arguments named ``preprocessing`` go to ``Analysis.preprocess``. By defa
 500 genes and genes in 3 cells, normalises to 10,000 and selects 2,000 variable genes.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ __all__ = [
     "normalize_log_counts",
     "matrix_margin_sums",
     "mean_expression_by_type",
+    "pseudobulk_counts",
     "variable_genes_robust",
     "variable_genes_cutoffs",
     "variable_genes_top_z",
@@ -70,6 +72,14 @@ def mean_expression_by_type(spark: SparkSession, source: str, label: str = "cell
     return groups.mean_expression(_normalized(spark, source), cells, genes, label)
 
 
+def pseudobulk_counts(
+    spark: SparkSession, source: str, keys: Sequence[str] = ("sample_id", "cell_type"), min_cells: int = 5
+) -> DataFrame:
+    """Sum the raw counts per sample and cell type: the input of tests that treat samples, not cells, as replicates."""
+    counts, cells = (read_table(spark, source, name) for name in ("gene_counts", "cells"))
+    return groups.pseudobulk(counts, cells, keys, min_cells)
+
+
 def variable_genes_robust(
     spark: SparkSession, source: str, n_top: int | None = None, min_genes: int = 500, min_cells: int = 3
 ) -> DataFrame:

@@ -77,6 +77,18 @@ FROM grid LEFT JOIN (SELECT * FROM normalized JOIN cells USING (cell_id)) USING
 GROUP BY cell_type, gene_id, n_cells
 """
 
+PSEUDOBULK_COUNTS_SQL = """
+WITH grouped AS (
+    SELECT cell_id, sample_id, cell_type, count(*) OVER (PARTITION BY sample_id, cell_type) AS n_cells
+    FROM cells WHERE sample_id IS NOT NULL AND cell_type IS NOT NULL QUALIFY n_cells >= 5
+),
+sums AS (
+    SELECT grouped.sample_id, cell_type, gene_id, n_cells, count(*) AS n_expressing, sum(umis)::BIGINT AS umis
+    FROM grouped JOIN gene_counts USING (cell_id) WHERE gene_counts.umis > 0 GROUP BY ALL
+)
+SELECT *, 1e6 * umis / sum(umis) OVER (PARTITION BY sample_id, cell_type) AS cpm FROM sums
+"""
+
 VARIABLE_GENES_ROBUST_SQL = f"""
 WITH {_ROBUST_SCORES}
 SELECT gene_id, mean_x, bin_no, score,

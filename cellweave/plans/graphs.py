@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.operators import assembly
+from cellweave.operators import assembly, groups
 from cellweave.operators.batch_correction import correct_batches
 from cellweave.operators.communities import find_clusters
 from cellweave.operators.connectivity import connectivities
@@ -24,6 +24,7 @@ __all__ = [
     "nearest_cells_exact",
     "nearest_cells_approx",
     "neighbor_weights",
+    "vote_labels_by_neighbors",
     "leiden_clusters",
     "louvain_clusters",
     "cell_map_2d",
@@ -69,6 +70,20 @@ def neighbor_weights(
     return connectivities(graph).select("cell_a", "cell_b", "weight")
 
 
+def vote_labels_by_neighbors(
+    spark: SparkSession,
+    source: str,
+    label: str = "cell_type",
+    n_neighbors: int = 15,
+    n_dims: int = 30,
+    recall: float = 1.0,
+    embedding: str = GIVEN_EMBEDDING,
+) -> DataFrame:
+    """Let each cell's neighbours vote on its label, to propose one where it has none and to find wrong ones."""
+    graph = nearest_neighbors(_vectors(spark, source, embedding, n_dims), n_neighbors, recall)
+    return groups.neighbor_votes(graph.ranked(), read_table(spark, source, "cells"), label, graph.n_cells * n_neighbors)
+
+
 def leiden_clusters(
     spark: SparkSession,
     source: str,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cellweave.runtime import collect_bounded, release, stage
 from cellweave.sources.folders import FINISHED_MARKER, exists, list_names, read_text, write_text
 
-# The driver keeps a few folder names per partition.
+# A few folder names per partition are held in memory.
 MAX_PARTITIONS = 1_000_000
 _VERSION_NAME = re.compile(r"\d{10}-[0-9a-f]+")
 _LIVE_FILE = "_live.json"

@@ -12,7 +12,7 @@ from cellweave.sources.tables import SCHEMAS
 
 SampleFiles = Mapping[str, str | Sequence[str]]
 
-# The lines of each split are counted on the driver. At 128 MB a split, this is 128 TB of text.
+# A line count per split is collected. At 128 MB a split, this is 128 TB of text.
 MAX_SPLITS = 1_000_000
 
 

@@ -8,7 +8,7 @@ from cellweave.operators import linear, normalization, variable_genes
 from cellweave.operators.dense import DenseMatrix
 from cellweave.plans import expression
 from tests import brute_force, made_up
-from tests.compare import assert_same, rows
+from tests.compare import assert_same, rows, stored
 
 STORING = ["dense_variable_genes", "scale_variable_genes", "regress_out_depth", "regress_out_cell_cycle"]
 
@@ -37,6 +37,14 @@ def _assert_vectors(table, column, expected, values):
     assert_allclose(found, values, atol=1e-8)
 
 
+def test_the_normalised_layer_is_stored_beside_the_unchanged_counts(spark, tmp_path):
+    counts = [(1, 1, 1, "s"), (1, 2, 3, "s"), (2, 1, 0, "s")]
+    source = made_up.write(tmp_path, gene_counts=counts)
+    expression.normalize_log_counts(spark, source, source)
+    layer = [(1, gene, value, pytest.approx(np.log1p(value))) for gene, value in ((1, 2500), (2, 7500))]
+    assert rows(stored(spark, source, "normalized")) == layer and rows(stored(spark, source, "gene_counts")) == counts
+
+
 def test_dense_vectors(result, expected):
     _assert_vectors(result("dense_variable_genes"), "vec", expected, expected.x)
 

@@ -1,7 +1,7 @@
 """Neighbours, weights, clusters, maps and batch correction against brute force."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -124,17 +124,17 @@ def test_crowded_tiles_are_split_into_neighbourhoods(spark, monkeypatch):
     assert max(points[tiles == tile].std(axis=0).max() for tile in set(tiles)) < 0.1
 
 
-def test_data_without_any_structure(spark):
+def test_data_without_any_structure(spark, pool):
     points = np.random.default_rng(4).normal(size=(2500, 12))
     vectors = made_up.vector_table(spark, points)
-    approximate, again = (nearest_neighbors(table, 15, 0.95).ranked() for table in (vectors, vectors.repartition(3)))
+    tables = (vectors, vectors.repartition(3))
+    searched = pool.map(lambda table: nearest_neighbors(table, 15, 0.95).ranked(), tables)
+    clustered = pool.map(lambda table: communities.find_clusters(nearest_neighbors(table, 10)).toPandas(), tables)
+
+    approximate, again = searched
     assert 0.92 < _recall(approximate.toPandas(), np.arange(len(points)), points, 14) < 1
     assert rows(approximate) == rows(again)
-
-    first, second = (
-        communities.find_clusters(nearest_neighbors(table, 10)).toPandas().sort_values("cell_id").cluster.to_numpy()
-        for table in (vectors, vectors.repartition(3))
-    )
+    first, second = (found.sort_values("cell_id").cluster.to_numpy() for found in clustered)
     assert_array_equal(first, second)
     brute_force.assert_good_clusters(points, first, 9)
 
@@ -210,6 +210,18 @@ def test_weights_join_the_two_strengths_of_a_pair(result, embedding):
     assert (1 - weights).to_dict() == pytest.approx(dict(unlinked), abs=1e-9)
 
 
+def test_neighbours_vote_for_their_commonest_label(result, embedding, medium, local):
+    ids, points = embedding
+    labels = local(medium, "cells").set_index("cell_id").cell_type.dropna().to_dict()
+    found = result("vote_labels_by_neighbors").sort_values("cell_id")
+    for row, near in zip(found.itertuples(), brute_force.neighbors(points[:, :30], 14)[0], strict=True):
+        votes = Counter(sorted(labels[cell] for cell in ids[near] if cell in labels))
+        [(winner, n)] = votes.most_common(1)
+        assert (row.voted, row.n_votes, row.share) == (winner, votes.total(), n / votes.total())
+        assert row.suspect == (2 * n > votes.total() and labels.get(row.cell_id, winner) != winner)
+    assert found.suspect.any()
+
+
 @pytest.mark.parametrize("name, n_dims, k", [("leiden_clusters", 30, 9), ("louvain_clusters", 50, 14)])
 def test_clusters_report_their_true_modularity(result, embedding, name, n_dims, k):
     found = result(name).sort_values("cell_id")

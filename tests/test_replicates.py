@@ -11,7 +11,7 @@ from cellweave.plans.alignments import extract_te_names
 from cellweave.sources.container import Container
 from cellweave.sources.stores import ReplicateStore, quarantine_table
 from cellweave.sources.text import read_indexed_csv
-from tests import made_up
+from tests import made_up, row_by_row
 from tests.compare import assert_same, rows, run_sql, stored, text_of
 
 
@@ -67,6 +67,12 @@ def test_the_side_table_is_stored_with_its_column_names_and_cells(spark, messy,
     assert rows(cells, "cell_id") == rows(side.select("cell_id").distinct())
 
 
+def test_the_totals_of_all_features_are_stored_beside_the_top_ones(spark, messy, tmp_path):
+    top = replicates.top_ten_features(spark, messy, tmp_path, n_features=1)
+    totals = sorted(row_by_row.feature_totals(row_by_row.Tables(messy)))
+    assert rows(stored(spark, tmp_path, "feature_totals")) == totals and top.count() < len(totals)
+
+
 def test_any_features_can_be_put_beside_the_cells(spark, messy):
     annotated = replicates.annotate_cells_with_features(spark, messy, {"beta": "β.x-1", "none": "it's"}, ("cell_name",))
     found = annotated.where("cell_name = 'DQ00000_rep1-AAAG'")

@@ -39,16 +39,14 @@ def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(static_spark):
     assert len(joined) == 20_000 and joined.value.count() == 17_500 and joined.task.value_counts().max() < 4000
 
 
-def test_clusters_are_good_and_the_same_with_hot_keys_cut_when_a_third_of_the_cells_are_one(spark, monkeypatch):
+def test_cutting_hot_keys_changes_no_cluster_when_a_third_of_the_cells_are_one(spark, pool, monkeypatch):
     monkeypatch.setattr(communities, "FAN_IN", 3)
     session = spark.newSession()
     session.conf.set(LANE_SETTING, "100")
     points = np.random.default_rng(0).normal(size=(900, 3))
     points[::3] = points[0]
-    salted, plain = (
-        communities.find_clusters(nearest_neighbors(made_up.vector_table(one, points), 10)).toPandas()
-        for one in (session, spark)
-    )
+    tables = [made_up.vector_table(one, points) for one in (session, spark)]
+    salted, plain = pool.map(lambda table: communities.find_clusters(nearest_neighbors(table, 10)).toPandas(), tables)
     assert_array_equal(salted.sort_values("cell_id").cluster, plain.sort_values("cell_id").cluster)
     brute_force.assert_good_clusters(points, salted.sort_values("cell_id").cluster.to_numpy(), 9)
 
