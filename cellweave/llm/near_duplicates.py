@@ -3,11 +3,14 @@
 Identical texts are folded into one *node* first. The pairs of a bucket are never listed, since only the
 connected components matter:
 
-1. A bucket is cut into tiles, and each member is held against its tile's first. That is linear work, and
-   it connects nearly all of a group of near copies.
+1. A bucket is cut into tiles, and each member is held against its tile's *leader*: the member whose buckets
+   are fullest, and so the most typical of a group of near copies. That is linear work, and connects most.
 2. In a bucket that still spans several components, each member (a *guest*) is held against the members of
    the larger components (its *hosts*), tile by tile. So every candidate pair that could join two components
    is examined, and none within a component.
+
+A large group has stragglers whose sketches pass against most of it, though they link with none. Counting
+the shingles that only they have proves that at once, so their texts needn't meet the group's.
 """
 
 from collections.abc import Iterator
@@ -26,10 +29,14 @@ from cellweave.operators.components import connected_components
 from cellweave.operators.skew import Lanes
 from cellweave.runtime import lookup, release, stage
 
-# A component is cut into parts of about this many shingles, which a task holds while guests pass by.
-PART_SHINGLES = 200_000
+# A component is cut into parts of at most about this size, which a task holds while guests pass by.
+PART_SHINGLES, PART_NODES = 200_000, 128
+
+# Private shingles are counted for the nodes whose buckets hold more than this many on average.
+CROWDED_BUCKET = 4
 
 _PART = ["root", "part"]
+_SUMMARY = ["n_shingles", "n_private", "sketch"]
 _TILE = ["bucket", "host_lane", "guest_lane"]
 
 
@@ -61,19 +68,21 @@ def _verdicts(docs: DataFrame, scheme: MinHashScheme, tile_rows: int) -> DataFra
     rows = rows.withColumn("fingerprint", hash_128(F.sha2("text", 256)))
     nodes = _distinct_texts(rows, scheme)
     lanes, members = _shared_buckets(nodes, tile_rows)
-    shares_a_bucket = members.select("node").distinct()
+    shares_a_bucket = members.groupBy("node").agg(F.sum("n_rows").alias("centrality"))
     candidates = stage(nodes.drop("buckets", "fingerprint", "n_rows").join(shares_a_bucket, "node"))
     fetched = rows.join(lookup(candidates.select("senior.id_hash", "senior.text_hash", "node")), ROW_KEY)
     texts = stage(fetched.select("node", "text").dropDuplicates(["node"]))
 
     alone = candidates.select("node", F.col("node").alias("root"), F.lit(0).alias("part"))
-    first_links = _confirmed_links(_visits_to_leaders(members, candidates, scheme), alone, texts, scheme)
-    placed = _in_parts(candidates, connected_components(first_links))
-    visits = _visits_across_components(members, lanes, placed, scheme, tile_rows)
+    first_visits = stage(_visits_to_leaders(members, candidates, scheme))
+    first_links = _confirmed_links(first_visits, alone, texts, scheme)
+    counted = candidates.join(_private_shingles(first_visits, candidates, texts, scheme), "node", "left")
+    placed = _in_parts(counted, connected_components(first_links))
+    visits = stage(_visits_across_components(members, lanes, placed, scheme, tile_rows))
     merged = connected_components(first_links.union(_confirmed_links(visits, placed, texts, scheme)))
 
     linked = stage(merged.join(candidates.select("node", "senior"), "node"))
-    release(members, candidates, texts, placed)
+    release(members, candidates, texts, first_visits, first_links, placed, visits)
     named = _with_totals(linked, F.min("senior").alias("reached"))
     answers = nodes.join(named.select("node", "reached"), "node", "left").select(
         "fingerprint", "n_shingles", F.coalesce("reached", "senior").alias("reached")
@@ -94,34 +103,48 @@ def _distinct_texts(rows: DataFrame, scheme: MinHashScheme) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame, tile_rows: int) -> tuple[Lanes, DataFrame]:
-    """The members (``bucket, lane, node``) of buckets with more than one, and the lanes of the large buckets."""
+    """The lanes of the large buckets, and the members (``bucket, lane, node``) of those with ``n_rows`` above 1."""
     banded = nodes.where("n_shingles > 0").select("node", F.explode("buckets").alias("bucket"))
     shared = stage(banded.groupBy("bucket").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
     lanes = Lanes.for_counts(shared, ["bucket"], tile_rows)
-    return lanes, stage(lanes.deal(banded).join(lanes.copy(shared.select("bucket")), ["bucket", "lane"]))
+    return lanes, stage(lanes.deal(banded).join(lanes.copy(shared), ["bucket", "lane"]))
 
 
 def _visits_to_leaders(members: DataFrame, candidates: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """Send each node to the most similar and to the first of the tile leaders whose sketches it passes."""
-    tile = Window.partitionBy("bucket", "lane").orderBy("node")
-    led = members.join(candidates.select("node", "sketch"), "node").select(
-        "node", "sketch", F.first("node").over(tile).alias("leader"), F.first("sketch").over(tile).alias("other")
-    )
-    differing_bits = sum(F.expr(f"bit_count(sketch[{word}] ^ other[{word}])") for word in range(SKETCH_BITS // 64))
-    compared = led.where("node != leader").select("node", "leader", differing_bits.alias("bits"))
-    chosen = F.array_distinct(F.array(F.min_by("leader", "bits"), F.min("leader")))
+    """Send each node to the most similar and to the most central of the tile leaders whose sketches it passes."""
+    tile = Window.partitionBy("bucket", "lane").orderBy(F.desc("centrality"), F.desc("node"))
+    leader = F.first(F.struct("centrality", "node", "sketch")).over(tile).alias("leader")
+    led = members.join(candidates, "node").select("node", "sketch", leader).where("node != leader.node")
+    bits = sum(F.expr(f"bit_count(sketch[{word}] ^ leader.sketch[{word}])") for word in range(SKETCH_BITS // 64))
+    compared = led.select("node", F.col("leader").dropFields("sketch").alias("leader"), bits.alias("bits"))
+    chosen = F.expr("array_distinct(array(min((bits, leader)).leader.node, max(leader).node))")
     leaders = compared.where(F.col("bits") <= scheme.max_differing_bits).groupBy("node").agg(chosen.alias("chosen"))
     return leaders.select("node", F.explode("chosen").alias("root"), F.lit(0).alias("part"))
 
 
+def _private_shingles(visits: DataFrame, candidates: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """For the nodes in full buckets that resemble a leader, ``n_private``: their shingles that no other of them has."""
+    similar = visits.select(F.explode(F.array("node", "root")).alias("node")).distinct()
+    in_crowds = candidates.where(F.col("centrality") > CROWDED_BUCKET * scheme.n_bands).join(similar, "node", "semi")
+
+    def hashed(batch: pa.Array) -> list[np.ndarray]:
+        return [scheme.shingle_hashes(text).view(np.int64) for text in batch.to_pylist()]
+
+    shingle = F.explode(sliced_udf(hashed, "array<long>")(F.col("text"))).alias("shingle")
+    holders = texts.join(in_crowds, "node", "semi").select("node", shingle).groupBy("shingle")
+    private = holders.agg(F.min("node").alias("node"), F.count("*").alias("n_holders")).where("n_holders = 1")
+    with_none = private.drop("shingle").union(in_crowds.select("node", F.lit(0)))
+    return with_none.groupBy("node").agg(F.sum("n_holders").alias("n_private"))
+
+
 def _in_parts(candidates: DataFrame, components: DataFrame) -> DataFrame:
-    """Each candidate's sketch, with the ``root`` and the size of its component so far, and its ``part`` of that."""
+    """Each candidate's summary, with the ``root`` and the size of its component so far, and its ``part`` of that."""
     rooted = candidates.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = stage(rooted.select("node", "root", "n_shingles", "sketch"))
-    n_parts = F.ceil(F.sum("n_shingles") / PART_SHINGLES)
+    rooted = stage(rooted.select("node", "root", *_SUMMARY))
+    n_parts = F.ceil(F.greatest(F.sum("n_shingles") / PART_SHINGLES, F.count("*") / PART_NODES))
     sized = _with_totals(rooted, F.count("*").alias("n_nodes"), n_parts.alias("n_parts"))
     part = F.pmod(F.xxhash64("node"), F.col("n_parts")).alias("part")
-    return stage(sized.select("node", "root", part, "n_nodes", "sketch"))
+    return stage(sized.select("node", "root", part, "n_nodes", *_SUMMARY))
 
 
 def _with_totals(rooted: DataFrame, *aggregates: Column) -> DataFrame:
@@ -144,23 +167,24 @@ def _visits_across_components(
         F.col("largest.root").alias("largest_root"),
         F.ceil(F.expr("n_members - largest.n_rows") / tile_rows).alias("guest_lanes"),
     )
-    contenders = stage(members.join(lanes.copy(unsettled), ["bucket", "lane"]).join(placed, "node"))
+    contenders = stage(members.join(lanes.copy(unsettled), ["bucket", "lane"]).drop("lane").join(placed, "node"))
 
     def in_tiles(side: DataFrame, guest_lane: Column, is_guest: bool) -> DataFrame:
         tile = ["bucket", F.col("lane").alias("host_lane"), guest_lane.alias("guest_lane")]
-        return side.select(*tile, F.lit(is_guest).alias("is_guest"), "node", "n_nodes", *_PART, "sketch")
+        return side.select(*tile, F.lit(is_guest).alias("is_guest"), "node", "n_nodes", *_PART, *_SUMMARY)
 
-    hosts = in_tiles(contenders, F.expr("explode(sequence(0, guest_lanes - 1))"), False)
-    outsiders = lanes.copy(contenders.where("root != largest_root").drop("lane"))
+    hosts = in_tiles(lanes.deal(contenders, by=_PART), F.expr("explode(sequence(0, guest_lanes - 1))"), False)
+    outsiders = lanes.copy(contenders.where("root != largest_root"))
     guests = in_tiles(outsiders, F.expr("pmod(xxhash64(node), guest_lanes)"), True)
     tiles = hosts.union(guests).repartition(*_TILE).sortWithinPartitions(*_TILE, "n_nodes", "root")
-    compare = partial(_compare_sketches, scheme.max_differing_bits)
-    return tiles.mapInArrow(compare, "node long, root long, part long").distinct()
+    return tiles.mapInArrow(partial(_compare_sketches, scheme), "node long, root long, part long").distinct()
 
 
-def _compare_sketches(max_differing_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_sketches(scheme: MinHashScheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tiles in whole_groups(batches, _TILE):
-        node, root, part, is_guest = numbers(tiles, "node", *_PART, "is_guest")
+        node, root, part, is_guest, size = numbers(tiles, "node", *_PART, "is_guest", "n_shingles")
+        # Not a number where private shingles weren't counted; only the sizes bound such a pair.
+        sharable = size - tiles["n_private"].to_numpy(zero_copy_only=False)
         sketches = flat_lists(tiles["sketch"])[1].view(np.uint64).reshape(len(tiles), -1)
         opens_tile = changes(*numbers(tiles, *_TILE))
         tile, component = np.cumsum(opens_tile), np.cumsum(opens_tile | changes(root))
@@ -171,7 +195,9 @@ def _compare_sketches(max_differing_bits: int, batches: Iterator[pa.RecordBatch]
         visits = set()
         for guest, first, end in zip(guests, firsts, ends):
             met = hosts[first:end]
-            passed = met[np.bitwise_count(sketches[met] ^ sketches[guest]).sum(axis=1) <= max_differing_bits]
+            most_shared = np.fmin(np.minimum(size[met], size[guest]), np.minimum(sharable[met], sharable[guest]))
+            met = met[scheme.reaches_threshold(most_shared, size[met] + size[guest] - most_shared)]
+            passed = met[np.bitwise_count(sketches[met] ^ sketches[guest]).sum(axis=1) <= scheme.max_differing_bits]
             visits.update((node[guest], *place) for place in set(zip(root[passed].tolist(), part[passed].tolist())))
         if visits:
             yield pa.record_batch(list(np.array(list(visits), np.int64).T), ["node", *_PART])
@@ -179,8 +205,7 @@ def _compare_sketches(max_differing_bits: int, batches: Iterator[pa.RecordBatch]
 
 def _confirmed_links(visits: DataFrame, hosts: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """A link ``src, dst`` for each visit (``node, root, part``) at which the full sets show one."""
-    visits = stage(visits)
-    lanes = Lanes.for_rows(visits, _PART, LANE_ROWS)
+    lanes = Lanes.for_rows(visits, _PART, PART_NODES)
     visited = hosts.join(visits.select(*_PART).distinct(), _PART).select("node", *_PART)
     seats = lanes.copy(visited).withColumn("is_guest", F.lit(False))
     seats = seats.unionByName(lanes.deal(visits).withColumn("is_guest", F.lit(True)))

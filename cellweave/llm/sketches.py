@@ -54,7 +54,11 @@ class MinHashScheme:
         shifted = (words[skipped:] for skipped in range(min(self.shingle_words, len(words))))
         return set(map(b" ".join, zip(*shifted)))
 
-    def reaches_threshold(self, n_shared: int, n_either: int) -> bool:
+    def shingle_hashes(self, text: bytes) -> np.ndarray:
+        shingles = self.shingles(text)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, shingles), np.uint64, len(shingles))
+
+    def reaches_threshold(self, n_shared: int | np.ndarray, n_either: int | np.ndarray) -> bool | np.ndarray:
         numerator, denominator = self._threshold_ratio
         return n_shared * denominator >= n_either * numerator
 
@@ -70,13 +74,12 @@ class MinHashScheme:
 
     def _sample(self, text: bytes) -> tuple[int, np.ndarray]:
         """The size of a text's shingle set, and its smallest hash under each permutation."""
-        shingles = self.shingles(text)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, shingles), np.uint64, len(shingles)).astype(np.uint32) | 1
+        hashes = self.shingle_hashes(text).astype(np.uint32) | 1
         least = np.full(len(self._permutations), np.iinfo(np.uint32).max, np.uint32)
         for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
             permuted = hashes[first : first + _SHINGLES_AT_ONCE, None] * self._permutations
             np.minimum(least, permuted.min(axis=0), out=least)
-        return len(shingles), least
+        return len(hashes), least
 
     @cached_property
     def _permutations(self) -> np.ndarray:
