@@ -30,18 +30,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return product
 
 
-def sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Reduce every ``width`` consecutive values, by combining two windows of half the width that may overlap."""
-    covered = 1
+def sliding(values: np.ndarray, width: int, combine: Callable, covered: int = 1) -> np.ndarray:
+    """From a value per window of ``covered`` places to one per window of ``width``, by combining two at a time."""
     while covered < width:
         step = min(covered, width - covered)
         values, covered = combine(values[:-step], values[step:]), covered + step
     return values
 
 
+def eight_byte_words(text: np.ndarray) -> np.ndarray:
+    """A view of every eight consecutive bytes as one number, the first in the lowest bits."""
+    return np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+
+
 def sliding_hashes(text: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive bytes."""
-    return mix(sliding(text.astype(np.uint64), width, lambda left, right: mix(left) + right))
+    units, covered = (eight_byte_words(text), 8) if width >= 8 else (text.astype(np.uint64), 1)
+    return mix(sliding(mix(units), width, lambda left, right: left * _SPREAD + right, covered))
 
 
 def merged_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:

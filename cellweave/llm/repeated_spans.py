@@ -151,7 +151,10 @@ def _search_shards(
     width: int, shard_bytes: int, lane_windows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for number, regions in enumerate(slices(batches, shard_bytes)):
-        text, region_at = _concatenated(regions["bytes"])
+        # Identical regions share their place in the shard's text.
+        distinct = regions["bytes"].dictionary_encode()
+        text, distinct_at = _concatenated(distinct.dictionary)
+        region_at = distinct_at[distinct.indices.to_numpy()]
         pieces = regions["pieces"].flatten()
         start, n_windows, anchor, anchor_windows = (field.to_numpy() for field in pieces.flatten())
         piece = owners(n_windows)

@@ -4,8 +4,10 @@ Suffixes are compared on a limited number of bytes, and a text continues with ze
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from cellweave.functions.batches import changes
+from cellweave.llm.arrays import eight_byte_words
 
 # Two ranks and a position are packed into one 64-bit sort key.
 _BITS = 21
@@ -23,20 +25,22 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     size = len(text)
     if size > MAX_TEXT_BYTES:
         raise ValueError(f"a shard holds at most {MAX_TEXT_BYTES} bytes")
-    order, rank, slots = np.empty(size, np.int64), np.zeros(size + depth, np.int64), np.arange(size)
-    first_bytes = _eight_bytes(text, 0)[:size].byteswap() >> np.uint64(64 - 8 * _FIRST_BYTES)
+    order, rank, slots = np.empty(size, np.int64), np.zeros(size + depth, np.int32), np.arange(size, dtype=np.int32)
+    first_bytes = eight_byte_words(np.pad(text, (0, 7))).byteswap() >> np.uint64(64 - 8 * _FIRST_BYTES)
     keys, sorted_depth = first_bytes.view(np.int64) << _BITS | slots, _FIRST_BYTES
-    while len(keys):
-        keys.sort()
-        order[slots] = suffixes = keys & MAX_TEXT_BYTES
-        if sorted_depth >= depth:
-            break
-        opens_group = changes(keys >> _BITS)
+    keys.sort()
+    while len(keys) and sorted_depth < depth:
+        suffixes, opens_group = keys & MAX_TEXT_BYTES, changes(keys >> _BITS)
         rank[suffixes] = groups = np.maximum.accumulate(slots * opens_group) + 1
-        tied = np.flatnonzero(~(opens_group & np.append(opens_group[1:], True)))
-        slots, suffixes = slots[tied], suffixes[tied]
-        keys = (groups[tied] << _BITS | rank[suffixes + sorted_depth]) << _BITS | suffixes
+        settled = opens_group & np.append(opens_group[1:], True)
+        order[slots[settled]], tied = suffixes[settled], ~settled
+        slots, suffixes, keys = slots[tied], suffixes[tied], groups[tied].astype(np.int64)
+        for next_bits in (rank[sorted_depth:].take(suffixes), suffixes):
+            keys <<= _BITS
+            keys |= next_bits
+        keys.sort()
         sorted_depth *= 2
+    order[slots] = keys & MAX_TEXT_BYTES
     return order
 
 
@@ -46,22 +50,27 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     In text order, a suffix shares at most one byte less with its predecessor than the previous one did,
     so comparing resumes there. Many stretches of the text are walked side by side.
     """
-    size, words = len(text), _eight_bytes(text, depth)
-    rank = np.full(size + 1, -1)
-    rank[order] = np.arange(size)
-    prefixes, shared = np.zeros(size, np.int64), np.zeros(-(-size // _STRETCH), np.int64)
-    for step in range(min(_STRETCH, size)):
-        suffixes = np.arange(step, size, _STRETCH)
-        slots, shared = rank[suffixes], shared[: len(suffixes)]
-        before, growing = order[slots - 1], np.flatnonzero(slots)
-        while len(growing):
-            difference = words[suffixes[growing] + shared[growing]] ^ words[before[growing] + shared[growing]]
-            shared[growing] += np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
-            growing = growing[(difference == 0) & (shared[growing] < depth)]
-        prefixes[slots] = shared = np.minimum(shared, depth) * (slots > 0)
-        # Suffixes that were left tied at full depth may swap places one byte on; nothing carries over then.
-        shared = np.maximum(shared - 1, 0) * (rank[before + 1] < rank[suffixes + 1])
-    return prefixes
+    size = -(-len(text) // _STRETCH) * _STRETCH
+    padded = np.pad(text, (0, _STRETCH + 2 * depth + 8))
+    words, windows = eight_byte_words(padded), sliding_window_view(padded, depth)
+    rank, predecessor = np.full(size + 1, -1, np.int32), np.zeros(size, np.int32)
+    rank[order], predecessor[order[1:]] = np.arange(len(text), dtype=np.int32), order[:-1]
+    # Suffixes that were left tied at full depth may swap places one byte on; nothing carries over then.
+    carries = rank[1:].take(predecessor) < rank[1:]
+    carries[order[:1]] = False
+
+    predecessor, carries = (column.reshape(-1, _STRETCH).T.copy() for column in (predecessor, carries))
+    prefixes, shared = np.empty_like(predecessor), np.zeros(size // _STRETCH, np.intp)
+    for step in range(_STRETCH):
+        one, other = np.arange(step, size, _STRETCH) + shared, predecessor[step] + shared
+        difference = words[one] ^ words[other]
+        more = (np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3).astype(np.intp)
+        far = np.flatnonzero((more == 8) & (shared < depth - 8))
+        differs = windows[one[far]] != windows[other[far]]
+        more[far] = np.where(differs.any(axis=1), differs.argmax(axis=1), depth)
+        prefixes[step] = shared = np.minimum(shared + more, depth)
+        shared = np.maximum(shared - 1, 0) * carries[step]
+    return np.append(0, prefixes.T.ravel().take(order[1:]))
 
 
 def merge_runs(strings: np.ndarray, group: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,9 +97,3 @@ def merge_runs(strings: np.ndarray, group: np.ndarray, run: np.ndarray) -> tuple
         merged = np.insert(left, slots[~equal], right[~equal])
         rows, run = rows[merged], run[merged] >> 1
     return np.concatenate([rows, *finished]), found_twice
-
-
-def _eight_bytes(text: np.ndarray, margin: int) -> np.ndarray:
-    """The eight bytes from every position up to ``margin`` beyond the end, the first in the lowest bits."""
-    padded = np.concatenate([text, np.zeros(margin + 8, np.uint8)])
-    return np.ndarray(len(text) + margin + 1, "<u8", padded, strides=(1,)).copy()
