@@ -32,9 +32,10 @@ def benchmark(spark):
     return spark.createDataFrame(made_up.table("benchmark", [(10, "a b c d e f g h"), (9, "e f g h i j"), (1, "x é")]))
 
 
-def test_spans_are_cut_by_length_or_coverage_however_the_benchmark_is_sharded(spark, benchmark):
+@pytest.mark.parametrize("shard_bytes", [15, 30, 1000])
+def test_spans_are_cut_by_length_or_coverage_however_the_benchmark_is_sharded(spark, benchmark, shard_bytes):
     docs = made_up.documents(spark, ["So: A b, c d e f g h i j. End", "é a b c d!", "g h i (é)", "X É", None])
-    found = find_contamination(docs, benchmark, min_words=5, min_coverage=0.5, shard_bytes=30)
+    found = find_contamination(docs, benchmark, min_words=5, min_coverage=0.5, shard_bytes=shard_bytes)
     assert [row[1:] for row in rows(found, "doc_id", "n_hit", "item_ids", "hit_spans", "clean_text")] == [
         (10, ["10", "9"], [(4, 24)], "So: . End"),
         (5, ["1", "10"], [(0, 10)], "!"),
