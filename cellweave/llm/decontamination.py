@@ -1,19 +1,20 @@
 """Benchmark decontamination: find and remove the passages that documents share with test items.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. The items go into
-a suffix automaton, through which every task streams its documents. A large benchmark is cut into shards of
-bounded size, with an automaton and a pass over the documents for each.
+a suffix automaton, through which every task streams its documents: one scan, and no shuffle. A large benchmark
+is cut into shards of bounded size. Each further shard takes a pass of its own, whose hits are joined back.
 """
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.functions.arrays import with_columns
 from cellweave.functions.batches import slices
 from cellweave.llm.arrays import merged_spans, outside
 from cellweave.llm.frames import ROW_KEY, row_key, sliced_udf, text_of, unpack, whole_row
@@ -22,8 +23,11 @@ from cellweave.runtime import lookup, stage, stage_with
 
 _WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 _WORD = re.compile(rb"[^ ]+")
-_HITS = "id_hash long, text_hash long, runs array<array<long>>, item_ids array<string>"
-_REPORT = "n_words long, n_hit long, hit_spans array<struct<start: long, end: long>>, cut_text string"
+_FOUND = {"runs": "array<array<long>>", "item_ids": "array<string>"}
+_HITS = "id_hash long, text_hash long, runs {runs}, item_ids {item_ids}".format(**_FOUND)
+_REPORT = (
+    "n_words long, n_hit long, hit_spans array<struct<start: long, end: long>>, item_ids array<string>, cut_text string"
+)
 
 
 def find_contamination(
@@ -57,25 +61,29 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, max_hit_share: float =
 def _reports(docs: DataFrame, benchmark: DataFrame, min_words: int, min_coverage: float, shard_bytes: int) -> DataFrame:
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
+    automata = (_automaton(items, min_words, min_coverage) for items in _benchmark_shards(benchmark, shard_bytes))
+    # Marked as non-deterministic only so that a filter on the report doesn't compute it a second time.
+    report = sliced_udf(partial(_report, next(automata)), _REPORT).asNondeterministic()
+    evidence = F.struct(text_of("row.text").cast("binary").alias("text"), "runs", "item_ids")
+    reported = _with_hits(docs, automata).select("row", report(evidence).alias("report"))
+    return reported.select(
+        *("row", "report.n_words", "report.n_hit", "report.hit_spans", "report.item_ids"),
+        F.coalesce("report.cut_text", F.col("row.text").cast("string")).alias("clean_text"),
+    )
+
+
+def _with_hits(docs: DataFrame, automata: Iterable[SuffixAutomaton]) -> DataFrame:
+    """Each document as ``row``, with the ``runs`` and ``item_ids`` that the automata find in it, or nulls."""
     texts = docs.select(*row_key(), text_of().cast("binary").alias("text"))
-    per_shard = [
-        stage(texts.mapInArrow(partial(_scan, _automaton(items, min_words, min_coverage)), _HITS))
-        for items in _benchmark_shards(benchmark, shard_bytes)
-    ]
+    per_shard = [stage(texts.mapInArrow(partial(_scan, automaton), _HITS)) for automaton in automata]
+    if not per_shard:
+        return docs.select(whole_row(), *(F.lit(None).cast(kind).alias(name) for name, kind in _FOUND.items()))
     hits = (
         reduce(DataFrame.union, per_shard)
         .groupBy(*ROW_KEY)
-        .agg(*(F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in ("runs", "item_ids")))
-    )
-    marked = docs.select(*row_key(), whole_row()).join(lookup(hits), ROW_KEY, "left")
-    # Marked as non-deterministic only so that a filter on the report doesn't compute it a second time.
-    report = sliced_udf(_report, _REPORT).asNondeterministic()
-    reported = marked.withColumn("report", report(F.struct(text_of("row.text").cast("binary").alias("text"), "runs")))
-    return reported.select(
-        *("row", "report.n_words", "report.n_hit", "report.hit_spans"),
-        F.sort_array(F.coalesce("item_ids", F.array())).alias("item_ids"),
-        F.coalesce("report.cut_text", F.col("row.text").cast("string")).alias("clean_text"),
+        .agg(*(F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in _FOUND))
     )
+    return docs.select(*row_key(), whole_row()).join(lookup(hits), ROW_KEY, "left")
 
 
 def _benchmark_shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list]:
@@ -98,28 +106,36 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+def _hits(automaton: SuffixAutomaton, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+    """The maximal runs of ``words`` that windows cover, and the items that have those windows."""
+    windows, item_ids = [], set()
+    for start, end, labels in automaton.matches(words):
+        windows.append((start, end))
+        item_ids |= labels
+    return merged_spans(windows), item_ids - {None}
+
+
 def _scan(automaton: SuffixAutomaton, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in slices(batches):
-        rows, runs, item_ids = [], [], []
-        for row, text in enumerate(docs["text"].to_pylist()):
-            if found := list(automaton.matches(_words(text))):
-                rows.append(row)
-                runs.append(merged_spans((start, end) for start, end, _ in found))
-                item_ids.append(sorted(set().union(*(labels for _, _, labels in found)) - {None}))
-        if rows:
-            found_columns = [pa.array(runs), pa.array(item_ids, pa.list_(pa.string()))]
-            keys = docs.select(ROW_KEY).take(rows)
-            yield pa.record_batch([*keys.columns, *found_columns], [*ROW_KEY, "runs", "item_ids"])
-
-
-def _report(docs: pa.StructArray) -> list[tuple]:
+        hits = [_hits(automaton, _words(text)) for text in docs["text"].to_pylist()]
+        if rows := [row for row, (runs, _) in enumerate(hits) if runs]:
+            runs, item_ids = zip(*(hits[row] for row in rows))
+            listed = pa.array(map(sorted, item_ids), pa.list_(pa.string()))
+            yield with_columns(docs.select(ROW_KEY).take(rows), runs=pa.array(runs), item_ids=listed)
+
+
+def _report(automaton: SuffixAutomaton, docs: pa.StructArray) -> list[tuple]:
+    """Stream each text through ``automaton``, and add up its hits and those that other shards found."""
     reports = []
-    for text, runs in zip(docs.field("text").to_pylist(), docs.field("runs").to_pylist()):
+    for text, other_runs, other_ids in zip(*(column.to_pylist() for column in docs.flatten())):
+        words = _words(text)
+        runs, item_ids = _hits(automaton, words)
+        runs = merged_spans([*runs, *map(tuple, other_runs or [])])
         if not runs:
-            reports.append((len(_words(text)), 0, [], None))
+            reports.append((len(words), 0, [], [], None))
             continue
-        places, runs = [word.span() for word in _WORD.finditer(text.translate(_WORD_BYTES))], merged_spans(runs)
+        places = [word.span() for word in _WORD.finditer(text.translate(_WORD_BYTES))]
         spans = [(places[start][0], places[end - 1][1]) for start, end in runs]
-        n_hit = sum(end - start for start, end in runs)
-        reports.append((len(places), n_hit, spans, b"".join(outside(text, spans)).decode()))
+        n_hit, cut_text = sum(end - start for start, end in runs), b"".join(outside(text, spans)).decode()
+        reports.append((len(words), n_hit, spans, sorted(item_ids.union(other_ids or [])), cut_text))
     return reports

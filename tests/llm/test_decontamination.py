@@ -6,7 +6,8 @@ import pytest
 
 from cellweave.llm.decontamination import decontaminate, find_contamination
 from cellweave.llm.suffix_automaton import SuffixAutomaton
-from tests.compare import rows
+from cellweave.llm.tables import read_text_table
+from tests.compare import physical_plan, rows
 from tests.llm import made_up
 
 
@@ -45,6 +46,12 @@ def test_spans_are_cut_by_length_or_coverage_however_the_benchmark_is_sharded(sp
     ]
 
 
+def test_documents_are_streamed_once_and_never_moved(shuffling_spark, odd_texts):
+    docs, items = (read_text_table(shuffling_spark, odd_texts, name) for name in ("documents", "benchmark"))
+    plan = physical_plan(decontaminate(docs, items))
+    assert plan.count(") Scan parquet") == plan.count(") ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_lightly_hit_documents_are_cut_and_others_dropped(spark, benchmark):
     docs = made_up.documents(spark, ["x é", "one two x é three", "clean", None])
     assert rows(decontaminate(docs, benchmark, max_hit_share=0.5)) == [(1, "one two  three"), (2, "clean"), (3, None)]
