@@ -23,6 +23,9 @@ PHRASES = [
     "{name} <{email}>",
     "{email}",
     "Email: {email}",
+    "Contact: {email}",
+    "write to {email}",
+    "mailto:{email}",
     "{ip}",
     "{card}",
     "{phone}",
@@ -36,6 +39,8 @@ LOOK_ALIKES = [
     "{word}",
     "in {word}",
     "{word} {word}",
+    "{shouting}",
+    "it is {word}",
     "{number}",
     "{number}",
     "order {number}",
@@ -52,10 +57,23 @@ LOOK_ALIKES = [
     "call it",
     "my dear friend",
 ]
+# Ends of sentences, which must not be taken for a title before a name.
+SENTENCE_ENDS = ["{short_word}. {word}", "{word}. {word}", "{plain_word}. {word},", "{plain_word}. {word}."]
+# The published forms of some access keys, which need no telling phrase: prefix, alphabet and length of the rest.
+KEY_FORMS = [
+    ("AKIA", string.ascii_uppercase + string.digits, 16),
+    ("AIza", string.ascii_letters + string.digits, 35),
+    ("ghp_", string.ascii_letters + string.digits, 36),
+    ("glpat-", string.ascii_letters + string.digits, 20),
+    ("sk_live_", string.ascii_letters + string.digits, 24),
+]
 
 _FIELD = re.compile(r"\{(\w+)\}")
-_KIND_OF_FIELD = {"local_phone": "phone"} | {kind: kind for kind in "name secret email ip card phone".split()}
+_KIND_OF_FIELD = {kind: kind for kind in "name secret email ip card phone".split()}
+_KIND_OF_FIELD |= {"local_phone": "phone", "access_key": "secret"}
 _PASSAGE_WORDS = 30
+# One example in so many gets an access key on top, so that keys don't crowd out the other phrases.
+_EXAMPLES_PER_KEY = 4
 
 _Piece = tuple[str, str | None]
 
@@ -64,15 +82,16 @@ def surrogate_examples(background: list[str], n_examples: int, seed: int = 0) ->
     """Passages of the ``background`` texts with invented personal data, and the spans of that."""
     rng = random.Random(seed)
     worded = [text.split(" ") for text in background] or [[]]
-    for _ in range(n_examples):
+    for number in range(n_examples):
         words = rng.choice(worded)
         first = rng.randrange(max(1, len(words) - _PASSAGE_WORDS))
         # Words with digits or addresses might be real personal data, which must not be taught as ordinary text.
         plain = [word for word in words[first : first + _PASSAGE_WORDS] if not re.search(r"[0-9@=]", word)]
         plain += [_word(rng) for _ in range(rng.randrange(3) if plain else _PASSAGE_WORDS)]
         units = [[(word, None)] for word in plain]
-        for phrases in (PHRASES, LOOK_ALIKES):
-            for unit in _mentions(rng, rng.choice(phrases)):
+        keys = [] if number % _EXAMPLES_PER_KEY else ["{access_key}"]
+        for phrase in (rng.choice(PHRASES), rng.choice(LOOK_ALIKES), rng.choice(SENTENCE_ENDS), *keys):
+            for unit in _mentions(rng, phrase):
                 units.insert(rng.randint(0, len(units)), unit)
         yield _assembled(units)
 
@@ -103,6 +122,12 @@ def _value(rng: random.Random, field: str, user: str) -> str:
             return " ".join([*(_word(rng) for _ in range(rng.randrange(2))), user]).title()
         case "word":
             return _word(rng).title()
+        case "short_word":
+            return _word(rng)[: rng.randint(2, 3)].title()
+        case "plain_word":
+            return _word(rng)
+        case "shouting":
+            return " ".join(_word(rng) + rng.choice(["", "", ",", "."]) for _ in range(rng.randint(2, 12))).upper()
         case "email":
             return f"{user}{rng.choice(['', '.', '_'])}{rng.choice(['', '7', '42'])}@{_word(rng)}.example"
         case "ip":
@@ -117,6 +142,9 @@ def _value(rng: random.Random, field: str, user: str) -> str:
         case "secret" | "digest":
             alphabet = rng.choice(["abcdef", string.ascii_letters, string.ascii_uppercase]) + string.digits
             return "".join(drawn(alphabet, rng.choice([7, 11, 17, 31, 39])) + drawn(string.digits, 1))
+        case "access_key":
+            prefix, alphabet, length = rng.choice(KEY_FORMS)
+            return "".join([prefix, *drawn(alphabet, length)])
         case "version":
             return ".".join(str(rng.randrange(rng.choice([20, 999]))) for _ in range(rng.randint(2, 4)))
         case "date":

@@ -22,6 +22,8 @@ _LENGTH_STEPS = np.array([2, 3, 4, 5, 8, 12, 16, 24])
 _N_CASINGS = 16
 _N_SHAPES = _N_CASINGS * (len(_LENGTH_STEPS) + 1)
 _MIN_SKIP_LENGTH = 3
+# A long token hardly ever recurs, so the features know it by its first characters: those name a key's issuer.
+_LONG_TOKEN, _STEM_LENGTH = 16, 4
 
 
 class Tokens:
@@ -47,6 +49,8 @@ class Tokens:
         folded = per_character(points, lambda character: ord(character.lower()[0]), np.intp)
         sums = np.cumulative_sum(mix(mix((folded | places << 21).view(np.uint64))), include_initial=True)
         self.words, self.gaps = sums[self.ends] - sums[self.starts], sums[self.starts] - sums[gap_starts]
+        prefixes = mix(sums[np.minimum(self.starts + _STEM_LENGTH, self.ends)] - sums[self.starts])
+        self.stems = np.where(self.ends - self.starts >= _LONG_TOKEN, prefixes, self.words)
 
     def labels_of(self, spans: list[list[Span]], default: int) -> np.ndarray:
         """The label of the span that each token overlaps, given the spans of each text."""
@@ -94,7 +98,7 @@ class FeatureSpace:
             values, counts = np.unique(hashes[order][changes(hashes[order], tokens.text_no[order])], return_counts=True)
             return values[counts >= min_texts]
 
-        return cls(common(tokens.words), common(tokens.gaps))
+        return cls(common(tokens.stems), common(tokens.gaps))
 
     @property
     def n_features(self) -> int:
@@ -108,7 +112,7 @@ class FeatureSpace:
 
     def _templates(self, tokens: Tokens) -> list[tuple[np.ndarray, int]]:
         """Each template's value for every token, and its number of values."""
-        word, n_words = _numbered(tokens.words, self.words)
+        word, n_words = _numbered(tokens.stems, self.words)
         gap, n_gaps = _numbered(tokens.gaps, self.gaps)
         casing, shape, near = tokens.casings, tokens.shapes, tokens.shifted
         return [
@@ -117,7 +121,7 @@ class FeatureSpace:
             *((near(word, by), n_words) for by in (-3, -2, -1, 0, 1)),
             *((near(shape, by), _N_SHAPES) for by in (-1, 1)),
             *((near(gap, by) * _N_CASINGS + casing, n_gaps * _N_CASINGS) for by in (0, 1)),
-            *((near(word, by) * _N_CASINGS + casing, n_words * _N_CASINGS) for by in (-2, -1)),
+            *((near(word, by) * _N_CASINGS + casing, n_words * _N_CASINGS) for by in (-2, -1, 0)),
         ]
 
 

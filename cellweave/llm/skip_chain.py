@@ -105,7 +105,7 @@ def train(
     n_features: int,
     n_labels: int,
     epochs: int = 6,
-    step: float = 0.4,
+    step: float = 0.7,
     decay: float = 0.01,
 ) -> SkipChainCrf:
     """Fit to batches of labelled tokens by AdaGrad on the approximate likelihood, with weight ``decay``."""

@@ -101,6 +101,12 @@ def test_a_label_reaches_distant_mentions_only_through_a_telling_one(spark, tagg
     ]
 
 
+@pytest.mark.parametrize(("prefix", "rest"), [("AKIA", "MADEUP00" * 2), ("ghp_", "madeUp123" * 4)])
+def test_an_access_key_is_known_by_its_prefix_alone(tagger, prefix, rest):
+    texts = [f"ka to {prefix}{rest} ri mu", f"ka to QZWX{rest} ri mu", f"ka to {prefix.strip('_')} ri mu"]
+    assert tagger.added_spans(texts, [[], [], []], 0.8) == [[("secret", 6, 6 + len(prefix + rest))], [], []]
+
+
 @pytest.mark.parametrize("text", ["", "?!", "x"])
 def test_texts_with_hardly_any_token(tagger, text):
     assert tagger.added_spans([text], [[]], 0.8) == [[]]
