@@ -1,26 +1,15 @@
-"""Each cell's nearest other cells, exactly or approximately.
-
-In the exact search a cell first finds the best neighbours in its own tile. The farthest of them gives it
-a radius, and it then visits only the tiles that can reach into that radius. That rules out other cell
-types, but within one type of many dimensions the work still grows with the square of its cells. The
-approximate search in ``descent`` has no such limit.
-"""
+"""Each cell's nearest other cells: exactly by ``exact_search``, or approximately by ``descent``."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweave.functions.arrays import to_lists, to_matrix, with_columns
-from cellweave.functions.geometry import chunks, closest
 from cellweave.operators.descent import descend
-from cellweave.operators.skew import Lanes
-from cellweave.operators.tiling import Tiling, apply_by_tile, tile_size
-from cellweave.runtime import checkpoint, checkpoint_with, lookup, measure
+from cellweave.operators.exact_search import LISTS_SCHEMA, ExactSearch
+from cellweave.operators.tiling import Tiling, tile_size
+from cellweave.runtime import checkpoint_with, lookup, measure
 
 # The share of true neighbours that jobs ask for when they don't need all of them.
 GOOD_RECALL = 0.95
@@ -28,12 +17,6 @@ GOOD_RECALL = 0.95
 # So many cells measure the recall of an approximate search to within about half a percent.
 TRIAL_CELLS = 1000
 
-# The most visitors that one task compares with a tile; a busier tile is copied to several lanes.
-LANE_VISITORS = 200_000
-
-_LISTS_SCHEMA = "cell_id bigint, tile int, neighbor_ids array<bigint>, distances array<double>"
-_FOUND_SCHEMA = "cell_id bigint, tile int, neighbor_id bigint, distance double"
-
 
 @dataclass(frozen=True)
 class NeighborGraph:
@@ -71,12 +54,12 @@ def nearest_neighbors(
     numbered = points.withColumn("copy_no", F.row_number().over(copies)).where(F.col("copy_no") <= k + 1)
     firsts, found = checkpoint_with(numbered, n_cells="count(*)", full_groups=f"count_if(copy_no = {k + 1})")
     if found["n_cells"] == 0:
-        return NeighborGraph(vectors.sparkSession.createDataFrame([], _LISTS_SCHEMA), 0, 0, n_neighbors)
+        return NeighborGraph(vectors.sparkSession.createDataFrame([], LISTS_SCHEMA), 0, 0, n_neighbors)
 
     firsts, n_cells = firsts.drop("copy_no"), found["n_cells"]
     tiling, tiled = Tiling.cut(firsts, n_cells)
     if recall == 1:
-        lists = _Search(_search_home_tiles(tiled, tiling, k), tiling, n_cells, k).lists()
+        lists = ExactSearch.start(tiled, tiling, k).lists(n_cells)
     else:
         lists = tiled.drop("vec").join(descend(firsts, n_cells, k, recall, trial_cells)[0], "cell_id")
     if found["full_groups"]:
@@ -85,90 +68,6 @@ def nearest_neighbors(
     return NeighborGraph(lists, extent["n_cells"], extent["n_tiles"], n_neighbors)
 
 
-def _search_home_tiles(tiled: DataFrame, tiling: Tiling, k: int) -> DataFrame:
-    """Add each cell's best neighbours within its own tile."""
-
-    def search(tile: pa.Table) -> pa.Table:
-        ids, points = tile["cell_id"].to_numpy(), to_matrix(tile["vec"])
-        rows, neighbor_ids, distances = closest(ids, points, np.full(len(ids), np.inf), ids, points, k)
-        lengths = np.bincount(rows, minlength=len(ids))
-        return with_columns(tile, neighbor_ids=to_lists(lengths, neighbor_ids), distances=to_lists(lengths, distances))
-
-    vec_type = tiled.schema["vec"].dataType.simpleString()
-    return checkpoint(apply_by_tile(tiled, tiling.n_tiles, search, f"{_LISTS_SCHEMA}, vec {vec_type}"))
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The second phase of the exact search, over the cells in ``homes`` with their own tile's best neighbours."""
-
-    homes: DataFrame
-    tiling: Tiling
-    n_cells: int
-    k: int
-
-    def lists(self) -> DataFrame:
-        """The best ``k`` of each cell, from its own tile and those that reach into its radius."""
-        at_home = self.homes.selectExpr(
-            "cell_id", "tile", "inline_outer(arrays_zip(neighbor_ids, distances)) AS (neighbor_id, distance)"
-        )
-        best_first = Window.partitionBy("cell_id").orderBy(F.asc_nulls_last("distance"), "neighbor_id")
-        return (
-            at_home.union(self._search_visited_tiles(self._visits()))
-            .withColumn("rank_no", F.row_number().over(best_first))
-            .where(F.col("rank_no") <= self.k)
-            .groupBy("cell_id", "tile")
-            .agg(F.expr("sort_array(collect_list(if(distance IS NULL, NULL, struct(distance, neighbor_id)))) AS best"))
-            .selectExpr("cell_id", "tile", "best.neighbor_id AS neighbor_ids", "best.distance AS distances")
-        )
-
-    def _visits(self) -> DataFrame:
-        """One row per cell and ``target`` tile."""
-        tiling = self.tiling
-
-        def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                tiles = batch["tile"].to_numpy()
-                for home in np.unique(tiles):
-                    rows = np.flatnonzero(tiles == home)
-                    for chunk in chunks(len(rows), tiling.n_tiles):
-                        yield _with_targets(batch.take(rows[chunk]), tiling, home)
-
-        query = ["cell_id", "tile", "vec"]
-        radius = f"coalesce(get(distances, {self.k - 1}), double('inf')) AS radius"
-        with_radius = self.homes.selectExpr(*query, radius)
-        columns = ", ".join(f"{name} {kind}" for name, kind in with_radius.dtypes)
-        planned = with_radius.mapInArrow(plan, f"{columns}, targets array<int>")
-        return planned.selectExpr(*query, "radius", "explode(targets) AS target")
-
-    def _search_visited_tiles(self, visits: DataFrame) -> DataFrame:
-        """For each visit, the up to ``k`` cells of its target tile that lie within the visitor's radius."""
-        k = self.k
-
-        def search(members: pa.Table, visitors: pa.Table) -> pa.Table:
-            rows, neighbor_ids, distances = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-            if members.num_rows and visitors.num_rows:
-                asking = visitors["cell_id"].to_numpy(), to_matrix(visitors["vec"]), visitors["radius"].to_numpy()
-                offered = members["cell_id"].to_numpy(), to_matrix(members["vec"])
-                rows, neighbor_ids, distances = closest(*asking, *offered, k)
-            answered = visitors.select(["cell_id", "tile"]).take(rows)
-            return with_columns(answered, neighbor_id=neighbor_ids, distance=distances)
-
-        members, key = self.homes.selectExpr("tile AS target", "cell_id", "vec"), ["target"]
-        if self.n_cells > LANE_VISITORS:
-            lanes = Lanes.for_rows(visits, key, LANE_VISITORS)
-            members, visits = lanes.copy(members), lanes.deal(visits)
-            key.append("lane")
-        return members.groupBy(*key).cogroup(visits.groupBy(*key)).applyInArrow(search, _FOUND_SCHEMA)
-
-
-def _with_targets(queries: pa.RecordBatch, tiling: Tiling, home: int) -> pa.RecordBatch:
-    """Add the other tiles that queries from one ``home`` tile must visit."""
-    visited = tiling.gaps(to_matrix(queries["vec"]), home) <= queries["radius"].to_numpy()[:, None]
-    visited[:, home] = False
-    return with_columns(queries, targets=to_lists(visited.sum(axis=1), np.nonzero(visited)[1].astype(np.int32)))
-
-
 def _later_copies(points: DataFrame, firsts: DataFrame, k: int, first_tile: int) -> DataFrame:
     """The lists of the cells that repeat a vector more than ``k + 1`` times: its first ``k`` cells, at distance 0."""
     full_groups = (

@@ -13,7 +13,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +31,8 @@ FIRST_FAN_OUT, LATER_FAN_OUT = 4096, 16
 SAMPLE_PER_PIVOT = 48
 # A number per tile is collected. This many tiles hold over a hundred billion cells.
 MAX_TILES = 10_000_000
+# Beyond this many tasks in a stage, each takes more tiles in turn.
+MAX_TASKS = 100_000
 
 # An upper bound on the relative rounding error of a distance taken from dot products.
 ROUNDING = 1e-11
@@ -52,15 +54,20 @@ def sample_vectors(vectors: DataFrame, n_cells: int, size: int) -> np.ndarray:
     return to_matrix(collect_bounded(sampled(vectors, n_cells, size).select("vec"), size, "sampled cells")["vec"])
 
 
+def deal_tiles(rows: DataFrame, n_tiles: int, number: Column | str = "tile") -> DataFrame:
+    """Deal the tiles evenly to tasks by their ``number``, as they take more time than their bytes suggest."""
+    tasks = max(1, min(n_tiles, max(rows.sparkSession.sparkContext.defaultParallelism, n_tiles // 4), MAX_TASKS))
+    return rows.repartitionById(tasks, number)
+
+
 def apply_by_tile(rows: DataFrame, n_tiles: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Run ``work`` on each tile. Tiles are dealt evenly to tasks, as they take more time than their bytes suggest."""
+    """Run ``work`` on each tile."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    tasks = max(1, min(n_tiles, max(rows.sparkSession.sparkContext.defaultParallelism, n_tiles // 4)))
 
     def conforming(tile: pa.Table) -> pa.Table:
         return work(tile).select(fields.names).cast(fields)
 
-    return rows.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(conforming, schema)
+    return deal_tiles(rows, n_tiles).groupBy("tile").applyInArrow(conforming, schema)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from cellweave.functions.geometry import closest
-from cellweave.operators import communities, neighbors, tiling
+from cellweave.operators import communities, exact_search, tiling
 from cellweave.operators.batch_correction import correct_batches
 from cellweave.operators.components import connected_components
 from cellweave.operators.connectivity import connectivities, local_strengths
@@ -73,7 +73,7 @@ def _awkward_points():
 
 
 def test_copies_ties_and_outliers_through_the_paths_for_large_tables(shuffling_spark, monkeypatch):
-    monkeypatch.setattr(neighbors, "LANE_VISITORS", 100)
+    monkeypatch.setattr(exact_search, "LANE_VISITORS", 100)
     monkeypatch.setattr(tiling, "MAX_TILE_CELLS", 40)
     monkeypatch.setattr(tiling, "FIRST_FAN_OUT", 6)
     points = _awkward_points()
@@ -114,6 +114,19 @@ def test_approximate_work_per_cell_stays_flat_as_one_population_grows_fourfold(s
     assert per_cell[1] < 2 * per_cell[0]
 
 
+def test_exact_visits_per_cell_stay_flat_where_only_the_balls_tell_tiles_apart(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "MAX_TILE_CELLS", 40)
+    monkeypatch.setattr(tiling, "FIRST_FAN_OUT", 1)
+    for n_cells in (600, 2400):
+        points = np.random.default_rng(5).random((n_cells, 2))
+        cut, tiled = tiling.Tiling.cut(made_up.vector_table(spark, points), n_cells)
+        search = exact_search.ExactSearch.start(tiled, cut, 5)
+        visits = search.visits().select("tile", "target", "n_rows").toPandas()
+        assert visits.n_rows.sum() < 4 * n_cells and not visits.duplicated(["tile", "target"]).any()
+        found = brute_force.vectors(search.lists(n_cells), "neighbor_ids")[1]
+        assert_array_equal(found, brute_force.neighbors(points, 5)[0])
+
+
 def test_crowded_tiles_are_split_into_neighbourhoods(spark, monkeypatch):
     monkeypatch.setattr(tiling, "MAX_TILE_CELLS", 20)
     monkeypatch.setattr(tiling, "FIRST_FAN_OUT", 1)
