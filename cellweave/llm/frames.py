@@ -1,5 +1,6 @@
 """What the text operators share on the DataFrame side: row keys, pass-through columns and sliced UDFs."""
 
+import string
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -22,6 +23,11 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """A text with A to Z in lower case, and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def row_key() -> list[Column]:
     """The columns ``ROW_KEY``, which find a document again even if its id is null or shared with another text."""
     return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]

@@ -113,3 +113,74 @@ def exact_duplicate_report(docs):
     for content, ids in groups.items():
         keep_id = min((doc_id for doc_id in ids if doc_id is not None), default=None)
         yield from ((doc_id, keep_id, len(ids), doc_id == keep_id, sha256(content)) for doc_id in ids)
+
+
+def plain_words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+
+
+def edit_distance(one, other):
+    row = list(range(len(other) + 1))
+    for place, item in enumerate(one, 1):
+        above, row = row, [place]
+        for column, other_item in enumerate(other):
+            row.append(min(above[column] + (item != other_item), above[column + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
+def spelling_variants(words, min_length=6, min_count=5, min_ratio=5):
+    """Rows of word, form, root, n, n_near and form_n, from trying every single edit of every word."""
+    counts = {word: n for word, n in Counter(words).items() if word and len(word) >= min_length and n >= min_count}
+    alphabet, near, forms = {"", *"".join(counts)}, {}, {}
+    for word in counts:
+        cuts = [(word[:place], word[place + gone :]) for place in range(len(word) + 1) for gone in (0, 1)]
+        near[word] = counts.keys() & {head + letter + tail for head, tail in cuts for letter in alphabet} - {word}
+        best = max(sorted(near[word]), key=counts.get, default=None)
+        forms[word] = best if best and counts[best] >= min_ratio * counts[word] else None
+
+    def root(word):
+        return root(forms[word]) if forms[word] else word
+
+    return [(word, forms[word], root(word), n, len(near[word]), counts.get(forms[word])) for word, n in counts.items()]
+
+
+def letter_runs(text):
+    return re.findall("[a-zÀ-ÿ]+", ascii_lower(text))
+
+
+def spelling_report(docs):
+    return spelling_variants(word for _, text in docs for word in letter_runs(text))
+
+
+def trie_nodes(conversations):
+    """The nodes of the trie of ``conv_id -> [(role, text), ...]``, by listing every prefix of every conversation."""
+    members, children = defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    for prefix in filter(None, members):
+        children[prefix[:-1]].add(prefix)
+    leaves, saved = {}, {}
+    for prefix in sorted(members, key=len, reverse=True):
+        n_words = len(re.findall(r"[^\x20\x09-\x0D]+", prefix[-1][1])) if prefix else 0
+        leaves[prefix] = sum(leaves[child] for child in children[prefix]) or 1
+        saved[prefix] = sum(saved[child] for child in children[prefix]) + (len(members[prefix]) - 1) * n_words
+    for prefix, ids in members.items():
+        parent = members[prefix[:-1]][0] if prefix else None
+        ends = sha256(",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(prefix)))
+        yield ids[0], len(prefix), parent, len(ids), len(children[prefix]), leaves[prefix], saved[prefix], ends
+
+
+def license_report(docs):
+    """The columns up to ``base_labels``."""
+    names = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    for doc_id, text in docs:
+        words = plain_words(text)
+        found = [
+            (place, label)
+            for name, label in names.items()
+            for place in range(len(words))
+            if words[place : place + len(name.split())] == name.split()
+        ]
+        places, labels = [place for place, _ in found], ",".join(sorted({label for _, label in found}))
+        yield doc_id, len(words), len(found), min(places, default=None), max(places, default=None), labels
