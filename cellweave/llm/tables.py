@@ -9,6 +9,7 @@ COLUMNS = {
     "labels": ["doc_id", "quality"],
     "benchmark": ["item_id", "text"],
     "pages": ["page_id", "url", "html"],
+    "conversations": ["conv_id", "turn", "role", "text"],
 }
 
 

@@ -1,4 +1,4 @@
-"""Text tables made up for the tests. All texts, addresses, numbers and credentials here are invented."""
+"""Text tables made up for the tests. All texts, chat turns, addresses, numbers and credentials here are invented."""
 
 import random
 
@@ -13,11 +13,12 @@ COLUMNS = {
     "labels": {"doc_id": LONG, "quality": pa.int32()},
     "benchmark": {"item_id": LONG, "text": TEXT},
     "pages": {"page_id": LONG, "url": TEXT, "html": TEXT},
+    "conversations": {"conv_id": LONG, "turn": LONG, "role": TEXT, "text": TEXT},
 }
 # Every table also gets these columns, whose names the operators use for their own purposes.
 CLASHING = (
     "row result id_hash text_hash hash lane node bytes pieces spans cut leaf runs report kept held_out n_bytes "
-    "Score n_tokens token_ids n_words lang_pred pii_spans kept_text is_good a.b"
+    "Score n_tokens token_ids n_words lang_pred pii_spans kept_text is_good a.b word words n key depth place template"
 ).split()
 
 SYLLABLES = {"north": "ka ri to mu se ni po la".split(), "south": "ébz ühf ogw ádj yxq ßec ivv".split()}
@@ -88,6 +89,7 @@ def odd_tables():
         " ".join(item.split()[5:15]) + " so Short, item.",
         "mail a.b+c@d-e.example.org+x@y.zz, x@nodot, 10.0.0.255 1.2.3.256 1.2.3.4.5 0001.2.3.4",
         "4111 1111 1111 1111, 4111-1111-1111-1112; 4111111111111111 5, +1 (555) 010-9999 or +1 23 or +44.20.7946.0000",
+        "CC-BY cc by\ncc, by MIT_License; mit licenses, mit\N{NO-BREAK SPACE}license, GNU General Public License",
         *(prose(seed, 80, "south") for seed in range(100, 108)),
         *(prose(seed, 80).replace(" ", "### ") for seed in range(200, 206)),
     ]
@@ -105,4 +107,5 @@ def odd_tables():
         "labels": [*labels, (-5, 0), (-5, None), (2**40, 7), (99, 1)],
         "benchmark": [(10, item), (9, item), (9, item), (2, "short ITEM"), (3, "..."), (4, None), (None, "one two")],
         "pages": [(1, "u", None), (2, None, ""), (None, "u", page), (3, "u", "<p>x<"), (3, "u", "<p>x<")],
+        "conversations": [(1, 0, "user", "hi"), (2, None, "user", "hi"), (2, 0, None, None), (None, 0, "user", "hi")],
     }
