@@ -1,4 +1,4 @@
-"""One job per text operator: it runs over a whole table in ``source`` and reports a compact row per input row.
+"""One job per text operator: it runs over a whole table in ``source`` and reports its findings compactly.
 
 Texts, spans and token lists are reported as SHA-256 digests, so that two runs can be compared cheaply.
 """
@@ -11,12 +11,16 @@ from cellweave.llm.decontamination import find_contamination
 from cellweave.llm.exact_duplicates import exact_duplicate_groups
 from cellweave.llm.frames import text_of
 from cellweave.llm.language import fit_language_model, identify_languages
+from cellweave.llm.license_texts import NAME
+from cellweave.llm.licenses import scan_licenses
 from cellweave.llm.main_text import extract_main_text
 from cellweave.llm.near_duplicates import near_duplicate_groups
 from cellweave.llm.pii import find_pii, fit_pii_tagger
 from cellweave.llm.pii_patterns import PATTERN_KINDS
+from cellweave.llm.prefix_trie import PrefixTrie
 from cellweave.llm.quality import fit_quality_model, score_quality
 from cellweave.llm.repeated_spans import remove_repeated_spans
+from cellweave.llm.spelling import group_spelling_variants, word_occurrences
 from cellweave.llm.tables import read_text_table
 from cellweave.llm.token_counts import count_tokens
 from cellweave.llm.vocabularies import load_vocabulary
@@ -32,6 +36,9 @@ __all__ = [
     "language_report",
     "near_duplicate_report",
     "exact_duplicate_report",
+    "spelling_report",
+    "prefix_trie_report",
+    "license_report",
 ]
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
@@ -143,6 +150,39 @@ def exact_duplicate_report(spark: SparkSession, source: str) -> DataFrame:
     return exact_duplicate_groups(read_text_table(spark, source, "documents"))
 
 
+def spelling_report(
+    spark: SparkSession, source: str, min_length: int = 6, min_count: int = 5, min_ratio: int = 5
+) -> DataFrame:
+    """List the documents' words, each with the much commoner word that it is probably a misspelling of."""
+    occurrences = word_occurrences(read_text_table(spark, source, "documents"), min_length)
+    return group_spelling_variants(occurrences, min_length, min_count, min_ratio)
+
+
+def prefix_trie_report(spark: SparkSession, source: str) -> DataFrame:
+    """List every distinct opening of the conversations, with the words that caching it would save."""
+    return PrefixTrie.build(read_text_table(spark, source, "conversations")).nodes()
+
+
+def license_report(spark: SparkSession, source: str) -> DataFrame:
+    """Report where each document names a common licence, and which licence notices it carries."""
+    found = scan_licenses(read_text_table(spark, source, "documents"))
+    found = found.withColumn("base", F.filter("license_spans", lambda span: span.kind == NAME))
+
+    def labels(spans: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{spans}.label")), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        _count("base").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("license_spans").alias("labels"),
+        F.coalesce(F.array_max("license_spans.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the id's decimal text leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

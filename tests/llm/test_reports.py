@@ -24,7 +24,14 @@ COLUMNS = {
     "language_report": "doc_id held_out:bool lang_pred:string score:double",
     "near_duplicate_report": "doc_id n_shingles component_id kept:bool",
     "exact_duplicate_report": "doc_id keep_id group_size kept:bool text_sha256:string",
+    "spelling_report": "word:string form:string root:string n n_near form_n",
+    "prefix_trie_report": (
+        "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens ends_sha256:string first_position"
+    ),
+    "license_report": "doc_id n_words n_base first_word last_word base_labels:string labels:string score:double",
 }
+# The columns that hold what a method finds beyond fixed patterns.
+OPEN_ENDED = {"spans", "labels", "score"}
 TABLES = ["medium", "odd_texts", "no_texts"]
 
 
@@ -58,7 +65,7 @@ def test_an_empty_table_gives_the_usual_columns_and_no_rows(result, name):
 @pytest.mark.parametrize("name", [name for name in COLUMNS if hasattr(brute_force, name)])
 def test_a_report_agrees_with_brute_force(request, result, listed, name, tables):
     found = result(name, tables)
-    found = found.select([column for column in found.column_names if column != "spans"])
+    found = found.select([column for column in found.column_names if column not in OPEN_ENDED])
     assert _rows(found) == Counter(getattr(brute_force, name)(listed(request.getfixturevalue(tables))))
 
 
