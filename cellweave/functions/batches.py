@@ -17,6 +17,11 @@ def slices(batches: Iterable, max_bytes: int = SLICE_BYTES) -> Iterator:
             yield batch
 
 
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one at a time, for tables whose rows are large packed blocks."""
+    return (row for part in slices(batches) for row in part.to_pylist())
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by numeric ``keys`` so that no group spans two. Groups must be bounded."""
     unfinished = None

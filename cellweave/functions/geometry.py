@@ -2,9 +2,19 @@
 
 import numpy as np
 
+from cellweave.functions.batches import changes
+
 # Distances held in memory at a time.
 CHUNK_PAIRS = 1 << 19
 
+# An upper bound on the relative rounding error of a distance taken from dot products.
+ROUNDING = 1e-11
+
+
+def single_precision_slack(n_dims: int) -> float:
+    """What a squared distance from single-precision products may be off by, as a share of the squared lengths."""
+    return 4 * (n_dims + 8) * float(np.finfo(np.float32).eps)
+
 
 def squared_norms(points: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", points, points)
@@ -33,6 +43,42 @@ def kmeans(sample: np.ndarray, n_centers: int, iterations: int = 8) -> np.ndarra
     return centers
 
 
+def nearby_order(points: np.ndarray) -> np.ndarray:
+    """An order of the rows in which every aligned run of a power of two lies close together."""
+
+    def ordered(rows: np.ndarray) -> np.ndarray:
+        if len(rows) <= 2 or not points.size:
+            return rows
+        rows = rows[np.argsort(points[rows, points[rows].std(axis=0).argmax()], kind="stable")]
+        half = 1 << ((len(rows) - 1).bit_length() - 1)
+        return np.concatenate([ordered(rows[:half]), ordered(rows[half:])])
+
+    return ordered(np.arange(len(points)))
+
+
+class Shortlists:
+    """For each row, the ``length`` lowest scores on offer so far and their ``places``; ``limits`` has the highest."""
+
+    def __init__(self, n_rows: int, length: int):
+        self.scores, self.places = np.full((n_rows, length), np.inf), np.full((n_rows, length), -1)
+        self.limits = np.full(n_rows, np.inf)
+
+    def offer(self, rows: np.ndarray, scores: np.ndarray, places: np.ndarray | int = 0) -> None:
+        """Take in any number of scores per row. ``rows`` must ascend."""
+        if not len(rows):
+            return
+        opens, length = changes(rows), self.scores.shape[1]
+        owners, owner_no = rows[opens], np.cumsum(opens) - 1
+        slots = length + np.arange(len(rows)) - np.flatnonzero(opens)[owner_no]
+        shape = len(owners), slots.max() + 1
+        all_scores, all_places = np.full(shape, np.inf), np.full(shape, -1)
+        all_scores[:, :length], all_places[:, :length] = self.scores[owners], self.places[owners]
+        all_scores[owner_no, slots], all_places[owner_no, slots] = scores, places
+        best = np.arange(len(owners))[:, None], np.argpartition(all_scores, length - 1, axis=1)[:, :length]
+        self.scores[owners], self.places[owners] = all_scores[best], all_places[best]
+        self.limits[owners] = self.scores[owners, -1]
+
+
 def closest(
     query_ids: np.ndarray, queries: np.ndarray, radii: np.ndarray, member_ids: np.ndarray, members: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,7 +91,7 @@ def closest(
     origin = np.median(members[:: max(1, len(members) // 64)], axis=0)
     unit = max(np.abs(queries - origin).max(initial=0.0), np.abs(members - origin).max(initial=0.0)) or 1.0
     near_queries, near_members = (queries - origin) / unit, (members - origin) / unit
-    slack = 4 * (queries.shape[1] + 8) * np.finfo(np.float32).eps
+    slack = single_precision_slack(queries.shape[1])
     query_norms = squared_norms(near_queries)
     left = np.column_stack([-2 * near_queries, (1 - slack) * query_norms, np.ones(len(queries))]).astype(np.float32)
     right = np.vstack(

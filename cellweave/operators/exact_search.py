@@ -1,174 +1,115 @@
-"""Exact nearest neighbours, by comparing tiles in blocks.
+"""Exact nearest neighbours. Three bounds, each tighter and costlier than the last, decide where a vector must go.
 
 1. A cell finds its best neighbours in its own tile. The farthest of them gives it a radius.
-2. It visits only the tiles that can reach into that radius, judged by the planes between regions and by a
-   ball around each tile. The cells that go from one tile to another travel together, as one packed row.
-3. What they find travels back as one row too, and their own tile keeps the best.
+2. A tree of balls over the tiles, and the planes between their regions, rule out the tiles beyond that radius.
+   That settles other cell types, but hardly anything within one type of many dimensions.
+3. The tiles that are left send a byte per dimension of each cell. These codes bound every distance from both sides
+   to within about a percent: the upper bounds shrink the radii, and the lower ones then rule out nearly every tile
+   that holds no neighbour. So a vector travels to about as many tiles as it has neighbours, however many there are.
 
-The bounds rule out other cell types. Within one type of many dimensions they rule out little, and the
-arithmetic grows with the square of its cells. The approximate search in ``descent`` has no such limit.
+A tile that only a few cells of a shard can reach sends no codes; those cells are cheaper to send.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType
-
-from cellweave.functions.arrays import to_lists, to_matrix
-from cellweave.functions.batches import slices
-from cellweave.functions.geometry import chunks, closest, squared_norms
-from cellweave.operators.skew import Lanes
-from cellweave.operators.tiling import ROUNDING, Tiling, apply_by_tile, deal_tiles
-from cellweave.runtime import checkpoint, collect_bounded
-
-# The most visitors that one task compares with a tile; a busier tile is copied to several lanes.
-LANE_VISITORS = 200_000
-
-# A ball per tile goes to every task. This many tiles hold about eight billion cells.
-MAX_BALLS = 500_000
 
-# A tile takes in the answers of so many others before it cuts its lists back.
-ANSWERS_AT_ONCE = 16
-
-LISTS_SCHEMA = "cell_id bigint, tile int, neighbor_ids array<bigint>, distances array<double>"
-_HOMES = "tile int, cell_ids array<bigint>, cells binary, links binary, center array<double>, reach double"
-_VISITS = "target int, tile int, n_rows bigint, cells binary"
-_LINK = np.dtype([("cell_id", np.int64), ("neighbor_id", np.int64), ("distance", np.float64)])
+from cellweave.functions.arrays import to_matrix
+from cellweave.functions.ball_tree import BallTree, ball_gaps
+from cellweave.functions.batches import changes
+from cellweave.functions.geometry import Shortlists, squared_norms
+from cellweave.functions.quantization import byte_code_type, byte_codes, distance_bounds
+from cellweave.operators.tile_exchange import (
+    HOME_SCHEMA,
+    MAX_SEARCHED_TILES,
+    Exchange,
+    Visit,
+    cell_type_of,
+    home_row,
+    nearest_links,
+    packed_cells,
+)
+from cellweave.operators.tiling import Tiling, apply_by_tile
+from cellweave.runtime import checkpoint, collect_bounded
 
+_HOMES = f"{HOME_SCHEMA}, codes binary, center array<double>, reach double, size bigint"
 
-@dataclass(frozen=True)
-class Balls:
-    """For each tile, a centre relative to ``origin`` and the reach within which all its cells lie."""
 
-    origin: np.ndarray
-    centers: np.ndarray
-    reaches: np.ndarray
+def exact_search(tiled: DataFrame, tiling: Tiling, n_cells: int, k: int) -> Exchange:
+    """Search every tile of the rows ``cell_id, vec, tile`` on its own, and prepare the search across tiles."""
+    cell_type, n_tiles = cell_type_of(tiled, len(tiling.origin)), tiling.n_tiles
+    homes = checkpoint(apply_by_tile(tiled, n_tiles, partial(_search_home, cell_type, k), _HOMES))
+    known = collect_bounded(homes.select("tile", "center", "reach", "size"), MAX_SEARCHED_TILES, "tiles")
+    tiles = known["tile"].to_numpy()
+    centers, reaches, sizes = np.zeros((n_tiles, len(tiling.origin))), np.zeros(n_tiles), np.zeros(n_tiles)
+    centers[tiles], reaches[tiles], sizes[tiles] = to_matrix(known["center"]), known["reach"], known["size"]
+    tree = BallTree.of(tiles, centers[tiles], reaches[tiles])
+    return Exchange(homes, n_tiles, n_cells, _Bounds(cell_type, k, tiling, tree, centers, reaches, sizes))
 
-    @classmethod
-    def of(cls, homes: DataFrame, tiling: Tiling) -> Self:
-        """A tile without cells gets a ball that is out of everyone's reach."""
-        known = collect_bounded(homes.select("tile", "center", "reach"), MAX_BALLS, "tiles")
-        centers, reaches = np.zeros((tiling.n_tiles, len(tiling.origin))), np.full(tiling.n_tiles, -np.inf)
-        centers[known["tile"]], reaches[known["tile"]] = to_matrix(known["center"]) - tiling.origin, known["reach"]
-        return cls(tiling.origin, centers, reaches)
 
-    def gaps(self, points: np.ndarray) -> np.ndarray:
-        """A lower bound on the distance from each point to any cell of each tile."""
-        points = points - self.origin
-        norms = squared_norms(points)[:, None] + squared_norms(self.centers)
-        to_centers = np.sqrt(np.maximum((1 - ROUNDING) * norms - 2 * points @ self.centers.T, 0))
-        return to_centers - (1 + ROUNDING) * self.reaches
+def _search_home(cell_type: np.dtype, k: int, tile: pa.Table) -> pa.Table:
+    cells = packed_cells(tile, cell_type)
+    links = nearest_links(cells, cells, k)
+    if len(cells) > k:
+        cells["radius"] = links["distance"][k - 1 :: k]
+    center = np.median(cells["vec"], axis=0).astype(np.float64)
+    offsets = cells["vec"] - center
+    reach = np.sqrt(squared_norms(offsets).max())
+    codes = byte_codes(offsets / (reach or 1.0))
+    return home_row(cells, links, codes=codes.tobytes(), center=center, reach=reach, size=len(cells))
 
 
 @dataclass(frozen=True)
-class ExactSearch:
-    """``homes`` has a row per tile: its ``cells`` as records of ``cell_type``, and their best ``links`` within it."""
+class _Bounds:
+    """The scout of the exact search. Each tile has a size, and a centre within whose reach all its cells lie."""
 
-    homes: DataFrame
-    tiling: Tiling
     cell_type: np.dtype
     k: int
-
-    @classmethod
-    def start(cls, tiled: DataFrame, tiling: Tiling, k: int) -> Self:
-        """Search every tile of the rows ``cell_id, vec, tile`` on its own."""
-        value = np.float32 if tiled.schema["vec"].dataType.elementType == FloatType() else np.float64
-        cell_type = np.dtype([("cell_id", np.int64), ("radius", np.float64), ("vec", value, tiling.origin.shape)])
-        homes = apply_by_tile(tiled, tiling.n_tiles, partial(_search_home, cell_type, k), _HOMES)
-        return cls(checkpoint(homes), tiling, cell_type, k)
-
-    def visits(self) -> DataFrame:
-        """A row per ``tile`` and ``target`` tile, with the ``n_rows`` cells that may have a neighbour there."""
-        plan = partial(_plan_visits, self.cell_type, self.tiling, Balls.of(self.homes, self.tiling))
-        return self.homes.select("tile", "cells").mapInArrow(plan, _VISITS)
-
-    def lists(self, n_cells: int) -> DataFrame:
-        """Each cell's ``tile``, and its ``neighbor_ids`` and ``distances``, ties going to the smaller id."""
-        hosts, visits = self.homes.selectExpr("tile AS target", "cells"), self.visits()
-        if n_cells > LANE_VISITORS:
-            visitors = visits.groupBy("target").agg(F.sum("n_rows").alias("n_rows"))
-            lanes = Lanes.for_counts(visitors, ["target"], LANE_VISITORS)
-            meetings = lanes.copy(hosts).unionByName(lanes.deal(visits, ["tile"]), allowMissingColumns=True)
-        else:
-            meetings = hosts.unionByName(visits, allowMissingColumns=True).withColumn("lane", F.lit(0))
-        n_tiles, most_lanes = self.tiling.n_tiles, -(-n_cells // LANE_VISITORS)
-        dealt = deal_tiles(meetings, n_tiles * most_lanes, F.expr(f"int(pmod(lane * {n_tiles} + target, {1 << 31}))"))
-        host_first = dealt.sortWithinPartitions("target", "lane", F.asc_nulls_first("tile"))
-        answers = host_first.mapInArrow(partial(_receive_visits, self.cell_type, self.k), "tile int, links binary")
-
-        found = self.homes.select("tile", "cell_ids", "links").unionByName(answers, allowMissingColumns=True)
-        home_first = deal_tiles(found, n_tiles).sortWithinPartitions("tile", F.isnull("cell_ids"))
-        return home_first.mapInArrow(partial(_merge_answers, self.k), LISTS_SCHEMA)
-
-
-def _search_home(cell_type: np.dtype, k: int, tile: pa.Table) -> pa.Table:
-    tile = tile.sort_by("cell_id")
-    ids, points = tile["cell_id"].to_numpy(), to_matrix(tile["vec"])
-    cells = np.empty(len(ids), cell_type)
-    cells["cell_id"], cells["radius"], cells["vec"] = ids, np.inf, points
-    links, center = _links(cells, cells, k), points.mean(axis=0)
-    if len(ids) > k:
-        cells["radius"] = links["distance"][k - 1 :: k]
-    home = {"tile": tile["tile"][0].as_py(), "cell_ids": ids, "cells": cells.tobytes(), "links": links.tobytes()}
-    return pa.Table.from_pylist([home | {"center": center, "reach": np.sqrt(squared_norms(points - center).max())}])
-
-
-def _plan_visits(
-    cell_type: np.dtype, tiling: Tiling, balls: Balls, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for home in _rows(batches):
-        cells, routes = np.frombuffer(home["cells"], cell_type), []
-        for chunk in chunks(len(cells), tiling.n_tiles):
-            points, radii = cells["vec"][chunk].astype(np.float64), cells["radius"][chunk, None]
-            gaps = np.maximum(tiling.gaps(points, home["tile"]), balls.gaps(points))
-            gaps[:, home["tile"]] = np.inf
-            routes.append(np.packbits(np.isfinite(gaps) & (gaps <= radii), axis=1))
-        # A bit per cell and tile.
-        routes = np.vstack(routes)
-        for target in np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(routes))):
-            visitors = cells[routes[:, target // 8] & (0x80 >> target % 8) > 0]
-            route = {"target": np.int32([target]), "tile": np.int32([home["tile"]])}
-            yield pa.record_batch(route | {"n_rows": [len(visitors)], "cells": [visitors.tobytes()]})
-
-
-def _receive_visits(cell_type: np.dtype, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, meeting in groupby(_rows(batches), itemgetter("target", "lane")):
-        members = np.frombuffer(next(meeting)["cells"], cell_type)
-        for visit in meeting:
-            links = _links(np.frombuffer(visit["cells"], cell_type), members, k)
-            if len(links):
-                yield pa.record_batch({"tile": np.int32([visit["tile"]]), "links": [links.tobytes()]})
-
-
-def _merge_answers(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tile, found in groupby(_rows(batches), itemgetter("tile")):
-        home = next(found)
-        ids, best = np.int64(home["cell_ids"]), np.frombuffer(home["links"], _LINK)
-        for answers in batched(found, ANSWERS_AT_ONCE):
-            links = np.concatenate([best, *(np.frombuffer(answer["links"], _LINK) for answer in answers)])
-            order = np.lexsort((links["neighbor_id"], links["distance"], links["cell_id"]))
-            owners = links["cell_id"][order]
-            best = links[order[np.arange(len(order)) - np.searchsorted(owners, owners) < k]]
-        lengths = np.bincount(np.searchsorted(ids, best["cell_id"]), minlength=len(ids))
-        listed = [to_lists(lengths, best[name].copy()) for name in ("neighbor_id", "distance")]
-        columns = [ids, np.full(len(ids), tile, np.int32), *listed]
-        yield pa.record_batch(columns, ["cell_id", "tile", "neighbor_ids", "distances"])
-
-
-def _links(queries: np.ndarray, members: np.ndarray, k: int) -> np.ndarray:
-    """The links from each of ``queries`` to its up to ``k`` closest ``members`` within its radius."""
-    asking = queries["cell_id"], queries["vec"].astype(np.float64), queries["radius"]
-    rows, neighbor_ids, distances = closest(*asking, members["cell_id"], members["vec"].astype(np.float64), k)
-    return np.rec.fromarrays([queries["cell_id"][rows], neighbor_ids, distances], _LINK)
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for part in slices(batches) for row in part.to_pylist())
+    tiling: Tiling
+    tree: BallTree
+    centers: np.ndarray
+    reaches: np.ndarray
+    sizes: np.ndarray
+
+    def wishes(self, cells: np.ndarray) -> dict[int, float]:
+        codes_per_cell = cells.itemsize / byte_code_type(self.centers.shape[1]).itemsize
+        return {target: codes_per_cell * len(rows) / self.sizes[target] for target, rows in self._reachable(cells)}
+
+    def screen(self, cells: np.ndarray, links: np.ndarray, coded: Iterable[tuple[int, bytes]]) -> Iterator[Visit]:
+        nearest, by_id = Shortlists(len(cells), self.k), np.argsort(cells["cell_id"])
+        nearest.offer(by_id[np.searchsorted(cells["cell_id"], links["cell_id"], sorter=by_id)], links["distance"])
+        points = cells["vec"].astype(np.float64)
+        screened = {target: self._passing(points, cells["tile"], nearest, target, codes) for target, codes in coded}
+        cells["radius"] = nearest.limits
+        for target, rows in self._reachable(cells):
+            if target in screened:
+                passed, gaps = screened.pop(target)
+                rows = passed[gaps <= nearest.limits[passed]]
+            yield Visit(target, rows)
+
+    def _reachable(self, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The other tiles that reach into some cells' radii, with the rows of those cells."""
+        points, radii = cells["vec"].astype(np.float64), cells["radius"]
+        for target, rows in self.tree.within(points, radii):
+            rows = rows[cells["tile"][rows] != target]
+            if len(rows := rows[self.tiling.gaps(points[rows], cells["tile"][rows], target) <= radii[rows]]):
+                yield target, rows
+
+    def _passing(
+        self, points: np.ndarray, tiles: np.ndarray, nearest: Shortlists, target: int, codes: bytes
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that a tile's codes don't rule out yet, with their least distance from it. Shrinks the radii."""
+        ball, unit = slice(target, target + 1), self.reaches[target] or 1.0
+        reached = ball_gaps(points, self.centers[ball], self.reaches[ball])[:, 0] <= nearest.limits
+        rows, passed, gaps = np.flatnonzero(reached & (tiles != target)).astype(np.int32), [np.int32([])], [[]]
+        offsets, radii = (points[rows] - self.centers[target]) / unit, nearest.limits[rows] / unit
+        for askers, lower, upper in distance_bounds(offsets, radii, np.frombuffer(codes, byte_code_type(len(points.T)))):
+            nearest.offer(rows[askers], unit * upper)
+            firsts = np.flatnonzero(changes(askers))
+            passed.append(rows[askers[firsts]])
+            gaps.append(unit * np.minimum.reduceat(lower, firsts))
+        return np.concatenate(passed), np.concatenate(gaps)

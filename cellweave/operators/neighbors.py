@@ -1,4 +1,4 @@
-"""Each cell's nearest other cells: exactly by ``exact_search``, or approximately by ``descent``."""
+"""Each cell's nearest other cells: exactly by ``exact_search``, or approximately by an ``inverted_file``."""
 
 import math
 from dataclasses import dataclass
@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweave.operators.descent import descend
-from cellweave.operators.exact_search import LISTS_SCHEMA, ExactSearch
+from cellweave.operators.exact_search import exact_search
+from cellweave.operators.inverted_file import approximate_search
+from cellweave.operators.tile_exchange import LISTS_SCHEMA
 from cellweave.operators.tiling import Tiling, tile_size
 from cellweave.runtime import checkpoint_with, lookup, measure
 
@@ -42,7 +43,7 @@ def nearest_neighbors(
     """Neighbours by the Euclidean distance between the ``vec`` of cells, ties going to the smaller id.
 
     A ``recall`` of 1 makes the search exact. Any lower one makes it approximate, whatever the table's size:
-    it is refined until it has that share of the true neighbours of ``trial_cells`` sampled cells.
+    it is tuned to find that share of the true neighbours of ``trial_cells`` sampled cells.
     """
     if n_neighbors < 2 or not 0 < recall <= 1:
         raise ValueError("n_neighbors must be at least 2, and recall above 0 and at most 1")
@@ -59,9 +60,9 @@ def nearest_neighbors(
     firsts, n_cells = firsts.drop("copy_no"), found["n_cells"]
     tiling, tiled = Tiling.cut(firsts, n_cells)
     if recall == 1:
-        lists = ExactSearch.start(tiled, tiling, k).lists(n_cells)
+        lists = exact_search(tiled, tiling, n_cells, k).lists()
     else:
-        lists = tiled.drop("vec").join(descend(firsts, n_cells, k, recall, trial_cells)[0], "cell_id")
+        lists = approximate_search(tiled, tiling, n_cells, k, recall, trial_cells).lists()
     if found["full_groups"]:
         lists = lists.union(_later_copies(points, firsts, k, tiling.n_tiles))
     lists, extent = checkpoint_with(lists, n_cells="count(*)", n_tiles="max(tile) + 1")

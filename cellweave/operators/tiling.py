@@ -1,6 +1,6 @@
 """Cutting an embedding into tiles: bounded groups of cells that lie close together.
 
-Tiles are the unit of work of the exact neighbour search, the clustering and the map. A region is the
+Tiles are the unit of work of the neighbour searches, the clustering and the map. A region is the
 part of space nearest to one pivot. It starts as one tile, and a tile with too many cells is split by
 pivots of its own, again and again.
 """
@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellweave.functions.arrays import from_matrix, to_matrix, with_columns
-from cellweave.functions.geometry import kmeans, nearest_center, squared_norms
+from cellweave.functions.geometry import ROUNDING, kmeans, nearby_order, nearest_center, squared_norms
 from cellweave.operators.skew import Lanes
 from cellweave.runtime import checkpoint, collect_bounded
 
@@ -34,9 +34,6 @@ MAX_TILES = 10_000_000
 # Beyond this many tasks in a stage, each takes more tiles in turn.
 MAX_TASKS = 100_000
 
-# An upper bound on the relative rounding error of a distance taken from dot products.
-ROUNDING = 1e-11
-
 
 def tile_size(n_cells: int) -> int:
     """Cells per tile. Larger tiles cost arithmetic and smaller ones shuffle; the square root balances the two."""
@@ -86,6 +83,7 @@ class Tiling:
         sample = sample_vectors(vectors, n_cells, SAMPLE_PER_PIVOT * n_regions)
         origin = np.median(sample, axis=0)
         pivots = kmeans(sample - origin, n_regions)
+        pivots = pivots[nearby_order(pivots)]
 
         @F.arrow_udf("int")
         def region(vec: pa.Array) -> pa.Array:
@@ -106,17 +104,17 @@ class Tiling:
     def n_tiles(self) -> int:
         return len(self.tile_regions)
 
-    def gaps(self, points: np.ndarray, home_tile: int) -> np.ndarray:
-        """For points of one tile, a lower bound on their distance to any cell of each tile.
+    def gaps(self, points: np.ndarray, home_tiles: np.ndarray, target: int) -> np.ndarray:
+        """For points of some tiles, a lower bound on their distance to any cell of the ``target`` tile.
 
         The cells of another region lie beyond the plane halfway between its pivot and the home pivot.
         """
-        points, home = points - self.origin, self.pivots[self.tile_regions[home_tile]]
-        towards, pivot_norms = self.pivots - home, squared_norms(self.pivots)
-        before_plane = (pivot_norms - home @ home) / 2 - points @ towards.T
-        before_plane -= ROUNDING * (squared_norms(points)[:, None] + pivot_norms + home @ home)
-        lengths = np.sqrt(squared_norms(towards))
-        return (np.maximum(before_plane, 0) / np.where(lengths > 0, lengths, np.inf))[:, self.tile_regions]
+        points, homes = points - self.origin, self.pivots[self.tile_regions[home_tiles]]
+        pivot, home_norms = self.pivots[self.tile_regions[target]], squared_norms(homes)
+        before_plane = (pivot @ pivot - home_norms) / 2 - np.einsum("ij,ij->i", points, pivot - homes)
+        before_plane -= ROUNDING * (squared_norms(points) + pivot @ pivot + home_norms)
+        lengths = np.sqrt(squared_norms(pivot - homes))
+        return np.maximum(before_plane, 0) / np.where(lengths > 0, lengths, np.inf)
 
 
 def _split(tiled: DataFrame, splits: DataFrame, size: int, level: int) -> DataFrame:

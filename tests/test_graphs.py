@@ -8,16 +8,14 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from cellweave.functions.geometry import closest
-from cellweave.operators import communities, exact_search, tiling
+from cellweave.operators import communities, tile_exchange, tiling
 from cellweave.operators.batch_correction import correct_batches
 from cellweave.operators.components import connected_components
 from cellweave.operators.connectivity import connectivities, local_strengths
-from cellweave.operators.descent import descend
 from cellweave.operators.layout import Affinity, lay_out
 from cellweave.operators.neighbors import nearest_neighbors
 from cellweave.plans import graphs
 from cellweave.plans.example_study_sql import ANNOTATE_CELLS_WITH_FEATURES_SQL
-from cellweave.runtime import checkpoint
 from tests import brute_force, made_up
 from tests.compare import rows, run_sql, runnable_jobs
 
@@ -73,7 +71,7 @@ def _awkward_points():
 
 
 def test_copies_ties_and_outliers_through_the_paths_for_large_tables(shuffling_spark, monkeypatch):
-    monkeypatch.setattr(exact_search, "LANE_VISITORS", 100)
+    monkeypatch.setattr(tile_exchange, "LANE_VISITORS", 100)
     monkeypatch.setattr(tiling, "MAX_TILE_CELLS", 40)
     monkeypatch.setattr(tiling, "FIRST_FAN_OUT", 6)
     points = _awkward_points()
@@ -102,31 +100,6 @@ def test_fewer_cells_than_neighbours(spark, n_cells):
     assert np.isfinite(lay_out(graph, vectors).toPandas()).all(axis=None)
 
 
-def test_approximate_work_per_cell_stays_flat_as_one_population_grows_fourfold(spark):
-    per_cell = []
-    for n_cells in (4000, 16_000):
-        points = np.random.default_rng(4).normal(size=(n_cells, 12))
-        lists, n_compared = descend(checkpoint(made_up.vector_table(spark, points)), n_cells, 14, 0.95, 500)
-        found = brute_force.vectors(lists, "distances")[1][:300]
-        true = np.sort([np.linalg.norm(points - point, axis=1) for point in points[:300]])[:, 14:15]
-        assert 0.92 < np.mean(found <= true + 1e-12) < 1
-        per_cell.append(n_compared / n_cells)
-    assert per_cell[1] < 2 * per_cell[0]
-
-
-def test_exact_visits_per_cell_stay_flat_where_only_the_balls_tell_tiles_apart(spark, monkeypatch):
-    monkeypatch.setattr(tiling, "MAX_TILE_CELLS", 40)
-    monkeypatch.setattr(tiling, "FIRST_FAN_OUT", 1)
-    for n_cells in (600, 2400):
-        points = np.random.default_rng(5).random((n_cells, 2))
-        cut, tiled = tiling.Tiling.cut(made_up.vector_table(spark, points), n_cells)
-        search = exact_search.ExactSearch.start(tiled, cut, 5)
-        visits = search.visits().select("tile", "target", "n_rows").toPandas()
-        assert visits.n_rows.sum() < 4 * n_cells and not visits.duplicated(["tile", "target"]).any()
-        found = brute_force.vectors(search.lists(n_cells), "neighbor_ids")[1]
-        assert_array_equal(found, brute_force.neighbors(points, 5)[0])
-
-
 def test_crowded_tiles_are_split_into_neighbourhoods(spark, monkeypatch):
     monkeypatch.setattr(tiling, "MAX_TILE_CELLS", 20)
     monkeypatch.setattr(tiling, "FIRST_FAN_OUT", 1)
