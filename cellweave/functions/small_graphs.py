@@ -1,15 +1,7 @@
-"""Communities and components of a graph of bounded size: one tile, on any level of contraction.
-
-Nodes are numbered from 0, and edges are parallel arrays that list each link in both directions.
-"""
-
-from collections import defaultdict, deque
+"""Components and bridges of a graph of bounded size. Nodes are numbered from 0, and links are parallel arrays."""
 
 import numpy as np
 
-# A smaller gain is rounding noise.
-MIN_GAIN = 1e-6
-
 
 def component_roots(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """For every node, the smallest node that it is connected to. One direction per link is enough."""
@@ -23,64 +15,41 @@ def component_roots(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarra
     return roots
 
 
-def greedy_communities(
-    src: np.ndarray,
-    dst: np.ndarray,
-    weight: np.ndarray,
-    degree: np.ndarray,
-    penalty: float,
-    max_levels: int | None = None,
-) -> np.ndarray:
-    """Label nodes with connected communities of high modularity, numbered from 0.
+def bridges(sizes: np.ndarray, src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The links, each listed once, that lie on no cycle, and the product of the summed ``sizes`` on their two sides.
 
-    ``degree`` may include links that leave this graph, and ``penalty`` is the resolution over the summed
-    degree of the whole graph, so a gain found here is a gain there. Each level moves single nodes,
-    cuts what that left disconnected and contracts. At the end no two communities gain by merging.
+    Every link outside a spanning forest marks both its ends with one random number. A link of the forest is a bridge
+    if the marks below it cancel, as then no other link leaves that subtree (Pritchard and Thurimella 2011).
     """
-    labels, level = np.arange(len(degree)), 0
-    while level != max_levels:
-        n_nodes, between = len(degree), src != dst
-        pairs, pair_of = np.unique(src[between] * n_nodes + dst[between], return_inverse=True)
-        src, dst = np.divmod(pairs, n_nodes)
-        weight = np.bincount(pair_of, weight[between])
-        moved = _move_nodes(src, dst, weight, degree, penalty)
-        inside = moved[src] == moved[dst]
-        names, groups = np.unique(component_roots(n_nodes, src[inside], dst[inside]), return_inverse=True)
-        if len(names) == n_nodes:
-            break
-        labels, src, dst = groups[labels], groups[src], groups[dst]
-        degree = np.bincount(groups, degree)
-        level += 1
-    return labels
-
-
-def _move_nodes(src: np.ndarray, dst: np.ndarray, weight: np.ndarray, degree: np.ndarray, penalty: float) -> np.ndarray:
-    """From singletons, move nodes to their best community until none gains. ``src`` is sorted."""
-    n_nodes = len(degree)
-    bounds = np.searchsorted(src, np.arange(n_nodes + 1)).tolist()
-    ends, weights, degrees = dst.tolist(), weight.tolist(), degree.tolist()
-    community, volume = list(range(n_nodes)), list(degrees)
-    # A node is looked at again only after a neighbour of it has moved.
-    queue = deque(np.random.default_rng(0).permutation(n_nodes).tolist())
-    waiting = [True] * n_nodes
-    while queue:
-        node = queue.popleft()
-        waiting[node] = False
-        links = slice(bounds[node], bounds[node + 1])
-        ties = defaultdict(float)
-        for other, tie in zip(ends[links], weights[links]):
-            ties[community[other]] += tie
-        own, cost = community[node], penalty * degrees[node]
-        volume[own] -= degrees[node]
-        best, best_gain = own, ties[own] - cost * volume[own] + MIN_GAIN
-        for candidate, tie in ties.items():
-            if tie - cost * volume[candidate] > best_gain:
-                best, best_gain = candidate, tie - cost * volume[candidate]
-        volume[best] += degrees[node]
-        if best != own:
-            community[node] = best
-            for other in ends[links]:
-                if not waiting[other] and community[other] != best:
-                    waiting[other] = True
-                    queue.append(other)
-    return np.array(community, dtype=np.int64)
+    n_nodes, roots = len(sizes), component_roots(len(sizes), src, dst)
+    heads, tails, links = np.r_[src, dst], np.r_[dst, src], np.tile(np.arange(len(src)), 2)
+    reached, generations = roots == np.arange(n_nodes), []
+    while len(links):
+        crossing = np.flatnonzero(reached[heads] & ~reached[tails])
+        children, firsts = np.unique(tails[crossing], return_index=True)
+        generations.append((children, heads[crossing[firsts]], links[crossing[firsts]]))
+        reached[children] = True
+        heads, links, tails = (values[~reached[tails]] for values in (heads, links, tails))
+
+    numbers = np.random.default_rng(0).integers(1, 1 << 63, len(src))
+    marks, below, products = np.zeros(n_nodes, np.int64), sizes.astype(np.float64), np.full(len(src), -1.0)
+    for _, _, in_forest in generations:
+        numbers[in_forest] = 0
+    np.bitwise_xor.at(marks, np.r_[src, dst], np.tile(numbers, 2))
+    whole = np.bincount(roots, sizes, n_nodes)[roots]
+    for children, parents, in_forest in reversed(generations):
+        products[in_forest] = np.where(marks[children], -1, below[children] * (whole[children] - below[children]))
+        np.bitwise_xor.at(marks, parents, marks[children])
+        np.add.at(below, parents, below[children])
+    return np.flatnonzero(products >= 0), products[products >= 0]
+
+
+def sturdy_parts(degree: np.ndarray, src: np.ndarray, dst: np.ndarray, penalty: float) -> np.ndarray:
+    """The components that are left when bridges are cut, the most rewarding first, while that adds modularity."""
+    while True:
+        roots, (found, products) = component_roots(len(degree), src, dst), bridges(degree, src, dst)
+        rewarding = found[np.argsort(-products, kind="stable")][: np.count_nonzero(penalty * products > 1 + 1e-12)]
+        if not len(rewarding):
+            return roots
+        cut = rewarding[np.unique(roots[src[rewarding]], return_index=True)[1]]
+        src, dst = np.delete(src, cut), np.delete(dst, cut)

@@ -1,20 +1,18 @@
 """Clusters of high modularity in the undirected, unweighted neighbour graph.
 
-The method is multi-level (Blondel et al. 2008), and the same on every level and at every size: the nodes
-are dealt into tiles, every tile groups its own nodes, and the graph is contracted to the groups.
+All stages move nodes by the one rule in ``moves``, at every size:
 
 1. The cells are grouped within their tiles, and the groups merged level by level.
-2. Sweeps over the cell graph correct the cells that a tile border misled, until they settle.
-3. For connected clusters, communities are refined into connected pieces, as in the Leiden method
-   (Traag et al. 2019).
-4. The communities, or their pieces, are merged again, until no two gain by merging.
+2. Steps over the whole cell graph correct the cells that a tile border misled, until they settle.
+3. For the Leiden method, every tile refines its share of each community into well-connected parts.
+4. The communities, or their parts, are merged again, until no two gain by merging.
 
 Link counts are integers and every random choice is a hash, so a rerun gives the same clusters.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,223 +20,98 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import flat_lists, with_columns
-from cellweave.functions.small_graphs import MIN_GAIN, component_roots, greedy_communities
+from cellweave.functions.tile_moves import TileGraph
+from cellweave.operators.moves import Level
 from cellweave.operators.neighbors import NeighborGraph
 from cellweave.operators.ranking import with_position
-from cellweave.operators.skew import Lanes, salted_join
-from cellweave.operators.tiling import CROWDING, apply_by_tile
+from cellweave.operators.tiling import apply_by_tile
 from cellweave.runtime import checkpoint_with, release, stage, stage_with
 
-# This many tiles become one on the next level, as long as that leaves each about TILE_LINKS links or fewer.
-FAN_IN = 16
-TILE_LINKS = 1_000_000
-
-# Sweeps end when all wanted moves together would add no more than this to the modularity.
+# Steps over all cells end when the moves still wanted would together add no more than this to the modularity.
 SETTLED_GAIN = 0.005
 
-# Neither sweeps nor levels come near this. If they did, the job would fail rather than stop short.
-MAX_STEPS = 100
-
-_LABELS_SCHEMA = "node bigint, degree bigint, tile int, community bigint"
+_LABELS_SCHEMA = "node bigint, degree bigint, penalty double, community bigint, part bigint"
 
 
 def find_clusters(graph: NeighborGraph, resolution: float = 1.0, connected: bool = True) -> DataFrame:
-    """Each cell's ``cluster``, numbered from 0 by falling number of links, and the partition's ``modularity``."""
-    links = graph.lists.selectExpr("cell_id", "explode(neighbor_ids) AS neighbor_id")
-    both_ways = links.selectExpr(
-        "inline(array((cell_id AS src, neighbor_id AS dst), (neighbor_id AS src, cell_id AS dst)))"
-    )
-    edges, whole = stage_with(both_ways.distinct().selectExpr("*", "1L AS weight"), volume="count(*)")
-    if whole["volume"] == 0:
-        return graph.lists.selectExpr("cell_id", "0L AS cluster", "0D AS modularity")
+    """Each cell's ``cluster``, numbered from 0 by falling number of links, and the partition's ``modularity``.
 
-    search = _Search(graph, edges, whole["volume"], resolution / whole["volume"])
-    labels, _ = search.merge(search.group_within_tiles())
-    labels = search.sweep_until_settled(labels)
-    labels, clustered = search.merge(_connected_pieces(graph, labels) if connected else labels)
+    ``connected`` chooses the Leiden method over the Louvain method.
+    """
+    cells = CellGraph.of(graph, resolution)
+    level, volume = cells.level, cells.level.n_edges
+    if not volume:
+        return graph.lists.selectExpr("cell_id", "0L AS cluster", "0D AS modularity")
+    labels, between = cells.communities(cells.degrees().withColumn("penalty", F.lit(resolution / volume)), connected)
 
-    per_cluster = clustered.groupBy(F.col("src").alias("community")).agg(
+    per_cluster = between.groupBy(F.col("src").alias("community")).agg(
         F.expr("sum(if(src = dst, weight, 0)) AS inside"), F.sum("weight").alias("volume")
     )
-    per_cluster, score = checkpoint_with(
-        per_cluster, modularity=f"sum(inside - {search.penalty}D * volume * volume) / {whole['volume']}"
-    )
-    release(edges)
+    modularity = f"sum(inside - {resolution / volume}D * volume * volume) / {volume}"
+    per_cluster, score = checkpoint_with(per_cluster, modularity=modularity)
+    release(level.edges)
     numbers = with_position(per_cluster, [], [F.desc("volume"), "community"]).select("community", "position")
-    return search.join(labels, numbers, "community").select(
+    return level.join(labels, numbers, "community").select(
         F.expr("node AS cell_id"), F.expr("position AS cluster"), F.lit(score["modularity"]).alias("modularity")
     )
 
 
 @dataclass(frozen=True)
-class _Search:
-    """Steps over the ``edges`` (src, dst, weight; both directions) and labels (node, degree, tile, community).
-
-    Joining a community gains a node its links into it, less ``penalty`` times its own degree times
-    the community's summed degree, which is called its volume.
-    """
+class CellGraph:
+    """The neighbour lists, tile by tile, and their links as the lowest ``level``."""
 
     graph: NeighborGraph
-    edges: DataFrame
-    n_edges: int
-    penalty: float
-
-    def join(self, rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """Join on a node or a community, either of which may have a large share of all links."""
-        return salted_join(rows, side, key, self.n_edges, how)
-
-    def group_within_tiles(self) -> DataFrame:
-        penalty = self.penalty
-
-        def group(cells: pa.Table, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-            return greedy_communities(src, dst, np.ones(len(src)), cells["degree"].to_numpy(), penalty, max_levels=1)
-
-        degrees = self.edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-        return _relabel_tiles(self.graph, degrees, group)
-
-    def merge(self, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Join whole communities until no two gain by it. Returns the labels and the graph contracted to them."""
-        located = self.join(self.edges, labels.selectExpr("node AS src", "community AS new_src", "tile"), "src")
-        renamed = self.join(located, labels.selectExpr("node AS dst", "community AS new_dst"), "dst")
-        coarse, n_tiles, names = stage(_contract(renamed)), self.graph.n_tiles, None
-        for level in range(MAX_STEPS):
-            willing, size = stage_with(self._willing_to_merge(coarse), n_nodes="count(*)", n_links="sum(n_links)")
-            if not size["n_nodes"]:
-                break
-            n_tiles = math.ceil(max(n_tiles / FAN_IN, size["n_links"] / TILE_LINKS))
-            seated = self._seated(willing, size["n_links"], n_tiles, level)
-            grouped, done = stage_with(self._group_nodes(coarse, seated), n_nodes="count_if(settled)")
-            release(willing)
-            merged = grouped.where("node != merged").drop("settled")
-            names = merged if names is None else stage(self._renamed(names, "merged", merged).union(merged))
-            ends = coarse.selectExpr("src AS new_src", "dst AS new_dst", "weight", "tile")
-            finer, coarse = coarse, _contract(self._renamed(self._renamed(ends, "new_src", merged), "new_dst", merged))
-            if done["n_nodes"] == size["n_nodes"]:
-                break
-            coarse = stage(coarse)
-            release(finer)
-        else:
-            raise RuntimeError(f"clusters were still merging after {MAX_STEPS} levels")
-        return labels if names is None else self._renamed(labels, "community", names), coarse
-
-    def _renamed(self, rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-        """Replace the values of a column that ``names`` (node, merged) lists."""
-        named = self.join(rows, names.toDF(column, "new_name"), column, "left")
-        return named.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
-
-    def _willing_to_merge(self, coarse: DataFrame) -> DataFrame:
-        """The nodes that gain by merging with another. ``place`` is the tile of the larger of the best such pair."""
-        described = F.expr("(sum(weight) AS degree, min(tile) AS tile, count(*) AS links) AS one")
-        nodes = coarse.groupBy("src").agg(described)
-        links = self.join(self.join(coarse.where("src != dst"), nodes, "src"), nodes.toDF("dst", "other"), "dst")
-        gaining = links.withColumn("gain", F.expr(f"weight - {self.penalty}D * one.degree * other.degree"))
-        return gaining.where(f"gain > {2 * MIN_GAIN}").groupBy(F.col("src").alias("node")).agg(
-            F.max("one.degree").alias("degree"),
-            F.max("one.links").alias("n_links"),
-            F.count("*").alias("n_gaining"),
-            F.expr("max((gain, greatest(one, other).tile AS tile)).tile AS place"),
-        )
-
-    def _seated(self, willing: DataFrame, n_links: int, n_tiles: int, level: int) -> DataFrame:
-        """Deal the willing nodes into ``n_tiles`` tiles, and those of a crowded tile into several lanes."""
-        seated = willing.withColumn("tile", F.expr(f"bigint(place) * {n_tiles} DIV {self.graph.n_tiles}"))
-        if n_links <= CROWDING * TILE_LINKS:
-            return seated.withColumn("lane", F.lit(0))
-        load = seated.groupBy("tile").agg(F.sum("n_links").alias("n_rows"))
-        lanes = Lanes.for_counts(load, ["tile"], CROWDING * TILE_LINKS)
-        return lanes.deal(seated.withColumn("level", F.lit(level)), ["node", "level"])
-
-    def _group_nodes(self, coarse: DataFrame, seated: DataFrame) -> DataFrame:
-        """Each ``node`` with the one that it is ``merged`` into, and whether its tile is ``settled`` for good."""
-        heads = seated.selectExpr("node AS src", "degree", "n_gaining", "(tile, lane) AS seat")
-        tails = seated.selectExpr("node AS dst", "(tile, lane) AS dst_seat")
-        links = self.join(self.join(coarse.drop("tile").where("src != dst"), heads, "src"), tails, "dst")
-        penalty = self.penalty
-
-        def group(inside: pa.Table) -> pa.Table:
-            nodes, firsts, src = np.unique(inside["src"].to_numpy(), return_index=True, return_inverse=True)
-            dst, weight = np.searchsorted(nodes, inside["dst"].to_numpy()), inside["weight"].to_numpy()
-            degree, n_gaining = (inside[name].to_numpy()[firsts] for name in ("degree", "n_gaining"))
-            # Going on for more levels would let the tile's border shape the clusters, unless no gain crosses it.
-            settled = np.count_nonzero(weight - penalty * degree[src] * degree[dst] > 2 * MIN_GAIN) >= n_gaining.sum()
-            groups = greedy_communities(src, dst, weight, degree, penalty, None if settled else 1)
-            merged = _first_nodes(nodes, groups)
-            return pa.table({"node": nodes, "merged": merged, "settled": np.full(len(nodes), settled)})
-
-        within = links.where("seat = dst_seat").drop("dst_seat")
-        return within.groupBy("seat").applyInArrow(group, "node bigint, merged bigint, settled boolean")
-
-    def sweep_until_settled(self, labels: DataFrame) -> DataFrame:
-        """Move single nodes to better communities. Only a falling share moves, or neighbours would swap for ever."""
-        labels = stored = stage(labels)
-        for sweep_no in range(MAX_STEPS):
-            offers, wanted = stage_with(self._offers(labels), gain="2 * sum(gain) / sum(degree)")
-            release(stored)
-            moves = f"gain > 0 AND pmod(xxhash64(node, {sweep_no}), 100) < {max(30, 80 - 5 * sweep_no)}"
-            community = f"if({moves}, offer, community) AS community"
-            labels, stored = offers.selectExpr("node", "degree", "tile", community), offers
-            if wanted["gain"] <= SETTLED_GAIN:
-                return labels
-        raise RuntimeError(f"the clusters did not settle in {MAX_STEPS} sweeps")
-
-    def _offers(self, labels: DataFrame) -> DataFrame:
-        """Add ``offer``, the best other community among a node's neighbours, and any ``gain`` from moving there."""
-        placed = self.join(labels, labels.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
-        offering = placed.selectExpr("node AS dst", "community AS offer", "volume AS offer_volume")
-        ties = (
-            self.join(self.edges, offering, "dst")
-            .groupBy(F.col("src").alias("node"), "offer", "offer_volume")
-            .agg(F.sum("weight").alias("tie"))
-        )
-        cost = f"{self.penalty}D * degree"
-        moving = f"if(offer != community, (tie - {cost} * offer_volume AS gain, offer), NULL)"
-        return (
-            placed.join(ties, "node")
-            .groupBy("node", "degree", "tile", "community", "volume")
-            .agg(
-                F.expr(f"sum(if(offer = community, tie, 0)) - {cost} * (volume - degree) AS staying"),
-                F.expr(f"max({moving}) AS best"),
-            )
-            .selectExpr(*labels.columns, "best.offer", "greatest(best.gain - staying, 0) AS gain")
-        )
-
-
-def _connected_pieces(graph: NeighborGraph, labels: DataFrame) -> DataFrame:
-    """Cut every community into the pieces that are connected within one tile."""
-
-    def pieces(cells: pa.Table, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-        communities = cells["community"].to_numpy()
-        inside = communities[src] == communities[dst]
-        return component_roots(cells.num_rows, src[inside], dst[inside])
-
-    return _relabel_tiles(graph, labels.drop("tile"), pieces)
-
-
-def _relabel_tiles(
-    graph: NeighborGraph, nodes: DataFrame, group: Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
-) -> DataFrame:
-    """New labels from ``group``, which gets a tile's rows of ``nodes`` and the edges among them by row number."""
-
-    def relabel(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        ids, n = tile["node"].to_numpy(), tile.num_rows
-        lengths, listed = flat_lists(tile["neighbor_ids"])
-        inside = np.isin(listed, ids)
-        heads, tails = np.repeat(np.arange(n), lengths)[inside], np.searchsorted(ids, listed[inside])
-        groups = group(tile, *np.divmod(np.union1d(heads * n + tails, tails * n + heads), n))
-        return with_columns(tile, community=_first_nodes(ids, groups))
-
-    cells = graph.lists.selectExpr("cell_id AS node", "tile", "neighbor_ids").join(nodes, "node")
-    return stage(apply_by_tile(cells, graph.n_tiles, relabel, _LABELS_SCHEMA))
-
-
-def _contract(edges: DataFrame) -> DataFrame:
-    """The graph between ``new_src`` and ``new_dst``, with a ``tile`` of each source. Inner links become a loop."""
-    between = edges.groupBy(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
-    return between.agg(F.sum("weight").alias("weight"), F.min("tile").alias("tile"))
-
-
-def _first_nodes(nodes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Name each group after its first node, which keeps names unique across tasks."""
-    _, firsts, members = np.unique(groups, return_index=True, return_inverse=True)
-    return nodes[firsts][members]
+    level: Level
+    resolution: float
+
+    @classmethod
+    def of(cls, graph: NeighborGraph, resolution: float) -> Self:
+        if resolution <= 0:
+            raise ValueError("the resolution must be positive")
+        links = graph.lists.selectExpr("cell_id", "explode(neighbor_ids) AS neighbor_id")
+        both_ways = links.selectExpr("stack(2, cell_id, neighbor_id, neighbor_id, cell_id) AS (src, dst)")
+        edges, size = stage_with(both_ways.distinct().selectExpr("*", "1L AS weight"), n_edges="count(*)")
+        return cls(graph, Level(edges, size["n_edges"]), resolution)
+
+    def degrees(self) -> DataFrame:
+        return self.level.edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+
+    def communities(self, nodes: DataFrame, connected: bool) -> tuple[DataFrame, DataFrame]:
+        """The ``community`` of the rows ``node, degree, penalty``, and the edges between the communities."""
+        alone = nodes.withColumn("community", F.col("node"))
+        groups = self.cut_tiles(alone, lambda tile, _: tile.settled(np.arange(len(tile.nodes))))
+        labels, _ = self._merged(groups.withColumn("community", F.col("part")), connected)
+        labels, _ = self.level.settled(labels, lambda _, wanted: wanted["gain"] <= SETTLED_GAIN * self.resolution)
+        release(groups)
+        if not connected:
+            return self._merged(labels.withColumn("part", F.col("community")), False)
+
+        def refine(tile: TileGraph, cells: pa.Table) -> np.ndarray:
+            return tile.refined(*(cells[name].to_numpy() for name in ("community", "room", "inside")))
+
+        # A cell that would still like to move stays a part of its own, and so can do that on the next level.
+        wavering = F.expr("if(gain > 0, -1, inside)")
+        return self._merged(self.cut_tiles(self.level.with_room(labels).withColumn("inside", wavering), refine), True)
+
+    def cut_tiles(self, labels: DataFrame, cut: Callable[[TileGraph, pa.Table], np.ndarray]) -> DataFrame:
+        """Stored labels with a ``part``. ``cut`` gets a tile's graph and labels, and gives each part's first row."""
+
+        def relabel(cells: pa.Table) -> pa.Table:
+            cells = cells.sort_by("node")
+            ids, n = cells["node"].to_numpy(), cells.num_rows
+            lengths, listed = flat_lists(cells["neighbor_ids"])
+            inside = np.isin(listed, ids)
+            heads, tails = np.repeat(np.arange(n), lengths)[inside], np.searchsorted(ids, listed[inside])
+            src, dst = np.divmod(np.union1d(heads * n + tails, tails * n + heads), n)
+            tile = TileGraph(ids, cells["degree"].to_numpy(), cells["penalty"].to_numpy(), src, dst, np.ones(len(src)))
+            return with_columns(cells, part=ids[cut(tile, cells)])
+
+        cells = self.graph.lists.selectExpr("cell_id AS node", "tile", "neighbor_ids").join(labels, "node")
+        return stage(apply_by_tile(cells, self.graph.n_tiles, relabel, _LABELS_SCHEMA))
+
+    def _merged(self, labels: DataFrame, refine: bool) -> tuple[DataFrame, DataFrame]:
+        above = self.level.contracted(labels)
+        names = above.merged(refine)
+        parts = labels.selectExpr("node", "degree", "penalty", "part AS community")
+        between = above.renamed(above.renamed(above.edges, "src", names), "dst", names)
+        return self.level.renamed(parts, "community", names), between.select("src", "dst", "weight")

@@ -1,7 +1,8 @@
 """Salting the hot keys of a shuffled join."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -58,7 +59,12 @@ def salted_join(rows: DataFrame, side: DataFrame, key: str, max_rows: int, how:
 
     If they can't fit one lane, ``rows`` are read a second time to find their hot keys.
     """
+    return repeated_join(rows, key, max_rows, how)(side)
+
+
+def repeated_join(rows: DataFrame, key: str, max_rows: int, how: str = "inner") -> Callable[[DataFrame], DataFrame]:
+    """:func:`salted_join` for any number of sides, with the hot keys found only once."""
     lane_rows = int(rows.sparkSession.conf.get(LANE_SETTING, str(DEFAULT_LANE_ROWS)))
     if max_rows <= lane_rows:
-        return rows.join(side, key, how)
-    return Lanes.for_rows(rows, [key], lane_rows).join(rows, side, how)
+        return partial(rows.join, on=key, how=how)
+    return partial(Lanes.for_rows(rows, [key], lane_rows).join, rows, how=how)

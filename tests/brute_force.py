@@ -158,6 +158,38 @@ def best_merge_gain(pairs, labels):
     return gains[~np.eye(len(names), dtype=bool)].max(initial=0.0)
 
 
+def best_split_gain(pairs, labels):
+    """The most modularity that splitting off one cell, or one side of an inner link that is a bridge, would add."""
+    inner, sides = [(a, b) for a, b in pairs if labels[a] == labels[b]], list(np.eye(len(labels), dtype=bool))
+    for a, b in inner:
+        if not {x + y - a for x, y in inner if a in (x, y)} & {x + y - b for x, y in inner if b in (x, y)}:
+            parts = component_labels([link for link in inner if link != (a, b)], len(labels))
+            sides.append(parts == parts[a])
+    return max(modularity(pairs, np.where(side, -1, labels)) for side in sides) - modularity(pairs, labels)
+
+
+def assert_spectral(found, weights, tolerance=1e-5):
+    """Each part has the two slowest non-trivial eigenvectors of its normalised Laplacian."""
+    found = found.sort_values("cell_id")
+    ids = found.cell_id.to_numpy()
+    a, b = np.searchsorted(ids, weights.cell_a), np.searchsorted(ids, weights.cell_b)
+    matrix, parts = np.zeros((len(ids), len(ids))), component_labels(zip(a, b), len(ids))
+    matrix[a, b] = matrix[b, a] = weights.weight
+    for members in (parts == part for part in set(parts)):
+        own, scales = found[members], np.sqrt(matrix[members].sum(axis=1))
+        n_axes = min(2, len(own) - 1)
+        vectors, values = own[["map_x", "map_y"]].to_numpy(), own[["eigen_x", "eigen_y"]].to_numpy()
+        assert set(own.part_id) == {own.cell_id.min()}
+        assert not vectors[:, n_axes:].any() and np.isnan(values[:, n_axes:]).all()
+        if n_axes:
+            vectors, values = vectors[:, :n_axes], values[:, :n_axes]
+            laplacian = np.eye(len(own)) - matrix[members][:, members] / np.outer(scales, scales)
+            basis = np.column_stack([scales / np.linalg.norm(scales), vectors])
+            assert np.abs(values - np.linalg.eigvalsh(laplacian)[1 : 1 + n_axes]).max() <= tolerance
+            assert np.abs(basis.T @ basis - np.eye(n_axes + 1)).max() <= tolerance
+            assert np.linalg.norm(laplacian @ vectors - values * vectors, axis=0).max() <= tolerance
+
+
 def kept_on_map(neighbor_rows, positions):
     """The share of neighbours that are among a cell's 30 nearest on a map."""
     on_map = neighbors(positions, 30)[0]

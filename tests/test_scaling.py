@@ -39,8 +39,7 @@ def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(static_spark):
     assert len(joined) == 20_000 and joined.value.count() == 17_500 and joined.task.value_counts().max() < 4000
 
 
-def test_cutting_hot_keys_changes_no_cluster_when_a_third_of_the_cells_are_one(spark, pool, monkeypatch):
-    monkeypatch.setattr(communities, "FAN_IN", 3)
+def test_cutting_hot_keys_changes_no_cluster_when_a_third_of_the_cells_are_one(spark, pool):
     session = spark.newSession()
     session.conf.set(LANE_SETTING, "100")
     points = np.random.default_rng(0).normal(size=(900, 3))
