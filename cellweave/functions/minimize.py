@@ -1,4 +1,4 @@
-"""Choosing the next weights of a model from losses and gradients that Spark computes."""
+"""Choosing the next weights of a small model from its losses and gradients."""
 
 import math
 from collections import deque
@@ -7,7 +7,6 @@ from collections.abc import Callable
 import numpy as np
 
 MEMORY = 30
-FIRST_REFRESH = 16
 
 
 def inner(left: np.ndarray, right: np.ndarray) -> float:
@@ -19,25 +18,18 @@ def minimize(
     evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]],
     start: np.ndarray,
     close_enough: Callable[[np.ndarray, float], bool],
-    curvature_at: Callable[[np.ndarray], np.ndarray] | None = None,
     max_evaluations: int = 2000,
 ) -> np.ndarray:
     """Minimise a convex function by L-BFGS, until ``close_enough(point, length of gradient)`` holds.
 
     An evaluation is a pass over the data, so the full step is tried first and nearly always kept.
-    ``curvature_at`` gives a costlier, rough curvature matrix for the rows of a point. A fit that drags
-    on starts afresh from it each time its number of passes has doubled.
     """
     point, (loss, gradient) = start, evaluate(start)
-    history, rough_inverse, shrink = deque(maxlen=MEMORY), None, 1.0
-    next_refresh = FIRST_REFRESH
-    for evaluation in range(max_evaluations):
+    history, shrink = deque(maxlen=MEMORY), 1.0
+    for _ in range(max_evaluations):
         if close_enough(point, math.sqrt(inner(gradient, gradient))):
             return point
-        if curvature_at and evaluation == next_refresh:
-            rough_inverse, next_refresh = np.linalg.inv(curvature_at(point)), 2 * next_refresh
-            history.clear()
-        step = -shrink * _times_inverse_curvature(gradient, history, rough_inverse)
+        step = -shrink * _times_inverse_curvature(gradient, history)
         new_loss, new_gradient = evaluate(point + step)
         if new_loss > loss + 1e-4 * inner(gradient, step) + 1e-13 * abs(loss):
             shrink /= 3
@@ -49,22 +41,17 @@ def minimize(
     raise RuntimeError(f"the fit did not converge in {max_evaluations} passes")
 
 
-def _times_inverse_curvature(gradient: np.ndarray, history: deque, rough_inverse: np.ndarray | None) -> np.ndarray:
+def _times_inverse_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:
     """The two-loop recursion over earlier steps and the changes of gradient that they caused."""
-
-    def roughly(direction: np.ndarray) -> np.ndarray:
-        if rough_inverse is None:
-            return direction / math.sqrt(inner(gradient, gradient))
-        return rough_inverse @ direction
-
     result, shares = gradient.copy(), []
     for step, change, curvature in reversed(history):
         shares.append(inner(step, result) / curvature)
         result -= shares[-1] * change
-    result = roughly(result)
     if history:
         _, change, curvature = history[-1]
-        result *= curvature / inner(change, roughly(change))
+        result *= curvature / inner(change, change)
+    else:
+        result /= math.sqrt(inner(gradient, gradient))
     for (step, change, curvature), share in zip(history, reversed(shares)):
         result += (share - inner(change, result) / curvature) * step
     return result

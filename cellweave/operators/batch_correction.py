@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from cellweave.functions.arrays import from_matrix, to_matrix, with_columns
 from cellweave.functions.geometry import kmeans
 from cellweave.operators.dense import FEWEST_CELLS_PER_TASK, DenseMatrix, squares
-from cellweave.operators.labels import attach_label, number_labels
+from cellweave.operators.labels import attach_label, number_batches
 from cellweave.operators.reduction import Summary, add, tree_reduce
 from cellweave.operators.tiling import sample_vectors
 from cellweave.runtime import checkpoint, task_count
@@ -48,7 +48,7 @@ def correct_batches(
     stops when the mean squared move falls under ``tolerance`` times the total variance.
     """
     as_given = vectors.selectExpr("cell_id", "CAST(vec AS ARRAY<DOUBLE>) AS vec")
-    batched, batches = number_labels(attach_label(as_given, cells, batch_column))
+    batched, batches = number_batches(attach_label(as_given, cells, batch_column))
     if len(batches) < 2:
         return as_given.withColumnRenamed("vec", "corrected")
     tasks = task_count(vectors.sparkSession, vectors.count(), FEWEST_CELLS_PER_TASK, MOST_CELLS_PER_TASK)

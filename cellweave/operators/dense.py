@@ -65,18 +65,8 @@ class DenseMatrix:
     @classmethod
     def from_expression(cls, expression: Expression, value: str = "x", per_cell: DataFrame | None = None) -> Self:
         """View a layer with its genes in ascending order. ``per_cell`` adds columns for later steps to use."""
-        genes = expression.entries.select("gene_id").distinct() if expression.genes is None else expression.genes.frame
-        gene_ids = np.sort(collect_bounded(genes, MAX_GENES, "genes")["gene_id"].to_numpy())
+        rows, gene_ids = cell_rows(expression, value)
         width = len(gene_ids)
-        numbered = pa.table({"gene_id": gene_ids, "column_no": np.arange(width, dtype=np.int32)})
-        # MAX_GENES bounds both the broadcast and a cell's lists. The rows of nulls keep cells without entries.
-        rows = (
-            expression.entries.join(F.broadcast(genes.sparkSession.createDataFrame(numbered)), "gene_id")
-            .selectExpr("cell_id", "column_no", f"double({value}) AS value")
-            .unionByName(expression.cells.frame.select("cell_id"), allowMissingColumns=True)
-            .groupBy("cell_id")
-            .agg(F.collect_list("column_no").alias("columns"), F.collect_list("value").alias("values"))
-        )
 
         def expand(batch: pa.RecordBatch) -> np.ndarray:
             lengths, places = flat_lists(batch["columns"])
@@ -84,7 +74,7 @@ class DenseMatrix:
             block[np.repeat(np.arange(batch.num_rows) * width, lengths) + places] = flat_lists(batch["values"])[1]
             return block.reshape(batch.num_rows, width)
 
-        return cls(_stored(rows, expression.n_cells, per_cell), expression.n_cells, width, expand, gene_ids)
+        return cls(checkpoint(evenly(rows, expression.n_cells, per_cell)), expression.n_cells, width, expand, gene_ids)
 
     @property
     def n_tasks(self) -> int:
@@ -98,7 +88,7 @@ class DenseMatrix:
     def with_cell_columns(self, per_cell: DataFrame) -> Self:
         """The same matrix, with further columns for later steps to use."""
         replaced = [name for name in per_cell.columns if name != "cell_id"]
-        return replace(self, rows=_stored(self.rows.drop(*replaced), self.n_cells, per_cell))
+        return replace(self, rows=checkpoint(evenly(self.rows.drop(*replaced), self.n_cells, per_cell)))
 
     def then(self, step: Step, width: int | None = None) -> Self:
         """The matrix after one more step. A step that changes the columns gives the new ``width``."""
@@ -158,10 +148,26 @@ class DenseMatrix:
         return self.rows.sparkSession.createDataFrame(pa.table({**order, **per_gene})).coalesce(1)
 
 
-def _stored(rows: DataFrame, n_cells: int, per_cell: DataFrame | None) -> DataFrame:
-    """Checkpoint one row per cell in even partitions."""
+def cell_rows(expression: Expression, value: str = "x") -> tuple[DataFrame, np.ndarray]:
+    """A row per cell with the ``columns`` and ``values`` of its entries, and the ascending gene of each column."""
+    genes = expression.entries.select("gene_id").distinct() if expression.genes is None else expression.genes.frame
+    gene_ids = np.sort(collect_bounded(genes, MAX_GENES, "genes")["gene_id"].to_numpy())
+    numbered = pa.table({"gene_id": gene_ids, "column_no": np.arange(len(gene_ids), dtype=np.int32)})
+    # MAX_GENES bounds both the broadcast and a cell's lists. The rows of nulls keep cells without entries.
+    rows = (
+        expression.entries.join(F.broadcast(genes.sparkSession.createDataFrame(numbered)), "gene_id")
+        .selectExpr("cell_id", "column_no", f"double({value}) AS value")
+        .unionByName(expression.cells.frame.select("cell_id"), allowMissingColumns=True)
+        .groupBy("cell_id")
+        .agg(F.collect_list("column_no").alias("columns"), F.collect_list("value").alias("values"))
+    )
+    return rows, gene_ids
+
+
+def evenly(rows: DataFrame, n_cells: int, per_cell: DataFrame | None) -> DataFrame:
+    """One row per cell in even partitions, with any columns of ``per_cell``."""
     if per_cell is not None:
         rows = rows.join(per_cell, "cell_id", "left")
     tasks = task_count(rows.sparkSession, n_cells, FEWEST_CELLS_PER_TASK, MOST_CELLS_PER_TASK)
     # Hash order is the same in every run, and mixes the samples for training on minibatches.
-    return checkpoint(rows.repartition(tasks, "cell_id").sortWithinPartitions(F.xxhash64("cell_id")))
+    return rows.repartition(tasks, "cell_id").sortWithinPartitions(F.xxhash64("cell_id"))

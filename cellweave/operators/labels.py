@@ -2,12 +2,14 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cellweave.runtime import collect_bounded
+from cellweave.operators.ranking import with_position
+from cellweave.runtime import Measured, collect_bounded, measure
 from cellweave.sources.tables import require_columns
 
-# Models keep parameters per label, so their number must stay model-sized.
-MAX_LABELS = 4096
+# The batch-aware models send parameters per batch to every task, so batches must stay model-sized.
+MAX_BATCHES = 4096
 
 
 def attach_label(members: DataFrame, cells: DataFrame, column: str) -> DataFrame:
@@ -16,9 +18,20 @@ def attach_label(members: DataFrame, cells: DataFrame, column: str) -> DataFrame
     return members.join(cells.select("cell_id", cells[column].alias("label")), "cell_id", "left")
 
 
-def number_labels(labelled: DataFrame) -> tuple[DataFrame, list]:
+def label_table(labelled: DataFrame) -> Measured:
+    """Each ``label`` with its ``n_cells`` and ``label_no``, its place in ascending order. There may be any number."""
+    sizes = labelled.groupBy("label").agg(F.count("*").alias("n_cells"))
+    return measure(with_position(sizes, [], ["label"]).selectExpr("label", "position AS label_no", "n_cells"))
+
+
+def with_label_numbers(labelled: DataFrame, labels: Measured) -> DataFrame:
+    """Add the ``label_no`` from a :func:`label_table`. Null is a label too."""
+    return labelled.join(labels.for_join("label AS name", "label_no"), F.expr("label <=> name")).drop("name")
+
+
+def number_batches(labelled: DataFrame) -> tuple[DataFrame, list]:
     """Replace ``label`` by ``label_no``, its place among the returned, ascending labels. Null is a label too."""
-    names = collect_bounded(labelled.select("label").distinct(), MAX_LABELS, "distinct labels")["label"].sort()
+    names = collect_bounded(labelled.select("label").distinct(), MAX_BATCHES, "batches")["label"].sort()
     places = pa.table({"name": names, "label_no": pa.array(range(len(names)), pa.int32())})
     codes = labelled.sparkSession.createDataFrame(places)
     return labelled.join(codes, labelled["label"].eqNullSafe(codes["name"])).drop("label", "name"), names.to_pylist()

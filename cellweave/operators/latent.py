@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cellweave.functions.batches import each_group
 from cellweave.functions.count_autoencoder import Weights, encode, gradients, initial_weights
 from cellweave.operators.dense import DenseMatrix, squares
-from cellweave.operators.labels import attach_label, number_labels
+from cellweave.operators.labels import attach_label, number_batches
 from cellweave.operators.normalization import Expression
 from cellweave.operators.reduction import Summary, add, tree_reduce
 from cellweave.runtime import checkpoint
@@ -40,7 +40,7 @@ def latent_vectors(
     seed: int = 0,
 ) -> DataFrame:
     """Train on the raw counts of the layer's cells and genes, and give each cell its posterior mean as ``vec``."""
-    batched, batches = number_labels(attach_label(expression.cells.frame.select("cell_id"), cells, batch_column))
+    batched, batches = number_batches(attach_label(expression.cells.frame.select("cell_id"), cells, batch_column))
     counts = DenseMatrix.from_expression(expression, "umis", batched)
     if counts.n_cells == 0 or counts.width == 0:
         return counts.then(lambda block, _: np.zeros((len(block), n_latent)), n_latent).to_vectors()

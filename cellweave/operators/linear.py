@@ -1,10 +1,9 @@
-"""Linear steps on a dense matrix: scaling, regressing out covariates, and principal components.
+"""Linear steps on a matrix: scaling, regressing out covariates, and principal components.
 
-Each is fitted from moments that one distributed pass collects. Their size depends on the number of
-columns only.
+Each is fitted from sums that distributed passes collect. Their size depends on the number of columns only.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,13 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import from_matrix
+from cellweave.functions.subspace import leading_eigenpairs
 from cellweave.operators.dense import DenseMatrix, squares
+from cellweave.operators.reduction import Summary, add, tree_reduce
+from cellweave.operators.sparse import CellBlock, SparseMatrix
 
 CLIP = 10.0
 N_COMPONENTS = 50
 
-# The covariance of this many columns takes 288 MB.
-MAX_PCA_COLUMNS = 6000
+# Up to this many columns one pass collects the covariance (288 MB). Beyond, passes iterate to the same axes.
+COVARIANCE_COLUMNS = 6000
+
+# Residuals as shares of their eigenvalues. A variance is off by about the square of that.
+EXACT_TOLERANCE, GOOD_TOLERANCE = 1e-8, 0.02
+
+# A component of log expression with less variance than this is none.
+LEAST_VARIANCE = 1e-9
 
 # Variation below this share of a quantity's size is rounding noise.
 NOISE = 1e-11
@@ -100,14 +108,51 @@ class PrincipalAxes:
 
 def fit_pca(matrix: DenseMatrix, n_components: int = N_COMPONENTS) -> PrincipalAxes:
     """Exact principal axes: as many as asked for, but at most ``cells - 1`` and at most one per column."""
-    if matrix.width > MAX_PCA_COLUMNS:
-        raise ValueError(f"select at most {MAX_PCA_COLUMNS} genes before PCA; there are {matrix.width}")
+    if matrix.width > COVARIANCE_COLUMNS:
+        (count, mean, scatter), walk = matrix.moments(squares), matrix.blocks()
+
+        def scatter_times(block: np.ndarray) -> np.ndarray:
+            def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
+                return (((rows - mean).T @ ((rows - mean) @ block),) for rows, _ in walk(batches))
+
+            return tree_reduce(matrix.rows, summarize, add, block.nbytes)[0]
+
+        return _iterated_axes(scatter_times, count, mean, scatter, n_components, EXACT_TOLERANCE)
     count, mean, scatter = matrix.moments()
     covariance = scatter / max(count - 1, 1)
     kept = max(0, min(n_components, count - 1, matrix.width))
     eigenvalues, vectors = np.linalg.eigh(covariance)
-    eigenvalues, axes = eigenvalues[::-1][:kept], vectors[:, ::-1][:, :kept]
+    return _signed_axes(mean, eigenvalues[::-1][:kept], vectors[:, ::-1][:, :kept], np.trace(covariance))
+
+
+def fit_sparse_pca(
+    matrix: SparseMatrix, n_components: int = N_COMPONENTS, tolerance: float = GOOD_TOLERANCE
+) -> PrincipalAxes:
+    """Principal axes of any number of unscaled genes. A pass costs what the entries do, and forms no covariance."""
+    mean, scatter = matrix.moments()
+
+    def scatter_times(block: np.ndarray) -> np.ndarray:
+        def summarize(cells: CellBlock) -> Summary:
+            return (cells.values.transposed_times(cells.values.times(block, mean), mean),)
+
+        return matrix.summed(summarize, block.size)[0]
+
+    return _iterated_axes(scatter_times, matrix.n_cells, mean, scatter, n_components, tolerance)
+
+
+def _iterated_axes(
+    scatter_times: Callable, count: int, mean: np.ndarray, scatter: np.ndarray, n_components: int, tolerance: float
+) -> PrincipalAxes:
+    kept, freedom = max(0, min(n_components, count - 1, len(mean))), max(count - 1, 1)
+    values, axes = np.zeros(0), np.zeros((len(mean), 0))
     if kept:
-        axes = axes * np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(kept)])
+        noise = NOISE / 100 * (scatter.sum() + count * mean @ mean)
+        values, axes = leading_eigenpairs(scatter_times, len(mean), kept, tolerance, noise)
+    return _signed_axes(mean, values / freedom, axes, scatter.sum() / freedom)
+
+
+def _signed_axes(mean: np.ndarray, eigenvalues: np.ndarray, axes: np.ndarray, total_variance: float) -> PrincipalAxes:
+    if len(eigenvalues):
+        axes = axes * np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(eigenvalues))])
         eigenvalues = np.where(eigenvalues > NOISE * max(eigenvalues[0], NOISE), eigenvalues, 0.0)
-    return PrincipalAxes(mean, np.ascontiguousarray(axes), eigenvalues, float(np.trace(covariance)))
+    return PrincipalAxes(mean, np.ascontiguousarray(axes), eigenvalues, float(total_variance))

@@ -1,34 +1,19 @@
-"""Marker genes: the weights of a ridge-penalised logistic regression of group on expression (Ntranos et al. 2019).
-
-The model minimises ``c`` times the summed log loss plus half the summed squared weights; intercepts
-are free. Spark ML fits the same model, but rescales the genes internally, which makes this penalty
-converge more slowly, and it stops by the loss, which says little about the weights.
-"""
+"""Marker genes: the weights of a ridge-penalised logistic regression of group on expression (Ntranos et al. 2019)."""
 
+import pickle
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.arrays import from_matrix
-from cellweave.functions.minimize import inner, minimize
-from cellweave.operators.dense import DenseMatrix, squares
-from cellweave.operators.labels import attach_label, number_labels
+from cellweave.functions.batches import each_row
+from cellweave.operators.labels import attach_label, label_table, with_label_numbers
+from cellweave.operators.logistic import fit_logistic
 from cellweave.operators.normalization import Expression
-from cellweave.operators.reduction import Summary, add, tree_reduce
-
-# The penalty makes the gradient's length a bound on the error of all weights together. The fit stops
-# when that bound is this share of each group's largest weight; single weights are then far closer.
-ERROR_BOUND = 0.05
-
-# Blocks that stay in the processor's cache between the two products of a pass.
-BLOCK_VALUES = 1 << 18
-
-# Up to this many genes, a gene-by-gene curvature matrix (128 MB) cuts the number of passes.
-MAX_CURVATURE_GENES = 4000
+from cellweave.operators.sparse import SparseMatrix
 
 
 def rank_markers(
@@ -39,97 +24,40 @@ def rank_markers(
     n_genes: int | None = None,
     c: float = 1.0,
 ) -> DataFrame:
-    """Per group, the ``n_genes`` genes with the largest weight in a multi-class model of ``groups`` (default: all)."""
-    matrix, names = _training_matrix(expression, cells, label, groups)
-    name = F.get(F.lit(names), F.col("label_no")).cast(cells.schema[label].dataType)
-    ranked = _ranked(matrix, _fit(matrix, len(names), c)).select(name.alias(label), "rank_no", "gene_id", "score")
-    return ranked if n_genes is None else ranked.where(F.col("rank_no") <= n_genes)
+    """Per group, the ``n_genes`` genes with the largest weight in a multi-class model of ``groups`` (default: all).
+
+    There may be any number of groups. A smaller ``c`` penalises the weights more.
+    """
+    labelled = attach_label(expression.cells.frame.select("cell_id"), cells, label)
+    labelled = labelled.where(F.col("label").isNotNull() if groups is None else F.col("label").isin(*groups))
+    classes = label_table(labelled)
+    if groups and (missing := set(groups) - {row["label"] for row in classes.frame.collect()}):
+        raise ValueError(f"no cells have {label} {sorted(missing)}")
+    if classes.n_rows < 2:
+        raise ValueError(f"ranking markers takes at least two groups in {label}, not {classes.n_rows}")
+
+    numbered = with_label_numbers(labelled, classes)
+    matrix = SparseMatrix.from_expression(expression.with_cells(labelled), numbered.select("cell_id", "label_no"))
+    model, rank = fit_logistic(matrix, classes.frame, classes.n_rows, c), partial(_rank, matrix.gene_ids, n_genes)
+    ranked = model.mapInArrow(rank, "label_no bigint, rank_no int, gene_id bigint, score double")
+    named = ranked.join(classes.for_join(), "label_no")
+    return named.select(F.col("label").alias(label), "rank_no", "gene_id", "score")
 
 
 def rank_contrast(
     expression: Expression, cells: DataFrame, label: str, group: object, baseline: object, c: float = 1.0
 ) -> DataFrame:
     """All genes ranked by their weight in a two-class model; a positive score speaks for ``group``."""
-    matrix, names = _training_matrix(expression, cells, label, [group, baseline])
     # A multi-class model splits the two-class weight w into w/2 and -w/2, which halves the penalty.
-    ranked = _ranked(matrix, 2 * _fit(matrix, 2, c / 2))
-    return ranked.where(F.col("label_no") == names.index(group)).select("gene_id", "score", "rank_no")
-
-
-def _training_matrix(
-    expression: Expression, cells: DataFrame, label: str, groups: Sequence | None
-) -> tuple[DenseMatrix, list]:
-    labelled = attach_label(expression.cells.frame.select("cell_id"), cells, label)
-    chosen = F.col("label").isNotNull() if groups is None else F.col("label").isin(*groups)
-    numbered, names = number_labels(labelled.where(chosen))
-    missing = [group for group in groups or [] if group not in names]
-    if missing:
-        raise ValueError(f"no cells have {label} {missing}")
-    if len(names) < 2:
-        raise ValueError(f"ranking markers takes at least two groups in {label}, not {names}")
-    return DenseMatrix.from_expression(expression.with_cells(numbered), per_cell=numbered), names
-
-
-def _ranked(matrix: DenseMatrix, weights: np.ndarray) -> DataFrame:
-    strongest_first = Window.partitionBy("label_no").orderBy(F.desc("score"), "gene_id")
-    return (
-        matrix.gene_table(scores=from_matrix(weights))
-        .selectExpr("gene_id", "posexplode(scores) AS (label_no, score)")
-        .withColumn("rank_no", F.row_number().over(strongest_first))
-    )
-
-
-def _fit(matrix: DenseMatrix, n_classes: int, c: float) -> np.ndarray:
-    """The weights by gene and class."""
-
-    def close_enough(model: np.ndarray, gradient_length: float) -> bool:
-        return gradient_length <= max(ERROR_BOUND * np.abs(model[:-1]).max(axis=0, initial=0.0).min(), 1e-6)
-
-    objective = _Objective(matrix, matrix.moments(squares).mean, c)
-    curvature_at = objective.curvature_at if matrix.width <= MAX_CURVATURE_GENES else None
-    return minimize(objective.evaluate, np.zeros((matrix.width + 1, n_classes)), close_enough, curvature_at)[:-1]
-
-
-@dataclass(frozen=True)
-class _Objective:
-    """Passes over the cells for a model with a row per gene, and a last row of intercepts at the ``mean`` cell."""
-
-    matrix: DenseMatrix
-    mean: np.ndarray
-    c: float
-
-    def evaluate(self, model: np.ndarray) -> tuple[float, np.ndarray]:
-        """The penalised loss and its gradient."""
-        walk, mean, weights = self.matrix.blocks(BLOCK_VALUES), self.mean, model[:-1]
-
-        def summarize(partition: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
-            for block, rows in walk(partition):
-                truth = rows["label_no"].to_numpy()[:, None] == np.arange(model.shape[1])
-                log_chances = _log_chances(block, model, mean)
-                errors = np.exp(log_chances) - truth
-                yield -log_chances[truth].sum(), errors.T @ block, errors.sum(axis=0)
-
-        sums = tree_reduce(self.matrix.rows, summarize, add, model.nbytes)
-        loss, by_gene, by_intercept = (self.c * part for part in sums)
-        gradient = np.vstack([by_gene.T - np.outer(mean, by_intercept) + weights, by_intercept])
-        return loss + inner(weights, weights) / 2, gradient
-
-    def curvature_at(self, model: np.ndarray) -> np.ndarray:
-        """The second derivatives averaged over the classes. Cells count by how undecided the model is about them."""
-        walk, mean = self.matrix.blocks(), self.mean
-
-        def summarize(partition: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
-            for block, _ in walk(partition):
-                chances = np.exp(_log_chances(block, model, mean))
-                doubt = (chances * (1 - chances)).sum(axis=1, keepdims=True) / (model.shape[1] - 1)
-                weighted = np.column_stack([block - mean, np.ones(len(block))]) * np.sqrt(doubt + 1e-9)
-                yield (weighted.T @ weighted,)
-
-        size = len(model) ** 2
-        (products,) = tree_reduce(self.matrix.rows_for_summary(size), summarize, add, 8 * size)
-        return self.c * products + np.diag(np.r_[np.ones(len(mean)), 1e-6])
-
-
-def _log_chances(block: np.ndarray, model: np.ndarray, mean: np.ndarray) -> np.ndarray:
-    scores = block @ model[:-1] + (model[-1] - mean @ model[:-1])
-    return scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+    ranked = rank_markers(expression, cells, label, [group, baseline], c=c / 2)
+    return ranked.where(ranked[label] == group).selectExpr("gene_id", "2 * score AS score", "rank_no")
+
+
+def _rank(gene_ids: np.ndarray, n_genes: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in each_row(batches):
+        shard = pickle.loads(row["payload"])
+        weights = shard.point[:-1].T
+        strongest = np.argsort(-weights, axis=1, kind="stable")[:, :n_genes]
+        (classes, places), columns = np.indices(strongest.shape).reshape(2, strongest.size), strongest.ravel()
+        ranks = {"label_no": shard.first_class + classes, "rank_no": places.astype(np.int32) + 1}
+        yield pa.record_batch(ranks | {"gene_id": gene_ids[columns], "score": weights[classes, columns]})

@@ -2,7 +2,6 @@
 
 import math
 import threading
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,7 +10,6 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from cellweave.analysis import Analysis, MissingStageError
 from cellweave.functions import count_autoencoder
-from cellweave.functions.minimize import minimize
 from cellweave.operators.markers import rank_contrast
 from cellweave.plans import graphs, screens, workflows
 from cellweave.plans.quality_sql import QC_FILTER_CELLS_FIRST_SQL
@@ -265,7 +263,7 @@ def test_markers_converge_quickly_when_a_third_of_the_cells_are_copies(spark, mo
     x[::3] = x[0]
     counts = [(int(cell), int(gene), int(umis)) for (cell, gene), umis in np.ndenumerate(x) if umis]
     labels = spark.createDataFrame(list(enumerate(classes.tolist())), "cell_id bigint, kind int")
-    monkeypatch.setattr("cellweave.operators.markers.minimize", partial(minimize, max_evaluations=100))
+    monkeypatch.setattr("cellweave.operators.logistic.MAX_STEPS", 40)
     found = (
         Analysis(spark.createDataFrame(made_up.table("gene_counts", counts)), labels).normalize(None).markers("kind")
     )
