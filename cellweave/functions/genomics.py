@@ -15,6 +15,8 @@ GENE_CLASS_PREFIXES = {
     "mouse": {"mt": ("mt-",), "ribo": ("Rps", "Rpl")},
 }
 
+_WELL_FORMED = r"^(?:0*[0-9]{1,9}[MIDNSHP=X])++\z"
+
 
 def strip_contig_prefix(column: str, prefix: str = CONTIG_PREFIX) -> Column:
     """Turn every ``<prefix>chr`` in the text into ``chr``."""
@@ -60,6 +62,13 @@ def plain_match_length(cigar: str) -> Column:
     )
 
 
+def span_length(cigar: str) -> Column:
+    """The bases from an alignment's first to its last, skipped ones included. A malformed cigar gives null."""
+    plain, runs = plain_match_length(cigar), f"regexp_extract_all({cigar}, '([0-9]+)[MDN=X]')"
+    summed = F.expr(f"aggregate({runs}, 0L, (length, run) -> length + bigint(run))")
+    return F.when(plain > 0, plain).when(F.col(cigar).rlike(_WELL_FORMED), summed)
+
+
 def covered_blocks(pos: str, cigar: str) -> Column:
     """The 0-based, half-open stretches of genome that an alignment from 1-based ``pos`` covers.
 
@@ -69,7 +78,7 @@ def covered_blocks(pos: str, cigar: str) -> Column:
     run_end = "walk.reached + CAST(left(run, length(run) - 1) AS BIGINT)"
     return F.expr(
         rf"""
-        CASE WHEN {cigar} RLIKE r'^(?:0*[0-9]{{1,9}}[MIDNSHP=X])++\z' THEN aggregate(
+        CASE WHEN {cigar} RLIKE r'{_WELL_FORMED}' THEN aggregate(
             regexp_extract_all({cigar}, '[0-9]+[MDN=X]', 0),
             named_struct(
                 'reached', CAST({pos} - 1 AS BIGINT),

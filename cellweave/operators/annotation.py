@@ -76,9 +76,15 @@ def feature_index(intervals: DataFrame) -> DataFrame:
     )
 
 
+def binned_intervals(intervals: DataFrame) -> DataFrame:
+    """The distinct intervals, each under every ``bin`` in which a short read that meets it can start."""
+    distinct = intervals.select("contig", "kind", "feature", "start_pos", "end_pos").distinct()
+    return distinct.withColumn("bin", genome_bins(f"start_pos - {SHORT_READ}", "end_pos"))
+
+
 @dataclass(frozen=True)
 class FeatureBins:
-    """Exons and element copies, listed under every bin in which a read that meets them can start."""
+    """The binned exons and element copies, measured for joining reads to them."""
 
     exons: Measured
     elements: Measured
@@ -86,6 +92,5 @@ class FeatureBins:
     @classmethod
     def of(cls, intervals: DataFrame) -> Self:
         """Bin feature intervals, merged or not."""
-        distinct = intervals.select("contig", "kind", "feature", "start_pos", "end_pos").distinct()
-        binned = measure(distinct.withColumn("bin", genome_bins(f"start_pos - {SHORT_READ}", "end_pos")))
+        binned = measure(binned_intervals(intervals))
         return cls(*(binned.narrowed(binned.frame.where(f"kind = '{kind}'")) for kind in ("gene", "te")))

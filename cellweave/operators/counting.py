@@ -5,7 +5,7 @@ base with it, and only failing that to the transposable elements that do. Strand
 quality play no part.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,6 +67,12 @@ def _assign_by_shape(records: DataFrame, bins: FeatureBins, keep: Sequence[str])
     intervals of one read.
     """
     record = [*PLACEMENT, *keep]
+    short, others = (_block_hits(blocks, bins, record) for blocks in record_blocks(records, record))
+    return short, genes_first(others, record)
+
+
+def record_blocks(records: DataFrame, record: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The records that are one short match, and the blocks of the distinct others, with their extent and ``bin``."""
     mapped = records.dropna(subset=list(PLACEMENT)).select(*record, plain_match_length("cigar").alias("length"))
     # From 1 to SHORT_READ, with the length named once: the filter recomputes it at every mention.
     is_short = F.expr(f"floor((length - 1) / {SHORT_READ}) = 0")
@@ -82,26 +88,35 @@ def _assign_by_shape(records: DataFrame, bins: FeatureBins, keep: Sequence[str])
         .where("block_end > block_start")
         .withColumn("bin", genome_bins("block_start", "block_end"))
     )
+    return short, blocks
+
+
+def genes_first(hits: DataFrame, record: Sequence[str]) -> DataFrame:
+    """Drop the elements of each record that has an exon under any of its blocks."""
     in_gene = F.bool_or(F.expr("kind = 'gene'")).over(Window.partitionBy(*record))
-    others = _block_hits(blocks, bins, record).withColumn("in_gene", in_gene).where("kind = 'gene' OR NOT in_gene")
-    return _block_hits(short, bins, record), others.drop("in_gene")
+    return hits.withColumn("in_gene", in_gene).where("kind = 'gene' OR NOT in_gene").drop("in_gene")
 
 
 def _block_hits(blocks: DataFrame, bins: FeatureBins, record: Sequence[str]) -> DataFrame:
     """The exons that each block meets within its bin, or failing those the elements.
 
     An annotation too large to broadcast is shuffled. A few bins, those of the mitochondrial genome
-    above all, hold a large part of all reads, so they are then cut into lanes.
+    above all, hold a large part of all reads, so they are then cut into lanes. Reads that are counted
+    against such an annotation more than once are better stored as ``GenomeBuckets``.
     """
     sides = {"exon": bins.exons, "element": bins.elements}
     if not all(side.broadcastable for side in sides.values()):
         lanes = Lanes.for_rows(blocks, BIN_KEY, LANE_RECORDS)
         blocks = lanes.deal(blocks)
+    tables = {name: side.for_join() if side.broadcastable else lanes.copy(side.frame) for name, side in sides.items()}
+    return joined_hits(blocks, tables, record)
+
 
+def joined_hits(blocks: DataFrame, sides: Mapping[str, DataFrame], record: Sequence[str]) -> DataFrame:
+    """Join blocks to the binned ``exon`` side and then to the ``element`` side, by lane where those have lanes."""
     hits = blocks.alias("block")
-    for name, side in sides.items():
-        keys, table = (BIN_KEY, side.for_join()) if side.broadcastable else ((*BIN_KEY, "lane"), lanes.copy(side.frame))
-        conditions = [f"{name}.{key} = block.{key}" for key in keys]
+    for name, table in sides.items():
+        conditions = [f"{name}.{key} = block.{key}" for key in (*BIN_KEY, "lane") if key in table.columns]
         conditions += [f"{name}.start_pos < block_end", f"block_start < {name}.end_pos"]
         if name == "element":
             conditions.append("exon.feature IS NULL")

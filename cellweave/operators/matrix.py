@@ -1,7 +1,8 @@
 """Margins and filters of the sparse count matrix ``(cell_id, gene_id, umis)``.
 
 Every filter first reduces the matrix to a table of ids, which partial aggregation makes cheap, and
-then joins that back. The matrix itself is shuffled only if the ids are too many to broadcast.
+then joins that back. The matrix itself is shuffled only if the ids are too many to broadcast
+and it isn't stored in buckets by cell.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cellweave.operators.ranking import with_position
 from cellweave.runtime import Measured, lookup, measure, stage
+from cellweave.sources.buckets import is_bucketed_by
 
 
 def positive(matrix: DataFrame) -> DataFrame:
@@ -48,11 +50,12 @@ def has_genes(min_genes: int, max_genes: int | None = None) -> Column:
 def join_cells(matrix: DataFrame, cells: Measured, *columns: str) -> DataFrame:
     """The entries of ``cells`` with their ``columns`` attached, ready to be read several times.
 
-    If the cells are too many to broadcast, the one shuffle this takes is stored, not repeated.
+    If the cells are too many to broadcast, the one shuffle this takes is stored, not repeated. A matrix in
+    buckets takes none.
     """
     side = cells.narrowed(cells.frame.select("cell_id", *columns))
     joined = matrix.join(side.for_join(), "cell_id")
-    return joined if side.broadcastable else stage(joined)
+    return joined if side.broadcastable or is_bucketed_by(matrix, "cell_id") else stage(joined)
 
 
 def filter_cells(

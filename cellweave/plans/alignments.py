@@ -1,10 +1,14 @@
 """Jobs that prepare alignments and the genome annotation for counting."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellweave.functions.genomics import CONTIG_PREFIX
 from cellweave.operators import annotation, counting, sam
 from cellweave.runtime import checkpoint, run_together
+from cellweave.sources.folders import finished_stage
+from cellweave.sources.regions import REGION, RegionStore
 from cellweave.sources.sinks import output_folder, write_records, write_tables, write_text_files
 from cellweave.sources.tables import read_bed, read_table
 from cellweave.sources.text import SampleFiles, read_text_files
@@ -14,6 +18,7 @@ __all__ = [
     "parse_sam_records",
     "check_sam_contigs",
     "clean_and_index_alignments",
+    "fetch_region_reads",
     "build_feature_index",
     "extract_te_names",
 ]
@@ -88,6 +93,34 @@ def clean_and_index_alignments(
     return index
 
 
+def fetch_region_reads(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    regions: DataFrame | Sequence[tuple[str, int, int]] | None = None,
+    contig_prefix: str = CONTIG_PREFIX,
+) -> DataFrame:
+    """Look up the barcoded records that overlap genomic regions, spliced reads that start far before them included.
+
+    The first run on a ``store`` puts the cleaned records of ``source`` there, and later ones only look up. ``regions``
+    are of contig, 0-based start and excluded end; by default they are the exons of the genes that guides target.
+    Repeats of a record are counted in ``records``.
+    """
+
+    def keep(to: str) -> None:
+        barcoded = read_table(spark, source, "alignments").where("barcode IS NOT NULL")
+        RegionStore.write(counting.with_plain_contigs(barcoded, contig_prefix), to)
+
+    stored = RegionStore(spark, finished_stage(spark, f"{output_folder(spark, store)}/region_store", keep))
+    if regions is None:
+        targets = read_table(spark, source, "tag_library").selectExpr("target_gene AS symbol")
+        regions = read_table(spark, source, "gene_exons").join(targets, "symbol", "semi")
+    elif not isinstance(regions, DataFrame):
+        regions = spark.createDataFrame(regions, "contig string, start_pos bigint, end_pos bigint")
+    found = stored.overlapping(regions).groupBy(*REGION, "sample_id", "read_id", "flag", "pos", "cigar", "covered_bases")
+    return found.count().withColumnRenamed("count", "records")
+
+
 def build_feature_index(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build the index of merged exons and element copies that reads are counted against, as ``feature_index``."""
     index = checkpoint(annotation.feature_index(annotated_intervals(spark, source)))

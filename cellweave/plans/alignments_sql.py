@@ -89,3 +89,26 @@ WHERE m.kind != 'any exon'
 """
 
 EXTRACT_TE_NAMES_SQL = f"WITH {NAMED_REPEATS} SELECT DISTINCT te_name FROM named_repeats"
+
+FETCH_REGION_READS_SQL = """
+WITH records AS (
+    SELECT replace(contig, 'GRCh38-2020-A_chr', 'chr') AS contig, sample_id, read_id, flag, pos, cigar,
+           regexp_extract_all(cigar, '[0-9]+[MDN=X]') AS runs, count(*) AS records
+    FROM alignments WHERE barcode IS NOT NULL AND regexp_full_match(cigar, '([0-9]+[MIDNSHP=X])+') GROUP BY ALL
+),
+runs AS (
+    SELECT *, run[:-2]::BIGINT AS length, pos - 1 + sum(run[:-2]::BIGINT) OVER so_far AS run_end
+    FROM (SELECT *, unnest(runs) AS run, generate_subscripts(runs, 1) AS run_no FROM records)
+    WINDOW so_far AS (PARTITION BY contig, sample_id, read_id, flag, pos, cigar ORDER BY run_no)
+),
+regions AS (
+    SELECT DISTINCT contig, start_pos, end_pos FROM gene_exons WHERE symbol IN (SELECT target_gene FROM tag_library)
+),
+shared AS (
+    SELECT *, least(run_end, end_pos) - greatest(run_end - length, start_pos) AS bases
+    FROM regions JOIN runs USING (contig) WHERE pos IS NOT NULL
+)
+SELECT contig, start_pos, end_pos, sample_id, read_id, flag, pos, cigar,
+       sum(if(run[-1] = 'N', 0, bases))::BIGINT AS covered_bases, records
+FROM shared WHERE bases > 0 GROUP BY ALL
+"""

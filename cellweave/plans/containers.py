@@ -6,15 +6,17 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.operators import matrix, reshaping
+from cellweave.operators import matrix, normalization, qc, reshaping
 from cellweave.operators.ranking import with_position
 from cellweave.runtime import checkpoint, run_together
+from cellweave.sources.buckets import bucket_count
 from cellweave.sources.container import Container
 from cellweave.sources.sinks import output_folder, write_tables
 from cellweave.sources.tables import read_table
 
 __all__ = [
     "load_cell_container",
+    "bucket_cell_container",
     "read_matrix_with_filter",
     "first_cells_trial",
     "select_cells",
@@ -45,6 +47,22 @@ def load_cell_container(spark: SparkSession, source: str, output: str | None = N
     return report
 
 
+def bucket_cell_container(
+    spark: SparkSession, source: str, output: str | None = None, n_buckets: int | None = None, organism: str = "human"
+) -> DataFrame:
+    """Store a container in buckets by cell, so that later jobs needn't shuffle its matrix, and profile each cell.
+
+    By default there is a bucket for each split of the matrix. The profile is read from the stored container: the
+    quality metrics, and the mean and the highest log-normalised level of the genes that the cell has.
+    """
+    folder, data = output_folder(spark, output), Container.open(spark, source)
+    replace(data, n_buckets=n_buckets or bucket_count(data.matrix)).write(folder)
+    stored = Container.open(spark, folder)
+    levels = normalization.normalize(stored.matrix).entries.groupBy("cell_id")
+    metrics = qc.cell_metrics(stored, organism).select("cell_id", *qc.METRICS)
+    return metrics.join(levels.agg(F.avg("x").alias("mean_level"), F.max("x").alias("top_level")), "cell_id", "left")
+
+
 def read_matrix_with_filter(
     spark: SparkSession,
     source: str,

@@ -1,5 +1,7 @@
 """What the jobs in ``containers`` return with their default settings, in DuckDB SQL."""
 
+from cellweave.plans.quality_sql import CELL_QC_METRICS_SQL
+
 LOAD_CELL_CONTAINER_SQL = """
 WITH entries AS (
     SELECT *, CASE WHEN cell_id NOT IN (SELECT cell_id FROM cells) THEN 'unknown_cell'
@@ -44,3 +46,13 @@ SELECT cell_id, row_number() OVER (ORDER BY cell_id) - 1 AS row_no,
        floor(row_no / ceil(count(*) OVER () / 8))::INT AS split_no, count(umis) AS entries
 FROM cells LEFT JOIN gene_counts USING (cell_id) GROUP BY cell_id
 """
+
+BUCKET_CELL_CONTAINER_SQL = f"""
+WITH levels AS (
+    SELECT cell_id, ln(1 + 10000.0::DOUBLE * umis / sum(umis) OVER (PARTITION BY cell_id)) AS x
+    FROM gene_counts WHERE umis > 0
+)
+SELECT cell_id, n_genes, total, pct_mt, pct_ribo, mean_level, top_level
+FROM ({CELL_QC_METRICS_SQL})
+LEFT JOIN (SELECT cell_id, avg(x) AS mean_level, max(x) AS top_level FROM levels GROUP BY cell_id) USING (cell_id)
+"""

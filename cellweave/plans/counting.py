@@ -17,9 +17,10 @@ from cellweave.plans.alignments import (
     clean_and_index_alignments,
     extract_te_names,
 )
-from cellweave.runtime import checkpoint, lookup, measure, run_together, spread
+from cellweave.runtime import checkpoint, lookup, measure, new_folder, run_together, spread
 from cellweave.sources.container import Container
 from cellweave.sources.folders import finished_stage
+from cellweave.sources.genome_buckets import GenomeBuckets
 from cellweave.sources.sinks import (
     output_folder,
     read_records,
@@ -33,6 +34,7 @@ from cellweave.sources.tables import read_table, table_path
 
 __all__ = [
     "count_molecules",
+    "count_molecules_from_buckets",
     "export_count_csv",
     "reads_to_marked_matrix",
     "merge_topup_reads",
@@ -85,6 +87,32 @@ def count_molecules(
     return counts
 
 
+def count_molecules_from_buckets(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    index: str | None = None,
+    expected_cells: int = EXPECTED_CELLS,
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """Count as ``count_molecules`` does from reads stored in genome buckets, for annotations too large to broadcast.
+
+    The first run on a ``store`` deals the reads of ``source`` into it. Every run deals its annotation to match, so
+    counting again, as after a new release of the repeat library, moves no short read before it is assigned.
+    """
+
+    def deal(to: str) -> None:
+        GenomeBuckets.write(_records(spark, source), to, n_buckets)
+
+    reads = GenomeBuckets(spark, finished_stage(spark, f"{output_folder(spark, store)}/genome_buckets", deal))
+    intervals = read_table(spark, index, "feature_index") if index else annotated_intervals(spark, source)
+    matching = new_folder(spark, "index")
+    reads.write_index(intervals, matching)
+    cells = barcodes.deepest_barcodes(measure(reads.table("barcode_depths")), expected_cells)
+    assigned = DataFrame.union(*reads.assignments(matching)).join(cells, ["sample_id", "barcode"], "semi")
+    return counting.molecule_counts(assigned.select(*counting.COUNT_KEY, "umi").distinct())
+
+
 def export_count_csv(
     spark: SparkSession,
     source: str,

@@ -111,3 +111,5 @@ SELECT contig, start_pos, end_pos, feature AS te_name, count(DISTINCT (sample_id
        count(DISTINCT (sample_id, barcode)) AS n_barcodes
 FROM tagged JOIN assigned USING (contig, pos, cigar) WHERE kind = 'te' GROUP BY ALL
 """
+
+COUNT_MOLECULES_FROM_BUCKETS_SQL = COUNT_MOLECULES_SQL

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Buckets are stored sorted, so they can be merged as they lie.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Streaming state has a row per cell, which belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

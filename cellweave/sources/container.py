@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.runtime import measure, run_together
+from cellweave.sources.buckets import Buckets
 from cellweave.sources.folders import exists
 from cellweave.sources.sinks import write_tables
 from cellweave.sources.tables import read_table, table_path
@@ -14,18 +15,24 @@ from cellweave.sources.tables import read_table, table_path
 
 @dataclass(frozen=True)
 class Container:
-    """``matrix`` has a row per stored entry (an absent pair is 0); ``cells`` and ``genes`` one per id."""
+    """``matrix`` has a row per stored entry (an absent pair is 0); ``cells`` and ``genes`` one per id.
+
+    With ``n_buckets``, matrix and cells are stored in that many matching buckets by ``cell_id``. Work per cell on such
+    a container then needs no shuffle of the matrix, and the containers made from it are stored the same way.
+    """
 
     matrix: DataFrame
     cells: DataFrame
     genes: DataFrame | None
+    n_buckets: int | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, need_genes: bool = True) -> Self:
         """Open a stored container, reading only its schemas. Jobs that just pass the genes on can do without them."""
         has_genes = need_genes or exists(spark, table_path(folder, "genes"))
         matrix, cells = read_table(spark, folder, "gene_counts"), read_table(spark, folder, "cells")
-        return cls(matrix, cells, read_table(spark, folder, "genes") if has_genes else None)
+        layout = Buckets.at(spark, table_path(folder, "gene_counts"))
+        return cls(matrix, cells, read_table(spark, folder, "genes") if has_genes else None, layout and layout.count)
 
     @classmethod
     def open_piece(cls, spark: SparkSession, folder: str, split_no: int) -> Self:
@@ -36,7 +43,16 @@ class Container:
 
     def write(self, folder: str, **side_tables: DataFrame) -> None:
         """Store the container, and any side tables beside it."""
-        write_tables(folder, gene_counts=self.matrix, cells=self.cells, genes=self.genes, **side_tables)
+        if not self.n_buckets:
+            write_tables(folder, gene_counts=self.matrix, cells=self.cells, genes=self.genes, **side_tables)
+            return
+        by_cell = Buckets(self.n_buckets, ["cell_id"])
+        run_together(
+            self.matrix.sparkSession,
+            lambda: replace(by_cell, order=["gene_id"]).write(self.matrix, table_path(folder, "gene_counts")),
+            lambda: by_cell.write(self.cells, table_path(folder, "cells")),
+            lambda: write_tables(folder, genes=self.genes, **side_tables),
+        )
 
     def write_pieces(self, folder: str) -> None:
         """Store one container per ``split_no`` of the cells and entries, in a single pass. They share the genes."""

@@ -94,7 +94,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 def read_region(
     spark: SparkSession, folder: str, contig: str, first_pos: int, last_pos: int, sample_id: str | None = None
 ) -> DataFrame:
-    """The stored records that start within a region.
+    """The stored records that start within a region. A ``RegionStore`` also finds those that reach into it.
 
     Only the contig's folder is opened, and Parquet statistics skip other samples and positions.
     """

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cellweave.sources.buckets import read_parquet
+
 SCHEMAS = {
     "alignments": (
         "read_id bigint, sample_id string, flag int, contig string, pos bigint, mapq int, cigar string, "
@@ -47,10 +49,10 @@ def require_columns(frame: DataFrame, columns: Iterable[str], what: str) -> None
 def read_table(spark: SparkSession, folder: str, name: str, **stored_as: str) -> DataFrame:
     """Open an input table lazily, refusing it if a declared column is missing.
 
-    Further columns, such as cell metadata, are kept. ``barcode="CB"`` says that the declared column
+    Further columns and any buckets are kept. ``barcode="CB"`` says that the declared column
     ``barcode`` is to be taken from the stored column ``CB``.
     """
-    table = spark.read.parquet(table_path(folder, name))
+    table = read_parquet(spark, table_path(folder, name))
     declared = StructType.fromDDL(SCHEMAS[name]).names
     require_columns(table, [stored_as.get(column, column) for column in declared], f"table {name}")
     renamed = {column: F.col(stored) for column, stored in stored_as.items() if column != stored}
