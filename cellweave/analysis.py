@@ -18,6 +18,8 @@ from cellweave.operators.layout import lay_out
 from cellweave.operators.markers import rank_markers
 from cellweave.operators.matrix import first_cells
 from cellweave.operators.neighbors import NeighborGraph, nearest_neighbors
+from cellweave.operators.sparse import SparseMatrix
+from cellweave.operators.spectral import spectral_coordinates
 from cellweave.operators.variable_genes import N_VARIABLE_GENES, keep_variable_genes
 from cellweave.runtime import checkpoint, measure, run_together
 from cellweave.sources.container import Container
@@ -145,6 +147,13 @@ class Analysis:
         scores = linear.fit_pca(dense, n_components).project(dense, whiten).to_vectors()
         return replace(self, dense=dense).with_embedding("pca_whitened" if whiten else "pca", scores)
 
+    def sparse_pca(self, n_components: int = linear.N_COMPONENTS, tolerance: float = linear.GOOD_TOLERANCE) -> Self:
+        """Add the embedding ``pca`` of the layer as it is, without regression or scaling, however many genes it has."""
+        matrix = SparseMatrix.from_expression(self._expression())
+        fitted = linear.fit_sparse_pca(matrix, n_components, tolerance)
+        axes = fitted.axes * (fitted.eigenvalues >= linear.LEAST_VARIANCE)
+        return self.with_embedding("pca", matrix.projected(axes, fitted.mean))
+
     def correct_batches(self, batch_column: str = "hashtag", embedding: str = "pca", **settings) -> Self:
         """Add the embedding ``<embedding>_corrected``. ``settings`` go to ``batch_correction.correct_batches``."""
         vectors = _without_rounding_noise(self.embedding(embedding))
@@ -193,9 +202,11 @@ class Analysis:
         """Find communities in the neighbour graph: Leiden-style if they must be ``connected``, else Louvain-style."""
         return replace(self, clusters=checkpoint(find_clusters(self._graph(), resolution, connected)))
 
-    def lay_out(self, min_dist: float = 0.3, spread: float = 1.0) -> Self:
-        """Place the cells on a two-dimensional map."""
-        return replace(self, positions=lay_out(self._graph(), self.graph_vectors, min_dist, spread))
+    def lay_out(self, min_dist: float = 0.3, spread: float = 1.0, spectral_start: bool = False) -> Self:
+        """Place the cells on a two-dimensional map, starting from principal components or spectral coordinates."""
+        graph = self._graph()
+        spectral = spectral_coordinates(connectivities(graph), graph.lists) if spectral_start else None
+        return replace(self, positions=lay_out(graph, self.graph_vectors, min_dist, spread, spectral=spectral))
 
     def cluster_and_map(self, resolution: float = 1.0) -> Self:
         """Run :meth:`cluster` and :meth:`lay_out` side by side."""

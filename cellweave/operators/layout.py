@@ -1,9 +1,9 @@
 """A two-dimensional map on which neighbours stay close.
 
 The map minimises the UMAP objective (McInnes et al. 2018): linked cells attract each other, and all
-cells repel. It starts from the first two principal components. Every tile then moves its own cells
-for a number of epochs, while all other cells hold still: its neighbours at their places, and the rest as
-counts on a grid. Between these stretches the tiles exchange positions through a join.
+cells repel. It starts from the first two principal components, or from spectral coordinates. Every tile then
+moves its own cells for a number of epochs, while all other cells hold still: its neighbours at their places, and
+the rest as counts on a grid. Between these stretches the tiles exchange positions through a join.
 """
 
 from collections.abc import Iterator
@@ -77,11 +77,21 @@ class Affinity:
 
 
 def lay_out(
-    graph: NeighborGraph, vectors: DataFrame, min_dist: float = 0.3, spread: float = 1.0, seed: int = 0
+    graph: NeighborGraph,
+    vectors: DataFrame,
+    min_dist: float = 0.3,
+    spread: float = 1.0,
+    seed: int = 0,
+    spectral: DataFrame | None = None,
 ) -> DataFrame:
-    """Each cell's ``map_x`` and ``map_y``. ``vectors`` is the embedding that ``graph`` was built on."""
+    """Each cell's ``map_x`` and ``map_y``. ``vectors`` is the embedding that ``graph`` was built on.
+
+    With ``spectral`` coordinates, the cells that have some start from those.
+    """
     affinity = Affinity.fit(min_dist, spread)
     start = _start_positions(vectors, seed)
+    if spectral is not None:
+        start = _spectral_start(start, spectral, graph.n_cells)
     if graph.n_cells < 2:
         return start
     state = checkpoint(_pulls(graph).join(start, "cell_id"))
@@ -136,6 +146,21 @@ def _start_positions(vectors: DataFrame, seed: int) -> DataFrame:
     return scores.select("cell_id", coordinate(0).alias("map_x"), coordinate(1).alias("map_y"))
 
 
+def _spectral_start(start: DataFrame, spectral: DataFrame, n_cells: int) -> DataFrame:
+    """Spread each connected part around its centre in ``start``, over an area that follows its number of cells.
+
+    A trace of ``start`` stays, as an eigenvector may be all but constant over a whole population.
+    """
+    both = start.join(spectral.selectExpr("cell_id", "part_id", "map_x AS along_x", "map_y AS along_y"), "cell_id", "left")
+    both = checkpoint(both.fillna(0.0, ["along_x", "along_y"]).withColumn("part_id", F.coalesce("part_id", "cell_id")))
+    parts = both.groupBy("part_id").agg(
+        *(F.avg(f"map_{axis}").alias(f"center_{axis}") for axis in "xy"),
+        (F.count("*") * START_DEVIATION / max(n_cells, 1) ** 0.5).alias("zoom"),
+    )
+    places = (f"0.9 * center_{axis} + 0.1 * map_{axis} + zoom * along_{axis} AS map_{axis}" for axis in "xy")
+    return salted_join(both, parts, "part_id", n_cells).selectExpr("cell_id", *places)
+
+
 def _pulls(graph: NeighborGraph) -> DataFrame:
     """Per cell, its tile and the weighted links to the neighbours that it lists."""
     listed = (

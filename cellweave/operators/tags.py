@@ -69,6 +69,22 @@ def call_by_margin(best: DataFrame, min_umis: int = MIN_UMIS, min_margin: float
     )
 
 
+def with_margin_calls(
+    cells: DataFrame, tag_counts: DataFrame, library: DataFrame, min_umis: int = MIN_UMIS, min_margin: float = MIN_MARGIN
+) -> DataFrame:
+    """The cell table with its calls, tags and ``target_gene`` taken from the tag counts instead of from upstream.
+
+    A cell without counts in an assay is ``unknown`` there, and has no tag.
+    """
+    sources = {"target_gene": ("crispr", "target_gene")}
+    for assay, (call, tag) in UPSTREAM_COLUMNS.items():
+        sources |= {call: (assay, "margin_call"), tag: (assay, "tag_name")}
+    side_by_side = (f"max(if(assay = '{assay}', {value}, NULL)) AS {name}" for name, (assay, value) in sources.items())
+    calls = call_by_margin(strongest_tags(tag_counts, library), min_umis, min_margin)
+    called = cells.drop(*sources).join(calls.groupBy("cell_id").agg(*map(F.expr, side_by_side)), "cell_id", "left")
+    return called.fillna("unknown", [call for call, _ in UPSTREAM_COLUMNS.values()])
+
+
 def call_agreement(calls: DataFrame, upstream: Mapping[str, tuple[str, str]] = UPSTREAM_COLUMNS) -> DataFrame:
     """Cross-tabulate margin calls with the upstream calls in the cell columns, per assay."""
     upstream_call, upstream_tag = (

@@ -35,6 +35,7 @@ __all__ = [
     "pca_scores",
     "pca_whitened",
     "pca_axes",
+    "pca_all_genes",
 ]
 
 
@@ -180,3 +181,23 @@ def pca_axes(spark: SparkSession, source: str, n_components: int = N_COMPONENTS,
     """Report the gene loadings and explained variance of the principal components."""
     scaled = preprocessed(spark, source, **preprocessing).scale().dense_matrix()
     return linear.fit_pca(scaled, n_components).loadings(scaled)
+
+
+def pca_all_genes(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    n_components: int = N_COMPONENTS,
+    name: str = "pca",
+    tolerance: float = linear.GOOD_TOLERANCE,
+    **filtering,
+) -> DataFrame:
+    """Compute principal components of the whole normalised matrix, without selecting or scaling genes.
+
+    There may be any number of genes. ``filtering`` goes to ``Analysis.filter_depth``, and the components are stored
+    as the embedding ``name``. Each variance is off by about the square of ``tolerance``.
+    """
+    normalized = Analysis(read_table(spark, source, "gene_counts")).filter_depth(**filtering)
+    components = normalized.sparse_pca(n_components, tolerance).embedding("pca")
+    write_tables(output_folder(spark, output), **{name: components})
+    return components

@@ -13,12 +13,15 @@ from cellweave.operators import assembly, groups
 from cellweave.operators.batch_correction import correct_batches
 from cellweave.operators.communities import find_clusters
 from cellweave.operators.connectivity import connectivities
+from cellweave.operators.labels import attach_label, label_table, with_label_numbers
 from cellweave.operators.layout import lay_out
 from cellweave.operators.neighbors import GOOD_RECALL, TRIAL_CELLS, nearest_neighbors
+from cellweave.operators.spectral import spectral_coordinates
+from cellweave.operators.subclusters import find_subclusters, neighbors_within_groups
 from cellweave.plans.replicates import count_files
 from cellweave.runtime import checkpoint, run_together
 from cellweave.sources.sinks import output_folder, write_tables
-from cellweave.sources.tables import GIVEN_EMBEDDING, read_embedding, read_table
+from cellweave.sources.tables import GIVEN_EMBEDDING, read_embedding, read_table, table_path
 
 __all__ = [
     "nearest_cells_exact",
@@ -27,6 +30,8 @@ __all__ = [
     "vote_labels_by_neighbors",
     "leiden_clusters",
     "louvain_clusters",
+    "subcluster_cell_types",
+    "spectral_cell_layout",
     "cell_map_2d",
     "explore_te_on_cell_map",
     "batch_correct_vectors",
@@ -112,6 +117,47 @@ def louvain_clusters(
     return find_clusters(graph, resolution, connected=False)
 
 
+def subcluster_cell_types(
+    spark: SparkSession,
+    source: str,
+    group_by: str = "cell_type",
+    resolution: float = 1.0,
+    n_neighbors: int = 10,
+    n_dims: int = 30,
+    recall: float = 1.0,
+    embedding: str = GIVEN_EMBEDDING,
+) -> DataFrame:
+    """Split every cell type into well-connected subpopulations, each type on a neighbour graph of its own cells.
+
+    The cells without a value in ``group_by``, or missing from the cell table, form one more group.
+    """
+    labelled = attach_label(_vectors(spark, source, embedding, n_dims), read_table(spark, source, "cells"), group_by)
+    members = checkpoint(with_label_numbers(labelled, label_table(labelled)).withColumnRenamed("label_no", "group_no"))
+    found = find_subclusters(neighbors_within_groups(members, n_neighbors, recall), members.drop("vec"), resolution)
+    return found.select("cell_id", F.col("label").alias(group_by), "subcluster", "modularity")
+
+
+def spectral_cell_layout(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    name: str = "spectral",
+    n_neighbors: int = 10,
+    n_dims: int = 30,
+    recall: float = 1.0,
+    embedding: str = GIVEN_EMBEDDING,
+) -> DataFrame:
+    """Give each cell two spectral coordinates within its connected part of the weighted neighbour graph.
+
+    They follow the slowest changes across the graph, such as a differentiation. They are stored as the table ``name``,
+    which ``cell_map_2d`` takes as its ``start``.
+    """
+    folder = output_folder(spark, output)
+    graph = nearest_neighbors(_vectors(spark, source, embedding, n_dims), n_neighbors, recall)
+    write_tables(folder, **{name: spectral_coordinates(connectivities(graph), graph.lists)})
+    return spark.read.parquet(table_path(folder, name))
+
+
 def cell_map_2d(
     spark: SparkSession,
     source: str,
@@ -121,10 +167,14 @@ def cell_map_2d(
     spread: float = 1.0,
     recall: float = GOOD_RECALL,
     embedding: str = GIVEN_EMBEDDING,
+    start: str | None = None,
 ) -> DataFrame:
-    """Lay the cells out in two dimensions so that neighbours in the embedding stay close."""
-    vectors = _vectors(spark, source, embedding, n_dims)
-    return lay_out(nearest_neighbors(vectors, n_neighbors, recall), vectors, min_dist, spread)
+    """Lay the cells out in two dimensions so that neighbours in the embedding stay close.
+
+    The map starts from two principal components, or from the stored spectral coordinates at the path ``start``.
+    """
+    vectors, spectral = _vectors(spark, source, embedding, n_dims), spark.read.parquet(start) if start else None
+    return lay_out(nearest_neighbors(vectors, n_neighbors, recall), vectors, min_dist, spread, spectral=spectral)
 
 
 def explore_te_on_cell_map(

@@ -240,3 +240,20 @@ def test_batches_mix_while_types_stay_apart(result, embedding, medium, local):
     cells = local(medium, "cells").set_index("cell_id").reindex(ids)
     brute_force.assert_batches_mixed(points[:, :30], corrected[:, :30], cells)
     assert ((corrected - points) ** 2).sum(axis=1).mean() <= points.var(axis=0).sum() / 4
+
+
+def test_subclusters_are_modular_and_hold_together(result, embedding, medium, local):
+    (ids, points), found = embedding, result("subcluster_cell_types").sort_values("cell_id", ignore_index=True)
+    types = local(medium, "cells").set_index("cell_id").cell_type.reindex(ids)
+    assert list(found.cell_id) == list(ids) and list(found.cell_type.fillna("?")) == list(types.fillna("?"))
+    for _, group in found.groupby("cell_type", dropna=False):
+        labels, pairs = group.subcluster.to_numpy(), brute_force.links(brute_force.neighbors(points[group.index, :30], 9)[0])
+        score = brute_force.modularity(pairs, labels)
+        assert set(labels) == set(range(len(set(labels))))
+        assert_allclose(group.modularity, score, atol=1e-12)
+        assert score >= brute_force.modularity(pairs, brute_force.sequential_louvain(pairs, len(labels))) - 0.05
+        assert brute_force.clusters_are_connected(pairs, labels) and brute_force.best_split_gain(pairs, labels) < 1e-12
+
+
+def test_spectral_coordinates_belong_to_the_weighted_graph(result):
+    brute_force.assert_spectral(result("spectral_cell_layout"), result("neighbor_weights"))
