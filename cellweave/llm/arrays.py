@@ -1,12 +1,15 @@
 """Array helpers for working on many texts at once inside a task."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
 # 2**64 divided by the golden ratio: an odd multiplier that spreads its input over the high bits.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
+# Arrays over a text take some 70 bytes per character, so a longer text than this is worked through in blocks.
+BLOCK_CHARACTERS = 1 << 19
+
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several pieces starts when they are laid end to end."""
@@ -66,6 +69,25 @@ def outside(text: bytes, runs: list[tuple[int, int]]) -> list[bytes]:
     return [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
 
 
+def block_bounds(text: str) -> Iterator[tuple[int, int]]:
+    """Consecutive stretches of at most ``BLOCK_CHARACTERS``, cut at a blank if there is one near the end."""
+    start = 0
+    while (limit := start + BLOCK_CHARACTERS) < len(text):
+        end = max(text.rfind(blank, limit - BLOCK_CHARACTERS // 2, limit) for blank in " \n") + 1 or limit
+        yield start, end
+        start = end
+    yield start, len(text)
+
+
+def text_blocks(texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
+    """The short texts together and then each block of a long one, with the numbers of the texts."""
+    if short := [row for row, text in enumerate(texts) if len(text) <= BLOCK_CHARACTERS]:
+        yield short, [texts[row] for row in short]
+    for row, text in enumerate(texts):
+        if len(text) > BLOCK_CHARACTERS:
+            yield from (([row], [text[start:end]]) for start, end in block_bounds(text))
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts, each followed by a line break, and where each text starts."""
     points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32).astype(np.intp)

@@ -1,15 +1,16 @@
 """Language identification that treats each document as a mixture of languages.
 
 Every word is drawn from one language, with a likelihood that its character n-grams give. Expectation-
-maximisation finds the proportions that explain a document best. That is done for its one, two, ... strongest
-languages, and the set with the highest likelihood after a penalty per language is chosen. A background
-component, in which all n-grams are equally likely, takes the words that fit no known language.
+maximisation finds the proportions that explain a document best. Its strongest languages are then taken in one
+by one, as long as that raises the likelihood by more than a penalty per language. A background component, in
+which all n-grams are equally likely, takes the words that fit no known language.
 """
 
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.batches import slices
-from cellweave.llm.arrays import code_points, owners, per_character, starts_of
+from cellweave.llm.arrays import code_points, owners, per_character, starts_of, text_blocks
 from cellweave.llm.frames import annotate, sliced_udf, text_of, whole_row
 from cellweave.runtime import collect_bounded, stage
 
@@ -25,12 +26,16 @@ UNDETERMINED = "und"
 MAX_ORDER = 4
 BUCKET_BITS = 16
 MAX_KNOWN_LANGUAGES = 256
+# The share of a text's words that must be in wanted languages for it to stay.
+MIN_SHARE = 0.3
 
 # The share of each language's n-gram distribution that is spread evenly, so that none is impossible.
 _SMOOTHING = 0.01
 # No word counts against a language by more than this factor, so that a name or a code can't decide.
 _WORD_FLOOR = 1e-4
-_EM_STEPS = 6
+# A text's proportions are fitted until a step changes none by more than this. Every such step raises the
+# likelihood by a fixed amount at least, so that always comes about.
+_TOLERANCE = 1e-3
 # A language must add this much log-likelihood, times the logarithm of the number of words, to be chosen.
 _PENALTY = 3.0
 _SCORES_AT_ONCE = 1 << 22
@@ -44,17 +49,19 @@ class LanguageModel:
     languages: list[str]
     log_ratios: np.ndarray = field(repr=False)
 
-    def predict(self, texts: list[str], max_languages: int) -> list[tuple]:
+    def predict(self, texts: list[str]) -> list[tuple]:
         """The main language, its score and the mixture of each text."""
-        words = _Words(texts)
-        results = [(UNDETERMINED, 0.0, [])] * len(texts)
-        worded = np.flatnonzero(words.per_text)
-        if not len(worded) or not self.languages:
-            return results
-        shares, certainty = _choose_mixtures(self._likelihoods(words), words.per_text[worded], max_languages)
-        for row, text_shares, sure in zip(worded, shares.tolist(), certainty.tolist()):
-            ranked = sorted(zip(self.languages, text_shares), key=lambda entry: -entry[1])
-            results[row] = (ranked[0][0], min(1.0, ranked[0][1] * sure), [entry for entry in ranked if entry[1] > 0])
+        results, blocks = [(UNDETERMINED, 0.0, [])] * len(texts), []
+        for rows, pieces in text_blocks(texts if self.languages else []):
+            words = _Words(pieces)
+            if len(worded := np.flatnonzero(words.per_text)):
+                blocks.append(_Evidence(np.array(rows)[worded], words.per_text[worded], self._likelihoods(words)))
+        if blocks:
+            shares, certainty = _choose_mixtures(blocks, len(texts))
+            for row in {row for block in blocks for row in block.texts.tolist()}:
+                ranked = sorted(zip(self.languages, shares[row].tolist()), key=lambda entry: -entry[1])
+                score = min(1.0, ranked[0][1] * float(certainty[row]))
+                results[row] = (ranked[0][0], score, [entry for entry in ranked if entry[1] > 0])
         return results
 
     def _likelihoods(self, words: "_Words") -> np.ndarray:
@@ -72,10 +79,11 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Count the character n-grams of all documents that have a ``lang``, over their whole texts.
 
-    Rows with a null or ``und`` label, and texts without letters, teach nothing. Repeated rows count each
-    time. The model has a fixed size per language, and more than ``MAX_KNOWN_LANGUAGES`` are refused.
+    Rows with a null or ``und`` label, texts without letters, and a table without the column teach nothing. Repeated
+    rows count each time. The model has a fixed size per language, and more than ``MAX_KNOWN_LANGUAGES`` are refused.
     """
-    labelled = docs.select(F.col("lang").cast("string"), text_of().alias("text")).where(F.col("lang") != UNDETERMINED)
+    lang = (F.col("lang") if "lang" in map(str.lower, docs.columns) else F.lit(None)).cast("string")
+    labelled = docs.select(lang.alias("lang"), text_of().alias("text")).where(F.col("lang") != UNDETERMINED)
     partial_counts = labelled.mapInArrow(_count_ngrams, "lang string, slot long, count long")
     counts = stage(partial_counts.groupBy("lang", "slot").agg(F.sum("count").alias("count")))
     languages = collect_bounded(counts.select("lang").distinct(), MAX_KNOWN_LANGUAGES, "languages")
@@ -92,29 +100,31 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log((1 - _SMOOTHING) * relative + _SMOOTHING))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, max_languages: int = 4) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``mixture`` (up to ``max_languages`` with their shares of the words).
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``lang_pred``, ``score`` and ``mixture``: all of a text's languages with their shares of its words.
 
     ``lang_pred`` has the largest share; a tie goes to the first by name. ``score`` is that share, and for
     a text in one language it is lowered by the chance that another would explain it instead. A null text
     or one without letters is ``und`` with score 0, as is every text if the model knows no language. Only
-    the whole text counts, so ids may be null and repeated rows agree. Other columns are passed on unless
-    they have an output's name; an empty table stays empty.
+    the whole text counts, so ids may be null and repeated rows agree. A long text is read in blocks, of which
+    four bytes per word and language are kept. Other columns are passed on unless they have an output's name; an
+    empty table stays empty.
     """
-    return annotate(docs, sliced_udf(lambda texts: model.predict(texts.to_pylist(), max_languages), _RESULT))
+    return annotate(docs, sliced_udf(lambda texts: model.predict(texts.to_pylist()), _RESULT))
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = 0.3
+    docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_share: float = MIN_SHARE
 ) -> DataFrame:
-    """Keep, unchanged, the documents whose main language is ``wanted`` (by default any) with ``min_score`` or more.
+    """Keep, unchanged, the documents with ``min_share`` of their words in the ``wanted`` languages taken together.
 
-    Texts without letters, or mostly in a script that the model doesn't know, go. So do all texts if the
-    model knows no language.
+    By default all known languages are wanted, so any mix of them stays. Texts without letters, or mostly in a script
+    that the model doesn't know, go. So do all texts if the model knows no language.
     """
-    identified = identify_languages(docs.select(whole_row(), "text"), model)
-    is_wanted = F.col("lang_pred").isin(model.languages if wanted is None else wanted)
-    return identified.where(is_wanted & (F.col("score") >= min_score)).select("row.*")
+    wanted = model.languages if wanted is None else wanted
+    in_wanted = F.filter("mixture", lambda entry: entry.lang.isin(wanted))
+    share = F.aggregate(in_wanted, F.lit(0.0), lambda total, entry: total + entry.share)
+    return identify_languages(docs.select(whole_row(), "text"), model).where(share >= min_share).select("row.*")
 
 
 class _Words:
@@ -152,8 +162,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for language, text in zip(docs["lang"].to_pylist(), docs["text"].to_pylist()):
             by_language[language].append(text)
         for language, texts in by_language.items():
-            for order, buckets in enumerate(_Words(texts).ngram_buckets()):
-                counts[language][order] += np.bincount(buckets, minlength=1 << BUCKET_BITS)
+            for _, pieces in text_blocks(texts):
+                for order, buckets in enumerate(_Words(pieces).ngram_buckets()):
+                    counts[language][order] += np.bincount(buckets, minlength=1 << BUCKET_BITS)
             if len(counts) > MAX_KNOWN_LANGUAGES:
                 raise ValueError(f"more than {MAX_KNOWN_LANGUAGES} languages")
     for language, table in counts.items():
@@ -161,32 +172,70 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"lang": pa.repeat(language, len(slots)), "slot": slots, "count": table.ravel()[slots]})
 
 
-def _choose_mixtures(likelihoods: np.ndarray, n_words: np.ndarray, max_languages: int) -> tuple[np.ndarray, np.ndarray]:
+class _Evidence(NamedTuple):
+    """A block of words: ``n_words`` from each of some ``texts``, with a row of ``likelihoods`` per component."""
+
+    texts: np.ndarray
+    n_words: np.ndarray
+    likelihoods: np.ndarray
+
+    def of_texts(self, chosen: np.ndarray) -> Self:
+        if (kept := chosen[self.texts]).all():
+            return self
+        return _Evidence(self.texts[kept], self.n_words[kept], self.likelihoods.compress(kept.repeat(self.n_words), 1))
+
+    def of_components(self, members: np.ndarray) -> Self:
+        """With the rows that ``members`` lists in the column of each text."""
+        rows = members[:, self.texts][:, owners(self.n_words)]
+        return self._replace(likelihoods=np.take_along_axis(self.likelihoods, rows, axis=0))
+
+    def joint(self, shares: np.ndarray) -> np.ndarray:
+        return self.likelihoods * np.repeat(shares[:, self.texts].astype(np.float32), self.n_words, axis=1)
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, starts_of(self.n_words), axis=-1)
+
+
+def _choose_mixtures(blocks: list[_Evidence], n_texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's language shares under its best set, and how certain a set of one language is against the others."""
-    n_languages, texts = len(likelihoods) - 1, np.arange(len(n_words))
-    free_shares, _ = _fit_shares(likelihoods, n_words, np.ones((n_languages + 1, len(n_words)), np.float32))
-    strongest = np.argsort(-free_shares[:-1], axis=0, kind="stable")
-    background = np.full((1, len(n_words)), n_languages)
-    best_shares, best_value = np.zeros_like(free_shares), np.full(len(n_words), -np.inf)
-    for size in range(1, min(max_languages, n_languages) + 1):
+    n_languages, texts = len(blocks[0].likelihoods) - 1, np.arange(n_texts)
+    n_words, alone = np.zeros(n_texts), np.zeros((n_languages, n_texts))
+    for block in blocks:
+        n_words[block.texts] += block.n_words
+        alone[:, block.texts] += block.per_text(np.log(block.likelihoods[:-1]))
+    free_shares, _ = _fit_shares(blocks, np.ones((n_languages + 1, n_texts)))
+    strongest, background = np.argsort(-free_shares[:-1], axis=0, kind="stable"), np.full((1, n_texts), n_languages)
+
+    best_shares, best_value, rising = np.zeros_like(free_shares), np.full(n_texts, -np.inf), n_words > 0
+    for size in range(1, n_languages + 1):
         members = np.vstack([strongest[:size], background])
-        of_members = np.take_along_axis(likelihoods, members[:, owners(n_words)], axis=0)
-        shares, log_likelihood = _fit_shares(of_members, n_words, free_shares[members, texts] + np.float32(1e-3))
+        of_members = [block.of_components(members) for block in _of_texts(blocks, rising)]
+        shares, log_likelihood = _fit_shares(of_members, free_shares[members, texts] + 1e-3)
         value = log_likelihood - size * _PENALTY * np.log1p(n_words)
-        better = np.flatnonzero(value > best_value)
-        best_shares[members[:, better], better], best_value[better] = shares[:, better], value[better]
+        rising &= value > best_value
+        if not rising.any():
+            break
+        best_shares[members[:, rising], texts[rising]], best_value[rising] = shares[:, rising], value[rising]
 
-    alone = np.add.reduceat(np.log(likelihoods[:-1]), starts_of(n_words), axis=1, dtype=np.float64)
     posterior = np.exp(alone[strongest[0], texts] - np.logaddexp.reduce(alone, axis=0))
     return best_shares[:-1].T, np.where(np.count_nonzero(best_shares[:-1], axis=0) > 1, 1.0, posterior)
 
 
-def _fit_shares(likelihoods: np.ndarray, n_words: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation of the component ``shares`` of all texts at once. Also returns the log-likelihoods."""
-    starts = starts_of(n_words)
-    for _ in range(_EM_STEPS):
-        joint = likelihoods * np.repeat(shares, n_words, axis=1)
-        joint /= joint.sum(axis=0)
-        shares = np.maximum(np.add.reduceat(joint, starts, axis=1) / n_words.astype(np.float32), np.float32(1e-12))
-    per_word = (likelihoods * np.repeat(shares, n_words, axis=1)).sum(axis=0)
-    return shares, np.add.reduceat(np.log(per_word), starts, dtype=np.float64)
+def _fit_shares(blocks: list[_Evidence], shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Expectation-maximisation of the ``shares``, each text's until they settle. Also returns the log-likelihoods."""
+    unsettled, log_likelihood = blocks, np.zeros(shares.shape[1])
+    while unsettled:
+        expected = np.zeros_like(shares)
+        for block in unsettled:
+            joint = block.joint(shares)
+            expected[:, block.texts] += block.per_text(joint / joint.sum(axis=0))
+        n_words, before = expected.sum(axis=0), shares
+        shares = np.where(n_words > 0, np.maximum(expected / np.maximum(n_words, 0.5), 1e-12), shares)
+        unsettled = _of_texts(unsettled, np.abs(shares - before).max(axis=0) > _TOLERANCE)
+    for block in blocks:
+        log_likelihood[block.texts] += block.per_text(np.log(block.joint(shares).sum(axis=0)))
+    return shares, log_likelihood
+
+
+def _of_texts(blocks: list[_Evidence], chosen: np.ndarray) -> list[_Evidence]:
+    return [block.of_texts(chosen) for block in blocks if chosen[block.texts].any()]

@@ -5,13 +5,15 @@ the last return some of those rows unchanged, with all their columns, whatever t
 read whole, any column may be null, and an empty table passes through every stage.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.llm import bpe
 from cellweave.llm.decontamination import decontaminate
 from cellweave.llm.exact_duplicates import drop_exact_duplicates
-from cellweave.llm.language import fit_language_model, keep_languages
+from cellweave.llm.language import MIN_SHARE, fit_language_model, keep_languages
 from cellweave.llm.near_duplicates import drop_near_duplicates
 from cellweave.llm.reports import BYTE_LEVEL_TOKENIZER
 from cellweave.llm.tables import read_text_table
@@ -21,14 +23,17 @@ from cellweave.sources.sinks import output_folder
 from cellweave.sources.tables import table_path
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' ``lang``, and drop the texts that are in none of them.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, min_share: float = MIN_SHARE) -> DataFrame:
+    """Learn the languages from the documents' ``lang``, and keep the texts with ``min_share`` of their words in those.
 
-    Null texts and those without letters go; if no row has a label, only those. A document is judged by its
-    text alone, so one with a null or wrong label can stay, and repeated rows stay or go together.
+    Any mix of the languages stays. Null texts and those without letters go; if no row has a label, or there is no
+    such column, only those. A document is judged by its text alone, so one with a null or wrong label can stay, and
+    repeated rows stay or go together.
     """
     model = fit_language_model(docs)
-    return keep_languages(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_languages(docs, model, min_share=min_share)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,17 +75,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, **settings: Mapping[str, object]) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir``, and return the tokens.
 
+    ``settings`` gives a stage's further arguments under its name, as in ``language_id={"min_share": 0.8}``.
     Each stage's result is written as Parquet under ``output`` (by default a new folder under
     ``spark.checkpoint.dir``) and read again. A rerun with the same ``output`` skips the finished stages.
     """
+    if unknown := set(settings) - set(dict(STAGES)):
+        raise ValueError(f"there are no stages {sorted(unknown)}")
     docs, output = read_text_table(spark, sf_dir, "documents"), output_folder(spark, output)
     for name, apply in STAGES:
 
-        def write(folder: str, apply=apply, docs=docs) -> None:
-            apply(spark, docs, sf_dir).write.parquet(table_path(folder, "documents"))
+        def write(folder: str, name=name, apply=apply, docs=docs) -> None:
+            apply(spark, docs, sf_dir, **settings.get(name, {})).write.parquet(table_path(folder, "documents"))
 
         docs = spark.read.parquet(table_path(finished_stage(spark, f"{output}/{name}", write), "documents"))
     return docs

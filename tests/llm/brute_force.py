@@ -184,3 +184,21 @@ def license_report(docs):
         ]
         places, labels = [place for place, _ in found], ",".join(sorted({label for _, label in found}))
         yield doc_id, len(words), len(found), min(places, default=None), max(places, default=None), labels
+
+
+def contamination(docs, items):
+    """The rows of the contamination report, from comparing every run of a text's words with every window."""
+
+    def words_of(text):
+        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode()))
+
+    windows = {}
+    for item_id, words in ((item_id, words_of(text)) for item_id, text in items):
+        for start in range(max(len(words) - 9, bool(words))):
+            windows.setdefault(words[start : start + 10], set()).add(item_id)
+    for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in docs):
+        runs = ((start, start + size) for size in set(map(len, windows)) for start in range(len(words) - size + 1))
+        hits = [(start, end) for start, end in runs if words[start:end] in windows]
+        n_hit = len({place for hit in hits for place in range(*hit)})
+        names = sorted(map(str, {item_id for start, end in hits for item_id in windows[words[start:end]]} - {None}))
+        yield doc_id, len(words), n_hit, len(names), hashlib.sha256(",".join(names).encode()).hexdigest(), n_hit > 0

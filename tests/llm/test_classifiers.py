@@ -1,10 +1,13 @@
 """Language mixtures and quality scores on made-up languages, and what their training may see."""
 
+import random
+import tracemalloc
 import zlib
 
+import numpy as np
 import pytest
 
-from cellweave.llm import reports, sampling
+from cellweave.llm import language, reports, sampling
 from cellweave.llm.language import fit_language_model, keep_languages
 from cellweave.llm.quality import fit_quality_model
 from tests.compare import rows
@@ -21,19 +24,50 @@ def languages(spark):
 
 def test_a_mixture_is_recovered_but_a_stray_word_adds_no_language(languages):
     texts = [f"{prose(20, 140)} {prose(21, 60, 'south')}", f"{prose(20, 200, 'south')} karito"]
-    (main, score, mixture), (other, other_score, other_mixture) = languages.predict(texts, 3)
+    (main, score, mixture), (other, other_score, other_mixture) = languages.predict(texts)
     assert languages.languages == ["north", "south"]
     assert (main, score) == ("north", pytest.approx(0.7, abs=0.01))
     assert dict(mixture) == pytest.approx({"north": 0.7, "south": 0.3}, abs=0.01)
     assert other == "south" and other_score > 0.98 and len(other_mixture) == 1
 
 
+def test_six_languages_are_recovered_and_their_even_mix_stays(spark):
+    def words(seed, letters):
+        chance = random.Random(seed)
+        return " ".join("".join(chance.choices(letters, k=5)) for _ in range(200))
+
+    alphabets = ["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"]
+    labelled = [(0, words(seed, letters), letters) for letters in alphabets for seed in range(5)]
+    model = fit_language_model(spark.createDataFrame(made_up.table("documents", labelled)))
+    mixed = " ".join(words(9, letters) for letters in alphabets)
+    assert dict(model.predict([mixed])[0][2]) == pytest.approx(dict.fromkeys(alphabets, 1 / 6), abs=0.005)
+    docs = made_up.documents(spark, [mixed])
+    assert [keep_languages(docs, model, alphabets[:n], 0.9).count() for n in (6, 5)] == [1, 0]
+
+
+def test_the_proportions_are_the_likeliest_of_all_on_a_fine_grid(languages):
+    text = f"{prose(1, 37)} {prose(2, 21, 'south')} совсем другой язык"
+    steps = np.arange(0, 1, 0.004)
+    grid = np.array([(north, south, 1 - north - south) for north in steps for south in steps if north + south <= 1])
+    likelihoods = np.log(grid @ languages._likelihoods(language._Words([text]))).sum(axis=1)
+    likeliest = dict(zip(languages.languages, grid[likelihoods.argmax()]))
+    assert dict(languages.predict([text])[0][2]) == pytest.approx(likeliest, abs=0.005)
+
+
+def test_a_long_text_is_read_whole_in_little_memory(languages):
+    text = f"{prose(1, 1000)} " * 900 + f"{prose(2, 1000, 'south')} " * 600
+    tracemalloc.start()
+    (_, _, mixture), peak = languages.predict([text])[0], tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(text) > 7e6 and peak < 80e6 and dict(mixture) == pytest.approx({"north": 0.6, "south": 0.4}, abs=0.005)
+
+
 def test_a_prediction_does_not_depend_on_the_texts_beside_it(languages):
     texts = ["", "ka", "\N{COMBINING ACUTE ACCENT}", prose(1, 30, "south").upper(), "42", prose(2, 9), "漢字 かな"]
-    together = languages.predict(texts, 3)
+    together = languages.predict(texts)
     assert [found[0] for found in together[:6]] == ["und", "north", "und", "south", "und", "north"]
     for text, (lang, score, _) in zip(texts, together):
-        assert languages.predict([text], 3)[0][:2] == (lang, pytest.approx(score, abs=1e-6))
+        assert languages.predict([text])[0][:2] == (lang, pytest.approx(score, abs=1e-6))
 
 
 def test_unknown_scripts_and_unwanted_languages_are_rejected(spark, languages):

@@ -63,3 +63,28 @@ def test_one_row_of_each_group_stays_even_if_it_is_repeated(started, odd_texts,
     distinct_rows = list(set(listed(odd_texts)))
     expected = Counter(verdict[0] for verdict in report(distinct_rows) if verdict[3])
     assert Counter(started[name].result()["doc_id"].to_pylist()) == expected
+
+
+def test_exactly_the_odd_rows_without_a_benchmark_window_stay(spark, started, odd_texts, listed):
+    items = rows(stored(spark, odd_texts, "benchmark"), "item_id", "text")
+    expected = Counter(report[0] for report in brute_force.contamination(listed(odd_texts), items) if not report[-1])
+    assert Counter(started["decontamination"].result()["doc_id"].to_pylist()) == expected
+
+
+def test_exactly_the_odd_rows_with_letters_stay_also_without_a_lang_column(spark, started, odd_texts, listed):
+    unlabelled = FILTERS["language_id"](spark, stored(spark, odd_texts, "documents").drop("lang"), odd_texts)
+    expected = Counter(doc_id for doc_id, text in listed(odd_texts) if any(map(str.isalpha, text)))
+    for kept in (started["language_id"].result(), unlabelled.toArrow()):
+        assert Counter(kept["doc_id"].to_pylist()) == expected
+
+
+def test_every_odd_row_is_encoded_and_decodes_to_its_text(spark, odd_texts, listed, byte_level):
+    tokens = corpus_pipeline.encode_tokens(spark, stored(spark, odd_texts, "documents"), odd_texts)
+    assert Counter(rows(bpe.decode(tokens, byte_level), "doc_id", "text")) == Counter(listed(odd_texts))
+
+
+def test_a_mix_of_known_languages_stays_unless_too_little_of_the_text_is_in_them(spark):
+    labelled = [(seed, prose(seed, 200, lang), lang) for seed, lang in enumerate(["north", "south"] * 3)]
+    mixed = f"{prose(7, 25)} {prose(8, 25, 'south')} {'совсем другой ' * 25}"
+    docs = spark.createDataFrame(made_up.table("documents", [*labelled, (9, mixed)]))
+    assert [corpus_pipeline.keep_known_languages(spark, docs, "", share).count() for share in (0.3, 0.6)] == [7, 6]

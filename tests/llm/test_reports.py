@@ -69,6 +69,13 @@ def test_a_report_agrees_with_brute_force(request, result, listed, name, tables)
     assert _rows(found) == Counter(getattr(brute_force, name)(listed(request.getfixturevalue(tables))))
 
 
+@pytest.mark.parametrize("tables", TABLES[:2])
+def test_contamination_agrees_with_brute_force(request, spark, result, listed, tables):
+    folder = request.getfixturevalue(tables)
+    items = spark.read.parquet(table_path(folder, "benchmark")).select("item_id", "text").collect()
+    assert _rows(result("contamination_report", tables)) == Counter(brute_force.contamination(listed(folder), items))
+
+
 @pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize("name", [name for name in COLUMNS if sql_of(getattr(reports, name))])
 def test_a_report_agrees_with_sql(request, result, name, tables):
