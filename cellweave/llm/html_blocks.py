@@ -19,7 +19,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 # Elements whose content is markup, but no running text.
 MUTE_TAGS = frozenset("audio button canvas datalist map object select svg template video".split())
-# Elements, landmark roles and words in a class or id that mark the furniture around an article.
+# Elements and landmark roles that mark the furniture around an article, and words in a class or id that hint at it.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
@@ -31,6 +31,13 @@ FURNITURE_WORDS = frozenset(
 )
 # A class with one of these describes a state or a topic, as in "has-sidebar" or "tag-social".
 MODIFIER_WORDS = frozenset("category has is no tag with without".split())
+# Words that only say how a thing is laid out, as in "comment-list" or "adSlot".
+LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box buttons container inner item label left links list panel posts right section "
+    "slot text thread top wrap wrapper".split()
+)
+# Classes within these colour the syntax of a listing.
+CODE_TAGS = frozenset("code pre".split())
 # An element that is still open ends when one of these starts right inside it.
 ENDED_BY = {
     "dd": {"dd", "dt"},
@@ -58,8 +65,9 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Element:
     """An open element, with what it inherits from those around it.
 
-    Elements are numbered from 1. ``article_no`` and ``furniture`` are the numbers of the innermost article
-    element and of the innermost that marks furniture, or 0. ``in_article`` also holds in a page's main part.
+    Elements are numbered from 1. ``article_no``, ``furniture`` and ``suspect`` are the numbers of the innermost article
+    element, of the innermost that is marked as furniture, and of the innermost whose name only hints at that; or 0.
+    ``in_article`` also holds in a page's main part.
     """
 
     tag: str = ""
@@ -70,16 +78,22 @@ class Element:
     in_article: bool = False
     article_no: int = 0
     furniture: int = 0
+    suspect: int = 0
+    in_code: bool = False
     mute: bool = False
 
 
 @dataclass(frozen=True, slots=True)
 class Block:
-    """The text between two block boundaries, and the element in which it starts."""
+    """The text between two block boundaries, and the element in which it starts.
+
+    ``shared_depth`` counts the elements that hold both it and the block before.
+    """
 
     text: str
     link_density: float
     element: Element
+    shared_depth: int
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -92,7 +106,8 @@ def text_blocks(page: str) -> list[Block]:
     def end_block() -> None:
         if text := " ".join("".join(part for part, _ in parts).split()):
             linked = sum(len(" ".join(part.split())) for part, element in parts if element.in_link)
-            blocks.append(Block(text, linked / len(text), next(element for part, element in parts if part.strip())))
+            element = next(element for part, element in parts if part.strip())
+            blocks.append(Block(text, linked / len(text), element, open_elements.least_depth()))
         parts.clear()
 
     for text, tag, attributes in _tokens(page):
@@ -118,7 +133,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str | None]]:
     while markup := _MARKUP.search(page, position):
         text, tag, position = page[position : markup.start()], (markup["tag"] or "").lower(), markup.end()
         if tag in RAW_TAGS and not markup["slash"]:
-            if not markup["attributes"].endswith("/"):
+            if tag in ("script", "style") or not markup["attributes"].endswith("/"):
                 position = _RAW_END[tag].search(page, position).end()
             yield text, "", None
         else:
@@ -133,17 +148,23 @@ def _decoded(text: str) -> str:
 
 class _OpenElements:
     def __init__(self):
-        self._stack, self._open, self._number = [Element()], Counter(), 0
+        self._stack, self._open, self._number, self._least_depth = [Element()], Counter(), 0, 0
 
     @property
     def current(self) -> Element:
         return self._stack[-1]
 
+    def least_depth(self) -> int:
+        """The fewest elements that were open at any time since the last call."""
+        least, self._least_depth = self._least_depth, len(self._stack) - 1
+        return least
+
     def close(self, tag: str) -> None:
         """End the innermost ``tag`` and all that is open inside it. A stray end tag does nothing."""
         while self._open[tag]:
             closed = self._stack.pop().tag
             self._open[closed] -= 1
+            self._least_depth = min(self._least_depth, len(self._stack) - 1)
             if closed == tag:
                 break
 
@@ -154,13 +175,15 @@ class _OpenElements:
             self.close("a")
         outer, is_block = self.current, tag in BLOCK_TAGS
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-        role, words = attributes.get("role", "").lower(), () if tag in ("html", "body") else _name_words(attributes)
+        role, in_code = attributes.get("role", "").lower(), outer.in_code or tag in CODE_TAGS
+        words, heads = _name_words({} if in_code or tag in ("html", "body") else attributes)
         is_main = tag == "main" or role == "main" or attributes.get("itemprop") == "articleBody"
         is_article = tag == "article" or role == "article"
         # An article's own header holds its title.
-        is_page_header = (tag == "header" or "header" in words) and not outer.in_article
+        is_page_header = (tag == "header" or "header" in heads) and not outer.in_article
         is_landmark = is_page_header or tag in FURNITURE_TAGS or role in FURNITURE_ROLES
-        is_named = not is_main and not FURNITURE_WORDS.isdisjoint(words)
+        is_named = not is_main and not FURNITURE_WORDS.isdisjoint(heads)
+        is_suspect = is_block and not FURNITURE_WORDS.isdisjoint(words)
         furniture = self._number + 1 if is_landmark or is_named else outer.furniture
         self._number += 1
         self._open[tag] += 1
@@ -174,15 +197,26 @@ class _OpenElements:
                 in_article=outer.in_article or is_article or is_main,
                 article_no=self._number if is_article else outer.article_no,
                 furniture=0 if is_main else furniture,
+                suspect=0 if is_main or is_article else self._number if is_suspect else outer.suspect,
+                in_code=in_code,
                 mute=outer.mute or tag in MUTE_TAGS or _is_hidden(attributes) or (is_named and not is_block),
             )
         )
 
 
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    worded = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    return {word for words in worded if MODIFIER_WORDS.isdisjoint(words) for word in words}
+def _name_words(attributes: dict[str, str]) -> tuple[set[str], set[str]]:
+    """The words of an element's classes and id, and the heads among them, which say what it is.
+
+    A name's head is its last word but for layout: "user-comment-list" is about comments, "related-work" about work.
+    A name that starts with "content" has none, as in "content-sidebar-wrap".
+    """
+    words, heads = set(), set()
+    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+        parts = [word for word in map(str.lower, _NAME_WORD.findall(name)) if word not in LAYOUT_WORDS]
+        if parts and MODIFIER_WORDS.isdisjoint(parts):
+            words.update(parts)
+            heads.update([] if parts[0] == "content" else parts[-1:])
+    return words, heads
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

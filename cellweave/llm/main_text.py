@@ -2,8 +2,9 @@
 
 The first pass judges each block by itself: its length, its share of stop words and its share of link text.
 In the second, the blocks that stayed ambiguous take their label from the nearest decided ones on both sides.
-What the markup says outright counts too: navigation, forms, adverts and the like are bad from the start,
-and within a marked article an ambiguous block gets the benefit of the doubt.
+What the markup says outright counts too: navigation, forms, adverts and the like are bad from the start, and within
+a marked article an ambiguous block gets the benefit of the doubt. A class that merely hints at furniture gives way to
+what the rules find in its element. Where the stop words don't fit the language, length and links decide alone.
 """
 
 import re
@@ -26,11 +27,15 @@ STOP_WORDS = frozenset(
     "au aux avec ce dans de du elle en est et il la le les mais ne ou par pas pour que qui sont sur un une "
     "al como con del el es las lo los más no para pero por se su una y".split()
 )
-# The headings under which readers' comments stand in those languages, perhaps with their number.
+# The headings under which readers' comments stand in those languages. A number or an invitation leaves no doubt.
+_COMMENTS = "comments?|kommentare?|commentaires?|comentarios?"
 _COMMENT_HEADING = re.compile(
-    r"(?i)(\d+ |reader )?(comments?|replies|responses|leave a (reply|comment)|kommentare?|commentaires?|comentarios?)"
-    r"( \(\d+\))?:?"
+    rf"(?i)(?:(?P<bare>{_COMMENTS})|(?:\d+|reader) (?:{_COMMENTS}|replies|responses)"
+    rf"|(?:{_COMMENTS}|replies|responses) \(\d+\)|leave a (?:reply|comment)):?"
 )
+# Letters beyond the Latin script, and those of Chinese, Japanese and Korean, each of which says as much as three.
+_NOT_LATIN = re.compile("[\u0370-\u1dff\u3040-\ud7ff]")
+_DENSE = re.compile("[\u3040-\ud7ff]")
 
 
 class Label(Enum):
@@ -41,6 +46,7 @@ class Label(Enum):
 
 
 Judged = tuple[Block, Label]
+_PROSE = (Label.GOOD, Label.NEARLY_GOOD)
 
 
 @dataclass(frozen=True)
@@ -58,7 +64,8 @@ class BlockRules:
     def main_text(self, page: str) -> str:
         """The good blocks of a page, one per line."""
         blocks = text_blocks(page)
-        return self._good_text(blocks) or self._good_text(self._unwrapped(blocks))
+        text = self._good_text(blocks) or self._good_text(blocks, hints=False)
+        return text or self._good_text(self._unwrapped(blocks))
 
     def _unwrapped(self, blocks: list[Block]) -> list[Block]:
         """The blocks of supposed furniture that has a main heading and good text: it wraps the whole page."""
@@ -68,12 +75,21 @@ class BlockRules:
         wrappers = titled & good
         return [bare for block, bare in zip(blocks, plain) if block.element.furniture in wrappers]
 
-    def _good_text(self, blocks: list[Block]) -> str:
-        judged = _before_comments([(block, self.label(block)) for block in blocks])
+    def _good_text(self, blocks: list[Block], hints: bool = True) -> str:
+        judged = [(block, self.label(block)) for block in blocks]
+        if self._is_foreign(judged):
+            judged = [(block, self.label(block, by_stop_words=False)) for block in blocks]
+        judged = _without_comments(_without_suspects(judged) if hints else judged)
         marked = _marked_article(judged)
-        return "\n".join(block.text for block in _second_pass(marked or judged, in_article=bool(marked)))
+        return "\n".join(block.text for block in _second_pass(marked or _from_title(judged), in_article=bool(marked)))
 
-    def label(self, block: Block) -> Label:
+    def _is_foreign(self, judged: list[Judged]) -> bool:
+        """Whether most of a page's longer blocks lack stop words, so that these can't be of its language."""
+        prose = sum(len(block.text) for block, label in judged if label in _PROSE)
+        lengths = (len(block.text) for block, _ in judged if self.label(block, by_stop_words=False) in _PROSE)
+        return sum(lengths) > 2 * prose
+
+    def label(self, block: Block, by_stop_words: bool = True) -> Label:
         """The first pass: what a block is by itself."""
         in_article = block.element.in_article
         max_link_density = self.max_article_link_density if in_article else self.max_link_density
@@ -82,17 +98,22 @@ class BlockRules:
             return Label.BAD
         if not in_article and "\N{COPYRIGHT SIGN}" in block.text:
             return Label.BAD
-        if len(block.text) < self.short_length:
+        is_latin = block.text.isascii() or 2 * len(_NOT_LATIN.sub("", block.text)) > len(block.text)
+        length = len(block.text) if is_latin else 3 * len(block.text) - 2 * len(_DENSE.sub("", block.text))
+        if length < self.short_length:
             return Label.AMBIGUOUS
-        words = block.text.lower().split()
-        stop_density = sum(word.strip(string.punctuation) in self.stop_words for word in words) / len(words)
-        if stop_density >= self.high_stop_density and len(block.text) >= self.long_length:
+        stop_density = self._stop_density(block.text) if by_stop_words and is_latin else 1.0
+        if stop_density >= self.high_stop_density and length >= self.long_length:
             return Label.GOOD
         if stop_density >= self.low_stop_density:
             return Label.NEARLY_GOOD
-        # Code, tables and unknown languages have few stop words, and yet may belong to the text around them.
+        # Code and tables have few stop words, and yet may belong to the text around them.
         return Label.AMBIGUOUS if in_article or not block.link_density else Label.BAD
 
+    def _stop_density(self, text: str) -> float:
+        words = text.lower().split()
+        return sum(word.strip(string.punctuation) in self.stop_words for word in words) / len(words)
+
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """Add ``text``: the article in the whole of ``html``, without markup and without the furniture around it.
@@ -106,13 +127,53 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     return annotate(pages, lambda page: F.struct(extract(page).alias("text")), column="html")
 
 
-def _before_comments(judged: list[Judged]) -> list[Judged]:
-    """The blocks up to a heading that announces the readers' comments on some text."""
-    has_text = False
-    for place, (block, label) in enumerate(judged):
-        if has_text and block.element.block_tag in HEADING_TAGS and _COMMENT_HEADING.fullmatch(block.text):
-            return judged[:place]
-        has_text |= label in (Label.GOOD, Label.NEARLY_GOOD)
+def _as_furniture(block: Block) -> Judged:
+    return replace(block, element=replace(block.element, furniture=block.element.block_no or 1)), Label.BAD
+
+
+def _without_suspects(judged: list[Judged]) -> list[Judged]:
+    """An element whose name hints at furniture is that, unless it has a good block, or prose and a heading."""
+    suspects = [(block.element, label) for block, label in judged if block.element.suspect]
+    titled = {element.suspect for element, _ in suspects if element.block_tag in HEADING_TAGS}
+    prose = {element.suspect for element, label in suspects if label in _PROSE}
+    cleared = {0} | {element.suspect for element, label in suspects if label is Label.GOOD} | (prose & titled)
+    return [(block, label) if block.element.suspect in cleared else _as_furniture(block) for block, label in judged]
+
+
+def _without_comments(judged: list[Judged]) -> list[Judged]:
+    """Readers' comments reach from their heading to the next one as high, or to the end of the element around them."""
+    kept, has_text, heading_tag, depth = [], False, None, 0
+    for (block, label), (following, _) in zip(judged, [*judged[1:], (None, None)]):
+        tag = block.element.block_tag
+        if heading_tag and (block.shared_depth < depth or (tag in HEADING_TAGS and tag <= heading_tag)):
+            heading_tag = None
+        if has_text and not heading_tag and tag in HEADING_TAGS and _announces_comments(block, following):
+            heading_tag, depth = tag, following.shared_depth if following else 0
+        has_text |= label in _PROSE
+        kept.append(_as_furniture(block) if heading_tag else (block, label))
+    return kept
+
+
+def _announces_comments(heading: Block, following: Block | None) -> bool:
+    """A bare "Comments" amid the text's own paragraphs is one of its sections."""
+    if not (wording := _COMMENT_HEADING.fullmatch(heading.text)):
+        return False
+    amid_text = following and following.element.parent_no == heading.element.parent_no
+    amid_text = amid_text and following.element.block_tag == "p" and following.shared_depth == heading.shared_depth
+    return not (wording["bare"] and amid_text)
+
+
+def _from_title(judged: list[Judged]) -> list[Judged]:
+    """The blocks from the main heading on, if no good one comes before. The paragraph under it opens the text."""
+    for place, (block, label) in enumerate(judged[:-1]):
+        if label is Label.GOOD:
+            break
+        following, verdict = judged[place + 1]
+        if block.element.block_tag == "h1" and Label.BAD not in (label, verdict):
+            opens = following.element.block_tag == "p" and following.element.parent_no == block.element.parent_no
+            if opens and not any(later in _PROSE for _, later in judged[place:]):
+                verdict = Label.GOOD
+            return [judged[place], (following, verdict), *judged[place + 2 :]]
     return judged
 
 
@@ -166,5 +227,5 @@ def _last_decided(judged: list[Judged]) -> list[Judged | None]:
 
 
 def _are_sibling_paragraphs(one: Block, other: Block) -> bool:
-    same_parent = one.element.parent_no == other.element.parent_no
-    return same_parent and one.element.block_tag in ("p", "pre", "blockquote") and other.element.block_tag == "p"
+    are_paragraphs = one.element.block_tag in ("p", "pre", "blockquote") and other.element.block_tag in ("p", "h1")
+    return are_paragraphs and one.element.parent_no == other.element.parent_no

@@ -1,5 +1,6 @@
 """Block rules on made-up pages, with and without markup that says what is what."""
 
+import re
 import time
 
 import pytest
@@ -66,6 +67,63 @@ def test_a_teaser_marked_as_an_article_does_not_hide_the_text():
     assert BlockRules().main_text(f"<div><p>{LONG}</div>{LINKS}<article>Read on</article>") == LONG
 
 
+@pytest.mark.parametrize(
+    "sentence",
+    [
+        "Река поднялась ночью, и к утру вода стояла у дверей домов в нижней части города. ",
+        "Rzeka wezbrała w nocy, a rano woda stała już pod drzwiami domów w dolnej części miasta. ",
+        "河水在夜里上涨，到了早上，水已经漫到城里低处人家的门口。",
+    ],
+)
+def test_other_languages_go_by_length_and_links(sentence):
+    page = f"{LINKS}<div>Log in</div><div>{sentence * 3}</div><div>{sentence * 4}</div>{LINKS}<div>{MEDIUM}</div>"
+    assert BlockRules().main_text(page).split("\n") == [(sentence * n).strip() for n in (3, 4)]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article class="post comments-open"><h2>Flood</h2><p>{LONG}<p>Yes.</article>',
+        f'<h1>Flood</h1><div class="content-sidebar-wrap"><p>{LONG}<p>Yes.</div>',
+        f'<h1>Flood</h1><div class="content-sidebar-wrap"><p>{MEDIUM}</div>',
+        f'<article><p>{LONG}<section id="related-work"><h2>Related work</h2><p>{MEDIUM}</section></article>',
+        f'<article><h1>Flood</h1><section id="social-history"><p>{LONG}<p>Yes.</section><p>{LONG}</article>',
+        f"<article><h1>Flood</h1><p>{LONG}<h2>Responses</h2><ul><li>{MEDIUM}</ul><h2>Aftermath</h2><p>{LONG}</article>",
+        f"<div><h1>Flood</h1><p>{LONG}<h2>Comments</h2><p>{LONG}</div>",
+        f'<article><p>{LONG}<pre><code>x = 1 <span class="hljs-comment"># one</span></code></pre></article>',
+    ],
+)
+def test_names_and_headings_that_only_sound_like_furniture_cost_no_text(page):
+    assert BlockRules().main_text(LINKS + page + LINKS).split() == re.sub("<[^>]*>", " ", page).split()
+
+
+def test_comments_end_with_the_element_that_holds_them():
+    page = f"<article><h1>Flood</h1><p>{LONG}<div><h3>Comments</h3><div>{LONG}</div><p>{LONG}</div><p>{MEDIUM}"
+    assert BlockRules().main_text(page).split("\n") == ["Flood", LONG, MEDIUM]
+
+
+def test_a_hinted_element_without_prose_goes_and_so_does_every_script():
+    page = f"<article><p>{LONG}<div class=share-this-story>Tell a friend</div><script src=/js/>var a=1;</script>"
+    assert BlockRules().main_text(page) == LONG
+
+
+@pytest.mark.parametrize(
+    "without_rule",
+    [{"short_length": 0, "long_length": 0}, {"low_stop_density": 0, "high_stop_density": 0}, {"max_link_density": 1}],
+)
+def test_each_of_the_three_rules_keeps_something_out(without_rule):
+    page = f"<div>To the top</div><hr><p>{LONG}<p>{LONG}<div>{f'{KEYWORDS} ' * 3}</div><div><a href=x>{LONG}</a></div>"
+    assert BlockRules().main_text(page) == f"{LONG}\n{LONG}" != BlockRules(**without_rule).main_text(page)
+
+
+def test_the_sample_pages_give_the_same_text_without_their_semantic_markup(medium, local):
+    def bare(page):
+        return re.sub(r"<(/?)(?:article|nav|footer|header|aside|main|div)\b[^>]*>", r"<\1div>", page)
+
+    pages, extract = local(medium, "pages").html, BlockRules().main_text
+    assert sum(extract(bare(page)) == extract(page) for page in pages) >= 0.98 * len(pages)
+
+
 @pytest.mark.parametrize("unit", ["<div>", "<a ", '<a b="', "<!--", "</x>", "<b><p>", "&#1", "<script>", "<a b= "])
 def test_broken_markup_takes_no_quadratic_time(unit):
     started = time.process_time()
