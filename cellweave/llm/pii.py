@@ -1,12 +1,13 @@
 """Finding and redacting personal data with patterns and a skip-chain conditional random field.
 
 What the patterns find is fixed evidence. The field adds what has no fixed form: names, credentials and
-local phone numbers. Its skip edges carry a label from a telling mention ("Dr. Okafor") to the other mentions
-of the same token, however far away in the document.
+local phone numbers. A first pass along the chain of tokens finds the *telling* mentions ("Dr. Okafor"). All similar
+tokens of the document then share their potentials, and messages pass over the chain and the skip edges until they
+agree. So plain mentions can't outvote a telling one, however many they are.
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched, pairwise
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.batches import changes
 from cellweave.llm import sampling, skip_chain
+from cellweave.llm.arrays import block_bounds
 from cellweave.llm.frames import annotate, sliced_udf
 from cellweave.llm.pii_examples import surrogate_examples
 from cellweave.llm.pii_patterns import Span, pattern_spans
@@ -23,6 +25,10 @@ from cellweave.llm.pii_tokens import LABELS, FeatureSpace, Tokens
 _EXAMPLES_PER_BATCH = 100
 # Tokens of one label form one span if at most this many characters stand between them.
 _MAX_GAP = 2
+# The kinds that one token gives away wherever it stands. A group of digits is a phone number only among the others.
+_SHARED_LABELS = [LABELS.index("name"), LABELS.index("secret")]
+# A block of a long text is tagged with so many characters of the text on either side.
+_CONTEXT = 1000
 _FOUND = "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>, redacted string"
 
 
@@ -34,26 +40,78 @@ class PiiTagger:
     field: skip_chain.SkipChainCrf
 
     def added_spans(self, texts: list[str], known: list[list[Span]], min_probability: float) -> list[list[Span]]:
-        """The spans that the field finds in each text beside the ``known`` ones, which they never overlap.
+        """The spans that the field finds in each text beside the ``known`` ones, which they never overlap."""
+        bounds, added = [list(block_bounds(text)) for text in texts], {}
+        if short := [row for row, blocks in enumerate(bounds) if len(blocks) == 1]:
+            reading = _Reading(self, [texts[row] for row in short], [known[row] for row in short], min_probability)
+            added = dict(zip(short, reading.spans(reading.told())))
+        for row in set(range(len(texts))) - set(short):
+            added[row] = self._added_in_blocks(texts[row], bounds[row], known[row], min_probability)
+        return [added[row] for row in range(len(texts))]
+
+    def _added_in_blocks(self, text: str, bounds: list, known: list[Span], min_probability: float) -> list[Span]:
+        """Read a long text twice, a block at a time. Only what its telling mentions tell is carried along."""
+
+        def read(start: int, end: int) -> tuple[int, _Reading]:
+            first, last = max(0, start - _CONTEXT), end + _CONTEXT
+            near = [_shifted(span, -first) for span in known if first < span.end and span.start < last]
+            return first, _Reading(self, [text[first:last]], [near], min_probability)
+
+        told, added = {}, []
+        for start, end in reversed(bounds):
+            told |= read(start, end)[1].told()
+        for start, end in bounds:
+            first, reading = read(start, end)
+            added += [_shifted(span, first) for span in reading.spans(told)[0] if start <= first + span.start < end]
+        return added
 
-        Messages in a loop can confirm each other out of nothing. So a span counts only if one of its
-        tokens, or another mention of that, looks like personal data by its own features.
-        """
-        tokens = Tokens(texts)
-        graph = self.space.graph(tokens, tokens.labels_of(known, default=-1))
-        marginals, by_features = self.field.marginals(graph)
-        found = np.flatnonzero((marginals[0] <= 1 - min_probability) & (graph.given < 0))
-        labels, text_no = marginals[1:, found].argmax(axis=0) + 1, tokens.text_no[found]
-        starts, ends = (places[found] - tokens.text_starts[text_no] for places in (tokens.starts, tokens.ends))
-
-        apart = changes(text_no, labels, found - np.arange(len(found))) | (starts - np.roll(ends, 1) > _MAX_GAP)
-        grounded = _for_all_mentions(by_features[0] < 0.5, *graph.edges[1])[found]
-        added = [[] for _ in texts]
-        for first, end in pairwise([*np.flatnonzero(apart), len(found)]):
-            if grounded[first:end].any():
-                added[text_no[first]].append(Span(LABELS[labels[first]], int(starts[first]), int(ends[end - 1])))
+
+class _Reading:
+    """Some texts as a graph, with the labels of their ``telling`` tokens and 0 for the others."""
+
+    def __init__(self, tagger: PiiTagger, texts: list[str], known: list[list[Span]], min_probability: float):
+        self.field, self.tokens, self.min_probability = tagger.field, Tokens(texts), min_probability
+        given = self.tokens.labels_of(known, default=-1)
+        likenesses = self.tokens.likenesses(given)
+        self.graph, self.telling = tagger.space.graph(self.tokens, given, likenesses), np.zeros(len(given), np.intp)
+        self.mentions = np.where(likenesses, likenesses + 2 * self.tokens.text_no.astype(np.uint64), 0)
+        chain, skips = self.graph.edges
+        for label, first, last in self._runs(replace(self.graph, edges=(chain, skips[:, :0]))):
+            self.telling[first : last + 1] = label
+
+    def told(self) -> dict[int, int]:
+        """For each number in ``mentions``, which similar tokens of one text share, its first telling label."""
+        sharing = np.flatnonzero(np.isin(self.telling, _SHARED_LABELS) & (self.mentions > 0))[::-1]
+        return dict(zip(self.mentions[sharing].tolist(), self.telling[sharing].tolist()))
+
+    def spans(self, told: dict[int, int]) -> list[list[Span]]:
+        tokens, shared = self.tokens, self.telling.copy()
+        sharing = np.flatnonzero(np.isin(self.mentions, np.fromiter(told, np.uint64)))
+        shared[sharing] = [told[mention] for mention in self.mentions[sharing].tolist()]
+        added = [[] for _ in tokens.text_starts]
+        for label, first, last in self._runs(replace(self.graph, shared=shared)):
+            span, row = Span(LABELS[label], int(tokens.starts[first]), int(tokens.ends[last])), tokens.text_no[first]
+            added[row].append(_shifted(span, -int(tokens.text_starts[row])))
         return added
 
+    def _runs(self, graph: skip_chain.TokenGraph) -> list[tuple[int, int, int]]:
+        """The label, first and last token of each run of personal data.
+
+        Messages in a loop can confirm each other out of nothing. So a run counts only if one of its
+        tokens, or another mention of that, looks like personal data by its own potential.
+        """
+        (marginals, by_potentials), tokens = self.field.marginals(graph), self.tokens
+        found = np.flatnonzero((marginals[0] <= 1 - self.min_probability) & (graph.given < 0))
+        labels, gaps = marginals[1:, found].argmax(axis=0) + 1, tokens.starts[found] - np.roll(tokens.ends[found], 1)
+        apart = changes(tokens.text_no[found], labels, found - np.arange(len(found))) | (gaps > _MAX_GAP)
+        grounded = _for_all_mentions(by_potentials[0] < 0.5, *graph.edges[1])[found]
+        runs = pairwise([*np.flatnonzero(apart), len(found)])
+        return [(labels[first], found[first], found[end - 1]) for first, end in runs if grounded[first:end].any()]
+
+
+def _shifted(span: Span, by: int) -> Span:
+    return Span(span.kind, span.start + by, span.end + by)
+
 
 def train_tagger(examples: Iterable[tuple[str, list[Span]]]) -> PiiTagger:
     """Fit a tagger to texts with all their spans of personal data, whose kinds are among ``LABELS``."""
@@ -64,7 +122,8 @@ def train_tagger(examples: Iterable[tuple[str, list[Span]]]) -> PiiTagger:
         texts, spans = map(list, zip(*batch))
         tokens = Tokens(texts)
         given = tokens.labels_of([pattern_spans(text) for text in texts], default=-1)
-        batches.append((space.graph(tokens, given), np.where(given >= 0, given, tokens.labels_of(spans, default=0))))
+        graph = space.graph(tokens, given, tokens.likenesses(given))
+        batches.append((graph, np.where(given >= 0, given, tokens.labels_of(spans, default=0))))
     return PiiTagger(space, skip_chain.train(batches, space.n_features, len(LABELS)))
 
 
@@ -88,8 +147,8 @@ def find_pii(docs: DataFrame, tagger: PiiTagger, min_probability: float = 0.8) -
     there; the field adds tokens that are personal data with ``min_probability`` or more.
 
     Null and empty texts have no spans and redact to the empty text. Each whole text is tagged on its own,
-    so ids may be null and repeated rows agree. Other columns are passed on unless they have an output's
-    name; an empty table stays empty.
+    so ids may be null and repeated rows agree; a long one in blocks that share their telling mentions. Other
+    columns are passed on unless they have an output's name; an empty table stays empty.
     """
     tag = sliced_udf(lambda texts: _tag(texts.to_pylist(), tagger, min_probability), _FOUND)
 

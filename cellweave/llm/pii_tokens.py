@@ -1,5 +1,6 @@
 """The tokens of some texts as a graph for the personal-data tagger: their features and their skip edges."""
 
+import re
 import unicodedata
 from dataclasses import dataclass, field
 from typing import Self
@@ -7,6 +8,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from cellweave.functions.batches import changes
 from cellweave.llm.arrays import code_points, mix, per_character
@@ -24,13 +26,16 @@ _N_SHAPES = _N_CASINGS * (len(_LENGTH_STEPS) + 1)
 _MIN_SKIP_LENGTH = 3
 # A long token hardly ever recurs, so the features know it by its first characters: those name a key's issuer.
 _LONG_TOKEN, _STEM_LENGTH = 16, 4
+# Longer words than this are alike if they differ only in doubled letters or a final s.
+_SHORT_WORD = 4
+_SLIPS = re.compile(r"(.)(?=\1)|s$")
 
 
 class Tokens:
     """The runs of letters and digits in some texts. Whatever stands between two of them is a *gap*."""
 
     def __init__(self, texts: list[str]):
-        points, self.text_starts = code_points(texts)
+        self._texts, (points, self.text_starts) = texts, code_points(texts)
         kinds = per_character(points, _kind, np.uint8)
         edges = np.flatnonzero(np.diff(kinds > 0, prepend=False))
         self.starts, self.ends = edges[::2], edges[1::2]
@@ -61,18 +66,29 @@ class Tokens:
                 labels[first : np.searchsorted(self.starts, offset + end)] = LABELS.index(kind)
         return labels
 
-    def skip_edges(self, given: np.ndarray) -> np.ndarray:
-        """Tie each distinctive token to the next in its text that is the same but for case, unless they adjoin.
+    def likenesses(self, given: np.ndarray) -> np.ndarray:
+        """A number that similar distinctive tokens share, and 0 for all that aren't distinctive.
 
         Distinctive are those with a capital or a digit, and the parts of known personal data. So "Okafor",
-        "OKAFOR's" and the address "okafor@..." are tied, in as many edges as they occur. The edges of one
-        token's mentions follow each other.
+        "OKAFOR's", "Ókaffors" and the address "okafor@..." have one number.
         """
         stands_out = ((self.casings & (_UPPER | _DIGIT)) > 0) | (given > 0)
         chosen = np.flatnonzero(stands_out & (self.ends - self.starts >= _MIN_SKIP_LENGTH))
-        chosen = chosen[np.lexsort((self.words[chosen], self.text_no[chosen]))]
+        _, firsts, word_no = np.unique(self.words[chosen], return_index=True, return_inverse=True)
+        joined, places = "\n".join(self._texts), (ends[chosen[firsts]].tolist() for ends in (self.starts, self.ends))
+        likenesses = np.zeros(len(self.starts), np.uint64)
+        likenesses[chosen] = np.array([_likeness(joined[start:end]) for start, end in zip(*places)], np.uint64)[word_no]
+        return likenesses
+
+    def skip_edges(self, likenesses: np.ndarray) -> np.ndarray:
+        """Tie each distinctive token to the next similar one in its text, unless they adjoin.
+
+        The edges of one token's mentions follow each other.
+        """
+        chosen = np.flatnonzero(likenesses)
+        chosen = chosen[np.lexsort((likenesses[chosen], self.text_no[chosen]))]
         distant = np.diff(chosen, prepend=0) > 1
-        repeats = np.flatnonzero(~changes(self.text_no[chosen], self.words[chosen]) & distant)
+        repeats = np.flatnonzero(~changes(self.text_no[chosen], likenesses[chosen]) & distant)
         return np.array([chosen[repeats - 1], chosen[repeats]])
 
     def shifted(self, values: np.ndarray, by: int) -> np.ndarray:
@@ -104,11 +120,11 @@ class FeatureSpace:
     def n_features(self) -> int:
         return sum(size for _, size in self._templates(Tokens([""])))
 
-    def graph(self, tokens: Tokens, given: np.ndarray) -> TokenGraph:
+    def graph(self, tokens: Tokens, given: np.ndarray, likenesses: np.ndarray) -> TokenGraph:
         values, sizes = zip(*self._templates(tokens))
         features = np.array(values) + (np.cumsum(sizes) - sizes)[:, None]
         followers = np.flatnonzero(~tokens.opens_text)
-        return TokenGraph(features, (np.array([followers - 1, followers]), tokens.skip_edges(given)), given)
+        return TokenGraph(features, (np.array([followers - 1, followers]), tokens.skip_edges(likenesses)), given)
 
     def _templates(self, tokens: Tokens) -> list[tuple[np.ndarray, int]]:
         """Each template's value for every token, and its number of values."""
@@ -131,6 +147,15 @@ def _numbered(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, int]:
     return places.to_numpy().astype(np.intp) + 2, len(known) + 2
 
 
+def _likeness(token: str) -> int:
+    plain = token.lower()
+    if not plain.isascii():
+        plain = "".join(part for part in unicodedata.normalize("NFD", plain) if not unicodedata.combining(part))
+    if len(plain) > _SHORT_WORD and plain.isalpha() and len(folded := _SLIPS.sub("", plain)) > _SHORT_WORD:
+        plain = folded
+    return xxhash.xxh3_64_intdigest(plain.encode()) | 1
+
+
 def _kind(character: str) -> int:
     if character.isdigit():
         return _DIGIT

@@ -6,15 +6,18 @@ graph then has loops, so marginals come from loopy belief propagation.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import count, islice
 
 import numpy as np
 
-MAX_SWEEPS = 30
 TOLERANCE = 1e-3
 
 _TRAINING_SWEEPS = 4
 _CERTAIN = 30.0
-_DAMPING = 0.25
+# What a label gains over the others at a token that shares the potential of a telling mention.
+_SHARED = 12.0
+# Messages move by a share of their change that falls from sweep to sweep, so that even a loop which swings settles.
+_DAMPING, _COOLING = 0.25, 0.98
 
 
 @dataclass(frozen=True)
@@ -23,12 +26,13 @@ class TokenGraph:
 
     ``features`` has a row of feature numbers per template. ``edges`` has the chain's and the skip edges,
     each as two rows of token numbers, with no token twice in a row. ``given`` is a token's label if that
-    is known, and else -1.
+    is known, and else -1. ``shared`` is the label that a token has by a more telling mention, and else 0.
     """
 
     features: np.ndarray
     edges: tuple[np.ndarray, np.ndarray]
     given: np.ndarray
+    shared: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -41,33 +45,39 @@ class SkipChainCrf:
     def marginals(self, graph: TokenGraph) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each label (rows) for each token (columns): in the graph, and by its features alone."""
         evidence = self._evidence(graph)
-        return _softmax(self._propagate(graph, evidence, MAX_SWEEPS)[0]), _softmax(evidence)
+        return _softmax(self._propagate(graph, evidence)[0]), _softmax(evidence)
 
     def _evidence(self, graph: TokenGraph) -> np.ndarray:
         evidence = np.ascontiguousarray(sum(self.weights.take(row, axis=0) for row in graph.features).T)
+        if graph.shared is not None:
+            sharing = np.flatnonzero(graph.shared)
+            evidence[graph.shared[sharing], sharing] = evidence[:, sharing].max(axis=0) + _SHARED
         known = np.flatnonzero(graph.given >= 0)
         evidence[:, known] = -_CERTAIN
         evidence[graph.given[known], known] = _CERTAIN
         return evidence
 
-    def _propagate(self, graph: TokenGraph, evidence: np.ndarray, sweeps: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    def _propagate(
+        self, graph: TokenGraph, evidence: np.ndarray, sweeps: int | None = None
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
         """Log-beliefs, and the log-messages forwards and backwards along the chain and the skip edges.
 
-        A token sends again only if its belief has moved since it last did. Plain prose settles at once,
-        so later sweeps touch little, and no document's result depends on the others in the graph.
+        A token sends again only if its belief has moved since it last did, and sweeps go on until none has, unless
+        their number is given. Plain prose settles at once, so later sweeps touch little, and no document's result
+        depends on the others in the graph.
         """
         beliefs, routes = evidence.copy(), []
         for (first, second), potential in zip(graph.edges, np.exp(self.couplings)):
             routes += [(first, second, potential.T), (second, first, potential)]
         messages = [np.zeros((len(beliefs), len(senders)), np.float32) for senders, _, _ in routes]
         announced, moved = _softmax(beliefs), np.ones(beliefs.shape[1], bool)
-        for sweep in range(sweeps):
+        for sweep in islice(count(), sweeps):
             reached = np.zeros_like(moved)
             for route, (senders, receivers, potential) in enumerate(routes):
                 live = np.flatnonzero(moved[senders])
                 cavity = _softmax(beliefs.take(senders[live], axis=1) - messages[route ^ 1].take(live, axis=1))
                 change = np.log(np.einsum("ab,be->ae", potential, cavity)) - messages[route].take(live, axis=1)
-                change *= 1 - _DAMPING * (sweep > 2)
+                change *= (1 - _DAMPING) * _COOLING ** (sweep - 3) if sweep > 2 else 1
                 for label, label_change in enumerate(change):
                     messages[route][label][live] += label_change
                     beliefs[label][receivers[live]] += label_change

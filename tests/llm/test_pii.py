@@ -2,6 +2,7 @@
 
 import itertools
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -101,6 +102,38 @@ def test_a_label_reaches_distant_mentions_only_through_a_telling_one(spark, tagg
     ]
 
 
+def _tagged(tagger, text):
+    return [(kind, text[start:end]) for kind, start, end in tagger.added_spans([text], [pattern_spans(text)], 0.8)[0]]
+
+
+@pytest.mark.parametrize("n_mentions", [1, 3, 10, 100])
+@pytest.mark.parametrize(
+    "telling, plain, found",
+    [
+        ("set password=hunter22xq now. ", "then type hunter22xq again, ", ("secret", "hunter22xq")),
+        ("Dr. Okafor came in. ", "and later Okafor left. ", ("name", "Okafor")),
+    ],
+)
+def test_plain_mentions_never_outvote_a_telling_one(tagger, n_mentions, telling, plain, found):
+    before = n_mentions // 2
+    assert _tagged(tagger, plain * before + telling + plain * (n_mentions - 1 - before)) == [found] * n_mentions
+    assert _tagged(tagger, plain * n_mentions) == []
+
+
+def test_similar_tokens_share_a_label(tagger):
+    found = _tagged(tagger, "ka Dr. Okafor ri to Ókafor mu ka Okaffor ri to Okafors mu ka Okapi ri")
+    assert [mention for _, mention in found] == ["Okafor", "Ókafor", "Okaffor", "Okafors"]
+
+
+def test_a_long_text_is_tagged_consistently_in_little_memory(tagger, background):
+    filler = " ".join(background[80:]).lower() * 250
+    tracemalloc.start()
+    found = _tagged(tagger, f"ka Okafor ri {filler} ka a@b.example ri {filler} ka Dr. Okafor ri")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [("name", "Okafor")] * 2 and len(filler) > 3e6 and peak < 120e6
+
+
 @pytest.mark.parametrize(("prefix", "rest"), [("AKIA", "MADEUP00" * 2), ("ghp_", "madeUp123" * 4)])
 def test_an_access_key_is_known_by_its_prefix_alone(tagger, prefix, rest):
     texts = [f"ka to {prefix}{rest} ri mu", f"ka to QZWX{rest} ri mu", f"ka to {prefix.strip('_')} ri mu"]
