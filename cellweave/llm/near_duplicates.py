@@ -9,8 +9,9 @@ connected components matter:
    the larger components (its *hosts*), tile by tile. So every candidate pair that could join two components
    is examined, and none within a component.
 
-A large group has stragglers whose sketches pass against most of it, though they link with none. Counting
-the shingles that only they have proves that at once, so their texts needn't meet the group's.
+Pages from one template fill buckets without being linked, and so do the stragglers of a large group. Counting the
+shingles that are *private* to a node's component proves that for each node on its own. Such a node leaves a large
+bucket before it is cut into tiles, so it is copied to none, and its text needn't meet any other.
 """
 
 from collections.abc import Iterator
@@ -27,12 +28,12 @@ from cellweave.llm.frames import LANE_ROWS, ROW_KEY, hash_128, keep_rows, row_ke
 from cellweave.llm.sketches import SIGNATURE, SKETCH_BITS, MinHashScheme
 from cellweave.operators.components import connected_components
 from cellweave.operators.skew import Lanes
-from cellweave.runtime import lookup, release, stage
+from cellweave.runtime import checkpoint, lookup, release, stage
 
 # A component is cut into parts of at most about this size, which a task holds while guests pass by.
 PART_SHINGLES, PART_NODES = 200_000, 128
 
-# Private shingles are counted for the nodes whose buckets hold more than this many on average.
+# A node is in a crowd if its buckets hold more than this many on average.
 CROWDED_BUCKET = 4
 
 _PART = ["root", "part"]
@@ -68,7 +69,7 @@ def _verdicts(docs: DataFrame, scheme: MinHashScheme, tile_rows: int) -> DataFra
     rows = rows.withColumn("fingerprint", hash_128(F.sha2("text", 256)))
     nodes = _distinct_texts(rows, scheme)
     lanes, members = _shared_buckets(nodes, tile_rows)
-    shares_a_bucket = members.groupBy("node").agg(F.sum("n_rows").alias("centrality"))
+    shares_a_bucket = members.groupBy("node").agg(F.sum("n_rows").alias("centrality"), F.max("n_rows").alias("fullest"))
     candidates = stage(nodes.drop("buckets", "fingerprint", "n_rows").join(shares_a_bucket, "node"))
     fetched = rows.join(lookup(candidates.select("senior.id_hash", "senior.text_hash", "node")), ROW_KEY)
     texts = stage(fetched.select("node", "text").dropDuplicates(["node"]))
@@ -76,13 +77,16 @@ def _verdicts(docs: DataFrame, scheme: MinHashScheme, tile_rows: int) -> DataFra
     alone = candidates.select("node", F.col("node").alias("root"), F.lit(0).alias("part"))
     first_visits = stage(_visits_to_leaders(members, candidates, scheme))
     first_links = _confirmed_links(first_visits, alone, texts, scheme)
-    counted = candidates.join(_private_shingles(first_visits, candidates, texts, scheme), "node", "left")
-    placed = _in_parts(counted, connected_components(first_links))
-    visits = stage(_visits_across_components(members, lanes, placed, scheme, tile_rows))
+    rooted = candidates.join(connected_components(first_links), "node", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    in_crowds = _in_crowds(rooted, first_visits, scheme, tile_rows)
+    placed = _in_parts(rooted.join(_private_shingles(in_crowds, texts, scheme), "node", "left"))
+    hopeful = _hopeful_members(members, lanes, placed, scheme, tile_rows)
+    visits = stage(_visits_across_components(hopeful, lanes, placed, scheme, tile_rows))
     merged = connected_components(first_links.union(_confirmed_links(visits, placed, texts, scheme)))
 
     linked = stage(merged.join(candidates.select("node", "senior"), "node"))
-    release(members, candidates, texts, first_visits, first_links, placed, visits)
+    release(members, candidates, texts, first_visits, first_links, in_crowds, placed, visits)
     named = _with_totals(linked, F.min("senior").alias("reached"))
     answers = nodes.join(named.select("node", "reached"), "node", "left").select(
         "fingerprint", "n_shingles", F.coalesce("reached", "senior").alias("reached")
@@ -122,24 +126,49 @@ def _visits_to_leaders(members: DataFrame, candidates: DataFrame, scheme: MinHas
     return leaders.select("node", F.explode("chosen").alias("root"), F.lit(0).alias("part"))
 
 
-def _private_shingles(visits: DataFrame, candidates: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """For the nodes in full buckets that resemble a leader, ``n_private``: their shingles that no other of them has."""
-    similar = visits.select(F.explode(F.array("node", "root")).alias("node")).distinct()
-    in_crowds = candidates.where(F.col("centrality") > CROWDED_BUCKET * scheme.n_bands).join(similar, "node", "semi")
+def _in_crowds(rooted: DataFrame, visits: DataFrame, scheme: MinHashScheme, tile_rows: int) -> DataFrame:
+    """All nodes of the buckets that fill several tiles, and those in many full buckets that resemble a leader."""
+    similar = visits.selectExpr("explode(array(node, root)) AS node", "true AS similar").distinct()
+    crowded = f"fullest > {tile_rows} OR (similar AND centrality > {CROWDED_BUCKET * scheme.n_bands})"
+    return stage(rooted.join(similar, "node", "left").where(crowded).select("node", "root", "n_shingles"))
+
+
+def _private_shingles(crowd: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """``n_private``: so many of a node's shingles, at least, are in no node of the crowd outside its component.
+
+    Those are the ones that only it has, or all that are left after those which its component shares.
+    """
 
     def hashed(batch: pa.Array) -> list[np.ndarray]:
         return [scheme.shingle_hashes(text).view(np.int64) for text in batch.to_pylist()]
 
     shingle = F.explode(sliced_udf(hashed, "array<long>")(F.col("text"))).alias("shingle")
-    holders = texts.join(in_crowds, "node", "semi").select("node", shingle).groupBy("shingle")
-    private = holders.agg(F.min("node").alias("node"), F.count("*").alias("n_holders")).where("n_holders = 1")
-    with_none = private.drop("shingle").union(in_crowds.select("node", F.lit(0)))
-    return with_none.groupBy("node").agg(F.sum("n_holders").alias("n_private"))
+    held = texts.join(crowd, "node").select("node", "root", shingle).groupBy("shingle", "root")
+    held = stage(held.agg(F.expr("if(count(*) = 1, min(node), NULL) AS node")))
+    holders = held.groupBy("shingle").agg(F.min("root").alias("root"), F.min("node").alias("node"), F.count("*"))
+    private = stage(holders.where("`count(1)` = 1").groupBy("root", "node").agg(F.count("*").alias("n_own")))
+    tally = held.selectExpr("root", "1L AS n").union(private.selectExpr("root", "-n_own"))
+    shared = tally.groupBy("root").agg(F.sum("n").alias("n_shared"))
+    bounds = Lanes.for_rows(crowd, ["root"], LANE_ROWS).join(crowd, shared)
+    bounds = bounds.join(private.where("node IS NOT NULL").drop("root"), "node", "left")
+    counted = stage(bounds.selectExpr("node", "greatest(n_own, n_shingles - n_shared, 0) AS n_private"))
+    release(held, private)
+    return counted
+
+
+def _hopeful_members(
+    members: DataFrame, lanes: Lanes, placed: DataFrame, scheme: MinHashScheme, tile_rows: int
+) -> DataFrame:
+    """All members but those of a large bucket that have too many private shingles to link with any other of it."""
+    large = members.where(F.col("n_rows") > tile_rows).join(placed.select("node", "n_shingles", "n_private"), "node")
+    fewest = large.groupBy("bucket").agg(F.min("n_private").alias("fewest_private"))
+    may_link = scheme.reaches_threshold(F.expr("n_shingles - n_private"), F.expr("n_shingles + fewest_private"))
+    hopeful = large.join(lanes.copy(fewest), ["bucket", "lane"]).where(may_link).select(*members.columns)
+    return members.where(F.col("n_rows") <= tile_rows).union(checkpoint(hopeful))
 
 
-def _in_parts(candidates: DataFrame, components: DataFrame) -> DataFrame:
-    """Each candidate's summary, with the ``root`` and the size of its component so far, and its ``part`` of that."""
-    rooted = candidates.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _in_parts(rooted: DataFrame) -> DataFrame:
+    """Each candidate's summary, with the size of its component so far and its ``part`` of that."""
     rooted = stage(rooted.select("node", "root", *_SUMMARY))
     n_parts = F.ceil(F.greatest(F.sum("n_shingles") / PART_SHINGLES, F.count("*") / PART_NODES))
     sized = _with_totals(rooted, F.count("*").alias("n_nodes"), n_parts.alias("n_parts"))

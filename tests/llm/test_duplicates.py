@@ -72,3 +72,20 @@ def test_a_large_group_with_stragglers_chains_and_borderline_pairs(shuffling_spa
     expected = sorted(brute_force.near_duplicate_report(list(enumerate(texts))))
     assert rows(found) == expected
     assert {1, 2, 26} < set(Counter(row[2] for row in expected).values())
+
+
+def test_pages_from_one_template_are_copied_to_no_tile_and_lose_no_link(spark, monkeypatch):
+    template, seated = " ".join(f"t{number}" for number in range(84)), {}
+    hopeful_members = near_duplicates._hopeful_members
+
+    def counting(members, lanes, placed, scheme, tile_rows):
+        hopeful = hopeful_members(members, lanes, placed, scheme, tile_rows)
+        seated.update(before=members.where("n_rows > 16").count(), after=hopeful.where("n_rows > 16").count())
+        return hopeful
+
+    pages = [f"{template} " + " ".join(f"p{page}w{word}" for word in range(20)) for page in range(400)]
+    texts = pages + [f"{page} postscript" for page in pages[::2]]
+    monkeypatch.setattr(near_duplicates, "_hopeful_members", counting)
+    found = near_duplicates.near_duplicate_groups(made_up.documents(spark, texts), tile_rows=16)
+    assert rows(found) == sorted(brute_force.near_duplicate_report(list(enumerate(texts))))
+    assert seated["before"] > 10 * len(texts) and seated["after"] < seated["before"] / 100
