@@ -34,7 +34,8 @@ class Line:
     axes: np.ndarray
 
     def penalties(self) -> np.ndarray:
-        return np.array([np.square(self.start[:-1] + length * self.direction[:-1]).sum() / 2 for length in STEP_LENGTHS])
+        weights = (self.start[:-1] + length * self.direction[:-1] for length in STEP_LENGTHS)
+        return np.array([np.square(tried).sum() / 2 for tried in weights])
 
     def scores(self, cells: SparseBlock, mean: np.ndarray, lengths: np.ndarray = STEP_LENGTHS) -> np.ndarray:
         """For each step length, cell and class, the log-chance before normalising."""
@@ -87,7 +88,7 @@ class Curvature:
 
 @dataclass(frozen=True)
 class Shard:
-    """The classes' ``point`` and ``gradient``, their last ``steps`` and the ``changes`` of gradient that those caused."""
+    """The classes' ``point`` and ``gradient``, their last ``steps`` and the ``changes`` of gradient by those."""
 
     first_class: int
     point: np.ndarray

@@ -40,7 +40,9 @@ class TileGraph:
         """The communities after moving nodes."""
         return self._steps(first_rows(community), None, None)
 
-    def refined(self, community: np.ndarray, room: np.ndarray | None = None, kin: np.ndarray | None = None) -> np.ndarray:
+    def refined(
+        self, community: np.ndarray, room: np.ndarray | None = None, kin: np.ndarray | None = None
+    ) -> np.ndarray:
         """Well-connected parts of the communities.
 
         Where those go on beyond the tile, ``room`` is their whole volume and ``kin`` a node's whole tie to its own.

@@ -107,7 +107,8 @@ class _Bounds:
         reached = ball_gaps(points, self.centers[ball], self.reaches[ball])[:, 0] <= nearest.limits
         rows, passed, gaps = np.flatnonzero(reached & (tiles != target)).astype(np.int32), [np.int32([])], [[]]
         offsets, radii = (points[rows] - self.centers[target]) / unit, nearest.limits[rows] / unit
-        for askers, lower, upper in distance_bounds(offsets, radii, np.frombuffer(codes, byte_code_type(len(points.T)))):
+        members = np.frombuffer(codes, byte_code_type(points.shape[1]))
+        for askers, lower, upper in distance_bounds(offsets, radii, members):
             nearest.offer(rows[askers], unit * upper)
             firsts = np.flatnonzero(changes(askers))
             passed.append(rows[askers[firsts]])

@@ -149,7 +149,8 @@ class InvertedFile:
 
     def _encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for home in slices(batches, 0):
-            cells, lists = np.frombuffer(home["cells"][0].as_py(), self.cell_type), self.lists_of(home["tile"][0].as_py())
+            cells = np.frombuffer(home["cells"][0].as_py(), self.cell_type)
+            lists = self.lists_of(cells["tile"][0])
             offsets = cells["vec"] - self.origin - np.repeat(self.centers[lists], self.sizes[lists], axis=0)
             yield with_columns(home, codes=[self.quantizer.encode(offsets).tobytes()])
 

@@ -151,8 +151,9 @@ def _spectral_start(start: DataFrame, spectral: DataFrame, n_cells: int) -> Data
 
     A trace of ``start`` stays, as an eigenvector may be all but constant over a whole population.
     """
-    both = start.join(spectral.selectExpr("cell_id", "part_id", "map_x AS along_x", "map_y AS along_y"), "cell_id", "left")
-    both = checkpoint(both.fillna(0.0, ["along_x", "along_y"]).withColumn("part_id", F.coalesce("part_id", "cell_id")))
+    along = spectral.selectExpr("cell_id", "part_id", "map_x AS along_x", "map_y AS along_y")
+    both = start.join(along, "cell_id", "left").fillna(0.0, ["along_x", "along_y"])
+    both = checkpoint(both.withColumn("part_id", F.coalesce("part_id", "cell_id")))
     parts = both.groupBy("part_id").agg(
         *(F.avg(f"map_{axis}").alias(f"center_{axis}") for axis in "xy"),
         (F.count("*") * START_DEVIATION / max(n_cells, 1) ** 0.5).alias("zoom"),

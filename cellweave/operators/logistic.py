@@ -146,7 +146,7 @@ class _ManyShards:
         return self.shards
 
     def _meetings(self, per_block: list[DataFrame], work: Callable, schema: str) -> DataFrame:
-        """Run ``work`` on each shard's line, followed by the rows of one lane's blocks in the order of ``per_block``."""
+        """Run ``work`` on each shard's line, followed by one lane's blocks: a row from each table ``per_block``."""
         numbered = (rows.withColumn("kind", F.lit(kind)) for kind, rows in enumerate(per_block))
         every_shard, every_lane = (f"explode(sequence(0, {count - 1}))" for count in (self.n_shards, self.n_lanes))
         lane = f"task % {self.n_lanes} AS lane"

@@ -67,7 +67,8 @@ class Level:
     def with_ends(self, labels: DataFrame, *columns: str) -> DataFrame:
         """The edges between the nodes of ``labels``, with their ``columns`` as the structs ``one`` and ``other``."""
         described = labels.select("node", F.struct(*columns))
-        return self.join(self.join(self.edges, described.toDF("dst", "other"), "dst"), described.toDF("src", "one"), "src")
+        with_other = self.join(self.edges, described.toDF("dst", "other"), "dst")
+        return self.join(with_other, described.toDF("src", "one"), "src")
 
     def offers(self, labels: DataFrame, refining: bool = False) -> DataFrame:
         """Name each community by its smallest node, and add every node's best ``offer`` and the ``gain`` of taking it.

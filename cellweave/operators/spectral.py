@@ -81,7 +81,8 @@ def _solve_directly(entries: pa.Table) -> pa.Table:
     ids, scales = loops["src"].to_numpy(), loops["scale"].to_numpy()
     # The trivial eigenvector is lifted above all others, whose eigenvalues end at 2.
     laplacian = np.eye(len(ids)) + 3 * np.outer(scales, scales) / (scales @ scales)
-    laplacian[np.searchsorted(ids, entries["src"]), np.searchsorted(ids, entries["dst"])] -= entries["weight"].to_numpy()
+    rows, columns = (np.searchsorted(ids, entries[end]) for end in ("src", "dst"))
+    laplacian[rows, columns] -= entries["weight"].to_numpy()
     values, vectors = np.linalg.eigh(laplacian)
     columns = {"cell_id": ids, "part_id": loops["part_id"]}
     for place, axis in enumerate("xy"):
@@ -148,7 +149,8 @@ class _Product:
         sums = ["sum(factor * x{0} - last_factor * p{0}) AS x{0}", "sum(if(src = dst, x{0}, 0)) AS p{0}"]
         listed = ", ".join(template.format(column) for template in sums for column in range(self.width))
         by_cell = terms.withColumns({"factor": factor, "last_factor": last_factor}).groupBy("src")
-        return by_cell.agg(F.expr(f"(max(part_no) AS part_no, max(scale) AS scale, {listed}) AS sums")).select("src", "sums.*")
+        summed = by_cell.agg(F.expr(f"(max(part_no) AS part_no, max(scale) AS scale, {listed}) AS sums"))
+        return summed.select("src", "sums.*")
 
 
 def _by_part(batch: pa.RecordBatch, names: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -55,7 +55,9 @@ def find_subclusters(graph: NeighborGraph, members: DataFrame, resolution: float
     placed = checkpoint(placed)
     release(cells.level.edges)
 
-    found = placed.groupBy("group_no", "community").agg(F.sum("degree").alias("volume"), F.sum("inside").alias("inside"))
+    found = placed.groupBy("group_no", "community").agg(
+        F.sum("degree").alias("volume"), F.sum("inside").alias("inside")
+    )
     numbered = with_position(found, ["group_no"], [F.desc("volume"), "community"])
     modularity = f"(sum(inside) - {float(resolution)}D * sum(double(volume) * volume) / sum(volume)) / sum(volume)"
     scores = numbered.groupBy("group_no").agg(F.expr(f"coalesce({modularity}, 0) AS modularity"))
@@ -87,17 +89,19 @@ def _without_weak_bridges(cells: CellGraph, labels: DataFrame) -> DataFrame:
     while True:
         ends = cells.level.with_ends(pieces, "community", "part")
         inner = ends.where("one.community = other.community AND one.part != other.part")
-        between = inner.groupBy("one.part", F.col("other.part").alias("other_part")).agg(F.sum("weight").alias("weight"))
-        parts = pieces.groupBy("part", "community", "penalty").agg(F.expr("sum(degree) AS degree"), F.count("*"))
-        between = cells.level.join(between, parts.withColumnRenamed("count(1)", "n_cells"), "part")
-        links, size = stage_with(between, n_links="count(*)")
+        between = inner.groupBy("one.part", F.expr("other.part AS other_part")).agg(F.sum("weight").alias("weight"))
+        parts = pieces.groupBy("part", "community", "penalty").agg(
+            F.sum("degree").alias("degree"), F.count("*").alias("n_cells")
+        )
+        links, size = stage_with(cells.level.join(between, parts, "part"), n_links="count(*)")
         if size["n_links"] <= moves.TILE_LINKS:
             break
         lone = links.where("n_cells = 1").groupBy("part").agg(F.max("other_part"), F.count("*").alias("n_links"))
         safe = links.where("weight > 1").select("part", "other_part").union(lone.where("n_links = 1").drop("n_links"))
         if safe.isEmpty():
             break
-        finer, pieces = pieces, stage(cells.level.renamed(pieces, "part", connected_components(safe.toDF("src", "dst"))))
+        roots = connected_components(safe.toDF("src", "dst"))
+        finer, pieces = pieces, stage(cells.level.renamed(pieces, "part", roots))
         release(finer, links)
     names = links.groupBy("community").applyInArrow(_cut_weak_bridges, "part bigint, merged bigint")
     parts = pieces.selectExpr("node", "degree", "penalty", "part AS community")

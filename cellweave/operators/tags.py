@@ -70,7 +70,7 @@ def call_by_margin(best: DataFrame, min_umis: int = MIN_UMIS, min_margin: float
 
 
 def with_margin_calls(
-    cells: DataFrame, tag_counts: DataFrame, library: DataFrame, min_umis: int = MIN_UMIS, min_margin: float = MIN_MARGIN
+    cells: DataFrame, tag_counts: DataFrame, library: DataFrame, min_umis: int, min_margin: float
 ) -> DataFrame:
     """The cell table with its calls, tags and ``target_gene`` taken from the tag counts instead of from upstream.
 

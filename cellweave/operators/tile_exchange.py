@@ -47,7 +47,7 @@ _VISITS = "target int, shard int, n_rows bigint, cells binary, pairs binary"
 
 
 class Visit(NamedTuple):
-    """Ascending ``rows`` of a shard to compare with all cells of a ``target`` tile, or each with one of its ``members``."""
+    """Ascending ``rows`` of a shard to compare with a whole ``target`` tile, or each with one of its ``members``."""
 
     target: int
     rows: np.ndarray

@@ -117,8 +117,8 @@ def fetch_region_reads(
         regions = read_table(spark, source, "gene_exons").join(targets, "symbol", "semi")
     elif not isinstance(regions, DataFrame):
         regions = spark.createDataFrame(regions, "contig string, start_pos bigint, end_pos bigint")
-    found = stored.overlapping(regions).groupBy(*REGION, "sample_id", "read_id", "flag", "pos", "cigar", "covered_bases")
-    return found.count().withColumnRenamed("count", "records")
+    record = ["sample_id", "read_id", "flag", "pos", "cigar", "covered_bases"]
+    return stored.overlapping(regions).groupBy(*REGION, *record).count().withColumnRenamed("count", "records")
 
 
 def build_feature_index(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

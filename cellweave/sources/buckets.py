@@ -37,8 +37,8 @@ class Buckets:
         spark, name = rows.sparkSession, _new_name()
         if exists(spark, path):
             raise FileExistsError(f"{path} already exists")
-        writer = rows.repartition(self.count, *self.keys).write.format("parquet").option("path", _qualified(spark, path))
-        writer.bucketBy(self.count, *self.keys).sortBy(*self.keys, *self.order).saveAsTable(name)
+        writer = rows.repartition(self.count, *self.keys).write.bucketBy(self.count, *self.keys)
+        writer.sortBy(*self.keys, *self.order).saveAsTable(name, "parquet", path=_qualified(spark, path))
         _forget(spark, name)
         if any(name.startswith("part-") for name in list_names(spark, path)):
             write_text(spark, f"{path}/{LAYOUT_FILE}", json.dumps(asdict(self)))

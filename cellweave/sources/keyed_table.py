@@ -65,9 +65,9 @@ class KeyedTable:
         if version <= last:
             return
         live, name = self._live(), f"{version:010d}-{uuid.uuid4().hex}"
-        rows, full = rows.withColumn("_version", F.lit(version).cast("bigint")), {}
+        rows, full, staged = rows.withColumn("_version", F.lit(version).cast("bigint")), {}, []
         if any(len(names) >= self.snapshot_every for names in live.values()):
-            rows = stage(rows)
+            staged.append(rows := stage(rows))
             full = {part: names for part, names in self._live(rows).items() if len(names) >= self.snapshot_every}
             rows = self._newest(self._rows(full).unionByName(rows))
 
@@ -77,6 +77,7 @@ class KeyedTable:
             live[part] = [name] if part in full else [*live.get(part, []), name]
         write_text(self.spark, f"{path}/{_LIVE_FILE}", json.dumps(live))
         write_text(self.spark, f"{path}/{FINISHED_MARKER}", "")
+        release(*staged)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, Sequence[str]], DataFrame], version: int | None = None

@@ -58,10 +58,13 @@ class RegionStore:
         """
         require_columns(regions, REGION, "the list of regions")
         directory = self._table("bin_directory")
-        levels = directory.groupBy("contig", "level").agg(F.min("first_bin").alias("low"), F.max("last_bin").alias("high"))
+        levels = directory.groupBy("contig", "level").agg(
+            F.min("first_bin").alias("low"), F.max("last_bin").alias("high")
+        )
         first, last = f"greatest(low, {_bin('start_pos', 'level')})", f"least(high, {_bin('end_pos - 1', 'level')})"
         asked = regions.select(*REGION).where("end_pos > start_pos").distinct().join(lookup(levels), "contig")
-        wanted = measure(asked.where(f"{first} <= {last}").selectExpr(*REGION, f"explode(sequence({first}, {last})) AS bin"))
+        each_bin = f"explode(sequence({first}, {last})) AS bin"
+        wanted = measure(asked.where(f"{first} <= {last}").selectExpr(*REGION, each_bin))
 
         bins = wanted.narrowed(wanted.frame.selectExpr("contig AS wanted_contig", "bin").distinct()).for_join()
         needed = directory.join(bins, F.expr("contig = wanted_contig AND bin BETWEEN first_bin AND last_bin"), "semi")

@@ -14,6 +14,7 @@ SampleFiles = Mapping[str, str | Sequence[str]]
 
 # A line count per split is collected. At 128 MB a split, this is 128 TB of text.
 MAX_SPLITS = 1_000_000
+FEWEST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def read_text_files(spark: SparkSession, files: SampleFiles, line_end: str | None = None) -> DataFrame:
@@ -23,6 +24,9 @@ def read_text_files(spark: SparkSession, files: SampleFiles, line_end: str | Non
     each other by name. Large files are read in splits. A first pass counts the lines of each split, so
     that they can be numbered without a shuffle and without storing anything. ``line_end`` defaults to
     any of ``\\n``, ``\\r\\n`` and ``\\r``.
+
+    Both passes must split the files alike. Spark would split by the number of cores, which changes as executors
+    come and go, so ``FEWEST_SPLITS_SETTING`` is fixed at its present default if the session hasn't set it.
     """
     listed = [
         (sample_id, path)
@@ -31,6 +35,8 @@ def read_text_files(spark: SparkSession, files: SampleFiles, line_end: str | Non
     ]
     if not listed:
         raise ValueError("no text files were given")
+    if spark.conf.get(FEWEST_SPLITS_SETTING, None) is None:
+        spark.conf.set(FEWEST_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
     scans = [
         spark.read.text(path, lineSep=line_end).select(
             F.lit(file_id).cast("bigint").alias("file_id"),

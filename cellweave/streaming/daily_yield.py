@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.operators.incremental import add_up
-from cellweave.runtime import stage
+from cellweave.runtime import release, stage
 from cellweave.sources.keyed_table import KeyedTable
 
 DAY_KEY = ("sample_id", "run_day")
@@ -54,3 +54,4 @@ class DailyYield:
         ]
         self.days.merge(reads.groupBy(*DAY_KEY).agg(F.sum("records").alias("records"), *risen), add_up, batch_no)
         self.reads.upsert(reads.where("grade > old_grade").drop("records", "old_grade"), batch_no)
+        release(reads)

@@ -205,6 +205,7 @@ def _container(chance, seed):
 
     library = [(9, "hashing", "H1"), (4, "hashing", "H2"), (30, "Hashing", "odd"), (20, "crispr", "ntc1", "NTC")]
     library += [(21, "crispr", "ko1", "KOQ1"), (22, "crispr", "lost", "NOGENE"), (23, "crispr", "aimless", None)]
+    library += [(24, "crispr", "unseen", "G1"), (25, "crispr", "unseen too", "G1"), (26, "crispr", "twin", "Twin")]
     tag_counts = [
         (cell_id, tag_id, chance.choice([0, 1, 2, 3, 4, 5, 6, 8, 40]))
         for cell_id in measured

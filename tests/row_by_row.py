@@ -366,3 +366,28 @@ def control_covariance_shrunk(tables):
     r = min(1, ((1 - 2 / p) * f + t**2) / ((n + 1 - 2 / p) * (f - t**2 / p)))
     for (i, j), value in np.ndenumerate((1 - r) * sample):
         yield i, j, r, value + r * t / p * (i == j), value + r * t / p
+
+
+def pseudobulk_counts(tables):
+    labelled = (((c.sample_id, c.cell_type), c.cell_id) for c in tables.cells if None not in (c.sample_id, c.cell_type))
+    for key, ids in _grouped(labelled).items():
+        counts = tables.counts.reindex(ids, fill_value=0)
+        sums, n_expressing = counts.sum(), (counts > 0).sum()
+        for gene in sums.index[sums > 0] if len(ids) >= 5 else []:
+            yield *key, gene, len(ids), n_expressing[gene], int(sums[gene]), 1e6 * sums[gene] / sums.sum()
+
+
+def fetch_region_reads(tables):
+    targets = {tag.target_gene for tag in tables.tag_library}
+    regions = {(exon.contig, exon.start_pos, exon.end_pos) for exon in tables.gene_exons if exon.symbol in targets}
+    records = Counter(
+        (row.contig.replace("GRCh38-2020-A_chr", "chr"), row.sample_id, row.read_id, row.flag, row.pos, row.cigar)
+        for row in tables.alignments
+        if None not in (row.barcode, row.contig, row.pos) and re.fullmatch("([0-9]+[MIDNSHP=X])+", row.cigar or "")
+    )
+    for (contig, *names, pos, cigar), n_records in records.items():
+        bases = "".join(kind * int(length) for length, kind in re.findall("([0-9]+)([MDN=X])", cigar))
+        for region in regions:
+            shared = bases[max(region[1] - pos + 1, 0) : max(region[2] - pos + 1, 0)]
+            if shared and region[0] == contig:
+                yield *region, *names, pos, cigar, len(shared) - shared.count("N"), n_records

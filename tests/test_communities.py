@@ -34,7 +34,8 @@ def test_every_step_moves_many_nodes_and_raises_the_modularity(pairs):
     graph, n_moved = _tile(pairs), []
     community = everyone = graph.nodes
     while (offered := graph._offers(community, None, None))[1].max() > MIN_GAIN:
-        moving, before = graph._first_colour(community, *offered, len(n_moved)), brute_force.modularity(pairs, community)
+        before = brute_force.modularity(pairs, community)
+        moving = graph._first_colour(community, *offered, len(n_moved))
         community = first_rows(np.where(moving, np.where(offered[0] == ALONE, ~everyone, offered[0]), community))
         assert brute_force.modularity(pairs, community) > before
         n_moved.append(moving.sum())

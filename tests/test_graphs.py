@@ -247,7 +247,8 @@ def test_subclusters_are_modular_and_hold_together(result, embedding, medium, lo
     types = local(medium, "cells").set_index("cell_id").cell_type.reindex(ids)
     assert list(found.cell_id) == list(ids) and list(found.cell_type.fillna("?")) == list(types.fillna("?"))
     for _, group in found.groupby("cell_type", dropna=False):
-        labels, pairs = group.subcluster.to_numpy(), brute_force.links(brute_force.neighbors(points[group.index, :30], 9)[0])
+        labels = group.subcluster.to_numpy()
+        pairs = brute_force.links(brute_force.neighbors(points[group.index, :30], 9)[0])
         score = brute_force.modularity(pairs, labels)
         assert set(labels) == set(range(len(set(labels))))
         assert_allclose(group.modularity, score, atol=1e-12)

@@ -38,7 +38,7 @@ def test_a_container_in_buckets_is_measured_and_normalised_without_a_shuffle(spa
         data.write(folder)
 
 
-def test_short_reads_in_genome_buckets_are_assigned_without_shuffle_or_sort(shuffling_spark, messy, tmp_path, monkeypatch):
+def test_short_reads_in_buckets_are_assigned_without_shuffle_or_sort(shuffling_spark, messy, tmp_path, monkeypatch):
     monkeypatch.setattr(counting, "LANE_RECORDS", 20)
     records = counting.with_plain_contigs(stored(shuffling_spark, messy, "alignments"))
     reads = GenomeBuckets.write(records, f"{tmp_path}/reads", n_buckets=5)
@@ -68,7 +68,7 @@ def test_a_lookup_finds_reads_that_reach_into_a_region_and_needs_only_the_store(
     region, nowhere = ("chr1", 3_000_000, 3_000_100), [("chr1", 5, 5), ("chr2", 0, 2**62)]
     found = fetch_region_reads(spark, source, f"{tmp_path}/store", [region, region, *nowhere])
     assert rows(found, "read_id", "covered_bases", "records") == [(1, 10, 1), (2, 0, 1), (4, 6, 2)]
-    again = fetch_region_reads(spark, "no longer there", f"{tmp_path}/store", [("chr1", -9, 0), ("chr1", 3_500_000, 2**62)])
+    again = fetch_region_reads(spark, "gone", f"{tmp_path}/store", [("chr1", -9, 0), ("chr1", 3_500_000, 2**62)])
     assert rows(again, "read_id", "covered_bases") == [(2, 10), (8, 1)]
 
 

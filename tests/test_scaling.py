@@ -1,5 +1,6 @@
 """Properties that matter only on large tables: what is shuffled, what is opened, and how evenly work is dealt."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -13,10 +14,12 @@ from cellweave.operators.neighbors import nearest_neighbors
 from cellweave.operators.skew import LANE_SETTING, salted_join
 from cellweave.operators.wide_csv import dataset_csv_lines
 from cellweave.plans import counting, replicates
+from cellweave.runtime import shared_folder
 from cellweave.sources import sinks
+from cellweave.sources.folders import list_names
 from cellweave.sources.keyed_table import KeyedTable
 from cellweave.sources.stores import MoleculeStore
-from cellweave.sources.text import read_text_files
+from cellweave.sources.text import FEWEST_SPLITS_SETTING, read_text_files
 from cellweave.streaming.daily_yield import DailyYield
 from tests import brute_force, made_up
 from tests.compare import physical_plan, rows, shuffled_columns, stored, text_of
@@ -79,6 +82,7 @@ def test_the_splits_of_a_text_are_written_without_a_shuffle(spark, tmp_path, mon
     monkeypatch.setattr(sinks, "in_sorted_ranges", lambda *_: pytest.fail("the text was shuffled"))
     sinks.write_text_files(lines, f"{tmp_path}/out", "file_id")
     assert text_of(tmp_path / "out/file_id=0") == [str(number) for number in range(5000)]
+    assert session.conf.get(FEWEST_SPLITS_SETTING) == str(spark.sparkContext.defaultParallelism)
 
     session.conf.set("spark.sql.files.maxPartitionBytes", "3k")
     with pytest.raises(Exception, match="splits changed"):
@@ -108,3 +112,14 @@ def test_only_a_partition_that_changes_is_compacted(spark, tmp_path):
         table.upsert(spark.sql(f"VALUES {values} AS t(kind, key)"))
     assert rows(table.read()) == [(None, 1), (None, 2), ("", 1), ("", 2), ("", 3)]
     assert sorted(int(Path(path).parts[-3][:10]) for path in table.read().inputFiles()) == [0, 1, 2]
+
+
+def test_batches_leave_no_staged_table_behind_even_when_they_compact(spark, messy, tmp_path):
+    def staged():
+        return {name for name in list_names(spark, shared_folder(spark)) if name.startswith("stage-")}
+
+    before, daily = staged(), DailyYield(spark, str(tmp_path))
+    daily.reads = replace(daily.reads, snapshot_every=1)
+    for batch_no, umi in enumerate(["U1", "U2"]):
+        daily.add(stored(spark, messy, "alignments").where(F.col("umi") == umi), batch_no)
+    assert staged() <= before

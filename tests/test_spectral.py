@@ -22,7 +22,7 @@ def test_large_parts_are_solved_on_the_edge_table_beside_small_ones(spark, monke
     links = [*chain_of_clumps, *held_by_nothing, *clump(200, 7), (-2, -1, 0.4)]
     links = pd.DataFrame(links, columns=["cell_a", "cell_b", "weight"])
     cells = pd.DataFrame({"cell_id": [*{*links.cell_a, *links.cell_b}, 2**50]})
-    found = spectral.spectral_coordinates(spark.createDataFrame(links), spark.createDataFrame(cells), width=4).toPandas()
+    found = spectral.spectral_coordinates(*map(spark.createDataFrame, (links, cells)), width=4).toPandas()
     assert set(found.part_id) == {-2, 0, 100, 200, 2**50}
     brute_force.assert_spectral(found, links)
 

@@ -126,8 +126,8 @@ def test_a_screen_is_called_filtered_and_ranked_from_its_raw_tags(result, medium
     assert local(folder, "qc_funnel").cells_left.min() == len(passing)
     assert json.loads(local(folder, "parameters").set_index("name").value["min_margin"]) == 2
 
-    counts = brute_force.wide_counts(local(folder, "gene_counts"))
-    done = brute_force.normalize_and_select(counts.reindex(columns=sorted(local(folder, "genes").gene_id), fill_value=0))
+    counts, genes = brute_force.wide_counts(local(folder, "gene_counts")), sorted(local(folder, "genes").gene_id)
+    done = brute_force.normalize_and_select(counts.reindex(columns=genes, fill_value=0))
     classes, targets = pd.factorize(passing.target_gene)
     ideal = brute_force.logistic_weights(done.x[classes >= 0], classes[classes >= 0], len(targets))
     found = result("screen_from_raw_tags").sort_values("rank_no").groupby("target_gene")
