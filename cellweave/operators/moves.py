@@ -135,7 +135,7 @@ class Level:
                 self.offers(labels, refining),
                 n_nodes="count(*)",
                 n_willing=f"count_if({_WILLING})",
-                gain=f"2 * sum(if({_WILLING}, gain * penalty, 0))",
+                gain=f"coalesce(2 * sum(if({_WILLING}, gain * penalty, 0)), 0)",
             )
             if step:
                 release(labels)

@@ -55,7 +55,8 @@ class GenomeBuckets:
 
     def write_index(self, intervals: DataFrame, index: str) -> None:
         """Store feature intervals, merged or not, in the folder ``index`` and in the buckets of these reads."""
-        layout = Buckets(Buckets.at(self.spark, table_path(self.folder, _SHAPES[0])).count, _KEYS, ["start_pos"])
+        stored = (Buckets.at(self.spark, table_path(self.folder, name)) for name in _SHAPES)
+        layout = Buckets(max(found.count if found else 1 for found in stored), _KEYS, ["start_pos"])
         copied = Lanes(list(counting.BIN_KEY), F.broadcast(self.table("lanes"))).copy(binned_intervals(intervals))
         sides = ((copied.where(F.col("kind") == kind), table_path(index, name)) for name, kind in _SIDES.items())
         run_together(self.spark, *(partial(layout.write, side, path) for side, path in sides))
