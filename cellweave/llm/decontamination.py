@@ -1,8 +1,9 @@
 """Benchmark decontamination: find and remove the passages that documents share with test items.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. The items go into
-a suffix automaton, through which every task streams its documents: one scan, and no shuffle. A large benchmark
-is cut into shards of bounded size. Each further shard takes a pass of its own, whose hits are joined back.
+a suffix automaton, through which every task streams its documents: one scan, and no shuffle. That holds as long as
+the benchmark may be broadcast, by default up to 32 MB of text. A larger one is cut into *volumes* of that size, and
+each further volume takes a pass of its own, whose hits are joined back.
 """
 
 import math
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 from cellweave.functions.arrays import with_columns
 from cellweave.functions.batches import slices
 from cellweave.llm.arrays import merged_spans, outside
+from cellweave.llm.benchmark_index import WORD_BYTES, BenchmarkIndex, words_of
 from cellweave.llm.frames import ROW_KEY, row_key, sliced_udf, text_of, unpack, whole_row
-from cellweave.llm.suffix_automaton import SuffixAutomaton
-from cellweave.runtime import lookup, stage, stage_with
+from cellweave.runtime import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES, lookup, stage, stage_with
 
-_WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
+# With its directory, a benchmark takes about this many times the bytes of its text.
+_INDEX_GROWTH = 4
 _WORD = re.compile(rb"[^ ]+")
 _FOUND = {"runs": "array<array<long>>", "item_ids": "array<string>"}
 _HITS = "id_hash long, text_hash long, runs {runs}, item_ids {item_ids}".format(**_FOUND)
@@ -37,7 +39,7 @@ def find_contamination(
 
     Adds ``n_words``, ``n_hit`` (words in such runs), ``hit_spans`` (UTF-8 bytes, end excluded),
     ``item_ids`` (the items hit, as sorted strings) and ``clean_text`` (the text without the spans).
-    ``shard_bytes`` is about how much benchmark text one automaton takes; it doesn't change the result.
+    ``shard_bytes`` is about how much benchmark text a task holds as automata; it doesn't change the result.
 
     A null or empty document has no words, and such an item hits nothing. An item with a null id hits
     words but isn't listed, and repeated items are listed once. Document ids may be null and rows repeated.
@@ -61,80 +63,72 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, max_hit_share: float =
 def _reports(docs: DataFrame, benchmark: DataFrame, min_words: int, min_coverage: float, shard_bytes: int) -> DataFrame:
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
-    automata = (_automaton(items, min_words, min_coverage) for items in _benchmark_shards(benchmark, shard_bytes))
+    volumes = _benchmark_volumes(benchmark, shard_bytes)
+    indexes = (BenchmarkIndex(items, min_words, min_coverage, shard_bytes) for items in volumes)
     # Marked as non-deterministic only so that a filter on the report doesn't compute it a second time.
-    report = sliced_udf(partial(_report, next(automata)), _REPORT).asNondeterministic()
+    report = sliced_udf(partial(_report, next(indexes)), _REPORT).asNondeterministic()
     evidence = F.struct(text_of("row.text").cast("binary").alias("text"), "runs", "item_ids")
-    reported = _with_hits(docs, automata).select("row", report(evidence).alias("report"))
+    reported = _with_hits(docs, indexes).select("row", report(evidence).alias("report"))
     return reported.select(
         *("row", "report.n_words", "report.n_hit", "report.hit_spans", "report.item_ids"),
         F.coalesce("report.cut_text", F.col("row.text").cast("string")).alias("clean_text"),
     )
 
 
-def _with_hits(docs: DataFrame, automata: Iterable[SuffixAutomaton]) -> DataFrame:
-    """Each document as ``row``, with the ``runs`` and ``item_ids`` that the automata find in it, or nulls."""
+def _with_hits(docs: DataFrame, indexes: Iterable[BenchmarkIndex]) -> DataFrame:
+    """Each document as ``row``, with the ``runs`` and ``item_ids`` that the indexes find in it, or nulls."""
     texts = docs.select(*row_key(), text_of().cast("binary").alias("text"))
-    per_shard = [stage(texts.mapInArrow(partial(_scan, automaton), _HITS)) for automaton in automata]
-    if not per_shard:
+    per_volume = [stage(texts.mapInArrow(partial(_scan, index), _HITS)) for index in indexes]
+    if not per_volume:
         return docs.select(whole_row(), *(F.lit(None).cast(kind).alias(name) for name, kind in _FOUND.items()))
     hits = (
-        reduce(DataFrame.union, per_shard)
+        reduce(DataFrame.union, per_volume)
         .groupBy(*ROW_KEY)
         .agg(*(F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in _FOUND))
     )
     return docs.select(*row_key(), whole_row()).join(lookup(hits), ROW_KEY, "left")
 
 
-def _benchmark_shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list]:
-    """The distinct items, fetched a shard at a time. The shards are dealt by hash, and their number measured."""
+def _benchmark_volumes(benchmark: DataFrame, least_bytes: int) -> Iterator[list]:
+    """The distinct items, fetched a volume at a time. The volumes are dealt by hash, and their number measured."""
     items = benchmark.select(F.col("item_id").cast("string"), text_of().cast("binary").alias("text")).distinct()
     items, size = stage_with(items, n_bytes="sum(length(text) + 16)")
-    n_shards = max(1, math.ceil((size["n_bytes"] or 0) / shard_bytes))
-    for shard in range(n_shards):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard).collect()
+    allowed = int(benchmark.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))) // _INDEX_GROWTH
+    n_volumes = max(1, math.ceil((size["n_bytes"] or 0) / max(allowed, least_bytes)))
+    for volume in range(n_volumes):
+        fetched = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_volumes)) == volume).toArrow()
+        yield list(zip(fetched["item_id"].to_pylist(), fetched["text"].to_pylist()))
 
 
-def _automaton(items: list, min_words: int, min_coverage: float) -> SuffixAutomaton:
-    worded = ((item_id, _words(bytes(text))) for item_id, text in items)
-    return SuffixAutomaton(
-        (item_id, words, min(min_words, math.ceil(min_coverage * len(words)))) for item_id, words in worded
-    )
-
-
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_WORD_BYTES).split()
-
-
-def _hits(automaton: SuffixAutomaton, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+def _hits(index: BenchmarkIndex, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
     """The maximal runs of ``words`` that windows cover, and the items that have those windows."""
     windows, item_ids = [], set()
-    for start, end, labels in automaton.matches(words):
+    for start, end, labels in index.matches(words):
         windows.append((start, end))
         item_ids |= labels
     return merged_spans(windows), item_ids - {None}
 
 
-def _scan(automaton: SuffixAutomaton, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(index: BenchmarkIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in slices(batches):
-        hits = [_hits(automaton, _words(text)) for text in docs["text"].to_pylist()]
+        hits = [_hits(index, words_of(text)) for text in docs["text"].to_pylist()]
         if rows := [row for row, (runs, _) in enumerate(hits) if runs]:
             runs, item_ids = zip(*(hits[row] for row in rows))
             listed = pa.array(map(sorted, item_ids), pa.list_(pa.string()))
             yield with_columns(docs.select(ROW_KEY).take(rows), runs=pa.array(runs), item_ids=listed)
 
 
-def _report(automaton: SuffixAutomaton, docs: pa.StructArray) -> list[tuple]:
-    """Stream each text through ``automaton``, and add up its hits and those that other shards found."""
+def _report(index: BenchmarkIndex, docs: pa.StructArray) -> list[tuple]:
+    """Stream each text through ``index``, and add up its hits and those that other volumes found."""
     reports = []
     for text, other_runs, other_ids in zip(*(column.to_pylist() for column in docs.flatten())):
-        words = _words(text)
-        runs, item_ids = _hits(automaton, words)
+        words = words_of(text)
+        runs, item_ids = _hits(index, words)
         runs = merged_spans([*runs, *map(tuple, other_runs or [])])
         if not runs:
             reports.append((len(words), 0, [], [], None))
             continue
-        places = [word.span() for word in _WORD.finditer(text.translate(_WORD_BYTES))]
+        places = [word.span() for word in _WORD.finditer(text.translate(WORD_BYTES))]
         spans = [(places[start][0], places[end - 1][1]) for start, end in runs]
         n_hit, cut_text = sum(end - start for start, end in runs), b"".join(outside(text, spans)).decode()
         reports.append((len(words), n_hit, spans, sorted(item_ids.union(other_ids or [])), cut_text))

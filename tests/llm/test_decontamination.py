@@ -1,14 +1,15 @@
 """The suffix automaton against brute force, and what decontamination removes."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from cellweave.llm.decontamination import decontaminate, find_contamination
 from cellweave.llm.suffix_automaton import SuffixAutomaton
 from cellweave.llm.tables import read_text_table
-from tests.compare import physical_plan, rows
-from tests.llm import made_up
+from tests.compare import physical_plan, rows, stored
+from tests.llm import brute_force, made_up
 
 
 @pytest.mark.parametrize("seed", range(40))
@@ -56,3 +57,25 @@ def test_lightly_hit_documents_are_cut_and_others_dropped(spark, benchmark):
     docs = made_up.documents(spark, ["x é", "one two x é three", "clean", None])
     assert rows(decontaminate(docs, benchmark, max_hit_share=0.5)) == [(1, "one two  three"), (2, "clean"), (3, None)]
     assert decontaminate(docs, benchmark.limit(0)).count() == 4
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_small_shards_and_volumes_find_what_brute_force_does(request, odd_texts, listed, session):
+    docs, items = (stored(request.getfixturevalue(session), odd_texts, name) for name in ("documents", "benchmark"))
+    found = find_contamination(docs, items, shard_bytes=150).selectExpr("doc_id", "n_words", "n_hit", "size(item_ids)")
+    expected = brute_force.contamination(listed(odd_texts), rows(items, "item_id", "text"))
+    assert Counter(rows(found)) == Counter(report[:4] for report in expected)
+
+
+def test_a_benchmark_of_twenty_megabytes_takes_one_scan_of_the_documents(spark, tmp_path, monkeypatch):
+    words = "transform(sequence(1, 250), place -> 'w' || pmod(xxhash64(id, place), 10000000))"
+    items = spark.range(10_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    quoted = items.where("item_id = 77").first().text.split()
+    texts = [" ".join(["so", *quoted[100:112], "on"]), " ".join(quoted[:9]), made_up.prose(1, 50)]
+    docs = stored(spark, made_up.write(tmp_path, documents=list(enumerate(texts))), "documents")
+    monkeypatch.setattr("cellweave.llm.decontamination.stage", lambda _: pytest.fail("a further pass"))
+    found = find_contamination(docs, items)
+    tree = physical_plan(found).partition("\n\n")[0]
+    assert items.selectExpr("sum(length(text))").first()[0] > 20e6
+    assert tree.count("Scan") == 1 and "Exchange" not in tree
+    assert rows(found, "doc_id", "n_hit", "item_ids") == [(0, 12, ["77"]), (1, 0, []), (2, 0, [])]
