@@ -1,6 +1,7 @@
 """Exact deduplication, with DataFrame operations only.
 
-Rows meet by a 128-bit hash of their normalised text, and are then compared byte by byte, so that a hash
+A first scan stores a digest of each normalised text. A row whose 128-bit hash occurs once is a group of its own, and
+its text stays where it is. The others meet by that hash, and are then compared byte by byte, so that a hash
 collision can't merge different texts. A frequent hash is cut into lanes: each lane compares its own rows,
 and one witness of each text it found is compared with those of the other lanes.
 """
@@ -12,11 +13,15 @@ from pyspark.sql import functions as F
 
 from cellweave.llm.frames import LANE_ROWS, hash_128, keep_rows, seniority, text_of
 from cellweave.operators.skew import Lanes
-from cellweave.runtime import stage
+from cellweave.runtime import release, stage
 
 # Any run of ASCII white space but a lone blank, which needs no replacing.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
+# The 64-bit words of the bitmap that marks the texts to compare, which bounds its broadcast at 32 MB. A text that is
+# marked by chance only travels for nothing: one in fourteen at ten million repeated texts, and all at a billion.
+BITMAP_WORDS = 1 << 21
+
 
 def exact_duplicate_groups(
     docs: DataFrame, lane_rows: int = LANE_ROWS, shorten: Callable[[Column], Column] = hash_128
@@ -45,11 +50,43 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _verdicts(docs: DataFrame, lane_rows: int, shorten: Callable[[Column], Column]) -> DataFrame:
-    content = F.regexp_replace(text_of(), _UNEVEN_SPACE, " ").cast("binary")
-    rows = docs.select(seniority(), content.alias("content"))
-    rows = rows.withColumn("text_sha256", F.sha2("content", 256)).withColumn("hash", shorten(F.col("text_sha256")))
-    lanes = Lanes.for_rows(rows, ["hash"], lane_rows)
+    def hashed(rows: DataFrame) -> DataFrame:
+        content = F.regexp_replace(text_of(), _UNEVEN_SPACE, " ").cast("binary")
+        digested = rows.select("seniority", content.alias("content")).withColumn("text_sha256", F.sha2("content", 256))
+        return digested.withColumn("hash", shorten(F.col("text_sha256")))
+
+    rows = docs.select(seniority(), "text")
+    digests = stage(hashed(rows).drop("content"))
+    repeated = stage(digests.groupBy("hash").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
+    lanes = Lanes.for_counts(repeated, ["hash"], lane_rows)
+    spellings = digests.select("hash", "seniority.text_hash")
+    bitmap = _bitmap(lanes.join(spellings, repeated, "semi"))
+    compared = _compared(hashed(_marked(rows, bitmap).where("marked")), lanes)
+    release(repeated)
+    alone = _marked(digests, bitmap).where("NOT marked")
+    return compared.unionByName(alone.selectExpr("seniority", "seniority AS senior", "1L AS group_size", "text_sha256"))
+
+
+def _bit_of(text_hash: str) -> dict[str, Column]:
+    return {
+        "word": F.expr(f"pmod(shiftright({text_hash}, 6), {BITMAP_WORDS})"),
+        "bit": F.expr(f"shiftleft(1L, int({text_hash} & 63))"),
+    }
+
+
+def _bitmap(rows: DataFrame) -> DataFrame:
+    """The ``bits`` that the values of ``text_hash`` set in each ``word``; words without any are left out."""
+    return stage(rows.withColumns(_bit_of("text_hash")).groupBy("word").agg(F.bit_or("bit").alias("bits")))
+
+
+def _marked(rows: DataFrame, bitmap: DataFrame) -> DataFrame:
+    """Add whether a row is ``marked``. That goes by its raw text, which needn't be normalised again to tell."""
+    looked_up = rows.withColumns(_bit_of("seniority.text_hash")).join(F.broadcast(bitmap), "word", "left")
+    return looked_up.select(*rows.columns, F.expr("coalesce(bits, 0L) & bit != 0 AS marked"))
+
 
+def _compared(rows: DataFrame, lanes: Lanes) -> DataFrame:
+    """Group by their bytes the rows that share a hash."""
     by_content = Window.partitionBy("hash", "lane").orderBy("content")
     equal_bytes = by_content.rangeBetween(Window.currentRow, Window.currentRow)
     is_witness = F.col("lanes").isNotNull() & (F.row_number().over(by_content) == F.rank().over(by_content))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cellweave.llm import near_duplicates
+from cellweave.llm import exact_duplicates, near_duplicates
 from cellweave.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups
 from cellweave.llm.sketches import MinHashScheme, estimated_similarity
 from tests.compare import physical_plan, rows
@@ -20,6 +20,24 @@ def test_texts_whose_hashes_collide_stay_apart_also_across_lanes(spark):
     assert rows(found) == sorted(brute_force.exact_duplicate_report(list(enumerate(texts))))
 
 
+@pytest.mark.parametrize("bitmap_words, fewest, most", [(exact_duplicates.BITMAP_WORDS, 43, 43), (1, 200, 800)])
+def test_only_marked_texts_travel_and_a_crowded_bitmap_changes_nothing(
+    shuffling_spark, monkeypatch, bitmap_words, fewest, most
+):
+    texts = [f"text {number}" for number in range(1000)] + [f"text \t{number}" for number in range(20)] + [None, "", ""]
+    compare, n_compared = exact_duplicates._compared, []
+
+    def counting(marked, lanes):
+        n_compared.append(marked.count())
+        return compare(marked, lanes)
+
+    monkeypatch.setattr(exact_duplicates, "BITMAP_WORDS", bitmap_words)
+    monkeypatch.setattr(exact_duplicates, "_compared", counting)
+    found = exact_duplicate_groups(made_up.documents(shuffling_spark, texts))
+    assert rows(found) == sorted(brute_force.exact_duplicate_report(list(enumerate(text or "" for text in texts))))
+    assert fewest <= sum(n_compared) <= most
+
+
 @pytest.mark.parametrize("drop", [drop_exact_duplicates, near_duplicates.drop_near_duplicates])
 def test_one_row_stays_where_ids_tie_or_are_all_null(spark, drop):
     tied = [(7, "a b"), (7, "a  b"), (7, "a b"), (None, "a\tb"), (None, "c d"), (None, "c\nd"), (None, "c d")]
