@@ -57,11 +57,14 @@ def nearby_order(points: np.ndarray) -> np.ndarray:
 
 
 class Shortlists:
-    """For each row, the ``length`` lowest scores on offer so far and their ``places``; ``limits`` has the highest."""
+    """For each row, the ``length`` lowest scores on offer so far and their ``places``; ``limits`` has the highest.
 
-    def __init__(self, n_rows: int, length: int):
-        self.scores, self.places = np.full((n_rows, length), np.inf), np.full((n_rows, length), -1)
-        self.limits = np.full(n_rows, np.inf)
+    Until a row has that many scores below the limit that it starts with, it keeps that limit.
+    """
+
+    def __init__(self, n_rows: int, length: int, limits: np.ndarray | float = np.inf):
+        self.limits, self.places = np.full(n_rows, limits), np.full((n_rows, length), -1)
+        self.scores = np.repeat(self.limits[:, None], length, axis=1)
 
     def offer(self, rows: np.ndarray, scores: np.ndarray, places: np.ndarray | int = 0) -> None:
         """Take in any number of scores per row. ``rows`` must ascend."""

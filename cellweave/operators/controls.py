@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import affine, from_matrix, to_matrix
 from cellweave.operators.dense import DenseMatrix
+from cellweave.operators.neighbors import NeighborGraph
 from cellweave.operators.ranking import with_position
+from cellweave.operators.skew import salted_join
 from cellweave.runtime import checkpoint, collect_bounded
 
 CONTROL_TARGET = "NTC"
@@ -44,6 +46,19 @@ def center_on_controls(
     return vectors.where(F.lit(len(origin) > 0)).select("cell_id", centered.alias("centered"))
 
 
+def center_on_neighbors(vectors: DataFrame, controls: DataFrame, nearest: NeighborGraph) -> DataFrame:
+    """Every cell's vector minus the mean of its ``nearest`` ``controls``, as ``centered``, with ``n_controls``.
+
+    A cell without such a neighbour gets no row. A control that very many cells list is joined in lanes.
+    """
+    listed, named = nearest.ranked().drop("distance"), controls.selectExpr("cell_id AS neighbor_id", "vec")
+    fetched = salted_join(listed, named, "neighbor_id", nearest.n_cells * nearest.n_neighbors)
+    gathered = fetched.groupBy("cell_id").agg(F.expr("sort_array(collect_list((rank_no, vec))).vec AS near"))
+    mean = "aggregate(near, 0D, (total, other) -> total + other[dim]) / size(near)"
+    centered = f"transform(vec, (value, dim) -> value - {mean}) AS centered"
+    return vectors.join(gathered, "cell_id").selectExpr("cell_id", "size(near) AS n_controls", centered)
+
+
 @dataclass(frozen=True)
 class Covariance:
     """The mean and sample covariance of ``count`` vectors."""

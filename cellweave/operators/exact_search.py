@@ -7,7 +7,8 @@
    to within about a percent: the upper bounds shrink the radii, and the lower ones then rule out nearly every tile
    that holds no neighbour. So a vector travels to about as many tiles as it has neighbours, however many there are.
 
-A tile that only a few cells of a shard can reach sends no codes; those cells are cheaper to send.
+A tile that only a few cells of a shard can reach sends no codes; those cells are cheaper to send. A guest has no tile to
+start in. Its first radius takes in the *core* of a tile: the cells around its centre, one more than the guest needs.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from cellweave.functions.arrays import to_matrix
 from cellweave.functions.ball_tree import BallTree, ball_gaps
 from cellweave.functions.batches import changes
-from cellweave.functions.geometry import Shortlists, squared_norms
+from cellweave.functions.geometry import ROUNDING, Shortlists, chunks, squared_norms
 from cellweave.functions.quantization import byte_code_type, byte_codes, distance_bounds
 from cellweave.operators.tile_exchange import (
     HOME_SCHEMA,
@@ -36,19 +37,20 @@ from cellweave.operators.tile_exchange import (
 from cellweave.operators.tiling import Tiling, apply_by_tile
 from cellweave.runtime import checkpoint, collect_bounded
 
-_HOMES = f"{HOME_SCHEMA}, codes binary, center array<double>, reach double, size bigint"
+_HOMES = f"{HOME_SCHEMA}, codes binary, center array<double>, reach double, core double, size bigint"
 
 
 def exact_search(tiled: DataFrame, tiling: Tiling, n_cells: int, k: int) -> Exchange:
     """Search every tile of the rows ``cell_id, vec, tile`` on its own, and prepare the search across tiles."""
     cell_type, n_tiles = cell_type_of(tiled, len(tiling.origin)), tiling.n_tiles
     homes = checkpoint(apply_by_tile(tiled, n_tiles, partial(_search_home, cell_type, k), _HOMES))
-    known = collect_bounded(homes.select("tile", "center", "reach", "size"), MAX_SEARCHED_TILES, "tiles")
+    known = collect_bounded(homes.select("tile", "center", "reach", "core", "size"), MAX_SEARCHED_TILES, "tiles")
     tiles = known["tile"].to_numpy()
     centers, reaches, sizes = np.zeros((n_tiles, len(tiling.origin))), np.zeros(n_tiles), np.zeros(n_tiles)
     centers[tiles], reaches[tiles], sizes[tiles] = to_matrix(known["center"]), known["reach"], known["size"]
-    tree = BallTree.of(tiles, centers[tiles], reaches[tiles])
-    return Exchange(homes, n_tiles, n_cells, _Bounds(cell_type, k, tiling, tree, centers, reaches, sizes))
+    tree, cores = BallTree.of(tiles, centers[tiles], reaches[tiles]), np.full(n_tiles, np.inf)
+    cores[tiles] = known["core"]
+    return Exchange(homes, n_tiles, n_cells, _Bounds(cell_type, k, tiling, tree, centers, reaches, cores, sizes))
 
 
 def _search_home(cell_type: np.dtype, k: int, tile: pa.Table) -> pa.Table:
@@ -58,9 +60,10 @@ def _search_home(cell_type: np.dtype, k: int, tile: pa.Table) -> pa.Table:
         cells["radius"] = links["distance"][k - 1 :: k]
     center = np.median(cells["vec"], axis=0).astype(np.float64)
     offsets = cells["vec"] - center
-    reach = np.sqrt(squared_norms(offsets).max())
+    outwards = np.sqrt(np.sort(squared_norms(offsets)))
+    reach, core = outwards[-1], outwards[k] if len(cells) > k else np.inf
     codes = byte_codes(offsets / (reach or 1.0))
-    return home_row(cells, links, codes=codes.tobytes(), center=center, reach=reach, size=len(cells))
+    return home_row(cells, links, codes=codes.tobytes(), center=center, reach=reach, core=core, size=len(cells))
 
 
 @dataclass(frozen=True)
@@ -73,14 +76,30 @@ class _Bounds:
     tree: BallTree
     centers: np.ndarray
     reaches: np.ndarray
+    cores: np.ndarray
     sizes: np.ndarray
 
+    def admit(self, guests: np.ndarray) -> np.ndarray:
+        """Give each guest the smallest radius that takes in a core, and that core's tile, counted from the end.
+
+        The planes around that tile then apply to the guest, while no tile passes for its own.
+        """
+        points = guests["vec"].astype(np.float64)
+        for rows in chunks(len(points), len(self.cores)):
+            best = (ball_gaps(points[rows], self.centers, 0.0) + self.cores).argmin(axis=1)
+            to_center = np.sqrt(squared_norms(points[rows] - self.centers[best]))
+            guests["radius"][rows] = (1 + ROUNDING) * (to_center + self.cores[best])
+            guests["tile"][rows] = best - len(self.cores)
+        return guests
+
     def wishes(self, cells: np.ndarray) -> dict[int, float]:
         codes_per_cell = cells.itemsize / byte_code_type(self.centers.shape[1]).itemsize
         return {target: codes_per_cell * len(rows) / self.sizes[target] for target, rows in self._reachable(cells)}
 
     def screen(self, cells: np.ndarray, links: np.ndarray, coded: Iterable[tuple[int, bytes]]) -> Iterator[Visit]:
-        nearest, by_id = Shortlists(len(cells), self.k), np.argsort(cells["cell_id"])
+        # One of the codes that a guest sees may be its own.
+        n_bounds = self.k + 1 if cells["tile"][0] < 0 else self.k
+        nearest, by_id = Shortlists(len(cells), n_bounds, cells["radius"]), np.argsort(cells["cell_id"])
         nearest.offer(by_id[np.searchsorted(cells["cell_id"], links["cell_id"], sorter=by_id)], links["distance"])
         points = cells["vec"].astype(np.float64)
         screened = {target: self._passing(points, cells["tile"], nearest, target, codes) for target, codes in coded}

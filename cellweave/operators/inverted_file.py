@@ -28,6 +28,7 @@ from cellweave.operators.tile_exchange import (
     LINK,
     MAX_SEARCHED_TILES,
     Exchange,
+    Tiles,
     Visit,
     cell_type_of,
     home_row,
@@ -47,13 +48,18 @@ _HOMES = f"{HOME_SCHEMA}, list_sizes array<bigint>, list_centers array<double>"
 
 
 def approximate_search(
-    tiled: DataFrame, tiling: Tiling, n_cells: int, k: int, recall: float, trial_cells: int
+    tiled: DataFrame, tiling: Tiling, n_cells: int, k: int, recall: float, trial_cells: int, guests: Tiles | None = None
 ) -> Exchange:
-    """Index the rows ``cell_id, vec, tile``, and tune the search to ``recall`` on ``trial_cells`` sampled cells."""
+    """Index the rows ``cell_id, vec, tile``, and tune the search to ``recall`` on ``trial_cells`` sampled cells.
+
+    Any ``guests`` ask in place of the indexed cells. They may lie elsewhere than those, so the sample is of them.
+    """
     homes, index = InvertedFile.build(tiled, tiling, n_cells, k)
-    sample = collect_bounded(sampled(tiled, n_cells, trial_cells, seed=1), trial_cells, "sampled cells")
+    askers = guests or Tiles(tiled, tiling.n_tiles, n_cells)
+    sample = collect_bounded(sampled(askers.rows, askers.n_cells, trial_cells, seed=1), trial_cells, "sampled cells")
     trial = _Trial(sample["cell_id"].to_numpy(), to_matrix(sample["vec"]), min(k, n_cells - 1))
-    return Exchange(homes, tiling.n_tiles, n_cells, trial.tuned(homes, index, recall))
+    search = Exchange(homes, tiling.n_tiles, n_cells, trial.tuned(homes, index, recall))
+    return search.for_guests(guests) if guests else search
 
 
 @dataclass(frozen=True)
@@ -109,12 +115,16 @@ class InvertedFile:
 
         That takes in a list of more than ``k`` cells, so that every cell gets all its neighbours.
         """
-        horizons, last = np.empty(len(points)), min(self.n_probes, len(self.sizes)) - 1
+        return np.concatenate([horizons for _, horizons in self._outlooks(points)])
+
+    def _outlooks(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The :meth:`center_distances` and the :meth:`horizons` of some points at a time."""
+        last = min(self.n_probes, len(self.sizes)) - 1
         for chunk in chunks(len(points), len(self.sizes)):
             distances = self.center_distances(points[chunk])
             to_long_list = distances.min(axis=1, where=self.sizes > self.k, initial=np.inf)
-            horizons[chunk] = np.maximum(np.partition(distances, last, axis=1)[:, last], to_long_list)
-        return horizons + ROUNDING * (np.abs(horizons) + squared_norms(points))
+            horizons = np.maximum(np.partition(distances, last, axis=1)[:, last], to_long_list)
+            yield distances, horizons + ROUNDING * (np.abs(horizons) + squared_norms(points[chunk]))
 
     def scan(
         self, points: np.ndarray, horizons: np.ndarray, limits: np.ndarray, tile: int, codes: bytes
@@ -128,10 +138,13 @@ class InvertedFile:
                 for askers, columns, estimates in self.quantizer.near_pairs(offsets, limits[rows], listed):
                     yield rows[askers], estimates, self.first_places[number] + columns
 
+    def admit(self, guests: np.ndarray) -> np.ndarray:
+        return guests
+
     def wishes(self, cells: np.ndarray) -> dict[int, float]:
-        points, probed = cells["vec"] - self.origin, np.zeros(len(self.sizes), bool)
-        for chunk in chunks(len(points), len(self.sizes)):
-            probed |= (self.center_distances(points[chunk]) <= self.horizons(points[chunk])[:, None]).any(axis=0)
+        probed = np.zeros(len(self.sizes), bool)
+        for distances, horizons in self._outlooks(cells["vec"] - self.origin):
+            probed |= (distances <= horizons[:, None]).any(axis=0)
         return dict.fromkeys(self.tiles[probed].tolist(), 1.0)
 
     def screen(self, cells: np.ndarray, links: np.ndarray, coded: Iterable[tuple[int, bytes]]) -> Iterator[Visit]:

@@ -1,4 +1,7 @@
-"""Each cell's nearest other cells: exactly by ``exact_search``, or approximately by an ``inverted_file``."""
+"""Each cell's nearest other cells: exactly by ``exact_search``, or approximately by an ``inverted_file``.
+
+Either search looks among the same cells, or among those of a second table such as the controls of a screen.
+"""
 
 import math
 from dataclasses import dataclass
@@ -8,9 +11,9 @@ from pyspark.sql import functions as F
 
 from cellweave.operators.exact_search import exact_search
 from cellweave.operators.inverted_file import approximate_search
-from cellweave.operators.tile_exchange import LISTS_SCHEMA
+from cellweave.operators.tile_exchange import LISTS_SCHEMA, Tiles
 from cellweave.operators.tiling import Tiling, tile_size
-from cellweave.runtime import checkpoint_with, lookup, measure
+from cellweave.runtime import checkpoint, checkpoint_with, lookup, measure, run_together
 
 # The share of true neighbours that jobs ask for when they don't need all of them.
 GOOD_RECALL = 0.95
@@ -49,26 +52,64 @@ def nearest_neighbors(
         raise ValueError("n_neighbors must be at least 2, and recall above 0 and at most 1")
     k = n_neighbors - 1
     points = vectors.select("cell_id", "vec")
-    # Ties go to the smaller id, so of identical vectors only the first k + 1 can be anyone's
-    # neighbour. Spark applies this limit before the shuffle.
-    copies = Window.partitionBy(F.xxhash64("vec"), "vec").orderBy("cell_id")
-    numbered = points.withColumn("copy_no", F.row_number().over(copies)).where(F.col("copy_no") <= k + 1)
-    firsts, found = checkpoint_with(numbered, n_cells="count(*)", full_groups=f"count_if(copy_no = {k + 1})")
-    if found["n_cells"] == 0:
+    firsts, n_cells, has_full_groups = _first_copies(points, k)
+    if n_cells == 0:
         return NeighborGraph(vectors.sparkSession.createDataFrame([], LISTS_SCHEMA), 0, 0, n_neighbors)
 
-    firsts, n_cells = firsts.drop("copy_no"), found["n_cells"]
     tiling, tiled = Tiling.cut(firsts, n_cells)
     if recall == 1:
         lists = exact_search(tiled, tiling, n_cells, k).lists()
     else:
         lists = approximate_search(tiled, tiling, n_cells, k, recall, trial_cells).lists()
-    if found["full_groups"]:
+    if has_full_groups:
         lists = lists.union(_later_copies(points, firsts, k, tiling.n_tiles))
     lists, extent = checkpoint_with(lists, n_cells="count(*)", n_tiles="max(tile) + 1")
     return NeighborGraph(lists, extent["n_cells"], extent["n_tiles"], n_neighbors)
 
 
+def nearest_among(
+    vectors: DataFrame, candidates: DataFrame, k: int, recall: float = 1.0, trial_cells: int = TRIAL_CELLS
+) -> NeighborGraph:
+    """For each cell of ``vectors``, its ``k`` nearest ``candidates``, or all if there are fewer.
+
+    Both tables may be large, and neither is broadcast. They share their ids: a cell that is in both isn't its own
+    neighbour. Ties and ``recall`` are as in :func:`nearest_neighbors`. Without candidates there are no lists.
+    """
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("k must be at least 1, and recall above 0 and at most 1")
+    spark, sides = vectors.sparkSession, [side.select("cell_id", "vec") for side in (vectors, candidates)]
+    if len({side.schema["vec"].dataType.elementType for side in sides}) > 1:
+        sides = [side.withColumn("vec", F.col("vec").cast("array<double>")) for side in sides]
+    (asking, size), (firsts, n_firsts, _) = run_together(
+        spark, lambda: checkpoint_with(sides[0], n_cells="count(*)"), lambda: _first_copies(sides[1], k)
+    )
+    if not (size["n_cells"] and n_firsts):
+        return NeighborGraph(spark.createDataFrame([], LISTS_SCHEMA), 0, 0, k + 1)
+
+    (own_tiling, own_tiled), (tiling, tiled) = run_together(
+        spark, lambda: Tiling.cut(asking, size["n_cells"]), lambda: Tiling.cut(firsts, n_firsts)
+    )
+    if len(own_tiling.origin) != len(tiling.origin):
+        raise ValueError("the vectors of both tables must be equally long")
+    guests = Tiles(own_tiled, own_tiling.n_tiles, size["n_cells"])
+    if recall == 1:
+        search = exact_search(tiled, tiling, n_firsts, k).for_guests(guests)
+    else:
+        search = approximate_search(tiled, tiling, n_firsts, k, recall, trial_cells, guests)
+    return NeighborGraph(checkpoint(search.lists()), guests.n_cells, guests.n_tiles, k + 1)
+
+
+def _first_copies(points: DataFrame, k: int) -> tuple[DataFrame, int, bool]:
+    """The first ``k + 1`` cells of each vector, their number, and whether any vector has that many.
+
+    Ties go to the smaller id, so no later copy can be anyone's neighbour. Spark applies this limit before the shuffle.
+    """
+    copies = Window.partitionBy(F.xxhash64("vec"), "vec").orderBy("cell_id")
+    numbered = points.withColumn("copy_no", F.row_number().over(copies)).where(F.col("copy_no") <= k + 1)
+    firsts, found = checkpoint_with(numbered, n_cells="count(*)", full_groups=f"count_if(copy_no = {k + 1})")
+    return firsts.drop("copy_no"), found["n_cells"], bool(found["full_groups"])
+
+
 def _later_copies(points: DataFrame, firsts: DataFrame, k: int, first_tile: int) -> DataFrame:
     """The lists of the cells that repeat a vector more than ``k + 1`` times: its first ``k`` cells, at distance 0."""
     full_groups = (

@@ -6,15 +6,16 @@ Consecutive tiles lie close together and form a *shard*, which one task holds. T
 2. A shard screens the codes, and sends a cell's vector only to the few tiles that are left for it.
 3. Those tiles measure the true distances, and the shard keeps the best of their answers.
 
-What is wished for and how codes are screened is up to the search's :class:`Scout`.
+What is wished for and how codes are screened is up to the search's :class:`Scout`. The cells that ask are those of the
+tiles themselves, or *guests*: the cells of any other table, in tiles and shards of their own.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
-from typing import NamedTuple, Protocol
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from cellweave.functions.arrays import to_lists, to_matrix
 from cellweave.functions.batches import each_row
 from cellweave.functions.geometry import closest
 from cellweave.operators.skew import Lanes
-from cellweave.operators.tiling import MAX_TASKS, deal_tiles, tile_size
+from cellweave.operators.tiling import MAX_TASKS, apply_by_tile, deal_tiles, tile_size
 from cellweave.runtime import checkpoint
 
 SHARD_CELLS = 65_536
@@ -54,10 +55,21 @@ class Visit(NamedTuple):
     members: np.ndarray | None = None
 
 
+class Tiles(NamedTuple):
+    """``rows`` with a ``tile`` below ``n_tiles``, which hold ``n_cells`` cells in all."""
+
+    rows: DataFrame
+    n_tiles: int
+    n_cells: int
+
+
 class Scout(Protocol):
     cell_type: np.dtype
     k: int
 
+    def admit(self, guests: np.ndarray) -> np.ndarray:
+        """Prepare cells that no tile has searched for yet."""
+
     def wishes(self, cells: np.ndarray) -> dict[int, float]:
         """What the codes of each tile are worth to one tile's cells. They travel if a shard's sum reaches 1."""
 
@@ -100,12 +112,22 @@ class Exchange:
     n_tiles: int
     n_cells: int
     scout: Scout
+    guests: Tiles | None = None
+
+    def for_guests(self, guests: Tiles) -> Self:
+        """The search of the same tiles on behalf of the rows ``cell_id, vec, tile`` of another tiling."""
+        packed = apply_by_tile(guests.rows, guests.n_tiles, partial(_admitted, self.scout), HOME_SCHEMA)
+        return replace(self, guests=guests._replace(rows=checkpoint(packed)))
+
+    @property
+    def askers(self) -> Tiles:
+        return self.guests or Tiles(self.homes, self.n_tiles, self.n_cells)
 
     @property
     def shard_tiles(self) -> int:
         """As many tiles as fit a shard, but few enough to keep all cores busy. This changes only the plan."""
         cores = self.homes.sparkSession.sparkContext.defaultParallelism
-        return max(1, min(self.n_tiles // cores, SHARD_CELLS // tile_size(self.n_cells)))
+        return max(1, min(self.askers.n_tiles // cores, SHARD_CELLS // tile_size(self.askers.n_cells)))
 
     def deliveries(self) -> DataFrame:
         """The ``codes`` of each ``tile``, once for every ``shard`` that they are worth sending to."""
@@ -125,14 +147,14 @@ class Exchange:
     def answers(self) -> DataFrame:
         """The ``links`` that the visitors from a ``shard`` found."""
         hosts, visits = self.homes.selectExpr("tile AS target", "cells"), self.visits()
-        if self.n_cells > LANE_VISITORS:
+        if self.askers.n_cells > LANE_VISITORS:
             visits = checkpoint(visits)
             visitors = visits.groupBy("target").agg(F.sum("n_rows").alias("n_rows"))
             lanes = Lanes.for_counts(visitors, ["target"], LANE_VISITORS)
             meetings = lanes.copy(hosts).unionByName(lanes.deal(visits, ["shard"]), allowMissingColumns=True)
         else:
             meetings = hosts.unionByName(visits, allowMissingColumns=True).withColumn("lane", F.lit(0))
-        dealt = deal_tiles(meetings, self.n_tiles, F.expr("int(target + lane)"))
+        dealt = deal_tiles(meetings, max(self.n_tiles, self.askers.n_tiles), F.expr("int(target + lane)"))
         host_first = dealt.sortWithinPartitions("target", "lane", F.asc_nulls_first("shard"))
         return host_first.mapInArrow(partial(_answer, self.scout.cell_type, self.scout.k), "shard int, links binary")
 
@@ -143,10 +165,14 @@ class Exchange:
         return together.mapInArrow(partial(_merge, self.scout.k), LISTS_SCHEMA)
 
     def _own(self, *columns: str) -> DataFrame:
-        return self.homes.selectExpr(f"int(tile DIV {self.shard_tiles}) AS shard", *columns)
+        return self.askers.rows.selectExpr(f"int(tile DIV {self.shard_tiles}) AS shard", *columns)
 
     def _by_shard(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(min(-(-self.n_tiles // self.shard_tiles), MAX_TASKS), "shard")
+        return rows.repartitionById(min(-(-self.askers.n_tiles // self.shard_tiles), MAX_TASKS), "shard")
+
+
+def _admitted(scout: Scout, tile: pa.Table) -> pa.Table:
+    return home_row(scout.admit(packed_cells(tile, scout.cell_type)), np.empty(0, LINK), tile=tile["tile"][0].as_py())
 
 
 def _wish(scout: Scout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cellweave.operators import controls as control_space
 from cellweave.operators import tags
 from cellweave.operators.controls import CONTROL_TARGET, IS_CONTROL, Sphering
+from cellweave.operators.neighbors import NeighborGraph, nearest_among
 from cellweave.operators.tags import MIN_MARGIN, MIN_UMIS
 from cellweave.runtime import checkpoint, run_together
 from cellweave.sources.sinks import output_folder, write_tables
@@ -24,6 +25,8 @@ __all__ = [
     "guide_knockdown",
     "center_on_pooled_controls",
     "center_on_control_guides",
+    "nearest_control_cells",
+    "center_on_nearest_controls",
     "control_covariance",
     "control_covariance_shrunk",
     "sphere_on_controls",
@@ -87,6 +90,53 @@ def center_on_control_guides(
     return control_space.center_on_controls(*_vectors_and_cells(spark, source, embedding), controls, guide)
 
 
+def _nearest_controls(vectors: DataFrame, controls: DataFrame, k: int, n_dims: int, recall: float) -> NeighborGraph:
+    leading = (side.withColumn("vec", F.slice("vec", 1, n_dims)) for side in (vectors, controls))
+    return nearest_among(*leading, k, recall)
+
+
+def nearest_control_cells(
+    spark: SparkSession,
+    source: str,
+    controls: Column | str = IS_CONTROL,
+    n_controls: int = 20,
+    n_dims: int = 30,
+    recall: float = 1.0,
+    embedding: str = GIVEN_EMBEDDING,
+) -> DataFrame:
+    """Match every cell with the control cells that resemble it most in the leading ``n_dims`` dimensions.
+
+    A control is matched with other controls. Ties go to the smaller id; a ``recall`` below 1 searches approximately.
+    """
+    vectors, cells = _vectors_and_cells(spark, source, embedding)
+    of_controls = control_space.select_vectors(vectors, cells, controls)
+    return _nearest_controls(vectors, of_controls, n_controls, n_dims, recall).ranked()
+
+
+def center_on_nearest_controls(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    controls: Column | str = IS_CONTROL,
+    n_controls: int = 20,
+    n_dims: int = 30,
+    recall: float = 1.0,
+    embedding: str = GIVEN_EMBEDDING,
+) -> DataFrame:
+    """Centre every cell on its own nearest controls, which removes its type and state and leaves the perturbation.
+
+    One mean of all controls can't do that where a screen mixes cell types. The controls are those of
+    ``nearest_control_cells``. The result is stored as the embedding ``<embedding>_signature``, for other jobs to use.
+    """
+    vectors, cells = _vectors_and_cells(spark, source, embedding)
+    of_controls = checkpoint(control_space.select_vectors(vectors, cells, controls))
+    nearest = _nearest_controls(vectors, of_controls, n_controls, n_dims, recall)
+    centered = checkpoint(control_space.center_on_neighbors(vectors, of_controls, nearest))
+    signatures = {f"{embedding}_signature": centered.selectExpr("cell_id", "centered AS vec")}
+    write_tables(output_folder(spark, output), **signatures)
+    return centered
+
+
 def _control_covariance(
     spark: SparkSession, source: str, controls: Column | str | None, embedding: str
 ) -> control_space.Covariance | None:

@@ -76,6 +76,28 @@ centre AS (SELECT dim, avg(value) AS mean FROM guides GROUP BY dim)
 {_CENTERED}
 """
 
+NEAREST_CONTROL_CELLS_SQL = """
+WITH points AS (SELECT cell_id, vec[1:30]::DOUBLE[] AS vec FROM cell_vectors),
+controls AS (SELECT cell_id, vec FROM points JOIN cells USING (cell_id) WHERE target_gene = 'NTC'),
+pairs AS (
+    SELECT p.cell_id, c.cell_id AS neighbor_id, list_distance(p.vec, c.vec) AS distance
+    FROM points p JOIN controls c ON p.cell_id != c.cell_id
+)
+SELECT cell_id, (row_number() OVER (PARTITION BY cell_id ORDER BY distance, neighbor_id))::INT AS rank_no,
+       neighbor_id, distance
+FROM pairs QUALIFY rank_no <= 20
+"""
+
+CENTER_ON_NEAREST_CONTROLS_SQL = f"""
+WITH {_CONTROL_VALUES},
+centres AS (
+    SELECT n.cell_id, dim, avg(value) AS mean, count(*)::INT AS n_controls
+    FROM ({NEAREST_CONTROL_CELLS_SQL}) n JOIN control_values c ON c.cell_id = n.neighbor_id GROUP BY n.cell_id, dim
+)
+SELECT cell_id, n_controls, list(value - mean ORDER BY dim) AS centered
+FROM vector_values JOIN centres USING (cell_id, dim) GROUP BY cell_id, n_controls
+"""
+
 CONTROL_COVARIANCE_SQL = f"""
 WITH {_CONTROL_VALUES}
 SELECT i.dim AS dim_i, j.dim AS dim_j, count(*) AS n_controls, avg(i.value) AS mean_i,

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from cellweave.functions import ball_tree
 from cellweave.functions.geometry import Shortlists
 from cellweave.functions.quantization import ProductQuantizer, byte_codes, distance_bounds
-from cellweave.operators import tiling
+from cellweave.operators import tile_exchange, tiling
 from cellweave.operators.exact_search import exact_search
 from cellweave.operators.inverted_file import approximate_search
-from cellweave.operators.neighbors import nearest_neighbors
+from cellweave.operators.neighbors import nearest_among, nearest_neighbors
+from cellweave.plans import screens
 from tests import brute_force, made_up
 
 
@@ -134,3 +135,56 @@ def test_exact_bytes_per_cell_stay_flat_where_only_the_codes_tell_tiles_apart(sp
 
     small, large = pool.map(moved_per_cell, (1600, 4800))
     assert large < 1.25 * small and large < 4800 / 50 * vector_bytes / 5
+
+
+def _among(spark, guests, candidates, k, recall=1.0):
+    """The lists of guests whose ids follow those of the candidates."""
+    asking = made_up.vector_table(spark, guests).withColumn("cell_id", F.col("cell_id") + len(candidates))
+    return nearest_among(asking, made_up.vector_table(spark, candidates), k, recall).lists.toArrow().to_pandas()
+
+
+@pytest.mark.parametrize("n_dims", [2, 40])
+def test_guests_find_their_exact_neighbours_among_copies_clumps_and_from_afar(shuffling_spark, monkeypatch, n_dims):
+    monkeypatch.setattr(tiling, "MAX_TILE_CELLS", 60)
+    monkeypatch.setattr(tile_exchange, "LANE_VISITORS", 100)
+    guests, candidates = np.split(_gaussian(1800, n_dims), [1000])
+    candidates[:100], candidates[100:300], candidates[-1] = 1, 30 + candidates[100:300] / 1e4, 1e6
+    guests[:150], guests[150:500], guests[-3:] = 1, 30 + guests[150:500], guests[-3:] * 1e5
+    found = brute_force.vectors(_among(shuffling_spark, guests, candidates, 7), "neighbor_ids")[1]
+    assert_array_equal(found, np.argsort(_distances(guests, candidates), kind="stable")[:, :7])
+
+
+def test_recall_is_tuned_on_the_guests_where_they_lie_apart_from_the_candidates(spark):
+    guests, candidates = np.split(_gaussian(7500, 50), [1500])
+    guests = 2 * guests + 1
+    found = brute_force.vectors(_among(spark, guests, candidates, 10, recall=0.95), "distances")[1]
+    assert found.shape == (1500, 10)
+    assert 0.92 < np.mean(found <= np.sort(_distances(guests, candidates))[:, 9:10] + 1e-12) < 1
+
+
+def test_guests_list_all_candidates_where_there_are_too_few(spark, pool):
+    def check(n_candidates, recall):
+        candidates, guests = np.split(_gaussian(40, 3), [n_candidates])
+        found = brute_force.vectors(_among(spark, guests, candidates, 5, recall), "neighbor_ids")[1]
+        assert_array_equal(found, np.argsort(_distances(guests, candidates)))
+
+    list(pool.map(check, (1, 1, 4, 4), (1.0, 0.9, 1.0, 0.9)))
+
+
+def test_a_cell_that_is_also_a_candidate_is_not_its_own_neighbour(spark):
+    points = _gaussian(900, 20)
+    vectors = made_up.vector_table(spark, points)
+    graph = nearest_among(vectors, vectors.withColumn("vec", F.col("vec").cast("array<float>")), 6)
+    assert_array_equal(brute_force.vectors(graph.lists, "neighbor_ids")[1], brute_force.neighbors(points, 6)[0])
+
+
+def test_centring_on_near_controls_leaves_less_of_the_cell_type_than_one_mean(spark, medium, local, tmp_path):
+    ids, centered = brute_force.vectors(screens.center_on_nearest_controls(spark, medium, str(tmp_path)), "centered")
+    assert_array_equal(brute_force.vectors(local(tmp_path, "cell_vectors_signature"))[1], centered)
+    types = local(medium, "cells").set_index("cell_id").cell_type.reindex(ids).fillna("").to_numpy()
+
+    def between_types(points):
+        return sum((types == kind).sum() * np.square(points[types == kind].mean(axis=0)).sum() for kind in set(types))
+
+    pooled = brute_force.vectors(screens.center_on_pooled_controls(spark, medium), "centered")[1]
+    assert between_types(centered) < between_types(pooled) / 2
