@@ -6,8 +6,10 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
+import numpy as np
 import sentencepiece
 import tokenizers
+import zstandard
 
 from tests.brute_force import component_labels
 
@@ -202,3 +204,28 @@ def contamination(docs, items):
         n_hit = len({place for hit in hits for place in range(*hit)})
         names = sorted(map(str, {item_id for start, end in hits for item_id in windows[words[start:end]]} - {None}))
         yield doc_id, len(words), n_hit, len(names), hashlib.sha256(",".join(names).encode()).hexdigest(), n_hit > 0
+
+
+def quality_scores(good, bad, good_share, texts):
+    """The compression classifier for classes so small that their texts, but for every third, are the dictionaries."""
+
+    def packed_size(text, side):
+        known = zstandard.ZstdCompressionDict("".join(seen for place, seen in enumerate(side) if place % 3).encode())
+        compressor, n_blocks = zstandard.ZstdCompressor(9, known, write_dict_id=False), -(-len(text) // 1024)
+        blocks = (text[len(text) * no // n_blocks : len(text) * (no + 1) // n_blocks] for no in range(n_blocks))
+        return sum(len(compressor.compress(block)) for block in blocks)
+
+    def advantage(text, typical):
+        text = text.encode()
+        return (packed_size(text, bad) - packed_size(text, good) + 128 * typical) / (len(text) + 128)
+
+    typical = np.median([advantage(text, 0) for text in (good if good_share >= 0.5 else bad)[::3]])
+    n_good, n_bad, curve = len(good[::3]), len(bad[::3]), np.zeros(2)
+    inputs = np.array([(advantage(text, typical), 1) for text in good[::3] + bad[::3]])
+    targets = np.array([(n_good + 1) / (n_good + 2)] * n_good + [1 / (n_bad + 2)] * n_bad)
+    weights = np.array([good_share / n_good] * n_good + [(1 - good_share) / n_bad] * n_bad)
+    for _ in range(50):
+        chances = 1 / (1 + np.exp(-inputs @ curve))
+        second_derivatives = inputs.T * (weights * chances * (1 - chances)) @ inputs
+        curve -= np.linalg.solve(second_derivatives, weights * (chances - targets) @ inputs)
+    return [1 / (1 + np.exp(-curve @ (advantage(text, typical), 1))) if text else 0.0 for text in texts]

@@ -7,11 +7,11 @@ import zlib
 import numpy as np
 import pytest
 
-from cellweave.llm import language, reports, sampling
+from cellweave.llm import language, quality, reports, sampling
 from cellweave.llm.language import fit_language_model, keep_languages
 from cellweave.llm.quality import fit_quality_model
 from tests.compare import rows
-from tests.llm import made_up
+from tests.llm import brute_force, made_up
 from tests.llm.made_up import prose
 
 
@@ -103,3 +103,15 @@ def test_a_sample_keeps_its_bounds_and_ignores_partitioning_and_copies(spark):
         for table, bounds in ((docs, (20, 1000)), (docs.repartition(7), (60, 125)))
     )
     assert len(set(by_rows)) == len(by_rows) == 20 and by_bytes == by_rows[:12]
+
+
+def test_quality_scores_equal_those_of_a_plain_version_with_its_own_dictionaries_and_curve(spark):
+    good, bad = ([prose(seed, 20 + 30 * seed, lang) for seed in range(12)] for lang in ("north", "south"))
+    mixed = [f"{prose(40, 40 * share)} {prose(41, 400 - 40 * share, 'south')}" for share in range(1, 10)]
+    texts = [*mixed, prose(42, 3000), prose(43, 5, "south"), "совсем другой язык", "x", "", None]
+    model = quality._fit(*([text.encode() for text in side] for side in (good, bad)), good_share=0.7)
+    found = rows(quality.score_quality(made_up.documents(spark, texts), model), "doc_id", "score", "predicted")
+    expected = brute_force.quality_scores(good, bad, 0.7, [text or "" for text in texts])
+    assert [score for _, score, _ in sorted(found)] == pytest.approx(expected, abs=1e-4)
+    assert [predicted for _, _, predicted in sorted(found)] == [score >= 0.5 for score in expected]
+    assert expected[0] < 0.5 < expected[8]
