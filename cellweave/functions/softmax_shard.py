@@ -49,40 +49,48 @@ class Line:
     def sums(self, cells: SparseBlock, mean: np.ndarray, labels: np.ndarray, chances: np.ndarray) -> tuple:
         """The log loss's gradient for each matrix of ``chances``, and for the first what :class:`Curvature` takes."""
         doubts, n_axes = chances[0] * (1 - chances[0]) + 1e-12, self.axes.shape[1]
-        weights, along = doubts.sum(axis=1), cells.times(np.column_stack([self.axes, mean]), mean)
-        columns = np.column_stack([weights, weights[:, None] * along[:, :-1], *(chances - self.truth(labels))])
+        weights, along = doubts.sum(axis=1), cells.times(self.axes, mean)
+        columns = np.column_stack([weights, weights[:, None] * along, *(chances - self.truth(labels))])
         products = np.vstack([cells.transposed_times(columns, mean), columns.sum(axis=0)])
-        squares = cells.by_row.power_sums()[1] - 2 * along[:, -1] - mean @ mean
+        squares = cells.by_column.squared().times(weights[:, None])[:, 0]
+        squares -= mean * (2 * products[:-1, 0] + mean * weights.sum())
         gradients = np.stack(np.hsplit(products[:, 1 + n_axes :], len(chances)))
-        return gradients, doubts.sum(axis=0), products[:-1, 0], products[:-1, 1 : 1 + n_axes], weights @ squares
+        return gradients, doubts.sum(axis=0), products[:-1, 0], products[:-1, 1 : 1 + n_axes], squares
 
 
 @dataclass(frozen=True)
 class Curvature:
     """A class's second derivatives, roughly: its ``doubt`` times the covariance of the cells that are in doubt.
 
-    That covariance lies around ``center``, with ``variances`` along its leading ``axes`` and ``rest`` along all others.
+    That covariance lies around ``center``. It is taken as that of a few ``factors`` (a Nyström approximation along the
+    leading ``axes``) plus the ``rest`` of each gene's own variance, which differs a hundredfold between genes.
+    ``couplings`` has the small matrix per class that inverts such a sum, by Woodbury's identity.
     """
 
     doubt: np.ndarray
     center: np.ndarray
     axes: np.ndarray
-    variances: np.ndarray
-    rest: float
+    factors: np.ndarray
+    rest: np.ndarray
+    couplings: np.ndarray
 
     @classmethod
-    def of(cls, axes: np.ndarray, doubt: np.ndarray, sums: np.ndarray, images: np.ndarray, squares: float) -> Self:
+    def of(cls, axes: np.ndarray, doubt: np.ndarray, sums: np.ndarray, images: np.ndarray, squares: np.ndarray) -> Self:
         """Every pass turns the last ``axes`` into their ``images``, so they follow the leading ones as the fit goes."""
         center = sums / doubt.sum()
         images = images / doubt.sum() - np.outer(center, center @ axes)
-        axes, variances, _ = np.linalg.svd(images, full_matrices=False)
-        rest = max(squares / doubt.sum() - center @ center - variances.sum(), 0) / max(len(axes) - len(variances), 1)
-        return cls(doubt, center, axes, np.maximum(variances, rest), rest)
+        variances, turn = np.linalg.eigh(axes.T @ images)
+        factors = images @ turn / np.sqrt(np.maximum(variances, 1e-12 * variances.max(initial=1.0)))
+        rest = np.maximum(squares / doubt.sum() - center**2 - np.square(factors).sum(axis=1), 0)
+        # A class's weights only count against those of the others, so its doubt is taken halfway to theirs.
+        doubt = np.sqrt(doubt) * doubt.sum() / np.sqrt(doubt).sum()
+        overlaps = (np.eye(len(turn)) / own + factors.T @ (factors / (1 + own * rest[:, None])) for own in doubt)
+        return cls(doubt, center, np.linalg.qr(images)[0], factors, rest, np.linalg.inv(list(overlaps)))
 
     def solve(self, gradient: np.ndarray) -> np.ndarray:
-        by_gene, elsewhere = gradient[:-1] - np.outer(self.center, gradient[-1]), 1 / (1 + self.rest * self.doubt)
-        along = (self.axes.T @ by_gene) * (1 / (1 + np.outer(self.variances, self.doubt)) - elsewhere)
-        weights = by_gene * elsewhere + self.axes @ along
+        alone = 1 / (1 + np.outer(self.rest, self.doubt))
+        weights = alone * (gradient[:-1] - np.outer(self.center, gradient[-1]))
+        weights -= alone * (self.factors @ np.einsum("cab,bc->ac", self.couplings, self.factors.T @ weights))
         return np.vstack([weights, gradient[-1] / self.doubt - self.center @ weights])
 
 

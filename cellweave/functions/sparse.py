@@ -46,6 +46,9 @@ class SlicedRows:
                 product[rows[part]] = (values[part, None, :] @ dense.take(columns[part], axis=0))[:, 0]
         return product
 
+    def squared(self) -> Self:
+        return type(self)(self.n_rows, [(rows, columns, values**2) for rows, columns, values in self.slices])
+
     def power_sums(self) -> np.ndarray:
         """Each row's sum, and its sum of squares."""
         sums = np.zeros((2, self.n_rows))
