@@ -6,7 +6,7 @@ from typing import Self
 
 import numpy as np
 
-from cellweave.functions.geometry import chunks, kmeans, nearest_center, single_precision_slack, squared_norms
+from cellweave.functions.geometry import ROUNDING, chunks, kmeans, nearest_center, single_precision_slack, squared_norms
 
 CODE_VALUES = 256
 
@@ -67,10 +67,15 @@ class ProductQuantizer:
         left, norms = np.column_stack([queries, np.ones(len(queries))]).astype(np.float32), squared_norms(queries)
         for chunk in chunks(len(queries), len(codes)):
             beyond_norm, allowed = left[chunk] @ right, (limits[chunk] - norms[chunk]) / unit
-            rows, columns = np.nonzero(beyond_norm <= allowed.astype(np.float32)[:, None])
+            rows, columns = _places(beyond_norm <= allowed.astype(np.float32)[:, None])
             yield rows + chunk.start, columns, norms[chunk][rows] + unit * beyond_norm[rows, columns].astype(np.float64)
 
 
+def _places(passing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a matrix's few true entries, which numpy finds far faster in a flat array."""
+    return np.divmod(np.flatnonzero(passing), max(passing.shape[1], 1))
+
+
 def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.sqrt(squared_norms(vectors))
     return vectors / np.where(lengths > 0, lengths, 1)[:, None], lengths
@@ -92,24 +97,36 @@ def byte_codes(vectors: np.ndarray) -> np.ndarray:
 
 def distance_bounds(
     queries: np.ndarray, radii: np.ndarray, codes: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Every pair of a query and one of the :func:`byte_codes` that may lie within the query's radius.
 
-    Yields their query rows and a lower and an upper bound on their true distance, some queries at a time.
+    Yields the rows of both and a lower and an upper bound on their true distance, some queries at a time. It is fastest
+    where consecutive queries lie close together.
     """
     unit, slack = np.abs(queries).max(initial=1.0), single_precision_slack(queries.shape[1])
     queries, members, errors = queries / unit, _decoded(codes) / unit, codes["error"].astype(np.float64) / unit
     share, norms = _ERROR_SHARE + 3 * slack, squared_norms(members)
     margins = (2 + 1 / _ERROR_SHARE) * errors**2 + 4 * slack * norms + 1e-35
     left = np.column_stack([-2 * queries, squared_norms(queries), np.ones(len(queries))]).astype(np.float32)
-    right = np.vstack([members.T, np.ones(len(members)), norms - margins / (1 - share)], dtype=np.float32)
+    right = np.column_stack([members, np.ones(len(members)), norms - margins / (1 - share)]).astype(np.float32)
     limits = np.minimum((1 + slack) * (radii / unit) ** 2 / (1 - share), 1e30).astype(np.float32)
     for chunk in chunks(len(queries), len(members)):
-        products = left[chunk] @ right
-        rows, columns = np.nonzero(products <= limits[chunk, None])
-        lower = (1 - share) * products[rows, columns].astype(np.float64)
+        facing = _facing(queries[chunk], radii[chunk] / unit, members, errors)
+        products = left[chunk] @ right[facing].T
+        rows, places = _places(products <= limits[chunk, None])
+        columns, lower = facing[places], (1 - share) * products[rows, places].astype(np.float64)
         upper = (1 + share) / (1 - share) * np.maximum(lower + margins[columns], 0) + margins[columns]
-        yield rows + chunk.start, unit * np.sqrt(np.maximum(lower, 0)), unit * np.sqrt(upper)
+        yield rows + chunk.start, columns, unit * np.sqrt(np.maximum(lower, 0)), unit * np.sqrt(upper)
+
+
+def _facing(queries: np.ndarray, radii: np.ndarray, members: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """The members that come within some query's radius along the axis from the origin to the queries' mean.
+
+    No distance is shorter than its shadow on an axis. In many dimensions a population's shadow is far narrower than
+    its ball, so this parts populations whose balls overlap, at one product per member.
+    """
+    axis = _directions(queries.mean(axis=0, keepdims=True))[0][0]
+    return np.flatnonzero(members @ axis + errors + ROUNDING >= (queries @ axis - radii).min())
 
 
 def _decoded(codes: np.ndarray) -> np.ndarray:

@@ -5,7 +5,9 @@
    That settles other cell types, but hardly anything within one type of many dimensions.
 3. The tiles that are left send a byte per dimension of each cell. These codes bound every distance from both sides
    to within about a percent: the upper bounds shrink the radii, and the lower ones then rule out nearly every tile
-   that holds no neighbour. So a vector travels to about as many tiles as it has neighbours, however many there are.
+   that holds no neighbour. So a vector travels to about as many tiles as it has neighbours, however many there are,
+   and is measured there only against the cells that their codes left. Before any code is multiplied, its shadow on the
+   axis towards the asking cells rules out what is left of other cell types.
 
 A tile that only a few cells of a shard can reach sends no codes; those cells are cheaper to send. A guest has no tile to
 start in. Its first radius takes in the *core* of a tile: the cells around its centre, one more than the guest needs.
@@ -37,6 +39,11 @@ from cellweave.operators.tile_exchange import (
 from cellweave.operators.tiling import Tiling, apply_by_tile
 from cellweave.runtime import checkpoint, collect_bounded
 
+# A cell names at most so many of a tile's members for each neighbour that it needs. If the codes leave more, because
+# they can't tell them apart, it is compared with the whole tile. This changes only the plan.
+NAMED_PER_NEIGHBOR = 4
+_WHOLE_TILE = -1
+
 _HOMES = f"{HOME_SCHEMA}, codes binary, center array<double>, reach double, core double, size bigint"
 
 
@@ -106,8 +113,10 @@ class _Bounds:
         cells["radius"] = nearest.limits
         for target, rows in self._reachable(cells):
             if target in screened:
-                passed, gaps = screened.pop(target)
-                rows = passed[gaps <= nearest.limits[passed]]
+                passed, members, gaps = screened.pop(target)
+                close, named = gaps <= nearest.limits[passed], members != _WHOLE_TILE
+                yield Visit(target, passed[close & named], members[close & named])
+                rows = passed[close & ~named]
             yield Visit(target, rows)
 
     def _reachable(self, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -120,16 +129,24 @@ class _Bounds:
 
     def _passing(
         self, points: np.ndarray, tiles: np.ndarray, nearest: Shortlists, target: int, codes: bytes
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that a tile's codes don't rule out yet, with their least distance from it. Shrinks the radii."""
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs of a row and a member that a tile's codes leave, with their least distance. Shrinks the radii."""
         ball, unit = slice(target, target + 1), self.reaches[target] or 1.0
         reached = ball_gaps(points, self.centers[ball], self.reaches[ball])[:, 0] <= nearest.limits
-        rows, passed, gaps = np.flatnonzero(reached & (tiles != target)).astype(np.int32), [np.int32([])], [[]]
+        rows, pairs = np.flatnonzero(reached & (tiles != target)).astype(np.int32), [(np.int32([]), np.int32([]), [])]
         offsets, radii = (points[rows] - self.centers[target]) / unit, nearest.limits[rows] / unit
-        members = np.frombuffer(codes, byte_code_type(points.shape[1]))
-        for askers, lower, upper in distance_bounds(offsets, radii, members):
+        coded = np.frombuffer(codes, byte_code_type(points.shape[1]))
+        for askers, members, lower, upper in distance_bounds(offsets, radii, coded):
             nearest.offer(rows[askers], unit * upper)
-            firsts = np.flatnonzero(changes(askers))
-            passed.append(rows[askers[firsts]])
-            gaps.append(unit * np.minimum.reduceat(lower, firsts))
-        return np.concatenate(passed), np.concatenate(gaps)
+            if (close := unit * lower <= nearest.limits[rows[askers]]).any():
+                pairs.append(self._few_per_row(rows[askers[close]], np.int32(members[close]), unit * lower[close]))
+        return tuple(map(np.concatenate, zip(*pairs)))
+
+    def _few_per_row(self, rows: np.ndarray, members: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Replace the pairs of each row that has too many by a single one with the whole tile."""
+        firsts = np.flatnonzero(changes(rows))
+        counts = np.diff(firsts, append=len(rows))
+        crowded = counts > NAMED_PER_NEIGHBOR * self.k
+        kept, whole = np.repeat(~crowded, counts), firsts[crowded]
+        kept[whole], members[whole], gaps[whole] = True, _WHOLE_TILE, np.minimum.reduceat(gaps, firsts)[crowded]
+        return rows[kept], members[kept], gaps[kept]

@@ -127,7 +127,7 @@ class Exchange:
     def shard_tiles(self) -> int:
         """As many tiles as fit a shard, but few enough to keep all cores busy. This changes only the plan."""
         cores = self.homes.sparkSession.sparkContext.defaultParallelism
-        return max(1, min(self.askers.n_tiles // cores, SHARD_CELLS // tile_size(self.askers.n_cells)))
+        return max(1, min(-(-self.askers.n_tiles // cores), SHARD_CELLS // tile_size(self.askers.n_cells)))
 
     def deliveries(self) -> DataFrame:
         """The ``codes`` of each ``tile``, once for every ``shard`` that they are worth sending to."""

@@ -5,7 +5,7 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
-from cellweave.functions import ball_tree
+from cellweave.functions import ball_tree, quantization
 from cellweave.functions.geometry import Shortlists
 from cellweave.functions.quantization import ProductQuantizer, byte_codes, distance_bounds
 from cellweave.operators import tile_exchange, tiling
@@ -59,11 +59,31 @@ def test_byte_codes_bound_every_distance_from_both_sides(seed):
     ][seed % 3]
     points /= np.linalg.norm(points[:100], axis=1).max()
     true, codes = _distances(points, points[:100]), byte_codes(points[:100])
-    [(_, lower, upper)] = distance_bounds(points, np.full(200, np.inf), codes)
+    [(_, _, lower, upper)] = distance_bounds(points, np.full(200, np.inf), codes)
     assert (lower <= true.ravel()).all() and (true.ravel() <= upper).all()
     assert seed % 3 == 2 or np.median(upper - lower) < 0.03 * np.median(true)
-    [(rows, _, _)] = distance_bounds(points, true.min(axis=1), codes)
-    assert set(rows) == set(range(200))
+    [(rows, columns, _, _)] = distance_bounds(points, true.min(axis=1), codes)
+    assert set(zip(rows, columns)) >= set(enumerate(true.argmin(axis=1)))
+
+
+def test_shadows_rule_out_most_of_a_population_whose_ball_is_in_reach_and_no_near_pair(monkeypatch):
+    members, queries = np.split(_gaussian(3100, 50) / 10, [3000])
+    members[:20, 0] += 0.5
+    members /= np.maximum(np.linalg.norm(members, axis=1, keepdims=True), 1)
+    queries[:, 0] += 1.5
+    facing, seen = quantization._facing, []
+    monkeypatch.setattr(quantization, "_facing", lambda *given: seen.extend(facing(*given)) or facing(*given))
+    [(rows, columns, _, _)] = distance_bounds(queries, np.full(100, 1.1), byte_codes(members))
+    near = set(zip(*np.nonzero(_distances(queries, members) <= 1.1)))
+    assert (ball_tree.ball_gaps(queries, np.zeros((1, 50)), np.ones(1)) <= 1.1).all()
+    assert near and near <= set(zip(rows, columns)) and len(seen) < len(members) / 3
+
+
+def test_the_exact_search_measures_few_more_pairs_than_it_returns(spark):
+    search = exact_search(*_tiled(spark, _gaussian(4000, 50)), 10)
+    screened = search.visits().join(search.deliveries().selectExpr("shard", "tile AS target"), ["shard", "target"])
+    n_pairs = screened.select(F.length("pairs") / 8).toPandas().squeeze()
+    assert n_pairs.min() > 0 and 10 * 4000 / 2 < n_pairs.sum() < 2 * 10 * 4000
 
 
 def test_product_codes_are_short_and_estimate_distances_closely():
