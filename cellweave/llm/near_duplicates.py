@@ -12,6 +12,10 @@ connected components matter:
 Pages from one template fill buckets without being linked, and so do the stragglers of a large group. Counting the
 shingles that are *private* to a node's component proves that for each node on its own. Such a node leaves a large
 bucket before it is cut into tiles, so it is copied to none, and its text needn't meet any other.
+
+Pages that fill a template with passages from a common stock have few private shingles. Their buckets stay *congested*:
+the guests fill several tiles, so that the copies grow with the square of the members, in every band. The members of all
+such buckets are split anew, once, by their rarest shingles, if that takes fewer copies. This loses no link either.
 """
 
 from collections.abc import Iterator
@@ -25,10 +29,11 @@ from pyspark.sql import functions as F
 from cellweave.functions.arrays import flat_lists
 from cellweave.functions.batches import changes, numbers, slices, whole_groups
 from cellweave.llm.frames import LANE_ROWS, ROW_KEY, hash_128, keep_rows, row_key, seniority, sliced_udf, text_of
+from cellweave.llm.rare_shingles import each_shingle, may_link, rare_shingle_buckets
 from cellweave.llm.sketches import SIGNATURE, SKETCH_BITS, MinHashScheme
 from cellweave.operators.components import connected_components
 from cellweave.operators.skew import Lanes
-from cellweave.runtime import checkpoint, lookup, release, stage
+from cellweave.runtime import checkpoint, lookup, release, stage, stage_with
 
 # A component is cut into parts of at most about this size, which a task holds while guests pass by.
 PART_SHINGLES, PART_NODES = 200_000, 128
@@ -36,6 +41,7 @@ PART_SHINGLES, PART_NODES = 200_000, 128
 # A node is in a crowd if its buckets hold more than this many on average.
 CROWDED_BUCKET = 4
 
+_CONGESTED = "guest_lanes > 1"
 _PART = ["root", "part"]
 _SUMMARY = ["n_shingles", "n_private", "sketch"]
 _TILE = ["bucket", "host_lane", "guest_lane"]
@@ -82,7 +88,7 @@ def _verdicts(docs: DataFrame, scheme: MinHashScheme, tile_rows: int) -> DataFra
     in_crowds = _in_crowds(rooted, first_visits, scheme, tile_rows)
     placed = _in_parts(rooted.join(_private_shingles(in_crowds, texts, scheme), "node", "left"))
     hopeful = _hopeful_members(members, lanes, placed, scheme, tile_rows)
-    visits = stage(_visits_across_components(hopeful, lanes, placed, scheme, tile_rows))
+    visits = _visits_across_components(hopeful, lanes, placed, texts, scheme, tile_rows)
     merged = connected_components(first_links.union(_confirmed_links(visits, placed, texts, scheme)))
 
     linked = stage(merged.join(candidates.select("node", "senior"), "node"))
@@ -138,12 +144,7 @@ def _private_shingles(crowd: DataFrame, texts: DataFrame, scheme: MinHashScheme)
 
     Those are the ones that only it has, or all that are left after those which its component shares.
     """
-
-    def hashed(batch: pa.Array) -> list[np.ndarray]:
-        return [scheme.shingle_hashes(text).view(np.int64) for text in batch.to_pylist()]
-
-    shingle = F.explode(sliced_udf(hashed, "array<long>")(F.col("text"))).alias("shingle")
-    held = texts.join(crowd, "node").select("node", "root", shingle).groupBy("shingle", "root")
+    held = texts.join(crowd, "node").select("node", "root", each_shingle(scheme)).groupBy("shingle", "root")
     held = stage(held.agg(F.expr("if(count(*) = 1, min(node), NULL) AS node")))
     holders = held.groupBy("shingle").agg(F.min("root").alias("root"), F.min("node").alias("node"), F.count("*"))
     private = stage(holders.where("`count(1)` = 1").groupBy("root", "node").agg(F.count("*").alias("n_own")))
@@ -162,8 +163,7 @@ def _hopeful_members(
     """All members but those of a large bucket that have too many private shingles to link with any other of it."""
     large = members.where(F.col("n_rows") > tile_rows).join(placed.select("node", "n_shingles", "n_private"), "node")
     fewest = large.groupBy("bucket").agg(F.min("n_private").alias("fewest_private"))
-    may_link = scheme.reaches_threshold(F.expr("n_shingles - n_private"), F.expr("n_shingles + fewest_private"))
-    hopeful = large.join(lanes.copy(fewest), ["bucket", "lane"]).where(may_link).select(*members.columns)
+    hopeful = large.join(lanes.copy(fewest), ["bucket", "lane"]).where(may_link(scheme)).select(*members.columns)
     return members.where(F.col("n_rows") <= tile_rows).union(checkpoint(hopeful))
 
 
@@ -183,11 +183,31 @@ def _with_totals(rooted: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def _visits_across_components(
-    members: DataFrame, lanes: Lanes, placed: DataFrame, scheme: MinHashScheme, tile_rows: int
+    members: DataFrame, lanes: Lanes, placed: DataFrame, texts: DataFrame, scheme: MinHashScheme, tile_rows: int
 ) -> DataFrame:
     """Send each node to the parts of larger components in which it shares a bucket and passes a sketch."""
-    seated = members.join(placed, "node")
-    per_component = seated.groupBy("bucket", "n_nodes", "root").agg(F.count("*").alias("n_rows"))
+    banded, copies = _contenders(members, lanes, placed, tile_rows)
+    tiles, stored = _in_tiles(banded, lanes, placed), [banded]
+    if copies["congested"]:
+        crowd = placed.join(banded.where(_CONGESTED), "node", "left_semi").join(texts, "node")
+        rare_lanes, rare_members = rare_shingle_buckets(crowd, scheme, tile_rows)
+        split, split_copies = _contenders(rare_members, rare_lanes, placed, tile_rows)
+        stored += [rare_members, split]
+        if (split_copies["total"] or 0) < copies["congested"]:
+            others = _in_tiles(banded.where(f"NOT {_CONGESTED}"), lanes, placed)
+            tiles = others.union(_in_tiles(split, rare_lanes, placed))
+    tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "n_nodes", "root")
+    visits = stage(tiles.mapInArrow(partial(_compare_sketches, scheme), "node long, root long, part long").distinct())
+    release(*stored)
+    return visits
+
+
+def _contenders(members: DataFrame, lanes: Lanes, placed: DataFrame, tile_rows: int) -> tuple[DataFrame, dict]:
+    """The members of the buckets that span several components, and the copies of hosts that their tiles will take.
+
+    Those are counted in ``total`` and for the ``congested`` buckets.
+    """
+    per_component = members.join(placed, "node").groupBy("bucket", "n_nodes", "root").agg(F.count("*").alias("n_rows"))
     per_bucket = per_component.groupBy("bucket").agg(
         F.sum("n_rows").alias("n_members"), F.max(F.struct("n_nodes", "root", "n_rows")).alias("largest")
     )
@@ -196,17 +216,21 @@ def _visits_across_components(
         F.col("largest.root").alias("largest_root"),
         F.ceil(F.expr("n_members - largest.n_rows") / tile_rows).alias("guest_lanes"),
     )
-    contenders = stage(members.join(lanes.copy(unsettled), ["bucket", "lane"]).drop("lane").join(placed, "node"))
+    contenders = members.select("bucket", "lane", "node").join(lanes.copy(unsettled), ["bucket", "lane"]).drop("lane")
+    return stage_with(contenders, total="sum(guest_lanes)", congested=f"sum(if({_CONGESTED}, guest_lanes, 0))")
+
+
+def _in_tiles(contenders: DataFrame, lanes: Lanes, placed: DataFrame) -> DataFrame:
+    """Copy the contenders' summaries so that each guest meets all hosts of its bucket."""
 
-    def in_tiles(side: DataFrame, guest_lane: Column, is_guest: bool) -> DataFrame:
-        tile = ["bucket", F.col("lane").alias("host_lane"), guest_lane.alias("guest_lane")]
-        return side.select(*tile, F.lit(is_guest).alias("is_guest"), "node", "n_nodes", *_PART, *_SUMMARY)
+    def seated(side: DataFrame, guest_lane: str, is_guest: bool) -> DataFrame:
+        tile = ["bucket", "lane AS host_lane", f"{guest_lane} AS guest_lane"]
+        return side.selectExpr(*tile, f"{is_guest} AS is_guest", "node", "n_nodes", *_PART, *_SUMMARY)
 
-    hosts = in_tiles(lanes.deal(contenders, by=_PART), F.expr("explode(sequence(0, guest_lanes - 1))"), False)
-    outsiders = lanes.copy(contenders.where("root != largest_root"))
-    guests = in_tiles(outsiders, F.expr("pmod(xxhash64(node), guest_lanes)"), True)
-    tiles = hosts.union(guests).repartition(*_TILE).sortWithinPartitions(*_TILE, "n_nodes", "root")
-    return tiles.mapInArrow(partial(_compare_sketches, scheme), "node long, root long, part long").distinct()
+    described = contenders.join(placed, "node")
+    hosts = seated(lanes.deal(described, by=_PART), "explode(sequence(0, guest_lanes - 1))", False)
+    guests = seated(lanes.copy(described.where("root != largest_root")), "pmod(xxhash64(node), guest_lanes)", True)
+    return hosts.union(guests)
 
 
 def _compare_sketches(scheme: MinHashScheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
