@@ -10,7 +10,6 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -66,16 +65,23 @@ def spectral_coordinates(
     loops = nodes.selectExpr("part_id", "n_cells", "node AS src", "node AS dst", "0D AS weight", "scale")
     matrix = loops.unionByName(scaled, allowMissingColumns=True)
     solved = matrix.where(is_small).groupBy("part_id").applyInArrow(_solve_directly, _SCHEMA)
-    large = nodes.where(~is_small & (F.col("node") == F.col("part_id"))).select("part_id").toArrow()
-    for part_ids in batched(sorted(large["part_id"].to_pylist()), PARTS_AT_ONCE):
+    for part_ids in _some_at_a_time(nodes.where(~is_small & (F.col("node") == F.col("part_id"))).select("part_id")):
         places = pa.table({"part_id": part_ids, "part_no": np.arange(len(part_ids), dtype=np.int32)})
         entries = stage(matrix.join(F.broadcast(links.sparkSession.createDataFrame(places)), "part_id"))
-        solved = solved.unionByName(_solve_together(entries, size["n_edges"], np.int64(part_ids), width, tolerance))
+        solved = solved.unionByName(_solve_together(entries, size["n_edges"], part_ids, width, tolerance))
         release(entries)
     placed = cells.select("cell_id").join(solved, "cell_id", "left").fillna(0.0, ["map_x", "map_y"])
     return placed.withColumn("part_id", F.coalesce("part_id", "cell_id"))
 
 
+def _some_at_a_time(parts: DataFrame) -> Iterator[np.ndarray]:
+    """Every ``part_id`` in ascending order. No more than ``PARTS_AT_ONCE`` are fetched together."""
+    remaining = parts
+    while len(part_ids := remaining.orderBy("part_id").limit(PARTS_AT_ONCE).toArrow()["part_id"].to_numpy()):
+        yield part_ids
+        remaining = parts.where(F.col("part_id") > int(part_ids[-1]))
+
+
 def _solve_directly(entries: pa.Table) -> pa.Table:
     loops = entries.filter(entries["scale"].is_valid()).sort_by("src")
     ids, scales = loops["src"].to_numpy(), loops["scale"].to_numpy()

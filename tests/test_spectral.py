@@ -27,6 +27,12 @@ def test_large_parts_are_solved_on_the_edge_table_beside_small_ones(spark, monke
     brute_force.assert_spectral(found, links)
 
 
+def test_the_large_parts_are_fetched_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(spectral, "PARTS_AT_ONCE", 3)
+    pages = spectral._some_at_a_time(spark.range(5, -2, -1).toDF("part_id"))
+    assert [page.tolist() for page in pages] == [[-1, 0, 1], [2, 3, 4], [5]]
+
+
 def test_the_map_can_start_from_stored_spectral_coordinates(spark, medium, local, tmp_path):
     graphs.spectral_cell_layout(spark, medium, str(tmp_path), name="slow_axes")
     mapped = graphs.cell_map_2d(spark, medium, recall=1.0, start=f"{tmp_path}/slow_axes.parquet").toPandas()
