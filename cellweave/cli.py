@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from cellweave.plans import (
     alignments,
+    atlas,
     containers,
     counting,
     expression,
@@ -20,7 +21,9 @@ from cellweave.plans import (
 from cellweave.session import build_session
 from cellweave.streaming import jobs as streams
 
-_MODULES = (alignments, counting, replicates, containers, quality, expression, screens, graphs, workflows, streams)
+_MODULES = (
+    alignments, counting, replicates, containers, quality, expression, screens, graphs, atlas, workflows, streams
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

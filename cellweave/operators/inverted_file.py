@@ -56,9 +56,7 @@ def approximate_search(
     """
     homes, index = InvertedFile.build(tiled, tiling, n_cells, k)
     askers = guests or Tiles(tiled, tiling.n_tiles, n_cells)
-    sample = collect_bounded(sampled(askers.rows, askers.n_cells, trial_cells, seed=1), trial_cells, "sampled cells")
-    trial = _Trial(sample["cell_id"].to_numpy(), to_matrix(sample["vec"]), min(k, n_cells - 1))
-    search = Exchange(homes, tiling.n_tiles, n_cells, trial.tuned(homes, index, recall))
+    search = Exchange(homes, tiling.n_tiles, n_cells, index.tuned(homes, askers, recall, trial_cells))
     return search.for_guests(guests) if guests else search
 
 
@@ -81,21 +79,40 @@ class InvertedFile:
     shortlist: int = 1
 
     @classmethod
-    def build(cls, tiled: DataFrame, tiling: Tiling, n_cells: int, k: int) -> tuple[DataFrame, Self]:
-        """A stored row per tile with its cells and their codes, both list by list, and the directory."""
-        cell_type, origin = cell_type_of(tiled, len(tiling.origin)), tiling.origin
-        sort_into_lists = partial(_listed, cell_type, max(2 * (k + 1), round(math.sqrt(n_cells) / 2)))
+    def build(
+        cls, tiled: DataFrame, tiling: Tiling, n_cells: int, k: int, earlier: Self | None = None
+    ) -> tuple[DataFrame, Self]:
+        """A stored row per tile with its cells and their codes, both list by list, and the directory.
+
+        Cells that extend an ``earlier`` index take over its origin and codebooks, and get lists as long as suit both.
+        """
+        cell_type, origin = cell_type_of(tiled, len(tiling.origin)), (earlier or tiling).origin
+        n_indexed = n_cells + (earlier.n_cells if earlier else 0)
+        sort_into_lists = partial(_listed, cell_type, max(2 * (k + 1), round(math.sqrt(n_indexed) / 2)))
         homes = checkpoint(apply_by_tile(tiled, tiling.n_tiles, sort_into_lists, _HOMES))
         known = collect_bounded(homes.select("tile", "list_sizes", "list_centers"), MAX_SEARCHED_TILES, "tiles")
         known = known.sort_by("tile")
         n_lists, sizes = flat_lists(known["list_sizes"])
         centers = flat_lists(known["list_centers"])[1].reshape(len(sizes), len(origin)) - origin
-        sample = sample_vectors(tiled, n_cells, CODEBOOK_CELLS) - origin
-        quantizer = ProductQuantizer.fit(sample - centers[nearest_center(sample, centers)], DIMS_PER_BYTE)
+        if earlier:
+            quantizer = earlier.quantizer
+        else:
+            sample = sample_vectors(tiled, n_cells, CODEBOOK_CELLS) - origin
+            quantizer = ProductQuantizer.fit(sample - centers[nearest_center(sample, centers)], DIMS_PER_BYTE)
         index = cls(cell_type, k, origin, centers, sizes, np.repeat(known["tile"].to_numpy(), n_lists), quantizer)
         coded = homes.drop("list_sizes", "list_centers").mapInArrow(index._encode, f"{HOME_SCHEMA}, codes binary")
         return checkpoint(coded), index
 
+    def tuned(self, homes: DataFrame, askers: Tiles, recall: float, trial_cells: int) -> Self:
+        """The index with the probes and the shortlist that reach ``recall`` on ``trial_cells`` sampled ``askers``."""
+        sample = collect_bounded(sampled(askers.rows, askers.n_cells, trial_cells, seed=1), trial_cells, "trial cells")
+        trial = _Trial(sample["cell_id"].to_numpy(), to_matrix(sample["vec"]), min(self.k, self.n_cells - 1))
+        return trial.tuned(homes, self, recall)
+
+    @property
+    def n_cells(self) -> int:
+        return int(self.sizes.sum())
+
     @cached_property
     def first_places(self) -> np.ndarray:
         return np.cumsum(self.sizes) - self.sizes

@@ -52,7 +52,7 @@ def nearest_neighbors(
         raise ValueError("n_neighbors must be at least 2, and recall above 0 and at most 1")
     k = n_neighbors - 1
     points = vectors.select("cell_id", "vec")
-    firsts, n_cells, has_full_groups = _first_copies(points, k)
+    firsts, n_cells, has_full_groups = first_copies(points, k)
     if n_cells == 0:
         return NeighborGraph(vectors.sparkSession.createDataFrame([], LISTS_SCHEMA), 0, 0, n_neighbors)
 
@@ -81,7 +81,7 @@ def nearest_among(
     if len({side.schema["vec"].dataType.elementType for side in sides}) > 1:
         sides = [side.withColumn("vec", F.col("vec").cast("array<double>")) for side in sides]
     (asking, size), (firsts, n_firsts, _) = run_together(
-        spark, lambda: checkpoint_with(sides[0], n_cells="count(*)"), lambda: _first_copies(sides[1], k)
+        spark, lambda: checkpoint_with(sides[0], n_cells="count(*)"), lambda: first_copies(sides[1], k)
     )
     if not (size["n_cells"] and n_firsts):
         return NeighborGraph(spark.createDataFrame([], LISTS_SCHEMA), 0, 0, k + 1)
@@ -99,7 +99,7 @@ def nearest_among(
     return NeighborGraph(checkpoint(search.lists()), guests.n_cells, guests.n_tiles, k + 1)
 
 
-def _first_copies(points: DataFrame, k: int) -> tuple[DataFrame, int, bool]:
+def first_copies(points: DataFrame, k: int) -> tuple[DataFrame, int, bool]:
     """The first ``k + 1`` cells of each vector, their number, and whether any vector has that many.
 
     Ties go to the smaller id, so no later copy can be anyone's neighbour. Spark applies this limit before the shuffle.

@@ -41,17 +41,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def _attempts(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in list_names(spark, folder) if name.startswith("attempt-")]
+
+
+def finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The folder that holds the output of a :func:`finished_stage`, if any attempt at it has finished."""
+    attempts = (f"{folder}/{name}" for name in _attempts(spark, folder))
+    return next((attempt for attempt in attempts if exists(spark, f"{attempt}/{FINISHED_MARKER}")), None)
+
+
 def finished_stage(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
     """The folder that holds a stage's output, calling ``write`` only if no attempt has finished.
 
     Every attempt gets its own ``<folder>/attempt-<n>`` and is marked once all its tables are
     written, so the remains of an interrupted attempt are never read.
     """
-    attempts = [name for name in list_names(spark, folder) if name.startswith("attempt-")]
-    for name in attempts:
-        if exists(spark, f"{folder}/{name}/{FINISHED_MARKER}"):
-            return f"{folder}/{name}"
-    number = 1 + max((int(name.removeprefix("attempt-")) for name in attempts), default=0)
+    if finished := finished_attempt(spark, folder):
+        return finished
+    number = 1 + max((int(name.removeprefix("attempt-")) for name in _attempts(spark, folder)), default=0)
     attempt = f"{folder}/attempt-{number}"
     write(attempt)
     write_text(spark, f"{attempt}/{FINISHED_MARKER}", "")
