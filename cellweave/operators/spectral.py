@@ -4,21 +4,28 @@ A small part is solved directly in a task. The large ones are solved together on
 subspace iteration (Zhou and Saad 2007). A block of vectors is a table with a row per cell, and multiplying it by the
 Laplacian is a join and a sum. A polynomial of such products damps all but the lowest eigenvalues; then one small matrix
 of inner products per part gives the best vectors within the block, how far off they are, and the next polynomial.
+
+Where the cells have tiles, the links are packed as in ``link_blocks``. The vectors then stay beside their links, and a
+product shuffles only the entries of the cells on a border.
 """
 
 import math
+import pickle
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.batches import numbers
+from cellweave.functions.batches import each_row, numbers
+from cellweave.functions.sparse import SlicedRows
 from cellweave.operators.components import connected_components
+from cellweave.operators.link_blocks import Block, assign_blocks, packed_blocks
 from cellweave.operators.reduction import Summary, add, tree_reduce
 from cellweave.operators.skew import repeated_join, salted_join
 from cellweave.runtime import release, stage, stage_with
@@ -37,6 +44,10 @@ GROWTH = 300.0
 PRODUCTS_PER_STAGE = 4
 MAX_PRODUCTS = 100_000
 
+# The links that are packed together, and the steps on them between two checkpoints. These change only the plan.
+PACKED_LINKS = 2_500_000
+STEPS_PER_CHECKPOINT = 8
+
 _SCHEMA = "cell_id bigint, part_id bigint, map_x double, map_y double, eigen_x double, eigen_y double"
 
 
@@ -48,6 +59,7 @@ def spectral_coordinates(
     ``links`` has ``cell_a, cell_b, weight`` once per pair, and each linked cell needs one of positive weight. A part is
     connected by links of any weight, and named by its smallest cell. The vectors have length 1 and residuals within
     ``tolerance``. Where a part has too few cells for an eigenvalue, that is null and the entries are 0.
+    A ``tile`` in ``cells`` says which of them lie close together, and makes large parts far cheaper.
     """
     both_ways = links.selectExpr("stack(2, cell_a, cell_b, cell_b, cell_a) AS (src, dst)", "weight")
     edges, size = stage_with(both_ways, n_edges="count(*)")
@@ -55,20 +67,26 @@ def spectral_coordinates(
     roots = connected_components(edges.where("src < dst"))
     parts = roots.groupBy("root").agg(F.min("node").alias("part_id"), F.count("*").alias("n_cells"))
     scales = edges.groupBy(F.col("src").alias("node")).agg(F.sqrt(F.sum("weight")).alias("scale"))
-    nodes = stage(join(roots, parts, "root").drop("root").join(scales, "node"))
-    ends = join(edges, nodes.selectExpr("node AS dst", "scale AS other_scale"), "dst")
+    nodes, n_blocks = join(roots, parts, "root").drop("root").join(scales, "node"), 0
+    if "tile" in cells.columns:
+        homes, n_blocks = assign_blocks(cells, size["n_edges"], PACKED_LINKS)
+        nodes = stage(nodes.join(homes, "node", "left").fillna(0, ["block"]))
+    else:
+        nodes = stage(nodes.withColumn("block", F.lit(0)))
+    ends = join(edges, nodes.selectExpr("node AS dst", "scale AS other_scale", "block AS other_block"), "dst")
     ends = join(ends, nodes.withColumnRenamed("node", "src"), "src")
-    scaled = stage(ends.selectExpr("part_id", "n_cells", "src", "dst", "weight / (scale * other_scale) AS weight"))
+    shared = ["part_id", "n_cells", "block"]
+    scaled = stage(ends.selectExpr(*shared, "other_block", "src", "dst", "weight / (scale * other_scale) AS weight"))
     release(edges)
 
     is_small = F.col("n_cells") <= max(TASK_CELLS, 4 * width)
-    loops = nodes.selectExpr("part_id", "n_cells", "node AS src", "node AS dst", "0D AS weight", "scale")
+    loops = nodes.selectExpr(*shared, "node AS src", "node AS dst", "0D AS weight", "scale")
     matrix = loops.unionByName(scaled, allowMissingColumns=True)
     solved = matrix.where(is_small).groupBy("part_id").applyInArrow(_solve_directly, _SCHEMA)
     for part_ids in _some_at_a_time(nodes.where(~is_small & (F.col("node") == F.col("part_id"))).select("part_id")):
         places = pa.table({"part_id": part_ids, "part_no": np.arange(len(part_ids), dtype=np.int32)})
         entries = stage(matrix.join(F.broadcast(links.sparkSession.createDataFrame(places)), "part_id"))
-        solved = solved.unionByName(_solve_together(entries, size["n_edges"], part_ids, width, tolerance))
+        solved = solved.unionByName(_solve_together(entries, size["n_edges"], n_blocks, part_ids, width, tolerance))
         release(entries)
     placed = cells.select("cell_id").join(solved, "cell_id", "left").fillna(0.0, ["map_x", "map_y"])
     return placed.withColumn("part_id", F.coalesce("part_id", "cell_id"))
@@ -98,34 +116,190 @@ def _solve_directly(entries: pa.Table) -> pa.Table:
     return pa.table(columns)
 
 
-def _solve_together(entries: DataFrame, n_edges: int, part_ids: np.ndarray, width: int, tolerance: float) -> DataFrame:
+def _solve_together(
+    entries: DataFrame, n_edges: int, n_blocks: int, part_ids: np.ndarray, width: int, tolerance: float
+) -> DataFrame:
     """Iterate on the parts of ``entries``, which ``part_no`` numbers. A loop per cell carries its ``scale``."""
-    product = _Product(repeated_join(entries.drop("part_id", "n_cells"), "dst", n_edges), width)
     random = (f"xxhash64(src, {column}) / {2.0**63}D AS x{column}" for column in range(width))
-    block = stage(entries.where("src = dst").selectExpr("src", "part_no", *random))
+    start = entries.where("src = dst").selectExpr("src", "part_no", "scale", "block", *random)
+    links = entries.where("src != dst").select("block", "src", "other_block", "dst", "weight")
+    if n_blocks and (packed := packed_blocks(links, n_blocks, SlicedRows.of)) is not None:
+        vectors = _PackedVectors(packed, n_blocks, start, width, tolerance)
+    else:
+        vectors = _JoinedVectors(entries, n_edges, start, width)
     edges, degrees, n_products = np.full(len(part_ids), 0.2), np.full(len(part_ids), 10), 0
     while degrees.any():
         if (n_products := n_products + degrees.max() + 1) > MAX_PRODUCTS:
             raise RuntimeError(f"the eigenvectors did not converge in {MAX_PRODUCTS} products")
-        stored, block = block, block.selectExpr("*", *(f"0D AS p{column}" for column in range(width)))
-        for step in range(degrees.max()):
-            block = product.chebyshev_step(block, step, edges, degrees)
-            if (step + 1) % PRODUCTS_PER_STAGE == 0 and step + 1 < degrees.max():
-                earlier, stored = stored, stage(block)
-                block = stored
-                release(earlier)
-        both = stage(product.with_laplacian(block))
-        estimates = [_Estimate.of(products, width) for products in _inner_products(both, len(part_ids), width)]
-        turns = np.array([estimate.turn for estimate in estimates])
-        schema = ", ".join(["src bigint, part_no int", *(f"x{column} double" for column in range(width))])
-        block = stage(both.mapInArrow(partial(_turned, turns), schema))
-        release(stored, both)
+        estimates = [_Estimate.of(products, width) for products in vectors.filter(edges, degrees)]
+        vectors.turn(np.array([estimate.turn for estimate in estimates]))
         edges, degrees = map(np.array, zip(*(estimate.next_polynomial(tolerance) for estimate in estimates)))
 
     lowest = np.array([estimate.values[:2] for estimate in estimates])
     per_part = {"part_id": part_ids, "eigen_x": lowest[:, 0], "eigen_y": lowest[:, 1]}
     described = (F.get(F.lit(values), "part_no").alias(name) for name, values in per_part.items())
-    return block.select(F.expr("src AS cell_id"), F.expr("x0 AS map_x"), F.expr("x1 AS map_y"), *described)
+    return vectors.table().select(F.expr("src AS cell_id"), F.expr("x0 AS map_x"), F.expr("x1 AS map_y"), *described)
+
+
+def _chebyshev_factors(step: int, edges: np.ndarray, degrees: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per part, what the next term takes of a cell's linked entries, of its own, and of its last one."""
+    going = degrees > step
+    factors = np.where(going, (2 if step else 1) / (2 - edges), 0)
+    return 2 * factors, np.where(going, factors * edges, 1.0), going * float(step > 0)
+
+
+class _JoinedVectors:
+    """The block of vectors as a stored table with a row per cell."""
+
+    def __init__(self, entries: DataFrame, n_edges: int, start: DataFrame, width: int):
+        entries = entries.select("part_no", "src", "dst", "weight", "scale")
+        self.product, self.width = _Product(repeated_join(entries, "dst", n_edges), width), width
+        self.stored = stage(start.drop("scale", "block"))
+
+    def filter(self, edges: np.ndarray, degrees: np.ndarray) -> np.ndarray:
+        """Apply each part's polynomial, and return its inner products."""
+        block = self.stored.selectExpr("*", *(f"0D AS p{column}" for column in range(self.width)))
+        for step in range(degrees.max()):
+            block = self.product.chebyshev_step(block, step, edges, degrees)
+            if (step + 1) % PRODUCTS_PER_STAGE == 0 and step + 1 < degrees.max():
+                block = self._store(block)
+        return _inner_products(self._store(self.product.with_laplacian(block)), len(edges), self.width)
+
+    def turn(self, turns: np.ndarray) -> None:
+        schema = ", ".join(["src bigint, part_no int", *(f"x{column} double" for column in range(self.width))])
+        self._store(self.stored.mapInArrow(partial(_turned, turns), schema))
+
+    def table(self) -> DataFrame:
+        return self.stored
+
+    def _store(self, block: DataFrame) -> DataFrame:
+        earlier, self.stored = self.stored, stage(block)
+        release(earlier)
+        return self.stored
+
+
+@dataclass(frozen=True)
+class _Share:
+    """Some cells' entries of the vectors and of the ``last`` ones, and the ``letters`` that tell others of them."""
+
+    ids: np.ndarray
+    part_no: np.ndarray
+    scale: np.ndarray
+    vectors: np.ndarray
+    last: np.ndarray | float = 0.0
+    letters: dict[int, np.ndarray] | None = None
+
+    def by_part(self) -> Iterator[tuple[int, np.ndarray]]:
+        return ((part_no, self.part_no == part_no) for part_no in np.unique(self.part_no))
+
+    def turned(self, turns: np.ndarray) -> np.ndarray:
+        vectors = np.empty((len(self.ids), turns.shape[2]))
+        for part_no, rows in self.by_part():
+            vectors[rows] = np.column_stack([self.scale[rows], self.last[rows]]) @ turns[part_no]
+        return vectors
+
+    def inner_products(self) -> Iterator[tuple[int, np.ndarray]]:
+        for part_no, rows in self.by_part():
+            values = np.column_stack([self.scale[rows], self.last[rows], self.vectors[rows]])
+            yield part_no, values.T @ values
+
+
+class _PackedVectors:
+    """The same steps as in ``_JoinedVectors``, on a cached :class:`_Share` beside each packed block of links.
+
+    These are pair RDDs, because a DataFrame forgets its partitioning in a grouped map and would move the shares anew.
+    """
+
+    def __init__(self, packed: DataFrame, n_blocks: int, start: DataFrame, width: int, tolerance: float):
+        def pack(cells: pa.Table) -> pa.Table:
+            cells = cells.sort_by("src")
+            vectors = np.column_stack(numbers(cells, *(f"x{column}" for column in range(width))))
+            share = _Share(*numbers(cells, "src", "part_no", "scale"), vectors)
+            return pa.table({"block": cells["block"][:1], "payload": [cloudpickle.dumps(share)]})
+
+        def dealt(rows: DataFrame) -> RDD:
+            return rows.select("block", "payload").rdd.partitionBy(n_blocks).mapValues(pickle.loads)
+
+        by_block = start.repartitionById(n_blocks, "block").groupBy("block")
+        self.spark, self.n_blocks, self.tolerance, self.turns = start.sparkSession, n_blocks, tolerance, None
+        self.blocks = dealt(packed).persist(StorageLevel.MEMORY_AND_DISK)
+        self.shares, self.cached = dealt(by_block.applyInArrow(pack, "block int, payload binary")), []
+
+    def filter(self, edges: np.ndarray, degrees: np.ndarray) -> np.ndarray:
+        # Rounding a term only disturbs the filter. Products, and so the residuals, are always in double precision.
+        is_short = degrees.max() * np.finfo(np.float32).eps / 4 <= self.tolerance
+        self._step(partial(_restarted, self.turns, np.float32 if is_short else np.float64), with_letters=False)
+        for step in range(degrees.max()):
+            self._step(partial(_next_term, _chebyshev_factors(step, edges, degrees)))
+        self._step(_with_laplacian)
+        products = {}
+        for part_no, found in self.shares.values().flatMap(_Share.inner_products).collect():
+            products[part_no] = products.get(part_no, 0) + found
+        return np.array([products[part_no] for part_no in range(len(edges))])
+
+    def turn(self, turns: np.ndarray) -> None:
+        self.turns = turns
+
+    def table(self) -> DataFrame:
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch(pickle.loads(row["payload"])) for row in each_row(batches))
+
+        packed = self.spark.createDataFrame(self.shares.values().map(partial(_first_two, self.turns)), "payload binary")
+        stored = stage(packed.mapInArrow(unpack, "src bigint, part_no int, x0 double, x1 double"))
+        for cached in (self.blocks, *self.cached):
+            cached.unpersist()
+        return stored
+
+    def _step(self, work: Callable[[Block, _Share, dict], _Share], with_letters: bool = True) -> None:
+        met = self.blocks.union(self.shares)
+        if with_letters:
+            met = met.union(self.shares.flatMap(_posted).partitionBy(self.n_blocks))
+        shares = met.partitionBy(self.n_blocks).mapPartitions(partial(_meet, work), preservesPartitioning=True)
+        self.shares = shares.persist(StorageLevel.MEMORY_AND_DISK)
+        if len(self.cached) == STEPS_PER_CHECKPOINT:
+            shares.checkpoint()
+            shares.count()
+            while self.cached:
+                self.cached.pop().unpersist()
+        self.cached.append(shares)
+
+
+def _posted(held: tuple[int, _Share]) -> Iterator[tuple[int, tuple[int, np.ndarray]]]:
+    return ((other, (held[0], values)) for other, values in held[1].letters.items())
+
+
+def _meet(work: Callable[[Block, _Share, dict], _Share], pairs: Iterator[tuple]) -> Iterator[tuple[int, _Share]]:
+    blocks, shares, letters = {}, {}, {}
+    for number, value in pairs:
+        if isinstance(value, tuple):
+            letters.setdefault(number, []).append(value)
+        else:
+            (shares if isinstance(value, _Share) else blocks)[number] = value
+    return ((number, work(block, shares[number], dict(letters.get(number, ())))) for number, block in blocks.items())
+
+
+def _restarted(turns: np.ndarray | None, precision: type, block: Block, share: _Share, _: dict) -> _Share:
+    vectors = (share.vectors if turns is None else share.turned(turns)).astype(precision)
+    return replace(share, vectors=vectors, last=0.0, letters=block.letters(vectors))
+
+
+def _next_term(factors: tuple[np.ndarray, ...], block: Block, share: _Share, letters: dict) -> _Share:
+    of_link, of_own, of_last = (values[share.part_no, None] for values in factors)
+    term = of_link * block.links.times(block.at_ends(share.vectors, letters))
+    term += of_own * share.vectors
+    term -= of_last * share.last
+    term = term.astype(share.vectors.dtype, copy=False)
+    return replace(share, vectors=term, last=share.vectors, letters=block.letters(term))
+
+
+def _with_laplacian(block: Block, share: _Share, letters: dict) -> _Share:
+    image = share.vectors - block.links.times(block.at_ends(share.vectors, letters))
+    return replace(share, vectors=image, last=share.vectors, letters=None)
+
+
+def _first_two(turns: np.ndarray, share: _Share) -> tuple[bytes]:
+    x0, x1 = share.turned(turns[:, :, :2]).T
+    return (pickle.dumps({"src": share.ids, "part_no": share.part_no, "x0": x0, "x1": x1}),)
 
 
 @dataclass(frozen=True)
@@ -137,10 +311,8 @@ class _Product:
 
     def chebyshev_step(self, block: DataFrame, step: int, edges: np.ndarray, degrees: np.ndarray) -> DataFrame:
         """The next term of the polynomials that stay small from each part's edge to 2. A part stops at its degree."""
-        going = degrees > step
-        factors = np.where(going, (2 if step else 1) / (2 - edges), 0)
         # Only the values in these arrays differ from step to step, so Spark compiles the product once.
-        per_part = 2 * factors, np.where(going, factors * edges, 1.0), going * float(step > 0)
+        per_part = _chebyshev_factors(step, edges, degrees)
         of_link, of_own, of_last = (F.get(F.lit(values), "part_no") for values in per_part)
         is_loop = F.col("src") == F.col("dst")
         factor = F.when(is_loop, of_own).otherwise(of_link * F.col("weight"))

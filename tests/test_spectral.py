@@ -4,8 +4,9 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from cellweave.operators import spectral
+from cellweave.operators import link_blocks, spectral
 from cellweave.plans import graphs
 from tests import brute_force
 
@@ -27,6 +28,20 @@ def test_large_parts_are_solved_on_the_edge_table_beside_small_ones(spark, monke
     brute_force.assert_spectral(found, links)
 
 
+def test_cells_with_tiles_are_solved_without_joining_the_links_for_each_product(spark, monkeypatch):
+    monkeypatch.setattr(spectral, "TASK_CELLS", 20)
+    monkeypatch.setattr(link_blocks, "FEWEST_BLOCK_LINKS", 2000)
+    monkeypatch.setattr(spectral, "repeated_join", lambda *_: pytest.fail("the links were joined"))
+    draw = np.random.default_rng(1)
+    points = draw.normal(size=(400, 6)) + 50 * (np.arange(400) % 2)[:, None]
+    links = pd.DataFrame(brute_force.links(brute_force.neighbors(points, 9)[0]), columns=["cell_a", "cell_b"]) - 7
+    links["weight"] = draw.uniform(0.1, 1, len(links))
+    cells = pd.DataFrame({"cell_id": np.arange(401) - 7, "tile": np.arange(401) % 5})
+    found = spectral.spectral_coordinates(*map(spark.createDataFrame, (links, cells))).toPandas()
+    assert set(found.part_id) == {-7, -6, 393}
+    brute_force.assert_spectral(found, links)
+
+
 def test_the_large_parts_are_fetched_a_few_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(spectral, "PARTS_AT_ONCE", 3)
     pages = spectral._some_at_a_time(spark.range(5, -2, -1).toDF("part_id"))
