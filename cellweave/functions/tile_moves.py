@@ -13,6 +13,8 @@ MIN_GAIN = 1e-6
 # Steps end once no more than one node in so many wants to move. The next level takes care of those.
 SETTLED_NODES = 200
 ALONE = -1
+# A part with less than this share of its outgoing links in its own tile is left to a level that sees them all.
+HOME_SHARE = 0.1
 
 # The modulus and multipliers of the hash that gives each node its turn in a step.
 TURN_PRIME, TURN_BY_NODE, TURN_BY_STEP = 2_147_483_647, 1_327_217_885, 950_706_376
@@ -22,6 +24,11 @@ def is_settled(step: int, n_willing: int, n_nodes: int) -> bool:
     return n_willing * SETTLED_NODES <= (n_nodes if step else 0)
 
 
+def turns(nodes: np.ndarray, step: int) -> np.ndarray:
+    drawn = (nodes % TURN_PRIME * TURN_BY_NODE + step * TURN_BY_STEP) % TURN_PRIME
+    return drawn * drawn % TURN_PRIME + 1
+
+
 @dataclass(frozen=True)
 class TileGraph:
     """Ascending ``nodes``, and the links between two of them by row number, in both directions.
@@ -67,6 +74,30 @@ class TileGraph:
             community = moved[kept]
         return names
 
+    def coarsened(self, parts: np.ndarray, n_links: float, within: tuple[np.ndarray, ...] | None = None) -> np.ndarray:
+        """Merge ``parts`` level by level, until at most ``n_links`` are left between them or none wants to move.
+
+        With the arguments of :meth:`refined` as ``within``, they stay well-connected parts of those communities.
+        """
+        while True:
+            graph, kept = self._contracted(parts)
+            if len(graph.src) <= n_links:
+                return parts
+            loops = self._sums(parts[self.src], self.weight * (parts[self.src] == parts[self.dst]))[kept]
+            at_home = graph._sums(graph.src, graph.weight) >= HOME_SHARE * (graph.degree - loops)
+            seen, alone = at_home[graph.src] & at_home[graph.dst], np.arange(len(kept))
+            graph = replace(graph, src=graph.src[seen], dst=graph.dst[seen], weight=graph.weight[seen])
+            if within is None:
+                merged = graph.settled(alone)
+            else:
+                community, room, kin = within
+                merged = graph.refined(community[kept], room[kept], self._sums(parts, kin)[kept] - loops)
+            if np.array_equal(merged, alone):
+                return parts
+            names = np.arange(len(parts))
+            names[kept] = kept[merged]
+            parts = names[parts]
+
     def _contracted(self, parts: np.ndarray) -> tuple[Self, np.ndarray]:
         """The graph of those parts that have a link to another, and their rows in this one."""
         between = parts[self.src] != parts[self.dst]
@@ -105,8 +136,7 @@ class TileGraph:
         return best_offer, best_value - staying
 
     def _first_colour(self, community: np.ndarray, offer: np.ndarray, gain: np.ndarray, step: int) -> np.ndarray:
-        drawn = (self.nodes % TURN_PRIME * TURN_BY_NODE + step * TURN_BY_STEP) % TURN_PRIME
-        turn, moving = drawn * drawn % TURN_PRIME + 1, gain > MIN_GAIN
+        turn, moving = turns(self.nodes, step), gain > MIN_GAIN
         willing, both = np.flatnonzero(moving), moving[self.src] & moving[self.dst]
         one, other = self.src[both], self.dst[both]
         conflict = (offer[one] == community[other]) | (offer[other] == community[one])

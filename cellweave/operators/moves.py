@@ -36,11 +36,11 @@ TILE_LINKS = 1_000_000
 # Neither steps nor levels come near this. If they did, the job would fail rather than stop short.
 MAX_STEPS = 1000
 
-_OFFER = ["inside", "staying", "offer", "gain"]
+OFFER_COLUMNS = ["inside", "staying", "offer", "gain"]
 _WILLING = f"gain > {MIN_GAIN}"
 
 
-def _few_are_willing(step: int, wanted: dict[str, Any]) -> bool:
+def few_are_willing(step: int, wanted: dict[str, Any]) -> bool:
     return is_settled(step, wanted["n_willing"], wanted["n_nodes"])
 
 
@@ -55,6 +55,12 @@ class Level:
     edges: DataFrame
     n_edges: int
 
+    def release(self) -> None:
+        release(self.edges)
+
+    def degrees(self) -> DataFrame:
+        return self.edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+
     def join(self, rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join on a node or a community, either of which may have a large share of all links."""
         return salted_join(rows, side, key, self.n_edges, how)
@@ -75,7 +81,7 @@ class Level:
 
         ``inside`` is the node's tie to its own community, and ``staying`` what it would lose by leaving that for none.
         """
-        labels = labels.drop(*_OFFER)
+        labels = labels.drop(*OFFER_COLUMNS)
         grouped = labels.withColumn("community", F.expr("(isnull(community) AS lone, coalesce(community, node) AS id)"))
         sizes = grouped.groupBy("community").agg(F.sum("degree").alias("volume"), F.min("node").alias("name"))
         placed = self.join(grouped, sizes, "community").withColumn("community", F.col("name"))
@@ -124,10 +130,10 @@ class Level:
 
         waiting = crowded.select("node").union(in_conflict.select("src")).distinct().withColumn("waits", F.lit(True))
         community = F.expr(f"if({_WILLING} AND waits IS NULL, offer, community)")
-        return offers.join(waiting, "node", "left").withColumn("community", community).drop("waits", *_OFFER)
+        return offers.join(waiting, "node", "left").withColumn("community", community).drop("waits", *OFFER_COLUMNS)
 
     def settled(
-        self, labels: DataFrame, is_done: Callable[[int, dict], bool] = _few_are_willing, refining: bool = False
+        self, labels: DataFrame, is_done: Callable[[int, dict], bool] = few_are_willing, refining: bool = False
     ) -> tuple[DataFrame, int]:
         """Take steps until ``is_done`` with what the nodes still want. Returns the stored offers and the step."""
         for step in range(MAX_STEPS):
@@ -159,11 +165,15 @@ class Level:
         release(inner.edges, offers)
         return parts
 
+    def between_parts(self, labels: DataFrame, inner: bool = False) -> DataFrame:
+        """The edges by the ``part`` of their ends, not yet summed; with ``inner``, only those within a community."""
+        ends = self.with_ends(labels, "part", "penalty", "community")
+        ends = ends.where("one.community = other.community") if inner else ends
+        return ends.selectExpr("one.part AS src", "other.part AS dst", "one.penalty", "one.community", "weight")
+
     def contracted(self, labels: DataFrame) -> "Level":
         """The graph between the ``part`` of each node, with loops, and the source's ``penalty`` and ``community``."""
-        pairs = self.with_ends(labels, "part", "penalty", "community").groupBy(
-            F.col("one.part").alias("src"), F.col("other.part").alias("dst"), "one.penalty", "one.community"
-        )
+        pairs = self.between_parts(labels).groupBy("src", "dst", "penalty", "community")
         links, size = stage_with(pairs.agg(F.sum("weight").alias("weight")), n_links="count(*)")
         return Level(links, size["n_links"])
 

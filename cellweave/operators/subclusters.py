@@ -53,7 +53,7 @@ def find_subclusters(graph: NeighborGraph, members: DataFrame, resolution: float
     labels = _tightened(cells, labels).selectExpr("node AS cell_id", "community", "degree", "inside")
     placed = members.join(labels, "cell_id", "left").withColumn("community", F.coalesce("community", "cell_id"))
     placed = checkpoint(placed)
-    release(cells.level.edges)
+    cells.level.release()
 
     found = placed.groupBy("group_no", "community").agg(
         F.sum("degree").alias("volume"), F.sum("inside").alias("inside")
@@ -87,13 +87,14 @@ def _without_weak_bridges(cells: CellGraph, labels: DataFrame) -> DataFrame:
     """
     pieces = cells.cut_tiles(labels, _bridgeless)
     while True:
-        ends = cells.level.with_ends(pieces, "community", "part")
-        inner = ends.where("one.community = other.community AND one.part != other.part")
-        between = inner.groupBy("one.part", F.expr("other.part AS other_part")).agg(F.sum("weight").alias("weight"))
+        inner = cells.level.between_parts(pieces, inner=True).where("src != dst")
+        pairs = inner.groupBy(F.expr("src AS part"), F.expr("dst AS other_part"))
+        between = stage(pairs.agg(F.sum("weight").alias("weight")))
         parts = pieces.groupBy("part", "community", "penalty").agg(
             F.sum("degree").alias("degree"), F.count("*").alias("n_cells")
         )
         links, size = stage_with(cells.level.join(between, parts, "part"), n_links="count(*)")
+        release(between)
         if size["n_links"] <= moves.TILE_LINKS:
             break
         lone = links.where("n_cells = 1").groupBy("part").agg(F.max("other_part"), F.count("*").alias("n_links"))
