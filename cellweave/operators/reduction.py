@@ -4,6 +4,8 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cellweave.functions.batches import each_row
+
 Summary = tuple[np.ndarray | float, ...]
 
-# The most summary bytes that one task, or the final collect, has to merge.
+# The most summary bytes that one task reads. It merges them one at a time.
 MERGE_BYTES = 256 << 20
+# The most bytes that are collected, unless two summaries alone are larger.
+COLLECT_BYTES = 2 << 20
 _SCHEMA = StructType().add("part", "integer").add("summary", "binary")
 
 
@@ -32,8 +38,8 @@ def tree_reduce(
     """Merge the summaries that ``summarize`` yields for each partition; ``None`` if there are none.
 
     Summaries are merged inside their task, then in as many shuffle levels as it takes to keep every
-    merge under ``MERGE_BYTES``. The order is fixed, so a rerun adds up the same way. ``rows`` should
-    be checkpointed.
+    merge under ``MERGE_BYTES``, and what reaches the driver under ``COLLECT_BYTES`` however many tasks there
+    are. The order is fixed, so a rerun adds up the same way. ``rows`` should be checkpointed.
     """
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,20 +48,21 @@ def tree_reduce(
         if first is not None:
             yield from _as_row(TaskContext.get().partitionId(), reduce(merge, summaries, first)).to_batches()
 
-    def merged(parts: Iterable[tuple[int, bytes]]) -> Summary:
-        return reduce(merge, (pickle.loads(packed) for _, packed in sorted(parts)))
+    def merged(in_order: Iterable) -> Summary:
+        return reduce(merge, map(pickle.loads, map(itemgetter("summary"), in_order)))
 
-    def merge_branch(key: tuple, parts: pa.Table) -> pa.Table:
-        return _as_row(key[0].as_py(), merged(zip(parts["part"].to_pylist(), parts["summary"].to_pylist())))
+    def merge_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for branch, parts in groupby(each_row(batches), itemgetter("branch")):
+            yield from _as_row(branch, merged(parts)).to_batches()
 
     fan_in = max(2, MERGE_BYTES // max(summary_bytes, 1))
     partials, n_parts = rows.mapInArrow(summarize_partition, _SCHEMA), rows.rdd.getNumPartitions()
-    while n_parts > fan_in:
+    while n_parts > 2 and n_parts * summary_bytes > COLLECT_BYTES:
         n_parts = math.ceil(n_parts / fan_in)
         branches = partials.withColumn("branch", F.expr(f"int(part DIV {fan_in})")).repartitionById(n_parts, "branch")
-        partials = branches.groupBy("branch").applyInArrow(merge_branch, _SCHEMA)
+        partials = branches.sortWithinPartitions("part").mapInArrow(merge_branches, _SCHEMA)
     last_level = partials.collect()
-    return merged(last_level) if last_level else None
+    return merged(sorted(last_level)) if last_level else None
 
 
 def _as_row(part: int, summary: Summary) -> pa.Table:
