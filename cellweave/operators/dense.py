@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cellweave.functions.arrays import flat_lists, from_matrix, to_matrix
 from cellweave.operators.normalization import MAX_GENES, Expression
 from cellweave.operators.reduction import Summary, tree_reduce
-from cellweave.runtime import checkpoint, checkpoint_with, collect_bounded, task_count
+from cellweave.runtime import checkpoint, checkpoint_with, collect_bounded, limit_batches, task_count
 
 # Values expanded at a time: 32 MB of doubles.
 BLOCK_VALUES = 1 << 22
@@ -166,6 +166,7 @@ def cell_rows(expression: Expression, value: str = "x") -> tuple[DataFrame, np.n
 
 def evenly(rows: DataFrame, n_cells: int, per_cell: DataFrame | None) -> DataFrame:
     """One row per cell in even partitions, with any columns of ``per_cell``."""
+    limit_batches(rows.sparkSession)
     if per_cell is not None:
         rows = rows.join(per_cell, "cell_id", "left")
     tasks = task_count(rows.sparkSession, n_cells, FEWEST_CELLS_PER_TASK, MOST_CELLS_PER_TASK)

@@ -26,6 +26,8 @@ from cellweave.sources.folders import located
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.cellweave.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 8 << 20
 
 _STAGED_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -156,6 +158,15 @@ def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: in
     return max(1, busy_cores, math.ceil(n_rows / most_rows))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have wide rows reach Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    A worker holds several copies of a batch, so at Spark's own size its memory follows its share of the table.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(DEFAULT_BATCH_BYTES))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits but much work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
