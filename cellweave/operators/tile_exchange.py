@@ -30,13 +30,14 @@ from cellweave.operators.skew import Lanes
 from cellweave.operators.tiling import MAX_TASKS, apply_by_tile, deal_tiles, tile_size
 from cellweave.runtime import checkpoint
 
-SHARD_CELLS = 65_536
+# A task holds several copies of its shard's vectors and lists. This changes only the plan.
+SHARD_CELLS = 16_384
 
 # The most visitors that one task compares with a tile; a busier tile is copied to several lanes.
 LANE_VISITORS = 200_000
 
 # The most visits in one packed row, and the most new links that a shard takes in before it cuts its lists back.
-ROW_VISITS, LINKS_AT_ONCE = 16_384, 1 << 20
+ROW_VISITS, LINKS_AT_ONCE = 16_384, 1 << 18
 
 # A few vectors per tile go to every task. This many tiles hold about eight billion cells.
 MAX_SEARCHED_TILES = 500_000

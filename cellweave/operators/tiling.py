@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from cellweave.functions.arrays import from_matrix, to_matrix, with_columns
 from cellweave.functions.geometry import ROUNDING, kmeans, nearby_order, nearest_center, squared_norms
 from cellweave.operators.skew import Lanes
-from cellweave.runtime import checkpoint, collect_bounded
+from cellweave.runtime import checkpoint, collect_bounded, limit_batches
 
 MAX_TILE_CELLS = 16_384
 # A tile is split when it has this many times the cells that it should.
@@ -53,6 +53,7 @@ def sample_vectors(vectors: DataFrame, n_cells: int, size: int) -> np.ndarray:
 
 def deal_tiles(rows: DataFrame, n_tiles: int, number: Column | str = "tile") -> DataFrame:
     """Deal the tiles evenly to tasks by their ``number``, as they take more time than their bytes suggest."""
+    limit_batches(rows.sparkSession)
     tasks = max(1, min(n_tiles, max(rows.sparkSession.sparkContext.defaultParallelism, n_tiles // 4), MAX_TASKS))
     return rows.repartitionById(tasks, number)
 
