@@ -42,7 +42,13 @@ class Scaling:
 
     def apply(self, matrix: DenseMatrix, clip: float = CLIP) -> DenseMatrix:
         mean, deviation = self.mean, self.deviation
-        return matrix.then(lambda block, _: np.clip((block - mean) / deviation, -clip, clip))
+
+        def standardized(block: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
+            scaled = block - mean
+            scaled /= deviation
+            return np.clip(scaled, -clip, clip, out=scaled)
+
+        return matrix.then(standardized)
 
 
 def fit_scaling(matrix: DenseMatrix) -> Scaling:
