@@ -1,4 +1,4 @@
-"""The steps of ``operators.moves`` on the cell graph in packed blocks. They give exactly what the joins there give.
+"""The steps of ``operators.moves`` on a graph in packed blocks. They give exactly what the joins there give.
 
 No step shuffles the links. Besides their letters, the blocks put out *tallies*: their share of each community's volume,
 and of the queue at each of its doors. A window adds those up, over at most a few rows per block.
@@ -22,10 +22,10 @@ from cellweave.functions.arrays import with_columns
 from cellweave.functions.batches import changes, each_row, numbers
 from cellweave.functions.tile_moves import MIN_GAIN, turns
 from cellweave.operators import moves
-from cellweave.operators.link_blocks import Block, assign_blocks, packed_blocks, unpacked
+from cellweave.operators.link_blocks import FEWEST_BLOCK_LINKS, Block, assign_blocks, packed_blocks, unpacked
 from cellweave.operators.moves import OFFER_COLUMNS, Level, few_are_willing
 from cellweave.operators.neighbors import NeighborGraph
-from cellweave.runtime import checkpoint, checkpoint_with, measure, release, stage, stage_with
+from cellweave.runtime import checkpoint, checkpoint_with, measure, release, stage, stage_with, task_count
 
 # The listed links of a block, in both directions. This changes only the plan.
 BLOCK_LINKS = 600_000
@@ -39,7 +39,7 @@ _MAIL = pa.schema(
 
 @dataclass(frozen=True)
 class BlockLevel(Level):
-    """The unweighted cell graph as cached ``blocks``. ``homes`` has each node's block; labels must cover all nodes."""
+    """A graph without loops as cached ``blocks``. ``homes`` has each node's block; labels must cover all nodes."""
 
     blocks: DataFrame
     n_blocks: int
@@ -56,14 +56,26 @@ class BlockLevel(Level):
         links = listed.join(homes.for_join(), "node").selectExpr(
             "stack(2, home, cell_id, block, node, block, node, home, cell_id) AS (block, src, other_block, dst)"
         )
-        if (packed := packed_blocks(links, n_blocks, lambda lengths, dst, _: (lengths, dst))) is None:
+        return cls._of_links(links, n_blocks, homes.frame)
+
+    @classmethod
+    def of_level(cls, level: Level) -> Self | None:
+        """A contracted level has no tiles, so a hash deals its nodes. ``None`` if it can't be packed."""
+        n_blocks = task_count(level.edges.sparkSession, level.n_edges, FEWEST_BLOCK_LINKS, BLOCK_LINKS)
+        block, other_block = (F.pmod(F.xxhash64(end), F.lit(n_blocks)).cast("int") for end in ("src", "dst"))
+        links = level.edges.withColumns({"block": block, "other_block": other_block})
+        return cls._of_links(links, n_blocks, checkpoint(links.selectExpr("src AS node", "block").distinct()))
+
+    @classmethod
+    def _of_links(cls, links: DataFrame, n_blocks: int, homes: DataFrame) -> Self | None:
+        if (packed := packed_blocks(links, n_blocks, lambda *laid_out: laid_out)) is None:
             return None
         stored, size = checkpoint_with(packed, n_edges="sum(n_links)")
         # Spark knows how a cached table is partitioned only once that is filled.
         blocks = stored.repartitionById(n_blocks, "block").persist()
         blocks.count()
         edges = stored.mapInArrow(_edge_rows, "src bigint, dst bigint, weight bigint")
-        return cls(edges, size["n_edges"], blocks, n_blocks, homes.frame)
+        return cls(edges, size["n_edges"], blocks, n_blocks, homes, pack=cls.of_level)
 
     def release(self) -> None:
         self.blocks.unpersist()
@@ -72,19 +84,15 @@ class BlockLevel(Level):
         return stage(self.blocks.mapInArrow(_degree_rows, "node bigint, degree bigint"))
 
     def offers(self, labels: DataFrame, refining: bool = False) -> DataFrame:
-        if refining:
-            return super().offers(labels, refining)
         counted = checkpoint(self._visit(self._at_home(labels), _counted))
-        return self._visit(self._visit(_added_up(counted), _named), _offered, _with_offers(labels))
+        return self._visit(self._placed(counted, refining), partial(_offered, refining), _with_offers(labels))
 
     def settled(
         self, labels: DataFrame, is_done: Callable[[int, dict], bool] = few_are_willing, refining: bool = False
     ) -> tuple[DataFrame, int]:
-        if refining:
-            return super().settled(labels, is_done, refining)
         counted = stage(self._visit(self._at_home(labels), _counted))
         for step in range(moves.MAX_STEPS):
-            queued = self._visit(self._visit(_added_up(counted), _named), partial(_queued, step))
+            queued = self._visit(self._placed(counted, refining), partial(_queued, refining, step))
             queued, wanted = stage_with(queued, **{name: f"sum({name})" for name in ("n_nodes", "n_willing", "gain")})
             release(counted)
             if is_done(step, wanted):
@@ -95,11 +103,20 @@ class BlockLevel(Level):
             release(queued)
         raise RuntimeError(f"the communities did not settle in {moves.MAX_STEPS} steps")
 
+    def refined(self, labels: DataFrame) -> DataFrame:
+        """The blocks stay as they are: refining steps pass over the links between two homes."""
+        return self.grown_parts(labels)
+
     def between_parts(self, labels: DataFrame, inner: bool = False) -> DataFrame:
         told = self._visit(self._at_home(labels.select("node", "part", "penalty", "community")), _parts_told)
         schema = "src bigint, dst bigint, penalty double, community bigint, weight bigint"
         return self._visit(told, partial(_part_links, inner), schema)
 
+    def _placed(self, counted: DataFrame, refining: bool) -> DataFrame:
+        """Letters with each node's community and its volume; if ``refining``, also its home and whether it is sound."""
+        named = self._visit(_added_up(counted), partial(_named, refining))
+        return self._visit(_added_up(self._visit(named, _tied)), _judged) if refining else named
+
     def _at_home(self, labels: DataFrame) -> DataFrame:
         return labels.drop(*OFFER_COLUMNS).join(self.homes.hint("merge"), "node")
 
@@ -165,13 +182,24 @@ def _totals(mail: pa.Table, places: np.ndarray) -> list[np.ndarray]:
 
 
 def _links(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    lengths, dst = block.links
+    lengths, dst, _ = block.links
     return np.repeat(np.arange(len(lengths)), lengths), dst
 
 
-def _counted_pairs(left: np.ndarray, right: np.ndarray, n_right: int) -> tuple[np.ndarray, ...]:
-    pairs, counts = np.unique(left * n_right + right, return_counts=True)
-    return *np.divmod(pairs, n_right), counts
+def _weights(block: Block, kept: np.ndarray | slice = slice(None)) -> np.ndarray | None:
+    """The weights of some links, or ``None`` if all weigh 1."""
+    return None if block.links[2] is None else block.links[2][kept]
+
+
+def _summed_pairs(
+    left: np.ndarray, right: np.ndarray, n_right: int, weights: np.ndarray | None
+) -> tuple[np.ndarray, ...]:
+    if weights is None:
+        pairs, sums = np.unique(left * n_right + right, return_counts=True)
+    else:
+        pairs, pair_of = np.unique(left * n_right + right, return_inverse=True)
+        sums = np.bincount(pair_of, weights).astype(np.int64)
+    return *np.divmod(pairs, n_right), sums
 
 
 def _or_own(labels: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
@@ -185,23 +213,44 @@ def _counted(block: Block, labels: pa.Table) -> pa.Table:
     return _mail(block, (labels, places), None, tallies)
 
 
-def _named(block: Block, mail: pa.Table) -> pa.Table:
+def _named(refining: bool, block: Block, mail: pa.Table) -> pa.Table:
     (labels, places), _ = _opened(block, mail)
-    placed = np.column_stack(_totals(mail, places))
+    placed = np.column_stack(_totals(mail, places) + (numbers(labels, "home") if refining else []))
+    return _mail(block, (labels, placed), placed)
+
+
+def _tied(block: Block, mail: pa.Table) -> pa.Table:
+    """Tally each part's tie to the rest of its home."""
+    ((labels, placed), letters), (src, dst), rows = _opened(block, mail), _links(block), np.arange(len(block.nodes))
+    (part, _, home), (end_part, _, end_home) = placed.T, block.at_ends(placed, letters).T
+    outwards = (home[src] == end_home[dst]) & (part[src] != end_part[dst])
+    tie = np.bincount(src[outwards], _weights(block, outwards), len(rows))
+    places, tallies = _tallied(block, rows, 0 * rows, part, tie, 0 * rows)
+    return _mail(block, (labels, placed, places), None, tallies)
+
+
+def _judged(block: Block, mail: pa.Table) -> pa.Table:
+    (labels, placed, places), _ = _opened(block, mail)
+    (penalty, room), volume = numbers(labels, "penalty", "room"), placed[:, 1]
+    placed = np.column_stack([placed, _totals(mail, places)[1] >= penalty * volume * (room - volume) - MIN_GAIN])
     return _mail(block, (labels, placed), placed)
 
 
-def _offered(block: Block, mail: pa.Table) -> pa.Table:
+def _offered(refining: bool, block: Block, mail: pa.Table) -> pa.Table:
     ((labels, placed), letters), (src, dst), n = _opened(block, mail), _links(block), len(block.nodes)
-    (community, volume), (degree, penalty) = placed.T, numbers(labels, "degree", "penalty")
+    (community, volume), (degree, penalty) = placed.T[:2], numbers(labels, "degree", "penalty")
     around = block.at_ends(placed, letters)
     names, firsts, of_end = np.unique(around[:, 0], return_index=True, return_inverse=True)
-    node, offer, tie = _counted_pairs(src, of_end[dst], len(names))
+    kept = placed[src, 2] == around[dst, 2] if refining else slice(None)
+    node, offer, tie = _summed_pairs(src[kept], of_end[dst[kept]], len(names), _weights(block, kept))
     at_home, value = names[offer] == community[node], tie - (penalty * degree)[node] * around[firsts, 1][offer]
     inside = np.bincount(node[at_home], tie[at_home], n).astype(np.int64)
-    staying = inside - penalty * degree * (volume - degree)
+    staying, allowed = inside - penalty * degree * (volume - degree), ~at_home
+    if refining:
+        allowed &= ((placed[:, 3] == 1) & (volume == degree))[node] & (around[firsts, 3] == 1)[offer]
+        staying, value = np.zeros(n), value + 2 * MIN_GAIN
 
-    node, offer, value = (values[~at_home & (value > 0)] for values in (node, offer, value))
+    node, offer, value = (values[allowed & (value > 0)] for values in (node, offer, value))
     best_value, best_offer = np.zeros(n), np.full(n, -1)
     np.maximum.at(best_value, node, value)
     np.maximum.at(best_offer, node, np.where(value == best_value[node], offer, -1))
@@ -209,8 +258,8 @@ def _offered(block: Block, mail: pa.Table) -> pa.Table:
     return with_columns(labels, community=community, inside=inside, staying=staying, offer=best, gain=gain)
 
 
-def _queued(step: int, block: Block, mail: pa.Table) -> pa.Table:
-    offers = _offered(block, mail)
+def _queued(refining: bool, step: int, block: Block, mail: pa.Table) -> pa.Table:
+    offers = _offered(refining, block, mail)
     community, degree, penalty, gain = numbers(offers, "community", "degree", "penalty", "gain")
     (joins, offer), willing = _or_own(offers, "offer"), gain > MIN_GAIN
     inwards, rows = np.nonzero([willing, willing & joins])
@@ -252,22 +301,22 @@ def _parts_told(block: Block, labels: pa.Table) -> pa.Table:
 def _part_links(inner: bool, block: Block, mail: pa.Table) -> pa.Table:
     ((labels, told), letters), (src, dst) = _opened(block, mail), _links(block)
     (part, placed, community), (end_part, end_placed, end_community) = told.T, block.at_ends(told, letters).T
-    if inner:
-        within = (placed[src] & end_placed[dst] == 1) & (community[src] == end_community[dst])
-        src, dst = src[within], dst[within]
+    kept = (placed[src] & end_placed[dst] == 1) & (community[src] == end_community[dst]) if inner else slice(None)
     _, firsts, of_node = np.unique(part, return_index=True, return_inverse=True)
     names, of_end = np.unique(end_part, return_inverse=True)
-    own, other, weight = _counted_pairs(of_node[src], of_end[dst], len(names))
+    own, other, weight = _summed_pairs(of_node[src[kept]], of_end[dst[kept]], len(names), _weights(block, kept))
     sources = labels.select(["penalty", "community"]).take(firsts[own])
     return with_columns(sources, src=part[firsts[own]], dst=names[other], weight=weight)
 
 
 def _edge_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (pickle.loads(row["payload"]) for row in each_row(batches)):
-        src, dst = _links(block)
-        yield pa.record_batch({"src": block.nodes[src], "dst": block.ends[dst], "weight": np.ones_like(src)})
+        (src, dst), weights = _links(block), _weights(block)
+        weights = np.ones_like(src) if weights is None else weights
+        yield pa.record_batch({"src": block.nodes[src], "dst": block.ends[dst], "weight": weights})
 
 
 def _degree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (pickle.loads(row["payload"]) for row in each_row(batches)):
-        yield pa.record_batch({"node": block.nodes, "degree": block.links[0]})
+        degree = np.bincount(_links(block)[0], _weights(block)).astype(np.int64)
+        yield pa.record_batch({"node": block.nodes, "degree": degree})

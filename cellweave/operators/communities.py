@@ -8,7 +8,8 @@ All stages move nodes by the one rule in ``moves``, at every size:
 4. The communities, or their parts, are merged again, until no two gain by merging.
 
 Where the graph is too large for one task, the tiles take further levels of stages 1 and 3 on their own, so that little
-is left to merge between them. Steps over the whole cell graph work on packed blocks, and shuffle no links.
+is left to merge between them. Steps over the whole cell graph, and over any contracted level that is too large for one
+task, work on packed blocks and shuffle no links.
 
 Link counts are integers and every random choice is a hash, so a rerun gives the same clusters.
 """
@@ -82,7 +83,7 @@ class CellGraph:
         links = graph.lists.selectExpr("cell_id", "explode(neighbor_ids) AS neighbor_id")
         both_ways = links.selectExpr("stack(2, cell_id, neighbor_id, neighbor_id, cell_id) AS (src, dst)")
         edges, size = stage_with(both_ways.distinct().selectExpr("*", "1L AS weight"), n_edges="count(*)")
-        return cls(graph, Level(edges, size["n_edges"]), resolution)
+        return cls(graph, Level(edges, size["n_edges"], pack=BlockLevel.of_level), resolution)
 
     def degrees(self) -> DataFrame:
         return self.level.degrees()

@@ -16,7 +16,7 @@ A level with few enough links for one tile needs no shuffles; ``functions.tile_m
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
@@ -49,11 +49,12 @@ class Level:
     """Stored ``edges`` (src, dst, weight) in both directions, of which there are at most ``n_edges``.
 
     Its steps work on *labels*: rows of ``node, degree, penalty, community`` with any further columns. A node whose
-    community is null is alone.
+    community is null is alone. ``pack`` may offer a faster form of a large contracted level to take the steps on.
     """
 
     edges: DataFrame
     n_edges: int
+    pack: Callable[["Level"], "Level | None"] | None = field(default=None, kw_only=True)
 
     def release(self) -> None:
         release(self.edges)
@@ -159,10 +160,16 @@ class Level:
         """Stored labels with each node's well-connected ``part`` of its community."""
         inside = self.with_ends(labels, "community").where("one = other").select("src", "dst", "weight")
         inner = Level(stage(inside), self.n_edges)
+        parts = inner.grown_parts(labels)
+        inner.release()
+        return parts
+
+    def grown_parts(self, labels: DataFrame) -> DataFrame:
+        """The stored outcome of the refining steps, during which a node's community is its ``home``."""
         alone = self.with_room(labels).withColumns({"home": F.col("community"), "community": F.col("node")})
-        offers, _ = inner.settled(alone, refining=True)
+        offers, _ = self.settled(alone, refining=True)
         parts = stage(offers.selectExpr("node", "penalty", "community AS part", "home AS community"))
-        release(inner.edges, offers)
+        release(offers)
         return parts
 
     def between_parts(self, labels: DataFrame, inner: bool = False) -> DataFrame:
@@ -175,7 +182,7 @@ class Level:
         """The graph between the ``part`` of each node, with loops, and the source's ``penalty`` and ``community``."""
         pairs = self.between_parts(labels).groupBy("src", "dst", "penalty", "community")
         links, size = stage_with(pairs.agg(F.sum("weight").alias("weight")), n_links="count(*)")
-        return Level(links, size["n_links"])
+        return Level(links, size["n_links"], pack=self.pack)
 
     def merged(self, refine: bool) -> DataFrame:
         """For a contracted level, the stored pairs of a ``node`` and the one that it is ``merged`` into in the end.
@@ -190,12 +197,16 @@ class Level:
             F.sum("weight").alias("degree"), F.expr("bool_or(src != dst) AS linked")
         )
         level = Level(self.edges.where("src != dst").select("src", "dst", "weight"), self.n_edges)
+        packed = self.pack and self.pack(level)
+        level = packed or level
         moved, n_steps = level.settled(nodes.where("linked").drop("linked"))
         stored = [moved, level.refined(moved)] if refine else [moved]
+        if packed:
+            packed.release()
         parts = stored[-1] if refine else moved.withColumn("part", F.col("community"))
         names = parts.selectExpr("node", "part AS merged")
         if n_steps or not names.where("node != merged").isEmpty():
-            above = Level(self.edges.select("src", "dst", "weight"), self.n_edges).contracted(parts)
+            above = Level(self.edges.select("src", "dst", "weight"), self.n_edges, pack=self.pack).contracted(parts)
             stored += [above.edges, above.merged(refine)]
             names = self.renamed(names, "merged", stored[-1])
         names = stage(names)
