@@ -4,17 +4,18 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import from_matrix, to_matrix
 from cellweave.operators.neighbors import NeighborGraph
 
 
-def connectivities(graph: NeighborGraph) -> DataFrame:
+def connectivities(graph: NeighborGraph, *further: Column) -> DataFrame:
     """One row per linked pair ``cell_a < cell_b``, with ``weight``: the chance that either lists the other.
 
-    ``listed_by_a`` and ``listed_by_b`` say which of the two has the other among its neighbours.
+    ``listed_by_a`` and ``listed_by_b`` say which of the two has the other among its neighbours. Any ``further``
+    columns aggregate a pair's one or two rows of ``cell_id, tile, neighbor_id``.
     """
     target = math.log2(graph.n_neighbors)
 
@@ -23,13 +24,14 @@ def connectivities(graph: NeighborGraph) -> DataFrame:
         return from_matrix(local_strengths(to_matrix(distances), target))
 
     listed = graph.lists.withColumn("strengths", strengths("distances")).selectExpr(
-        "cell_id", "inline(arrays_zip(neighbor_ids, strengths)) AS (neighbor_id, strength)"
+        "cell_id", "tile", "inline(arrays_zip(neighbor_ids, strengths)) AS (neighbor_id, strength)"
     )
     pair = [F.expr("least(cell_id, neighbor_id) AS cell_a"), F.expr("greatest(cell_id, neighbor_id) AS cell_b")]
     return listed.groupBy(*pair).agg(
         F.expr("least(1D, sum(strength) - if(count(*) = 2, min(strength) * max(strength), 0)) AS weight"),
         F.expr("bool_or(cell_id < neighbor_id) AS listed_by_a"),
         F.expr("bool_or(cell_id > neighbor_id) AS listed_by_b"),
+        *further,
     )
 
 

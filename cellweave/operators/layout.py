@@ -3,12 +3,16 @@
 The map minimises the UMAP objective (McInnes et al. 2018): linked cells attract each other, and all
 cells repel. It starts from the first two principal components, or from spectral coordinates. Every tile then
 moves its own cells for a number of epochs, while all other cells hold still: its neighbours at their places, and
-the rest as counts on a grid. Between these stretches the tiles exchange positions through a join.
+the rest as counts on a grid. A tile's links are packed once. Between the stretches it sends one *letter* with
+positions to each tile that lists any of its cells, itself included, so no stretch shuffles a row per cell or link.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +20,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.arrays import flat_lists, with_columns
+from cellweave.functions.batches import changes, each_row, numbers
 from cellweave.operators.connectivity import connectivities
 from cellweave.operators.dense import DenseMatrix
 from cellweave.operators.linear import fit_pca
 from cellweave.operators.neighbors import NeighborGraph
 from cellweave.operators.reduction import Summary, add, tree_reduce
 from cellweave.operators.skew import salted_join
-from cellweave.operators.tiling import apply_by_tile
+from cellweave.operators.tiling import apply_by_tile, deal_tiles
 from cellweave.runtime import checkpoint
 
 EXCHANGES = 4
@@ -42,10 +46,9 @@ PUSHERS = 16
 # origin and grow beyond GRID_CORE, so that the grid covers any map.
 GRID_SQUARES, GRID_CORE, GRID_PITCH = 160, 10.0, 0.25
 
-_STATE_SCHEMA = (
-    "tile int, cell_id bigint, map_x double, map_y double, "
-    "pulls array<bigint>, weights array<float>, mutual array<boolean>"
-)
+# A tile gets, in this order: its springs, letters with some cells' ids and positions, and the ids that others ask for.
+_SPRINGS, _LETTER, _REQUEST = range(3)
+_MAIL_SCHEMA = "tile int, kind int, sender int, payload binary"
 
 
 @dataclass(frozen=True)
@@ -94,28 +97,30 @@ def lay_out(
         start = _spectral_start(start, spectral, graph.n_cells)
     if graph.n_cells < 2:
         return start
-    state = checkpoint(_pulls(graph).join(start, "cell_id"))
-    wanted = state.selectExpr("tile", "explode(pulls) AS cell_id")
-    foreign = checkpoint(wanted.subtract(state.select("tile", "cell_id")))
+    packed = checkpoint(apply_by_tile(_pulls(graph), graph.n_tiles, _springs, f"{_MAIL_SCHEMA}, ends array<bigint>"))
+    homes = graph.lists.selectExpr("cell_id", "tile AS home").join(start, "cell_id")
+    ends = packed.selectExpr("tile", "explode(ends) AS cell_id").join(homes.hint("merge"), "cell_id")
+    mail = checkpoint(apply_by_tile(ends, graph.n_tiles, _first_mail, _MAIL_SCHEMA))
+    standing, letters = packed.drop("ends").union(mail.where(f"kind = {_REQUEST}")), mail.where(f"kind = {_LETTER}")
     for exchange in range(EXCHANGES):
-        stretch = _Stretch(affinity, _count_on_grid(state), exchange, seed)
-        anchors = foreign.join(state.drop("tile"), "cell_id")
-        rows = state.unionByName(anchors.withColumns(dict.fromkeys(["pulls", "weights", "mutual"], F.array())))
-        state = checkpoint(apply_by_tile(rows, graph.n_tiles, stretch.move, _STATE_SCHEMA))
+        stretch = _Stretch(affinity, _count_on_grid(letters), exchange, seed)
+        dealt = deal_tiles(standing.union(letters), graph.n_tiles).sortWithinPartitions("tile", "kind")
+        letters = checkpoint(dealt.mapInArrow(stretch.answer, _MAIL_SCHEMA))
     # Repulsion has driven identical cells apart; they all take the place of the first of them.
     first_copy = "if(distances[0] = 0, least(cell_id, neighbor_ids[0]), cell_id) AS first_copy"
-    places = state.selectExpr("cell_id AS first_copy", "map_x", "map_y")
-    placed = salted_join(graph.lists.selectExpr("cell_id", first_copy), places, "first_copy", graph.n_cells)
+    places = letters.where("sender = tile").mapInArrow(_position_rows, "first_copy bigint, map_x double, map_y double")
+    copies = graph.lists.selectExpr("cell_id", first_copy)
+    placed = salted_join(copies, places.hint("merge"), "first_copy", graph.n_cells)
     return checkpoint(placed.drop("first_copy"))
 
 
-def _count_on_grid(state: DataFrame) -> np.ndarray:
+def _count_on_grid(letters: DataFrame) -> np.ndarray:
     """The number of cells in each square of the grid."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
-        return ((_per_square(_positions(batch)),) for batch in batches)
+        return ((_per_square(_opened(row)[1]),) for row in each_row(batches))
 
-    return tree_reduce(state.select("map_x", "map_y"), count, add, 8 * (2 * GRID_SQUARES) ** 2)[0]
+    return tree_reduce(letters.where("sender = tile"), count, add, 8 * (2 * GRID_SQUARES) ** 2)[0]
 
 
 def _per_square(positions: np.ndarray) -> np.ndarray:
@@ -163,21 +168,38 @@ def _spectral_start(start: DataFrame, spectral: DataFrame, n_cells: int) -> Data
 
 
 def _pulls(graph: NeighborGraph) -> DataFrame:
-    """Per cell, its tile and the weighted links to the neighbours that it lists."""
-    listed = (
-        connectivities(graph)
-        .selectExpr(
-            "stack(2, cell_a, cell_b, listed_by_a, cell_b, cell_a, listed_by_b) AS (cell_id, other, lists)",
-            "float(weight) AS weight",
-            "listed_by_a AND listed_by_b AS mutual",
-        )
-        .where("lists")
-        .groupBy("cell_id")
-        .agg(F.expr("sort_array(collect_list(struct(other, weight, mutual))) AS links"))
-    )
-    return listed.join(graph.lists.select("cell_id", "tile"), "cell_id").selectExpr(
-        "tile", "cell_id", "links.other AS pulls", "links.weight AS weights", "links.mutual AS mutual"
+    """The weighted links from each cell, with its tile, to the neighbours that it lists."""
+    sides = (F.expr(f"min(if(cell_id {sign} neighbor_id, tile, NULL)) AS tile_{end}") for sign, end in zip("<>", "ab"))
+    listed = connectivities(graph, *sides).selectExpr(
+        "stack(2, tile_a, cell_a, cell_b, tile_b, cell_b, cell_a) AS (tile, cell_id, other)",
+        "float(weight) AS weight",
+        "listed_by_a AND listed_by_b AS mutual",
     )
+    return listed.where("tile IS NOT NULL")
+
+
+def _springs(pulls: pa.Table) -> pa.Table:
+    """Which of a tile's cells is pulled towards which of its ``ends``, and how hard. The ends begin with its cells."""
+    cells, others, weights, mutual = numbers(pulls, "cell_id", "other", "weight", "mutual")
+    (own, heads), (listed, tails) = np.unique(cells, return_inverse=True), np.unique(others, return_inverse=True)
+    ends, order = np.r_[own, listed[~np.isin(listed, own)]], np.argsort(heads * len(listed) + tails)
+    heads, tails, weights = np.int32(heads[order]), np.int32(_rows_in(ends, listed)[tails[order]]), weights[order]
+    # A link that only one of two cells of this tile lists pulls on the other as well.
+    back = ~mutual[order] & (tails < len(own))
+    springs = np.r_[heads, tails[back]], np.r_[tails, heads[back]], np.r_[weights, weights[back]]
+    tile = pulls["tile"][0].as_py()
+    row = _mail(tile, _SPRINGS, tile, (ends, len(own), *springs))
+    return pa.Table.from_batches([row.append_column("ends", pa.array([ends]))])
+
+
+def _first_mail(ends: pa.Table) -> pa.Table:
+    """A tile's request to each ``home`` of its ends, and the letters with their start positions."""
+    ends = ends.sort_by([("home", "ascending"), ("cell_id", "ascending")])
+    (ids, homes), places = numbers(ends, "cell_id", "home"), np.float32(numbers(ends, "map_x", "map_y"))
+    tile, starts, mail = ends["tile"][0].as_py(), np.flatnonzero(changes(homes)), []
+    for home, asked, at in zip(homes[starts], np.split(ids, starts[1:]), np.split(places, starts[1:], axis=1)):
+        mail += [_mail(home, _REQUEST, tile, asked), _mail(tile, _LETTER, home, (asked, at))]
+    return pa.Table.from_batches(mail).combine_chunks()
 
 
 @dataclass(frozen=True)
@@ -189,17 +211,23 @@ class _Stretch:
     number: int
     seed: int
 
-    def move(self, rows: pa.Table) -> pa.Table:
-        """Move one tile's cells. Rows without ``pulls`` are their neighbours in other tiles."""
-        tile = rows["tile"][0].as_py()
-        is_own = flat_lists(rows["pulls"])[0] > 0
-        cells = rows.filter(is_own).sort_by("cell_id")
-        everyone = pa.concat_tables([cells, rows.filter(~is_own)])
-        heads, tails, weights = _springs(cells, everyone["cell_id"].to_numpy())
-        n = cells.num_rows
+    def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Move each tile's cells from where its letters put them, and answer every request with a letter."""
+        for tile, mail in groupby(each_row(batches), itemgetter("tile")):
+            kinds = (rows for _, rows in groupby(mail, itemgetter("kind")))
+            ends, n, *springs = _opened(next(next(kinds)))
+            told_ids, told_places = map(np.hstack, zip(*map(_opened, next(kinds))))
+            own = self._moved(tile, told_places.take(_rows_in(told_ids, ends), axis=1), n, *springs)
+            for request in next(kinds):
+                asked = _opened(request)
+                yield _mail(request["sender"], _LETTER, tile, (asked, own[:, np.searchsorted(ends[:n], asked)]))
+
+    def _moved(
+        self, tile: int, places: np.ndarray, n: int, heads: np.ndarray, tails: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        """The new positions of a tile's cells, which are the first ``n`` of ``places``."""
+        heads, tails = heads.astype(np.intp), tails.astype(np.intp)
         load = np.maximum(np.bincount(heads, weights, n), 1)
-
-        places = _positions(everyone)
         own, own_share, n_drawn = places[:, :n], n / self.grid.sum(), n + PUSHERS - 1
         others = np.cumsum(np.maximum(self.grid - _per_square(own), 0))
         random = np.random.default_rng([self.seed, self.number, tile])
@@ -215,7 +243,7 @@ class _Stretch:
             # Repulsion starts weak, so that groups which overlap at the start can slide apart.
             velocity = MOMENTUM * velocity + pulled + REPULSION * min(1.0, 0.1 + 2 * progress) * pushed
             own += (1 - progress) * np.clip(velocity, -LONGEST_STEP, LONGEST_STEP)
-        return with_columns(cells, map_x=own[0], map_y=own[1])
+        return own
 
     def _push(self, own: np.ndarray, drawn: np.ndarray) -> np.ndarray:
         """The mean push on each own cell from ``PUSHERS`` consecutive ones of the ``drawn`` cells."""
@@ -223,17 +251,20 @@ class _Stretch:
         return (away * self.affinity.push(away[0] ** 2 + away[1] ** 2)).mean(axis=1)
 
 
-def _springs(cells: pa.Table, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which of ``cells`` is pulled towards which of ``ids``, and how hard. ``ids`` begins with ``cells``."""
-    lengths, listed = flat_lists(cells["pulls"])
+def _rows_in(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     by_id = np.argsort(ids)
-    heads = np.repeat(np.arange(cells.num_rows), lengths)
-    tails = by_id[np.searchsorted(ids[by_id], listed)]
-    weights = flat_lists(cells["weights"])[1]
-    # A link that only one of two cells of this tile lists pulls on the other as well.
-    back = ~flat_lists(cells["mutual"])[1] & (tails < cells.num_rows)
-    return np.r_[heads, tails[back]], np.r_[tails, heads[back]], np.r_[weights, weights[back]]
+    return by_id[np.searchsorted(ids[by_id], wanted)]
+
+
+def _mail(tile: int, kind: int, sender: int, payload: object) -> pa.RecordBatch:
+    route = {"tile": np.int32([tile]), "kind": np.int32([kind]), "sender": np.int32([sender])}
+    return pa.record_batch(route | {"payload": [pickle.dumps(payload)]})
+
+
+def _opened(row: dict) -> Any:
+    return pickle.loads(row["payload"])
 
 
-def _positions(cells: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.stack([cells["map_x"].to_numpy(), cells["map_y"].to_numpy()]).astype(np.float32)
+def _position_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, places in map(_opened, each_row(batches)):
+        yield pa.record_batch([ids, *places.astype(np.float64)], ["first_copy", "map_x", "map_y"])
