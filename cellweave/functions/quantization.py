@@ -6,7 +6,15 @@ from typing import Self
 
 import numpy as np
 
-from cellweave.functions.geometry import ROUNDING, chunks, kmeans, nearest_center, single_precision_slack, squared_norms
+from cellweave.functions.geometry import (
+    CHUNK_PAIRS,
+    ROUNDING,
+    chunks,
+    kmeans,
+    nearest_center,
+    single_precision_slack,
+    squared_norms,
+)
 
 CODE_VALUES = 256
 
@@ -14,6 +22,10 @@ CODE_VALUES = 256
 # The bound is tightest where t is e / d, which is about this for a byte per dimension.
 _ERROR_SHARE = 0.007
 
+# A run of queries meets a panel of members at a time, so that their products stay in the processor's cache.
+# Single products are looked at only in the strips of a panel whose smallest one passes.
+_RUN_QUERIES, _PANEL_MEMBERS, _STRIP_MEMBERS = 1024, 256, 16
+
 
 @dataclass(frozen=True)
 class ProductQuantizer:
@@ -110,13 +122,42 @@ def distance_bounds(
     left = np.column_stack([-2 * queries, squared_norms(queries), np.ones(len(queries))]).astype(np.float32)
     right = np.column_stack([members, np.ones(len(members)), norms - margins / (1 - share)]).astype(np.float32)
     limits = np.minimum((1 + slack) * (radii / unit) ** 2 / (1 - share), 1e30).astype(np.float32)
-    for chunk in chunks(len(queries), len(members)):
-        facing = _facing(queries[chunk], radii[chunk] / unit, members, errors)
-        products = left[chunk] @ right[facing].T
-        rows, places = _places(products <= limits[chunk, None])
-        columns, lower = facing[places], (1 - share) * products[rows, places].astype(np.float64)
+    runs = [np.arange(start, min(start + _RUN_QUERIES, len(queries))) for start in range(0, len(queries), _RUN_QUERIES)]
+    while runs:
+        run = runs.pop(0)
+        facing = _facing(queries[run], radii[run] / unit, members, errors)
+        if (found := _low_products(left[run], right[facing], limits[run])) is None:
+            runs[:0] = [run[chunk] for chunk in chunks(len(run), len(members))]
+            continue
+        rows, places, products = found
+        columns, lower = facing[places], (1 - share) * products.astype(np.float64)
         upper = (1 + share) / (1 - share) * np.maximum(lower + margins[columns], 0) + margins[columns]
-        yield rows + chunk.start, columns, unit * np.sqrt(np.maximum(lower, 0)), unit * np.sqrt(upper)
+        yield run[rows], columns, unit * np.sqrt(np.maximum(lower, 0)), unit * np.sqrt(upper)
+
+
+def _low_products(left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...] | None:
+    """The rows, columns and values of ``left @ right.T`` within their row's limit; ``None`` if they are too many."""
+    if len(left) == 1 or len(left) * len(right) <= CHUNK_PAIRS:
+        products = left @ right.T
+        rows, columns = _places(products <= limits[:, None])
+        return rows, columns, products[rows, columns]
+    padded = np.pad(right, ((0, -len(right) % _STRIP_MEMBERS), (0, 0)), "edge")
+    across, panel = np.ascontiguousarray(left.T), np.empty((_PANEL_MEMBERS, len(left)), left.dtype)
+    found, n_held = [], 0
+    for start in range(0, len(padded), _PANEL_MEMBERS):
+        members = padded[start : start + _PANEL_MEMBERS]
+        by_strip = np.matmul(members, across, out=panel[: len(members)]).reshape(-1, _STRIP_MEMBERS, len(left))
+        strips, rows = _places(by_strip.min(axis=1) <= limits)
+        if (n_held := n_held + _STRIP_MEMBERS * len(rows)) > 2 * CHUNK_PAIRS:
+            return None
+        found.append((rows, start + _STRIP_MEMBERS * strips, by_strip[strips, :, rows]))
+    rows, firsts, products = map(np.concatenate, zip(*found))
+    by_row = np.argsort(rows.astype(np.min_scalar_type(len(left))), kind="stable")
+    rows, firsts, products = rows[by_row], firsts[by_row], products[by_row]
+    strips, offsets = _places(products <= limits[rows, None])
+    is_member = firsts[strips] + offsets < len(right)
+    strips, offsets = strips[is_member], offsets[is_member]
+    return rows[strips], firsts[strips] + offsets, products[strips, offsets]
 
 
 def _facing(queries: np.ndarray, radii: np.ndarray, members: np.ndarray, errors: np.ndarray) -> np.ndarray:
