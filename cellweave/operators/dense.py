@@ -18,8 +18,10 @@ from cellweave.operators.normalization import MAX_GENES, Expression
 from cellweave.operators.reduction import Summary, tree_reduce
 from cellweave.runtime import checkpoint, checkpoint_with, collect_bounded, limit_batches, task_count
 
-# Values expanded at a time: 32 MB of doubles.
+# Values reduced at a time: 32 MB of doubles.
 BLOCK_VALUES = 1 << 22
+# Values that go through the steps at a time: few enough that the steps' copies stay in the processor's cache.
+STEP_VALUES = 1 << 17
 FEWEST_CELLS_PER_TASK, MOST_CELLS_PER_TASK = 256, 100_000
 
 Step = Callable[[np.ndarray, pa.RecordBatch], np.ndarray]
@@ -44,13 +46,17 @@ def squares(deviations: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class DenseMatrix:
-    """Checkpointed ``rows``, one per cell, and the function that expands a batch of them."""
+    """Checkpointed ``rows``, one per cell, and the function that expands a batch of them.
+
+    ``earlier_width`` is the most columns that a row has on its way through the steps.
+    """
 
     rows: DataFrame
     n_cells: int
     width: int
     expand: Callable[[pa.RecordBatch], np.ndarray]
     gene_ids: np.ndarray | None = None
+    earlier_width: int = 0
 
     @classmethod
     def from_vectors(cls, vectors: DataFrame, column: str = "vec") -> Self:
@@ -94,17 +100,23 @@ class DenseMatrix:
         """The matrix after one more step. A step that changes the columns gives the new ``width``."""
         expand = self.expand
         stepped = replace(self, expand=lambda batch: step(expand(batch), batch))
-        return stepped if width is None else replace(stepped, width=width, gene_ids=None)
+        if width is None:
+            return stepped
+        return replace(stepped, width=width, gene_ids=None, earlier_width=max(self.width, self.earlier_width))
 
     def blocks(self, block_values: int = BLOCK_VALUES) -> Walk:
         """The function with which a task walks its partition: it yields expanded blocks with their rows."""
-        expand, step = self.expand, min(4096, max(1, block_values // max(self.width, 1)))
+        expand, width, step = self.expand, self.width, min(4096, max(1, block_values // max(self.width, 1)))
+        few = max(1, STEP_VALUES // max(width, self.earlier_width, 1))
 
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
             for batch in batches:
                 for start in range(0, batch.num_rows, step):
                     part = batch.slice(start, step)
-                    yield expand(part), part
+                    block = np.empty((part.num_rows, width))
+                    for first in range(0, part.num_rows, few):
+                        block[first : first + few] = expand(part.slice(first, few))
+                    yield block, part
 
         return walk
 
@@ -119,7 +131,8 @@ class DenseMatrix:
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
             for block, _ in walk(batches):
                 mean = block.mean(axis=0)
-                yield len(block), mean, products(block - mean)
+                block -= mean
+                yield len(block), mean, products(block)
 
         def merge(left: Summary, right: Summary) -> Summary:
             count, gap = left[0] + right[0], right[1] - left[1]
