@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.arrays import flat_lists, from_matrix, to_matrix
+from cellweave.functions.arrays import flat_lists, from_matrix, to_lists, to_matrix
+from cellweave.functions.batches import changes, numbers
 from cellweave.operators.normalization import MAX_GENES, Expression
 from cellweave.operators.reduction import Summary, tree_reduce
 from cellweave.runtime import checkpoint, checkpoint_with, collect_bounded, limit_batches, task_count
@@ -167,16 +168,28 @@ def cell_rows(expression: Expression, value: str = "x") -> tuple[DataFrame, np.n
     gene_ids = np.sort(collect_bounded(genes, MAX_GENES, "genes")["gene_id"].to_numpy())
     numbered = pa.table({"gene_id": gene_ids, "column_no": np.arange(len(gene_ids), dtype=np.int32)})
     # MAX_GENES bounds both the broadcast and a cell's lists. The rows of nulls keep cells without entries.
+    id_type = expression.entries.schema["cell_id"].dataType.simpleString()
     rows = (
         expression.entries.join(F.broadcast(genes.sparkSession.createDataFrame(numbered)), "gene_id")
         .selectExpr("cell_id", "column_no", f"double({value}) AS value")
+        .mapInArrow(_listed_by_cell, f"cell_id {id_type}, columns array<int>, values array<double>")
         .unionByName(expression.cells.frame.select("cell_id"), allowMissingColumns=True)
         .groupBy("cell_id")
-        .agg(F.collect_list("column_no").alias("columns"), F.collect_list("value").alias("values"))
+        .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("columns", "values")))
     )
     return rows, gene_ids
 
 
+def _listed_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's entries as a row per cell. Spark sorts whatever it collects into lists, and these are far fewer."""
+    for batch in filter(len, batches):
+        cells, columns, values = numbers(batch, "cell_id", "column_no", "value")
+        order = np.argsort(cells, kind="stable")
+        starts = np.flatnonzero(changes(cells[order]))
+        listed = (to_lists(np.diff(starts, append=len(order)), part[order]) for part in (columns, values))
+        yield pa.record_batch([batch["cell_id"].take(order[starts]), *listed], ["cell_id", "columns", "values"])
+
+
 def evenly(rows: DataFrame, n_cells: int, per_cell: DataFrame | None) -> DataFrame:
     """One row per cell in even partitions, with any columns of ``per_cell``."""
     limit_batches(rows.sparkSession)
