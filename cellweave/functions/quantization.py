@@ -132,7 +132,11 @@ def distance_bounds(
         rows, places, products = found
         columns, lower = facing[places], (1 - share) * products.astype(np.float64)
         upper = (1 + share) / (1 - share) * np.maximum(lower + margins[columns], 0) + margins[columns]
-        yield run[rows], columns, unit * np.sqrt(np.maximum(lower, 0)), unit * np.sqrt(upper)
+        pairs = run[rows], columns, unit * np.sqrt(np.maximum(lower, 0)), unit * np.sqrt(upper)
+        # Shortlists pad all rows to the longest, so one query with many pairs makes the parts short.
+        for chunk in chunks(len(run), np.bincount(rows).max(initial=0)):
+            first, last = np.searchsorted(rows, [chunk.start, chunk.stop])
+            yield tuple(values[first:last] for values in pairs)
 
 
 def _low_products(left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...] | None:

@@ -27,3 +27,12 @@ def test_a_run_in_which_everything_passes_is_cut_into_bounded_parts_of_whole_row
         assert_array_equal(rows, np.repeat(np.unique(rows), len(MEMBERS)))
         seen.extend(np.unique(rows))
     assert seen == list(range(400))
+
+
+def test_one_wide_radius_does_not_pad_a_whole_run():
+    radii, n_widest = np.r_[np.inf, np.full(len(QUERIES) - 1, 0.45)], 0
+    for rows, *_ in distance_bounds(QUERIES, radii, byte_codes(MEMBERS)):
+        counts = np.unique(rows, return_counts=True)[1]
+        assert len(counts) * counts.max(initial=0) <= CHUNK_PAIRS
+        n_widest += np.count_nonzero(rows == 0)
+    assert n_widest == len(MEMBERS)
