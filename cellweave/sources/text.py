@@ -1,8 +1,11 @@
 """Text files as tables of numbered lines, the form in which SAM and wide CSV files are processed."""
 
+import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ SampleFiles = Mapping[str, str | Sequence[str]]
 MAX_SPLITS = 1_000_000
 FEWEST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
+LISTING_THREADS = 8
+_PARTS = pa.schema({"file_id": pa.int64(), "sample_id": pa.string(), "uri": pa.string()})
+
 
 def read_text_files(spark: SparkSession, files: SampleFiles, line_end: str | None = None) -> DataFrame:
     """Read each sample's text files as rows of ``file_id, line_no, sample_id, line``.
@@ -25,6 +31,8 @@ def read_text_files(spark: SparkSession, files: SampleFiles, line_end: str | Non
     that they can be numbered without a shuffle and without storing anything. ``line_end`` defaults to
     any of ``\\n``, ``\\r\\n`` and ``\\r``.
 
+    All files share one scan. With a scan for each, every task would carry the plans of all the others.
+
     Both passes must split the files alike. Spark would split by the number of cores, which changes as executors
     come and go, so ``FEWEST_SPLITS_SETTING`` is fixed at its present default if the session hasn't set it.
     """
@@ -37,21 +45,23 @@ def read_text_files(spark: SparkSession, files: SampleFiles, line_end: str | Non
         raise ValueError("no text files were given")
     if spark.conf.get(FEWEST_SPLITS_SETTING, None) is None:
         spark.conf.set(FEWEST_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    scans = [
-        spark.read.text(path, lineSep=line_end).select(
-            F.lit(file_id).cast("bigint").alias("file_id"),
-            F.lit(sample_id).alias("sample_id"),
-            F.col("value").alias("line"),
-            F.col("_metadata.file_name").alias("part"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("_metadata.file_block_length").alias("split_length"),
-        )
-        for file_id, (sample_id, path) in enumerate(listed)
-    ]
-    lines = reduce(DataFrame.union, scans).withColumn("row_id", F.monotonically_increasing_id())
-    split = ["file_id", "part", "split_start", "split_length"]
-    up_to_here = Window.partitionBy("file_id").orderBy("part", "split_start")
+    parts = _parts(spark, listed)
+    patterns = [_as_pattern(uri) for uri in parts["uri"].unique().to_pylist()]
+    lines = spark.read.text(patterns, lineSep=line_end, recursiveFileLookup=True).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_name").alias("part"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_length").alias("split_length"),
+        F.monotonically_increasing_id().alias("row_id"),
+    )
+    split = ["uri", "part", "split_start", "split_length"]
+    up_to_here = Window.partitionBy("file_id").orderBy("part", "uri", "split_start")
+    # Spark spells a location without a host as both file:/a and file:///a.
+    location = F.regexp_replace("uri", "^([^:/]+):///", "$1:/")
+    owners = spark.createDataFrame(parts).select("file_id", "sample_id", location.alias("location"))
     splits = lines.groupBy(*split).agg(F.min("row_id").alias("first_row"), F.count("*").alias("n_lines"))
+    splits = splits.withColumn("location", location).join(F.broadcast(owners), "location").drop("location")
     splits = splits.withColumn("first_line", F.sum("n_lines").over(up_to_here) - F.col("n_lines"))
     counted = spark.createDataFrame(collect_bounded(splits, MAX_SPLITS, "file splits"))
     line_no = """if(row_id - first_row BETWEEN 0 AND n_lines - 1, first_line + row_id - first_row,
@@ -59,6 +69,23 @@ def read_text_files(spark: SparkSession, files: SampleFiles, line_end: str | Non
     return lines.join(F.broadcast(counted), split, "left").selectExpr("file_id", line_no, "sample_id", "line")
 
 
+def _parts(spark: SparkSession, listed: Sequence[tuple[str, str]]) -> pa.Table:
+    """The ``uri`` of every part that Spark finds at the path of each pair of a sample and a path."""
+    with ThreadPoolExecutor(LISTING_THREADS) as pool:
+        found = list(pool.map(lambda pair: spark.read.text(pair[1]).inputFiles(), listed))
+    rows = [
+        {"file_id": file_id, "sample_id": sample_id, "uri": uri}
+        for file_id, (sample_id, _) in enumerate(listed)
+        for uri in sorted(found[file_id])
+    ]
+    return pa.Table.from_pylist(rows, _PARTS)
+
+
+def _as_pattern(uri: str) -> str:
+    """The path pattern that matches just this file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def read_count_files(spark: SparkSession, replicates: SampleFiles, dataset: str) -> CountFiles:
     """Read the wide CSV files of a dataset's replicates, each by its own header."""
     return CountFiles.from_lines(stage(read_text_files(spark, replicates)).withColumn("dataset", F.lit(dataset)))
