@@ -13,7 +13,7 @@ A tile that only a few cells of a shard can reach sends no codes; those cells ar
 start in. Its first radius takes in the *core* of a tile: the cells around its centre, one more than the guest needs.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -111,7 +111,7 @@ class _Bounds:
         points = cells["vec"].astype(np.float64)
         screened = {target: self._passing(points, cells["tile"], nearest, target, codes) for target, codes in coded}
         cells["radius"] = nearest.limits
-        for target, rows in self._reachable(cells):
+        for target, rows in self._reachable(cells, screened):
             if target in screened:
                 passed, members, gaps = screened.pop(target)
                 close, named = gaps <= nearest.limits[passed], members != _WHOLE_TILE
@@ -119,10 +119,16 @@ class _Bounds:
                 rows = passed[close & ~named]
             yield Visit(target, rows)
 
-    def _reachable(self, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The other tiles that reach into some cells' radii, with the rows of those cells."""
+    def _reachable(self, cells: np.ndarray, screened: Container[int] = ()) -> Iterator[tuple[int, np.ndarray]]:
+        """The other tiles that reach into some cells' radii, with the rows of those cells.
+
+        The planes aren't tried on ``screened`` tiles, whose codes have given far tighter bounds.
+        """
         points, radii = cells["vec"].astype(np.float64), cells["radius"]
         for target, rows in self.tree.within(points, radii):
+            if target in screened:
+                yield target, rows
+                continue
             rows = rows[cells["tile"][rows] != target]
             if len(rows := rows[self.tiling.gaps(points[rows], cells["tile"][rows], target) <= radii[rows]]):
                 yield target, rows
